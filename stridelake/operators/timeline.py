@@ -112,7 +112,11 @@ def value_runs(
     joined = (
         pieces.where(f"{at_edge} OR points >= {min_points}")
         .selectExpr("*", f"IF({at_edge}, NULL, chunk) AS lane")
-        .selectExpr("*", f"piece_no > 1 OR NOT {value} <=> lag({value}) {in_lane} AS opens")
+        .selectExpr(
+            "*",
+            f"piece_no > 1 OR NOT {value} <=> lag({value}) {in_lane} AS opens",
+            f"coalesce(next_start, lead(run_start) {in_lane}) AS next_time",
+        )
         .selectExpr("*", f"count_if(opens) {in_lane} AS run_no")
     )
     runs = aggregate(
@@ -121,7 +125,7 @@ def value_runs(
         run_start="min(run_start)",
         run_end="max(run_end)",
         points="sum(points)",
-        next_start="max_by(next_start, run_start)",
+        next_start="max_by(next_time, run_start)",
     )
     return runs.where(f"points >= {min_points}").drop("lane", "run_no")
 

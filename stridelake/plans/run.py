@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
@@ -17,6 +18,8 @@ from stridelake.plans.tables import ZONE_TABLES
 from stridelake.quality.checks import DEFAULT_CHECKS, Check, publish_outcomes
 from stridelake.storage.lake import Lake, Table
 
+log = logging.getLogger(__name__)
+
 # Lies among a table's files, where readers skip it, and so is replaced along with what it describes.
 _COMMIT_RECORD = "_COMMIT"
 
@@ -76,6 +79,7 @@ class Attempt:
 
     def run(self, jobs: Iterable[ZoneJob] = ZONE_JOBS) -> None:
         """Run the jobs from the first one on that this run has not committed."""
+        log.info("%s: attempt %d of run %s", self._job_name, self.number, self.run_id)
         redo = False
         for job in jobs:
             redo = redo or job.output not in self._done
@@ -99,6 +103,7 @@ class Attempt:
         self._lake.folder(job.output.folder).add_record(_COMMIT_RECORD, asdict(staged))
         self._lake.register(job.output, staged.schema)
         self._done[job.output] = staged
+        log.info("%s: committed %d rows", job.output.name, staged.row_count)
 
 
 def run_jobs(

@@ -25,6 +25,10 @@ class Folder:
         if not self._files.exists(self._path):
             self._files.mkdirs(self._path)
 
+    def holds(self, pattern: str) -> bool:
+        """Whether the name of anything directly inside matches a glob pattern."""
+        return bool(self._files.globStatus(self._new_path(self._path, pattern)))
+
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside."""
         if not self._files.exists(self._path):

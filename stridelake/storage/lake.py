@@ -164,7 +164,9 @@ class Lake:
             self.spark.catalog.recoverPartitions(self.full_name(table))
 
     def declare(self, table: Table, schema: StructType | str) -> None:
-        """Make sure that the table exists with these columns, partition keys included."""
+        """Make sure that the table exists with this layout and these columns, partition keys included."""
+        if self.folder(table.folder).holds("part-*" if table.partition_keys else "*=*"):
+            raise SchemaConflict(f"the folder of {table.name} holds a table that is partitioned differently")
         if not self.has(table):
             self.register(table, schema)
             return

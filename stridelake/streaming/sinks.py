@@ -13,7 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stridelake.storage.lake import Lake, Table
+from stridelake.storage.lake import Lake, SchemaConflict, Table
 
 # State that no watermark may expire has to live on disk rather than on the executors' heaps.
 DISK_STATE = {
@@ -42,6 +42,9 @@ def start_runs(
 
 def start_appending(lake: Lake, table: Table, stream: DataFrame, every: str | None) -> StreamingQuery:
     """Append a stream to a table through Spark's file sink, whose log shows each row exactly once."""
+    folder = lake.folder(table.folder)
+    if not folder.holds("_spark_metadata") and folder.holds("part-*"):
+        raise SchemaConflict(f"{table.name} was written by a batch job, whose files the log would hide")
     lake.declare(table, stream.schema)
     writer = _writer(lake, table.name, stream, every).format(table.format).options(**table.write_options)
     with _settings(lake.spark, DISK_STATE):
