@@ -7,21 +7,16 @@ one row per customer rather than per reading, and a hot key is one row like any
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
+from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER, Feed
 from stridelake.functions.clock import day_of
-from stridelake.functions.readings import CONSENTS
+from stridelake.functions.readings import consents
 from stridelake.functions.text import loose_form
-from stridelake.operators.frames import aggregate, stack
-from stridelake.operators.joins import lookup
+from stridelake.operators.frames import union_all
+from stridelake.operators.joins import FEW_SALTS, lookup
 from stridelake.operators.ownership import motion_by_trainer, ownerships
-from stridelake.operators.zones import (
-    WeightedZones,
-    copies_per_instant,
-    curated_customers,
-    senders,
-    trusted_customers,
-)
+from stridelake.operators.zones import copies_per_instant, curated_customers, senders, trusted_customers, weighted_times
 
 
 def reconcile_zones(customers: DataFrame, motion: DataFrame, steps: DataFrame) -> DataFrame:
@@ -29,51 +24,62 @@ def reconcile_zones(customers: DataFrame, motion: DataFrame, steps: DataFrame) -
 
     A row is 'kept', or dropped for a 'null_key', an 'unknown' customer, 'no_consent' or 'no_motion'.
     """
-    per_user = aggregate(motion, ["user AS email"], readings="count(*)")
-    versions = lookup(aggregate(customers, CUSTOMER.columns, copies="count(*)"), per_user, "email", "left").selectExpr(
-        "serialnumber", "copies", f"{CONSENTS} AS trusted", f"{CONSENTS} AND readings IS NOT NULL AS curated"
+    per_user = motion.groupBy(F.col("user").alias("email")).agg(F.count("*").alias("readings"))
+    per_serial = steps.groupBy("serialnumber").agg(F.count("*").alias("readings"))
+    versions = lookup(customers.groupBy(CUSTOMER.columns).count(), per_user, "email", "left", FEW_SALTS).withColumns(
+        {"trusted": consents(), "curated": consents() & F.isnotnull("readings")}
+    )
+    accounts = customers.groupBy("email").agg(
+        F.bool_or(consents()).alias("trusted"), F.count_if(consents()).alias("matches")
+    )
+    devices = versions.groupBy("serialnumber").agg(
+        F.bool_or("trusted").alias("trusted"), F.count_if("curated").alias("matches")
+    )
+    customer_fates = versions.select(
+        F.lit(CUSTOMER.name).alias("feed"),
+        F.when(~F.col("trusted"), "no_consent").when(~F.col("curated"), "no_motion").otherwise("kept").alias("fate"),
+        F.col("count").alias("landing_rows"),
+        F.col("curated").cast("bigint").alias("zone_rows"),
     )
-    accounts = aggregate(customers, ["email"], trusted=f"bool_or({CONSENTS})", matches=f"count_if({CONSENTS})")
-    devices = aggregate(versions, ["serialnumber"], trusted="bool_or(trusted)", matches="count_if(curated)")
-
-    def reading_fates(feed_name: str, per_key: DataFrame, customer_keys: DataFrame, key: str) -> DataFrame:
-        return per_key.join(customer_keys, key, "left").selectExpr(
-            f"'{feed_name}' AS feed",
-            f"""CASE WHEN {key} IS NULL THEN 'null_key'
-                     WHEN trusted IS NULL THEN 'unknown'
-                     WHEN NOT trusted THEN 'no_consent'
-                     WHEN matches = 0 THEN 'no_motion'
-                     ELSE 'kept' END AS fate""",
-            "readings AS landing_rows",
-            "readings * coalesce(matches, 0) AS zone_rows",
-        )
-
     fates = [
-        versions.selectExpr(
-            f"'{CUSTOMER.name}' AS feed",
-            "CASE WHEN NOT trusted THEN 'no_consent' WHEN NOT curated THEN 'no_motion' ELSE 'kept' END AS fate",
-            "copies AS landing_rows",
-            "bigint(curated) AS zone_rows",
-        ),
-        reading_fates(ACCELEROMETER.name, per_user, accounts, "email"),
-        reading_fates(STEP_TRAINER.name, aggregate(steps, ["serialnumber"], readings="count(*)"), devices, "serialnumber"),
+        customer_fates,
+        _reading_fates(ACCELEROMETER, per_user, accounts, "email"),
+        _reading_fates(STEP_TRAINER, per_serial, devices, "serialnumber"),
     ]
-    return aggregate(stack(fates), ["feed", "fate"], landing_rows="sum(landing_rows)", zone_rows="sum(zone_rows)")
+    totals = [F.sum(name).alias(name) for name in ("landing_rows", "zone_rows")]
+    return union_all(fates).groupBy("feed", "fate").agg(*totals)
+
+
+def _reading_fates(feed: Feed, readings_per_key: DataFrame, customers_per_key: DataFrame, key: str) -> DataFrame:
+    fate = (
+        F.when(F.isnull(key), "null_key")
+        .when(F.isnull("trusted"), "unknown")
+        .when(~F.col("trusted"), "no_consent")
+        .when(F.col("matches") == 0, "no_motion")
+        .otherwise("kept")
+    )
+    return readings_per_key.join(customers_per_key, key, "left").select(
+        F.lit(feed.name).alias("feed"),
+        fate.alias("fate"),
+        F.col("readings").alias("landing_rows"),
+        (F.col("readings") * F.zeroifnull("matches")).alias("zone_rows"),
+    )
 
 
 def multiplying_keys(customers: DataFrame, motion: DataFrame, steps: DataFrame) -> DataFrame:
     """The addresses and serials whose several customer rows multiply readings, with the ``extra_rows`` they cause."""
 
-    def multiplying(join_key: str, customer_rows: DataFrame, readings: DataFrame, reading_key: str) -> DataFrame:
-        repeated = aggregate(customer_rows, [f"{join_key} AS key_value"], customer_rows="count(*)")
-        sent = aggregate(readings, [f"{reading_key} AS key_value"], reading_rows="count(*)")
-        return sent.join(repeated.where("customer_rows > 1"), "key_value").selectExpr(
-            f"'{join_key}' AS join_key", "*", "reading_rows * (customer_rows - 1) AS extra_rows"
+    def multiplying(join_key: str, customer_rows: DataFrame, readings: DataFrame, sender: str) -> DataFrame:
+        repeated = customer_rows.groupBy(join_key).count().where("count > 1").toDF("key_value", "customer_rows")
+        sent = readings.groupBy(sender).count().toDF("key_value", "reading_rows")
+        extra_rows = F.col("reading_rows") * (F.col("customer_rows") - 1)
+        return sent.join(repeated, "key_value").select(
+            F.lit(join_key).alias("join_key"), "*", extra_rows.alias("extra_rows")
         )
 
     trusted = trusted_customers(customers)
-    by_serial = multiplying("serialnumber", curated_customers(trusted, motion), steps, "serialnumber")
-    return multiplying("email", trusted, motion, "user").union(by_serial)
+    by_email = multiplying("email", trusted, motion, "user")
+    return by_email.union(multiplying("serialnumber", curated_customers(trusted, motion), steps, "serialnumber"))
 
 
 def shared_serials(customers: DataFrame, motion: DataFrame, steps: DataFrame) -> DataFrame:
@@ -82,19 +88,25 @@ def shared_serials(customers: DataFrame, motion: DataFrame, steps: DataFrame) ->
     A serial is ``exposed`` if one owner's consent lets its readings into the trusted zone although
     another owner, whose readings they may be, has not consented.
     """
-    named = customers.where("email IS NOT NULL AND serialnumber IS NOT NULL")
-    owners = aggregate(named, ["serialnumber", "email"], consents=f"bool_or({CONSENTS})")
-    shared = aggregate(
-        lookup(owners, senders(motion).selectExpr("email", "true AS sends"), "email", "left"),
-        ["serialnumber"],
-        owners="count(*)",
-        consenting_owners="count_if(consents)",
-        curated_owners="count_if(consents AND sends)",
-    ).where("owners > 1")
+    owners = (
+        customers.dropna(subset=["email", "serialnumber"])
+        .groupBy("serialnumber", "email")
+        .agg(F.bool_or(consents()).alias("consents"))
+    )
+    shared = (
+        lookup(owners, senders(motion).withColumn("sends", F.lit(True)), "email", "left", FEW_SALTS)
+        .groupBy("serialnumber")
+        .agg(
+            F.count("*").alias("owners"),
+            F.count_if("consents").alias("consenting_owners"),
+            F.count_if(F.col("consents") & F.col("sends")).alias("curated_owners"),
+        )
+        .where("owners > 1")
+    )
     return (
-        shared.join(aggregate(steps, ["serialnumber"], step_rows="count(*)"), "serialnumber", "left")
+        shared.join(steps.groupBy("serialnumber").agg(F.count("*").alias("step_rows")), "serialnumber", "left")
         .fillna(0, ["step_rows"])
-        .selectExpr("*", "step_rows > 0 AND curated_owners > 0 AND consenting_owners < owners AS exposed")
+        .withColumn("exposed", F.expr("step_rows > 0 AND curated_owners > 0 AND consenting_owners < owners"))
     )
 
 
@@ -104,64 +116,66 @@ def senders_without_customer(customers: DataFrame, motion: DataFrame, steps: Dat
     ``near_match`` is the least customer value that differs only in outer spaces and the case of A to Z.
     """
 
-    def unregistered(feed_name: str, readings: DataFrame, sender: str, time: str, customer_key: str) -> DataFrame:
-        known = customers.selectExpr(f"{customer_key} AS sender").where("sender IS NOT NULL")
-        near = aggregate(known, [f"{loose_form('sender')} AS loose"], near_match="min(sender)")
-        sent = aggregate(
-            readings.where(f"{sender} IS NOT NULL"),
-            [f"{sender} AS sender"],
-            readings="count(*)",
-            first_time=f"min({time})",
-            last_time=f"max({time})",
+    def unregistered(feed: Feed, readings: DataFrame, sender: str, customer_key: str) -> DataFrame:
+        loose = loose_form("sender").alias("loose")
+        known = customers.select(F.col(customer_key).alias("sender")).distinct()
+        near = known.groupBy(loose).agg(F.min("sender").alias("near_match"))
+        sent = readings.groupBy(F.col(sender).alias("sender")).agg(
+            F.count("*").alias("readings"),
+            F.min(feed.time_column).alias("first_time"),
+            F.max(feed.time_column).alias("last_time"),
         )
-        unknown = sent.join(known.distinct(), "sender", "anti").selectExpr("*", f"{loose_form('sender')} AS loose")
-        return unknown.join(near, "loose", "left").selectExpr(f"'{feed_name}' AS feed", *sent.columns, "near_match")
+        unknown = sent.where("sender IS NOT NULL").join(known, "sender", "anti").select("*", loose)
+        return unknown.join(near, "loose", "left").select(F.lit(feed.name).alias("feed"), *sent.columns, "near_match")
 
-    users = unregistered(ACCELEROMETER.name, motion, "user", "timestamp", "email")
-    return users.union(unregistered(STEP_TRAINER.name, steps, "serialnumber", "sensorreadingtime", "serialnumber"))
+    users = unregistered(ACCELEROMETER, motion, "user", "email")
+    return users.union(unregistered(STEP_TRAINER, steps, "serialnumber", "serialnumber"))
 
 
 def data_per_customer(customers: DataFrame, motion: DataFrame, steps: DataFrame) -> DataFrame:
     """The serials and readings of each consenting customer; a shared trainer counts fully for every owner."""
-    owned = trusted_customers(customers).where("email IS NOT NULL").selectExpr("email", "serialnumber").distinct()
-    per_serial = aggregate(steps, ["serialnumber"], step_rows="count(*)", last_step_time="max(sensorreadingtime)")
-    per_user = aggregate(motion, ["user AS email"], motion_rows="count(*)", last_motion_time="max(timestamp)")
-    per_owner = aggregate(
-        lookup(owned, per_serial, "serialnumber", "left"),
-        ["email"],
-        serials="count(serialnumber)",
-        step_rows="sum(step_rows)",
-        last_step_time="max(last_step_time)",
+    owned = trusted_customers(customers).where("email IS NOT NULL").select("email", "serialnumber").distinct()
+    per_serial = steps.groupBy("serialnumber").agg(
+        F.count("*").alias("step_rows"), F.max("sensorreadingtime").alias("last_step_time")
+    )
+    per_user = motion.groupBy(F.col("user").alias("email")).agg(
+        F.count("*").alias("motion_rows"), F.max("timestamp").alias("last_motion_time")
     )
-    return per_owner.join(per_user, "email", "left").selectExpr(
-        "email",
-        "serials",
-        "coalesce(motion_rows, 0) AS motion_rows",
-        "coalesce(step_rows, 0) AS step_rows",
-        "last_motion_time",
-        "last_step_time",
+    return (
+        lookup(owned, per_serial, "serialnumber", "left", FEW_SALTS)
+        .groupBy("email")
+        .agg(
+            F.count("serialnumber").alias("serials"),
+            F.sum("step_rows").alias("step_rows"),
+            F.max("last_step_time").alias("last_step_time"),
+        )
+        .join(per_user, "email", "left")
+        .fillna(0, ["motion_rows", "step_rows"])
+        .select("email", "serials", "motion_rows", "step_rows", "last_motion_time", "last_step_time")
     )
 
 
-def pairing_per_day(zones: WeightedZones) -> DataFrame:
+def pairing_per_day(customers: DataFrame, motion: DataFrame, steps: DataFrame) -> DataFrame:
     """Per day, the trusted readings left unpaired, the pairs, and the pairs whose user does not own the trainer.
 
     Pairs are counted as products of rows per instant; none is built.
     """
-    per_instant = copies_per_instant(zones.steps, zones.motion).selectExpr(
-        "*",
-        "IF(motion_rows = 0, step_rows, 0) AS unpaired_step_rows",
-        "IF(step_rows = 0, motion_rows, 0) AS unpaired_motion_rows",
-        "step_rows * motion_rows AS pairs",
-    )
-    own_motion = motion_by_trainer(zones.motion, ownerships(zones.trusted), zones.steps)
-    own_pairs = copies_per_instant(zones.steps, own_motion, "serialnumber").selectExpr(
-        "instant", "step_rows * motion_rows AS own_pairs"
-    )
-    totals = {name: f"sum({name})" for name in per_instant.columns if name != "instant"}
-    return aggregate(
-        stack([per_instant, own_pairs]),
-        [f"{day_of('instant')} AS day"],
-        **totals,
-        stranger_pairs="sum(pairs) - coalesce(sum(own_pairs), 0)",
+    step_times, motion_times = weighted_times(customers, motion, steps)
+    own_motion = motion_by_trainer(motion_times, ownerships(trusted_customers(customers)), steps)
+
+    day, step_rows, motion_rows = day_of("instant").alias("day"), F.col("step_rows"), F.col("motion_rows")
+    pairs = F.sum(step_rows * motion_rows)
+    of_everyone = copies_per_instant(step_times, motion_times).groupBy(day)
+    of_owners = copies_per_instant(step_times, own_motion, "serialnumber").groupBy(day)
+    return (
+        of_everyone.agg(
+            F.sum(step_rows).alias("step_rows"),
+            F.sum(motion_rows).alias("motion_rows"),
+            F.sum(F.when(motion_rows == 0, step_rows).otherwise(0)).alias("unpaired_step_rows"),
+            F.sum(F.when(step_rows == 0, motion_rows).otherwise(0)).alias("unpaired_motion_rows"),
+            pairs.alias("pairs"),
+        )
+        .join(of_owners.agg(pairs.alias("own_pairs")), "day", "left")
+        .withColumn("stranger_pairs", F.col("pairs") - F.zeroifnull("own_pairs"))
+        .drop("own_pairs")
     )

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stridelake.feeds import Feed
 from stridelake.functions import json_text
-from stridelake.functions.text import literal
-from stridelake.operators.frames import aggregate
-from stridelake.sources.folders import folder_of
+from stridelake.functions.text import folder_of
 from stridelake.sources.parsing import parse_members, parse_rows
 
 
@@ -16,33 +15,32 @@ def discover_keys(lines: DataFrame, feed: Feed) -> DataFrame:
     """Each top-level key as spelled and each type of its values: in how many lines, since when, and whether declared.
 
     Every line is read, since a sample would miss the rare key that this is meant to find. Lines are
-    counted by their shape first, of which there are few, and only the shapes are taken apart.
+    counted by their shape first, of which there are few, and only the shapes are parsed.
     """
-    objects = parse_members(lines, "landed_at").selectExpr(
-        "landed_at",
-        "map_keys(members) AS keys",
-        f"transform(map_values(members), token -> {json_text.json_type('token')}) AS types",
+    shapes = lines.groupBy(F.expr(json_text.shape_of("json_line")).alias("json_line")).agg(
+        F.count("*").alias("line_count"), F.min("landed_at").alias("landed_at")
     )
-    shapes = aggregate(objects, ["keys", "types"], line_count="count(*)", first_landed_at="min(landed_at)")
-    members = shapes.selectExpr("*", "explode(array_distinct(keys)) AS key").selectExpr(
-        f"{json_text.string_of('key')} AS json_key",
-        "element_at(types, -int(array_position(reverse(keys), key))) AS json_type",
-        "line_count",
-        "first_landed_at",
+    keys, tokens = F.map_keys("members"), F.map_values("members")
+    last_token = F.element_at(tokens, -F.array_position(F.reverse(keys), F.col("key")).cast("int"))
+    json_key, json_type = F.expr(json_text.string_of("key")), F.expr(json_text.json_type("token"))
+    return (
+        parse_members(shapes, "line_count", "landed_at")
+        .withColumn("key", F.explode(F.array_distinct(keys)))
+        .withColumn("token", last_token)
+        .groupBy(json_key.alias("json_key"), json_type.alias("json_type"))
+        .agg(F.sum("line_count").alias("line_count"), F.min("landed_at").alias("first_landed_at"))
+        .select(F.lit(feed.name).alias("feed"), "*", F.lower("json_key").isin(feed.columns).alias("declared"))
     )
-    found = aggregate(
-        members, ["json_key", "json_type"], line_count="sum(line_count)", first_landed_at="min(first_landed_at)"
-    )
-    declared = f"lower(json_key) IN ({', '.join(map(literal, feed.columns))})"
-    return found.selectExpr(f"{literal(feed.name)} AS feed", "*", f"{declared} AS declared")
 
 
 def rows_per_folder(lines: DataFrame, feed: Feed, sender: str) -> DataFrame:
     """The number of rows and their first and last time for each landing ``folder`` and sender."""
-    return aggregate(
-        parse_rows(lines, feed, "file_path"),
-        [f"{folder_of('file_path')} AS folder", sender],
-        row_count="count(*)",
-        first_time=f"min({feed.time_column})",
-        last_time=f"max({feed.time_column})",
+    return (
+        parse_rows(lines, feed, "file_path")
+        .groupBy(folder_of("file_path").alias("folder"), sender)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min(feed.time_column).alias("first_time"),
+            F.max(feed.time_column).alias("last_time"),
+        )
     )

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stridelake.operators.components import connected_components
-from stridelake.operators.frames import aggregate, stack
-from stridelake.operators.joins import lookup, pair_on
+from stridelake.operators.frames import union_all
+from stridelake.operators.joins import FEW_SALTS, lookup, pair_on
 from stridelake.operators.ownership import ownerships
 from stridelake.session import side_by_side
 from stridelake.storage.workspace import materialize
@@ -19,21 +20,21 @@ def device_groups(customers: DataFrame) -> DataFrame:
     """Each ``email`` with the group that chains of shared or resold trainers link it to.
 
     ``group_id`` is the group's least address. The owners of a serial are linked to the least of
-    them only, so a serial with many owners makes as many links as it has owners.
+    them only, its anchor, so a serial with many owners makes as many links as it has owners.
     """
     owned = ownerships(customers)
-    anchors = aggregate(owned, ["serialnumber"], anchor="min(user)")
-    linked = connected_components(lookup(owned, anchors, "serialnumber").selectExpr("user", "anchor"))
+    anchors = owned.groupBy("serialnumber").agg(F.min("user").alias("anchor"))
+    linked = connected_components(lookup(owned, anchors, "serialnumber", salts=FEW_SALTS).select("user", "anchor"))
 
     # A serial is counted for its anchor, and thereby once for its group.
-    everyone = customers.where("email IS NOT NULL").selectExpr("email", "0 AS serials")
-    accounts = aggregate(everyone.union(anchors.selectExpr("anchor", "1")), ["email"], serials="sum(serials)")
-    members = accounts.join(linked.toDF("email", "least"), "email", "left").selectExpr(
-        "email", "coalesce(least, email) AS group_id", "serials"
+    members = (
+        union_all([customers.select("email"), anchors.toDF("serialnumber", "email"), linked.toDF("email", "least")])
+        .where("email IS NOT NULL")
+        .groupBy("email")
+        .agg(F.coalesce(F.min("least"), "email").alias("group_id"), F.count("serialnumber").alias("serials"))
     )
-    sizes = aggregate(members, ["group_id"], group_emails="count(*)", group_serials="sum(serials)")
-    grouped = lookup(members, sizes, "group_id", salts=2)
-    return grouped.selectExpr("email", "group_id", "group_emails", "group_serials")
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_emails"), F.sum("serials").alias("group_serials"))
+    return lookup(members.drop("serials"), sizes, "group_id", salts=FEW_SALTS)
 
 
 def likely_users(steps: DataFrame, motion: DataFrame, customers: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -41,21 +42,30 @@ def likely_users(steps: DataFrame, motion: DataFrame, customers: DataFrame, crow
 
     Ties go to the least user.
     """
-    phone_times = motion.selectExpr("user", "timestamp AS instant").dropna()
-    registered = lookup(phone_times, customers.selectExpr("email AS user").distinct(), "user", "semi")
+    accounts = customers.select(F.col("email").alias("user")).distinct()
+    phone_times = lookup(motion.select("user", F.col("timestamp").alias("instant")), accounts, "user", "semi")
+    trainer_times = steps.select("serialnumber", F.col("sensorreadingtime").alias("instant"))
     phones, trainers = side_by_side(
         steps.sparkSession,
-        lambda: materialize(registered.distinct()),
-        lambda: materialize(steps.selectExpr("serialnumber", "sensorreadingtime AS instant").dropna().distinct()),
+        lambda: materialize(phone_times.dropna().distinct()),
+        lambda: materialize(trainer_times.dropna().distinct()),
     )
-    best = aggregate(_contenders(trainers, phones, crowd), ["serialnumber"], best="min(struct(-shared AS rank, user))")
-    likely = best.selectExpr("serialnumber", "best.user", "-best.rank AS shared_instants")
-    recorded = ownerships(customers).selectExpr("*", "true AS on_record")
+
+    likely = (
+        _contenders(trainers, phones, crowd)
+        .groupBy("serialnumber")
+        .agg(F.min_by("user", F.struct(-F.col("shared"), "user")).alias("user"), F.max("shared").alias("shared"))
+    )
+    recorded = ownerships(customers).withColumn("recorded", F.lit(True))
     return (
-        likely.join(aggregate(trainers, ["serialnumber"], serial_instants="count(*)"), "serialnumber")
+        likely.join(trainers.groupBy("serialnumber").count(), "serialnumber")
         .join(recorded, ["serialnumber", "user"], "left")
-        .selectExpr(
-            "serialnumber", "user AS likely_user", "shared_instants", "serial_instants", "on_record IS TRUE AS on_record"
+        .select(
+            "serialnumber",
+            F.col("user").alias("likely_user"),
+            F.col("shared").alias("shared_instants"),
+            F.col("count").alias("serial_instants"),
+            F.isnotnull("recorded").alias("on_record"),
         )
     )
 
@@ -68,26 +78,31 @@ def _contenders(trainers: DataFrame, phones: DataFrame, crowd: int) -> DataFrame
     everyone. There, all who attend the same set of crowded instants are one cohort, and cohorts are
     paired instead. Of the users that a serial meets in crowds only, just the least of a cohort can win.
     """
-    sides = stack([trainers, phones])
-    attendance = aggregate(sides, ["instant"], trainers="count(serialnumber)", phones="count(user)")
-    crowded = materialize(attendance.where(f"least(trainers, phones) > {crowd}").selectExpr("instant"))
+    smaller_side = F.least(F.count("serialnumber"), F.count("user")).alias("attendance")
+    attendance = union_all([trainers, phones]).groupBy("instant").agg(smaller_side)
+    crowded = materialize(attendance.where(F.col("attendance") > crowd).select("instant"))
+    met_apart = (
+        lookup(trainers, crowded, "instant", "anti")
+        .join(phones, "instant")
+        .groupBy("serialnumber", "user")
+        .agg(F.count("*").alias("shared"))
+    )
     if crowded.isEmpty():
-        return aggregate(trainers.join(phones, "instant"), ["serialnumber", "user"], shared="count(*)")
-
-    apart = lookup(trainers, crowded, "instant", "anti").join(phones, "instant")
-    met_apart = aggregate(apart, ["serialnumber", "user"], apart="count(*)")
+        return met_apart
 
     trainer_members, trainer_cohorts = _cohorts(trainers, crowded, "serialnumber", "trainer_cohort")
     phone_members, phone_cohorts = _cohorts(phones, crowded, "user", "phone_cohort")
     cohorts = ["trainer_cohort", "phone_cohort"]
-    overlaps = materialize(aggregate(pair_on(trainer_cohorts, phone_cohorts, ["instant"]), cohorts, in_crowds="count(*)"))
+    meetings = pair_on(trainer_cohorts, phone_cohorts, ["instant"])
+    overlaps = materialize(meetings.groupBy(cohorts).agg(F.count("*").alias("in_crowds")))
 
     placed = lookup(lookup(met_apart, trainer_members, "serialnumber", "left"), phone_members, "user", "left")
-    totals = lookup(placed, overlaps, cohorts, "left").selectExpr(
-        "serialnumber", "user", "apart + coalesce(in_crowds, 0) AS shared"
+    totals = lookup(placed, overlaps, cohorts, "left", FEW_SALTS).select(
+        "serialnumber", "user", (F.col("shared") + F.zeroifnull("in_crowds")).alias("shared")
     )
-    favourites = aggregate(
-        overlaps, ["trainer_cohort"], user="min_by(phone_cohort, struct(-in_crowds, phone_cohort))", shared="max(in_crowds)"
+    favourites = overlaps.groupBy("trainer_cohort").agg(
+        F.min_by("phone_cohort", F.struct(-F.col("in_crowds"), "phone_cohort")).alias("user"),
+        F.max("in_crowds").alias("shared"),
     )
     return totals.unionByName(lookup(trainer_members, favourites, "trainer_cohort").drop("trainer_cohort"))
 
@@ -95,12 +110,13 @@ def _contenders(trainers: DataFrame, phones: DataFrame, crowd: int) -> DataFrame
 def _cohorts(times: DataFrame, crowded: DataFrame, member: str, cohort: str) -> tuple[DataFrame, DataFrame]:
     """Each member's cohort, named after its least member, and each cohort's crowded instants.
 
-    A set of instants is recognized by a 120-bit sum of hashes, so that it is never gathered in one place.
+    A set of instants is recognized by two sums of 60-bit hashes, so that it is never gathered in one place.
     """
     attended = lookup(times, crowded, "instant", "semi")
-    digest = "sha2(string(instant), 256)"
-    halves = {half: f"sum(CAST(conv(substr({digest}, {at}, 15), 16, 10) AS decimal(20)))" for half, at in (("high", 1), ("low", 16))}
-    signed = aggregate(attended, [member], **halves)
-    leaders = aggregate(signed, list(halves), **{cohort: f"min({member})"})
-    members = materialize(lookup(signed, leaders, list(halves), salts=2).selectExpr(member, cohort))
-    return members, lookup(attended, members.where(f"{member} = {cohort}"), member).selectExpr(cohort, "instant")
+    digest = F.sha2(F.col("instant").cast("string"), 256)
+    high, low = (F.conv(F.substring(digest, start, 15), 16, 10).cast("decimal(20)") for start in (1, 16))
+    signed = attended.groupBy(member).agg(F.sum(high).alias("high"), F.sum(low).alias("low"))
+    leaders = signed.groupBy("high", "low").agg(F.min(member).alias(cohort))
+    members = materialize(lookup(signed, leaders, ["high", "low"], salts=FEW_SALTS).select(member, cohort))
+    of_leaders = lookup(attended, members.where(F.col(member) == F.col(cohort)), member)
+    return members, of_leaders.select(cohort, "instant")

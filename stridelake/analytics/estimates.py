@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stridelake.functions.clock import day_of
 from stridelake.functions.readings import is_finite
-from stridelake.operators.frames import aggregate
-from stridelake.operators.zones import WeightedZones, copies_per_instant
+from stridelake.operators.zones import copies_per_instant, weighted_times
 
 # 2 ** 14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
 
+# A KLL sketch of this size misplaces a rank by less than 0.1% of the values.
+QUANTILE_SKETCH_SIZE = 4096
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
-QUANTILE_RANK_ERROR = 0.0005
 
 # A frequent-items sketch of this size overcounts by at most 0.05% of the rows, and never undercounts.
 TRACKED_KEYS = 6000
@@ -28,39 +29,43 @@ _MERGE_GROUPS = 256
 def active_users(motion: DataFrame) -> DataFrame:
     """Per day, its readings and the estimated distinct users of that day and of the week that it ends."""
     # The sketch would ignore empty text, so it is given hashes.
-    days = aggregate(
-        motion.where("user IS NOT NULL AND timestamp IS NOT NULL"),
-        [f"{day_of('timestamp')} AS own_day"],
-        readings="count(*)",
-        users=f"hll_sketch_agg(xxhash64(user), {HLL_PRECISION})",
+    days = (
+        _in_merge_groups(motion.dropna(subset=["user", "timestamp"]), "user", day_of("timestamp").alias("own_day"))
+        .groupBy("own_day", "merge_group")
+        .agg(F.count("*").alias("readings"), F.hll_sketch_agg(F.xxhash64("user"), HLL_PRECISION).alias("users"))
+        .groupBy("own_day")
+        .agg(F.sum("readings").alias("readings"), F.hll_union_agg("users").alias("users"))
     )
-    weeks = aggregate(
-        days.selectExpr("*", "explode(sequence(own_day, own_day + 6)) AS day"),
-        ["day"],
-        readings="max(readings) FILTER (WHERE day = own_day)",
-        users_day="max(hll_sketch_estimate(users)) FILTER (WHERE day = own_day)",
-        users_week="hll_sketch_estimate(hll_union_agg(users))",
+    own_day = F.col("own_day")
+    is_own_day = F.col("day") == own_day
+    return (
+        days.withColumn("day", F.explode(F.sequence(own_day, own_day + 6)))
+        .groupBy("day")
+        .agg(
+            F.max(F.when(is_own_day, F.col("readings"))).alias("readings"),
+            F.max(F.when(is_own_day, F.hll_sketch_estimate("users"))).alias("users_day"),
+            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users_week"),
+        )
+        .where("readings IS NOT NULL")
     )
-    return weeks.where("readings IS NOT NULL")
 
 
 def daily_quantiles(readings: DataFrame, time: str, measures: Sequence[str]) -> DataFrame:
     """Per ``measure`` and day, the number of finite values and their estimated ``QUANTILES``."""
-    levels = ", ".join(map(str, QUANTILES.values()))
-
-    def summary(measure: str) -> str:
-        value = f"IF({is_finite(measure)}, double({measure}), NULL)"
-        quantiles = f"percentile_approx({value}, array({levels}), {round(1 / QUANTILE_RANK_ERROR)})"
-        return f"struct('{measure}' AS measure, count({value}) AS value_count, {quantiles} AS quantiles)"
-
-    days = aggregate(
-        readings.where(f"{time} IS NOT NULL"),
-        [f"{day_of(time)} AS day"],
-        summaries=f"array({', '.join(map(summary, measures))})",
+    widened = {name: F.col(name).cast("double") for name in measures}
+    finite = [F.when(is_finite(value), value).alias(name) for name, value in widened.items()]
+    quantiles = [F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for name, q in QUANTILES.items()]
+    return (
+        _in_merge_groups(readings.dropna(subset=[time]), day_of(time).alias("day"), *finite)
+        .groupBy("day", "merge_group")
+        .agg(*(F.kll_sketch_agg_double(name, QUANTILE_SKETCH_SIZE).alias(name) for name in measures))
+        .groupBy("day")
+        .agg(*(F.kll_merge_agg_double(name, QUANTILE_SKETCH_SIZE).alias(name) for name in measures))
+        .unpivot("day", list(measures), "measure", "sketch")
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+        .where("value_count > 0")
+        .select("measure", "day", "value_count", *quantiles)
     )
-    named = [f"quantiles[{place}] AS {name}" for place, name in enumerate(QUANTILES)]
-    per_measure = days.selectExpr("day", "inline(summaries)").where("value_count > 0")
-    return per_measure.selectExpr("measure", "day", "value_count", *named)
 
 
 def hot_keys(readings: DataFrame, column: str) -> DataFrame:
@@ -68,30 +73,33 @@ def hot_keys(readings: DataFrame, column: str) -> DataFrame:
 
     Every value with 0.2% of the non-null rows is listed, and none with less than 0.1%.
     """
-    keys = readings.where(f"{column} IS NOT NULL").selectExpr(
-        f"{column} AS key", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group"
-    )
-    groups = aggregate(keys, ["merge_group"], keys="count(*)", sketch=f"approx_top_k_accumulate(key, {TRACKED_KEYS})")
-    whole = aggregate(
-        groups,
-        [f"'{column}' AS key_column"],
-        total_rows="sum(keys)",
-        sketch=f"approx_top_k_combine(sketch, {TRACKED_KEYS})",
-    )
-    frequent = whole.selectExpr("key_column", "total_rows", f"inline(approx_top_k_estimate(sketch, {TRACKED_KEYS}))")
-    return frequent.where(f"count >= {HOT_SHARE} * total_rows").selectExpr(
-        "key_column", "string(item) AS key_value", "count AS estimated_rows", "total_rows"
+
+    def top_k(step: str, argument: str) -> Column:
+        return F.call_function(f"approx_top_k_{step}", argument, F.lit(TRACKED_KEYS))
+
+    return (
+        _in_merge_groups(readings.dropna(subset=[column]), column)
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("rows"), top_k("accumulate", column).alias("sketch"))
+        .groupBy(F.lit(column).alias("key_column"))
+        .agg(F.sum("rows").alias("total_rows"), top_k("combine", "sketch").alias("sketch"))
+        .select("key_column", F.inline(top_k("estimate", "sketch")).alias("key_value", "estimated_rows"), "total_rows")
+        .where(F.col("estimated_rows") >= F.col("total_rows") * HOT_SHARE)
+        .withColumn("key_value", F.col("key_value").cast("string"))
     )
 
 
-def pairing_size(zones: WeightedZones) -> DataFrame:
+def pairing_size(customers: DataFrame, motion: DataFrame, steps: DataFrame) -> DataFrame:
     """The rows that the paired table would have, and the dated rows of its two inputs.
 
     A few busy instants can hold most pairs and a sample may miss them, so rows are counted at every
     instant. That is linear in the readings however many pairs there are, and leaves no error.
     """
-    return copies_per_instant(zones.steps, zones.motion).selectExpr(
-        "coalesce(sum(step_rows), 0) AS step_rows",
-        "coalesce(sum(motion_rows), 0) AS motion_rows",
-        "coalesce(sum(step_rows * motion_rows), 0) AS estimated_pairs",
-    )
+    step_rows, motion_rows = F.col("step_rows"), F.col("motion_rows")
+    totals = {"step_rows": step_rows, "motion_rows": motion_rows, "estimated_pairs": step_rows * motion_rows}
+    per_instant = copies_per_instant(*weighted_times(customers, motion, steps))
+    return per_instant.select(*(F.zeroifnull(F.sum(term)).alias(name) for name, term in totals.items()))
+
+
+def _in_merge_groups(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    return rows.select(*columns, (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))

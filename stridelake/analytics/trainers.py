@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stridelake.functions.clock import chunk_of, chunks_around, day_of
-from stridelake.functions.readings import STEP_DISTANCE_MM, VALID_DISTANCE
-from stridelake.operators.frames import aggregate, stack
+from stridelake.functions.readings import STEP_DISTANCE_MM, has_valid_distance
+from stridelake.operators.frames import union_all
 from stridelake.operators.ownership import CLOCK_ERROR_MS, motion_by_trainer, ownerships
 from stridelake.operators.timeline import value_runs, with_previous
 from stridelake.operators.zones import trusted_customers
@@ -14,73 +15,86 @@ from stridelake.operators.zones import trusted_customers
 STEP_WITHIN_MS = 1000
 STUCK_INSTANTS = 10
 
-# Clocks are compared in cells of about a second.
-_CELL_BITS = 10
+# Clocks are compared in cells of about four seconds.
+_CELL_BITS = 12
 
 
 def instants(steps: DataFrame) -> DataFrame:
     """One row per serial and time, with the least distance reported for it; rows with a null are left out."""
-    return aggregate(steps.dropna(), ["serialnumber", "sensorreadingtime"], distancefromobject="min(distancefromobject)")
+    least_distance = F.min("distancefromobject").alias("distancefromobject")
+    return steps.dropna().groupBy("serialnumber", "sensorreadingtime").agg(least_distance)
 
 
 def mark_steps(steps: DataFrame) -> DataFrame:
     """The valid instants with ``is_step``: the foot is near, and was far at most a second before."""
-    points = instants(steps.where(VALID_DISTANCE))
+    points = instants(steps.where(has_valid_distance()))
     with_before = with_previous(points, "serialnumber", "sensorreadingtime", "distancefromobject", STEP_WITHIN_MS)
-    dips = f"distancefromobject < {STEP_DISTANCE_MM} AND previous >= {STEP_DISTANCE_MM}"
-    return with_before.selectExpr(*points.columns, f"({dips}) IS TRUE AS is_step")
+    dips = (F.col("distancefromobject") < STEP_DISTANCE_MM) & (F.col("previous") >= STEP_DISTANCE_MM)
+    return with_before.select(*points.columns, dips.eqNullSafe(True).alias("is_step"))
 
 
 def daily_steps(steps: DataFrame, customers: DataFrame) -> DataFrame:
     """Instants, steps and mean distance per day for the trainers of consenting customers."""
-    days = aggregate(
-        mark_steps(steps),
-        ["serialnumber", f"{day_of('sensorreadingtime')} AS day"],
-        instants="count(*)",
-        steps="count_if(is_step)",
-        mean_distance="avg(distancefromobject)",
+    return (
+        mark_steps(steps)
+        .groupBy("serialnumber", day_of("sensorreadingtime").alias("day"))
+        .agg(
+            F.count("*").alias("instants"),
+            F.count_if("is_step").alias("steps"),
+            F.avg("distancefromobject").alias("mean_distance"),
+        )
+        .join(trusted_customers(customers).select("serialnumber").distinct(), "serialnumber", "semi")
     )
-    return days.join(trusted_customers(customers).selectExpr("serialnumber").distinct(), "serialnumber", "semi")
 
 
 def stuck_runs(steps: DataFrame, min_instants: int = STUCK_INSTANTS) -> DataFrame:
     """The stretches of at least ``min_instants`` in which a trainer reported one distance, error codes included."""
     runs = value_runs(instants(steps), "serialnumber", "sensorreadingtime", "distancefromobject", min_instants)
-    return runs.selectExpr("serialnumber", "run_start", "run_end", "distancefromobject", "points AS instants")
+    return runs.select("serialnumber", "run_start", "run_end", "distancefromobject", F.col("points").alias("instants"))
 
 
 def clock_offsets(steps: DataFrame, motion: DataFrame, customers: DataFrame, reach: int = CLOCK_ERROR_MS) -> DataFrame:
     """Per serial, the shift within ``reach`` that makes most of its times meet a time of its owners' phones.
 
     Ties go to the smaller shift, then to the negative one. Every trainer time votes for its
-    distance to each phone time in reach. The distinct times are gathered per serial and cell, so a
-    group is bounded by the milliseconds in a cell, however many readings and owners there are.
+    distance to each phone time in reach, and once for a null shift, which counts the serial's times.
     """
-    phones = motion_by_trainer(motion.selectExpr("user", "timestamp"), ownerships(customers), steps, reach)
-    phone_times = phones.selectExpr(
-        "serialnumber", "timestamp", f"explode({chunks_around('timestamp', _CELL_BITS, reach, reach)}) AS cell"
+    phones = motion_by_trainer(motion.select("user", "timestamp"), ownerships(customers), steps, reach)
+    shift, votes = F.col("shift"), F.col("count")
+    real_shift = shift.isNotNull()
+    return (
+        _times_per_cell(steps, phones, reach)
+        .withColumn("phone_times", F.array_append("phone_times", F.lit(None).cast("bigint")))
+        .withColumn("step_time", F.explode("step_times"))
+        .withColumn("phone_time", F.explode("phone_times"))
+        .select("serialnumber", (F.col("step_time") - F.col("phone_time")).cast("int").alias("shift"))
+        .where(~real_shift | (F.abs(shift) <= reach))
+        .groupBy("serialnumber", "shift")
+        .count()
+        .groupBy("serialnumber")
+        .agg(
+            F.max_by(shift, F.when(real_shift, F.struct(votes, -F.abs(shift), -shift))).alias("offset_ms"),
+            F.max(F.when(real_shift, votes)).alias("matches_at_offset"),
+            F.sum(F.when(shift == 0, votes).otherwise(0)).alias("matches_at_zero"),
+            F.sum(F.when(~real_shift, votes)).alias("step_instants"),
+        )
+        .where("offset_ms IS NOT NULL")
     )
-    step_times = steps.where("serialnumber IS NOT NULL AND sensorreadingtime IS NOT NULL").selectExpr(
-        "serialnumber", "sensorreadingtime", f"{chunk_of('sensorreadingtime', _CELL_BITS)} AS cell"
+
+
+def _times_per_cell(steps: DataFrame, phones: DataFrame, reach: int) -> DataFrame:
+    """Per serial and cell of time, its distinct ``step_times`` and the distinct ``phone_times`` in their reach.
+
+    The arrays are bounded by the milliseconds in a cell, however many readings and owners there are.
+    """
+    phone_times = phones.select(
+        "serialnumber", "timestamp", F.explode(chunks_around("timestamp", _CELL_BITS, reach, reach)).alias("cell")
     )
-    cells = aggregate(
-        stack([phone_times, step_times]),
-        ["serialnumber", "cell"],
-        step_times="collect_set(sensorreadingtime)",
-        phone_times="collect_set(timestamp)",
+    step_times = steps.select(
+        "serialnumber", "sensorreadingtime", chunk_of("sensorreadingtime", _CELL_BITS).alias("cell")
     )
-    # Each trainer time also casts one null vote, which counts the serial's instants in the same pass.
-    ballots = cells.selectExpr(
-        "serialnumber", "array_append(phone_times, NULL) AS phone_times", "explode(step_times) AS step_time"
-    ).selectExpr("serialnumber", "step_time", "explode(phone_times) AS phone_time")
-    in_reach = ballots.where(f"phone_time IS NULL OR abs(step_time - phone_time) <= {reach}")
-    votes = aggregate(in_reach, ["serialnumber", "int(step_time - phone_time) AS shift"], votes="count(*)")
-    best = aggregate(
-        votes,
-        ["serialnumber"],
-        offset_ms="max_by(shift, struct(votes, -abs(shift), -shift)) FILTER (WHERE shift IS NOT NULL)",
-        matches_at_offset="max(votes) FILTER (WHERE shift IS NOT NULL)",
-        matches_at_zero="sum(IF(shift = 0, votes, 0))",
-        step_instants="sum(IF(shift IS NULL, votes, 0))",
+    return (
+        union_all([phone_times, step_times.dropna()])
+        .groupBy("serialnumber", "cell")
+        .agg(F.collect_set("sensorreadingtime").alias("step_times"), F.collect_set("timestamp").alias("phone_times"))
     )
-    return best.where("offset_ms IS NOT NULL")

@@ -2,119 +2,225 @@
 
 from __future__ import annotations
 
-import argparse
-import inspect
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-
-from stridelake.feeds import FEEDS, Feed
+from pyspark.sql.streaming import StreamingQuery
+
+from stridelake.feeds import ACCELEROMETER, CUSTOMER, FEEDS, STEP_TRAINER, Feed
+from stridelake.functions.readings import has_finite_axes
+from stridelake.models import calibration, distance, steps
+from stridelake.models.examples import Examples
+from stridelake.operators.consent import without_withdrawn
+from stridelake.operators.views import run_sql
+from stridelake.operators.zones import curated_customers, trusted_customers
+from stridelake.plans import tables
 from stridelake.plans.ingest import load_feed
-from stridelake.plans.jobs import ZONE_JOBS, feeds_of
+from stridelake.plans.jobs import JOBS, ZONE_JOBS, feeds_of
 from stridelake.plans.purge import purge_withdrawn
-from stridelake.plans.run import run_jobs, zone_report
-from stridelake.queries import catalog, consent, incremental, landing, learning, quality, reports, streams, zones
+from stridelake.plans.run import attach_zones, run_jobs, zone_report
+from stridelake.queries.registry import named_queries
 from stridelake.session import job_session
-from stridelake.sources.folders import read_feed, read_lines, stream_feed
-from stridelake.storage.lake import Lake
+from stridelake.sources.dataset import Dataset
+from stridelake.sources.folders import read_feed, read_lines, stream_feed, stream_lines
+from stridelake.storage.lake import Lake, Table
+from stridelake.storage.workspace import materialize
+from stridelake.streaming import summaries, zones
+from stridelake.streaming.incremental import update_trusted_zone
 from stridelake.streaming.refresh import refresh_zones
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
+    options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stridelake").setLevel(logging.INFO)
-    arguments.command(job_session(arguments.job_name), arguments)
+    options.command(Invocation(job_session(options.job_name), options))
+
+
+class Invocation:
+    """A command's session and options, and the lake and feeds that these name."""
+
+    def __init__(self, spark: SparkSession, options: Namespace):
+        self.spark, self.options = spark, options
+
+    @cached_property
+    def lake(self) -> Lake:
+        return Lake(self.spark, self.options.root, self.options.database)
+
+    def given_feeds(self) -> list[Feed]:
+        return [feed for feed in FEEDS if getattr(self.options, feed.name)]
+
+    def folders(self, feed: Feed) -> list[str]:
+        if feed not in self.given_feeds():
+            raise SystemExit(f"landing folders are missing: give {_option(feed)}")
+        return getattr(self.options, feed.name)
+
+    def read(self, feed: Feed) -> DataFrame:
+        return read_feed(self.spark, feed, self.folders(feed))
 
+    def stream(self, feed: Feed) -> DataFrame:
+        return stream_feed(self.spark, feed, self.folders(feed), self.options.batch_bytes)
 
-def _build(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    def built(self, table: Table) -> DataFrame:
+        if not attach_zones(self.lake, [table]):
+            raise SystemExit(f"{table.name} is missing: run the command build first")
+        return self.lake.read(table)
+
+    def deliver(self, result: DataFrame) -> None:
+        if self.options.output:
+            result.write.parquet(self.options.output)
+        else:
+            result.show(truncate=40)
+
+
+def _build(run: Invocation) -> None:
     """Replace the zone tables from the landing folders."""
-    jobs = [job for job in ZONE_JOBS if not arguments.only or job.output.name in arguments.only]
-    feeds = {feed: read_feed(spark, feed, folders) for feed, folders in _folders(arguments, feeds_of(jobs)).items()}
-    lake = Lake(spark, arguments.root, arguments.database)
-    run_jobs(lake, feeds, arguments.job_name, jobs, arguments.run_id)
-    if arguments.report:
-        zone_report(lake, [job.output for job in jobs]).show(truncate=False)
+    only = run.options.only
+    jobs = [job for table, job in JOBS.items() if table.name in only] if only else ZONE_JOBS
+    landing = {feed: run.read(feed) for feed in feeds_of(jobs)}
+    if run.options.without_withdrawn and CUSTOMER in landing:
+        landing[CUSTOMER] = without_withdrawn(landing[CUSTOMER])
+    run_jobs(run.lake, landing, run.options.job_name, jobs, run.options.run_id)
+    if run.options.report:
+        zone_report(run.lake, [job.output for job in jobs]).show(truncate=False)
+
+
+def _purge(run: Invocation) -> None:
+    """Remove from the built zone tables the customers who have withdrawn consent."""
+    purge_withdrawn(run.lake, run.read(CUSTOMER)).show(truncate=False)
+
+
+def _append(run: Invocation) -> None:
+    """Run the two consent filters on newly landed files only, without revisiting earlier readings."""
+    update_trusted_zone(run.lake, run.stream(CUSTOMER), run.stream(ACCELEROMETER))
+
 
+def _refresh(run: Invocation) -> None:
+    """Keep all five zone tables equal to a full build by appending what newly landed files add."""
+    refresh_zones(run.lake, {feed: run.stream(feed) for feed in FEEDS}, run.options.every).awaitTermination()
 
-def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Append to the zone tables what newly landed files add to them."""
-    feeds = {feed: stream_feed(spark, feed, folders) for feed, folders in _folders(arguments, FEEDS).items()}
-    refresh_zones(Lake(spark, arguments.root, arguments.database), feeds, arguments.every).awaitTermination()
 
+def _stream(run: Invocation) -> None:
+    """Feed one table from the landing folders. Customers that filter a sensor stream are read once, at the start."""
+    _start_stream(run).awaitTermination()
 
-def _purge(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Remove from the zone tables the customers who have withdrawn consent."""
-    feeds = {feed: read_feed(spark, feed, folders) for feed, folders in _folders(arguments, FEEDS).items()}
-    purge_withdrawn(Lake(spark, arguments.root, arguments.database), feeds).show(truncate=False)
 
+def _start_stream(run: Invocation) -> StreamingQuery:
+    lake, table, every = run.lake, run.options.table, run.options.every
+    if table == "feed_health":
+        folders = {feed: run.folders(feed) for feed in (ACCELEROMETER, STEP_TRAINER)}
+        lines = {feed: stream_lines(run.spark, folders[feed], run.options.batch_bytes) for feed in folders}
+        return summaries.stream_health(lake, lines, every)
+    if table == "trainer_sessions":
+        return summaries.stream_sessions(lake, run.stream(STEP_TRAINER), every)
+    if table == "step_trainer_distinct":
+        return zones.stream_distinct_steps(lake, run.stream(STEP_TRAINER), every)
 
-def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    motion = run.stream(ACCELEROMETER)
+    if table == "customer_curated":
+        return zones.stream_curated_customers(lake, run.stream(CUSTOMER), motion, every)
+
+    trusted = materialize(trusted_customers(run.read(CUSTOMER)))
+    if table == "accelerometer_trusted":
+        return zones.stream_trusted_motion(lake, motion, trusted, every)
+    if table == "motion_windows":
+        return summaries.stream_motion_intensity(lake, motion, trusted, every)
+    curated = materialize(curated_customers(trusted, run.read(ACCELEROMETER)))
+    return zones.stream_paired_readings(lake, run.stream(STEP_TRAINER), motion, trusted, curated, every)
+
+
+STREAMED_TABLES = (
+    "accelerometer_trusted",
+    "customer_curated",
+    "machine_learning_curated",
+    "step_trainer_distinct",
+    "motion_windows",
+    "trainer_sessions",
+    "feed_health",
+)
+
+
+def _load(run: Invocation) -> None:
     """Parse the given feeds into typed tables, and set their bad lines aside."""
-    lake = Lake(spark, arguments.root, arguments.database)
-    for feed, folders in _folders(arguments, [feed for feed in FEEDS if getattr(arguments, feed.name)] or FEEDS).items():
-        load_feed(lake, feed, read_lines(spark, folders))
+    for feed in run.given_feeds() or FEEDS:
+        load_feed(run.lake, feed, read_lines(run.spark, run.folders(feed)))
 
 
-def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run a ready-made query on a data folder."""
-    result = named_queries()[arguments.name](spark, arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=40)
+def _sql(run: Invocation) -> None:
+    """Run a SQL query over the built tables, and over each given feed as the view <feed>_landing."""
+    views = {table.name: run.lake.read(table) for table in attach_zones(run.lake)}
+    views |= {feed.landing_table: run.read(feed) for feed in run.given_feeds()}
+    run.deliver(run_sql(run.spark, run.options.text, views))
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The ready-made queries by name."""
-    return {
-        name: function
-        for module in (landing, zones, quality, catalog, incremental, consent, reports, streams, learning)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-    }
+def _train(run: Invocation) -> None:
+    """Train and save the distance model, the step detector and the per-user calibrations on the built zones."""
+    trusted = run.built(tables.STEP_TRAINER_TRUSTED), run.built(tables.ACCELEROMETER_TRUSTED)
+    examples = Examples.from_trusted(*trusted).stored()
+    distance.train_and_test(run.lake, examples, run.options.held_out_from)
+    steps.train_and_score(run.lake, examples, run.options.held_out_from)
+    run.lake.replace(calibration.CALIBRATIONS, calibration.calibrate_users(examples))
 
 
-def _option(feed: Feed) -> str:
-    return f"--{feed.name.replace('_', '-')}"
+def _score(run: Invocation) -> None:
+    """Apply the two saved models to the built trusted accelerometer readings, without training."""
+    readings = run.built(tables.ACCELEROMETER_TRUSTED).where(has_finite_axes())
+    run.deliver(steps.score(steps.load(run.lake), distance.predict(distance.load(run.lake), readings)))
 
 
-def _folders(arguments: argparse.Namespace, feeds: Iterable[Feed]) -> dict[Feed, list[str]]:
-    folders = {feed: getattr(arguments, feed.name) for feed in feeds}
-    missing = [_option(feed) for feed, given in folders.items() if not given]
-    if missing:
-        raise SystemExit(f"landing folders are missing: give {', '.join(missing)}")
-    return folders
+def _snapshot(run: Invocation) -> None:
+    """Copy the landing folders to a new data folder, on which the ready-made queries run."""
+    for feed, folders in {feed: run.folders(feed) for feed in FEEDS}.items():
+        Dataset(run.spark, run.options.data_dir).snapshot(feed, folders)
+
+
+def _query(run: Invocation) -> None:
+    """Run a ready-made query on a data folder."""
+    run.deliver(named_queries()[run.options.name](run.spark, run.options.data_dir))
+
+
+def _option(feed: Feed) -> str:
+    return f"--{feed.name.replace('_', '-')}"
 
 
-def _parser() -> argparse.ArgumentParser:
-    named = argparse.ArgumentParser(add_help=False)
-    named.add_argument("--job-name", default="stridelake", help="names the Spark application and its quality results")
-    on_lake = argparse.ArgumentParser(add_help=False, parents=[named])
-    on_lake.add_argument("--root", required=True, help="the folder below which the lake's tables lie")
-    on_lake.add_argument("--database", required=True, help="the catalog database in which they are registered")
+def _parser() -> ArgumentParser:
+    lake, feeds, batches, interval, output = (ArgumentParser(add_help=False) for _ in range(5))
+    lake.add_argument("--root", required=True, help="the folder below which the lake's tables lie")
+    lake.add_argument("--database", required=True, help="the catalog database in which they are registered")
     for feed in FEEDS:
-        on_lake.add_argument(_option(feed), nargs="+", metavar="FOLDER", help="the feed's landing folders")
+        feeds.add_argument(_option(feed), nargs="+", metavar="FOLDER", help="the feed's landing folders")
+    batches.add_argument("--batch-bytes", type=int, help="commit a backlog in batches of about this size per folder")
+    interval.add_argument("--every", metavar="INTERVAL", help="keep running, and look for files at this interval")
+    output.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing its top")
 
-    parser = argparse.ArgumentParser(prog="stridelake", description=__doc__)
+    parser = ArgumentParser(prog="stridelake", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, function: Callable, parent: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=[parent], help=function.__doc__, description=function.__doc__)
+    def command(name: str, function: Callable[[Invocation], None], *shared: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, parents=shared, help=function.__doc__, description=function.__doc__)
+        added.add_argument("--job-name", default="stridelake", help="names the application and its quality results")
         added.set_defaults(command=function)
         return added
 
-    build = command("build", _build, on_lake)
-    build.add_argument("--only", nargs="+", choices=[job.output.name for job in ZONE_JOBS], help="run just these jobs")
+    build = command("build", _build, lake, feeds)
+    build.add_argument("--only", nargs="+", choices=[table.name for table in JOBS], metavar="TABLE", help="%(choices)s")
+    build.add_argument("--without-withdrawn", action="store_true", help="leave out customers who have since withdrawn")
     build.add_argument("--run-id", help="give the id of a stopped run to finish it")
     build.add_argument("--report", action="store_true", help="read the tables back and print their sizes")
-    refresh = command("refresh", _refresh, on_lake)
-    refresh.add_argument("--every", metavar="INTERVAL", help="keep running, and look for files at this interval")
-    command("purge", _purge, on_lake)
-    command("load", _load, on_lake)
-    query = command("query", _query, named)
+    command("purge", _purge, lake, feeds)
+    command("append", _append, lake, feeds, batches)
+    command("refresh", _refresh, lake, feeds, batches, interval)
+    command("stream", _stream, lake, feeds, batches, interval).add_argument("table", choices=STREAMED_TABLES)
+    command("load", _load, lake, feeds)
+    command("sql", _sql, lake, feeds, output).add_argument("text", help="the query")
+    train = command("train", _train, lake)
+    train.add_argument("--held-out-from", type=int, required=True, metavar="EPOCH_MS", help="test from this time on")
+    command("score", _score, lake, output)
+    command("snapshot", _snapshot, feeds).add_argument("data_dir", help="the folder to write")
+    query = command("query", _query, output)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")
     query.add_argument("data_dir", help="the folder of Parquet tables")
-    query.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing its top")
     return parser

@@ -1 +1 @@
-"""Column expressions, as Spark SQL text that fits into any select, filter or stored view."""
+"""Expressions on single rows. All are built from Spark's own functions and run in the JVM."""

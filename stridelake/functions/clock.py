@@ -1,6 +1,19 @@
-"""Arithmetic on epoch milliseconds that holds for any 64-bit value, since device clocks can say anything."""
+"""Arithmetic on epoch milliseconds.
+
+Device clocks can say anything, so times are never cast to timestamps or doubles, and every
+function here is exact for any 64-bit value.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 DAY_MS = 86_400_000
+EARLIEST_MS, LATEST_MS = -(2**63), 2**63 - 1
+
+# Tables that late readings revise are stored in periods. Sessions arrive up to five days late, so a
+# batch reaches back about a week however finely such a table is cut.
 PERIOD_MS = 7 * DAY_MS
 
 # Period numbers wrap around, so wild clocks cannot create an unbounded number of folders.
@@ -8,28 +21,34 @@ PERIOD_COUNT = 1024
 NO_PERIOD = -1
 
 
-def floor_div(value: str, divisor: int) -> str:
-    """Integer division towards minus infinity, without a detour through doubles."""
-    return f"(({value}) div {divisor} - int(({value}) % {divisor} < 0))"
+def floor_div(value: Column | str, divisor: int) -> Column:
+    """Integer division by a positive number, rounded towards minus infinity."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("int")
 
 
-def day_of(time: str) -> str:
+def day_of(time: Column | str) -> Column:
     """The UTC day number."""
     return floor_div(time, DAY_MS)
 
 
-def period_of(time: str) -> str:
+def on_day(time: str, day: int) -> Column:
+    """Whether a time falls on a UTC day, as a range that a file scan can skip data by."""
+    start = day * DAY_MS
+    return F.col(time).between(max(start, EARLIEST_MS), min(start + DAY_MS - 1, LATEST_MS))
+
+
+def period_of(time: Column | str) -> Column:
     """The week-long storage period of a time; ``NO_PERIOD`` for a null time."""
-    return f"int(coalesce(pmod({floor_div(time, PERIOD_MS)}, {PERIOD_COUNT}), {NO_PERIOD}))"
+    return F.coalesce(F.pmod(floor_div(time, PERIOD_MS), PERIOD_COUNT), F.lit(NO_PERIOD)).cast("int")
 
 
-def chunk_of(time: str, bits: int) -> str:
+def chunk_of(time: Column | str, bits: int) -> Column:
     """The number of the stretch of ``2 ** bits`` milliseconds that holds a time."""
-    return f"shiftright({time}, {bits})"
+    return F.shiftright(time, bits)
 
 
-def chunks_around(time: str, bits: int, before: int, after: int) -> str:
+def chunks_around(time: str, bits: int, before: int, after: int) -> Column:
     """The array of chunks that the times from ``time - before`` to ``time + after`` fall in."""
-    chunk, offset = chunk_of(time, bits), f"pmod({time}, {1 << bits})"
-    first, last = chunk_of(f"{offset} - {before}", bits), chunk_of(f"{offset} + {after}", bits)
-    return f"sequence({chunk} + {first}, {chunk} + {last})"
+    chunk, offset = chunk_of(time, bits), F.pmod(time, 1 << bits)
+    return F.sequence(chunk + chunk_of(offset - before, bits), chunk + chunk_of(offset + after, bits))

@@ -1,10 +1,12 @@
-"""Strict reading of JSON lines whose keys come in any case.
+"""Strict reading of any JSON line, whatever the case of its keys.
 
 A typed JSON schema matches keys case-sensitively and reads a miss as null, so lines are read as
 ``map<string, string>`` instead, which keeps every key in its order. Such a map would make ``"7"``
 and ``7`` look alike. Every string of the line therefore gets a leading space before it is parsed.
 The map's values are called tokens here: a token that starts with a space was a string, and any
 other token is the JSON text of its value.
+
+The functions take and give SQL text, because the landing views store them in the catalog.
 """
 
 _STRICT = (
@@ -34,8 +36,9 @@ def sole_object(parsed: str) -> str:
     return f"IF(size({parsed}) = 2 AND map_contains_key({parsed}[1], 'end'), {parsed}[0], NULL)"
 
 
-def is_blank(line: str) -> str:
-    return rf"NOT {line} RLIKE r'(?U)\S'"
+def has_content(line: str) -> str:
+    """Whether a line holds anything but white space."""
+    return rf"{line} RLIKE r'(?U)\S'"
 
 
 def keys_last_first(members: str) -> str:
@@ -73,3 +76,17 @@ def json_type(token: str) -> str:
         WHEN {token} IN ('true', 'false') THEN 'boolean'
         WHEN {token} RLIKE '^-?[0-9]+$' THEN 'integer'
         ELSE 'decimal' END"""
+
+
+def shape_of(line: str) -> str:
+    """A line with the same keys and types, and as sound or broken, whose values are mostly "", 0 or 0.0.
+
+    Values are known by the quote and colon before them. That is safe unless the line has an escape
+    or a string that starts with a colon, and such a line is its own shape.
+    """
+    whole = r"-?(?:0|[1-9]\d*)"
+    shape = line
+    for value, stand_in in ((r'"[^"\x00-\x1f]*"', '""'), (rf"{whole}\.\d+", "0.0"), (whole, "0")):
+        shape = f"""regexp_replace({shape}, r'": ?{value}(?=[,}}])', '":{stand_in}')"""
+    is_safe = rf"""NOT contains({line}, chr(92)) AND {line} RLIKE r'^(?:[^"]*"(?!:)[^"]*")*+[^"]*$'"""
+    return f"IF({is_safe}, {shape}, {line})"

@@ -1,23 +1,44 @@
 """What the values of the feeds mean."""
 
-# Any date counts as consent, 0 included.
-CONSENTS = "sharewithresearchasofdate IS NOT NULL"
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 AXES = ("x", "y", "z")
 SATURATION_G = 8
-MAGNITUDE = "sqrt(double(x) * double(x) + double(y) * double(y) + double(z) * double(z))"
 
 # Trainers send -1 and 8190 as error codes; a foot nearer than 150 mm is taking a step.
-VALID_DISTANCE = "distancefromobject >= 0 AND distancefromobject <= 8189"
+MAX_DISTANCE_MM = 8189
 STEP_DISTANCE_MM = 150
 
 # A longer silence than this ends an exercise session.
 SESSION_GAP_MS = 60_000
 
 
-def is_finite(value: str) -> str:
-    """True for a number other than NaN, which Spark orders above infinity, and the infinities."""
-    return f"abs(double({value})) < double('Infinity')"
+def consents() -> Column:
+    """Whether a customer row consents to research. Any date counts, 0 included."""
+    return F.isnotnull("sharewithresearchasofdate")
+
+
+def is_finite(number: Column | str) -> Column:
+    """Whether a float is neither infinite nor NaN, which Spark orders above infinity; null for null."""
+    return F.abs(number) < math.inf
+
+
+def has_finite_axes() -> Column:
+    """A filter for the accelerometer readings whose three axes are all usable numbers."""
+    return is_finite("x") & is_finite("y") & is_finite("z")
+
+
+def magnitude() -> Column:
+    """The Euclidean length of a reading's acceleration, in double precision."""
+    x, y, z = (F.col(axis).cast("double") for axis in AXES)
+    return F.sqrt(x * x + y * y + z * z)
 
 
-FINITE_AXES = " AND ".join(is_finite(axis) for axis in AXES)
+def has_valid_distance() -> Column:
+    """A filter for the step readings that hold a measurement rather than an error code."""
+    return F.col("distancefromobject").between(0, MAX_DISTANCE_MM)

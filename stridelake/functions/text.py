@@ -1,24 +1,23 @@
-"""Text expressions."""
+"""Expressions on keys and file paths."""
 
-from collections.abc import Collection
-from string import ascii_lowercase, ascii_uppercase
+from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
 
-def literal(text: str) -> str:
-    """Any text as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def identifier(name: str) -> str:
-    """Any name as a quoted SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
+def loose_form(text: Column | str) -> Column:
+    """Text without outer spaces and with A to Z in lower case; other letters are left alone."""
+    return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)
 
 
-def one_of(column: str, numbers: Collection[int | str]) -> str:
-    """A test for membership in a list of numbers, which may be empty."""
-    return f"{column} IN ({', '.join(map(str, numbers))})" if numbers else "false"
+def folder_of(path: Column | str) -> Column:
+    """A path up to its last slash; empty text if it has none."""
+    return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
 
 
-def loose_form(text: str) -> str:
-    """Text without outer spaces and with A to Z in lower case; other letters are left alone."""
-    return f"translate(trim({text}), '{ascii_uppercase}', '{ascii_lowercase}')"
+def unescape_path(path: Column | str) -> Column:
+    """A path with its percent escapes resolved. Unlike in a web form, a plus sign stays one."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -7,11 +7,15 @@ spoil the yardstick. Users with few sessions lean on what is usual for everyone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stridelake.functions.clock import floor_div
-from stridelake.functions.readings import FINITE_AXES, MAGNITUDE, SESSION_GAP_MS, VALID_DISTANCE
-from stridelake.operators.frames import aggregate, stack
+from stridelake.functions.readings import SESSION_GAP_MS, has_finite_axes, has_valid_distance, magnitude
+from stridelake.operators.frames import union_all
+from stridelake.operators.joins import lookup
 from stridelake.operators.ownership import motion_by_trainer, ownerships
 from stridelake.operators.timeline import merge_spans, with_previous
 from stridelake.operators.zones import of_trusted_users, trusted_customers
@@ -32,19 +36,17 @@ TRAITS = {
 MIN_INSTANTS = 10
 ANOMALY_SCORE = 5.0
 
+# With fewer sessions than this, an odd one could be its own norm.
+MIN_OWN_SESSIONS = 3
+
 # What is usual for everyone counts as this many of a user's own sessions.
 PRIOR_SESSIONS = 3
 
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_SPAN_SIGMAS = 1.349
 
-_SUMS = {
-    "instants": "1",
-    "sum_m": "m",
-    "sum_mm": "m * m",
-    "frozen": "int(m <=> previous)",
-}
-_PAIRED_SUMS = {"pairs": "1", "pm": "m", "pd": "d", "pmm": "m * m", "pdd": "d * d", "pmd": "m * d"}
+# A variance below this is rounding noise on a sensor that stood still.
+_STILL = 1e-9
 
 
 def session_traits(motion: DataFrame, steps: DataFrame, customers: DataFrame) -> DataFrame:
@@ -54,39 +56,22 @@ def session_traits(motion: DataFrame, steps: DataFrame, customers: DataFrame) ->
     relates the magnitude to the distance that the user's own trainer measured at the same instants;
     it is null without enough of those, and 0 if either sensor stood still.
     """
-    trusted = trusted_customers(customers)
-    readings = motion.where(f"timestamp IS NOT NULL AND {FINITE_AXES}").selectExpr("user", "timestamp", f"{MAGNITUDE} AS m")
-    phone = materialize(aggregate(of_trusted_users(readings, trusted), ["user", "timestamp"], m="max(m)"))
-    trainer = aggregate(
-        steps.where(VALID_DISTANCE), ["serialnumber", "sensorreadingtime AS timestamp"], d="double(min(distancefromobject))"
-    )
-    paired = motion_by_trainer(phone, ownerships(trusted), steps).join(trainer, ["serialnumber", "timestamp"])
-
-    minute = ["user", f"{floor_div('timestamp', SESSION_GAP_MS)} AS minute"]
-    span = {"session_start": "min(timestamp)", "session_end": "max(timestamp)"}
-    alone = aggregate(
-        with_previous(phone, "user", "timestamp", "m", SESSION_GAP_MS),
-        minute,
-        **span,
-        **{name: f"sum({term})" for name, term in _SUMS.items()},
-        peak="max(m)",
-    )
-    together = aggregate(paired, minute, **span, **{name: f"sum({term})" for name, term in _PAIRED_SUMS.items()})
-    totals = {name: f"sum({name})" for name in (*_SUMS, *_PAIRED_SUMS)} | {"peak": "max(peak)"}
-    sessions = merge_spans(stack([alone, together]), "user", *span, SESSION_GAP_MS, totals)
-
-    var_m, var_d = "(pmm / pairs - pow(pm / pairs, 2))", "(pdd / pairs - pow(pd / pairs, 2))"
-    correlation = f"(pmd / pairs - pm / pairs * pd / pairs) / sqrt({var_m} * {var_d})"
-    return sessions.selectExpr(
+    sessions = _session_sums(motion, steps, trusted_customers(customers))
+    instants, pairs = F.col("instants"), F.col("pairs")
+    mean, mean_square = F.col("m") / instants, F.col("mm") / instants
+    m, d, mm, dd, md = (F.col(f"paired_{name}") / pairs for name in ("m", "d", "mm", "dd", "md"))
+    m_variance, d_variance = mm - m * m, dd - d * d
+    correlation = F.when(F.least(m_variance, d_variance) > _STILL, (md - m * d) / F.sqrt(m_variance * d_variance))
+    return sessions.select(
         "user",
-        *span,
+        "session_start",
+        "session_end",
         "instants",
-        "sum_m / instants AS mean_magnitude",
-        "sqrt(greatest(sum_mm / instants - pow(sum_m / instants, 2), 0)) AS magnitude_spread",
-        "peak AS peak_magnitude",
-        "frozen / instants AS frozen_share",
-        f"""CASE WHEN pairs >= {MIN_INSTANTS}
-                 THEN IF(least({var_m}, {var_d}) > 1e-9, {correlation}, 0) END AS trainer_correlation""",
+        mean.alias("mean_magnitude"),
+        F.sqrt(F.greatest(mean_square - mean * mean, F.lit(0.0))).alias("magnitude_spread"),
+        "peak_magnitude",
+        (F.col("frozen") / instants).alias("frozen_share"),
+        F.when(pairs >= MIN_INSTANTS, correlation.otherwise(0.0)).alias("trainer_correlation"),
     )
 
 
@@ -97,33 +82,65 @@ def score_sessions(sessions: DataFrame) -> DataFrame:
     Sessions of fewer than ``MIN_INSTANTS`` say too little: they stay, unscored, and shape no norm.
     """
     sessions = materialize(sessions)
-    telling = sessions.where(f"instants >= {MIN_INSTANTS}")
-    quartiles = {trait: f"percentile_approx({trait}, array(0.25, 0.5, 0.75))" for trait in TRAITS}
-    everyone = aggregate(telling, [], **quartiles).first()
-    own = aggregate(
-        telling,
-        ["user"],
-        **{f"own_{trait}": sql for trait, sql in quartiles.items()},
-        **{f"known_{trait}": f"count({trait})" for trait in TRAITS},
+    long_enough = F.col("instants") >= MIN_INSTANTS
+    quartiles = [F.percentile_approx(trait, [0.25, 0.5, 0.75]).alias(f"{trait}_quartiles") for trait in TRAITS]
+    counts = [F.count(trait).alias(f"{trait}_sessions") for trait in TRAITS]
+    of_everyone = sessions.where(long_enough).select(quartiles).first()
+    of_users = sessions.where(long_enough).groupBy("user").agg(*quartiles, *counts)
+
+    departures = [
+        F.struct(_departure(trait, usual or (0.0, 0.0, 0.0)).alias("anomaly_score"), F.lit(trait).alias("oddest_trait"))
+        for trait, usual in zip(TRAITS, of_everyone, strict=True)
+    ]
+    return (
+        lookup(sessions, of_users, "user", "left")
+        .withColumn("oddest", F.when(long_enough, F.greatest(*departures)))
+        .select(*sessions.columns, "oddest.*")
+        .withColumn("anomalous", (F.col("anomaly_score") >= ANOMALY_SCORE).eqNullSafe(True))
     )
 
-    def departure(trait: str) -> str:
-        low, middle, high = everyone[trait] or (0, 0, 0)
-        # With fewer than three sessions, an odd one could be its own norm.
-        trust = f"IF(known_{trait} >= 3, known_{trait} / (known_{trait} + {PRIOR_SESSIONS}), 0)"
-        norm = f"{middle}D + {trust} * coalesce(own_{trait}[1] - {middle}D, 0)"
-        width = f"{high - low}D + {trust} * coalesce(own_{trait}[2] - own_{trait}[0] - {high - low}D, 0)"
-        sigma = f"greatest(({width}) / {_QUARTILE_SPAN_SIGMAS}, {TRAITS[trait]})"
-        return f"struct(abs({trait} - ({norm})) / {sigma} AS score, '{trait}' AS trait)"
 
-    oddest = f"IF(instants >= {MIN_INSTANTS}, greatest({', '.join(map(departure, TRAITS))}), NULL)"
-    return (
-        sessions.join(own, "user", "left")
-        .selectExpr(*sessions.columns, f"{oddest} AS oddest")
-        .selectExpr(
-            *sessions.columns,
-            "oddest.score AS anomaly_score",
-            "oddest.trait AS oddest_trait",
-            f"(oddest.score >= {ANOMALY_SCORE}) IS TRUE AS anomalous",
-        )
+def _session_sums(motion: DataFrame, steps: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Per user and session, sums over its instants of the magnitude m, the trainer's distance d and their products."""
+    readings = of_trusted_users(motion.where(F.isnotnull("timestamp") & has_finite_axes()), trusted)
+    phone = materialize(readings.groupBy("user", "timestamp").agg(F.max(magnitude()).alias("m")))
+    trainer = (
+        steps.where(has_valid_distance())
+        .groupBy("serialnumber", F.col("sensorreadingtime").alias("timestamp"))
+        .agg(F.min("distancefromobject").cast("double").alias("d"))
+    )
+    paired = motion_by_trainer(phone, ownerships(trusted), steps).join(trainer, ["serialnumber", "timestamp"])
+
+    m, d, one = F.col("m"), F.col("d"), F.lit(1)
+    phone_terms = {"instants": one, "m": m, "mm": m * m, "frozen": m.eqNullSafe(F.col("previous")).cast("int")}
+    products = {"m": m, "d": d, "mm": m * m, "dd": d * d, "md": m * d}
+    paired_terms = {"pairs": one} | {f"paired_{name}": term for name, term in products.items()}
+    minutes = [
+        _sums_per_minute(with_previous(phone, "user", "timestamp", "m", SESSION_GAP_MS), phone_terms),
+        _sums_per_minute(paired, paired_terms),
+    ]
+    totals = [F.sum(name).alias(name) for name in (*phone_terms, *paired_terms)]
+    peak = F.max("peak_magnitude").alias("peak_magnitude")
+    return merge_spans(union_all(minutes), "user", "session_start", "session_end", SESSION_GAP_MS, [*totals, peak])
+
+
+def _sums_per_minute(instants: DataFrame, terms: dict[str, Column]) -> DataFrame:
+    return instants.groupBy("user", floor_div("timestamp", SESSION_GAP_MS).alias("minute")).agg(
+        F.min("timestamp").alias("session_start"),
+        F.max("timestamp").alias("session_end"),
+        F.max("m").alias("peak_magnitude"),
+        *(F.sum(term).alias(name) for name, term in terms.items()),
     )
+
+
+def _departure(trait: str, usual_quartiles: Sequence[float]) -> Column:
+    """How many standard deviations a trait lies from a blend of the user's own norm and everyone's."""
+    low, middle, high = usual_quartiles
+    own, sessions = F.col(f"{trait}_quartiles"), F.col(f"{trait}_sessions")
+    own_weight = F.when(sessions >= MIN_OWN_SESSIONS, sessions / (sessions + PRIOR_SESSIONS))
+
+    def blend(own_value: Column, usual_value: float) -> Column:
+        return F.zeroifnull(own_weight * (own_value - usual_value)) + usual_value
+
+    sigma = F.greatest(blend(own[2] - own[0], high - low) / _QUARTILE_SPAN_SIGMAS, F.lit(TRAITS[trait]))
+    return F.abs(F.col(trait) - blend(own[1], middle)) / sigma

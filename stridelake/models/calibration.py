@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from stridelake.functions.readings import AXES
 from stridelake.models.examples import Examples
-from stridelake.operators.frames import aggregate
 from stridelake.storage.lake import Table
 
 CALIBRATIONS = Table("distance_calibrations", "models/calibrations", "parquet")
@@ -25,6 +25,22 @@ NEGLIGIBLE = 0.0001
 _VARIABLES = (*AXES, "d")
 _PRODUCTS = list(combinations_with_replacement(_VARIABLES, 2))
 
+# Gaussian elimination on the three normal equations, whose pivots are at least the ridge.
+_SOLUTION = (
+    "xx + ridge AS pivot_x",
+    "greatest(yy - xy * xy / pivot_x, 0) + ridge AS pivot_y",
+    "yz - xy * xz / pivot_x AS rest_yz",
+    "yd - xy * xd / pivot_x AS rest_yd",
+    "greatest(zz - xz * xz / pivot_x - rest_yz * rest_yz / pivot_y, 0) + ridge AS pivot_z",
+    "(zd - xz * xd / pivot_x - rest_yz * rest_yd / pivot_y) / pivot_z AS coef_z",
+    "(rest_yd - rest_yz * coef_z) / pivot_y AS coef_y",
+    "(xd - xy * coef_y - xz * coef_z) / pivot_x AS coef_x",
+    "mean_d - coef_x * mean_x - coef_y * mean_y - coef_z * mean_z AS intercept",
+    "coef_x * (xd + ridge * coef_x) + coef_y * (yd + ridge * coef_y) + coef_z * (zd + ridge * coef_z) AS explained",
+    "sqrt(greatest(dd + spread - explained, 0)) AS rmse",
+)
+_RESULTS = ("intercept", "coef_x", "coef_y", "coef_z", "rmse")
+
 
 def calibrate_users(examples: Examples, min_examples: int = MIN_EXAMPLES, ridge: float = RIDGE) -> DataFrame:
     """Per user with enough examples: ``intercept``, ``coef_x``, ``coef_y``, ``coef_z`` and ``rmse``.
@@ -32,16 +48,10 @@ def calibrate_users(examples: Examples, min_examples: int = MIN_EXAMPLES, ridge:
     They minimize the mean squared error plus ``ridge`` times the squared coefficients, which has
     one solution even for a frozen axis. Negligible results are given as 0.
     """
-    moments = _moments(examples.labelled()).where(f"examples >= {min_examples}")
-    solved = _solve(moments, ridge)
-    explained = " + ".join(f"coef_{axis} * ({axis}d + {ridge} * coef_{axis})" for axis in AXES)
-    results = {
-        "intercept": "mean_d - " + " - ".join(f"coef_{axis} * mean_{axis}" for axis in AXES),
-        **{f"coef_{axis}": f"coef_{axis}" for axis in AXES},
-        "rmse": f"sqrt(greatest(dd + spread - ({explained}), 0))",
-    }
-    cleaned = [f"IF(abs({value}) < {NEGLIGIBLE}, 0D, {value}) AS {name}" for name, value in results.items()]
-    return solved.selectExpr("user", "examples", *cleaned)
+    moments = _moments(examples.labelled()).where(F.col("examples") >= min_examples)
+    solved = moments.withColumn("ridge", F.lit(ridge)).selectExpr("user", "examples", *_SOLUTION)
+    cleaned = [F.when(F.abs(name) < NEGLIGIBLE, 0.0).otherwise(F.col(name)).alias(name) for name in _RESULTS]
+    return solved.select("user", "examples", *cleaned)
 
 
 def _moments(labelled: DataFrame) -> DataFrame:
@@ -50,35 +60,26 @@ def _moments(labelled: DataFrame) -> DataFrame:
     Spark's covariance is numerically stable but takes no weights. It is therefore taken over the
     readings of equal weight, and a user's few such classes are then pooled around their common mean.
     """
-    classes = aggregate(
-        labelled.selectExpr("user", "examples AS weight", *AXES, "mean_distance AS d", "distance_variance"),
-        ["user", "weight"],
-        n="sum(weight)",
-        spread="avg(distance_variance)",
-        **{f"mean_{a}": f"avg({a})" for a in _VARIABLES},
-        **{a + b: f"covar_pop({a}, {b})" for a, b in _PRODUCTS},
+    classes = (
+        labelled.withColumnRenamed("mean_distance", "d")
+        .groupBy("user", "examples")
+        .agg(
+            F.sum("examples").alias("weight"),
+            F.avg("distance_variance").alias("spread"),
+            *(F.avg(a).alias(a) for a in _VARIABLES),
+            *(F.covar_pop(a, b).alias(a + b) for a, b in _PRODUCTS),
+        )
     )
-    per_user = "OVER (PARTITION BY user)"
-    shifts = [f"mean_{a} - sum(n * mean_{a}) {per_user} / sum(n) {per_user} AS shift_{a}" for a in _VARIABLES]
-    pooled = {
-        "spread": "spread",
-        **{f"mean_{a}": f"mean_{a}" for a in _VARIABLES},
-        **{a + b: f"{a}{b} + shift_{a} * shift_{b}" for a, b in _PRODUCTS},
-    }
-    averages = {name: f"sum(n * ({value})) / sum(n)" for name, value in pooled.items()}
-    return aggregate(classes.selectExpr("*", *shifts), ["user"], examples="sum(n)", **averages)
-
-
-def _solve(moments: DataFrame, ridge: float) -> DataFrame:
-    """Gaussian elimination on the three normal equations, whose pivots are at least ``ridge``."""
-    return moments.selectExpr(
-        "*",
-        f"xx + {ridge} AS pivot_x",
-        f"greatest(yy - xy * xy / pivot_x, 0) + {ridge} AS pivot_y",
-        "yz - xy * xz / pivot_x AS rest_yz",
-        "yd - xy * xd / pivot_x AS rest_yd",
-        f"greatest(zz - xz * xz / pivot_x - rest_yz * rest_yz / pivot_y, 0) + {ridge} AS pivot_z",
-        "(zd - xz * xd / pivot_x - rest_yz * rest_yd / pivot_y) / pivot_z AS coef_z",
-        "(rest_yd - rest_yz * coef_z) / pivot_y AS coef_y",
-        "(xd - xy * coef_y - xz * coef_z) / pivot_x AS coef_x",
+    per_user, share = Window.partitionBy("user"), F.col("share")
+    shift = {a: F.col(a) - F.col(f"mean_{a}") for a in _VARIABLES}
+    return (
+        classes.withColumn("share", F.col("weight") / F.sum("weight").over(per_user))
+        .withColumns({f"mean_{a}": F.sum(share * F.col(a)).over(per_user) for a in _VARIABLES})
+        .groupBy("user")
+        .agg(
+            F.sum("weight").alias("examples"),
+            F.sum(share * F.col("spread")).alias("spread"),
+            *(F.max(f"mean_{a}").alias(f"mean_{a}") for a in _VARIABLES),
+            *(F.sum(share * (F.col(a + b) + shift[a] * shift[b])).alias(a + b) for a, b in _PRODUCTS),
+        )
     )

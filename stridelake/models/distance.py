@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.readings import MAGNITUDE
+from stridelake.functions.readings import magnitude
 from stridelake.models.examples import Examples
 from stridelake.models.metrics import report, root_mean_squared_error
+from stridelake.operators.frames import literal_rows
+from stridelake.operators.zones import PAIR_DDL
+from stridelake.session import side_by_side
 from stridelake.storage.lake import Lake
 
 MODEL_FOLDER = "models/distance"
@@ -39,7 +42,7 @@ def train(examples: Examples) -> LinearRegressionModel | None:
         standardization=False,
         solver="normal",
     )
-    return regression.fit(_with_features(pooled, "magnitude"))
+    return regression.fit(pooled.withColumn("features", _features(F.col("magnitude"))))
 
 
 def load(lake: Lake) -> LinearRegressionModel:
@@ -49,20 +52,25 @@ def load(lake: Lake) -> LinearRegressionModel:
 
 def predict(model: LinearRegressionModel, readings: DataFrame) -> DataFrame:
     """Add ``predicted_distance`` to rows with finite ``x``, ``y`` and ``z``."""
-    return model.transform(_with_features(readings, f"least({MAGNITUDE}, {MAGNITUDE_LIMIT_G})")).drop("features")
+    capped = F.least(magnitude(), F.lit(MAGNITUDE_LIMIT_G))
+    return model.transform(readings.withColumn("features", _features(capped))).drop("features")
 
 
 def train_and_test(lake: Lake, examples: Examples, held_out_from: int) -> DataFrame:
     """Train on the examples before a time, save the model, report its error on the others and predict those."""
-    held_out = examples.since(held_out_from)
-    model = train(examples.before(held_out_from))
+    training, held_out = examples.split_at(held_out_from)
+    model = train(training)
     if model is None:
-        return held_out.pairs().selectExpr("*", "double(NULL) AS predicted_distance").where("false")
-    model.write().overwrite().save(lake.path(MODEL_FOLDER))
-    report(lake, "distance", root_mean_squared_error(predict(model, held_out.labelled()), "predicted_distance"))
-    return predict(model, held_out.pairs())
+        return literal_rows(lake.spark, [], f"{PAIR_DDL}, predicted_distance double")
+    predicted = Examples(held_out.steps, predict(model, held_out.motion))
+    side_by_side(
+        lake.spark,
+        lambda: model.write().overwrite().save(lake.path(MODEL_FOLDER)),
+        lambda: report(lake, "distance", root_mean_squared_error(predicted.labelled(), "predicted_distance")),
+    )
+    return predicted.pairs()
 
 
-def _with_features(rows: DataFrame, magnitude: str) -> DataFrame:
-    bends = ", ".join(f"greatest({magnitude} - {knot}, 0)" for knot in KNOTS_G)
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({magnitude}, {bends})")))
+def _features(length: Column) -> Column:
+    bends = [F.greatest(length - knot, F.lit(0.0)) for knot in KNOTS_G]
+    return array_to_vector(F.array(length, *bends))

@@ -5,12 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stridelake.feeds import ACCELEROMETER, STEP_TRAINER
-from stridelake.functions.readings import FINITE_AXES, MAGNITUDE, STEP_DISTANCE_MM, VALID_DISTANCE
-from stridelake.operators.frames import aggregate
-from stridelake.operators.joins import lookup
-from stridelake.operators.zones import WeightedZones, paired_readings
+from stridelake.functions.readings import STEP_DISTANCE_MM, has_finite_axes, has_valid_distance, magnitude
+from stridelake.operators.joins import FEW_SALTS, lookup
+from stridelake.operators.ownership import steps_of_curated_serials
+from stridelake.operators.zones import of_trusted_users, paired_readings, trusted_customers
+from stridelake.session import side_by_side
 from stridelake.storage.workspace import materialize
 
 # Phones report thousandths of g.
@@ -28,16 +30,30 @@ class Examples:
     motion: DataFrame
 
     @classmethod
-    def from_zones(cls, zones: WeightedZones) -> Examples:
-        steps = zones.steps.where(f"sensorreadingtime IS NOT NULL AND {VALID_DISTANCE}")
-        motion = zones.motion.where(f"timestamp IS NOT NULL AND {FINITE_AXES}")
-        return cls(steps.selectExpr(*STEP_TRAINER.columns).distinct(), motion.selectExpr(*ACCELEROMETER.columns).distinct())
+    def from_trusted(cls, steps: DataFrame, motion: DataFrame) -> Examples:
+        """From the two sensor tables of the trusted zone."""
+        steps = steps.where(F.isnotnull("sensorreadingtime") & has_valid_distance())
+        motion = motion.where(F.isnotnull("timestamp") & has_finite_axes())
+        return cls(steps.select(STEP_TRAINER.columns).distinct(), motion.select(ACCELEROMETER.columns).distinct())
 
-    def before(self, time: int) -> Examples:
-        return Examples(self.steps.where(f"sensorreadingtime < {time}"), self.motion.where(f"timestamp < {time}"))
-
-    def since(self, time: int) -> Examples:
-        return Examples(self.steps.where(f"sensorreadingtime >= {time}"), self.motion.where(f"timestamp >= {time}"))
+    @classmethod
+    def from_landing(cls, customers: DataFrame, motion: DataFrame, steps: DataFrame) -> Examples:
+        """From the landing tables, without building the zones."""
+        trusted_motion = of_trusted_users(motion, trusted_customers(customers))
+        return cls.from_trusted(steps_of_curated_serials(steps, motion, customers), trusted_motion)
+
+    def stored(self) -> Examples:
+        """The same examples, computed once for several passes."""
+        spark = self.steps.sparkSession
+        return Examples(*side_by_side(spark, lambda: materialize(self.steps), lambda: materialize(self.motion)))
+
+    def split_at(self, time: int) -> tuple[Examples, Examples]:
+        """The examples before a time, and those from it on."""
+        early_steps, early_motion = F.col("sensorreadingtime") < time, F.col("timestamp") < time
+        return (
+            Examples(self.steps.where(early_steps), self.motion.where(early_motion)),
+            Examples(self.steps.where(~early_steps), self.motion.where(~early_motion)),
+        )
 
     def pairs(self) -> DataFrame:
         return paired_readings(self.steps, self.motion)
@@ -48,28 +64,26 @@ class Examples:
         ``examples`` counts those, ``positives`` the steps among them, and their distances have
         ``mean_distance`` and ``distance_variance``.
         """
-        labels = aggregate(
-            self.steps,
-            ["sensorreadingtime AS timestamp"],
-            examples="count(*)",
-            positives=f"count_if(distancefromobject < {STEP_DISTANCE_MM})",
-            mean_distance="avg(distancefromobject)",
-            distance_variance="var_pop(distancefromobject)",
+        distance = F.col("distancefromobject")
+        labels = self.steps.groupBy(F.col("sensorreadingtime").alias("timestamp")).agg(
+            F.count("*").alias("examples"),
+            F.count_if(distance < STEP_DISTANCE_MM).alias("positives"),
+            F.avg(distance).alias("mean_distance"),
+            F.var_pop(distance).alias("distance_variance"),
         )
-        return lookup(self.motion, labels, "timestamp", salts=2)
+        return lookup(self.motion, labels, "timestamp", salts=FEW_SALTS)
 
     def by_magnitude(self, limit: float) -> DataFrame:
         """The examples pooled by their ``magnitude``, capped at ``limit``, to the phone's resolution.
 
         For a model of the magnitude alone, these few thousand weighted rows stand for all examples.
         """
-        measured = self.labelled().selectExpr("*", f"least({MAGNITUDE}, {limit}) AS magnitude")
-        pooled = aggregate(
-            measured,
-            [f"floor(magnitude * {MAGNITUDE_STEPS_PER_G}) AS level"],
-            examples="sum(examples)",
-            positives="sum(positives)",
-            magnitude="sum(magnitude * examples) / sum(examples)",
-            mean_distance="sum(mean_distance * examples) / sum(examples)",
+        weight = F.col("examples")
+        means = [(F.sum(F.col(name) * weight) / F.sum(weight)).alias(name) for name in ("magnitude", "mean_distance")]
+        pooled = (
+            self.labelled()
+            .withColumn("magnitude", F.least(magnitude(), F.lit(limit)))
+            .groupBy(F.floor(F.col("magnitude") * MAGNITUDE_STEPS_PER_G).alias("level"))
+            .agg(F.sum(weight).alias("examples"), F.sum("positives").alias("positives"), *means)
         )
         return materialize(pooled.drop("level"))

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from stridelake.functions.text import literal
-from stridelake.operators.frames import aggregate
 from stridelake.quality.results import publish
 from stridelake.storage.lake import Lake, Table
 
@@ -16,9 +15,11 @@ SCORE_LEVELS = 10_000
 
 def root_mean_squared_error(labelled: DataFrame, prediction: str) -> DataFrame:
     """The error of a predicted distance over the examples of labelled readings."""
-    squared = f"examples * (pow({prediction} - mean_distance, 2) + distance_variance)"
-    return labelled.selectExpr(
-        "'rmse' AS metric", f"sqrt(sum({squared}) / sum(examples)) AS value", "coalesce(sum(examples), 0) AS examples"
+    squared = F.col("examples") * ((F.col(prediction) - F.col("mean_distance")) ** 2 + F.col("distance_variance"))
+    return labelled.select(
+        F.lit("rmse").alias("metric"),
+        F.sqrt(F.sum(squared) / F.sum("examples")).alias("value"),
+        F.zeroifnull(F.sum("examples")).alias("examples"),
     )
 
 
@@ -27,20 +28,20 @@ def area_under_roc(labelled: DataFrame, probability: str) -> DataFrame:
 
     Probabilities are pooled into ``SCORE_LEVELS``, which bounds the window that ranks them.
     """
-    levels = aggregate(
-        labelled,
-        ["'auc' AS metric", f"floor({probability} * {SCORE_LEVELS}) AS level"],
-        positives="sum(positives)",
-        negatives="sum(examples - positives)",
+    metric, positives, negatives = F.lit("auc").alias("metric"), F.col("positives"), F.col("negatives")
+    levels = labelled.groupBy(metric, F.floor(F.col(probability) * SCORE_LEVELS).alias("level")).agg(
+        F.sum(positives).alias("positives"), F.sum(F.col("examples") - positives).alias("negatives")
     )
-    ranked = levels.selectExpr("*", "sum(negatives) OVER (PARTITION BY metric ORDER BY level) - negatives / 2 AS beaten")
-    return ranked.selectExpr(
-        "'auc' AS metric",
-        "try_divide(sum(positives * beaten), double(sum(positives)) * sum(negatives)) AS value",
-        "coalesce(sum(positives + negatives), 0) AS examples",
+    # A positive beats the negatives of lower levels, and half of those that it ties with.
+    beaten = F.sum(negatives).over(Window.partitionBy("metric").orderBy("level")) - negatives / 2
+    contests = F.sum(positives).cast("double") * F.sum(negatives)
+    return levels.withColumn("wins", positives * beaten).select(
+        metric,
+        F.try_divide(F.sum("wins"), contests).alias("value"),
+        F.zeroifnull(F.sum(positives + negatives)).alias("examples"),
     )
 
 
 def report(lake: Lake, model_name: str, measured: DataFrame) -> None:
     """Append a measurement to ``model_metrics``."""
-    publish(lake, MODEL_METRICS, measured.selectExpr(f"{literal(model_name)} AS model", "*"))
+    publish(lake, MODEL_METRICS, measured.select(F.lit(model_name).alias("model"), "*"))

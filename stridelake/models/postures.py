@@ -11,10 +11,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from stridelake.functions.readings import AXES, FINITE_AXES
-from stridelake.operators.frames import aggregate, literal_rows
+from stridelake.functions.readings import AXES, has_finite_axes
+from stridelake.operators.frames import literal_rows
 from stridelake.operators.zones import of_trusted_users, trusted_customers
 from stridelake.storage.workspace import materialize
 
@@ -57,7 +58,7 @@ class _Cells:
 
 def find_postures(motion: DataFrame, customers: DataFrame, clusters: int = POSTURES) -> DataFrame:
     """:func:`k_means` over the finite readings of consenting users."""
-    readings = of_trusted_users(motion.where(FINITE_AXES).selectExpr("user", *AXES), trusted_customers(customers))
+    readings = of_trusted_users(motion.where(has_finite_axes()).select("user", *AXES), trusted_customers(customers))
     return k_means(materialize(readings.drop("user")), clusters)
 
 
@@ -85,24 +86,25 @@ def k_means(points: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
 
 def _pool(points: DataFrame, centres: np.ndarray, scale: float) -> _Cells:
     """One pass: assign every point to its nearest centre, and pool it on the grid around that centre."""
-    coordinates = [[f"double('{value!r}')" for value in centre] for centre in centres.tolist()]
-    distances = [" + ".join(f"({a} - {at}) * ({a} - {at})" for a, at in zip(AXES, centre)) for centre in coordinates]
-    assigned = points.selectExpr(*AXES, f"array({', '.join(distances)}) AS distances").selectExpr(
-        *AXES, "int(array_position(distances, array_min(distances))) - 1 AS owner"
+    point = [F.col(axis) for axis in AXES]
+
+    def squared_distance(centre: list[float]) -> Column:
+        dx, dy, dz = (value - at for value, at in zip(point, centre, strict=True))
+        return dx * dx + dy * dy + dz * dz
+
+    def level(value: Column, positions: list[float]) -> Column:
+        offset = (value - F.get(F.lit(positions), "owner")) / float(scale)
+        levels_out = F.least(F.rint(F.log1p(F.abs(offset)) * _LEVELS_PER_E_FOLD), F.lit(_OUTERMOST_LEVEL))
+        return (F.signum(offset) * levels_out).cast("int")
+
+    spread = F.var_pop("x") + F.var_pop("y") + F.var_pop("z")
+    cells = (
+        points.withColumn("distances", F.array(*map(squared_distance, centres.tolist())))
+        .withColumn("owner", F.array_position("distances", F.array_min("distances")).cast("int") - 1)
+        .groupBy("owner", *map(level, point, centres.T.tolist()))
+        .agg(F.count("*").alias("weight"), (F.count("*") * spread).alias("scatter"), *(F.avg(a).alias(a) for a in AXES))
+        .select("owner", "weight", "scatter", *AXES)
     )
-
-    def level(axis: str, positions: tuple[str, ...]) -> str:
-        offset = f"({axis} - array({', '.join(positions)})[owner]) / double('{float(scale)!r}')"
-        unbounded = f"rint({_LEVELS_PER_E_FOLD} * signum({offset}) * log1p(abs({offset})))"
-        return f"int(least(greatest({unbounded}, -{_OUTERMOST_LEVEL}), {_OUTERMOST_LEVEL})) AS level_{axis}"
-
-    cells = aggregate(
-        assigned,
-        ["owner", *map(level, AXES, zip(*coordinates))],
-        weight="count(*)",
-        scatter=f"count(*) * ({' + '.join(f'var_pop({axis})' for axis in AXES)})",
-        **{f"mean_{axis}": f"avg({axis})" for axis in AXES},
-    ).selectExpr("owner", "weight", "scatter", *(f"mean_{axis}" for axis in AXES))
     # Sorted, so that the restarts do not depend on the order in which tasks finish.
     table = np.array(sorted(map(tuple, cells.collect())), dtype=float).reshape(-1, 3 + len(AXES))
     return _Cells(table[:, 0].astype(int), table[:, 1], table[:, 2], table[:, 3:])
@@ -139,7 +141,7 @@ def _describe(cells: _Cells, centres: np.ndarray) -> list[dict[str, object]]:
     return [
         {
             "cluster_no": place + 1,
-            **{f"centre_{axis}": value for axis, value in zip(AXES, centre)},
+            **{f"centre_{axis}": value for axis, value in zip(AXES, centre, strict=True)},
             "readings": int(readings[place]),
             "squared_error": float(errors[place]),
         }

@@ -8,10 +8,14 @@ from __future__ import annotations
 
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stridelake.functions.readings import MAGNITUDE, SATURATION_G
+from stridelake.feeds import ACCELEROMETER
+from stridelake.functions.readings import SATURATION_G, magnitude
 from stridelake.models.examples import Examples
 from stridelake.models.metrics import area_under_roc, report
+from stridelake.operators.frames import literal_rows
+from stridelake.session import side_by_side
 from stridelake.storage.lake import Lake, Table
 
 MODEL_FOLDER = "models/steps"
@@ -21,12 +25,13 @@ STEP_SCORES = Table("step_scores", "accelerometer/step_scores", "parquet")
 def train(examples: Examples) -> IsotonicRegressionModel | None:
     """Fit the probability of a step; None unless there are examples of both steps and rest."""
     pooled = examples.by_magnitude(SATURATION_G)
-    if not pooled.selectExpr("sum(positives) > 0 AND sum(positives) < sum(examples)").first()[0]:
+    positives, total = pooled.agg(F.sum("positives"), F.sum("examples")).first()
+    if not positives or positives == total:
         return None
     regression = IsotonicRegression(
         featuresCol="magnitude", labelCol="step_share", weightCol="examples", predictionCol="step_probability"
     )
-    return regression.fit(pooled.selectExpr("*", "positives / examples AS step_share"))
+    return regression.fit(pooled.withColumn("step_share", F.col("positives") / F.col("examples")))
 
 
 def load(lake: Lake) -> IsotonicRegressionModel:
@@ -36,8 +41,9 @@ def load(lake: Lake) -> IsotonicRegressionModel:
 
 def score(model: IsotonicRegressionModel, readings: DataFrame) -> DataFrame:
     """Add ``step_probability`` to rows with finite ``x``, ``y`` and ``z``."""
-    scored = model.transform(readings.selectExpr("*", f"{MAGNITUDE} AS magnitude"))
-    return scored.selectExpr(*readings.columns, "least(greatest(step_probability, 0), 1) AS step_probability")
+    scored = model.transform(readings.withColumn("magnitude", magnitude())).drop("magnitude")
+    # Interpolation can overshoot by a rounding error.
+    return scored.withColumn("step_probability", F.least(F.greatest("step_probability", F.lit(0.0)), F.lit(1.0)))
 
 
 def train_and_score(lake: Lake, examples: Examples, held_out_from: int) -> None:
@@ -45,12 +51,15 @@ def train_and_score(lake: Lake, examples: Examples, held_out_from: int) -> None:
 
     Those of them that have a trainer reading measure the model's quality.
     """
-    later = examples.since(held_out_from)
-    model = train(examples.before(held_out_from))
+    training, later = examples.split_at(held_out_from)
+    model = train(training)
     if model is None:
-        lake.replace(STEP_SCORES, later.motion.selectExpr("*", "double(NULL) AS step_probability").where("false"))
+        lake.replace(STEP_SCORES, literal_rows(lake.spark, [], f"{ACCELEROMETER.ddl}, step_probability double"))
         return
-    model.write().overwrite().save(lake.path(MODEL_FOLDER))
-    lake.replace(STEP_SCORES, score(model, later.motion))
-    scored = Examples(later.steps, lake.read(STEP_SCORES))
-    report(lake, "steps", area_under_roc(scored.labelled(), "step_probability"))
+    scored = Examples(later.steps, score(model, later.motion))
+    side_by_side(
+        lake.spark,
+        lambda: model.write().overwrite().save(lake.path(MODEL_FOLDER)),
+        lambda: lake.replace(STEP_SCORES, scored.motion),
+        lambda: report(lake, "steps", area_under_roc(scored.labelled(), "step_probability")),
+    )

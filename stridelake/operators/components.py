@@ -2,86 +2,86 @@
 
 Passes of large-star and small-star (Kiveris et al., "Connected Components in MapReduce and
 Beyond", 2014) shorten chains geometrically and never gather a component in one place. Between
-passes each task also contracts the edges it happens to hold, which saves most of the late passes,
-when little of the graph is left.
+passes each task also contracts the links it happens to hold, which saves most of the late passes,
+when little of the graph is left. Every pass is written to shared storage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stridelake.operators.frames import aggregate
-from stridelake.operators.joins import lookup
+from stridelake.operators.joins import FEW_SALTS, lookup
 from stridelake.storage.workspace import materialize
 
-NODES_PER_TASK = 500_000
+LINKS_PER_BLOCK = 500_000
 
 
-def connected_components(edges: DataFrame, nodes_per_task: int = NODES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
     """For edges given as two non-null columns, each ``node`` with the ``least`` node connected to it.
 
     The least node of a component has no row of its own.
     """
-    one, other = edges.columns
-    links = edges.where(f"{one} != {other}").selectExpr(
-        f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS parent"
-    )
-    links = materialize(_contract_within_tasks(links, nodes_per_task))
+    one, other = map(F.col, edges.columns)
+    links = edges.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
+    links = materialize(_contract_within_tasks(links, links_per_block))
     while not _only_stars(links):
-        links = materialize(_contract_within_tasks(_small_star(materialize(_large_star(links))), nodes_per_task))
+        links = materialize(_contract_within_tasks(_small_star(materialize(_large_star(links))), links_per_block))
     return links.withColumnRenamed("parent", "least")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its parent on to that parent's least parent."""
-    above = aggregate(links, ["node"], above="min(parent)").withColumnRenamed("node", "parent")
-    return lookup(links, above, "parent", "left", salts=2).selectExpr("node", "coalesce(above, parent) AS parent")
+    above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "above")
+    moved = lookup(links, above, "parent", "left", FEW_SALTS)
+    return moved.select("node", F.coalesce("above", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its parents to the least of those parents."""
-    lowest = aggregate(links, ["node"], lowest="min(parent)")
-    moved = lookup(links, lowest, "node", salts=2)
+    lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
+    moved = lookup(links, lowest, "node", salts=FEW_SALTS)
     return moved.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether no node has two parents, and no parent has one."""
-    ends = links.selectExpr("inline(array(struct(node, true AS is_child), struct(parent AS node, false AS is_child)))")
-    roles = aggregate(ends, ["node"], is_child="bool_or(is_child)", links="count(*)")
-    return roles.where("is_child AND links > 1").isEmpty()
+    ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "node"))
+    roles = ends.groupBy("node").agg(F.max("is_child").alias("is_child"), F.count("*").alias("links"))
+    return roles.where("is_child = 1 AND links > 1").isEmpty()
 
 
-def _contract_within_tasks(links: DataFrame, nodes_per_task: int) -> DataFrame:
-    """Replace the links in each task by stars with the same connections, in bounded memory."""
+def _contract_within_tasks(links: DataFrame, links_per_block: int) -> DataFrame:
+    """Replace each block of a task's links by stars with the same connections.
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict = {}
-
-        def root(node):
-            while node in parents:
-                parent = parents[node]
-                parents[node] = parents.get(parent, parent)
-                node = parents[node]
-            return node
+    The functions are nested so that they travel with the task, and executors need no copy of this package.
+    """
 
-        def stars(schema: pa.Schema) -> pa.RecordBatch:
-            nodes = list(parents)
-            roots = [root(node) for node in nodes]
-            parents.clear()
-            return pa.record_batch([nodes, roots], schema=schema)
+    def as_stars(block: pa.Table) -> pa.RecordBatch:
+        names = pc.unique(pa.chunked_array(block["node"].chunks + block["parent"].chunks)).sort()
+        ends = np.array([pc.index_in(column, names).to_numpy() for column in block.columns])
+        root = np.arange(len(names))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        children = np.flatnonzero(root != np.arange(len(names)))
+        return pa.record_batch([names.take(children), names.take(root[children])], schema=block.schema)
 
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
         for batch in batches:
-            for ends in zip(batch["node"].to_pylist(), batch["parent"].to_pylist()):
-                low, high = sorted(map(root, ends))
-                if low != high:
-                    parents[high] = low
-                if len(parents) >= nodes_per_task:
-                    yield stars(batch.schema)
-        if parents:
-            yield stars(batch.schema)
+            held = pa.Table.from_batches([*waiting, batch])
+            while len(held) >= links_per_block:
+                yield as_stars(held[:links_per_block])
+                held = held[links_per_block:]
+            waiting = held.to_batches() if len(held) else []
+        if waiting:
+            yield as_stars(pa.Table.from_batches(waiting))
 
     return links.mapInArrow(contract, links.schema)

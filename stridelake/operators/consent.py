@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.feeds import ACCELEROMETER
-from stridelake.functions.readings import CONSENTS
-from stridelake.operators.frames import aggregate
-from stridelake.operators.joins import lookup
-from stridelake.operators.timeline import as_of, value_runs
+from stridelake.functions.clock import chunk_of
+from stridelake.functions.readings import consents
+from stridelake.operators.joins import FEW_SALTS, lookup
+from stridelake.operators.timeline import CHUNK_BITS, as_of, value_runs
 from stridelake.operators.zones import of_trusted_users, trusted_customers
+from stridelake.storage.workspace import materialize
 
 CHOICES = {
     "share_research": "sharewithresearchasofdate",
@@ -18,30 +18,37 @@ CHOICES = {
     "share_friends": "sharewithfriendsasofdate",
 }
 
+VERDICTS = ("undated", "before_record", "with_consent", "without_consent")
+
 
 def current_choices(customers: DataFrame) -> DataFrame:
     """Per ``email``, whether its latest version agrees to each kind of sharing.
 
     An undated version is the oldest, and among versions of one date a refusal wins.
     """
-    agrees = {
-        choice: f"NOT max(struct(lastupdatedate, {since} IS NULL AS refuses)).refuses"
-        for choice, since in CHOICES.items()
-    }
-    return aggregate(customers.where("email IS NOT NULL"), ["email"], **agrees)
+
+    def agrees(since: str) -> Column:
+        return ~F.max(F.struct("lastupdatedate", F.isnull(since).alias("refuses")))["refuses"]
+
+    named = customers.where("email IS NOT NULL")
+    return named.groupBy("email").agg(*(agrees(since).alias(choice) for choice, since in CHOICES.items()))
 
 
 def sharing_summary(customers: DataFrame) -> DataFrame:
     """The number of customers per combination of choices, each 'yes', 'no' or 'all'."""
-    answers = current_choices(customers).selectExpr(*(f"IF({choice}, 'yes', 'no') AS {choice}" for choice in CHOICES))
-    totals = answers.cube(*CHOICES).agg(F.expr("count(*) AS customers"))
+    answers = [F.when(F.col(choice), "yes").otherwise("no").alias(choice) for choice in CHOICES]
+    totals = current_choices(customers).select(answers).cube(*CHOICES).agg(F.count("*").alias("customers"))
     return totals.where("customers > 0").fillna("all", list(CHOICES))
 
 
+def withdrawn_emails(customers: DataFrame) -> DataFrame:
+    """The distinct ``email`` of the customers whose latest version refuses research."""
+    return current_choices(customers).where("NOT share_research").select("email")
+
+
 def without_withdrawn(customers: DataFrame) -> DataFrame:
-    """The customer rows, less every version of those whose latest version refuses research."""
-    withdrawn = current_choices(customers).where("NOT share_research").selectExpr("email")
-    return lookup(customers, withdrawn, "email", "anti").selectExpr(*customers.columns)
+    """The customer rows, less every version of those who have withdrawn."""
+    return lookup(customers, withdrawn_emails(customers), "email", "anti", FEW_SALTS)
 
 
 def consent_periods(customers: DataFrame) -> DataFrame:
@@ -50,17 +57,18 @@ def consent_periods(customers: DataFrame) -> DataFrame:
     ``valid_to`` is exclusive and null for the current period. Among versions of one date a refusal
     wins, and undated versions are left out.
     """
-    dated = customers.where("email IS NOT NULL AND lastupdatedate IS NOT NULL")
-    states = aggregate(dated, ["email", "lastupdatedate"], consenting=f"bool_and({CONSENTS})")
-    periods = value_runs(states, "email", "lastupdatedate", "consenting")
+    periods = value_runs(_dated_records(customers), "email", "lastupdatedate", "consenting")
     return periods.selectExpr("email", "run_start AS valid_from", "next_start AS valid_to", "consenting")
 
 
 def motion_since_consent(motion: DataFrame, customers: DataFrame) -> DataFrame:
     """The readings taken at or after their user first consented, each once, with ``consent_since``."""
-    first = aggregate(trusted_customers(customers), ["email AS user"], consent_since="min(sharewithresearchasofdate)")
-    since = lookup(motion, first, "user").where("timestamp >= consent_since")
-    return since.selectExpr(*ACCELEROMETER.columns, "consent_since")
+    first_consents = (
+        trusted_customers(customers)
+        .groupBy(F.col("email").alias("user"))
+        .agg(F.min("sharewithresearchasofdate").alias("consent_since"))
+    )
+    return lookup(motion, first_consents, "user").where("timestamp >= consent_since")
 
 
 def readings_by_consent_in_force(motion: DataFrame, customers: DataFrame) -> DataFrame:
@@ -68,23 +76,45 @@ def readings_by_consent_in_force(motion: DataFrame, customers: DataFrame) -> Dat
 
     A reading is covered if every row of that record has a consent date at or before the reading.
     """
-    versions = aggregate(
-        customers.where("email IS NOT NULL AND lastupdatedate IS NOT NULL"),
-        ["email AS user", "lastupdatedate AS timestamp"],
-        record=f"struct(bool_and({CONSENTS}) AS consents, max(sharewithresearchasofdate) AS since)",
+    versions = _dated_records(customers).selectExpr(
+        "email AS user", "lastupdatedate AS timestamp", "struct(consenting, since) AS record"
     )
-    instants = aggregate(motion.where("user IS NOT NULL"), ["user", "timestamp"], copies="count(*)")
-    verdicts = as_of(instants, versions, "user", "timestamp", "record").selectExpr(
-        "user",
-        "copies",
-        """CASE WHEN timestamp IS NULL THEN 'undated'
-                WHEN record IS NULL THEN 'before_record'
-                WHEN record.consents AND record.since <= timestamp THEN 'with_consent'
-                ELSE 'without_consent' END AS verdict""",
+    verdict = (
+        F.when(F.isnull("timestamp"), "undated")
+        .when(F.isnull("record"), "before_record")
+        .when(F.col("record.consenting") & (F.col("record.since") <= F.col("timestamp")), "with_consent")
+        .otherwise("without_consent")
+    )
+    counts = [F.sum(F.when(F.col("verdict") == name, F.col("count")).otherwise(0)).alias(name) for name in VERDICTS]
+    per_user = (
+        as_of(_readings_between_dates(motion, versions), versions, "user", "timestamp", "record")
+        .withColumn("verdict", verdict)
+        .groupBy("user")
+        .agg(F.sum("count").alias("readings"), *counts)
     )
-    counts = {
-        verdict: f"sum(IF(verdict = '{verdict}', copies, 0))"
-        for verdict in ("undated", "before_record", "with_consent", "without_consent")
-    }
-    per_user = aggregate(verdicts, ["user"], readings="sum(copies)", **counts)
     return of_trusted_users(per_user, trusted_customers(customers))
+
+
+def _dated_records(customers: DataFrame) -> DataFrame:
+    """Per address and version date, whether all its rows are ``consenting``, and ``since`` when all do."""
+    return (
+        customers.dropna(subset=["email", "lastupdatedate"])
+        .groupBy("email", "lastupdatedate")
+        .agg(F.bool_and(consents()).alias("consenting"), F.max("sharewithresearchasofdate").alias("since"))
+    )
+
+
+def _readings_between_dates(motion: DataFrame, versions: DataFrame) -> DataFrame:
+    """The ``count`` of readings per user and a ``timestamp`` that stands for theirs.
+
+    A chunk of time that holds none of a user's version and consent dates has one verdict
+    throughout, so its readings are counted together at its start.
+    """
+    dates = versions.select("user", F.explode(F.array("timestamp", "record.since")).alias("date"))
+    eventful = dates.select("user", chunk_of("date", CHUNK_BITS).alias("chunk"), F.lit(True).alias("eventful"))
+    readings = motion.where("user IS NOT NULL").select(
+        "user", "timestamp", chunk_of("timestamp", CHUNK_BITS).alias("chunk")
+    )
+    stand_in = F.when(F.col("eventful"), F.col("timestamp")).otherwise(F.shiftleft("chunk", CHUNK_BITS))
+    marked = lookup(readings, eventful.distinct(), ["user", "chunk"], "left")
+    return materialize(marked.groupBy("user", stand_in.alias("timestamp")).count())

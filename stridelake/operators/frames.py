@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Spark reads about this much of a file in one task before it opens a second.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
-def aggregate(rows: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame:
-    """Group by SQL expressions and compute one named column per SQL aggregate."""
-    return rows.groupBy(*map(F.expr, by)).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in measures.items()))
 
-
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name, with nulls where a frame lacks a column."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
@@ -26,6 +25,18 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]], ddl:
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
+@contextmanager
+def cached(*frames: DataFrame) -> Iterator[None]:
+    """Keep frames in the executors' memory and disks for the length of a block. Lost parts are recomputed."""
+    for rows in frames:
+        rows.persist()
+    try:
+        yield
+    finally:
+        for rows in frames:
+            rows.unpersist()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a frame's size, from the sizes of its files. Runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -38,8 +49,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input that is less than one file split over the cores, ahead of costly work per row."""
-    spark = rows.sparkSession
-    if estimated_bytes(rows) > spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
-        return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism)
+    """Ahead of costly work per row, spread an input that is too small to give half the cores a file split."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES / 2 else rows

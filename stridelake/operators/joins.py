@@ -1,41 +1,82 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Each gives exactly the rows of the plain join; only the way the work is spread differs.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.operators.frames import aggregate, fits_broadcast, literal_rows
+from stridelake.operators.frames import fits_broadcast, literal_rows, union_all
+
+# Salts for a lookup table that is far smaller than the rows, and for one of about their size.
+MANY_SALTS, FEW_SALTS = 8, 2
 
 # A stripe of a busy key holds about this many rows, so that a tile yields about a million pairs.
 STRIPE_ROWS = 1024
-MAX_STRIPES = 1024
+
+# The list of busy keys is broadcast. A key beyond it makes less than 1 / MAX_TILED_KEYS of the pairs.
 MAX_TILED_KEYS = 10_000
 
+_SAMPLED_PER_STRIPE = 16
 _REPEAT_BLOCK = 4096
 
 
-def _salt(ways: int | str) -> str:
-    """A number below ``ways`` that spreads even identical rows, and that a retried task gets again."""
-    return f"int(pmod(xxhash64(*, spark_partition_id()), {ways}))"
-
-
-def lookup(rows: DataFrame, keys: DataFrame, on: str | list[str], how: str = "inner", salts: int = 8) -> DataFrame:
+def lookup(
+    rows: DataFrame, keys: DataFrame, on: str | Sequence[str], how: str = "inner", salts: int = MANY_SALTS
+) -> DataFrame:
     """Join skewed ``rows`` to ``keys``, which has one or a few rows for each key.
 
-    ``how`` is inner, left, semi or anti. ``keys`` is broadcast if its size allows. Otherwise it is
-    copied ``salts`` times and each key's rows are dealt over the copies. Salting also gives an
-    aggregated ``keys`` an exchange of its own, without which adaptive execution could not split
-    the partitions that are still too large. Use fewer salts when ``keys`` is about as large as
-    ``rows``.
+    ``how`` is inner, left, semi or anti. The result has the columns of ``rows`` in their order,
+    then those that ``keys`` adds.
+
+    ``keys`` is broadcast if its size allows. Otherwise it is copied ``salts`` times and each key's
+    rows are dealt over the copies. Salting also gives an aggregated ``keys`` an exchange of its
+    own, which lets adaptive execution split the partitions that are still too large as finely as
+    their size demands.
     """
+    on = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(keys):
-        return rows.join(F.broadcast(keys), on, how)
-    salted = rows.selectExpr("*", f"{_salt(salts)} AS _salt")
-    copied = keys.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-    return salted.join(copied, [*([on] if isinstance(on, str) else on), "_salt"], how).drop("_salt")
+        joined = rows.join(F.broadcast(keys), on, how)
+    else:
+        copied = keys.withColumn("_salt", _each_below(F.lit(salts)))
+        joined = rows.withColumn("_salt", _one_below(F.lit(salts), rows)).join(copied, [*on, "_salt"], how)
+    added = [] if how in ("semi", "anti") else [name for name in keys.columns if name not in on]
+    return joined.select(*rows.columns, *added)
+
+
+def pair_on(left: DataFrame, right: DataFrame, on: Sequence[str], stripe_rows: int = STRIPE_ROWS) -> DataFrame:
+    """Inner join of two large tables in which a key may repeat on both sides.
+
+    Adaptive execution judges skew by input bytes and so overlooks a key whose few megabytes
+    multiply into billions of pairs. A first pass over the key columns therefore looks for busy
+    keys. Their rows are cut into stripes on each side, and every combination of a left and a right
+    stripe is joined as a tile of its own. All other keys are one tile each.
+    """
+    on = list(on)
+    left, right = left.dropna(subset=on), right.dropna(subset=on)
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stripes = _stripes_of_busy_keys(left, right, on, stripe_rows, max_stripes=tasks)
+    if stripes is None:
+        return left.join(right, on)
+
+    tile = ["_left_stripe", "_right_stripe"]
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(F.broadcast(stripes), on, "left")
+            .fillna(1, ["_left_stripes", "_right_stripes"])
+            .withColumn(f"_{own}_stripe", _one_below(F.col(f"_{own}_stripes"), rows))
+            .withColumn(f"_{other}_stripe", _each_below(F.col(f"_{other}_stripes")))
+            .select(*rows.columns, *tile)
+            # A given number of partitions is not coalesced by bytes, which would merge the tiles again.
+            .repartition(tasks, *on, *tile)
+        )
+
+    return tiled(left, "left", "right").join(tiled(right, "right", "left"), on + tile).drop(*tile)
 
 
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
@@ -43,65 +84,54 @@ def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
 
     ``EXCEPT`` would join first and so send all copies of a row to one task; this aggregates first.
     """
-    both = rows.selectExpr("*", "false AS _seen").union(seen.selectExpr(*rows.columns, "true AS _seen"))
-    return aggregate(both, rows.columns, _seen="bool_or(_seen)").where("NOT _seen").drop("_seen")
+    both = union_all([rows, seen.select(*rows.columns, F.lit(True).alias("_seen"))])
+    return both.groupBy(rows.columns).agg(F.max("_seen").alias("_seen")).where("_seen IS NULL").drop("_seen")
 
 
-def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
+def repeat_rows(rows: DataFrame) -> DataFrame:
     """Replace the column ``copies``, at least 1, by that many copies of the row.
 
     Copies are made in blocks, so a huge count never becomes one huge array.
     """
-    block_sizes = f"int(least({copies} - _made, {_REPEAT_BLOCK}))"
+    copies, block = F.col("copies"), F.lit(_REPEAT_BLOCK)
+    block_size = F.least(copies - F.col("_made"), block).cast("int")
     return (
-        rows.selectExpr("*", f"explode(sequence(0L, {copies} - 1, {_REPEAT_BLOCK})) AS _made")
-        .selectExpr("*", f"explode(array_repeat(true, {block_sizes})) AS _copy")
-        .drop(copies, "_made", "_copy")
+        rows.withColumn("_made", F.explode(F.sequence(F.lit(0), copies - 1, block)))
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), block_size)))
+        .drop("copies", "_made", "_copy")
     )
 
 
-def pair_on(left: DataFrame, right: DataFrame, on: Sequence[str], stripe_rows: int = STRIPE_ROWS) -> DataFrame:
-    """Inner join of two large tables in which a key may repeat on both sides.
+def _one_below(count: Column, rows: DataFrame) -> Column:
+    """A number below ``count`` that spreads even identical rows, and that a retried task gets again."""
+    return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), count).cast("int")
 
-    Adaptive execution judges skew by input bytes and so overlooks a key whose few megabytes
-    multiply into billions of pairs. Unless a side is small enough to broadcast, one pass over the
-    key columns finds the busiest keys. Their rows are cut into stripes on each side, and every
-    combination of a left and a right stripe is joined as a tile of its own. All other keys are one
-    tile each. The result is that of the plain join.
-    """
-    on = list(on)
-    if fits_broadcast(left) or fits_broadcast(right):
-        return left.join(right, on)
-    left, right = left.dropna(subset=on), right.dropna(subset=on)
-    stripes = _stripes_of_busy_keys(left, right, on, stripe_rows)
-    if stripes is None:
-        return left.join(right, on)
 
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            rows.join(F.broadcast(stripes), on, "left")
-            .selectExpr("*", f"{_salt(f'coalesce({own}_stripes, 1)')} AS {own}_stripe")
-            .selectExpr("*", f"explode(sequence(0, coalesce({other}_stripes, 1) - 1)) AS {other}_stripe")
-            .drop("_left_stripes", "_right_stripes")
-        )
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
 
-    tile = ["_left_stripe", "_right_stripe"]
-    return tiled(left, "_left", "_right").join(tiled(right, "_right", "_left"), on + tile).drop(*tile)
 
+def _stripes_of_busy_keys(
+    left: DataFrame, right: DataFrame, on: list[str], stripe_rows: int, max_stripes: int
+) -> DataFrame | None:
+    """Stripe counts for at most ``MAX_TILED_KEYS`` keys, or None if every key fits one tile.
+
+    The counts only steer the layout, so estimates from a sample of the keys are enough.
+    """
+    fraction = min(1.0, _SAMPLED_PER_STRIPE / stripe_rows)
+    sides = union_all([left.select(*on, F.lit(1).alias("_left")), right.select(*on, F.lit(1).alias("_right"))])
+    lefts, rights = (F.count(side) / (fraction * stripe_rows) for side in ("_left", "_right"))
+
+    def stripes(side: str) -> Column:
+        return F.least(F.floor(side) + 1, F.lit(max_stripes)).cast("int").alias(f"{side}_stripes")
 
-def _stripes_of_busy_keys(left: DataFrame, right: DataFrame, on: list[str], stripe_rows: int) -> DataFrame | None:
-    """Stripe counts for at most ``MAX_TILED_KEYS`` keys, or None if every key fits one tile."""
-    sides = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false AS is_left"))
     busiest = (
-        aggregate(sides, on, lefts="count_if(is_left)", rights="count_if(NOT is_left)")
-        .where(f"greatest(lefts, rights) > {stripe_rows}")
-        .orderBy(F.expr("(lefts + 1D) * (rights + 1D)").desc())
-        .limit(MAX_TILED_KEYS)
-        .selectExpr(
-            *on,
-            f"int(least(lefts div {stripe_rows} + 1, {MAX_STRIPES})) AS _left_stripes",
-            f"int(least(rights div {stripe_rows} + 1, {MAX_STRIPES})) AS _right_stripes",
-        )
+        sides.sample(fraction, seed=0)
+        .groupBy(on)
+        .agg(lefts.alias("_left"), rights.alias("_right"), ((lefts + 1) * (rights + 1)).alias("_tiles"))
+        .where("_left > 1 OR _right > 1")
+        .orderBy(F.desc("_tiles"))
+        .select(*on, stripes("_left"), stripes("_right"))
     )
-    found = [row.asDict() for row in busiest.collect()]
-    return literal_rows(left.sparkSession, found, busiest.schema.toDDL()) if found else None
+    found = [row.asDict() for row in busiest.take(MAX_TILED_KEYS)]
+    return literal_rows(left.sparkSession, found, busiest.schema.toNullable().toDDL()) if found else None

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stridelake.feeds import STEP_TRAINER
 from stridelake.functions.clock import chunk_of, chunks_around
 from stridelake.functions.readings import AXES
-from stridelake.operators.frames import aggregate
-from stridelake.operators.joins import lookup, pair_on, repeat_rows
+from stridelake.operators.joins import FEW_SALTS, lookup, pair_on, repeat_rows
 from stridelake.operators.timeline import with_nearest
 from stridelake.operators.zones import PAIR_COLUMNS, senders, trusted_customers
 
@@ -21,8 +21,7 @@ _ACTIVITY_BITS = 12
 
 def ownerships(customers: DataFrame) -> DataFrame:
     """The distinct pairs of ``user`` and ``serialnumber`` that stand together in some customer row."""
-    named = customers.where("email IS NOT NULL AND serialnumber IS NOT NULL")
-    return named.selectExpr("email AS user", "serialnumber").distinct()
+    return customers.select(F.col("email").alias("user"), "serialnumber").dropna().distinct()
 
 
 def motion_by_trainer(motion: DataFrame, owners: DataFrame, steps: DataFrame, reach: int = 0) -> DataFrame:
@@ -33,30 +32,30 @@ def motion_by_trainer(motion: DataFrame, owners: DataFrame, steps: DataFrame, re
     go only to the trainers that have a reading in ``steps`` within about ``reach`` of them.
     """
     dated = motion.where("timestamp IS NOT NULL")
-    fleets = aggregate(owners, ["user"], serials="count(*)").where(f"serials > {FLEET_SIZE}").drop("serials")
+    fleets = owners.groupBy("user").count().where(F.col("count") > FLEET_SIZE).select("user")
     if fleets.isEmpty():
         return lookup(dated, owners, "user")
 
     around_steps = chunks_around("sensorreadingtime", _ACTIVITY_BITS, before=reach, after=reach)
-    activity = steps.selectExpr("serialnumber", f"explode({around_steps}) AS chunk").distinct()
+    activity = steps.select("serialnumber", F.explode(around_steps).alias("chunk")).distinct()
     in_use = pair_on(activity, lookup(owners, fleets, "user", "semi"), ["serialnumber"])
-    chunked = dated.selectExpr("*", f"{chunk_of('timestamp', _ACTIVITY_BITS)} AS chunk")
-    of_fleets = lookup(chunked, in_use, ["user", "chunk"], salts=2).drop("chunk")
+    chunked = dated.withColumn("chunk", chunk_of("timestamp", _ACTIVITY_BITS))
+    of_fleets = lookup(chunked, in_use, ["user", "chunk"], salts=FEW_SALTS).drop("chunk")
     return lookup(dated, lookup(owners, fleets, "user", "anti"), "user").unionByName(of_fleets)
 
 
 def steps_of_curated_serials(steps: DataFrame, motion: DataFrame, customers: DataFrame) -> DataFrame:
     """The step readings of the trusted zone, each as often as it landed however many customers share its serial."""
-    active = lookup(ownerships(trusted_customers(customers)), senders(motion).toDF("user"), "user", "semi")
-    serials = active.selectExpr("serialnumber").distinct()
-    return lookup(steps, serials, "serialnumber", "semi").selectExpr(*STEP_TRAINER.columns)
+    owned = trusted_customers(customers).select("email", "serialnumber")
+    serials = lookup(owned, senders(motion), "email", "semi", FEW_SALTS).select("serialnumber").distinct()
+    return lookup(steps, serials, "serialnumber", "semi")
 
 
 def pairs_of_one_owner(steps: DataFrame, motion: DataFrame, customers: DataFrame) -> DataFrame:
     """Step and accelerometer readings of one instant whose user is a consenting owner of the trainer."""
     own_motion = motion_by_trainer(motion, ownerships(trusted_customers(customers)), steps)
     timed = own_motion.withColumnRenamed("timestamp", "sensorreadingtime")
-    return pair_on(steps, timed, ["serialnumber", "sensorreadingtime"]).selectExpr(*PAIR_COLUMNS)
+    return pair_on(steps, timed, ["serialnumber", "sensorreadingtime"]).select(PAIR_COLUMNS)
 
 
 def pairs_nearest_in_time(
@@ -66,12 +65,13 @@ def pairs_nearest_in_time(
 
     Ties go to the earlier reading, then to the least user, then to the least axes with nulls last.
     """
-    own_motion = motion_by_trainer(motion, ownerships(trusted_customers(customers)), steps, reach)
-    axes_nulls_last = ", ".join(f"{axis} IS NULL, {axis}" for axis in AXES)
-    candidates = aggregate(
-        own_motion, ["serialnumber", "timestamp AS sensorreadingtime"], reading=f"min(struct(user, {axes_nulls_last}))"
+    axes_nulls_last = [part for axis in AXES for part in (F.isnull(axis), F.col(axis))]
+    candidates = (
+        motion_by_trainer(motion, ownerships(trusted_customers(customers)), steps, reach)
+        .groupBy("serialnumber", F.col("timestamp").alias("sensorreadingtime"))
+        .agg(F.min(F.struct("user", *axes_nulls_last)).alias("reading"))
     )
-    probes = aggregate(steps, STEP_TRAINER.columns, copies="count(*)")
+    probes = steps.groupBy(STEP_TRAINER.columns).agg(F.count("*").alias("copies"))
     nearest = with_nearest(probes, candidates, "serialnumber", "sensorreadingtime", "reading", reach)
     chosen = [f"reading.{name}" for name in ("user", *AXES)]
-    return repeat_rows(nearest.selectExpr(*STEP_TRAINER.columns, *chosen, "gap AS gap_ms", "copies"))
+    return repeat_rows(nearest.select(*STEP_TRAINER.columns, *chosen, F.col("gap").alias("gap_ms"), "copies"))

@@ -7,25 +7,29 @@ only what the next chunk needs. Inputs have one row per key and millisecond, whi
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from stridelake.functions.clock import chunk_of, chunks_around
-from stridelake.operators.frames import aggregate, stack
+from stridelake.operators.frames import union_all
 
 # Chunks of about 70 minutes.
 CHUNK_BITS = 22
 
 
 def with_previous(points: DataFrame, key: str, time: str, value: str, reach: int, bits: int = CHUNK_BITS) -> DataFrame:
-    """Add ``previous``: the value of the key's preceding point if it is at most ``reach`` earlier."""
-    in_order = f"OVER (PARTITION BY {key}, chunk ORDER BY {time})"
-    near = f"try_subtract({time}, lag({time}) {in_order}) <= {reach}"
+    """Add ``previous``: the value of the key's preceding point if it is at most ``reach`` earlier.
+
+    A point near the end of its chunk is lent to the next one.
+    """
+    in_order = Window.partitionBy(key, "chunk").orderBy(time)
+    within_reach = F.try_subtract(time, F.lag(time).over(in_order)) <= reach
     return (
-        points.selectExpr("*", f"explode({chunks_around(time, bits, before=0, after=reach)}) AS chunk")
-        .selectExpr("*", f"IF({near}, lag({value}) {in_order}, NULL) AS previous")
-        .where(f"chunk = {chunk_of(time, bits)}")
+        points.withColumn("chunk", F.explode(chunks_around(time, bits, before=0, after=reach)))
+        .withColumn("previous", F.when(within_reach, F.lag(value).over(in_order)))
+        .where(F.col("chunk") == chunk_of(time, bits))
         .drop("chunk")
     )
 
@@ -36,50 +40,55 @@ def with_nearest(
     """The probes that have a point of their key within ``reach``, with the nearest one's ``value``.
 
     Of two equally near points the earlier wins. ``gap`` is the point's time minus the probe's.
+    Probes and points are sorted together, so no probe is compared with more than two points.
     """
-    offered = points.selectExpr(
+    offered = points.select(
         key,
         time,
-        f"struct({time} AS time, {value} AS value) AS point",
-        f"explode({chunks_around(time, bits, before=reach, after=reach)}) AS chunk",
+        F.struct(time, value).alias("point"),
+        F.explode(chunks_around(time, bits, before=reach, after=reach)).alias("chunk"),
     )
-    asking = probes.selectExpr("*", f"{chunk_of(time, bits)} AS chunk")
-    in_order = f"IGNORE NULLS OVER (PARTITION BY {key}, chunk ORDER BY {time}, point IS NULL)"
-    later_is_nearer = f"earlier IS NULL OR later.time - {time} < {time} - earlier.time"
+    together = union_all([probes.withColumn("chunk", chunk_of(time, bits)), offered]).dropna(subset=[key, time])
+
+    in_order = Window.partitionBy(key, "chunk").orderBy(time, F.isnull("point"))
+    neighbours = {
+        "earlier": F.expr("lag(point) IGNORE NULLS").over(in_order),
+        "later": F.expr("lead(point) IGNORE NULLS").over(in_order),
+    }
+    now, earlier, later = F.col(time), F.col("earlier"), F.col("later")
+    nearest = F.when(earlier.isNull() | (later[time] - now < now - earlier[time]), later).otherwise(earlier)
     return (
-        stack([asking, offered])
-        .where(f"{key} IS NOT NULL AND {time} IS NOT NULL")
-        .selectExpr("*", f"lag(point) {in_order} AS earlier", f"lead(point) {in_order} AS later")
+        together.withColumns(neighbours)
         .where("point IS NULL")
-        .selectExpr(*probes.columns, f"IF({later_is_nearer}, later, earlier) AS point")
-        .selectExpr(*probes.columns, f"point.value AS {value}", f"point.time - {time} AS gap")
-        .where(f"abs(gap) <= {reach}")
+        .select(*probes.columns, nearest[value].alias(value), (nearest[time] - now).alias("gap"))
+        .where(F.abs("gap") <= reach)
     )
 
 
 def as_of(events: DataFrame, versions: DataFrame, key: str, time: str, value: str, bits: int = CHUNK_BITS) -> DataFrame:
     """Add to each event the ``value`` of its key's latest version at or before its time, else null.
 
-    Versions have neither null times nor null values. An event without a time gets null.
+    Versions have neither null times nor null values. An event without a time gets null. Each chunk
+    starts with a row that carries in the value with which the key's earlier chunks closed.
     """
-    chunk = f"{chunk_of(time, bits)} AS chunk"
-    asking = events.selectExpr("*", chunk, "true AS is_event")
-    offered = versions.selectExpr(key, time, value, chunk)
+    asking = events.withColumns({"chunk": chunk_of(time, bits), "is_event": F.lit(True)})
+    offered = versions.select(key, time, value, chunk_of(time, bits).alias("chunk"))
 
-    closing = f"max_by({value}, {time})"
-    earlier_chunks = f"OVER (PARTITION BY {key} ORDER BY chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier_chunks = Window.partitionBy(key).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
-        aggregate(stack([offered, events.selectExpr(key, chunk).distinct()]), [key, "chunk"], closing=closing)
-        .selectExpr(key, "chunk", f"last(closing, true) {earlier_chunks} AS {value}")
-        .where(f"{value} IS NOT NULL")
+        union_all([offered, asking.select(key, "chunk").distinct()])
+        .groupBy(key, "chunk")
+        .agg(F.max_by(value, time).alias("closing"))
+        .select(key, "chunk", F.last("closing", ignorenulls=True).over(earlier_chunks).alias(value))
+        .dropna(subset=[value])
     )
 
-    in_order = f"OVER (PARTITION BY {key}, chunk ORDER BY {time}, is_event ROWS UNBOUNDED PRECEDING)"
+    so_far = Window.partitionBy(key, "chunk").orderBy(time, "is_event").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        stack([asking, offered, carried_in])
-        .selectExpr(*events.columns, "is_event", f"last({value}, true) {in_order} AS {value}")
+        union_all([asking, offered, carried_in])
+        .withColumn(value, F.last(value, ignorenulls=True).over(so_far))
         .where("is_event")
-        .drop("is_event")
+        .select(*events.columns, value)
     )
 
 
@@ -92,55 +101,62 @@ def value_runs(
     of the point that follows it, null for the last. Runs are found per chunk, and only the first
     and last piece of each chunk meet in a window over the whole key.
     """
-    in_chunk = f"OVER (PARTITION BY {key}, chunk ORDER BY {time})"
-    numbered = (
-        points.selectExpr(key, time, value, f"{chunk_of(time, bits)} AS chunk")
-        .selectExpr("*", f"NOT {value} <=> lag({value}) {in_chunk} AS opens", f"lead({time}) {in_chunk} AS next_time")
-        .selectExpr("*", f"count_if(opens) {in_chunk} AS piece_no")
-    )
-    pieces = aggregate(
-        numbered,
-        [key, "chunk", "piece_no", value],
-        run_start=f"min({time})",
-        run_end=f"max({time})",
-        points="count(*)",
-        next_start=f"max_by(next_time, {time})",
-    )
-
-    at_edge = "piece_no = 1 OR next_start IS NULL"
-    in_lane = f"OVER (PARTITION BY {key}, lane ORDER BY run_start)"
-    joined = (
-        pieces.where(f"{at_edge} OR points >= {min_points}")
-        .selectExpr("*", f"IF({at_edge}, NULL, chunk) AS lane")
-        .selectExpr(
-            "*",
-            f"piece_no > 1 OR NOT {value} <=> lag({value}) {in_lane} AS opens",
-            f"coalesce(next_start, lead(run_start) {in_lane}) AS next_time",
+    pieces = _runs_within_chunks(points, key, time, value, bits)
+    is_first = F.col("piece_no") == 1
+    at_edge = is_first | F.isnull("next_start")
+    long_enough = F.col("points") >= min_points
+
+    # Edge pieces share the null lane. Inner pieces are whole runs and just pass through their chunk's lane.
+    in_lane = Window.partitionBy(key, "lane").orderBy("run_start")
+    continues = is_first & F.equal_null(value, F.lag(value).over(in_lane))
+    return (
+        pieces.where(at_edge | long_enough)
+        .withColumn("lane", F.when(~at_edge, F.col("chunk")))
+        .withColumns({"opens": ~continues, "next_time": F.coalesce("next_start", F.lead("run_start").over(in_lane))})
+        .withColumn("run_no", F.count_if("opens").over(in_lane))
+        .groupBy(key, "lane", "run_no", value)
+        .agg(
+            F.min("run_start").alias("run_start"),
+            F.max("run_end").alias("run_end"),
+            F.sum("points").alias("points"),
+            F.max_by("next_time", "run_start").alias("next_start"),
         )
-        .selectExpr("*", f"count_if(opens) {in_lane} AS run_no")
-    )
-    runs = aggregate(
-        joined,
-        [key, "lane", "run_no", value],
-        run_start="min(run_start)",
-        run_end="max(run_end)",
-        points="sum(points)",
-        next_start="max_by(next_time, run_start)",
+        .where(long_enough)
+        .drop("lane", "run_no")
     )
-    return runs.where(f"points >= {min_points}").drop("lane", "run_no")
 
 
-def merge_spans(spans: DataFrame, key: str, start: str, end: str, gap: int, measures: Mapping[str, str]) -> DataFrame:
-    """Merge the spans of a key that overlap or lie at most ``gap`` apart, combining their ``measures``.
+def merge_spans(spans: DataFrame, key: str, start: str, end: str, gap: int, measures: Iterable[Column]) -> DataFrame:
+    """Merge the spans of a key that overlap or lie at most ``gap`` apart, aggregating their ``measures``.
 
     This window is over the whole key, so reduce readings to one span per ``gap`` of time first: its
     size is then bounded by the time covered, whatever the number of readings.
     """
-    in_order = f"PARTITION BY {key} ORDER BY {start}, {end}"
-    reached = f"max({end}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    continues = f"{start} <= reached OR try_subtract({start}, reached) <= {gap}"
-    numbered = spans.selectExpr("*", f"{reached} AS reached").selectExpr(
-        "*", f"count_if(({continues}) IS NOT TRUE) OVER ({in_order}) AS span_no"
+    in_order = Window.partitionBy(key).orderBy(start, end)
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = (F.col(start) <= F.col("reached")) | (F.try_subtract(start, "reached") <= gap)
+    return (
+        spans.withColumn("reached", reached)
+        .withColumn("span_no", F.sum(F.when(continues, 0).otherwise(1)).over(in_order))
+        .groupBy(key, "span_no")
+        .agg(F.min(start).alias(start), F.max(end).alias(end), *measures)
+        .drop("span_no")
+    )
+
+
+def _runs_within_chunks(points: DataFrame, key: str, time: str, value: str, bits: int) -> DataFrame:
+    """The runs of each key and ``chunk`` taken alone, numbered from 1 by ``piece_no``."""
+    in_chunk = Window.partitionBy(key, "chunk").orderBy(time)
+    opens = ~F.equal_null(value, F.lag(value).over(in_chunk))
+    return (
+        points.select(key, time, value, chunk_of(time, bits).alias("chunk"))
+        .withColumns({"opens": opens, "next_time": F.lead(time).over(in_chunk)})
+        .withColumn("piece_no", F.count_if("opens").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(key, "chunk", "piece_no", value)
+        .agg(
+            F.min(time).alias("run_start"),
+            F.max(time).alias("run_end"),
+            F.count("*").alias("points"),
+            F.max_by("next_time", time).alias("next_start"),
+        )
     )
-    bounds = {start: f"min({start})", end: f"max({end})"}
-    return aggregate(numbered, [key, "span_no"], **bounds, **measures).drop("span_no")

@@ -8,15 +8,12 @@ weight and never build the copies. Keys compare exactly, and null matches nothin
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
-from stridelake.functions.readings import AXES, CONSENTS
-from stridelake.operators.frames import aggregate
-from stridelake.operators.joins import lookup, pair_on, repeat_rows
-from stridelake.storage.workspace import materialize
+from stridelake.feeds import CUSTOMER, STEP_TRAINER
+from stridelake.functions.readings import AXES, consents
+from stridelake.operators.joins import FEW_SALTS, lookup, pair_on, repeat_rows
 
 PAIR_COLUMNS = [*STEP_TRAINER.columns, "user", *AXES]
 PAIR_DDL = f"{STEP_TRAINER.ddl}, user string, x float, y float, z float"
@@ -24,7 +21,7 @@ PAIR_DDL = f"{STEP_TRAINER.ddl}, user string, x float, y float, z float"
 
 def trusted_customers(customers: DataFrame) -> DataFrame:
     """The customer rows that consent to research. Each row is judged alone."""
-    return customers.where(CONSENTS)
+    return customers.where(consents())
 
 
 def trusted_motion(motion: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -34,7 +31,7 @@ def trusted_motion(motion: DataFrame, trusted: DataFrame) -> DataFrame:
 
 def curated_customers(trusted: DataFrame, motion: DataFrame) -> DataFrame:
     """The distinct trusted rows of customers who have sent an accelerometer reading."""
-    return lookup(trusted, senders(motion), "email", "semi").selectExpr(*CUSTOMER.columns).distinct()
+    return lookup(trusted.select(CUSTOMER.columns), senders(motion), "email", "semi", FEW_SALTS).distinct()
 
 
 def trusted_steps(steps: DataFrame, curated: DataFrame) -> DataFrame:
@@ -43,9 +40,11 @@ def trusted_steps(steps: DataFrame, curated: DataFrame) -> DataFrame:
 
 
 def paired_readings(steps: DataFrame, motion: DataFrame) -> DataFrame:
-    """Step and accelerometer readings taken at the same instant, whoever they belong to."""
-    timed = motion.withColumnRenamed("timestamp", "sensorreadingtime")
-    return pair_on(steps, timed, ["sensorreadingtime"]).selectExpr(*PAIR_COLUMNS)
+    """Step and accelerometer readings taken at the same instant, whoever they belong to.
+
+    A pair has the columns of its step reading, then those of its accelerometer reading but the time.
+    """
+    return pair_on(steps, motion.withColumnRenamed("timestamp", "sensorreadingtime"), ["sensorreadingtime"])
 
 
 def senders(motion: DataFrame) -> DataFrame:
@@ -55,41 +54,37 @@ def senders(motion: DataFrame) -> DataFrame:
 
 def of_trusted_users(rows: DataFrame, trusted: DataFrame) -> DataFrame:
     """The rows whose ``user`` has a trusted customer row, each once."""
-    users = trusted.selectExpr("email AS user").distinct()
-    return lookup(rows, users, "user", "semi").selectExpr(*rows.columns)
+    return lookup(rows, trusted.select(F.col("email").alias("user")).distinct(), "user", "semi")
 
 
 def weighted_motion(motion: DataFrame, trusted: DataFrame) -> DataFrame:
     """:func:`trusted_motion` with a column ``copies`` in place of the copies."""
-    accounts = aggregate(trusted, ["email AS user"], copies="count(*)")
-    return lookup(motion, accounts, "user").selectExpr(*ACCELEROMETER.columns, "copies")
+    accounts = trusted.groupBy(F.col("email").alias("user")).agg(F.count("*").alias("copies"))
+    return lookup(motion, accounts, "user")
 
 
 def weighted_steps(steps: DataFrame, curated: DataFrame) -> DataFrame:
     """:func:`trusted_steps` with a column ``copies`` in place of the copies."""
-    devices = aggregate(curated, ["serialnumber"], copies="count(*)")
-    return lookup(steps, devices, "serialnumber").select(*steps.columns, "copies")
+    devices = curated.groupBy("serialnumber").agg(F.count("*").alias("copies"))
+    return lookup(steps, devices, "serialnumber")
+
+
+def weighted_times(customers: DataFrame, motion: DataFrame, steps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From the landing tables, the sender, time and ``copies`` of the trusted step and accelerometer readings."""
+    trusted = trusted_customers(customers)
+    return (
+        weighted_steps(steps.select("serialnumber", "sensorreadingtime").dropna(), curated_customers(trusted, motion)),
+        weighted_motion(motion.select("user", "timestamp").dropna(), trusted),
+    )
 
 
 def copies_per_instant(steps: DataFrame, motion: DataFrame, *by: str) -> DataFrame:
     """``step_rows`` and ``motion_rows`` of two weighted tables per non-null ``instant`` and columns ``by``."""
     step_side = steps.selectExpr(*by, "sensorreadingtime AS instant", "copies AS step_rows", "0L AS motion_rows")
     motion_side = motion.selectExpr(*by, "timestamp AS instant", "0L AS step_rows", "copies AS motion_rows")
-    dated = step_side.union(motion_side).where("instant IS NOT NULL")
-    return aggregate(dated, [*by, "instant"], step_rows="sum(step_rows)", motion_rows="sum(motion_rows)")
-
-
-@dataclass(frozen=True)
-class WeightedZones:
-    """The zone tables that precede the pairing, with the readings weighted by ``copies``."""
-
-    trusted: DataFrame
-    motion: DataFrame
-    curated: DataFrame
-    steps: DataFrame
-
-    @classmethod
-    def from_landing(cls, customers: DataFrame, motion: DataFrame, steps: DataFrame) -> WeightedZones:
-        trusted = trusted_customers(customers)
-        curated = materialize(curated_customers(trusted, motion))
-        return cls(trusted, weighted_motion(motion, trusted), curated, weighted_steps(steps, curated))
+    return (
+        step_side.union(motion_side)
+        .where("instant IS NOT NULL")
+        .groupBy(*by, "instant")
+        .agg(F.sum("step_rows").alias("step_rows"), F.sum("motion_rows").alias("motion_rows"))
+    )

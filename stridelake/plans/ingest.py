@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stridelake.feeds import Feed
-from stridelake.functions.text import literal
+from stridelake.operators.frames import literal_rows
+from stridelake.quality.results import LOAD_RESULTS, publish
 from stridelake.sources.folders import TEXT_OPTIONS
-from stridelake.sources.parsing import judge_lines, parse_rows_sql
+from stridelake.sources.parsing import BROKEN, MISFIT, judge_lines, parse_rows_sql
 from stridelake.storage.lake import Lake, Table
 
 log = logging.getLogger(__name__)
 
+_COUNTS_DDL = "feed string, row_count bigint, broken_lines bigint, misfit_lines bigint"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -31,29 +34,35 @@ class Load:
 def load_feed(lake: Lake, feed: Feed, lines: DataFrame) -> Load:
     """Parse lines into the table ``<feed>_loaded``, and keep the bad ones in ``<feed>_rejected``.
 
-    A line with a misfit goes to both. One pass writes the two tables and takes the counts.
+    A line with a misfit goes to both. One pass writes the two tables and takes the counts, which
+    are then published.
     """
-    evidence = [*lines.columns, "reason", "misfit_columns"]
-    counted = Observation()
+    reason, counted = F.col("reason"), Observation()
     judged = judge_lines(lines, feed).observe(
         counted,
-        F.expr("count_if(is_row) AS row_count"),
-        F.expr("count_if(reason = 'broken') AS broken_lines"),
-        F.expr("count_if(reason = 'misfit') AS misfit_lines"),
+        F.count_if("is_row").alias("row_count"),
+        F.count_if(reason == BROKEN).alias("broken_lines"),
+        F.count_if(reason == MISFIT).alias("misfit_lines"),
+    )
+    destinations = (
+        F.when(reason == MISFIT, F.lit(["rows", "rejected"]))
+        .when(reason == BROKEN, F.lit(["rejected"]))
+        .when(F.col("is_row"), F.lit(["rows"]))
     )
-    destinations = """CASE WHEN reason = 'misfit' THEN array('rows', 'rejected')
-                           WHEN reason = 'broken' THEN array('rejected')
-                           WHEN is_row THEN array('rows') END"""
-    routed = judged.selectExpr("*", f"explode({destinations}) AS part").selectExpr(
-        *feed.columns, *(f"IF(part = 'rejected', {name}, NULL) AS {name}" for name in evidence), "part"
+    evidence, is_rejected = [*lines.columns, "reason", "misfit_columns"], F.col("part") == "rejected"
+    routed = judged.withColumn("part", F.explode(destinations)).select(
+        *feed.columns, *(F.when(is_rejected, F.col(name)).alias(name) for name in evidence), "part"
     )
     parts = {
         "rows": (f"{feed.name}_loaded", feed.ddl),
-        "rejected": (f"{feed.name}_rejected", routed.selectExpr(*evidence).schema),
+        "rejected": (f"{feed.name}_rejected", routed.select(evidence).schema),
     }
-    load = Load(*lake.replace_parts(f"{feed.name}/loaded", routed, parts), **counted.get)
-    log.info("%s: %d rows, %d broken and %d misfit lines", feed.name, load.row_count, load.broken_lines, load.misfit_lines)
-    return load
+    rows, quarantine = lake.replace_parts(f"{feed.name}/loaded", routed, parts)
+
+    counts = counted.get
+    log.info("%s: loaded %s", feed.name, counts)
+    publish(lake, LOAD_RESULTS, literal_rows(lake.spark, [{"feed": feed.name, **counts}], _COUNTS_DDL))
+    return Load(rows, quarantine, **counts)
 
 
 def quarantine_lines(lake: Lake, feed: Feed, archive: DataFrame) -> Table:
@@ -61,9 +70,9 @@ def quarantine_lines(lake: Lake, feed: Feed, archive: DataFrame) -> Table:
 
     It keeps the archive's columns, so repaired lines can be replayed or loaded like any others.
     """
-    rejected = judge_lines(archive, feed).where("reason IS NOT NULL")
+    rejected = judge_lines(archive, feed).where("reason IS NOT NULL").withColumn("feed", F.lit(feed.name))
     table = Table(f"{feed.name}_quarantine", f"{feed.name}/quarantine", "parquet")
-    lake.replace(table, rejected.selectExpr(f"{literal(feed.name)} AS feed", *archive.columns, "reason", "misfit_columns"))
+    lake.replace(table, rejected.select("feed", *archive.columns, "reason", "misfit_columns"))
     return table
 
 

@@ -1,4 +1,4 @@
-"""The five zone jobs, in the order in which they depend on each other."""
+"""The batch jobs that write the trusted and curated zones, and what each of them reads."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER, Feed
-from stridelake.operators import zones
+from stridelake.operators import consent, ownership, zones
 from stridelake.plans import tables
 from stridelake.storage.lake import Lake, Table
 
@@ -17,17 +17,23 @@ Landing = Mapping[Feed, DataFrame]
 
 @dataclass(frozen=True)
 class ZoneJob:
-    """A job applies ``transform`` to landing feeds and catalog tables, and writes ``output``."""
+    """A job applies ``transform`` to landing feeds and catalog tables, and writes ``output``.
+
+    Its quality results are published under ``quality_context``. A job that passes over JSON tables
+    twice sets ``caches_inputs``, so that they are parsed only once.
+    """
 
     output: Table
     quality_context: str
     transform: Callable[..., DataFrame]
     inputs: tuple[Feed | Table, ...]
+    caches_inputs: bool = False
 
-    def rows(self, lake: Lake, landing: Landing) -> DataFrame:
-        return self.transform(*(landing[each] if isinstance(each, Feed) else lake.read(each) for each in self.inputs))
+    def read_inputs(self, lake: Lake, landing: Landing) -> list[DataFrame]:
+        return [landing[each] if isinstance(each, Feed) else lake.read(each) for each in self.inputs]
 
 
+# In the order in which they depend on each other.
 ZONE_JOBS = (
     ZoneJob(
         tables.CUSTOMER_TRUSTED,
@@ -58,15 +64,52 @@ ZONE_JOBS = (
         "ml_dataset_quality_validation",
         zones.paired_readings,
         inputs=(tables.STEP_TRAINER_TRUSTED, tables.ACCELEROMETER_TRUSTED),
+        caches_inputs=True,
     ),
 )
 
+# These read landing feeds only, and run on request.
+COMPANION_JOBS = (
+    ZoneJob(
+        tables.CONSENT_HISTORY,
+        "consent_history_quality_check",
+        consent.consent_periods,
+        inputs=(CUSTOMER,),
+    ),
+    ZoneJob(
+        tables.ACCELEROMETER_AFTER_CONSENT,
+        "accelerometer_after_consent_quality_check",
+        consent.motion_since_consent,
+        inputs=(ACCELEROMETER, CUSTOMER),
+    ),
+    ZoneJob(
+        tables.STEP_TRAINER_TRUSTED_ONCE,
+        "step_trainer_trusted_once_quality_check",
+        ownership.steps_of_curated_serials,
+        inputs=(STEP_TRAINER, ACCELEROMETER, CUSTOMER),
+    ),
+    ZoneJob(
+        tables.MACHINE_LEARNING_SAME_OWNER,
+        "machine_learning_same_owner_quality_check",
+        ownership.pairs_of_one_owner,
+        inputs=(STEP_TRAINER, ACCELEROMETER, CUSTOMER),
+    ),
+    ZoneJob(
+        tables.MACHINE_LEARNING_NEAREST_TIME,
+        "machine_learning_nearest_time_quality_check",
+        ownership.pairs_nearest_in_time,
+        inputs=(STEP_TRAINER, ACCELEROMETER, CUSTOMER),
+    ),
+)
+
+JOBS = {job.output: job for job in (*ZONE_JOBS, *COMPANION_JOBS)}
+
 
 def jobs_up_to(table: Table) -> tuple[ZoneJob, ...]:
     """The job that writes a table, preceded by all that it depends on."""
-    return ZONE_JOBS[: tables.ZONE_TABLES.index(table) + 1]
+    return ZONE_JOBS[: tables.ZONE_TABLES.index(table) + 1] if table in tables.ZONE_TABLES else (JOBS[table],)
 
 
 def feeds_of(jobs: Iterable[ZoneJob]) -> list[Feed]:
     """The landing feeds that the jobs read."""
-    return [each for job in jobs for each in job.inputs if isinstance(each, Feed)]
+    return list(dict.fromkeys(each for job in jobs for each in job.inputs if isinstance(each, Feed)))

@@ -1,45 +1,122 @@
-"""Removing from the zones what is there only because of customers who have withdrawn consent."""
+"""Removing from the zones what is there only because of customers who have withdrawn consent.
+
+A purge works on the stored tables and needs no sensor feed. It first copies the rows that stay to
+``purges/kept``, changing nothing, and records that it has. It then replaces each zone table by its
+copy, as a run that can be resumed like any other. A table's old files go as its new ones are written.
+"""
 
 from __future__ import annotations
 
+import logging
+from dataclasses import asdict, dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stridelake.feeds import CUSTOMER
-from stridelake.functions.text import literal
-from stridelake.operators.consent import without_withdrawn
-from stridelake.operators.frames import aggregate, literal_rows, stack
-from stridelake.plans.jobs import Landing
+from stridelake.operators.consent import withdrawn_emails
+from stridelake.operators.frames import literal_rows, union_all
+from stridelake.operators.withdrawal import keep_shares, mark_shares, serials_losing_owners, without_emails
+from stridelake.plans import tables
+from stridelake.plans.jobs import JOBS, ZoneJob
 from stridelake.plans.run import attach_zones, run_jobs
-from stridelake.plans.tables import ZONE_TABLES
-from stridelake.storage.lake import Lake
+from stridelake.session import side_by_side
+from stridelake.storage.lake import Lake, Table
+from stridelake.storage.workspace import materialize
+
+log = logging.getLogger(__name__)
+
+_WITH_SHARED_COPIES = (tables.STEP_TRAINER_TRUSTED, tables.MACHINE_LEARNING_CURATED)
+
+
+@dataclass(frozen=True)
+class _Purge:
+    """A purge whose copies are complete: the runs that wrote what it copied, and each table's size and copy."""
 
+    run_id: str
+    copied_runs: list[str]
+    rows_before: dict[str, int]
+    kept_schemas: dict[str, str]
 
-def purge_withdrawn(lake: Lake, landing: Landing) -> DataFrame:
-    """Rewrite the five zone tables without the withdrawn customers, and report the rows each lost.
 
-    A step reading does not say which of its serial's owners it was copied for, so the tables are
-    rebuilt from ``landing`` rather than filtered. Their old files go as the new ones are written.
-    Each purge leaves a record of its start and of its end; one that was stopped in between is
-    finished by the next call, which skips the tables already rewritten.
+def purge_withdrawn(lake: Lake, customers: DataFrame) -> DataFrame:
+    """Make the five zone tables equal a build without the withdrawn customers, and report the rows each lost.
+
+    ``customers`` holds all versions of the customer records. The tables must stem from one build.
+    If an earlier purge was stopped, this call finishes and reports that one instead.
     """
     records = lake.folder("purges")
-    purge_id = f"purge-{1 + sum(name.endswith('-after.json') for name in records.names())}"
-    before = records.read_record(f"{purge_id}-before.json")
-    if before is None:
-        attach_zones(lake)
-        before = _stored_rows(lake)
-        records.add_record(f"{purge_id}-before.json", before)
-
-    run_jobs(lake, {**landing, CUSTOMER: without_withdrawn(landing[CUSTOMER])}, "consent_purge", run_id=purge_id)
+    purge = _stopped_purge(lake) or _begin(lake, customers, f"purge-{records.count('*-begun.json') + 1}")
+    if purge:
+        for table in tables.ZONE_TABLES:
+            lake.register(_kept(table), purge.kept_schemas[table.name])
+        run_jobs(lake, {}, "consent_purge", map(_replacement, tables.ZONE_TABLES), purge.run_id)
+        records.add_record(f"{purge.run_id}-finished.json", {})
 
     after = _stored_rows(lake)
-    records.add_record(f"{purge_id}-after.json", after)
-    counts = [{"table_name": name, "rows_before": before[name], "rows_after": after[name]} for name in before]
+    before = purge.rows_before if purge else after
+    counts = [{"table_name": name, "rows_before": before[name], "rows_after": after[name]} for name in after]
     report = literal_rows(lake.spark, counts, "table_name string, rows_before bigint, rows_after bigint")
-    return report.selectExpr("*", "rows_before - rows_after AS rows_removed")
+    return report.withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
+
+
+def _stopped_purge(lake: Lake) -> _Purge | None:
+    """The last purge, if it is unfinished and no build has since made its copies out of date."""
+    records = lake.folder("purges")
+    run_id = f"purge-{records.count('*-begun.json')}"
+    begun = records.read_record(f"{run_id}-begun.json")
+    if begun is None or records.count(f"{run_id}-finished.json"):
+        return None
+    purge = _Purge(**begun)
+    if {commit.run_id for commit in attach_zones(lake, tables.ZONE_TABLES).values()} - {run_id, *purge.copied_runs}:
+        return None
+    log.warning("finishing %s; purge again for customers who have withdrawn since it began", run_id)
+    return purge
+
+
+def _begin(lake: Lake, customers: DataFrame, run_id: str) -> _Purge | None:
+    """Copy the rows that stay and record the purge; None if the zones hold no withdrawn customer."""
+    commits = attach_zones(lake, tables.ZONE_TABLES)
+    missing = [table.name for table in tables.ZONE_TABLES if table not in commits]
+    if missing:
+        raise ValueError(f"a purge needs a finished build, but these tables have no commit: {', '.join(missing)}")
+
+    in_zones = lake.read(tables.CUSTOMER_TRUSTED).select("email").distinct()
+    withdrawn = materialize(withdrawn_emails(customers).join(in_zones, "email", "semi"))
+    if withdrawn.isEmpty():
+        return None
+
+    kept = _rows_to_keep(lake, withdrawn)
+    copying = [partial(lake.stage, _kept(table), rows) for table, rows in kept.items()]
+    rows_before, *_ = side_by_side(lake.spark, partial(_stored_rows, lake), *copying)
+    schemas = {table.name: rows.schema.toNullable().toDDL() for table, rows in kept.items()}
+    purge = _Purge(run_id, [commit.run_id for commit in commits.values()], rows_before, schemas)
+    lake.folder("purges").add_record(f"{run_id}-begun.json", asdict(purge))
+    return purge
+
+
+def _rows_to_keep(lake: Lake, withdrawn: DataFrame) -> dict[Table, DataFrame]:
+    trusted, motion, curated, steps, pairs = map(lake.read, tables.ZONE_TABLES)
+    serials = materialize(serials_losing_owners(curated, withdrawn))
+    return {
+        tables.CUSTOMER_TRUSTED: without_emails(trusted, withdrawn, "email"),
+        tables.ACCELEROMETER_TRUSTED: without_emails(motion, withdrawn, "user"),
+        tables.CUSTOMER_CURATED: without_emails(curated, withdrawn, "email"),
+        tables.STEP_TRAINER_TRUSTED: mark_shares(steps, serials),
+        tables.MACHINE_LEARNING_CURATED: mark_shares(without_emails(pairs, withdrawn, "user"), serials),
+    }
+
+
+def _kept(table: Table) -> Table:
+    return Table(f"{table.name}_kept", f"purges/kept/{table.name}", "parquet")
+
+
+def _replacement(table: Table) -> ZoneJob:
+    transform = keep_shares if table in _WITH_SHARED_COPIES else lambda kept: kept
+    return ZoneJob(table, JOBS[table].quality_context, transform, inputs=(_kept(table),))
 
 
 def _stored_rows(lake: Lake) -> dict[str, int]:
-    names = stack(lake.read(table).selectExpr(f"{literal(table.name)} AS name") for table in ZONE_TABLES)
-    counts = {table.name: f"count_if(name = {literal(table.name)})" for table in ZONE_TABLES}
-    return aggregate(names, [], **counts).first().asDict()
+    names = union_all(lake.read(table).select(F.lit(table.name).alias("name")) for table in tables.ZONE_TABLES)
+    counts = [F.count_if(F.col("name") == table.name).alias(table.name) for table in tables.ZONE_TABLES]
+    return names.select(counts).first().asDict()

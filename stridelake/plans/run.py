@@ -5,15 +5,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stridelake.functions.text import literal
-from stridelake.operators.frames import aggregate, stack
-from stridelake.plans.jobs import ZONE_JOBS, Landing, ZoneJob
+from stridelake.operators.frames import cached, union_all
+from stridelake.plans.jobs import JOBS, ZONE_JOBS, Landing, ZoneJob
 from stridelake.plans.tables import ZONE_TABLES
 from stridelake.quality.checks import DEFAULT_CHECKS, Check, publish_outcomes
 from stridelake.storage.lake import Lake, Table
@@ -35,14 +36,14 @@ class Commit:
 
 
 def last_commit(lake: Lake, table: Table) -> Commit | None:
-    """The commit of the files now in a zone table's folder; None if they were never committed."""
+    """The commit of the files now in a table's folder; None if they were never committed."""
     record = lake.folder(table.folder).read_record(_COMMIT_RECORD)
     return Commit(**record) if record else None
 
 
-def attach_zones(lake: Lake) -> dict[Table, Commit]:
-    """Enter every committed zone table into a catalog that lacks it, and return the commits."""
-    commits = {table: commit for table in ZONE_TABLES if (commit := last_commit(lake, table))}
+def attach_zones(lake: Lake, tables: Iterable[Table] = tuple(JOBS)) -> dict[Table, Commit]:
+    """Enter every committed table into a catalog that lacks it, and return the commits."""
+    commits = {table: commit for table in tables if (commit := last_commit(lake, table))}
     for table, commit in commits.items():
         lake.register(table, commit.schema)
     return commits
@@ -87,15 +88,11 @@ class Attempt:
                 self.commit(job, self.stage(job))
 
     def stage(self, job: ZoneJob) -> Commit:
-        """Check and write a job's rows, whatever the checks say. They are counted on the way out."""
-        rows = job.rows(self._lake, self._landing)
-        outcomes = [check.evaluate(rows) for check in self._checks]
-        written, row_count = Observation(), None
-        try:
-            self._lake.stage(job.output, rows.observe(written, F.expr("count(*) AS row_count")))
-            row_count = written.get["row_count"]
-        finally:
-            self._publisher.submit(publish_outcomes, self._lake, outcomes, job.quality_context, self._job_name, row_count)
+        """Write a job's rows without showing them, and return what :meth:`commit` is to record."""
+        inputs = job.read_inputs(self._lake, self._landing)
+        with cached(*inputs) if job.caches_inputs else nullcontext():
+            rows = job.transform(*inputs)
+            row_count = self._check_and_write(job, rows)
         return Commit(self.run_id, self.number, rows.schema.toNullable().toDDL(), row_count)
 
     def commit(self, job: ZoneJob, staged: Commit) -> None:
@@ -105,6 +102,18 @@ class Attempt:
         self._done[job.output] = staged
         log.info("%s: committed %d rows", job.output.name, staged.row_count)
 
+    def _check_and_write(self, job: ZoneJob, rows: DataFrame) -> int:
+        """Write the rows whatever the checks say, count them on the way out, and publish the outcomes."""
+        outcomes = [check.evaluate(rows) for check in self._checks]
+        written, row_count = Observation(), None
+        try:
+            self._lake.stage(job.output, rows.observe(written, F.count("*").alias("row_count")))
+            row_count = written.get["row_count"]
+        finally:
+            publish = inheritable_thread_target(self._lake.spark)(publish_outcomes)
+            self._publisher.submit(publish, self._lake, outcomes, job.quality_context, self._job_name, row_count)
+        return row_count
+
 
 def run_jobs(
     lake: Lake,
@@ -120,16 +129,18 @@ def run_jobs(
 
 
 def zone_report(lake: Lake, tables: Iterable[Table] = ZONE_TABLES) -> DataFrame:
-    """Rows, distinct rows and columns of zone tables, measured on what the catalog gives."""
+    """Per committed table, its job, the attempt it was ``committed_by``, and its size as read from the catalog."""
 
     def measured(table: Table) -> DataFrame:
         rows = lake.read(table)
-        return aggregate(rows, rows.columns, copies="count(*)").selectExpr(
-            f"{literal(table.name)} AS table_name",
-            f"{ZONE_TABLES.index(table) + 1} AS job_no",
-            "coalesce(sum(copies), 0) AS row_count",
-            "count(*) AS distinct_rows",
-            f"{len(rows.columns)} AS column_count",
+        copies = rows.groupBy(rows.columns).count()
+        return copies.select(
+            F.lit(table.name).alias("table_name"),
+            F.lit(list(JOBS).index(table) + 1).alias("job_no"),
+            F.lit(last_commit(lake, table).attempt).alias("committed_by"),
+            F.zeroifnull(F.sum("count")).alias("row_count"),
+            F.count("*").alias("distinct_rows"),
+            F.lit(len(rows.columns)).alias("column_count"),
         )
 
-    return stack(map(measured, tables))
+    return union_all(map(measured, tables))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stridelake.feeds import ACCELEROMETER, CUSTOMER
 from stridelake.functions.clock import period_of
 from stridelake.functions.readings import AXES
-from stridelake.operators.frames import aggregate
 from stridelake.sources.parsing import parse_rows
 from stridelake.storage.lake import Lake, Table
 from stridelake.storage.merged import MergedTable
@@ -15,46 +15,46 @@ from stridelake.storage.merged import MergedTable
 # Stored with each row, so that the order of the runs never decides between two lines.
 DELIVERY_ORDER = ("landed_at", "file_path", "line_no")
 
-CUSTOMER_BUCKETS = 8
 
+class LatestCustomers(MergedTable):
+    """Per ``email`` the version with the greatest date, and of those the last delivered.
 
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """Per ``email`` the version with the greatest date, and of those the last delivered."""
-    rank = ("lastupdatedate", *DELIVERY_ORDER)
-    others = [name for name in versions.columns if name not in ("email", *rank)]
-    newest = aggregate(versions, ["email"], newest=f"max(struct({', '.join([*rank, *others])}))")
-    return newest.selectExpr("email", "newest.*")
+    The table is not sliced: it is small next to the readings, and a run's customers lie all over it.
+    """
 
+    table = Table("customer_latest", "customer/latest")
+    shown = CUSTOMER.columns
 
-def last_deliveries(readings: DataFrame) -> DataFrame:
+    def combine(self, rows: DataFrame) -> DataFrame:
+        rank = ("lastupdatedate", *DELIVERY_ORDER)
+        others = [name for name in rows.columns if name not in ("email", *rank)]
+        return rows.groupBy("email").agg(F.max(F.struct(*rank, *others)).alias("newest")).select("email", "newest.*")
+
+
+class LatestMotion(MergedTable):
     """Per user and instant the last delivered reading, and the number of ``deliveries``."""
-    last = f"max(struct({', '.join([*DELIVERY_ORDER, *AXES])}))"
-    merged = aggregate(readings, ["user", "timestamp"], last=last, deliveries="sum(deliveries)")
-    return merged.selectExpr("user", "timestamp", "last.*", "deliveries")
 
+    table = Table("accelerometer_latest", "accelerometer/latest")
+    shown = (*ACCELEROMETER.columns, "landed_at", "deliveries")
 
-CUSTOMER_LATEST = MergedTable(
-    Table("customer_latest", "customer/latest", "parquet"),
-    slice_of=f"pmod(xxhash64(email), {CUSTOMER_BUCKETS})",
-    combine=newest_versions,
-    shown=CUSTOMER.columns,
-)
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("user", "timestamp")
+            .agg(F.max(F.struct(*DELIVERY_ORDER, *AXES)).alias("last"), F.sum("deliveries").alias("deliveries"))
+            .select("user", "timestamp", "last.*", "deliveries")
+        )
 
-ACCELEROMETER_LATEST = MergedTable(
-    Table("accelerometer_latest", "accelerometer/latest", "parquet"),
-    slice_of=period_of("timestamp"),
-    combine=last_deliveries,
-    shown=[*ACCELEROMETER.columns, "landed_at", "deliveries"],
-)
+    def slice_of(self) -> Column:
+        return period_of("timestamp")
 
 
 def upsert_customers(lake: Lake, run_no: int, lines: DataFrame) -> None:
     """Merge customer versions into ``customer_latest``. An older version that lands later changes nothing."""
     versions = parse_rows(lines, CUSTOMER, *DELIVERY_ORDER)
-    CUSTOMER_LATEST.merge(lake, run_no, versions.where("email IS NOT NULL"))
+    LatestCustomers(lake).merge(run_no, versions.where("email IS NOT NULL"))
 
 
 def upsert_motion(lake: Lake, run_no: int, lines: DataFrame) -> None:
     """Merge readings into ``accelerometer_latest``, where a resent reading replaces the earlier one."""
-    readings = parse_rows(lines, ACCELEROMETER, *DELIVERY_ORDER, "1L AS deliveries")
-    ACCELEROMETER_LATEST.merge(lake, run_no, readings.where("user IS NOT NULL AND timestamp IS NOT NULL"))
+    readings = parse_rows(lines, ACCELEROMETER, *DELIVERY_ORDER).dropna(subset=["user", "timestamp"])
+    LatestMotion(lake).merge(run_no, readings.withColumn("deliveries", F.lit(1).cast("bigint")))

@@ -1,87 +1,95 @@
-"""Observations on every column of a table: completeness, distinct values and range."""
+"""Observations on every column of a table: completeness, distinct values and range.
+
+Rows are first counted per column and value, so neither a dominant value nor a column of unique
+ones makes a large group, and the distinct counts are exact.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import FractionalType, IntegralType, StructField
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from stridelake.functions.readings import is_finite
-from stridelake.functions.text import identifier, literal
-from stridelake.operators.frames import aggregate, stack
-from stridelake.operators.joins import lookup
-from stridelake.operators.zones import WeightedZones, copies_per_instant
+from stridelake.operators import zones
+from stridelake.operators.frames import literal_rows, union_all
+from stridelake.operators.joins import FEW_SALTS, lookup
 from stridelake.plans import tables
 from stridelake.storage.workspace import materialize
 
 
-def observe_columns(weighted: Iterable[tuple[str, DataFrame]]) -> DataFrame:
-    """One row per ``table_name`` and ``column_name`` of named frames whose rows count ``copies`` times.
+def observe_tables(named: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per ``table_name`` and ``column_name`` with ``row_count``, ``null_count`` and ``distinct_count``.
 
-    ``distinct_count`` is exact. ``min_value`` and ``max_value`` are the extremes of the finite
-    values of a numeric column, and of the lengths of any other. All tables share one shuffle, by
-    value, so neither a wide table nor a dominant value makes a large group.
+    ``min_value`` and ``max_value`` are the extremes of the finite values of a numeric column, and
+    of the lengths of any other.
     """
-    labels: list[str] = []
-    cells = []
-    for table_name, rows in weighted:
-        fields = [field for field in rows.schema if field.name != "copies"]
-        slots = ", ".join(_cell(field, place) for place, field in enumerate(fields, len(labels)))
-        cells.append(rows.selectExpr(f"stack({len(fields)}, {slots}) AS (place, whole, fraction, text)", "copies"))
-        labels += [f"struct({literal(table_name)}, {literal(field.name)})" for field in fields]
-
-    values = aggregate(stack(cells), ["place", "whole", "fraction", "text"], copies="sum(copies)")
-    sized = values.selectExpr("place", "copies", "coalesce(double(whole), fraction, double(length(text))) AS size")
-    columns = aggregate(
-        sized,
-        ["place"],
-        row_count="sum(copies)",
-        null_count="sum(IF(size IS NULL, copies, 0))",
-        distinct_count="count(size)",
-        min_value=f"min(size) FILTER (WHERE {is_finite('size')})",
-        max_value=f"max(size) FILTER (WHERE {is_finite('size')})",
-    )
-    every_column = columns.sparkSession.sql(f"SELECT posexplode(array({', '.join(labels)})) AS (place, label)")
-    return every_column.join(columns, "place", "left").selectExpr(
-        "label.col1 AS table_name",
-        "label.col2 AS column_name",
-        *(f"coalesce({count}, 0) AS {count}" for count in ("row_count", "null_count", "distinct_count")),
-        "min_value",
-        "max_value",
-    )
+    return _summarize(union_all(_values(rows, rows.columns, {name: F.lit(1)}) for name, rows in named.items()))
+
+
+def observe_zones(customers: DataFrame, motion: DataFrame, steps: DataFrame) -> DataFrame:
+    """:func:`observe_tables` for the five zone tables that the landing tables would give.
+
+    Neither the copies of a reading nor the paired table are built. A reading occurs in the latter
+    once per row of the other feed at its instant, so it is counted for both tables at once.
+    """
+    trusted = zones.trusted_customers(customers)
+    curated = zones.curated_customers(trusted, motion)
+    per_instant = zones.copies_per_instant(*zones.weighted_times(customers, motion, steps))
+    shared_instants = materialize(per_instant.where("step_rows > 0 AND motion_rows > 0"))
+    paired = tables.MACHINE_LEARNING_CURATED.name
+
+    def sensor_values(table_name: str, readings: DataFrame, time: str, partners: str) -> DataFrame:
+        met = lookup(readings, shared_instants.select(F.col("instant").alias(time), partners), time, "left", FEW_SALTS)
+        weights = {table_name: F.col("copies"), paired: F.col("copies") * F.col(partners)}
+        return _values(met, readings.drop("copies").columns, weights)
+
+    trusted_motion, trusted_steps = zones.weighted_motion(motion, trusted), zones.weighted_steps(steps, curated)
+    values = [
+        _values(trusted, trusted.columns, {tables.CUSTOMER_TRUSTED.name: F.lit(1)}),
+        _values(curated, curated.columns, {tables.CUSTOMER_CURATED.name: F.lit(1)}),
+        sensor_values(tables.ACCELEROMETER_TRUSTED.name, trusted_motion, "timestamp", "step_rows"),
+        sensor_values(tables.STEP_TRAINER_TRUSTED.name, trusted_steps, "sensorreadingtime", "motion_rows"),
+    ]
+    # A pair has one time column, the step reading's.
+    return _summarize(union_all(values)).where((F.col("table_name") != paired) | (F.col("column_name") != "timestamp"))
 
 
-def observe_zones(zones: WeightedZones) -> DataFrame:
-    """:func:`observe_columns` for the five zone tables.
+def _values(rows: DataFrame, columns: list[str], weights: Mapping[str, Column]) -> DataFrame:
+    """Each distinct value of each column as its ``size``, with its number of ``copies`` in each table.
 
-    The paired table is not built: a reading occurs in it once per reading of the other feed at its
-    instant, so its columns are observed on the two sensor tables with those weights.
+    ``weights`` says for each table name how often a row occurs there, null for never. Every column
+    also gets a row without copies, which keeps it in the report when its table is empty.
     """
-    paired = materialize(copies_per_instant(zones.steps, zones.motion).where("step_rows > 0 AND motion_rows > 0"))
-
-    def as_paired(readings: DataFrame, time: str, partners: str) -> DataFrame:
-        met = lookup(readings, paired.selectExpr(f"instant AS {time}", partners), time, salts=2)
-        return met.selectExpr(f"* EXCEPT (copies, {partners})", f"copies * {partners} AS copies")
-
-    return observe_columns(
-        [
-            (tables.CUSTOMER_TRUSTED.name, zones.trusted.selectExpr("*", "1L AS copies")),
-            (tables.ACCELEROMETER_TRUSTED.name, zones.motion),
-            (tables.CUSTOMER_CURATED.name, zones.curated.selectExpr("*", "1L AS copies")),
-            (tables.STEP_TRAINER_TRUSTED.name, zones.steps),
-            (tables.MACHINE_LEARNING_CURATED.name, as_paired(zones.steps, "sensorreadingtime", "motion_rows")),
-            (tables.MACHINE_LEARNING_CURATED.name, as_paired(zones.motion, "timestamp", "step_rows").drop("timestamp")),
-        ]
+    column_name = F.coalesce(*(F.when(F.grouping(column) == 0, column) for column in columns))
+    size = F.coalesce(*(_size(rows.schema[column]) for column in columns))
+    counted = (
+        rows.groupingSets([[column] for column in columns], *columns)
+        .agg(column_name.alias("_name"), F.array(*map(F.sum, weights.values())).alias("_copies"))
+        .select(
+            F.col("_name").alias("column_name"),
+            size.alias("size"),
+            F.explode(F.map_from_arrays(F.lit(list(weights)), "_copies")).alias("table_name", "copies"),
+        )
     )
+    listed = ({"table_name": name, "column_name": column, "copies": 0} for name in weights for column in columns)
+    every_column = literal_rows(rows.sparkSession, listed, "table_name string, column_name string, copies bigint")
+    return union_all([counted.where("copies IS NOT NULL"), every_column])
 
 
-def _cell(field: StructField, place: int) -> str:
-    """A column's place and its value in the one of three slots that holds it without loss."""
-    own = "string"
-    if isinstance(field.dataType, IntegralType):
-        own = "bigint"
-    elif isinstance(field.dataType, FractionalType):
-        own = "double"
-    slots = (f"{slot}({identifier(field.name) if slot == own else 'NULL'})" for slot in ("bigint", "double", "string"))
-    return f"{place}, {', '.join(slots)}"
+def _size(field: StructField) -> Column:
+    column = F.col(field.name)
+    return (column if isinstance(field.dataType, NumericType) else F.length(column)).cast("double")
+
+
+def _summarize(values: DataFrame) -> DataFrame:
+    finite_size = F.when(is_finite("size"), F.col("size"))
+    return values.groupBy("table_name", "column_name").agg(
+        F.sum("copies").alias("row_count"),
+        F.sum(F.when(F.isnull("size"), F.col("copies")).otherwise(0)).alias("null_count"),
+        F.count("size").alias("distinct_count"),
+        F.min(finite_size).alias("min_value"),
+        F.max(finite_size).alias("max_value"),
+    )

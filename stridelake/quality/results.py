@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stridelake.storage.lake import Lake, Table
 
@@ -16,17 +17,18 @@ CHECK_RESULTS = Table("dq_results", "quality/checks")
 RULE_RESULTS = Table("dq_rule_results", "quality/rules")
 ROW_RULE_RESULTS = Table("dq_row_rule_results", "quality/row_rules")
 COLUMN_OBSERVATIONS = Table("dq_column_observations", "quality/columns")
+LOAD_RESULTS = Table("dq_load_results", "quality/loads")
 
 
-def outcome_of(condition: str) -> str:
-    """SQL for the outcome of a rule that holds if ``condition`` is true."""
-    return f"IF({condition}, '{PASSED}', '{FAILED}')"
+def outcome_of(holds: Column) -> Column:
+    """``PASSED`` where a condition is true, and ``FAILED`` where it is false or null."""
+    return F.when(holds, PASSED).otherwise(FAILED)
 
 
 def publish(lake: Lake, table: Table, results: DataFrame) -> bool:
     """Append results with their ``published_at``. A failure is logged and gives False."""
     try:
-        lake.append(table, results.selectExpr("*", "current_timestamp() AS published_at"))
+        lake.append(table, results.withColumn("published_at", F.current_timestamp()))
     except Exception:
         log.exception("could not publish to %s", table.name)
         return False

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stridelake.functions.readings import AXES, SATURATION_G
-from stridelake.functions.text import identifier, literal
 from stridelake.operators.frames import literal_rows
 from stridelake.quality.results import FAILED, PASSED, ROW_RULE_RESULTS, outcome_of, publish
 from stridelake.storage.lake import Lake, Table
 
-# The name of each rule, and SQL that is true for a row that fails it.
+# The name of each rule, and a SQL condition that is true for a row that fails it.
 MOTION_RULES = {
     "user_present": "user IS NULL OR user = ''",
     "time_present": "timestamp IS NULL",
@@ -21,12 +20,13 @@ MOTION_RULES = {
     "not_saturated": " OR ".join(f"(NOT isnan({axis}) AND abs({axis}) >= {SATURATION_G})" for axis in AXES),
 }
 
+_RESULT_DDL = "table_name string, rule string, failed_rows bigint"
+
 
 def mark_rows(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Add ``failed_rules``, the names of the failed rules joined by commas, and the row's ``outcome``."""
-    names = ", ".join(f"IF({fails}, {literal(name)}, NULL)" for name, fails in rules.items())
-    marked = rows.selectExpr("*", f"concat_ws(',', {names}) AS failed_rules")
-    return marked.selectExpr("*", f"{outcome_of('length(failed_rules) = 0')} AS outcome")
+    failed_rules = F.concat_ws(",", *(F.when(F.expr(fails), name) for name, fails in rules.items()))
+    return rows.withColumn("failed_rules", failed_rules).withColumn("outcome", outcome_of(F.col("failed_rules") == ""))
 
 
 def separate_rows(lake: Lake, name: str, rows: DataFrame, rules: Mapping[str, str]) -> tuple[Table, Table]:
@@ -35,12 +35,11 @@ def separate_rows(lake: Lake, name: str, rows: DataFrame, rules: Mapping[str, st
     One pass writes both tables and counts the failures per rule, which are then published.
     """
     counted = Observation()
-    failures = [F.expr(f"count_if({fails}) AS {identifier(rule)}") for rule, fails in rules.items()]
+    failures = [F.count_if(F.expr(fails)).alias(rule) for rule, fails in rules.items()]
     marked = mark_rows(rows, rules).observe(counted, *failures)
     parts = {part: (f"{name}_{part.lower()}", marked.schema) for part in (PASSED, FAILED)}
-    passed, failed = lake.replace_parts(f"{name}/checked", marked.selectExpr("*", "outcome AS part"), parts)
+    passed, failed = lake.replace_parts(f"{name}/checked", marked.withColumn("part", F.col("outcome")), parts)
 
     results = [{"table_name": name, "rule": rule, "failed_rows": count} for rule, count in counted.get.items()]
-    ddl = "table_name string, rule string, failed_rows bigint"
-    publish(lake, ROW_RULE_RESULTS, literal_rows(lake.spark, results, ddl))
+    publish(lake, ROW_RULE_RESULTS, literal_rows(lake.spark, results, _RESULT_DDL))
     return passed, failed

@@ -9,13 +9,15 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
-from stridelake.functions.text import literal
-from stridelake.operators.frames import aggregate, literal_rows, stack
+from stridelake.operators.frames import literal_rows, union_all
 from stridelake.quality.results import outcome_of
 
 log = logging.getLogger(__name__)
@@ -25,12 +27,14 @@ Tables = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class Rule(ABC):
+    """A named condition that every row of a table should meet."""
+
     name: str
     table: str
 
     @abstractmethod
     def tally(self, tables: Tables) -> DataFrame:
-        """Groups that cover the table, each with its number of ``members`` and whether they are ``failing``."""
+        """Groups that cover the table, each with its ``count`` of rows and whether they are ``failing``."""
 
 
 @dataclass(frozen=True)
@@ -41,7 +45,7 @@ class Complete(Rule):
 
     def tally(self, tables: Tables) -> DataFrame:
         rows = tables[self.table]
-        return rows.select(rows[self.column].isNull().alias("failing")).selectExpr("1L AS members", "failing")
+        return rows.select(F.lit(1).alias("count"), rows[self.column].isNull().alias("failing"))
 
 
 @dataclass(frozen=True)
@@ -52,8 +56,8 @@ class Unique(Rule):
 
     def tally(self, tables: Tables) -> DataFrame:
         keys = {f"key_{place}": column for place, column in enumerate(self.columns)}
-        whole_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-        return _counted(tables[self.table], **keys).selectExpr("members", f"members > 1 AND {whole_key} AS failing")
+        repeated = reduce(and_, map(F.isnotnull, keys), F.col("count") > 1)
+        return _counted(tables[self.table], **keys).withColumn("failing", repeated)
 
 
 @dataclass(frozen=True)
@@ -65,8 +69,8 @@ class Determines(Rule):
 
     def tally(self, tables: Tables) -> DataFrame:
         pairs = _counted(tables[self.table], key=self.column, dependent=self.dependent)
-        keys = aggregate(pairs, ["key"], members="sum(members)", dependents="count(dependent)")
-        return keys.selectExpr("members", "key IS NOT NULL AND dependents > 1 AS failing")
+        ambiguous = F.isnotnull("key") & (F.count("dependent") > 1)
+        return pairs.groupBy("key").agg(F.sum("count").alias("count"), ambiguous.alias("failing"))
 
 
 @dataclass(frozen=True)
@@ -78,9 +82,9 @@ class FoundIn(Rule):
     other_column: str
 
     def tally(self, tables: Tables) -> DataFrame:
-        known = _counted(tables[self.other_table], key=self.other_column).selectExpr("key", "true AS known")
-        keys = _counted(tables[self.table], key=self.column).join(known, "key", "left")
-        return keys.selectExpr("members", "known IS NULL AS failing")
+        known = _counted(tables[self.other_table], key=self.other_column).withColumnRenamed("count", "matches")
+        keys = _counted(tables[self.table], key=self.column)
+        return keys.join(known, "key", "left").withColumn("failing", F.isnull("matches"))
 
 
 _CUSTOMERS, _MOTION, _STEPS = CUSTOMER.landing_table, ACCELEROMETER.landing_table, STEP_TRAINER.landing_table
@@ -102,16 +106,11 @@ def evaluate_rules(spark: SparkSession, tables: Tables, rules: Iterable[Rule] =
 
     A rule that names an unknown table or column fails with null counts, and the others still run.
     """
-    return stack(
-        _totals(spark, tables, rule).selectExpr(
-            f"{literal(rule.name)} AS rule",
-            f"{literal(rule.table)} AS table_name",
-            "checked_rows",
-            "failed_rows",
-            f"{outcome_of('failed_rows = 0')} AS outcome",
-        )
+    totals = union_all(
+        _totals(spark, tables, rule).select(F.lit(rule.name).alias("rule"), F.lit(rule.table).alias("table_name"), "*")
         for rule in rules
     )
+    return totals.withColumn("outcome", outcome_of(F.col("failed_rows") == 0))
 
 
 def _totals(spark: SparkSession, tables: Tables, rule: Rule) -> DataFrame:
@@ -120,12 +119,12 @@ def _totals(spark: SparkSession, tables: Tables, rule: Rule) -> DataFrame:
     except (KeyError, AnalysisException):
         log.exception("could not evaluate %s", rule.name)
         return literal_rows(spark, [{}], "checked_rows bigint, failed_rows bigint")
-    return groups.selectExpr(
-        "coalesce(sum(members), 0) AS checked_rows", "coalesce(sum(IF(failing, members, 0)), 0) AS failed_rows"
+    return groups.select(
+        F.zeroifnull(F.sum("count")).alias("checked_rows"),
+        F.zeroifnull(F.sum(F.when(F.col("failing"), F.col("count")))).alias("failed_rows"),
     )
 
 
 def _counted(rows: DataFrame, **keys: str) -> DataFrame:
-    """The number of ``members`` per value of some columns, which take the given names."""
-    renamed = rows.select(*(rows[column].alias(name) for name, column in keys.items()))
-    return aggregate(renamed, list(keys), members="count(*)")
+    """The ``count`` of rows per value of some columns, which take the given names."""
+    return rows.groupBy(*(rows[column].alias(name) for name, column in keys.items())).count()

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.feeds import STEP_TRAINER
-from stridelake.functions.clock import day_of
 from stridelake.operators.frames import use_all_cores
-from stridelake.operators.zones import trusted_customers, trusted_motion
-from stridelake.plans import tables
+from stridelake.operators.zones import trusted_customers
+from stridelake.plans import daily
 from stridelake.queries.deliveries import FORTNIGHTS
 from stridelake.sources.dataset import Dataset
 from stridelake.sources.parsing import parse_rows
@@ -18,7 +15,6 @@ from stridelake.storage.lake import Lake, Table
 
 CUSTOMER_SNAPSHOT = Table("customer_snapshot", "customer/snapshot")
 STEP_TRAINER_READINGS = Table("step_trainer_readings", "step_trainer/readings")
-ACCELEROMETER_TRUSTED_BY_DAY = replace(tables.ACCELEROMETER_TRUSTED, partition_keys=("day",))
 
 
 def catalog_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,11 +36,10 @@ def catalog_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trusted accelerometer zone with one folder per day, after its latest day was rewritten alone."""
-    data, lake, table = Dataset(spark, data_dir), Lake.fresh(spark), ACCELEROMETER_TRUSTED_BY_DAY
-    rows = trusted_motion(data.motion, trusted_customers(data.customers)).selectExpr("*", f"{day_of('timestamp')} AS day")
-    # Rebalancing gives each day few files, and still spreads a day that is too large for one task.
-    lake.replace(table, rows.hint("rebalance", "day"))
-    days = [int(day) for day in lake.partition_values(table)]
+    data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
+    motion, trusted = data.motion, trusted_customers(data.customers)
+    daily.write_days(lake, motion, trusted)
+    days = daily.stored_days(lake)
     if days:
-        lake.replace_partitions(table, rows.where(f"day = {max(days)}").hint("rebalance", "day"))
-    return lake.read(table)
+        daily.rewrite_day(lake, motion, trusted, days[-1])
+    return lake.read(daily.MOTION_BY_DAY)

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.operators import consent, ownership
+from stridelake.operators import consent
 from stridelake.plans import tables
 from stridelake.plans.purge import purge_withdrawn
-from stridelake.queries.zones import rebuilt_lake
+from stridelake.queries.lakes import built_from_tables
 from stridelake.sources.dataset import Dataset
-from stridelake.storage.lake import Lake
+from stridelake.storage.lake import Table
 
 
 def consent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of each customer's periods with and without consent to research."""
-    periods = consent.consent_periods(Dataset(spark, data_dir).customers)
-    return Lake.fresh(spark).replace(tables.CONSENT_HISTORY, periods)
+    return _companion_table(spark, data_dir, tables.CONSENT_HISTORY)
 
 
 def consent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,32 +31,28 @@ def consent_in_force_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def consent_withdrawal_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the zones, purge the customers who have withdrawn consent, and report the rows each table lost."""
     data = Dataset(spark, data_dir)
-    return purge_withdrawn(rebuilt_lake(data), data.tables())
+    return purge_withdrawn(built_from_tables(data), data.customers)
 
 
 def accelerometer_after_consent(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trusted accelerometer table without the readings taken before their user first consented."""
-    data = Dataset(spark, data_dir)
-    readings = consent.motion_since_consent(data.motion, data.customers)
-    return Lake.fresh(spark).replace(tables.ACCELEROMETER_AFTER_CONSENT, readings)
+    return _companion_table(spark, data_dir, tables.ACCELEROMETER_AFTER_CONSENT)
 
 
 def step_trainer_trusted_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trusted step table whose readings are not multiplied by shared serials or customer versions."""
-    data = Dataset(spark, data_dir)
-    readings = ownership.steps_of_curated_serials(data.steps, data.motion, data.customers)
-    return Lake.fresh(spark).replace(tables.STEP_TRAINER_TRUSTED_ONCE, readings)
+    return _companion_table(spark, data_dir, tables.STEP_TRAINER_TRUSTED_ONCE)
 
 
 def machine_learning_same_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """A paired table that matches on owner as well as time, and so never mixes strangers."""
-    data = Dataset(spark, data_dir)
-    pairs = ownership.pairs_of_one_owner(data.steps, data.motion, data.customers)
-    return Lake.fresh(spark).replace(tables.MACHINE_LEARNING_SAME_OWNER, pairs)
+    return _companion_table(spark, data_dir, tables.MACHINE_LEARNING_SAME_OWNER)
 
 
 def machine_learning_nearest_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """A paired table that takes the owner's nearest reading, and so keeps trainers whose clocks are off."""
-    data = Dataset(spark, data_dir)
-    pairs = ownership.pairs_nearest_in_time(data.steps, data.motion, data.customers)
-    return Lake.fresh(spark).replace(tables.MACHINE_LEARNING_NEAREST_TIME, pairs)
+    return _companion_table(spark, data_dir, tables.MACHINE_LEARNING_NEAREST_TIME)
+
+
+def _companion_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    return built_from_tables(Dataset(spark, data_dir), table).read(table)

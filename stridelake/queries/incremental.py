@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, FEEDS
 from stridelake.operators.frames import use_all_cores
 from stridelake.plans import tables
-from stridelake.plans.upserts import ACCELEROMETER_LATEST, CUSTOMER_LATEST, upsert_customers, upsert_motion
+from stridelake.plans.upserts import LatestCustomers, LatestMotion, upsert_customers, upsert_motion
 from stridelake.queries.deliveries import FORTNIGHTS, deliver, watch_landing
 from stridelake.sources.dataset import Dataset
 from stridelake.storage.lake import Lake
@@ -50,7 +50,7 @@ def customer_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, lake = Dataset(spark, data_dir).archive(CUSTOMER), Lake.fresh(spark)
     for run_no, fortnight in enumerate(FORTNIGHTS, 1):
         upsert_customers(lake, run_no, archive.where(fortnight))
-    return lake.read(CUSTOMER_LATEST.table)
+    return lake.read(LatestCustomers.table)
 
 
 def accelerometer_resend_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +58,4 @@ def accelerometer_resend_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, lake = Dataset(spark, data_dir).archive(ACCELEROMETER), Lake.fresh(spark)
     for run_no, fortnight in enumerate(FORTNIGHTS, 1):
         upsert_motion(lake, run_no, use_all_cores(archive.where(fortnight)))
-    return lake.read(ACCELEROMETER_LATEST.table)
+    return lake.read(LatestMotion.table)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.analytics.deliveries import discover_keys, rows_per_folder
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, FEEDS, STEP_TRAINER, Feed
-from stridelake.operators.frames import stack, use_all_cores
+from stridelake.operators.frames import union_all, use_all_cores
 from stridelake.plans.ingest import declare_landing, load_feed, quarantine_lines
 from stridelake.queries.deliveries import deliver
 from stridelake.session import side_by_side
@@ -52,14 +52,14 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broken or misfitting line of the three feeds with its origin and reason, for repair and replay."""
     data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
     sweeps = [partial(quarantine_lines, lake, feed, use_all_cores(data.archive(feed))) for feed in FEEDS]
-    quarantined = stack(map(lake.read, side_by_side(spark, *sweeps)))
-    return quarantined.selectExpr("feed", "file_path", "line_no", "reason", "misfit_columns", "json_line")
+    quarantined = union_all(map(lake.read, side_by_side(spark, *sweeps)))
+    return quarantined.select("feed", "file_path", "line_no", "reason", "misfit_columns", "json_line")
 
 
 def landing_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key spelling and value type in the three feeds, and when each first appeared."""
     data = Dataset(spark, data_dir)
-    return stack(discover_keys(use_all_cores(data.archive(feed)), feed) for feed in FEEDS)
+    return union_all(discover_keys(use_all_cores(data.archive(feed)), feed) for feed in FEEDS)
 
 
 def landing_multi_folder_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def landing_multi_folder_read(spark: SparkSession, data_dir: str) -> DataFrame:
     root = Lake.fresh(spark).path(ACCELEROMETER.landing_folder)
     folders = replay_by_folder(archive, root) or [root]
     delivered = rows_per_folder(read_lines(spark, folders), ACCELEROMETER, "user")
-    return delivered.selectExpr(f"{original_folder('folder')} AS folder", "* EXCEPT (folder)")
+    return delivered.withColumn("folder", original_folder("folder"))
 
 
 def _loaded(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.models import anomalies, calibration, distance, postures, steps
 from stridelake.models.examples import Examples
-from stridelake.operators.zones import WeightedZones
 from stridelake.sources.dataset import Dataset
 from stridelake.storage.lake import Lake
 
@@ -16,7 +15,7 @@ HELD_OUT_FROM = 1_711_324_800_000
 
 def distance_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out examples with the distance that a model of the phone's motion predicts for them."""
-    return distance.train_and_test(Lake.fresh(spark), _examples(spark, data_dir), HELD_OUT_FROM)
+    return distance.train_and_test(Lake.fresh(spark), _examples(spark, data_dir).stored(), HELD_OUT_FROM)
 
 
 def distance_model_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +26,7 @@ def distance_model_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def step_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trusted readings of the held-out week, paired or not, with the probability that each is a step."""
     lake = Lake.fresh(spark)
-    steps.train_and_score(lake, _examples(spark, data_dir), HELD_OUT_FROM)
+    steps.train_and_score(lake, _examples(spark, data_dir).stored(), HELD_OUT_FROM)
     return lake.read(steps.STEP_SCORES)
 
 
@@ -46,4 +45,4 @@ def motion_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _examples(spark: SparkSession, data_dir: str) -> Examples:
     data = Dataset(spark, data_dir)
-    return Examples.from_zones(WeightedZones.from_landing(data.customers, data.motion, data.steps))
+    return Examples.from_landing(data.customers, data.motion, data.steps)

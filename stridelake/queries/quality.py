@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.feeds import ACCELEROMETER
-from stridelake.operators.frames import stack
-from stridelake.operators.zones import WeightedZones
 from stridelake.quality.profile import observe_zones
 from stridelake.quality.results import CHECK_RESULTS, COLUMN_OBSERVATIONS, RULE_RESULTS, publish
 from stridelake.quality.row_rules import MOTION_RULES, separate_rows
 from stridelake.quality.rules import LANDING_RULES, evaluate_rules
-from stridelake.queries.zones import rebuilt_lake
+from stridelake.queries.lakes import built_from_tables
 from stridelake.sources.dataset import Dataset
 from stridelake.storage.lake import Lake
 from stridelake.storage.workspace import materialize
@@ -19,14 +17,14 @@ from stridelake.storage.workspace import materialize
 
 def dq_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes that the five jobs publish during a rebuild, each under its context name."""
-    published = rebuilt_lake(Dataset(spark, data_dir)).read(CHECK_RESULTS)
-    return published.selectExpr("context", "rule", "actual", "outcome", "row_count")
+    published = built_from_tables(Dataset(spark, data_dir)).read(CHECK_RESULTS)
+    return published.select("context", "rule", "actual", "outcome", "row_count")
 
 
 def dq_column_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the nulls, distinct values and range of every column of the five zone tables."""
     data = Dataset(spark, data_dir)
-    observations = materialize(observe_zones(WeightedZones.from_landing(data.customers, data.motion, data.steps)))
+    observations = materialize(observe_zones(data.customers, data.motion, data.steps))
     publish(Lake.fresh(spark), COLUMN_OBSERVATIONS, observations)
     return observations
 
@@ -42,4 +40,5 @@ def dq_ruleset_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_row_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accelerometer reading with the rules it fails, from the tables of passed and of failed rows."""
     lake = Lake.fresh(spark)
-    return stack(map(lake.read, separate_rows(lake, ACCELEROMETER.name, Dataset(spark, data_dir).motion, MOTION_RULES)))
+    passed, failed = separate_rows(lake, ACCELEROMETER.name, Dataset(spark, data_dir).motion, MOTION_RULES)
+    return lake.read(passed).union(lake.read(failed))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.analytics import audits, devices, estimates, trainers
 from stridelake.functions.readings import AXES
-from stridelake.operators.frames import stack
-from stridelake.operators.zones import WeightedZones
+from stridelake.operators.frames import union_all
 from stridelake.sources.dataset import Dataset
 
 
@@ -26,7 +25,7 @@ def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_pairing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the readings that matching on time leaves unpaired and the pairs that mix strangers."""
     data = Dataset(spark, data_dir)
-    return audits.pairing_per_day(WeightedZones.from_landing(data.customers, data.motion, data.steps))
+    return audits.pairing_per_day(data.customers, data.motion, data.steps)
 
 
 def shared_serial_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,10 +91,10 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     motion, steps = data.motion, data.steps
     join_keys = [(motion, "user"), (motion, "timestamp"), (steps, "serialnumber"), (steps, "sensorreadingtime")]
-    return stack(estimates.hot_keys(readings, column) for readings, column in join_keys)
+    return union_all(estimates.hot_keys(readings, column) for readings, column in join_keys)
 
 
 def approx_pairing_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size that the paired table would have, found without building it."""
     data = Dataset(spark, data_dir)
-    return estimates.pairing_size(WeightedZones.from_landing(data.customers, data.motion, data.steps))
+    return estimates.pairing_size(data.customers, data.motion, data.steps)

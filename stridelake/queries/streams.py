@@ -23,7 +23,8 @@ def stream_accelerometer_trusted(spark: SparkSession, data_dir: str) -> DataFram
 def stream_customer_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated customers, each row promoted as soon as both it and a first reading have arrived."""
     data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
-    zones.stream_curated_customers(lake, data.table_stream(CUSTOMER), data.table_stream(ACCELEROMETER)).awaitTermination()
+    customers, motion = data.table_stream(CUSTOMER), data.table_stream(ACCELEROMETER)
+    zones.stream_curated_customers(lake, customers, motion).awaitTermination()
     return lake.read(tables.CUSTOMER_CURATED)
 
 
@@ -41,7 +42,7 @@ def stream_step_trainer_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of step readings without redeliveries."""
     lake = Lake.fresh(spark)
     zones.stream_distinct_steps(lake, Dataset(spark, data_dir).table_stream(STEP_TRAINER)).awaitTermination()
-    return lake.read(zones.STEP_TRAINER_DISTINCT).selectExpr(*STEP_TRAINER.columns)
+    return lake.read(zones.STEP_TRAINER_DISTINCT).select(STEP_TRAINER.columns)
 
 
 def stream_motion_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +50,14 @@ def stream_motion_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
     trusted = trusted_customers(data.customers)
     summaries.stream_motion_intensity(lake, data.table_stream(ACCELEROMETER), trusted).awaitTermination()
-    return lake.read(summaries.MOTION_WINDOWS.table)
+    return lake.read(summaries.MotionWindows.table)
 
 
 def stream_trainer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trainer's exercise sessions, separated by a minute of silence."""
     lake = Lake.fresh(spark)
     summaries.stream_sessions(lake, Dataset(spark, data_dir).table_stream(STEP_TRAINER)).awaitTermination()
-    return lake.read(summaries.TRAINER_SESSIONS.table)
+    return lake.read(summaries.TrainerSessions.table)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +65,4 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
     lines = {feed: data.archive_stream(feed) for feed in (ACCELEROMETER, STEP_TRAINER)}
     summaries.stream_health(lake, lines).awaitTermination()
-    return lake.read(summaries.FEED_HEALTH.table)
+    return lake.read(summaries.FeedHealth.table)

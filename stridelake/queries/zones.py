@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stridelake.operators.frames import stack
+from stridelake.operators.frames import union_all
 from stridelake.operators.views import run_sql
 from stridelake.operators.zones import trusted_customers
 from stridelake.plans import tables
-from stridelake.plans.jobs import feeds_of, jobs_up_to
-from stridelake.plans.run import Attempt, last_commit, run_jobs, zone_report
-from stridelake.queries.deliveries import read_delivery
+from stridelake.plans.jobs import jobs_up_to
+from stridelake.plans.run import Attempt, run_jobs, zone_report
+from stridelake.queries.lakes import built_from_files, built_from_tables
 from stridelake.sources.dataset import Dataset
 from stridelake.storage.lake import Lake, Table
 
@@ -24,37 +25,37 @@ PAIRS_PER_SERIAL = """
 
 def customer_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer rows that consent to research, from JSON files to the trusted zone."""
-    return _built_from_files(spark, data_dir, tables.CUSTOMER_TRUSTED).read(tables.CUSTOMER_TRUSTED)
+    return _zone_table(spark, data_dir, tables.CUSTOMER_TRUSTED)
 
 
 def accelerometer_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accelerometer reading once per trusted row of its user, from JSON files to the trusted zone."""
-    return _built_from_files(spark, data_dir, tables.ACCELEROMETER_TRUSTED).read(tables.ACCELEROMETER_TRUSTED)
+    return _zone_table(spark, data_dir, tables.ACCELEROMETER_TRUSTED)
 
 
 def customer_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct trusted rows of the customers who have sent accelerometer readings."""
-    return _built_from_files(spark, data_dir, tables.CUSTOMER_CURATED).read(tables.CUSTOMER_CURATED)
+    return _zone_table(spark, data_dir, tables.CUSTOMER_CURATED)
 
 
 def step_trainer_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each step reading once per curated row with its serial, from JSON files to the trusted zone."""
-    return _built_from_files(spark, data_dir, tables.STEP_TRAINER_TRUSTED).read(tables.STEP_TRAINER_TRUSTED)
+    return _zone_table(spark, data_dir, tables.STEP_TRAINER_TRUSTED)
 
 
 def machine_learning_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trusted step and accelerometer readings paired by time, from JSON files to the curated zone."""
-    return _built_from_files(spark, data_dir, tables.MACHINE_LEARNING_CURATED).read(tables.MACHINE_LEARNING_CURATED)
+    return _zone_table(spark, data_dir, tables.MACHINE_LEARNING_CURATED)
 
 
 def lake_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all five jobs from JSON files, and report the rows and columns of each table written."""
-    return zone_report(_built_from_files(spark, data_dir, tables.MACHINE_LEARNING_CURATED))
+    return zone_report(built_from_files(Dataset(spark, data_dir))).drop("committed_by")
 
 
 def lake_rebuild_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all five jobs from the declared landing tables, and return the paired table."""
-    return rebuilt_lake(Dataset(spark, data_dir)).read(tables.MACHINE_LEARNING_CURATED)
+    return built_from_tables(Dataset(spark, data_dir)).read(tables.MACHINE_LEARNING_CURATED)
 
 
 def lake_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,35 +69,18 @@ def lake_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         first.run(finished)
         first.stage(stopped)
     run_jobs(lake, landing, "recovery_drill", run_id=first.run_id)
-    return stack(
-        zone_report(lake, [table]).selectExpr(
-            "table_name", f"{last_commit(lake, table).attempt} AS committed_by", "row_count", "distinct_rows"
-        )
-        for table in tables.ZONE_TABLES
-    )
+    return zone_report(lake).drop("job_no", "column_count")
 
 
 def named_view_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One SQL text, counting reading-customer pairs per serial, with a view bound to all and then to trusted customers."""
+    """One SQL text that counts reading-customer pairs per serial, run on all and then on the trusted customers."""
     data = Dataset(spark, data_dir)
-    bindings = {"all": data.customers, "trusted": trusted_customers(data.customers)}
-    return stack(
-        run_sql(spark, PAIRS_PER_SERIAL, {"trainer_data": data.steps, "customer_data": customers}).selectExpr(
-            f"'{binding}' AS binding", "*"
-        )
-        for binding, customers in bindings.items()
-    )
-
-
-def rebuilt_lake(data: Dataset) -> Lake:
-    """A fresh lake with the five zone tables, built from the landing tables."""
-    lake = Lake.fresh(data.spark)
-    run_jobs(lake, data.tables(), "rebuild")
-    return lake
-
-
-def _built_from_files(spark: SparkSession, data_dir: str, table: Table) -> Lake:
-    """A fresh lake with a zone table and all that it depends on, built from JSON landing files."""
-    lake, jobs = Lake.fresh(spark), jobs_up_to(table)
-    run_jobs(lake, read_delivery(Dataset(spark, data_dir), lake, feeds_of(jobs)), table.name, jobs)
-    return lake
+    results = {
+        binding: run_sql(spark, PAIRS_PER_SERIAL, {"trainer_data": data.steps, "customer_data": customers})
+        for binding, customers in (("all", data.customers), ("trusted", trusted_customers(data.customers)))
+    }
+    return union_all(counts.select(F.lit(binding).alias("binding"), "*") for binding, counts in results.items())
+
+
+def _zone_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    return built_from_files(Dataset(spark, data_dir), table).read(table)

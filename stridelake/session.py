@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# No result depends on these settings: the library runs in any session.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -18,6 +19,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Partitioned writes keep a few files open instead of sorting their input first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Every batch of a stream runs the same plans, so their generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

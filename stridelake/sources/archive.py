@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from stridelake.operators.frames import aggregate
-from stridelake.sources.folders import folder_of, read_lines, unescape_path
+from stridelake.functions.text import folder_of, unescape_path
+from stridelake.sources.folders import read_lines
 from stridelake.storage.files import Folder
 
 ARCHIVE_DDL = "file_path string, line_no bigint, landed_at timestamp, json_line string"
@@ -21,30 +22,30 @@ def archive_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """Landing files in the archive's form. Lines are numbered split by split, however large a file is."""
     lines = read_lines(spark, folders)
     split = ["file_path", "split_start"]
-    earlier = aggregate(lines, split, lines="count(*)").selectExpr(
-        *split, "sum(lines) OVER (PARTITION BY file_path ORDER BY split_start) - lines AS earlier_lines"
-    )
-    line_no = "earlier_lines + row_number() OVER (PARTITION BY file_path, split_start ORDER BY place)"
+    splits_so_far = Window.partitionBy("file_path").orderBy("split_start")
+    splits = lines.groupBy(split).count().withColumn("earlier", F.sum("count").over(splits_so_far) - F.col("count"))
+    line_no = F.col("earlier") + F.row_number().over(Window.partitionBy(split).orderBy("place"))
     return (
-        lines.selectExpr("*", "monotonically_increasing_id() AS place")
-        .join(earlier, split)
-        .selectExpr("file_path", f"{line_no} AS line_no", "landed_at", "json_line")
+        lines.withColumn("place", F.monotonically_increasing_id())
+        .join(splits, split)
+        .select("file_path", line_no.alias("line_no"), "landed_at", "json_line")
     )
 
 
 def replay(lines: DataFrame, folder: str) -> None:
     """Deliver archived lines to a landing folder as new files."""
-    lines.selectExpr("json_line").write.mode("append").text(folder)
+    lines.select("json_line").write.mode("append").text(folder)
 
 
 def replay_by_folder(lines: DataFrame, root: str) -> list[str]:
     """Deliver archived lines to one landing folder for each folder they came from, and list those."""
-    origins = lines.selectExpr(f"concat({folder_of('file_path')}, '/') AS origin", "json_line")
+    # The slash keeps an empty folder name from being written as null.
+    origins = lines.select(F.concat(folder_of("file_path"), F.lit("/")).alias("origin"), "json_line")
     origins.write.mode("append").partitionBy("origin").text(root)
-    return [f"{root}/{name}" for name in Folder(lines.sparkSession, root).names() if name.startswith("origin=")]
+    return [f"{root}/{name}" for name in Folder(lines.sparkSession, root).names("origin=*")]
 
 
-def original_folder(folder_uri: str) -> str:
-    """SQL for the archive's name of a folder that :func:`replay_by_folder` made."""
-    escaped_twice = f"substring_index({folder_uri}, '/origin=', -1)"
+def original_folder(folder_uri: str) -> Column:
+    """The archive's name of a folder that :func:`replay_by_folder` made."""
+    escaped_twice = F.substring_index(folder_uri, "/origin=", -1)
     return folder_of(unescape_path(unescape_path(escaped_twice)))

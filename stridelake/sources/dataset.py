@@ -1,13 +1,15 @@
-"""A data folder: the three feeds as Parquet, each as a landing table and as a line archive."""
+"""A data folder: a Parquet snapshot of the three feeds, each as a landing table and as a line archive."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, FEEDS, STEP_TRAINER, Feed
-from stridelake.sources.archive import ARCHIVE_DDL
+from stridelake.sources.archive import ARCHIVE_DDL, archive_lines
+from stridelake.sources.parsing import parse_rows
 
 
 @dataclass(frozen=True)
@@ -30,20 +32,33 @@ class Dataset:
         return self.table(STEP_TRAINER)
 
     def table(self, feed: Feed) -> DataFrame:
-        return self.spark.read.schema(feed.ddl).parquet(f"{self.folder}/{feed.landing_table}.parquet")
+        return self.spark.read.schema(feed.ddl).parquet(f"{self.folder}/{_table_name(feed)}")
 
     def tables(self) -> dict[Feed, DataFrame]:
         return {feed: self.table(feed) for feed in FEEDS}
 
     def archive(self, feed: Feed) -> DataFrame:
-        return self.spark.read.schema(ARCHIVE_DDL).parquet(f"{self.folder}/{feed.name}_json.parquet")
+        return self.spark.read.schema(ARCHIVE_DDL).parquet(f"{self.folder}/{_archive_name(feed)}")
 
     def table_stream(self, feed: Feed) -> DataFrame:
-        return self._stream(f"{feed.landing_table}.parquet", feed.ddl)
+        return self._stream(_table_name(feed), feed.ddl)
 
     def archive_stream(self, feed: Feed) -> DataFrame:
-        return self._stream(f"{feed.name}_json.parquet", ARCHIVE_DDL)
+        return self._stream(_archive_name(feed), ARCHIVE_DDL)
+
+    def snapshot(self, feed: Feed, landing_folders: Sequence[str]) -> None:
+        """Write both forms of a feed from its landing folders. Fails if the data folder has them already."""
+        archive_lines(self.spark, landing_folders).write.parquet(f"{self.folder}/{_archive_name(feed)}")
+        parse_rows(self.archive(feed), feed).write.parquet(f"{self.folder}/{_table_name(feed)}")
 
     def _stream(self, name: str, ddl: str) -> DataFrame:
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
         return self.spark.readStream.schema(ddl).parquet(f"{self.folder}/{{{name}}}")
+
+
+def _table_name(feed: Feed) -> str:
+    return f"{feed.landing_table}.parquet"
+
+
+def _archive_name(feed: Feed) -> str:
+    return f"{feed.name}_json.parquet"

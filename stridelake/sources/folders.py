@@ -7,23 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.feeds import Feed
-from stridelake.operators.frames import stack
+from stridelake.operators.frames import union_all
 from stridelake.sources.parsing import parse_rows
 
 # A carriage return is white space to JSON, so only a line feed ends a line.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
-def unescape_path(path: str) -> str:
-    """SQL that resolves percent escapes and, unlike in a web form, leaves plus signs alone."""
-    return f"url_decode(replace({path}, '+', '%2B'))"
-
-
-def folder_of(file_path: str) -> str:
-    """SQL for a path up to its last slash; empty text if it has none."""
-    return f"left({file_path}, length({file_path}) - length(substring_index({file_path}, '/', -1)) - 1)"
-
-
 def read_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """Every ``json_line`` below the folders, with its file's URI, arrival time and split."""
     text = spark.read.options(**TEXT_OPTIONS).text(list(dict.fromkeys(folders)))
@@ -40,16 +30,22 @@ def read_feed(spark: SparkSession, feed: Feed, folders: Sequence[str]) -> DataFr
     return parse_rows(read_lines(spark, folders), feed)
 
 
-def stream_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """A stream of the ``json_line`` and ``landed_at`` of files as they appear below the folders."""
+def stream_lines(spark: SparkSession, folders: Sequence[str], batch_bytes: int | None = None) -> DataFrame:
+    """A stream of the ``json_line`` and ``landed_at`` of files as they appear below the folders.
+
+    A batch takes all new files, or about ``batch_bytes`` per folder so that a large backlog is
+    committed piece by piece.
+    """
     # By default Spark passes over a new file that is a week older than the newest it has seen.
     reader = spark.readStream.options(**TEXT_OPTIONS, maxFileAge="36500d")
-    return stack(
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return union_all(
         reader.text(folder).selectExpr("_metadata.file_modification_time AS landed_at", "value AS json_line")
         for folder in dict.fromkeys(folders)
     )
 
 
-def stream_feed(spark: SparkSession, feed: Feed, folders: Sequence[str]) -> DataFrame:
+def stream_feed(spark: SparkSession, feed: Feed, folders: Sequence[str], batch_bytes: int | None = None) -> DataFrame:
     """A stream of the rows of a feed. A checkpoint stays tied to its list of folders."""
-    return parse_rows(stream_lines(spark, folders), feed)
+    return parse_rows(stream_lines(spark, folders, batch_bytes), feed)

@@ -4,6 +4,8 @@ A line gives a row if it is exactly one JSON object. Keys match columns in any c
 repeated keys counts, and undeclared keys are ignored. A string column takes any value. A numeric
 column takes only a number that fits its type; anything else is a misfit, which makes that column
 null and keeps the row. Blank lines are skipped, and all other lines are broken.
+
+The steps are lists of SQL expressions, so that a DataFrame and a stored view parse alike.
 """
 
 from __future__ import annotations
@@ -13,64 +15,76 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stridelake.feeds import Feed
-from stridelake.functions import json_text
-from stridelake.functions.text import identifier
+from stridelake.functions import json_plain, json_text
+from stridelake.functions.quoting import identifier
+
+BROKEN, MISFIT = "broken", "misfit"
 
 
 def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Every row of ``lines`` with the declared columns of its ``json_line`` and a verdict.
 
-    ``is_row`` tells whether the line gives a row. ``reason`` is 'broken', 'misfit' or null, and
+    ``is_row`` tells whether the line gives a row. ``reason`` is ``BROKEN``, ``MISFIT`` or null, and
     ``misfit_columns`` lists the misfits in declared order.
     """
-    return _apply(lines, _row_steps(feed, lines.columns))
+    carried = [identifier(name) for name in lines.columns]
+    misfits = ", ".join(f"IF({name}_token IS NOT NULL AND {name} IS NULL, '{name}', NULL)" for name in feed.columns)
+    reason = f"""CASE WHEN misfits != '' THEN '{MISFIT}'
+                      WHEN NOT is_row AND {json_text.has_content("json_line")} THEN '{BROKEN}' END"""
+    return (
+        _apply(lines, _row_steps(feed, carried))
+        .selectExpr("*", f"concat_ws(',', {misfits}) AS misfits")
+        .selectExpr(*carried, *feed.columns, "is_row", f"{reason} AS reason", "nullif(misfits, '') AS misfit_columns")
+    )
 
 
 def parse_rows(lines: DataFrame, feed: Feed, *keep: str) -> DataFrame:
     """The rows that ``lines`` give: the declared columns, then the columns of ``lines`` to keep."""
-    return judge_lines(lines, feed).where("is_row").selectExpr(*feed.columns, *keep)
-
-
-def parse_members(lines: DataFrame, *keep: str) -> DataFrame:
-    """The keys and tokens of each line as a map ``members``, null unless the line is one object."""
-    return _apply(lines, _member_steps(keep))
+    return _apply(lines, _row_steps(feed, keep)).where("is_row").select(*feed.columns, *keep)
 
 
 def parse_rows_sql(lines_table: str, feed: Feed) -> str:
     """:func:`parse_rows` over a catalog table as SQL text, for use in a stored view."""
     text = f"SELECT json_line FROM {lines_table}"
-    for step in _row_steps(feed, ["json_line"]):
+    for step in _row_steps(feed, carried=()):
         text = f"SELECT {', '.join(step)} FROM ({text})"
     return f"SELECT {', '.join(feed.columns)} FROM ({text}) WHERE is_row"
 
 
+def parse_members(lines: DataFrame, *keep: str) -> DataFrame:
+    """The keys and tokens of each line as a map ``members``, null unless the line is one object."""
+    parsed = lines.selectExpr(*keep, f"{json_text.parse_with_end_mark('json_line')} AS parsed")
+    return parsed.selectExpr(*keep, f"{json_text.sole_object('parsed')} AS members")
+
+
 def _apply(lines: DataFrame, steps: list[list[str]]) -> DataFrame:
     for step in steps:
         lines = lines.selectExpr(*step)
     return lines
 
 
-def _member_steps(carried: Sequence[str]) -> list[list[str]]:
-    return [
-        [*carried, f"{json_text.parse_with_end_mark('json_line')} AS parsed"],
-        [*carried, f"{json_text.sole_object('parsed')} AS members"],
-    ]
-
+def _row_steps(feed: Feed, carried: Sequence[str]) -> list[list[str]]:
+    """The successive select lists that lead from ``json_line`` to ``is_row`` and the typed columns.
 
-def _row_steps(feed: Feed, line_columns: Sequence[str]) -> list[list[str]]:
-    """The successive select lists that lead from ``json_line`` to typed columns and a verdict."""
-    carried = [identifier(name) for name in line_columns]
+    A line ends up with either a ``plain`` capture or a ``<column>_token`` for each column it has.
+    """
+    is_plain = json_plain.is_plain("captured")
     tokens = ", ".join(f"{json_text.token_of(name, 'keys', 'tokens')} AS {name}_token" for name in feed.columns)
-    values = [f"{json_text.typed_value(f'{name}_token', sql_type)} AS {name}" for name, sql_type in feed.fields]
-    misfits = ", ".join(f"IF({name}_token IS NOT NULL AND {name} IS NULL, '{name}', NULL)" for name in feed.columns)
-    reason = f"""CASE WHEN misfits != '' THEN 'misfit'
-                      WHEN NOT is_row AND NOT ({json_text.is_blank('json_line')}) THEN 'broken' END"""
+    values = [
+        f"coalesce({json_plain.typed_value('plain', place, sql_type)},"
+        f" {json_text.typed_value(f'{name}_token', sql_type)}) AS {name}"
+        for place, (name, sql_type) in enumerate(feed.fields, 1)
+    ]
     return [
-        *_member_steps(carried),
-        [*carried, f"{json_text.keys_last_first('members')} AS keys", "map_values(members) AS tokens"],
+        ["*", f"{json_plain.capture('json_line', feed.fields)} AS captured"],
+        [
+            *carried,
+            f"IF({is_plain}, captured, NULL) AS plain",
+            f"IF({is_plain}, NULL, {json_text.parse_with_end_mark('json_line')}) AS parsed",
+        ],
+        [*carried, "plain", f"{json_text.sole_object('parsed')} AS members"],
+        [*carried, "plain", f"{json_text.keys_last_first('members')} AS keys", "map_values(members) AS tokens"],
         # Filters cannot be pushed through a generator; below it, each would parse the line again.
-        [*carried, f"inline(array(struct(tokens IS NOT NULL AS is_row, {tokens})))"],
+        [*carried, f"inline(array(struct(plain IS NOT NULL OR tokens IS NOT NULL AS is_row, plain, {tokens})))"],
         ["*", *values],
-        ["*", f"concat_ws(',', {misfits}) AS misfits"],
-        [*carried, *feed.columns, "is_row", f"{reason} AS reason", "nullif(misfits, '') AS misfit_columns"],
     ]

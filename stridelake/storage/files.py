@@ -1,8 +1,9 @@
-"""Small JSON records kept beside the data, on any file system that Spark can write to."""
+"""Folder listings and small JSON records kept beside the data, on any file system that Spark can write to."""
 
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from typing import Any
 from uuid import uuid4
 
@@ -10,7 +11,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, which need not exist yet."""
+    """A folder, which need not exist yet. Patterns are globs relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -25,15 +26,14 @@ class Folder:
         if not self._files.exists(self._path):
             self._files.mkdirs(self._path)
 
-    def holds(self, pattern: str) -> bool:
-        """Whether the name of anything directly inside matches a glob pattern."""
-        return bool(self._files.globStatus(self._new_path(self._path, pattern)))
+    def count(self, pattern: str) -> int:
+        """The number of files and folders that match."""
+        return len(self._matches(pattern))
 
-    def names(self) -> list[str]:
-        """The sorted names of the files and folders directly inside."""
-        if not self._files.exists(self._path):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+    def names(self, pattern: str) -> list[str]:
+        """The sorted relative paths of the files and folders that match."""
+        depth = pattern.count("/") + 1
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in self._matches(pattern))
 
     def read_record(self, name: str) -> dict[str, Any] | None:
         """The record of that name, or None if there is none."""
@@ -57,3 +57,6 @@ class Folder:
             stream.close()
         if self._files.exists(path) or not self._files.rename(draft, path):
             raise FileExistsError(f"{path.toString()} was written by another run")
+
+    def _matches(self, pattern: str) -> Sequence[Any]:
+        return self._files.globStatus(self._new_path(self._path, pattern)) or []

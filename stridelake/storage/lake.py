@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
 from uuid import uuid4
@@ -10,12 +10,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from stridelake.functions.text import identifier, literal
+from stridelake.functions.quoting import identifier, literal
 from stridelake.storage.files import Folder
 from stridelake.storage.workspace import new_folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The value of each partition key as its folder name gives it; None stands for null.
+Partition = dict[str, str | None]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -56,6 +59,8 @@ class Lake:
     def folder(self, folder: str) -> Folder:
         return Folder(self.spark, self.path(folder))
 
+    # The catalog
+
     def full_name(self, table: Table) -> str:
         return f"{identifier(self.database)}.{identifier(table.name)}"
 
@@ -69,16 +74,72 @@ class Lake:
         """Make this session notice files that were added behind its back."""
         self.spark.catalog.refreshTable(self.full_name(table))
 
-    def partition_values(self, table: Table) -> list[str]:
-        """The non-null values of a table's first partition key, from the names of its folders."""
-        values = [name.partition("=")[2] for name in self.folder(table.folder).names() if "=" in name]
-        return [unquote(value) for value in values if value != _NULL_PARTITION]
+    def partitions(self, table: Table, **fixed: object) -> list[Partition]:
+        """The partitions in a table's folder, or those of them with the given values."""
+        pattern = "/".join(f"{key}={fixed.get(key, '*')}" for key in table.partition_keys)
+        return [_partition_at(path) for path in self.folder(table.folder).names(pattern)]
+
+    def register(self, table: Table, schema: StructType | str, options: Mapping[str, str] | None = None) -> None:
+        """Enter the files in the table's folder into the catalog, unless the table is there already."""
+        ddl = schema if isinstance(schema, str) else schema.toNullable().toDDL()
+        clauses = [f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({ddl}) USING {table.format}"]
+        if options:
+            clauses.append(f"OPTIONS ({', '.join(f'{key} {literal(value)}' for key, value in options.items())})")
+        if table.partition_keys:
+            clauses.append(f"PARTITIONED BY ({', '.join(map(identifier, table.partition_keys))})")
+        clauses.append(f"LOCATION {literal(self.path(table.folder))}")
+        clauses.append(f"TBLPROPERTIES ('classification' = {literal(table.format)})")
+        folder = self.folder(table.folder)
+        folder.create()
+        self.spark.sql(" ".join(clauses))
+        if table.partition_keys and folder.count("*=*"):
+            self.spark.catalog.recoverPartitions(self.full_name(table))
+
+    def declare(self, table: Table, schema: StructType | str) -> None:
+        """Make sure that the table exists with this layout and these columns, partition keys included."""
+        if self.folder(table.folder).count("part-*" if table.partition_keys else "*=*"):
+            raise SchemaConflict(f"the folder of {table.name} holds a table that is partitioned differently")
+        if not self.has(table):
+            self.register(table, schema)
+            return
+        wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        if dict(self.read(table).dtypes) != {field.name: field.dataType.simpleString() for field in wanted}:
+            raise SchemaConflict(f"{table.name} exists with other columns than {wanted.simpleString()}")
+
+    def unregister(self, table: Table) -> None:
+        """Take the table off the catalog. Its files stay."""
+        if self.has(table):
+            self.spark.sql(f"DROP TABLE {self.full_name(table)}")
+
+    # Writing whole tables
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Create the table, or replace its rows and schema, and read it back."""
-        self._writer(table, rows, "overwrite").saveAsTable(self.full_name(table), path=self.path(table.folder))
+        _writer(table, rows, "overwrite").saveAsTable(self.full_name(table), path=self.path(table.folder))
         return self.read(table)
 
+    def stage(self, table: Table, rows: DataFrame) -> None:
+        """Take the table off the catalog and replace its files; :meth:`register` shows them."""
+        self.unregister(table)
+        _writer(table, rows, "overwrite").save(self.path(table.folder))
+
+    def replace_parts(
+        self, folder: str, rows: DataFrame, parts: Mapping[str, tuple[str, StructType | str]]
+    ) -> list[Table]:
+        """Write several Parquet tables in one pass over ``rows``, and return them.
+
+        The column ``part`` says where a row goes; ``parts`` gives each part's table name and columns.
+        """
+        tables = [Table(name, f"{folder}/part={part}", "parquet") for part, (name, _) in parts.items()]
+        for table in tables:
+            self.unregister(table)
+        _writer(Table(folder, folder, "parquet", ("part",)), rows, "overwrite").save(self.path(folder))
+        for table, (_, schema) in zip(tables, parts.values(), strict=True):
+            self.register(table, schema)
+        return tables
+
+    # Adding to tables
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, creating the table if needed. Existing files are never rewritten.
 
@@ -86,12 +147,11 @@ class Lake:
         missing ones are written as null, and a change of type raises :class:`SchemaConflict`.
         """
         if not self.has(table):
-            self._writer(table, rows, "append").save(self.path(table.folder))
+            _writer(table, rows, "append").save(self.path(table.folder))
             self.register(table, rows.schema)
             return
-        stored = {field.name.lower(): field.dataType.simpleString() for field in self.read(table).schema}
-        given = {name.lower(): sql_type for name, sql_type in rows.dtypes}
-        changed = [name for name in given if stored.get(name, given[name]) != given[name]]
+        stored = {name.lower(): sql_type for name, sql_type in self.read(table).dtypes}
+        changed = [name.lower() for name, sql_type in rows.dtypes if stored.get(name.lower(), sql_type) != sql_type]
         if changed:
             raise SchemaConflict(f"{table.name} holds other types in {', '.join(changed)}")
         added = StructType([field for field in rows.schema if field.name.lower() not in stored])
@@ -104,84 +164,36 @@ class Lake:
         if not table.partition_keys:
             raise ValueError(f"{table.name} has no partition keys")
         self.declare(table, rows.schema)
-        self._writer(table, rows, "overwrite").save(self.path(table.folder), partitionOverwriteMode="dynamic")
+        _writer(table, rows, "overwrite").save(self.path(table.folder), partitionOverwriteMode="dynamic")
         self.spark.catalog.recoverPartitions(self.full_name(table))
 
-    def replace_parts(
-        self, folder: str, rows: DataFrame, parts: Mapping[str, tuple[str, StructType | str]]
-    ) -> list[Table]:
-        """Write several Parquet tables in one pass over ``rows``, and return them.
+    def put_partition(self, table: Table, rows: DataFrame, **fixed: object) -> None:
+        """Write the part of a declared table that has the given values in its leading partition keys.
 
-        The column ``part`` says where a row goes; ``parts`` gives each part's table name and columns.
+        Whatever that part held is replaced, so a repeated call doubles nothing. ``rows`` hold the
+        remaining keys. The catalog learns of a new partition only when all its files are written.
         """
-        tables = [Table(name, f"{folder}/part={part}", "parquet") for part, (name, _) in parts.items()]
-        for table in tables:
-            self.withdraw(table)
-        self._writer(Table(folder, folder, "parquet", ("part",)), rows, "overwrite").save(self.path(folder))
-        for table, (_, schema) in zip(tables, parts.values()):
-            self.register(table, schema)
-        return tables
+        outer, inner = table.partition_keys[: len(fixed)], table.partition_keys[len(fixed) :]
+        if not fixed or set(outer) != set(fixed):
+            raise ValueError(f"give values for the leading partition keys of {table.name}")
+        folder = "/".join([table.folder, *(f"{key}={fixed[key]}" for key in outer)])
+        _writer(Table(table.name, folder, table.format, inner), rows, "overwrite").save(self.path(folder))
+        clauses = " ".join(map(_partition_clause, self.partitions(table, **fixed)))
+        if clauses:
+            self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD IF NOT EXISTS {clauses}")
+        self.refresh(table)
 
-    def put_batch(self, table: Table, number: int, rows: DataFrame) -> list[str]:
-        """Append a numbered batch to a declared table; putting it again replaces it.
 
-        The number is the table's first partition key. There may be a second, whose values in the
-        batch are returned. The catalog learns of the batch only when all its files are written.
-        """
-        batch_key, *inner_keys = table.partition_keys
-        batch = Table(table.name, f"{table.folder}/{batch_key}={number}", table.format, tuple(inner_keys))
-        self._writer(batch, rows, "overwrite").save(self.path(batch.folder))
-        if not inner_keys:
-            self._add_partitions(table, [f"{batch_key} = {number}"])
-            return []
-        values = self.partition_values(batch)
-        self._add_partitions(table, [f"{batch_key} = {number}, {inner_keys[0]} = {literal(each)}" for each in values])
-        return values
+def _writer(table: Table, rows: DataFrame, mode: str) -> DataFrameWriter:
+    writer = rows.write.format(table.format).mode(mode).options(partitionOverwriteMode="static", **table.write_options)
+    return writer.partitionBy(*table.partition_keys) if table.partition_keys else writer
 
-    def stage(self, table: Table, rows: DataFrame) -> None:
-        """Take the table off the catalog and replace its files; :meth:`register` shows them."""
-        self.withdraw(table)
-        self._writer(table, rows, "overwrite").save(self.path(table.folder))
 
-    def withdraw(self, table: Table) -> None:
-        """Take the table off the catalog. Its files stay."""
-        if self.has(table):
-            self.spark.sql(f"DROP TABLE {self.full_name(table)}")
+def _partition_at(path: str) -> Partition:
+    pairs = (name.split("=", 1) for name in path.split("/"))
+    return {key: None if value == _NULL_PARTITION else unquote(value) for key, value in pairs}
 
-    def register(self, table: Table, schema: StructType | str, options: Mapping[str, str] | None = None) -> None:
-        """Enter the files in the table's folder into the catalog, unless the table is there already."""
-        ddl = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        clauses = [f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({ddl}) USING {table.format}"]
-        if options:
-            clauses.append(f"OPTIONS ({', '.join(f'{key} {literal(value)}' for key, value in options.items())})")
-        if table.partition_keys:
-            clauses.append(f"PARTITIONED BY ({', '.join(map(identifier, table.partition_keys))})")
-        clauses.append(f"LOCATION {literal(self.path(table.folder))}")
-        clauses.append(f"TBLPROPERTIES ('classification' = {literal(table.format)})")
-        self.folder(table.folder).create()
-        self.spark.sql(" ".join(clauses))
-        if table.partition_keys:
-            self.spark.catalog.recoverPartitions(self.full_name(table))
-
-    def declare(self, table: Table, schema: StructType | str) -> None:
-        """Make sure that the table exists with this layout and these columns, partition keys included."""
-        if self.folder(table.folder).holds("part-*" if table.partition_keys else "*=*"):
-            raise SchemaConflict(f"the folder of {table.name} holds a table that is partitioned differently")
-        if not self.has(table):
-            self.register(table, schema)
-            return
-        wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        if dict(self.read(table).dtypes) != {field.name: field.dataType.simpleString() for field in wanted}:
-            raise SchemaConflict(f"{table.name} exists with other columns than {wanted.simpleString()}")
-
-    def _add_partitions(self, table: Table, specs: Sequence[str]) -> None:
-        if specs:
-            partitions = " ".join(f"PARTITION ({spec})" for spec in specs)
-            self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD IF NOT EXISTS {partitions}")
-        self.refresh(table)
 
-    @staticmethod
-    def _writer(table: Table, rows: DataFrame, mode: str) -> DataFrameWriter:
-        options = {"partitionOverwriteMode": "static", **table.write_options}
-        writer = rows.write.format(table.format).mode(mode).options(**options)
-        return writer.partitionBy(*table.partition_keys) if table.partition_keys else writer
+def _partition_clause(partition: Partition) -> str:
+    pairs = (f"{identifier(key)} = {'NULL' if value is None else literal(value)}" for key, value in partition.items())
+    return f"PARTITION ({', '.join(pairs)})"

@@ -1,87 +1,102 @@
-"""Tables whose rows are revised in place: upserts, and running summaries of a stream."""
+"""Tables whose rows are revised in place: upserts, and running summaries of a stream.
+
+Spark's file tables have no ``MERGE``, and a partition cannot be overwritten safely from itself. So
+the rows are stored in slices, and each slice has two partitions, its slots. A merge reads the live
+slots that its changes reach, writes their idle twins, and then records which slots are live; the
+catalog shows the table as a view of those. A merge that stops halfway thus leaves the previous
+table readable, and storage never grows beyond twice the table.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stridelake.functions.text import one_of
+from stridelake.operators.frames import cached
 from stridelake.storage.lake import Lake, Table
 
+# The slot, 0 or 1, of each slice.
+Slots = dict[int, int]
 
-@dataclass(frozen=True)
-class MergedTable:
-    """A table into which numbered runs of changes are merged, each exactly once.
 
-    The rows are stored in slices, and a merge rewrites only the slices that its changes reach.
-    Each slice has two folders, its slots. A merge writes to the idle slots and then records which
-    slots are live; the catalog shows the table as a view of those. A merge that stops halfway thus
-    leaves the previous table readable, and storage never grows beyond twice the table.
+class MergedTable(ABC):
+    """A table into which numbered runs of changes are merged, each exactly once.
 
-    ``slice_of`` is SQL for a row's slice, an integer with a bounded number of values. ``combine``
-    reduces stored rows and changes, which have the same columns, to the rows to store. If it can
-    affect other slices than a change's own, ``reach`` is SQL for the array of all those slices.
-    The view shows the SQL expressions in ``shown``.
+    A subclass names the ``table``, lists the SQL expressions ``shown`` by its view, and says how
+    rows are combined and sliced.
     """
 
-    table: Table
-    slice_of: str
-    combine: Callable[[DataFrame], DataFrame]
-    shown: Sequence[str]
-    reach: str | None = None
+    table: ClassVar[Table]
+    shown: ClassVar[Sequence[str]]
+
+    def __init__(self, lake: Lake):
+        self._lake = lake
+        self._slots = Table(f"{self.table.name}_slots", f"{self.table.folder}/slots", "parquet", ("slot", "slice"))
+        self._commits = lake.folder(f"{self.table.folder}/commits")
+
+    @abstractmethod
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Reduce stored rows and changes, which have the same columns, to the rows to store."""
+
+    def slice_of(self) -> Column | None:
+        """A row's slice, an integer with a bounded number of values; None if every merge rewrites the whole table."""
+        return None
 
-    @property
-    def slots(self) -> Table:
-        return Table(f"{self.table.name}_slots", f"{self.table.folder}/slots", self.table.format, ("slot", "slice"))
+    def slices_reached(self) -> Column:
+        """The array of slices whose rows a change can affect; by default only its own."""
+        return F.array(self.slice_of())
 
-    def merge(self, lake: Lake, run_no: int, changes: DataFrame) -> None:
+    def merge(self, run_no: int, changes: DataFrame) -> None:
         """Merge the changes of a run, unless that run has been merged before."""
-        commits = lake.folder(f"{self.table.folder}/commits")
-        names = [name for name in commits.names() if name.endswith(".json")]
-        live = dict(commits.read_record(names[-1])["live_slots"]) if names else {}
-        if not lake.has(self.table):
-            lake.register(self.slots, self._placed(self.combine(changes), live).schema)
-            self._show(lake, live)
-        if not any(name.endswith(f"-run-{run_no}.json") for name in names):
-            live = self._rewrite(lake, changes, live) if live else self._write(lake, changes, live)
-            commits.add_record(f"{len(names):010}-run-{run_no}.json", {"live_slots": sorted(live.items())})
-        self._show(lake, live)
-
-    def _rewrite(self, lake: Lake, changes: DataFrame, live: Mapping[int, int]) -> dict[int, int]:
-        """Combine the changes with the stored slices they reach, and return the slots that are to be live."""
-        changes.persist()
-        try:
-            slices = changes.selectExpr(f"explode({self.reach or f'array({self.slice_of})'}) AS slice")
-            reached = {key: live[key] for key in slices.selectExpr("collect_set(slice)").first()[0] if key in live}
-            stored = lake.read(self.slots).where(_in_slots(reached)).drop("slot", "slice")
-            written = self._write(lake, stored.unionByName(changes), live)
-        finally:
-            changes.unpersist()
-        return {key: slot for key, slot in live.items() if key not in reached} | written
-
-    def _write(self, lake: Lake, rows: DataFrame, live: Mapping[int, int]) -> dict[int, int]:
-        """Combine rows into idle slots, and return the slot of each slice that got any."""
+        merges = self._commits.count("*.json")
+        live = self._live_after(merges)
+        if not self._lake.has(self.table):
+            self._lake.register(self._slots, self._placed(changes, live).schema)
+            self._show(live, "CREATE")
+        if not self._commits.count(f"*-run-{run_no}.json"):
+            live = self._rewrite(changes, live)
+            self._commits.add_record(f"{merges + 1:010}-run-{run_no}.json", {"live_slots": sorted(live.items())})
+        self._show(live, "ALTER")
+
+    def _live_after(self, merges: int) -> Slots:
+        if not merges:
+            return {}
+        [name] = self._commits.names(f"{merges:010}-*.json")
+        return dict(self._commits.read_record(name)["live_slots"])
+
+    def _rewrite(self, changes: DataFrame, live: Slots) -> Slots:
+        """Write the slices that the changes reach, and return the slots that are to be live."""
+        if not live or self.slice_of() is None:
+            return self._rewrite_slices(changes, live, reached=live)
+        with cached(changes):
+            [slices] = changes.select(F.explode(self.slices_reached())).agg(F.collect_set("col")).first()
+            return self._rewrite_slices(changes, live, reached={key: live[key] for key in slices if key in live})
+
+    def _rewrite_slices(self, changes: DataFrame, live: Slots, reached: Slots) -> Slots:
+        stored = self._lake.read(self._slots).where(_in_slots(reached)).drop("slot", "slice")
         written = Observation()
-        placed = self._placed(self.combine(rows), live).observe(written, F.expr("collect_set(slice) AS slices"))
-        lake.replace_partitions(self.slots, placed)
-        return {key: int(live.get(key) == 0) for key in written.get["slices"]}
-
-    def _placed(self, rows: DataFrame, live: Mapping[int, int]) -> DataFrame:
-        first_slot_taken = one_of("slice", [key for key, slot in live.items() if slot == 0])
-        return rows.selectExpr("*", f"int({self.slice_of}) AS slice").selectExpr("*", f"int({first_slot_taken}) AS slot")
-
-    def _show(self, lake: Lake, live: Mapping[int, int]) -> None:
-        lake.spark.sql(
-            f"{'ALTER' if lake.has(self.table) else 'CREATE'} VIEW {lake.full_name(self.table)}"
-            f" AS SELECT {', '.join(self.shown)} FROM {lake.full_name(self.slots)} WHERE {_in_slots(live)}"
-        )
-
-
-def _in_slots(slots: Mapping[int, int]) -> str:
-    """A filter on the partition columns that picks the given slot of each slice."""
-    return " OR ".join(
-        f"slot = {slot} AND {one_of('slice', [key for key in slots if slots[key] == slot])}" for slot in (0, 1)
-    )
+        placed = self._placed(self.combine(stored.unionByName(changes)), live)
+        self._lake.replace_partitions(self._slots, placed.observe(written, F.collect_set("slice").alias("slices")))
+        untouched = {key: slot for key, slot in live.items() if key not in reached}
+        return untouched | {key: 1 if live.get(key) == 0 else 0 for key in written.get["slices"]}
+
+    def _placed(self, rows: DataFrame, live: Slots) -> DataFrame:
+        """The rows with their ``slice`` and its idle ``slot``."""
+        slice_of = self.slice_of()
+        first_slot_taken = F.col("slice").isin([key for key, slot in live.items() if slot == 0])
+        sliced = rows.withColumn("slice", F.lit(0) if slice_of is None else slice_of.cast("int"))
+        return sliced.withColumn("slot", first_slot_taken.cast("int"))
+
+    def _show(self, live: Slots, verb: str) -> None:
+        query = f"SELECT {', '.join(self.shown)} FROM {self._lake.full_name(self._slots)} WHERE {_in_slots(live)}"
+        self._lake.spark.sql(f"{verb} VIEW {self._lake.full_name(self.table)} AS {query}")
+
+
+def _in_slots(slots: Slots) -> str:
+    """A SQL filter on the partition columns that picks the given slot of each slice."""
+    slices = {slot: ", ".join(str(key) for key in slots if slots[key] == slot) for slot in set(slots.values())}
+    return " OR ".join(f"slot = {slot} AND slice IN ({keys})" for slot, keys in slices.items()) or "false"

@@ -20,7 +20,7 @@ def append_trusted_customers(lake: Lake, customers: DataFrame, every: str | None
     lake.declare(CUSTOMER_TRUSTED, f"{CUSTOMER.ddl}, run_no int")
 
     def handle(rows: DataFrame, run_no: int) -> None:
-        lake.put_batch(CUSTOMER_TRUSTED, run_no, trusted_customers(rows))
+        lake.put_partition(CUSTOMER_TRUSTED, trusted_customers(rows), run_no=run_no)
 
     return start_runs(lake, "new_customers", customers, handle, every)
 
@@ -32,7 +32,7 @@ def append_trusted_motion(lake: Lake, motion: DataFrame, every: str | None = Non
     def handle(rows: DataFrame, run_no: int) -> None:
         # Filtering on the partition key makes Spark measure the files, so a small table is broadcast.
         known = lake.read(CUSTOMER_TRUSTED).where("run_no > 0")
-        lake.put_batch(ACCELEROMETER_TRUSTED, run_no, trusted_motion(rows, known))
+        lake.put_partition(ACCELEROMETER_TRUSTED, trusted_motion(rows, known), run_no=run_no)
 
     return start_runs(lake, "new_motion", motion, handle, every)
 

@@ -1,84 +1,76 @@
 """Keeping all five zone tables equal to a full rebuild by appending to them.
 
-More input never takes a row out of a zone table, and a join grows by exactly the new rows of one
-side with all of the other, plus the old rows of that side with the new ones of the other.
+More input never takes a row out of a zone table, so a run only has to work out what each table
+gains; see :mod:`stridelake.streaming.growth`. Every line is parsed once. Earlier readings are read
+back from Parquet, and leave the scan only if a new customer row or a new partner may concern them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stridelake.feeds import ACCELEROMETER, CUSTOMER, FEEDS, STEP_TRAINER, Feed
+from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER, Feed
 from stridelake.operators import zones
-from stridelake.operators.frames import stack
-from stridelake.operators.joins import unseen_rows
+from stridelake.operators.joins import repeat_rows, unseen_rows
 from stridelake.plans import tables
+from stridelake.session import side_by_side
 from stridelake.storage.lake import Lake, Table
+from stridelake.streaming.growth import Growth, added_by, before_run, tag_feeds
+from stridelake.streaming.pairing import TRUSTED_READINGS, append_pairs, declare_pairing, with_period
 from stridelake.streaming.sinks import by_run, start_runs
 
 # Every parsed row, matched or not: a later customer row may unlock or multiply any earlier reading.
-LANDED_ROWS = Table("landed_rows", "landed_rows", "parquet", ("run_no", "feed"))
+LANDED_ROWS = Table("landed_rows", "state/landed_rows", "parquet", ("run_no", "feed"))
 
-
-@dataclass(frozen=True)
-class Growth:
-    """The rows that a table had before a run, and those that the run adds."""
-
-    old: DataFrame
-    new: DataFrame
-
-    @classmethod
-    def at(cls, rows: DataFrame, run_no: int) -> Growth:
-        return cls(rows.where(f"run_no < {run_no}").drop("run_no"), rows.where(f"run_no = {run_no}").drop("run_no"))
-
-    @property
-    def whole(self) -> DataFrame:
-        return self.old.union(self.new)
-
-
-def added_by(join: Callable[[DataFrame, DataFrame], DataFrame], left: Growth, right: Growth) -> DataFrame:
-    """The rows that the result of an inner join gains as its inputs grow."""
-    return join(left.new, right.whole).union(join(left.old, right.new))
-
-
-def tag_feeds(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Several feeds as one frame with a column ``feed``, so that one checkpoint covers them all."""
-    return stack(feeds[feed].selectExpr("*", f"'{feed.name}' AS feed") for feed in FEEDS if feed in feeds)
-
-
-def growth_of(feed: Feed, tagged: DataFrame, run_no: int, *extra: str) -> Growth:
-    """One feed's rows, and ``extra`` columns, in a table of tagged feeds."""
-    return Growth.at(tagged.where(f"feed = '{feed.name}'").selectExpr(*feed.columns, *extra, "run_no"), run_no)
+_FEED_OF_TABLE = {
+    tables.CUSTOMER_TRUSTED: CUSTOMER,
+    tables.ACCELEROMETER_TRUSTED: ACCELEROMETER,
+    tables.CUSTOMER_CURATED: CUSTOMER,
+    tables.STEP_TRAINER_TRUSTED: STEP_TRAINER,
+}
 
 
 def refresh_zones(lake: Lake, feeds: Mapping[Feed, DataFrame], every: str | None = None) -> StreamingQuery:
     """Append to the five zone tables what new rows of the three feed streams add to them."""
     tagged = tag_feeds(feeds)
-    lake.declare(LANDED_ROWS, tagged.selectExpr("*", "0 AS run_no").schema)
-    for table, ddl in zip(
-        tables.ZONE_TABLES, (CUSTOMER.ddl, ACCELEROMETER.ddl, CUSTOMER.ddl, STEP_TRAINER.ddl, zones.PAIR_DDL)
-    ):
-        lake.declare(by_run(table), f"{ddl}, run_no int")
-    return start_runs(lake, "zone_refresh", tagged, lambda rows, run_no: _refresh(lake, rows, run_no), every)
+    lake.declare(LANDED_ROWS, f"{tagged.schema.toNullable().toDDL()}, run_no int")
+    for table, feed in _FEED_OF_TABLE.items():
+        lake.declare(by_run(table), f"{feed.ddl}, run_no int")
+    declare_pairing(lake)
+    return start_runs(lake, "zone_refresh", tagged, partial(_refresh, lake), every)
 
 
 def _refresh(lake: Lake, rows: DataFrame, run_no: int) -> None:
-    def append(table: Table, added: DataFrame) -> Growth:
-        lake.put_batch(by_run(table), run_no, added)
-        return Growth.at(lake.read(table), run_no)
+    def append(table: Table, added: DataFrame) -> None:
+        lake.put_partition(by_run(table), added, run_no=run_no)
+
+    def admit(feed: Feed, weighted: DataFrame) -> DataFrame:
+        """Store the trusted readings that this run adds, and read them back."""
+        lake.put_partition(TRUSTED_READINGS, with_period(weighted, feed), run_no=run_no, feed=feed.name)
+        return Growth.of_feed(feed, lake.read(TRUSTED_READINGS), run_no, "copies").new
+
+    lake.put_partition(LANDED_ROWS, rows, run_no=run_no)
+    landed = lake.read(LANDED_ROWS)
+    trusted = Growth.of_feed(CUSTOMER, zones.trusted_customers(landed), run_no)
+    motion, steps = Growth.of_feed(ACCELEROMETER, landed, run_no), Growth.of_feed(STEP_TRAINER, landed, run_no)
 
-    lake.put_batch(LANDED_ROWS, run_no, rows)
-    landed = {feed: growth_of(feed, lake.read(LANDED_ROWS), run_no) for feed in FEEDS}
+    new_motion = admit(ACCELEROMETER, added_by(zones.weighted_motion, motion, trusted))
 
-    trusted = append(tables.CUSTOMER_TRUSTED, zones.trusted_customers(landed[CUSTOMER].new))
-    motion = append(tables.ACCELEROMETER_TRUSTED, added_by(zones.trusted_motion, landed[ACCELEROMETER], trusted))
     # Whether the customer row or the reading came last, its user is among the readings just added.
-    active = zones.curated_customers(trusted.whole, motion.new)
-    already_curated = lake.read(tables.CUSTOMER_CURATED).where(f"run_no < {run_no}")
-    curated = append(tables.CUSTOMER_CURATED, unseen_rows(active, already_curated))
-    steps = append(tables.STEP_TRAINER_TRUSTED, added_by(zones.trusted_steps, landed[STEP_TRAINER], curated))
-    lake.put_batch(by_run(tables.MACHINE_LEARNING_CURATED), run_no, added_by(zones.paired_readings, steps, motion))
+    active = zones.curated_customers(trusted.whole, new_motion)
+    append(tables.CUSTOMER_CURATED, unseen_rows(active, lake.read(tables.CUSTOMER_CURATED).where(before_run(run_no))))
+    curated = Growth.at(lake.read(tables.CUSTOMER_CURATED), run_no)
+
+    new_steps = admit(STEP_TRAINER, added_by(zones.weighted_steps, steps, curated))
+
+    side_by_side(
+        lake.spark,
+        partial(append_pairs, lake, run_no),
+        partial(append, tables.CUSTOMER_TRUSTED, trusted.new),
+        partial(append, tables.ACCELEROMETER_TRUSTED, repeat_rows(new_motion)),
+        partial(append, tables.STEP_TRAINER_TRUSTED, repeat_rows(new_steps)),
+    )

@@ -43,7 +43,7 @@ def start_runs(
 def start_appending(lake: Lake, table: Table, stream: DataFrame, every: str | None) -> StreamingQuery:
     """Append a stream to a table through Spark's file sink, whose log shows each row exactly once."""
     folder = lake.folder(table.folder)
-    if not folder.holds("_spark_metadata") and folder.holds("part-*"):
+    if folder.count("part-*") and not folder.count("_spark_metadata"):
         raise SchemaConflict(f"{table.name} was written by a batch job, whose files the log would hide")
     lake.declare(table, stream.schema)
     writer = _writer(lake, table.name, stream, every).format(table.format).options(**table.write_options)

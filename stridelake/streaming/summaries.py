@@ -1,156 +1,166 @@
 """Running summaries of the streams, kept in tables that a reading can revise however late it comes.
 
-Each batch is summarized on its own, and the summary is merged into the stored rows of the periods
-it reaches. Times stay integers throughout, because wild clocks do not fit a timestamp.
+Spark's windowed and session aggregates either drop what a watermark has passed or rewrite their
+whole result with every batch. Here each batch is summarized on its own, and the summary is merged
+into the stored rows of the periods it reaches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.feeds import Feed
-from stridelake.functions.clock import DAY_MS, PERIOD_MS, day_of, floor_div, period_of
-from stridelake.functions.readings import FINITE_AXES, MAGNITUDE, SESSION_GAP_MS, VALID_DISTANCE
-from stridelake.operators.frames import aggregate, stack
+from stridelake.functions.clock import DAY_MS, NO_PERIOD, PERIOD_MS, day_of, floor_div, period_of
+from stridelake.functions.readings import SESSION_GAP_MS, has_finite_axes, has_valid_distance, magnitude
 from stridelake.operators.timeline import merge_spans
 from stridelake.operators.zones import of_trusted_users
-from stridelake.sources.parsing import judge_lines
+from stridelake.sources.parsing import BROKEN, MISFIT, judge_lines
 from stridelake.storage.lake import Lake, Table
 from stridelake.storage.merged import MergedTable
+from stridelake.streaming.growth import tag_feeds
 from stridelake.streaming.sinks import start_runs
 
 WINDOW_SLIDE_MS = 5_000
 SLIDES_PER_WINDOW = 2
 
-_WINDOW_MEASURES = {
-    "readings": "sum(readings)",
-    "total_magnitude": "sum(total_magnitude)",
-    "min_magnitude": "min(min_magnitude)",
-    "max_magnitude": "max(max_magnitude)",
-}
-
-MOTION_WINDOWS = MergedTable(
-    Table("motion_windows", "accelerometer/windows", "parquet"),
-    slice_of=period_of("window_start"),
-    combine=lambda windows: aggregate(windows, ["user", "window_start"], **_WINDOW_MEASURES),
-    shown=[
+LINE_COUNTS = ("total_lines", "blank_lines", "broken_lines", "parsed_rows", "misfit_rows", "late_rows", "future_rows")
+
+
+class MotionWindows(MergedTable):
+    """The strength of each trusted user's motion over sliding ten-second windows."""
+
+    table = Table("motion_windows", "accelerometer/windows")
+    shown = (
         "user",
         "window_start",
         "readings",
         "total_magnitude / readings AS mean_magnitude",
         "min_magnitude",
         "max_magnitude",
-    ],
-)
+    )
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user", "window_start").agg(
+            F.sum("readings").alias("readings"),
+            F.sum("total_magnitude").alias("total_magnitude"),
+            F.min("min_magnitude").alias("min_magnitude"),
+            F.max("max_magnitude").alias("max_magnitude"),
+        )
+
+    def slice_of(self) -> Column:
+        return period_of("window_start")
 
 
 def stream_motion_intensity(
     lake: Lake, motion: DataFrame, trusted: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``motion_windows``: the strength of each trusted user's motion over sliding ten-second windows."""
+    """Keep :class:`MotionWindows` up to date. Readings are summed per slide, and slides per window."""
 
     def handle(rows: DataFrame, run_no: int) -> None:
-        slides = aggregate(
-            rows,
-            ["user", "slide"],
-            readings="count(*)",
-            total_magnitude="sum(magnitude)",
-            min_magnitude="min(magnitude)",
-            max_magnitude="max(magnitude)",
+        slides = rows.groupBy("user", "slide").agg(
+            F.count("*").alias("readings"),
+            F.sum("magnitude").alias("total_magnitude"),
+            F.min("magnitude").alias("min_magnitude"),
+            F.max("magnitude").alias("max_magnitude"),
         )
         windows = (
             of_trusted_users(slides, trusted)
-            .selectExpr("*", f"explode(sequence(slide - {SLIDES_PER_WINDOW - 1}, slide)) AS first_slide")
-            .selectExpr("user", f"try_multiply(first_slide, {WINDOW_SLIDE_MS}) AS window_start", *_WINDOW_MEASURES)
+            .withColumn("first_slide", F.explode(F.sequence(F.col("slide") - (SLIDES_PER_WINDOW - 1), "slide")))
+            .withColumn("window_start", F.try_multiply("first_slide", F.lit(WINDOW_SLIDE_MS)))
         )
-        MOTION_WINDOWS.merge(lake, run_no, windows)
+        MotionWindows(lake).merge(run_no, windows.drop("slide", "first_slide"))
 
-    measured = motion.where(f"timestamp IS NOT NULL AND {FINITE_AXES}").selectExpr(
-        "user", f"{floor_div('timestamp', WINDOW_SLIDE_MS)} AS slide", f"{MAGNITUDE} AS magnitude"
+    measured = motion.where(F.isnotnull("timestamp") & has_finite_axes()).select(
+        "user", floor_div("timestamp", WINDOW_SLIDE_MS).alias("slide"), magnitude().alias("magnitude")
     )
     return start_runs(lake, "motion_windows", measured, handle, every)
 
 
-_SESSION_MEASURES = {"readings": "sum(readings)", "min_distance": "min(min_distance)", "max_distance": "max(max_distance)"}
+class TrainerSessions(MergedTable):
+    """Each trainer's readings, split at silences of more than a minute.
 
-# A session that readings of another period could extend is stored apart, and joins every merge.
-_BETWEEN_PERIODS = -1
-_WELL_WITHIN_PERIOD = (
-    f"{floor_div('session_start', PERIOD_MS)} = {floor_div('session_end', PERIOD_MS)}"
-    f" AND pmod(session_start, {PERIOD_MS}) >= {SESSION_GAP_MS}"
-    f" AND pmod(session_end, {PERIOD_MS}) < {PERIOD_MS - SESSION_GAP_MS}"
-)
+    A session that readings of another period could extend is stored in a slice apart, which takes
+    part in every merge.
+    """
+
+    table = Table("trainer_sessions", "step_trainer/sessions")
+    shown = ("serialnumber", "session_start", "session_end", "readings", "min_distance", "max_distance")
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        measures = [
+            F.sum("readings").alias("readings"),
+            F.min("min_distance").alias("min_distance"),
+            F.max("max_distance").alias("max_distance"),
+        ]
+        return merge_spans(rows, "serialnumber", "session_start", "session_end", SESSION_GAP_MS, measures)
+
+    def slice_of(self) -> Column:
+        well_within_period = (
+            (floor_div("session_start", PERIOD_MS) == floor_div("session_end", PERIOD_MS))
+            & (F.pmod("session_start", PERIOD_MS) >= SESSION_GAP_MS)
+            & (F.pmod("session_end", PERIOD_MS) < PERIOD_MS - SESSION_GAP_MS)
+        )
+        return F.when(well_within_period, period_of("session_start")).otherwise(NO_PERIOD)
 
-TRAINER_SESSIONS = MergedTable(
-    Table("trainer_sessions", "step_trainer/sessions", "parquet"),
-    slice_of=f"IF({_WELL_WITHIN_PERIOD}, {period_of('session_start')}, {_BETWEEN_PERIODS})",
-    combine=lambda spans: merge_spans(
-        spans, "serialnumber", "session_start", "session_end", SESSION_GAP_MS, _SESSION_MEASURES
-    ),
-    shown=["serialnumber", "session_start", "session_end", *_SESSION_MEASURES],
-    reach=f"array({period_of('session_start')}, {_BETWEEN_PERIODS})",
-)
+    def slices_reached(self) -> Column:
+        return F.array(period_of("session_start"), F.lit(NO_PERIOD))
 
 
 def stream_sessions(lake: Lake, steps: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``trainer_sessions``: each trainer's readings, split at silences of more than a minute."""
+    """Keep :class:`TrainerSessions` up to date. A trainer's readings of one minute always share a session."""
 
     def handle(rows: DataFrame, run_no: int) -> None:
-        minutes = aggregate(
-            rows,
-            ["serialnumber", f"{floor_div('sensorreadingtime', SESSION_GAP_MS)} AS minute"],
-            session_start="min(sensorreadingtime)",
-            session_end="max(sensorreadingtime)",
-            readings="count(*)",
-            min_distance=f"min(distancefromobject) FILTER (WHERE {VALID_DISTANCE})",
-            max_distance=f"max(distancefromobject) FILTER (WHERE {VALID_DISTANCE})",
+        distance = F.when(has_valid_distance(), F.col("distancefromobject"))
+        minutes = rows.groupBy("serialnumber", floor_div("sensorreadingtime", SESSION_GAP_MS).alias("minute")).agg(
+            F.min("sensorreadingtime").alias("session_start"),
+            F.max("sensorreadingtime").alias("session_end"),
+            F.count("*").alias("readings"),
+            F.min(distance).alias("min_distance"),
+            F.max(distance).alias("max_distance"),
         )
-        TRAINER_SESSIONS.merge(lake, run_no, minutes.drop("minute"))
+        TrainerSessions(lake).merge(run_no, minutes.drop("minute"))
 
-    placed = steps.where("serialnumber IS NOT NULL AND sensorreadingtime IS NOT NULL")
+    placed = steps.dropna(subset=["serialnumber", "sensorreadingtime"])
     return start_runs(lake, "trainer_sessions", placed, handle, every)
 
 
-# Reading times are compared in milliseconds, since a wild one would overflow in microseconds.
-_LINE_KINDS = {
-    "total_lines": "true",
-    "blank_lines": "NOT is_row AND reason IS NULL",
-    "broken_lines": "reason = 'broken'",
-    "parsed_rows": "is_row",
-    "misfit_rows": "reason = 'misfit'",
-    "late_rows": f"reading_time < {floor_div('landed_micros + 999', 1000)} - {DAY_MS}",
-    "future_rows": f"reading_time > {floor_div('landed_micros', 1000)}",
-}
+class FeedHealth(MergedTable):
+    """Per feed and UTC day of arrival, the lines that are blank, broken, misfit, late or early."""
 
-FEED_HEALTH = MergedTable(
-    Table("feed_health", "quality/feed_health", "parquet"),
-    slice_of="0",
-    combine=lambda days: aggregate(days, ["feed", "landed_day"], **{kind: f"sum({kind})" for kind in _LINE_KINDS}),
-    shown=["feed", "landed_day", *_LINE_KINDS],
-)
+    table = Table("feed_health", "quality/feed_health")
+    shown = ("feed", "landed_day", *LINE_COUNTS)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("feed", "landed_day").agg(*(F.sum(name).alias(name) for name in LINE_COUNTS))
 
 
 def stream_health(lake: Lake, lines: Mapping[Feed, DataFrame], every: str | None = None) -> StreamingQuery:
-    """Keep ``feed_health``: per feed and UTC day of arrival, the lines that are blank, broken, misfit, late or early.
+    """Keep :class:`FeedHealth` up to date from streams with the columns ``json_line`` and ``landed_at``.
 
-    Each stream has the columns ``json_line`` and ``landed_at``. Late means by more than a day.
+    A reading is late if it landed more than a day after it was taken, and early if before.
     """
-    judged = stack(
-        judge_lines(stream, feed).selectExpr(
-            f"'{feed.name}' AS feed",
-            "unix_micros(landed_at) AS landed_micros",
-            f"{feed.time_column} AS reading_time",
-            "is_row",
-            "reason",
-        )
-        for feed, stream in lines.items()
-    )
-    counts = judged.selectExpr(
+    judged = {feed: judge_lines(lines[feed], feed).withColumnRenamed(feed.time_column, "taken") for feed in lines}
+
+    # Times are compared in milliseconds, since a wild clock would overflow in microseconds.
+    landed_micros = F.unix_micros("landed_at")
+    landed_floor, landed_ceiling = floor_div(landed_micros, 1000), floor_div(landed_micros + 999, 1000)
+    is_row, reason, taken = F.col("is_row"), F.col("reason"), F.col("taken")
+    counted_if = {
+        "total_lines": F.lit(True),
+        "blank_lines": ~is_row & reason.isNull(),
+        "broken_lines": reason == BROKEN,
+        "parsed_rows": is_row,
+        "misfit_rows": reason == MISFIT,
+        "late_rows": taken < landed_ceiling - DAY_MS,
+        "future_rows": taken > landed_floor,
+    }
+    counts = tag_feeds(judged).select(
         "feed",
-        f"date_from_unix_date(int({day_of(floor_div('landed_micros', 1000))})) AS landed_day",
-        *(f"IF({applies}, 1L, 0L) AS {kind}" for kind, applies in _LINE_KINDS.items()),
+        F.date_from_unix_date(day_of(landed_floor).cast("int")).alias("landed_day"),
+        *(F.zeroifnull(counted_if[name].cast("bigint")).alias(name) for name in LINE_COUNTS),
     )
-    return start_runs(lake, "feed_health", counts, lambda rows, run_no: FEED_HEALTH.merge(lake, run_no, rows), every)
+    return start_runs(lake, "feed_health", counts, lambda rows, run_no: FeedHealth(lake).merge(run_no, rows), every)

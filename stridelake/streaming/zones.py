@@ -8,26 +8,29 @@ periods it has readings in, and its joins and aggregates cope with hot keys as t
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
-from stridelake.functions.clock import period_of
-from stridelake.functions.text import one_of
 from stridelake.operators import zones
+from stridelake.operators.frames import cached
 from stridelake.operators.joins import unseen_rows
 from stridelake.plans import tables
 from stridelake.storage.lake import Lake, Table
-from stridelake.streaming.refresh import added_by, growth_of, tag_feeds
-from stridelake.streaming.sinks import by_run, start_appending, start_runs
+from stridelake.streaming.growth import before_run, tag_feeds
+from stridelake.streaming.pairing import TRUSTED_READINGS, append_pairs, declare_pairing, with_period
+from stridelake.streaming.sinks import start_appending, start_runs
 
-TRUSTED_READINGS = Table("trusted_readings", "trusted_readings", "parquet", ("run_no", "period"))
 STEP_TRAINER_DISTINCT = Table("step_trainer_distinct", "step_trainer/distinct", "parquet", ("run_no", "period"))
 
-_SENDER_LANES = 64
-
 
-def stream_trusted_motion(lake: Lake, motion: DataFrame, trusted: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_trusted_motion(
+    lake: Lake, motion: DataFrame, trusted: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Append a stream of readings to ``accelerometer_trusted``, given the stored trusted customers."""
     return start_appending(lake, tables.ACCELEROMETER_TRUSTED, zones.trusted_motion(motion, trusted), every)
 
@@ -36,11 +39,8 @@ def stream_curated_customers(
     lake: Lake, customers: DataFrame, motion: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append each consenting customer row to ``customer_curated`` once both it and a first reading have come."""
-    # Deduplicating a stream shuffles every row, so a busy user's readings are thinned out in lanes first.
-    lanes = motion.selectExpr("user AS email", f"spark_partition_id() % {_SENDER_LANES} AS lane")
-    senders = lanes.dropDuplicates().drop("lane").dropDuplicates()
-    curated = zones.trusted_customers(customers).dropDuplicates().join(senders, "email")
-    return start_appending(lake, tables.CUSTOMER_CURATED, curated.selectExpr(*CUSTOMER.columns), every)
+    curated = zones.trusted_customers(customers).dropDuplicates().join(_first_readings(motion), "email")
+    return start_appending(lake, tables.CUSTOMER_CURATED, curated.select(CUSTOMER.columns), every)
 
 
 def stream_paired_readings(
@@ -50,22 +50,17 @@ def stream_paired_readings(
 
     A pair is appended by the run that brings the later of its two readings.
     """
-    pairs = by_run(tables.MACHINE_LEARNING_CURATED)
-    admitted = tag_feeds(
-        {ACCELEROMETER: zones.trusted_motion(motion, trusted), STEP_TRAINER: zones.trusted_steps(steps, curated)}
-    )
-    time = "coalesce(timestamp, sensorreadingtime)"
-    dated = admitted.where(f"{time} IS NOT NULL").selectExpr("*", f"{period_of(time)} AS period")
-    lake.declare(TRUSTED_READINGS, dated.selectExpr("*", "0 AS run_no").schema)
-    lake.declare(pairs, f"{zones.PAIR_DDL}, run_no int")
+    declare_pairing(lake)
+    admitted = {
+        ACCELEROMETER: with_period(zones.weighted_motion(motion, trusted), ACCELEROMETER),
+        STEP_TRAINER: with_period(zones.weighted_steps(steps, curated), STEP_TRAINER),
+    }
 
     def handle(rows: DataFrame, run_no: int) -> None:
-        periods = lake.put_batch(TRUSTED_READINGS, run_no, rows)
-        nearby = lake.read(TRUSTED_READINGS).where(one_of("period", periods))
-        sides = [growth_of(feed, nearby, run_no) for feed in (STEP_TRAINER, ACCELEROMETER)]
-        lake.put_batch(pairs, run_no, added_by(zones.paired_readings, *sides))
+        lake.put_partition(TRUSTED_READINGS, rows, run_no=run_no)
+        append_pairs(lake, run_no)
 
-    return start_runs(lake, "paired_readings", dated, handle, every)
+    return start_runs(lake, "paired_readings", tag_feeds(admitted), handle, every)
 
 
 def stream_distinct_steps(lake: Lake, steps: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -73,9 +68,28 @@ def stream_distinct_steps(lake: Lake, steps: DataFrame, every: str | None = None
     lake.declare(STEP_TRAINER_DISTINCT, f"{STEP_TRAINER.ddl}, run_no int, period int")
 
     def handle(rows: DataFrame, run_no: int) -> None:
-        periods = rows.selectExpr("collect_set(period)").first()[0] if run_no > 1 else []
-        seen = lake.read(STEP_TRAINER_DISTINCT).where(f"run_no < {run_no} AND {one_of('period', periods)}")
-        lake.put_batch(STEP_TRAINER_DISTINCT, run_no, unseen_rows(rows, seen))
-
-    dated = steps.selectExpr(*STEP_TRAINER.columns, f"{period_of('sensorreadingtime')} AS period")
+        if run_no == 1:
+            lake.put_partition(STEP_TRAINER_DISTINCT, rows.distinct(), run_no=run_no)
+            return
+        with cached(rows):
+            [periods] = rows.agg(F.collect_set("period")).first()
+            seen = lake.read(STEP_TRAINER_DISTINCT).where(before_run(run_no) & F.col("period").isin(periods))
+            lake.put_partition(STEP_TRAINER_DISTINCT, unseen_rows(rows, seen), run_no=run_no)
+
+    dated = with_period(steps.select(STEP_TRAINER.columns), STEP_TRAINER)
     return start_runs(lake, "distinct_steps", dated, handle, every)
+
+
+def _first_readings(motion: DataFrame) -> DataFrame:
+    """A stream with each sender's ``email`` once.
+
+    Deduplicating a stream shuffles all its rows, so each Arrow batch is first cut to its distinct
+    users: a busy user then sends one row per batch to the state store instead of every reading.
+    """
+
+    def distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([batch["email"].unique()], schema=batch.schema)
+
+    users = motion.select(motion["user"].alias("email"))
+    return users.mapInArrow(distinct_in_batch, users.schema).dropDuplicates()

@@ -26,7 +26,8 @@ DISTANCES = [None, -1, 0, 100, 149, 150, 275, 275, 8189, 8190, 2**31 - 1]
 
 # Times gather where days, periods and chunks meet, and at both ends of the range.
 ANCHORS = [0, -DAY_MS, 2830 * PERIOD_MS, 407_000 << CHUNK_BITS, 1_711_324_800_000]
-SHIFTS = [-60_001, -60_000, -1001, -1000, -501, -500, -250, -1, 0, 0, 1, 250, 499, 500, 1000, 4999, 5000, 60_000, 120_001]
+SHIFTS = [-60_001, -60_000, -1001, -1000, -501, -500, -250, -1, 0]
+SHIFTS += [0, 1, 250, 499, 500, 1000, 4999, 5000, 60_000, 120_001]
 EXTREMES = [None, LONGEST, LONGEST - 300, -LONGEST - 1, -LONGEST + 200]
 
 ODD_LINES = [
@@ -47,12 +48,20 @@ ODD_LINES = [
     '{"timestamp": 01}',
     '{"email": "cut off \\',
     '{"user": "raw\ttab"}',
-    '{"USER": "first", "user": "a@x.test", "x": 1, "X": "2", "y": "2", "Y": 2e0, "z": -0.0, "timestamp": 5, "timestamp": 0}',
-    '{"\\u0075ser": "\\u0022 a\\" \\\\", "timestamp": 1e3, "x": [1], "y": {"x": 1}, "z": true, "app": {"user": "inner"}}',
-    '{"user": 12, "serialNumber": true, "phone": 5550001111, "email": ["a", {"b": " c"}], "timestamp": 9223372036854775808}',
-    '{"sensorReadingTime": 1.0, "distanceFromObject": 2147483648, "batteryLevel": "9", "shareWithResearchAsOfDate": "1"}',
+    '{"USER": "first", "user": "a@x.test", "x": 1, "X": "2", "y": "2", "Y": 2e0, "z": -0.0,'
+    ' "timestamp": 5, "timestamp": 0}',
+    '{"\\u0075ser": "\\u0022 a\\" \\\\", "timestamp": 1e3, "x": [1], "y": {"x": 1}, "z": true,'
+    ' "app": {"user": "inner"}}',
+    '{"user": 12, "serialNumber": true, "phone": 5550001111, "email": ["a", {"b": " c"}],'
+    ' "timestamp": 9223372036854775808}',
+    '{"sensorReadingTime": 1.0, "distanceFromObject": 2147483648, "batteryLevel": "9",'
+    ' "shareWithResearchAsOfDate": "1"}',
     '{"sensorReadingTime": -0, "distanceFromObject": -2147483648, "BatteryLevel": 9, "serialnumber": "s1", "": null}',
     '{" user": "spaced key", "user": null, "shareWithResearchAsOfDate": 0, "lastUpdateDate": " 7", "email": "7"}',
+    '{"user":"null","x":1,"X":null,"y":null,"Y":2,"app":{"z":3,"user":"inner"},"timestamp":999999999999999999}',
+    '{"user":":1,","serialNumber":":\\"x\\"}","email":"}","distanceFromObject":999999999}',
+    '{"user":":1,",":2.5}":"","distanceFromObject":1000000000}',
+    '}\t"a@x.test"\t1\t2\t3\t4',
 ]
 
 FOLDERS = ["", "east/", "west/deep/", "a b+c%20=é*/", "/"]

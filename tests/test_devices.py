@@ -12,13 +12,13 @@ from stridelake.operators.components import connected_components
 from tests.support import assert_same_rows, customer, frame
 
 
-@pytest.mark.parametrize("nodes_per_task", [1, 1000])
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark, nodes_per_task):
+@pytest.mark.parametrize("links_per_block", [1, 7, 1000])
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark, links_per_block):
     nodes = [f"n{number}" for number in range(90)]
     random.Random(3).shuffle(nodes)
     chain, hub, ring = nodes[:40], nodes[40:80], nodes[80:]
     edges = [*zip(chain, chain[1:]), *((hub[0], node) for node in hub), *zip(ring, ring[1:] + ring[:1])]
-    found = connected_components(frame(spark, "a string, b string", edges * 2), nodes_per_task)
+    found = connected_components(frame(spark, "a string, b string", edges * 2), links_per_block)
     assert_same_rows(found, [(node, min(part)) for part in (chain, hub, ring) for node in part if node != min(part)])
 
 

@@ -23,7 +23,8 @@ def folder(request, test_data, tmp_path_factory):
     if request.param == "awkward":
         return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
     # Of these 100,000 keys, -1 has just enough rows to be listed and -2 just too few to be allowed.
-    keys = [] if request.param == "empty" else [-1 if n % 500 == 0 else -2 if n % 1011 == 1 else n for n in range(100_000)]
+    numbers = range(0 if request.param == "empty" else 100_000)
+    keys = [-1 if n % 500 == 0 else -2 if n % 1011 == 1 else n for n in numbers]
     landed = {
         ACCELEROMETER: [(f"user-{key}", key * 9000, key % 977, -key, None) for key in keys],
         STEP_TRAINER: [(key, f"serial-{key}", key) for key in keys],

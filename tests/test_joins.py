@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 
-from stridelake.operators.frames import aggregate
 from stridelake.operators.joins import lookup, pair_on, repeat_rows, unseen_rows
 from stridelake.operators.views import run_sql
 from tests.support import assert_same_rows, frame, rows_of
@@ -42,7 +41,7 @@ def test_a_lookup_on_an_aggregate_lets_adaptive_execution_split_what_salt_leaves
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
     rows = session.range(90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
-    counts = aggregate(session.range(200), ["id div 2 AS key"], copies="count(*)")
+    counts = session.range(200).selectExpr("id div 2 AS key").groupBy("key").count()
     assert "skew=true" not in final_plan(rows.join(counts, "key"))
     assert "skew=true" in final_plan(lookup(rows, counts, "key", salts=2))
 
@@ -53,6 +52,12 @@ def test_tiled_pairs_equal_the_plain_join(shuffling_spark):
     assert_same_rows(pair_on(left, right, ["key"], stripe_rows=4), left.join(right, "key"))
 
 
+def test_tiles_stay_apart_although_their_few_bytes_invite_coalescing_and_broadcast(spark):
+    left, right = (spark.range(4000, numPartitions=1).selectExpr("id div 3999 AS key", f"id AS {n}") for n in "ab")
+    assert largest_task_share(left.join(right, "key")) > 0.99
+    assert largest_task_share(pair_on(left, right, ["key"])) < 0.5
+
+
 def test_the_pairs_of_one_busy_key_are_made_by_many_tasks(shuffling_spark):
     left, right = (shuffling_spark.range(300).selectExpr("id div 299 AS key", f"id AS {name}") for name in "ab")
     assert largest_task_share(left.join(right, "key")) > 0.99
@@ -66,7 +71,8 @@ def test_rows_are_repeated_across_block_boundaries(spark):
 
 def test_unseen_rows_treat_nulls_as_equal(spark):
     rows = frame(spark, "a string, b int", [(None, 1), (None, 1), (None, None), ("x", 1)])
-    assert rows_of(unseen_rows(rows, frame(spark, "a string, b int", [(None, None), ("y", 1)]))) == [("x", 1), (None, 1)]
+    seen = frame(spark, "a string, b int", [(None, None), ("y", 1)])
+    assert rows_of(unseen_rows(rows, seen)) == [("x", 1), (None, 1)]
 
 
 def test_binding_a_view_again_changes_later_results_only(spark):

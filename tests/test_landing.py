@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import json
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from stridelake.feeds import ACCELEROMETER, CUSTOMER, FEEDS, STEP_TRAINER
+from stridelake.analytics.deliveries import discover_keys
+from stridelake.feeds import ACCELEROMETER, CUSTOMER, FEEDS, STEP_TRAINER, Feed
+from stridelake.functions import json_plain
 from stridelake.operators.zones import trusted_customers
 from stridelake.plans.ingest import declare_landing, load_feed
+from stridelake.quality.results import LOAD_RESULTS
 from stridelake.sources.archive import archive_lines
+from stridelake.sources.dataset import Dataset
 from stridelake.sources.folders import read_feed, read_lines
 from stridelake.sources.parsing import judge_lines, parse_rows
 from tests.awkward import ODD_LINES
@@ -26,50 +31,96 @@ STEP_LINES = [
 STEP_ROWS = [(1, "a", 10), (2, "b", None)]
 
 
-def judged_by_hand(line: str) -> tuple:
-    """The accelerometer columns and the verdict of a line, by Python's own JSON parser."""
+def members_by_hand(line: str) -> list[tuple] | None:
+    """The keys and values of a line that is one object, by Python's own JSON parser."""
 
     def refuse(constant: str):
         raise ValueError(constant)
 
-    try:
-        is_row = isinstance(json.loads(line, parse_constant=refuse), dict)
-    except ValueError:
-        is_row = False
-    if not is_row:
-        return (line, *[None] * 5, False, "broken" if line.strip() else None, None)
+    def remember(members: list[tuple]) -> dict:
+        objects.append(members)
+        return dict(members)
 
     objects = []
-    json.loads(line, object_pairs_hook=lambda pairs: objects.append(pairs) or dict(pairs))
-    given = {key.lower(): value for key, value in objects[-1]}
-    user, time = given.get("user"), given.get("timestamp")
-    values = {
-        "user": user if user is None or isinstance(user, str) else json.dumps(user, separators=(",", ":")),
-        "timestamp": time if type(time) is int and -(2**63) <= time < 2**63 else None,
-    }
-    with np.errstate(over="ignore"):
-        values |= {axis: float(np.float32(given[axis])) if type(given.get(axis)) in (int, float) else None for axis in "xyz"}
+    try:
+        parsed = json.loads(line, parse_constant=refuse, object_pairs_hook=remember)
+    except ValueError:
+        return None
+    return objects[-1] if isinstance(parsed, dict) else None
+
+
+def typed_by_hand(value: object, sql_type: str) -> object:
+    if value is None or (sql_type == "string" and isinstance(value, str)):
+        return value
+    if sql_type == "string":
+        return json.dumps(value, separators=(",", ":"))
+    if sql_type == "float":
+        with np.errstate(over="ignore"):
+            return float(np.float32(value)) if type(value) in (int, float) else None
+    limit = 2**63 if sql_type == "bigint" else 2**31
+    return value if type(value) is int and -limit <= value < limit else None
+
+
+def judged_by_hand(line: str, feed: Feed) -> tuple:
+    """A line with its declared columns and its verdict."""
+    members = members_by_hand(line)
+    if members is None:
+        return (line, *[None] * len(feed.fields), False, "broken" if line.strip() else None, None)
+    given = {key.lower(): value for key, value in members}
+    values = {name: typed_by_hand(given.get(name), sql_type) for name, sql_type in feed.fields}
     misfits = ",".join(name for name, value in values.items() if value is None and given.get(name) is not None)
     return (line, *values.values(), True, "misfit" if misfits else None, misfits or None)
 
 
-def test_randomly_damaged_lines_are_judged_like_a_strict_parser_does(spark):
+@pytest.fixture(scope="module")
+def damaged_lines() -> list[str]:
     chance = random.Random(5)
-    sound = [
+    escaped = [
         '{"user":"a\\"b\\\\","timeStamp":17,"x":-0.5,"y":1,"z":2e-3}',
         '{ "Z": 1e999, "app": {"user": [1, "]"]}, "User": " \\u00e9\\n", "user": "é", "x": null }',
     ]
+    plain = [
+        '{"User":"é, b:","timeStamp":170,"x":-10.5,"y":1,"z":2e-3,"X":null,"app":{"y":7,"os":"a"}}',
+        '{"sensorReadingTime": 922337203685477580, "serialNumber": "s", "distanceFromObject": 214748365, "on": true}',
+    ]
 
     def damaged(line: str) -> str:
         for _ in range(chance.randint(1, 3)):
             at = chance.randrange(len(line) + 1)
-            line = line[:at] + chance.choice(['', '', *'{}[]",:\\ \t0.-ntu']) + line[at + chance.randint(0, 2) :]
+            line = line[:at] + chance.choice(["", "", *'{}[]",:\\ \t0.-ntu']) + line[at + chance.randint(0, 2) :]
         return line
 
-    lines = [*sound, *ODD_LINES, *(damaged(chance.choice(sound + ODD_LINES)) for _ in range(3000))]
-    lines += [damaged(chance.choice(sound)) for _ in range(3000)]
-    judged = judge_lines(frame(spark, "json_line string", [(line,) for line in lines]), ACCELEROMETER)
-    assert_same_rows(judged, map(judged_by_hand, lines))
+    lines = [*escaped, *plain, *ODD_LINES]
+    return lines + [damaged(chance.choice(pool)) for pool in (lines, escaped, plain) for _ in range(3000)]
+
+
+@pytest.mark.parametrize("feed", [ACCELEROMETER, STEP_TRAINER], ids=lambda feed: feed.name)
+def test_randomly_damaged_lines_are_judged_like_a_strict_parser_does(spark, damaged_lines, feed):
+    judged = judge_lines(frame(spark, "json_line string", [(line,) for line in damaged_lines]), feed)
+    assert_same_rows(judged, [judged_by_hand(line, feed) for line in damaged_lines])
+
+
+def test_the_keys_and_types_of_randomly_damaged_lines_are_those_a_strict_parser_finds(spark, damaged_lines):
+    names = {str: "string", int: "integer", float: "decimal", bool: "boolean", dict: "object", list: "array"}
+    objects = [dict(members_by_hand(line) or []) for line in damaged_lines]
+    expected = Counter((key, names.get(type(value), "null")) for members in objects for key, value in members.items())
+    lines = frame(spark, "json_line string, landed_at timestamp", [(line, None) for line in damaged_lines])
+    found = discover_keys(lines, ACCELEROMETER).select("json_key", "json_type", "line_count")
+    assert_same_rows(found, [(*member, count) for member, count in expected.items()])
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_most_ordinary_lines_take_the_shortcut(spark, test_data, feed):
+    lines = Dataset(spark, str(test_data / "sf0.01")).archive(feed)
+    is_plain = json_plain.is_plain(json_plain.capture("json_line", feed.fields))
+    assert lines.selectExpr(f"avg(int({is_plain}))").first()[0] > 0.8
+
+
+def test_very_long_lines_and_very_many_keys_are_parsed_whole(spark):
+    many_keys = {f"key{number}": number for number in range(50_000)}
+    sent = [{"user": "u" * 1_000_000, "x": 1}, {**many_keys, "user": "plain"}, {**many_keys, "user": "\n" * 100_000}]
+    lines = frame(spark, "json_line string", [(json.dumps(each),) for each in sent])
+    assert_same_rows(parse_rows(lines, ACCELEROMETER).select("user"), [(each["user"],) for each in sent])
 
 
 def test_consent_is_any_integer_under_any_spelling(spark):
@@ -84,7 +135,8 @@ def test_consent_is_any_integer_under_any_spelling(spark):
 
 def test_filters_do_not_make_a_line_be_parsed_twice(spark, tmp_path):
     rows = read_feed(spark, CUSTOMER, [str(tmp_path)]).where("email > 'a' AND lastupdatedate > 0")
-    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("split(regexp_replace("), plan.count("from_json(")) == (1, 1)
 
 
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
@@ -109,8 +161,13 @@ def test_a_load_keeps_and_counts_bad_lines_and_can_be_repeated(spark, lake, tmp_
         load = load_feed(lake, STEP_TRAINER, read_lines(spark, [str(tmp_path)]))
     assert (load.row_count, load.broken_lines, load.misfit_lines) == (2, 1, 1)
     assert rows_of(spark.table(f"{lake.database}.step_trainer_loaded")) == STEP_ROWS
-    kept = lake.read(load.quarantine).selectExpr("reason", "misfit_columns", "json_line", "endswith(file_path, '/a.json')")
-    assert rows_of(kept) == [("broken", None, STEP_LINES[3], True), ("misfit", "distancefromobject", STEP_LINES[1], True)]
+    kept = lake.read(load.quarantine).selectExpr("reason", "misfit_columns", "json_line", "right(file_path, 7)")
+    assert rows_of(kept) == [
+        ("broken", None, STEP_LINES[3], "/a.json"),
+        ("misfit", "distancefromobject", STEP_LINES[1], "/a.json"),
+    ]
+    published = lake.read(LOAD_RESULTS).select("feed", "row_count", "broken_lines", "misfit_lines")
+    assert rows_of(published) == [("step_trainer", 0, 0, 0), ("step_trainer", 2, 1, 1), ("step_trainer", 2, 1, 1)]
 
 
 def test_a_declared_landing_table_shows_files_that_land_later(lake):

@@ -70,8 +70,10 @@ def test_the_distance_model_beats_a_straight_line_on_the_held_out_week(spark, fo
 def test_the_saved_distance_model_ignores_held_out_distances_and_its_error_is_reported(spark, lake):
     examples = walk(spark, lambda time, force: round(400 - 200 * force) + (1000 if time >= 100 else 0))
     predicted = distance.train_and_test(lake, examples, held_out_from=100)
-    assert [guess for *_, guess in rows_of(predicted)] == pytest.approx([row[2] - 1000 for row in rows_of(predicted)], abs=1)
-    assert_same_rows(distance.predict(distance.load(reopened(lake)), examples.since(100).pairs()), predicted)
+    errors = rows_of(predicted.selectExpr("distancefromobject - predicted_distance"))
+    assert errors == [(pytest.approx(1000, abs=1),)] * 100
+    _, held_out = examples.split_at(100)
+    assert_same_rows(distance.predict(distance.load(reopened(lake)), held_out.pairs()), predicted)
     reported = lake.read(MODEL_METRICS).select("model", "metric", "value", "examples")
     assert rows_of(reported) == [("distance", "rmse", pytest.approx(1000, abs=1), 100)]
 
@@ -90,8 +92,10 @@ def test_the_step_detector_ranks_held_out_steps_as_well_as_the_magnitude_does(sp
 def test_the_saved_step_detector_scores_again_and_its_quality_is_reported(spark, lake):
     examples = walk(spark, lambda time, force: 100 if (force > 1.25) == (time < 100) else 275)
     steps.train_and_score(lake, examples, held_out_from=100)
-    assert {(y > 1.25, round(chance)) for _, _, _, y, _, chance in rows_of(lake.read(steps.STEP_SCORES))} == {(True, 1), (False, 0)}
-    assert_same_rows(steps.score(steps.load(reopened(lake)), examples.since(100).motion), lake.read(steps.STEP_SCORES))
+    scores = lake.read(steps.STEP_SCORES)
+    assert set(rows_of(scores.selectExpr("y > 1.25", "round(step_probability)"))) == {(True, 1), (False, 0)}
+    _, held_out = examples.split_at(100)
+    assert_same_rows(steps.score(steps.load(reopened(lake)), held_out.motion), scores)
     assert rows_of(lake.read(MODEL_METRICS).select("metric", "value", "examples")) == [("auc", 0.0, 100)]
 
 
@@ -139,7 +143,8 @@ def assert_is_clustering_of(points: np.ndarray, clusters: list[tuple]) -> float:
     for place, (*_, readings, error) in enumerate(clusters):
         own = distances.argmin(axis=1) == place
         assert (readings, error) == (own.sum(), pytest.approx(distances[own, place].sum(), rel=1e-9, abs=0))
-        assert np.linalg.norm(points[own].mean(axis=0) - centres[place]) <= max(0.01, 1e-12 * np.abs(centres[place]).max())
+        drift = np.linalg.norm(points[own].mean(axis=0) - centres[place])
+        assert drift <= max(0.01, 1e-12 * np.abs(centres[place]).max())
     return distances.min(axis=1).sum()
 
 
@@ -198,7 +203,9 @@ def test_odd_sessions_are_flagged_by_the_users_own_norm(spark):
     customers = [customer(user, f"trainer of {user}", None if user == "refuser" else 1) for user in users]
 
     traits = anomalies.session_traits(
-        frame(spark, ACCELEROMETER, motion * 2), frame(spark, STEP_TRAINER, trainer), frame(spark, CUSTOMER, customers * 2)
+        frame(spark, ACCELEROMETER, motion * 2),
+        frame(spark, STEP_TRAINER, trainer),
+        frame(spark, CUSTOMER, customers * 2),
     )
     scored = anomalies.score_sessions(traits).toArrow().to_pandas()
     assert len(scored) == 6 * 12 + 5 and list(scored[scored.anomaly_score.isna()].user) == ["walker-4"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from stridelake.feeds import ACCELEROMETER
+from stridelake.quality.profile import observe_tables
 from stridelake.quality.results import ROW_RULE_RESULTS
 from stridelake.quality.row_rules import MOTION_RULES, separate_rows
 from stridelake.quality.rules import Complete, Determines, FoundIn, Unique, evaluate_rules
@@ -46,3 +47,14 @@ def test_rows_are_separated_and_the_failures_of_each_rule_published(spark, lake)
         "axes_present": 2,
         "not_saturated": 1,
     }
+
+
+def test_any_table_can_be_observed_even_an_empty_one(spark):
+    rows = [("", 2**53, float("nan")), ("éé", 2**53 + 1, -1.5), ("éé", None, float("inf")), (None, None, None)]
+    named = {"mixed": frame(spark, "text string, whole bigint, real float", rows), "empty": frame(spark, "a int", [])}
+    assert rows_of(observe_tables(named)) == [
+        ("empty", "a", 0, 0, 0, None, None),
+        ("mixed", "real", 4, 1, 3, -1.5, -1.5),
+        ("mixed", "text", 4, 1, 2, 0.0, 2.0),
+        ("mixed", "whole", 4, 2, 2, 2.0**53, 2.0**53),
+    ]

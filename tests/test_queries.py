@@ -7,9 +7,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow as pa
 import pytest
 
+from stridelake.feeds import ACCELEROMETER, CUSTOMER
 from stridelake.queries import catalog, consent, incremental, landing, quality, reports, streams, zones
 from stridelake.queries.definitions import definition
-from tests.awkward import write_awkward_folder, write_data_folder
+from tests.awkward import ARRIVALS, archived_lines, landing_rows, write_awkward_folder, write_data_folder
 from tests.support import assert_same_rows, duck
 
 DEFINED = {
@@ -99,3 +100,15 @@ def test_query_returns_what_its_definition_says(runs, query):
     expected = duck(folder).sql(definition(DEFINED[query])).to_arrow_table()
     assert columns_of(actual) == columns_of(expected)
     assert_same_rows(actual, expected)
+
+
+def test_a_fortnight_in_which_a_feed_delivers_nothing_still_counts_as_a_run(spark, tmp_path):
+    landed = landing_rows(seed=3)
+    archives = {
+        feed: [(path, line_no, landed_at, line) for path, line_no, _, line in archived_lines(feed, landed[feed], 3)]
+        for feed, landed_at in ((CUSTOMER, ARRIVALS[1]), (ACCELEROMETER, ARRIVALS[-1]))
+    }
+    folder, query = write_data_folder(tmp_path, {}, archives), incremental.incremental_accelerometer_trusted
+    actual = query(spark, str(folder)).toArrow()
+    assert set(actual["run_no"].to_pylist()) == {3}
+    assert_same_rows(actual, duck(folder).sql(definition(DEFINED[query])).to_arrow_table())

@@ -8,22 +8,30 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from stridelake.operators.frames import aggregate
+from stridelake.feeds import ACCELEROMETER, CUSTOMER
+from stridelake.functions.clock import DAY_MS, LATEST_MS
+from stridelake.plans import daily
 from stridelake.storage.files import Folder
 from stridelake.storage.lake import Lake, SchemaConflict, Table
 from stridelake.storage.merged import MergedTable
 from stridelake.storage.workspace import materialize, new_folder
-from tests.support import data_files, frame, reopened, rows_of
+from tests.support import customer, data_files, frame, reopened, rows_of
 
 NOTES = Table("notes", "some/notes")
 DAILY = replace(NOTES, partition_keys=("day",))
-TOTALS = MergedTable(
-    Table("totals", "totals", "parquet"),
-    slice_of="key div 10",
-    combine=lambda rows: aggregate(rows, ["key"], total="sum(total)").where("total != 0"),
-    shown=["key", "total"],
-)
+
+
+class Totals(MergedTable):
+    table = Table("totals", "totals")
+    shown = ("key", "total")
+
+    def combine(self, rows):
+        return rows.groupBy("key").agg(F.sum("total").alias("total")).where("total != 0")
+
+    def slice_of(self):
+        return F.expr("key div 10")
 
 
 def amounts(spark, *rows):
@@ -64,7 +72,32 @@ def test_rewriting_a_partition_leaves_the_others_untouched(spark, lake):
     assert rows_of(lake.read(DAILY)) == [("a", 1), ("c", None), ("d", -3), ("new", 2)]
     assert others.items() <= data_files(lake, DAILY).items()
     assert spark.sql(f"SHOW PARTITIONS {lake.full_name(DAILY)}").count() == 4
-    assert lake.partition_values(DAILY) == ["-3", "1", "2"]
+    assert lake.partitions(DAILY) == [{"day": "-3"}, {"day": "1"}, {"day": "2"}, {"day": None}]
+
+
+def test_a_partition_that_is_put_again_is_replaced_with_all_that_lies_below_it(spark, lake):
+    table = replace(NOTES, partition_keys=("day", "topic"))
+    lake.declare(table, "note int, day int, topic string")
+    lake.put_partition(table, frame(spark, "note int, topic string", [(1, "old")]), day=1)
+    lake.put_partition(table, frame(spark, "note int", [(2,)]), day=2, topic="other")
+    lake.put_partition(table, frame(spark, "note int, topic string", [(3, "a/b='c'"), (4, None)]), day=1)
+    assert rows_of(lake.read(table)) == [(2, 2, "other"), (3, 1, "a/b='c'"), (4, 1, None)]
+    with pytest.raises(ValueError, match="leading partition keys"):
+        lake.put_partition(table, frame(spark, "note int, day int", []), topic="other")
+
+
+def test_a_day_of_trusted_readings_can_be_corrected_or_emptied_alone(spark, lake):
+    def readings(x, *times):
+        return frame(spark, ACCELEROMETER, [("ann", time, x, 0.0, 0.0) for time in times])
+
+    trusted, last_day = frame(spark, CUSTOMER, [customer("ann")]), LATEST_MS // DAY_MS
+    daily.write_days(lake, readings(1.0, -1, 0, DAY_MS - 1, DAY_MS, LATEST_MS, None), trusted)
+    assert daily.stored_days(lake) == [-1, 0, 1, last_day]
+    lake = reopened(lake)
+    for day in (0, 1, last_day):
+        daily.rewrite_day(lake, readings(2.0, -1, 0, DAY_MS - 1, LATEST_MS, None), trusted, day)
+    stored = rows_of(lake.read(daily.MOTION_BY_DAY).select("day", "x"))
+    assert stored == [(-1, 1.0), (0, 2.0), (0, 2.0), (last_day, 2.0), (None, 1.0)]
 
 
 def test_partitions_are_not_written_into_a_table_of_another_layout(spark, lake):
@@ -79,29 +112,29 @@ def test_partitions_are_not_written_into_a_table_of_another_layout(spark, lake):
 
 
 def test_a_merge_rewrites_only_the_slices_it_reaches_and_is_never_applied_twice(spark, lake):
-    TOTALS.merge(lake, 1, amounts(spark, (1, 5), (11, 5), (21, 5)))
-    untouched = {path: time for path, time in data_files(lake, TOTALS.table).items() if path.parent.name == "slice=2"}
-    TOTALS.merge(lake, 3, amounts(spark, (1, 1), (11, -5)))
-    TOTALS.merge(lake, 2, amounts(spark, (1, 1), (12, 7)))
-    settled = data_files(lake, TOTALS.table)
+    Totals(lake).merge(1, amounts(spark, (1, 5), (11, 5), (21, 5)))
+    untouched = {path: time for path, time in data_files(lake, Totals.table).items() if path.parent.name == "slice=2"}
+    Totals(lake).merge(3, amounts(spark, (1, 1), (11, -5)))
+    Totals(lake).merge(2, amounts(spark, (1, 1), (12, 7)))
+    settled = data_files(lake, Totals.table)
     later = reopened(lake)
-    TOTALS.merge(later, 3, amounts(spark, (1, 1), (11, -5)))
-    assert rows_of(later.read(TOTALS.table)) == rows_of(lake.read(TOTALS.table)) == [(1, 7), (12, 7), (21, 5)]
+    Totals(later).merge(3, amounts(spark, (1, 1), (11, -5)))
+    assert rows_of(later.read(Totals.table)) == rows_of(lake.read(Totals.table)) == [(1, 7), (12, 7), (21, 5)]
     assert untouched and untouched.items() <= settled.items()
-    assert data_files(lake, TOTALS.table) == settled
+    assert data_files(lake, Totals.table) == settled
 
 
 def test_a_merge_that_stops_before_its_commit_leaves_the_previous_table(spark, lake, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
 
-    TOTALS.merge(lake, 1, amounts(spark, (1, 5)))
+    Totals(lake).merge(1, amounts(spark, (1, 5)))
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         patched.setattr(Folder, "add_record", stop)
-        TOTALS.merge(lake, 2, amounts(spark, (1, 1), (11, 1)))
-    assert rows_of(lake.read(TOTALS.table)) == [(1, 5)]
-    TOTALS.merge(lake, 2, amounts(spark, (1, 1), (11, 1)))
-    assert rows_of(lake.read(TOTALS.table)) == [(1, 6), (11, 1)]
+        Totals(lake).merge(2, amounts(spark, (1, 1), (11, 1)))
+    assert rows_of(lake.read(Totals.table)) == [(1, 5)]
+    Totals(lake).merge(2, amounts(spark, (1, 1), (11, 1)))
+    assert rows_of(lake.read(Totals.table)) == [(1, 6), (11, 1)]
 
 
 def test_a_record_is_written_once(lake):

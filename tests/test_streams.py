@@ -102,7 +102,7 @@ def test_motion_windows(lake, inboxes, trusted, expected):
         return summaries.stream_motion_intensity(lake, inboxes[ACCELEROMETER].stream, trusted)
 
     lake = run_through_stops(lake, "motion_windows", inboxes, start)
-    assert_same_rows(lake.read(summaries.MOTION_WINDOWS.table), expected("motion_windows"))
+    assert_same_rows(lake.read(summaries.MotionWindows.table), expected("motion_windows"))
 
 
 def test_trainer_sessions(lake, inboxes, expected):
@@ -110,7 +110,7 @@ def test_trainer_sessions(lake, inboxes, expected):
         return summaries.stream_sessions(lake, inboxes[STEP_TRAINER].stream)
 
     lake = run_through_stops(lake, "trainer_sessions", inboxes, start)
-    assert_same_rows(lake.read(summaries.TRAINER_SESSIONS.table), expected("trainer_sessions"))
+    assert_same_rows(lake.read(summaries.TrainerSessions.table), expected("trainer_sessions"))
 
 
 def test_feed_health(spark, lake, tmp_path, expected):
@@ -120,7 +120,7 @@ def test_feed_health(spark, lake, tmp_path, expected):
         return summaries.stream_health(lake, {feed: inbox.stream for feed, inbox in inboxes.items()})
 
     lake = run_through_stops(lake, "feed_health", inboxes, start, LINES)
-    assert_same_rows(lake.read(summaries.FEED_HEALTH.table), expected("feed_health"))
+    assert_same_rows(lake.read(summaries.FeedHealth.table), expected("feed_health"))
 
 
 def test_a_running_stream_shows_late_readings_joining_sessions_of_two_periods(lake, inboxes):
@@ -130,7 +130,7 @@ def test_a_running_stream_shows_late_readings_joining_sessions_of_two_periods(la
     def sessions_after(*seconds):
         inbox.deliver([(PERIOD_MS + 1000 * second, "s", 100) for second in seconds])
         running.processAllAvailable()
-        stored = rows_of(lake.read(summaries.TRAINER_SESSIONS.table).select("session_start", "session_end", "readings"))
+        stored = rows_of(lake.read(summaries.TrainerSessions.table).select("session_start", "session_end", "readings"))
         return [((start - PERIOD_MS) // 1000, (end - PERIOD_MS) // 1000, readings) for start, end, readings in stored]
 
     try:

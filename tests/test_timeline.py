@@ -6,6 +6,7 @@ from itertools import groupby
 
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stridelake.operators.timeline import as_of, merge_spans, value_runs, with_nearest, with_previous
 from tests.support import assert_same_rows, frame
@@ -42,8 +43,8 @@ def test_nearest_points(spark, points, probes):
         if gaps:
             gap = min(gaps, key=abs)
             expected.append((key, time, points[key, time + gap], gap))
-    found = with_nearest(frame(spark, EVENT, probes), frame(spark, POINT, as_rows(points)), "key", "time", "value", REACH, BITS)
-    assert_same_rows(found, expected)
+    asking, offered = frame(spark, EVENT, probes), frame(spark, POINT, as_rows(points))
+    assert_same_rows(with_nearest(asking, offered, "key", "time", "value", REACH, BITS), expected)
 
 
 @few_examples
@@ -69,10 +70,11 @@ def test_runs_of_one_value(spark, points, min_points):
         if len(stretch) >= min_points:
             next_start = following[0][1] if following[0][0] == key else None
             expected.append((key, value, start, stretch[-1][1], len(stretch), next_start))
-    assert_same_rows(value_runs(frame(spark, POINT, as_rows(points)), "key", "time", "value", min_points, BITS), expected)
+    found = value_runs(frame(spark, POINT, as_rows(points)), "key", "time", "value", min_points, BITS)
+    assert_same_rows(found, expected)
 
 
 def test_spans_merge_up_to_the_gap_and_under_a_long_span(spark):
     spans = [(1, 0, 100), (1, 10, 20), (1, 50, 50), (1, 105, 106), (1, 112, 112), (2, 107, 111)]
-    merged = merge_spans(frame(spark, "key int, a bigint, b bigint", spans), "key", "a", "b", 5, {"parts": "count(*)"})
+    merged = merge_spans(frame(spark, "key int, a bigint, b bigint", spans), "key", "a", "b", 5, [F.count("*")])
     assert_same_rows(merged, [(1, 0, 106, 4), (1, 112, 112, 1), (2, 107, 111, 1)])

@@ -1,14 +1,12 @@
-"""The five zone jobs as a run: repeating, resuming, checking and purging. The customers are made up for the tests."""
+"""The five zone jobs as a run: repeating, resuming, checking and purging."""
 
 from __future__ import annotations
 
-import json
-
 import pytest
 from pyspark.errors import AnalysisException
 
-from stridelake.cli import main
-from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
+from stridelake.feeds import CUSTOMER, STEP_TRAINER
+from stridelake.operators.consent import without_withdrawn
 from stridelake.plans import tables
 from stridelake.plans.jobs import ZONE_JOBS
 from stridelake.plans.purge import purge_withdrawn
@@ -16,24 +14,9 @@ from stridelake.plans.run import Attempt, last_commit, run_jobs
 from stridelake.quality.checks import Check, column_count_above
 from stridelake.quality.results import CHECK_RESULTS
 from stridelake.storage.lake import Lake
-from tests.support import customer, data_files, frame, reopened, rows_of
-
-# Ann has a repeated row and shares a trainer with Bob, who withdraws. Cem sends nothing, and Dee never consents.
-LANDED = {
-    CUSTOMER: [
-        customer("ann", "shared", consent=0),
-        customer("ann", "shared", consent=0),
-        customer("bob", "shared", consent=99, updated=1),
-        customer("bob", "shared", consent=None, updated=2),
-        customer("cem", "idle"),
-        customer("dee", "private", consent=None),
-        customer(None, "shared"),
-    ],
-    ACCELEROMETER: [(user, time, 0.0, 0.5, 1.0) for user, time in [("ann", 1), ("bob", 1), ("bob", 2), ("dee", 1), (None, 1)]],
-    STEP_TRAINER: [(1, "shared", 100), (None, "shared", 100), (1, "idle", 100), (1, "private", 100)],
-}
-BUILT = [5, 4, 2, 4, 6]
-PURGED = [4, 2, 1, 2, 2]
+from tests.awkward import landing_rows
+from tests.household import BUILT, LANDED, PURGED, sizes
+from tests.support import data_files, frame, reopened, rows_of
 
 
 @pytest.fixture
@@ -41,8 +24,8 @@ def landing(spark):
     return {feed: frame(spark, feed, rows) for feed, rows in LANDED.items()}
 
 
-def sizes(lake: Lake) -> list[int]:
-    return [lake.read(table).count() for table in tables.ZONE_TABLES]
+def stored_lines(lake: Lake, table) -> list[bytes]:
+    return sorted(line for path in data_files(lake, table) for line in path.read_bytes().splitlines())
 
 
 def stop_before_commit_of(monkeypatch, table) -> None:
@@ -96,7 +79,8 @@ def test_the_outcome_is_published_even_if_the_write_fails(spark, lake):
     unwritable = spark.range(1).selectExpr("id AS sharewithresearchasofdate", "id AS twice", "id AS twice")
     with pytest.raises(AnalysisException):
         run_jobs(lake, {CUSTOMER: unwritable}, "doomed", ZONE_JOBS[:1])
-    assert rows_of(lake.read(CHECK_RESULTS).select("context", "row_count")) == [("customer_trusted_quality_check", None)]
+    published = lake.read(CHECK_RESULTS).select("context", "row_count")
+    assert rows_of(published) == [("customer_trusted_quality_check", None)]
 
 
 def test_a_failed_publish_is_logged_and_does_not_fail_the_job(spark, lake, landing, caplog):
@@ -113,25 +97,34 @@ def test_a_stopped_purge_is_finished_by_the_next_and_a_further_one_removes_nothi
     run_jobs(lake, landing, "nightly")
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         stop_before_commit_of(patched, tables.CUSTOMER_CURATED)
-        purge_withdrawn(lake, landing)
+        purge_withdrawn(lake, landing[CUSTOMER])
     lake = reopened(lake)
-    assert rows_of(purge_withdrawn(lake, landing)) == report(BUILT, PURGED)
+    assert rows_of(purge_withdrawn(lake, landing[CUSTOMER])) == report(BUILT, PURGED)
     assert not any("bob" in path.read_text() for table in tables.ZONE_TABLES for path in data_files(lake, table))
-    assert rows_of(purge_withdrawn(lake, landing)) == report(PURGED, PURGED)
-
-
-def test_each_job_can_be_started_alone_from_the_command_line(spark, tmp_path, capsys):
-    folders = []
-    for feed, rows in LANDED.items():
-        (tmp_path / feed.name).mkdir()
-        (tmp_path / feed.name / "a.json").write_text("\n".join(json.dumps(dict(zip(feed.columns, row))) for row in rows))
-        folders += [f"--{feed.name.replace('_', '-')}", str(tmp_path / feed.name)]
-    build = ["build", "--root", str(tmp_path / "lake")]
-
-    with pytest.raises(SystemExit, match="--customer"):
-        main([*build, "--database", "alone", "--only", "customer_trusted"])
-    for number, table in enumerate(tables.ZONE_TABLES[:-1]):
-        main([*build, "--database", f"alone_{number}", *folders, "--only", table.name])
-    main([*build, "--database", "alone", "--only", "machine_learning_curated", "--report"])
-    assert sizes(Lake(spark, str(tmp_path / "lake"), "alone")) == BUILT
-    assert "machine_learning_curated" in capsys.readouterr().out
+    assert rows_of(purge_withdrawn(lake, landing[CUSTOMER])) == report(PURGED, PURGED)
+
+
+def test_purged_tables_equal_a_build_without_the_withdrawn_line_by_line(spark, lake):
+    landing = {feed: frame(spark, feed, rows) for feed, rows in landing_rows(seed=1).items()}
+    run_jobs(lake, landing, "nightly")
+    assert purge_withdrawn(lake, landing[CUSTOMER]).where("rows_removed > 0 AND rows_after > 0").count() == 5
+    rebuilt = Lake.fresh(spark)
+    run_jobs(rebuilt, {**landing, CUSTOMER: without_withdrawn(landing[CUSTOMER])}, "nightly")
+    for table in tables.ZONE_TABLES:
+        assert stored_lines(lake, table) == stored_lines(rebuilt, table)
+
+
+def test_a_stopped_purge_does_not_bring_back_what_a_later_build_has_replaced(lake, landing, monkeypatch):
+    run_jobs(lake, {**landing, STEP_TRAINER: landing[STEP_TRAINER].where("false")}, "nightly")
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        stop_before_commit_of(patched, tables.CUSTOMER_TRUSTED)
+        purge_withdrawn(lake, landing[CUSTOMER])
+    run_jobs(lake, landing, "nightly")
+    purge_withdrawn(lake, landing[CUSTOMER])
+    assert sizes(lake) == PURGED
+
+
+def test_a_purge_refuses_an_unfinished_build(lake, landing):
+    run_jobs(lake, landing, "nightly", ZONE_JOBS[:1])
+    with pytest.raises(ValueError, match="no commit: accelerometer_trusted"):
+        purge_withdrawn(lake, landing[CUSTOMER])
