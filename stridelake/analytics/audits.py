@@ -14,7 +14,7 @@ from stridelake.functions.clock import day_of
 from stridelake.functions.readings import consents
 from stridelake.functions.text import loose_form
 from stridelake.operators.frames import union_all
-from stridelake.operators.joins import FEW_SALTS, lookup
+from stridelake.operators.joins import lookup_large
 from stridelake.operators.ownership import motion_by_trainer, ownerships
 from stridelake.operators.zones import copies_per_instant, curated_customers, senders, trusted_customers, weighted_times
 
@@ -26,7 +26,7 @@ def reconcile_zones(customers: DataFrame, motion: DataFrame, steps: DataFrame) -
     """
     per_user = motion.groupBy(F.col("user").alias("email")).agg(F.count("*").alias("readings"))
     per_serial = steps.groupBy("serialnumber").agg(F.count("*").alias("readings"))
-    versions = lookup(customers.groupBy(CUSTOMER.columns).count(), per_user, "email", "left", FEW_SALTS).withColumns(
+    versions = lookup_large(customers.groupBy(CUSTOMER.columns).count(), per_user, "email", "left").withColumns(
         {"trusted": consents(), "curated": consents() & F.isnotnull("readings")}
     )
     accounts = customers.groupBy("email").agg(
@@ -94,7 +94,7 @@ def shared_serials(customers: DataFrame, motion: DataFrame, steps: DataFrame) ->
         .agg(F.bool_or(consents()).alias("consents"))
     )
     shared = (
-        lookup(owners, senders(motion).withColumn("sends", F.lit(True)), "email", "left", FEW_SALTS)
+        lookup_large(owners, senders(motion).withColumn("sends", F.lit(True)), "email", "left")
         .groupBy("serialnumber")
         .agg(
             F.count("*").alias("owners"),
@@ -142,7 +142,7 @@ def data_per_customer(customers: DataFrame, motion: DataFrame, steps: DataFrame)
         F.count("*").alias("motion_rows"), F.max("timestamp").alias("last_motion_time")
     )
     return (
-        lookup(owned, per_serial, "serialnumber", "left", FEW_SALTS)
+        lookup_large(owned, per_serial, "serialnumber", "left")
         .groupBy("email")
         .agg(
             F.count("serialnumber").alias("serials"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stridelake.feeds import Feed
 from stridelake.functions import json_text
 from stridelake.functions.text import folder_of
-from stridelake.sources.parsing import parse_members, parse_rows
+from stridelake.sources.parsing import parse_rows
 
 
 def discover_keys(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -20,14 +20,13 @@ def discover_keys(lines: DataFrame, feed: Feed) -> DataFrame:
     shapes = lines.groupBy(F.expr(json_text.shape_of("json_line")).alias("json_line")).agg(
         F.count("*").alias("line_count"), F.min("landed_at").alias("landed_at")
     )
-    keys, tokens = F.map_keys("members"), F.map_values("members")
-    last_token = F.element_at(tokens, -F.array_position(F.reverse(keys), F.col("key")).cast("int"))
-    json_key, json_type = F.expr(json_text.string_of("key")), F.expr(json_text.json_type("token"))
+    keys, values = F.map_keys("members"), F.map_values("members")
+    last_value = F.element_at(values, -F.array_position(F.reverse(keys), F.col("key")).cast("int"))
     return (
-        parse_members(shapes, "line_count", "landed_at")
+        shapes.withColumn("members", F.expr(json_text.spaced_members("json_line")))
         .withColumn("key", F.explode(F.array_distinct(keys)))
-        .withColumn("token", last_token)
-        .groupBy(json_key.alias("json_key"), json_type.alias("json_type"))
+        .withColumn("value", last_value)
+        .groupBy(F.substr("key", F.lit(2)).alias("json_key"), F.expr(json_text.json_type("value")).alias("json_type"))
         .agg(F.sum("line_count").alias("line_count"), F.min("landed_at").alias("first_landed_at"))
         .select(F.lit(feed.name).alias("feed"), "*", F.lower("json_key").isin(feed.columns).alias("declared"))
     )

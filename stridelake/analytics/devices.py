@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stridelake.operators.components import connected_components
 from stridelake.operators.frames import union_all
-from stridelake.operators.joins import FEW_SALTS, lookup, pair_on
+from stridelake.operators.joins import lookup, lookup_large, pair_on
 from stridelake.operators.ownership import ownerships
 from stridelake.session import side_by_side
 from stridelake.storage.workspace import materialize
@@ -24,7 +24,7 @@ def device_groups(customers: DataFrame) -> DataFrame:
     """
     owned = ownerships(customers)
     anchors = owned.groupBy("serialnumber").agg(F.min("user").alias("anchor"))
-    linked = connected_components(lookup(owned, anchors, "serialnumber", salts=FEW_SALTS).select("user", "anchor"))
+    linked = connected_components(lookup_large(owned, anchors, "serialnumber").select("user", "anchor"))
 
     # A serial is counted for its anchor, and thereby once for its group.
     members = (
@@ -34,7 +34,7 @@ def device_groups(customers: DataFrame) -> DataFrame:
         .agg(F.coalesce(F.min("least"), "email").alias("group_id"), F.count("serialnumber").alias("serials"))
     )
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_emails"), F.sum("serials").alias("group_serials"))
-    return lookup(members.drop("serials"), sizes, "group_id", salts=FEW_SALTS)
+    return lookup_large(members.drop("serials"), sizes, "group_id")
 
 
 def likely_users(steps: DataFrame, motion: DataFrame, customers: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -97,7 +97,7 @@ def _contenders(trainers: DataFrame, phones: DataFrame, crowd: int) -> DataFrame
     overlaps = materialize(meetings.groupBy(cohorts).agg(F.count("*").alias("in_crowds")))
 
     placed = lookup(lookup(met_apart, trainer_members, "serialnumber", "left"), phone_members, "user", "left")
-    totals = lookup(placed, overlaps, cohorts, "left", FEW_SALTS).select(
+    totals = lookup_large(placed, overlaps, cohorts, "left").select(
         "serialnumber", "user", (F.col("shared") + F.zeroifnull("in_crowds")).alias("shared")
     )
     favourites = overlaps.groupBy("trainer_cohort").agg(
@@ -117,6 +117,6 @@ def _cohorts(times: DataFrame, crowded: DataFrame, member: str, cohort: str) ->
     high, low = (F.conv(F.substring(digest, start, 15), 16, 10).cast("decimal(20)") for start in (1, 16))
     signed = attended.groupBy(member).agg(F.sum(high).alias("high"), F.sum(low).alias("low"))
     leaders = signed.groupBy("high", "low").agg(F.min(member).alias(cohort))
-    members = materialize(lookup(signed, leaders, ["high", "low"], salts=FEW_SALTS).select(member, cohort))
+    members = materialize(lookup_large(signed, leaders, ["high", "low"]).select(member, cohort))
     of_leaders = lookup(attended, members.where(F.col(member) == F.col(cohort)), member)
     return members, of_leaders.select(cohort, "instant")

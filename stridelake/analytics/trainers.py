@@ -95,6 +95,6 @@ def _times_per_cell(steps: DataFrame, phones: DataFrame, reach: int) -> DataFram
     )
     return (
         union_all([phone_times, step_times.dropna()])
-        .groupBy("serialnumber", "cell")
+        .groupBy("cell", "serialnumber")
         .agg(F.collect_set("sensorreadingtime").alias("step_times"), F.collect_set("timestamp").alias("phone_times"))
     )

@@ -1,9 +1,9 @@
 """A shortcut for plain JSON lines, which are nearly all that a feed delivers.
 
-A line is plain if it is one object without escapes or arrays, and every declared value in it
-surely fits its type. One pattern recognizes such a line and captures those values, in half the
-time of a general parse. Any other line is left to :mod:`stridelake.functions.json_text`, so the
-pattern may turn down sound lines but must never accept a doubtful one.
+A line is plain if it is one object without escapes, arrays or exponents, and its declared keys hold
+values of the right kind. One pattern recognizes such a line and captures those values, which is
+much cheaper than a general parse. Any other line is left to :mod:`stridelake.functions.json_text`,
+so the pattern may turn down sound lines but must never accept a doubtful one.
 
 The functions take and give SQL text, because the landing views store them in the catalog.
 """
@@ -13,45 +13,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 _STRING = r'"[^"\\\x00-\x1f]*"'
-_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?"
-_SCALAR = f"(?:{_STRING}|{_NUMBER}|true|false|null)"
+_NUMBER = r"-?+(?:0|[1-9]\d*)(?:\.\d+)?+"
+_SCALAR = f"{_STRING}|{_NUMBER}|true|false|null"
+_FLAT_OBJECT = rf'\{{ *(?:"\w*" *: *(?:{_SCALAR}) *(?:, *(?=")|(?=\}})))*+\}}'
 
-# The values that fit each declared type beyond doubt.
-_FITTING = {
-    "string": _STRING,
-    "int": r"-?(?:0|[1-9]\d{0,8})",
-    "bigint": r"-?(?:0|[1-9]\d{0,17})",
-    "float": _NUMBER,
-    "double": _NUMBER,
-}
+# What leads up to a key: the opening brace or a comma, and a quote. The usual forms are tried first.
+_BEFORE_KEY = r'(?:,"|^\{"|(?:^\{| *,) *")'
 
 
 def capture(line: str, fields: Sequence[tuple[str, str]]) -> str:
-    """An array that starts with the closing brace if the line is plain, followed by each field's text.
+    """An array of each field's JSON text, empty for an absent key, that ends in a brace only if the line is plain.
 
     A group that matches again keeps its last match, so the last of repeated keys counts.
     """
-    names = "|".join(name for name, _ in fields)
-    declared = [f'(?i:{name})" *: *({_FITTING[sql_type]}|null)' for name, sql_type in fields]
-    flat_object = _open_object(rf'\w*" *: *{_SCALAR}') + r"\}"
-    undeclared = rf'(?!(?i:{names})")\w*" *: *(?:{_SCALAR}|{flat_object})'
-    plain = _open_object("|".join([*declared, undeclared])) + r"(\})[ \r]*\z"
-    groups = "\t".join(f"${number}" for number in (len(fields) + 1, *range(1, len(fields) + 1)))
-    return f"split(regexp_replace({line}, r'^(?: *{plain}|(?s:.*))', '{groups}'), '\t')"
+    declared = [f'(?i){name}"(?-i) *: *({_STRING if kind == "string" else _NUMBER}|null)' for name, kind in fields]
+    undeclared = rf'(?!(?i:{"|".join(dict(fields))})")\w*" *: *(?:{_SCALAR}|{_FLAT_OBJECT})'
+    plain = rf"(?=\{{)(?:{_BEFORE_KEY}(?:{'|'.join([*declared, undeclared])}))++ *(\}})[ \r]*\z"
+    groups = "\t".join(f"${number}" for number in range(1, len(fields) + 2))
+    return f"split(regexp_replace({line}, r'^(?:{plain}|(?s:.*))', '{groups}'), '\t')"
 
 
 def is_plain(captured: str) -> str:
     """Whether :func:`capture` recognized its line."""
-    return f"({captured}[0] = '}}')"
-
-
-def typed_value(captured: str, place: int, sql_type: str) -> str:
-    """The value of a plain line's field, counted from 1; null if its key is absent or null."""
-    text = f"{captured}[{place}]"
-    value = f"""replace({text}, '"')""" if sql_type == "string" else f"CAST({text} AS {sql_type})"
-    return f"IF({text} IN ('', 'null'), NULL, {value})"
-
-
-def _open_object(member: str) -> str:
-    """A pattern for an object up to its closing brace, given one for a member after its first quote."""
-    return rf'\{{ *(?:"(?:{member}) *(?:, *(?=")|(?=\}})))*+'
+    return f"(element_at({captured}, -1) = '}}')"

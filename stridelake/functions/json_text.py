@@ -2,13 +2,16 @@
 
 A typed JSON schema matches keys case-sensitively and reads a miss as null, so lines are read as
 ``map<string, string>`` instead, which keeps every key in its order. Such a map would make ``"7"``
-and ``7`` look alike. Every string of the line therefore gets a leading space before it is parsed.
-The map's values are called tokens here: a token that starts with a space was a string, and any
-other token is the JSON text of its value.
+and ``7`` look alike. Every string of the line, keys included, therefore gets a leading space before
+it is parsed: a value that starts with a space was a string, and any other is JSON text.
 
 The functions take and give SQL text, because the landing views store them in the catalog.
 """
 
+from __future__ import annotations
+
+from collections.abc import Sequence
+
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'maxStringLen', '2147483647', 'maxNumLen', '2147483647')"
@@ -18,63 +21,47 @@ _STRICT = (
 _STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
 
 
-def parse_with_end_mark(line: str) -> str:
-    """Parse a line as the first element of an array that ends in a mark; see :func:`sole_object`."""
-    spaced = (
-        rf"""IF(contains({line}, chr(92)), regexp_replace({line}, r'"{_STRING_REST}', '" $1'),"""
-        f""" replace({line}, '"', '" '))"""
-    )
-    return f"""from_json(concat('[', {spaced}, ',{{"end":null}}]'), 'array<map<string, string>>', {_STRICT})"""
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def sole_object(parsed: str) -> str:
-    """The keys and tokens of a line that is exactly one object, else null.
+def spaced_members(line: str) -> str:
+    """The map of a line that is exactly one object, else null. Its keys and strings start with the added space.
 
-    Spark's parser stops after the first value and would accept ``{} junk``. Only a line that is
-    one value leaves the end mark in second place, and no line can imitate a key without a space.
+    Spark's parser stops after the first value and would accept ``{} junk``, so the line is parsed
+    as the first element of an array that ends in a mark. Only a line that is one value leaves the
+    mark in second place, and no line can imitate its key, which has no space.
     """
-    return f"IF(size({parsed}) = 2 AND map_contains_key({parsed}[1], 'end'), {parsed}[0], NULL)"
-
-
-def has_content(line: str) -> str:
-    """Whether a line holds anything but white space."""
-    return rf"{line} RLIKE r'(?U)\S'"
-
+    spaced = rf"""regexp_replace({line}, r'"{_STRING_REST}', '" $1')"""
+    parsed = f"""from_json(concat('[', {spaced}, ',{{"end":null}}]'), 'array<map<string, string>>', {_STRICT})"""
+    return let("parsed", parsed, "IF(size(parsed) = 2 AND map_contains_key(parsed[1], 'end'), parsed[0], NULL)")
 
-def keys_last_first(members: str) -> str:
-    """The keys in lower case and reverse order, so that a search finds the last of repeated keys."""
-    return f"reverse(transform(map_keys({members}), key -> lower(key)))"
 
+def tokens(line: str, columns: Sequence[str]) -> str:
+    """The array of a line's tokens for the columns, or null unless the line is exactly one object.
 
-def token_of(column: str, keys: str, tokens: str) -> str:
-    """The token for a column, given :func:`keys_last_first` and the tokens in line order."""
-    return f"element_at({tokens}, -int(nullif(array_position({keys}, ' {column.lower()}'), 0)))"
-
-
-def string_of(token: str) -> str:
-    """The text of a key or of a string token."""
-    return f"substring({token}, 2)"
-
-
-def typed_value(token: str, sql_type: str) -> str:
-    """A token as a value of the declared type; null if it does not fit."""
-    if sql_type == "string":
-        json_text = f"""regexp_replace({token}, r'" {_STRING_REST}', '"$1')"""
-        return f"IF(startswith({token}, ' '), {string_of(token)}, {json_text})"
+    A token is the JSON text of the last value whose key matches the column, except that the escapes
+    of a string are resolved.
+    """
+    wanted = ", ".join(f"' {column.lower()}'" for column in columns)
+    last_match = "try_element_at(filter(members, member -> lower(member.key) = wanted), -1).value"
     # The parser renders a number beyond the range of a double as a quoted infinity.
-    number = f"""btrim({token}, '"')""" if sql_type in ("float", "double") else token
-    return f"IF(startswith({token}, ' '), NULL, try_cast({number} AS {sql_type}))"
+    unspaced = f"""btrim(regexp_replace(found, r'" {_STRING_REST}', '"$1'), '"')"""
+    token = let("found", last_match, f"""IF(startswith(found, ' '), '"' || substring(found, 2) || '"', {unspaced})""")
+    each_token = f"IF(members IS NULL, NULL, transform(array({wanted}), wanted -> {token}))"
+    return let("members", f"map_entries({spaced_members(line)})", each_token)
 
 
-def json_type(token: str) -> str:
-    """The name of a token's JSON type, telling integers from other numbers."""
+def json_type(spaced_value: str) -> str:
+    """The name of the JSON type of a value of :func:`spaced_members`, telling integers from other numbers."""
     return f"""CASE
-        WHEN {token} IS NULL THEN 'null'
-        WHEN startswith({token}, ' ') THEN 'string'
-        WHEN startswith({token}, '{{') THEN 'object'
-        WHEN startswith({token}, '[') THEN 'array'
-        WHEN {token} IN ('true', 'false') THEN 'boolean'
-        WHEN {token} RLIKE '^-?[0-9]+$' THEN 'integer'
+        WHEN {spaced_value} IS NULL THEN 'null'
+        WHEN startswith({spaced_value}, ' ') THEN 'string'
+        WHEN startswith({spaced_value}, '{{') THEN 'object'
+        WHEN startswith({spaced_value}, '[') THEN 'array'
+        WHEN {spaced_value} IN ('true', 'false') THEN 'boolean'
+        WHEN {spaced_value} RLIKE '^-?[0-9]+$' THEN 'integer'
         ELSE 'decimal' END"""
 
 
@@ -82,11 +69,11 @@ def shape_of(line: str) -> str:
     """A line with the same keys and types, and as sound or broken, whose values are mostly "", 0 or 0.0.
 
     Values are known by the quote and colon before them. That is safe unless the line has an escape
-    or a string that starts with a colon, and such a line is its own shape.
+    or a string that starts like a colon, and such a line is its own shape.
     """
     whole = r"-?(?:0|[1-9]\d*)"
     shape = line
     for value, stand_in in ((r'"[^"\x00-\x1f]*"', '""'), (rf"{whole}\.\d+", "0.0"), (whole, "0")):
-        shape = f"""regexp_replace({shape}, r'": ?{value}(?=[,}}])', '":{stand_in}')"""
-    is_safe = rf"""NOT contains({line}, chr(92)) AND {line} RLIKE r'^(?:[^"]*"(?!:)[^"]*")*+[^"]*$'"""
+        shape = f"""regexp_replace({shape}, r'" *: *{value}(?= *[,}}])', '":{stand_in}')"""
+    is_safe = rf"""NOT contains({line}, chr(92)) AND {line} RLIKE r'^(?:[^"]*"(?! *:)[^"]*")*+[^"]*$'"""
     return f"IF({is_safe}, {shape}, {line})"

@@ -106,10 +106,10 @@ def _session_sums(motion: DataFrame, steps: DataFrame, trusted: DataFrame) -> Da
     phone = materialize(readings.groupBy("user", "timestamp").agg(F.max(magnitude()).alias("m")))
     trainer = (
         steps.where(has_valid_distance())
-        .groupBy("serialnumber", F.col("sensorreadingtime").alias("timestamp"))
+        .groupBy(F.col("sensorreadingtime").alias("timestamp"), "serialnumber")
         .agg(F.min("distancefromobject").cast("double").alias("d"))
     )
-    paired = motion_by_trainer(phone, ownerships(trusted), steps).join(trainer, ["serialnumber", "timestamp"])
+    paired = motion_by_trainer(phone, ownerships(trusted), steps).join(trainer, ["timestamp", "serialnumber"])
 
     m, d, one = F.col("m"), F.col("d"), F.lit(1)
     phone_terms = {"instants": one, "m": m, "mm": m * m, "frozen": m.eqNullSafe(F.col("previous")).cast("int")}

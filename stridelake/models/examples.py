@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stridelake.feeds import ACCELEROMETER, STEP_TRAINER
 from stridelake.functions.readings import STEP_DISTANCE_MM, has_finite_axes, has_valid_distance, magnitude
-from stridelake.operators.joins import FEW_SALTS, lookup
+from stridelake.operators.joins import lookup_large
 from stridelake.operators.ownership import steps_of_curated_serials
 from stridelake.operators.zones import of_trusted_users, paired_readings, trusted_customers
 from stridelake.session import side_by_side
@@ -71,7 +71,7 @@ class Examples:
             F.avg(distance).alias("mean_distance"),
             F.var_pop(distance).alias("distance_variance"),
         )
-        return lookup(self.motion, labels, "timestamp", salts=FEW_SALTS)
+        return lookup_large(self.motion, labels, "timestamp")
 
     def by_magnitude(self, limit: float) -> DataFrame:
         """The examples pooled by their ``magnitude``, capped at ``limit``, to the phone's resolution.

@@ -21,6 +21,8 @@ from stridelake.storage.lake import Lake, Table
 MODEL_FOLDER = "models/steps"
 STEP_SCORES = Table("step_scores", "accelerometer/step_scores", "parquet")
 
+TILT = 1e-4
+
 
 def train(examples: Examples) -> IsotonicRegressionModel | None:
     """Fit the probability of a step; None unless there are examples of both steps and rest."""
@@ -40,10 +42,14 @@ def load(lake: Lake) -> IsotonicRegressionModel:
 
 
 def score(model: IsotonicRegressionModel, readings: DataFrame) -> DataFrame:
-    """Add ``step_probability`` to rows with finite ``x``, ``y`` and ``z``."""
-    scored = model.transform(readings.withColumn("magnitude", magnitude())).drop("magnitude")
-    # Interpolation can overshoot by a rounding error.
-    return scored.withColumn("step_probability", F.least(F.greatest("step_probability", F.lit(0.0)), F.lit(1.0)))
+    """Add ``step_probability`` to rows with finite ``x``, ``y`` and ``z``.
+
+    The fitted curve is flat in stretches. A slight tilt keeps the harder of two jolts ranked first there.
+    """
+    scored = model.transform(readings.withColumn("magnitude", magnitude()))
+    rising = 1 - 1 / (F.col("magnitude") + 2)
+    tilted = F.least(F.col("step_probability") * (1 - TILT) + rising * TILT, F.lit(1.0))
+    return scored.withColumn("step_probability", tilted).drop("magnitude")
 
 
 def train_and_score(lake: Lake, examples: Examples, held_out_from: int) -> None:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.operators.joins import FEW_SALTS, lookup
+from stridelake.operators.joins import lookup_large
 from stridelake.storage.workspace import materialize
 
 LINKS_PER_BLOCK = 500_000
@@ -38,14 +38,14 @@ def connected_components(edges: DataFrame, links_per_block: int = LINKS_PER_BLOC
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its parent on to that parent's least parent."""
     above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "above")
-    moved = lookup(links, above, "parent", "left", FEW_SALTS)
+    moved = lookup_large(links, above, "parent", "left")
     return moved.select("node", F.coalesce("above", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its parents to the least of those parents."""
     lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
-    moved = lookup(links, lowest, "node", salts=FEW_SALTS)
+    moved = lookup_large(links, lowest, "node")
     return moved.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
 
 

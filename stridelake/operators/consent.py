@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.clock import chunk_of
 from stridelake.functions.readings import consents
-from stridelake.operators.joins import FEW_SALTS, lookup
+from stridelake.operators.joins import lookup, lookup_large
 from stridelake.operators.timeline import CHUNK_BITS, as_of, value_runs
 from stridelake.operators.zones import of_trusted_users, trusted_customers
 from stridelake.storage.workspace import materialize
@@ -48,7 +48,7 @@ def withdrawn_emails(customers: DataFrame) -> DataFrame:
 
 def without_withdrawn(customers: DataFrame) -> DataFrame:
     """The customer rows, less every version of those who have withdrawn."""
-    return lookup(customers, withdrawn_emails(customers), "email", "anti", FEW_SALTS)
+    return lookup_large(customers, withdrawn_emails(customers), "email", "anti")
 
 
 def consent_periods(customers: DataFrame) -> DataFrame:

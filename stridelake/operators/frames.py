@@ -42,10 +42,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(rows: DataFrame, expansion: int = 1) -> bool:
+    """Whether ``expansion`` times the size of a frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) * expansion <= settings.autoBroadcastJoinThreshold()
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

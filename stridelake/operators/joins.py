@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from stridelake.operators.frames import fits_broadcast, literal_rows, union_all
 
-# Salts for a lookup table that is far smaller than the rows, and for one of about their size.
-MANY_SALTS, FEW_SALTS = 8, 2
+# How many ways a key's rows are spread by a lookup, and so how often its table of keys is copied.
+SALTS, LARGE_TABLE_SALTS = 8, 2
+
+# How much larger than its Parquet files a table of times and counts can be in memory.
+_LARGE_TABLE_EXPANSION = 8
 
 # A stripe of a busy key holds about this many rows, so that a tile yields about a million pairs.
 STRIPE_ROWS = 1024
@@ -25,27 +28,27 @@ _SAMPLED_PER_STRIPE = 16
 _REPEAT_BLOCK = 4096
 
 
-def lookup(
-    rows: DataFrame, keys: DataFrame, on: str | Sequence[str], how: str = "inner", salts: int = MANY_SALTS
-) -> DataFrame:
-    """Join skewed ``rows`` to ``keys``, which has one or a few rows for each key.
+def lookup(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join skewed ``rows`` to a far smaller table of ``keys``, which has one or a few rows for each key.
 
     ``how`` is inner, left, semi or anti. The result has the columns of ``rows`` in their order,
     then those that ``keys`` adds.
 
-    ``keys`` is broadcast if its size allows. Otherwise it is copied ``salts`` times and each key's
+    ``keys`` is broadcast if its size allows. Otherwise it is copied ``SALTS`` times and each key's
     rows are dealt over the copies. Salting also gives an aggregated ``keys`` an exchange of its
     own, which lets adaptive execution split the partitions that are still too large as finely as
     their size demands.
     """
-    on = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(keys):
-        joined = rows.join(F.broadcast(keys), on, how)
-    else:
-        copied = keys.withColumn("_salt", _each_below(F.lit(salts)))
-        joined = rows.withColumn("_salt", _one_below(F.lit(salts), rows)).join(copied, [*on, "_salt"], how)
-    added = [] if how in ("semi", "anti") else [name for name in keys.columns if name not in on]
-    return joined.select(*rows.columns, *added)
+        return _join(rows, F.broadcast(keys), on, how)
+    return _join(rows, keys, on, how, SALTS)
+
+
+def lookup_large(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`lookup` for ``keys`` that are about as many as the ``rows``, and so costly to copy or broadcast."""
+    if fits_broadcast(keys, _LARGE_TABLE_EXPANSION):
+        return _join(rows, F.broadcast(keys), on, how)
+    return _join(rows, keys.hint("merge"), on, how, LARGE_TABLE_SALTS)
 
 
 def pair_on(left: DataFrame, right: DataFrame, on: Sequence[str], stripe_rows: int = STRIPE_ROWS) -> DataFrame:
@@ -102,6 +105,17 @@ def repeat_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def _join(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], how: str, salts: int = 1) -> DataFrame:
+    on = [on] if isinstance(on, str) else list(on)
+    added = [] if how in ("semi", "anti") else [name for name in keys.columns if name not in on]
+    columns = [*rows.columns, *added]
+    if salts > 1:
+        rows = rows.withColumn("_salt", _one_below(F.lit(salts), rows))
+        keys = keys.withColumn("_salt", _each_below(F.lit(salts)))
+        on.append("_salt")
+    return rows.join(keys, on, how).select(columns)
+
+
 def _one_below(count: Column, rows: DataFrame) -> Column:
     """A number below ``count`` that spreads even identical rows, and that a retried task gets again."""
     return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), count).cast("int")

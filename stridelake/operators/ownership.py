@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stridelake.feeds import STEP_TRAINER
 from stridelake.functions.clock import chunk_of, chunks_around
 from stridelake.functions.readings import AXES
-from stridelake.operators.joins import FEW_SALTS, lookup, pair_on, repeat_rows
+from stridelake.operators.joins import lookup, lookup_large, pair_on, repeat_rows
 from stridelake.operators.timeline import with_nearest
 from stridelake.operators.zones import PAIR_COLUMNS, senders, trusted_customers
 
@@ -40,14 +40,14 @@ def motion_by_trainer(motion: DataFrame, owners: DataFrame, steps: DataFrame, re
     activity = steps.select("serialnumber", F.explode(around_steps).alias("chunk")).distinct()
     in_use = pair_on(activity, lookup(owners, fleets, "user", "semi"), ["serialnumber"])
     chunked = dated.withColumn("chunk", chunk_of("timestamp", _ACTIVITY_BITS))
-    of_fleets = lookup(chunked, in_use, ["user", "chunk"], salts=FEW_SALTS).drop("chunk")
+    of_fleets = lookup_large(chunked, in_use, ["user", "chunk"]).drop("chunk")
     return lookup(dated, lookup(owners, fleets, "user", "anti"), "user").unionByName(of_fleets)
 
 
 def steps_of_curated_serials(steps: DataFrame, motion: DataFrame, customers: DataFrame) -> DataFrame:
     """The step readings of the trusted zone, each as often as it landed however many customers share its serial."""
     owned = trusted_customers(customers).select("email", "serialnumber")
-    serials = lookup(owned, senders(motion), "email", "semi", FEW_SALTS).select("serialnumber").distinct()
+    serials = lookup_large(owned, senders(motion), "email", "semi").select("serialnumber").distinct()
     return lookup(steps, serials, "serialnumber", "semi")
 
 
@@ -55,7 +55,7 @@ def pairs_of_one_owner(steps: DataFrame, motion: DataFrame, customers: DataFrame
     """Step and accelerometer readings of one instant whose user is a consenting owner of the trainer."""
     own_motion = motion_by_trainer(motion, ownerships(trusted_customers(customers)), steps)
     timed = own_motion.withColumnRenamed("timestamp", "sensorreadingtime")
-    return pair_on(steps, timed, ["serialnumber", "sensorreadingtime"]).select(PAIR_COLUMNS)
+    return pair_on(steps, timed, ["sensorreadingtime", "serialnumber"]).select(PAIR_COLUMNS)
 
 
 def pairs_nearest_in_time(
@@ -68,7 +68,7 @@ def pairs_nearest_in_time(
     axes_nulls_last = [part for axis in AXES for part in (F.isnull(axis), F.col(axis))]
     candidates = (
         motion_by_trainer(motion, ownerships(trusted_customers(customers)), steps, reach)
-        .groupBy("serialnumber", F.col("timestamp").alias("sensorreadingtime"))
+        .groupBy(F.col("timestamp").alias("sensorreadingtime"), "serialnumber")
         .agg(F.min(F.struct("user", *axes_nulls_last)).alias("reading"))
     )
     probes = steps.groupBy(STEP_TRAINER.columns).agg(F.count("*").alias("copies"))

@@ -3,6 +3,7 @@
 A window over a key would hand all readings of a busy account or device to one task. These
 operators cut time into chunks, open their windows over key and chunk, and carry across the cuts
 only what the next chunk needs. Inputs have one row per key and millisecond, which bounds a chunk.
+The chunk comes first in each window, because Spark sorts fastest by a leading number.
 """
 
 from __future__ import annotations
@@ -15,16 +16,18 @@ from pyspark.sql import functions as F
 from stridelake.functions.clock import chunk_of, chunks_around
 from stridelake.operators.frames import union_all
 
-# Chunks of about 70 minutes.
-CHUNK_BITS = 22
+# Chunks of about 70 minutes, and of about 4 minutes where only near neighbours matter.
+CHUNK_BITS, SHORT_CHUNK_BITS = 22, 18
 
 
-def with_previous(points: DataFrame, key: str, time: str, value: str, reach: int, bits: int = CHUNK_BITS) -> DataFrame:
+def with_previous(
+    points: DataFrame, key: str, time: str, value: str, reach: int, bits: int = SHORT_CHUNK_BITS
+) -> DataFrame:
     """Add ``previous``: the value of the key's preceding point if it is at most ``reach`` earlier.
 
     A point near the end of its chunk is lent to the next one.
     """
-    in_order = Window.partitionBy(key, "chunk").orderBy(time)
+    in_order = Window.partitionBy("chunk", key).orderBy(time)
     within_reach = F.try_subtract(time, F.lag(time).over(in_order)) <= reach
     return (
         points.withColumn("chunk", F.explode(chunks_around(time, bits, before=0, after=reach)))
@@ -35,7 +38,7 @@ def with_previous(points: DataFrame, key: str, time: str, value: str, reach: int
 
 
 def with_nearest(
-    probes: DataFrame, points: DataFrame, key: str, time: str, value: str, reach: int, bits: int = CHUNK_BITS
+    probes: DataFrame, points: DataFrame, key: str, time: str, value: str, reach: int, bits: int = SHORT_CHUNK_BITS
 ) -> DataFrame:
     """The probes that have a point of their key within ``reach``, with the nearest one's ``value``.
 
@@ -50,7 +53,7 @@ def with_nearest(
     )
     together = union_all([probes.withColumn("chunk", chunk_of(time, bits)), offered]).dropna(subset=[key, time])
 
-    in_order = Window.partitionBy(key, "chunk").orderBy(time, F.isnull("point"))
+    in_order = Window.partitionBy("chunk", key).orderBy(time, F.isnull("point"))
     neighbours = {
         "earlier": F.expr("lag(point) IGNORE NULLS").over(in_order),
         "later": F.expr("lead(point) IGNORE NULLS").over(in_order),
@@ -83,7 +86,7 @@ def as_of(events: DataFrame, versions: DataFrame, key: str, time: str, value: st
         .dropna(subset=[value])
     )
 
-    so_far = Window.partitionBy(key, "chunk").orderBy(time, "is_event").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("chunk", key).orderBy(time, "is_event").rowsBetween(Window.unboundedPreceding, 0)
     return (
         union_all([asking, offered, carried_in])
         .withColumn(value, F.last(value, ignorenulls=True).over(so_far))
@@ -146,7 +149,7 @@ def merge_spans(spans: DataFrame, key: str, start: str, end: str, gap: int, meas
 
 def _runs_within_chunks(points: DataFrame, key: str, time: str, value: str, bits: int) -> DataFrame:
     """The runs of each key and ``chunk`` taken alone, numbered from 1 by ``piece_no``."""
-    in_chunk = Window.partitionBy(key, "chunk").orderBy(time)
+    in_chunk = Window.partitionBy("chunk", key).orderBy(time)
     opens = ~F.equal_null(value, F.lag(value).over(in_chunk))
     return (
         points.select(key, time, value, chunk_of(time, bits).alias("chunk"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stridelake.feeds import CUSTOMER, STEP_TRAINER
 from stridelake.functions.readings import AXES, consents
-from stridelake.operators.joins import FEW_SALTS, lookup, pair_on, repeat_rows
+from stridelake.operators.joins import lookup, lookup_large, pair_on, repeat_rows
 
 PAIR_COLUMNS = [*STEP_TRAINER.columns, "user", *AXES]
 PAIR_DDL = f"{STEP_TRAINER.ddl}, user string, x float, y float, z float"
@@ -31,7 +31,7 @@ def trusted_motion(motion: DataFrame, trusted: DataFrame) -> DataFrame:
 
 def curated_customers(trusted: DataFrame, motion: DataFrame) -> DataFrame:
     """The distinct trusted rows of customers who have sent an accelerometer reading."""
-    return lookup(trusted.select(CUSTOMER.columns), senders(motion), "email", "semi", FEW_SALTS).distinct()
+    return lookup_large(trusted.select(CUSTOMER.columns), senders(motion), "email", "semi").distinct()
 
 
 def trusted_steps(steps: DataFrame, curated: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ class ZoneJob:
     """A job applies ``transform`` to landing feeds and catalog tables, and writes ``output``.
 
     Its quality results are published under ``quality_context``. A job that passes over JSON tables
-    twice sets ``caches_inputs``, so that they are parsed only once.
+    twice sets ``caches_inputs``, so that a run which includes it parses them only once.
     """
 
     output: Table
@@ -29,8 +29,8 @@ class ZoneJob:
     inputs: tuple[Feed | Table, ...]
     caches_inputs: bool = False
 
-    def read_inputs(self, lake: Lake, landing: Landing) -> list[DataFrame]:
-        return [landing[each] if isinstance(each, Feed) else lake.read(each) for each in self.inputs]
+    def rows(self, lake: Lake, landing: Landing) -> DataFrame:
+        return self.transform(*(landing[each] if isinstance(each, Feed) else lake.read(each) for each in self.inputs))
 
 
 # In the order in which they depend on each other.

@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import nullcontext
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass
+from itertools import dropwhile
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -81,19 +82,18 @@ class Attempt:
     def run(self, jobs: Iterable[ZoneJob] = ZONE_JOBS) -> None:
         """Run the jobs from the first one on that this run has not committed."""
         log.info("%s: attempt %d of run %s", self._job_name, self.number, self.run_id)
-        redo = False
-        for job in jobs:
-            redo = redo or job.output not in self._done
-            if redo:
+        pending = list(dropwhile(lambda job: job.output in self._done, jobs))
+        to_cache = {table for job in pending if job.caches_inputs for table in job.inputs}
+        with ExitStack() as caches:
+            for job in pending:
+                caches.enter_context(cached(*map(self._lake.read, to_cache.intersection(job.inputs))))
+                to_cache.difference_update(job.inputs)
                 self.commit(job, self.stage(job))
 
     def stage(self, job: ZoneJob) -> Commit:
         """Write a job's rows without showing them, and return what :meth:`commit` is to record."""
-        inputs = job.read_inputs(self._lake, self._landing)
-        with cached(*inputs) if job.caches_inputs else nullcontext():
-            rows = job.transform(*inputs)
-            row_count = self._check_and_write(job, rows)
-        return Commit(self.run_id, self.number, rows.schema.toNullable().toDDL(), row_count)
+        rows = job.rows(self._lake, self._landing)
+        return Commit(self.run_id, self.number, rows.schema.toNullable().toDDL(), self._check_and_write(job, rows))
 
     def commit(self, job: ZoneJob, staged: Commit) -> None:
         """Record a staged table durably, then show it in the catalog."""

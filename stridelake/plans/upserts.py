@@ -39,7 +39,7 @@ class LatestMotion(MergedTable):
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return (
-            rows.groupBy("user", "timestamp")
+            rows.groupBy("timestamp", "user")
             .agg(F.max(F.struct(*DELIVERY_ORDER, *AXES)).alias("last"), F.sum("deliveries").alias("deliveries"))
             .select("user", "timestamp", "last.*", "deliveries")
         )

@@ -15,7 +15,7 @@ from pyspark.sql.types import NumericType, StructField
 from stridelake.functions.readings import is_finite
 from stridelake.operators import zones
 from stridelake.operators.frames import literal_rows, union_all
-from stridelake.operators.joins import FEW_SALTS, lookup
+from stridelake.operators.joins import lookup_large
 from stridelake.plans import tables
 from stridelake.storage.workspace import materialize
 
@@ -42,7 +42,7 @@ def observe_zones(customers: DataFrame, motion: DataFrame, steps: DataFrame) ->
     paired = tables.MACHINE_LEARNING_CURATED.name
 
     def sensor_values(table_name: str, readings: DataFrame, time: str, partners: str) -> DataFrame:
-        met = lookup(readings, shared_instants.select(F.col("instant").alias(time), partners), time, "left", FEW_SALTS)
+        met = lookup_large(readings, shared_instants.select(F.col("instant").alias(time), partners), time, "left")
         weights = {table_name: F.col("copies"), paired: F.col("copies") * F.col(partners)}
         return _values(met, readings.drop("copies").columns, weights)
 

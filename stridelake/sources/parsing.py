@@ -5,86 +5,69 @@ repeated keys counts, and undeclared keys are ignored. A string column takes any
 column takes only a number that fits its type; anything else is a misfit, which makes that column
 null and keeps the row. Blank lines are skipped, and all other lines are broken.
 
-The steps are lists of SQL expressions, so that a DataFrame and a stored view parse alike.
+A line is first cut into one token of text per column, and the tokens are then typed. Both steps
+are SQL expressions, so that a DataFrame and a stored view parse alike.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stridelake.feeds import Feed
 from stridelake.functions import json_plain, json_text
-from stridelake.functions.quoting import identifier
 
 BROKEN, MISFIT = "broken", "misfit"
 
 
+def parse_rows(lines: DataFrame, feed: Feed, *keep: str) -> DataFrame:
+    """The rows that the column ``json_line`` gives: the declared columns, then the columns of ``lines`` to keep."""
+    return lines.selectExpr(*keep, _tokens(feed)).where("tokens IS NOT NULL").selectExpr(*_typed_columns(feed), *keep)
+
+
+def parse_rows_sql(lines_table: str, feed: Feed) -> str:
+    """:func:`parse_rows` over a catalog table as SQL text, for use in a stored view."""
+    columns = ", ".join(_typed_columns(feed))
+    return f"SELECT {columns} FROM (SELECT {_tokens(feed)} FROM {lines_table}) WHERE tokens IS NOT NULL"
+
+
 def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Every row of ``lines`` with the declared columns of its ``json_line`` and a verdict.
 
     ``is_row`` tells whether the line gives a row. ``reason`` is ``BROKEN``, ``MISFIT`` or null, and
     ``misfit_columns`` lists the misfits in declared order.
     """
-    carried = [identifier(name) for name in lines.columns]
-    misfits = ", ".join(f"IF({name}_token IS NOT NULL AND {name} IS NULL, '{name}', NULL)" for name in feed.columns)
-    reason = f"""CASE WHEN misfits != '' THEN '{MISFIT}'
-                      WHEN NOT is_row AND {json_text.has_content("json_line")} THEN '{BROKEN}' END"""
+    each_misfit = [f"IF({_has_value(at)} AND `{name}` IS NULL, '{name}', NULL)" for at, name in enumerate(feed.columns)]
+    is_row, misfits = F.isnotnull("tokens"), F.col("misfits")
+    reason = F.when(misfits != "", MISFIT).when(~is_row & F.col("json_line").rlike(r"(?U)\S"), BROKEN)
     return (
-        _apply(lines, _row_steps(feed, carried))
-        .selectExpr("*", f"concat_ws(',', {misfits}) AS misfits")
-        .selectExpr(*carried, *feed.columns, "is_row", f"{reason} AS reason", "nullif(misfits, '') AS misfit_columns")
+        lines.selectExpr("*", _tokens(feed))
+        .selectExpr("*", *_typed_columns(feed))
+        .withColumn("misfits", F.concat_ws(",", *map(F.expr, each_misfit)))
+        .withColumns({"is_row": is_row, "reason": reason, "misfit_columns": F.when(misfits != "", misfits)})
+        .drop("tokens", "misfits")
     )
 
 
-def parse_rows(lines: DataFrame, feed: Feed, *keep: str) -> DataFrame:
-    """The rows that ``lines`` give: the declared columns, then the columns of ``lines`` to keep."""
-    return _apply(lines, _row_steps(feed, keep)).where("is_row").select(*feed.columns, *keep)
+def _tokens(feed: Feed) -> str:
+    """The column ``tokens``: an array with one token per declared column, null unless the line is one object."""
+    either = f"IF({json_plain.is_plain('captured')}, captured, {json_text.tokens('json_line', feed.columns)})"
+    tokens = json_text.let("captured", json_plain.capture("json_line", feed.fields), either)
+    # Filters cannot be pushed through a generator; below it, each would parse the line again.
+    return f"explode(array({tokens})) AS tokens"
 
 
-def parse_rows_sql(lines_table: str, feed: Feed) -> str:
-    """:func:`parse_rows` over a catalog table as SQL text, for use in a stored view."""
-    text = f"SELECT json_line FROM {lines_table}"
-    for step in _row_steps(feed, carried=()):
-        text = f"SELECT {', '.join(step)} FROM ({text})"
-    return f"SELECT {', '.join(feed.columns)} FROM ({text}) WHERE is_row"
-
-
-def parse_members(lines: DataFrame, *keep: str) -> DataFrame:
-    """The keys and tokens of each line as a map ``members``, null unless the line is one object."""
-    parsed = lines.selectExpr(*keep, f"{json_text.parse_with_end_mark('json_line')} AS parsed")
-    return parsed.selectExpr(*keep, f"{json_text.sole_object('parsed')} AS members")
+def _has_value(at: int) -> str:
+    return f"tokens[{at}] NOT IN ('', 'null')"
 
 
-def _apply(lines: DataFrame, steps: list[list[str]]) -> DataFrame:
-    for step in steps:
-        lines = lines.selectExpr(*step)
-    return lines
+def _typed_columns(feed: Feed) -> list[str]:
+    def typed(token: str, sql_type: str) -> str:
+        if sql_type == "string":
+            return f"""IF(startswith({token}, '"'), substring({token}, 2, length({token}) - 2), {token})"""
+        return f"try_cast({token} AS {sql_type})"
 
-
-def _row_steps(feed: Feed, carried: Sequence[str]) -> list[list[str]]:
-    """The successive select lists that lead from ``json_line`` to ``is_row`` and the typed columns.
-
-    A line ends up with either a ``plain`` capture or a ``<column>_token`` for each column it has.
-    """
-    is_plain = json_plain.is_plain("captured")
-    tokens = ", ".join(f"{json_text.token_of(name, 'keys', 'tokens')} AS {name}_token" for name in feed.columns)
-    values = [
-        f"coalesce({json_plain.typed_value('plain', place, sql_type)},"
-        f" {json_text.typed_value(f'{name}_token', sql_type)}) AS {name}"
-        for place, (name, sql_type) in enumerate(feed.fields, 1)
-    ]
     return [
-        ["*", f"{json_plain.capture('json_line', feed.fields)} AS captured"],
-        [
-            *carried,
-            f"IF({is_plain}, captured, NULL) AS plain",
-            f"IF({is_plain}, NULL, {json_text.parse_with_end_mark('json_line')}) AS parsed",
-        ],
-        [*carried, "plain", f"{json_text.sole_object('parsed')} AS members"],
-        [*carried, "plain", f"{json_text.keys_last_first('members')} AS keys", "map_values(members) AS tokens"],
-        # Filters cannot be pushed through a generator; below it, each would parse the line again.
-        [*carried, f"inline(array(struct(plain IS NOT NULL OR tokens IS NOT NULL AS is_row, plain, {tokens})))"],
-        ["*", *values],
+        f"IF({_has_value(at)}, {typed(f'tokens[{at}]', sql_type)}, NULL) AS `{name}`"
+        for at, (name, sql_type) in enumerate(feed.fields)
     ]

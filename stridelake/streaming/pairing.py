@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from stridelake.feeds import ACCELEROMETER, STEP_TRAINER, Feed
 from stridelake.functions.clock import period_of
-from stridelake.operators.frames import union_all
-from stridelake.operators.joins import pair_on, repeat_rows
-from stridelake.operators.zones import PAIR_COLUMNS, PAIR_DDL
+from stridelake.operators.joins import repeat_rows
+from stridelake.operators.zones import PAIR_COLUMNS, PAIR_DDL, paired_readings
 from stridelake.plans.tables import MACHINE_LEARNING_CURATED
 from stridelake.storage.lake import Lake, Table
-from stridelake.streaming.growth import Growth
+from stridelake.streaming.growth import Growth, added_by
 from stridelake.streaming.sinks import by_run
 
 # The trusted readings of both feeds, each with the number of ``copies`` that its run added.
@@ -42,14 +41,9 @@ def append_pairs(lake: Lake, run_no: int) -> None:
     nearby = lake.read(TRUSTED_READINGS).where(F.col("period").isin(periods))
     steps = Growth.of_feed(STEP_TRAINER, nearby, run_no, "copies")
     motion = Growth.of_feed(ACCELEROMETER, nearby, run_no, "copies")
+    lake.put_partition(PAIRS, repeat_rows(added_by(_weighted_pairs, steps, motion)), run_no=run_no)
 
-    # Both terms of the growth are one join, in which a row meets only those of its own term.
-    left = _as_terms(steps.new, steps.old).withColumnRenamed("copies", "step_copies")
-    right = _as_terms(motion.whole, motion.new).withColumnRenamed("timestamp", "sensorreadingtime")
-    pairs = pair_on(left, right, ["sensorreadingtime", "term"])
-    weighted = pairs.select(*PAIR_COLUMNS, (F.col("step_copies") * F.col("copies")).alias("copies"))
-    lake.put_partition(PAIRS, repeat_rows(weighted), run_no=run_no)
 
-
-def _as_terms(*sides: DataFrame) -> DataFrame:
-    return union_all(side.withColumn("term", F.lit(term)) for term, side in enumerate(sides))
+def _weighted_pairs(steps: DataFrame, motion: DataFrame) -> DataFrame:
+    pairs = paired_readings(steps.withColumnRenamed("copies", "step_copies"), motion)
+    return pairs.select(*PAIR_COLUMNS, (F.col("step_copies") * F.col("copies")).alias("copies"))

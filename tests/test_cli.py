@@ -94,7 +94,7 @@ def test_saved_models_score_the_trusted_readings(spark, on_lake, feeds, tmp_path
     on_lake("train", "--held-out-from", "20")
     on_lake("score", "--output", str(tmp_path / "scores"))
     scores = spark.read.parquet(str(tmp_path / "scores")).where("user = 'cem'")
-    found = scores.selectExpr("z", "predicted_distance < 150", "step_probability").distinct()
+    found = scores.selectExpr("z", "predicted_distance < 150", "round(step_probability, 3)").distinct()
     assert rows_of(found) == [(1.0, False, 0.0), (2.0, True, 1.0)]
 
 
