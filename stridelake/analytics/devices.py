@@ -12,7 +12,7 @@ from stridelake.operators.ownership import ownerships
 from stridelake.session import side_by_side
 from stridelake.storage.workspace import materialize
 
-# An instant is crowded if more than this many trainers and more than this many phones report it.
+# An instant is crowded if more than this many trainers report it.
 CROWD = 32
 
 
@@ -78,9 +78,7 @@ def _contenders(trainers: DataFrame, phones: DataFrame, crowd: int) -> DataFrame
     everyone. There, all who attend the same set of crowded instants are one cohort, and cohorts are
     paired instead. Of the users that a serial meets in crowds only, just the least of a cohort can win.
     """
-    smaller_side = F.least(F.count("serialnumber"), F.count("user")).alias("attendance")
-    attendance = union_all([trainers, phones]).groupBy("instant").agg(smaller_side)
-    crowded = materialize(attendance.where(F.col("attendance") > crowd).select("instant"))
+    crowded = materialize(trainers.groupBy("instant").count().where(F.col("count") > crowd).select("instant"))
     met_apart = (
         lookup(trainers, crowded, "instant", "anti")
         .join(phones, "instant")

@@ -11,7 +11,7 @@ from stridelake.feeds import ACCELEROMETER, STEP_TRAINER
 from stridelake.functions.readings import STEP_DISTANCE_MM, has_finite_axes, has_valid_distance, magnitude
 from stridelake.operators.joins import lookup_large
 from stridelake.operators.ownership import steps_of_curated_serials
-from stridelake.operators.zones import of_trusted_users, paired_readings, trusted_customers
+from stridelake.operators.zones import join_on_time, of_trusted_users, trusted_customers
 from stridelake.session import side_by_side
 from stridelake.storage.workspace import materialize
 
@@ -56,7 +56,7 @@ class Examples:
         )
 
     def pairs(self) -> DataFrame:
-        return paired_readings(self.steps, self.motion)
+        return join_on_time(self.steps, self.motion)
 
     def labelled(self) -> DataFrame:
         """Each paired accelerometer reading with a summary of the step readings at its instant.

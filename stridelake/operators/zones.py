@@ -4,6 +4,8 @@ The consent filters on the sensor feeds are inner joins: a reading appears once
 customer row, old versions and repeats included. Customers are therefore counted per key first, and
 the count travels with a reading as ``copies``. The zone tables expand it; reports use it as a
 weight and never build the copies. Keys compare exactly, and null matches nothing.
+
+The trusted customer and step tables keep any column that their feed gains; the other three have fixed columns.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.feeds import CUSTOMER, STEP_TRAINER
+from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.functions.readings import AXES, consents
 from stridelake.operators.joins import lookup, lookup_large, pair_on, repeat_rows
 
@@ -26,7 +28,7 @@ def trusted_customers(customers: DataFrame) -> DataFrame:
 
 def trusted_motion(motion: DataFrame, trusted: DataFrame) -> DataFrame:
     """Each accelerometer reading once per trusted customer row with its user's address."""
-    return repeat_rows(weighted_motion(motion, trusted))
+    return repeat_rows(weighted_motion(motion.select([motion[name] for name in ACCELEROMETER.columns]), trusted))
 
 
 def curated_customers(trusted: DataFrame, motion: DataFrame) -> DataFrame:
@@ -40,10 +42,12 @@ def trusted_steps(steps: DataFrame, curated: DataFrame) -> DataFrame:
 
 
 def paired_readings(steps: DataFrame, motion: DataFrame) -> DataFrame:
-    """Step and accelerometer readings taken at the same instant, whoever they belong to.
+    """Step and accelerometer readings taken at the same instant, whoever they belong to."""
+    return join_on_time(steps, motion).select(PAIR_COLUMNS)
+
 
-    A pair has the columns of its step reading, then those of its accelerometer reading but the time.
-    """
+def join_on_time(steps: DataFrame, motion: DataFrame) -> DataFrame:
+    """:func:`paired_readings` with all columns of both sides, the time only once."""
     return pair_on(steps, motion.withColumnRenamed("timestamp", "sensorreadingtime"), ["sensorreadingtime"])
 
 

@@ -48,13 +48,13 @@ class LatestMotion(MergedTable):
         return period_of("timestamp")
 
 
-def upsert_customers(lake: Lake, run_no: int, lines: DataFrame) -> None:
+def upsert_customers(lake: Lake, lines: DataFrame, run_no: int) -> None:
     """Merge customer versions into ``customer_latest``. An older version that lands later changes nothing."""
     versions = parse_rows(lines, CUSTOMER, *DELIVERY_ORDER)
-    LatestCustomers(lake).merge(run_no, versions.where("email IS NOT NULL"))
+    LatestCustomers(lake).merge(versions.where("email IS NOT NULL"), run_no)
 
 
-def upsert_motion(lake: Lake, run_no: int, lines: DataFrame) -> None:
+def upsert_motion(lake: Lake, lines: DataFrame, run_no: int) -> None:
     """Merge readings into ``accelerometer_latest``, where a resent reading replaces the earlier one."""
     readings = parse_rows(lines, ACCELEROMETER, *DELIVERY_ORDER).dropna(subset=["user", "timestamp"])
-    LatestMotion(lake).merge(run_no, readings.withColumn("deliveries", F.lit(1).cast("bigint")))
+    LatestMotion(lake).merge(readings.withColumn("deliveries", F.lit(1).cast("bigint")), run_no)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stridelake.feeds import STEP_TRAINER
 from stridelake.operators.frames import use_all_cores
 from stridelake.operators.zones import trusted_customers
 from stridelake.plans import daily
-from stridelake.queries.deliveries import FORTNIGHTS
 from stridelake.sources.dataset import Dataset
 from stridelake.sources.parsing import parse_rows
 from stridelake.storage.lake import Lake, Table
@@ -16,6 +18,8 @@ from stridelake.storage.lake import Lake, Table
 CUSTOMER_SNAPSHOT = Table("customer_snapshot", "customer/snapshot")
 STEP_TRAINER_READINGS = Table("step_trainer_readings", "step_trainer/readings")
 
+BATTERY_LEVEL_SINCE = datetime(2024, 3, 18, tzinfo=timezone.utc)
+
 
 def catalog_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers written to a JSON table, written over it again, and read back by name with no value changed."""
@@ -25,12 +29,12 @@ def catalog_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(CUSTOMER_SNAPSHOT)
 
 
-def catalog_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A step-trainer table that gains ``batterylevel`` in the last fortnight, when trainers begin to send it."""
+def catalog_evolution(spark: SparkSession, data_dir: str, since: datetime = BATTERY_LEVEL_SINCE) -> DataFrame:
+    """A step-trainer table that gains the column ``batterylevel`` when trainers begin to send it."""
     lines, lake = use_all_cores(Dataset(spark, data_dir).archive(STEP_TRAINER)), Lake.fresh(spark)
-    with_battery = STEP_TRAINER.with_field("batterylevel", "int")
-    lake.append(STEP_TRAINER_READINGS, parse_rows(lines.where(f"NOT {FORTNIGHTS[-1]}"), STEP_TRAINER))
-    lake.append(STEP_TRAINER_READINGS, parse_rows(lines.where(FORTNIGHTS[-1]), with_battery))
+    earlier, with_battery = F.col("landed_at") < since, STEP_TRAINER.with_field("batterylevel", "int")
+    lake.append(STEP_TRAINER_READINGS, parse_rows(lines.where(earlier), STEP_TRAINER))
+    lake.append(STEP_TRAINER_READINGS, parse_rows(lines.where(~earlier), with_battery))
     return lake.read(STEP_TRAINER_READINGS)
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from datetime import datetime, timezone
 from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stridelake.feeds import Feed
 from stridelake.session import side_by_side
@@ -14,21 +17,22 @@ from stridelake.sources.dataset import Dataset
 from stridelake.sources.folders import stream_feed
 from stridelake.storage.lake import Lake
 
-_SECOND_FORTNIGHT = "TIMESTAMP '2024-03-04 00:00:00Z'"
-_THIRD_FORTNIGHT = "TIMESTAMP '2024-03-18 00:00:00Z'"
+# The times at which scheduled runs start, in ascending order. One more run takes all that lands later.
+Schedule = Sequence[datetime]
 
-# The lines that each run of a fortnightly schedule finds newly landed.
-FORTNIGHTS = (
-    f"landed_at < {_SECOND_FORTNIGHT}",
-    f"landed_at >= {_SECOND_FORTNIGHT} AND landed_at < {_THIRD_FORTNIGHT}",
-    f"landed_at >= {_THIRD_FORTNIGHT}",
-)
+FORTNIGHTLY = (datetime(2024, 3, 4, tzinfo=timezone.utc), datetime(2024, 3, 18, tzinfo=timezone.utc))
 
 
-def deliver(data: Dataset, lake: Lake, feeds: Iterable[Feed], when: str = "true") -> dict[Feed, str]:
-    """Land the archived lines that meet a condition as JSON files, and return each feed's folder."""
+def lines_per_run(schedule: Schedule) -> list[Column]:
+    """For each run, a filter for the archived lines that it finds newly landed."""
+    landed_before = [F.lit(False), *(F.col("landed_at") < start for start in schedule), F.lit(True)]
+    return [now & ~last_time for last_time, now in pairwise(landed_before)]
+
+
+def deliver(data: Dataset, lake: Lake, feeds: Iterable[Feed], lines: Column | str = "true") -> dict[Feed, str]:
+    """Land the archived lines that pass a filter as JSON files, and return each feed's folder."""
     folders = {feed: lake.path(feed.landing_folder) for feed in feeds}
-    side_by_side(lake.spark, *(partial(replay, data.archive(feed).where(when), folders[feed]) for feed in folders))
+    side_by_side(lake.spark, *(partial(replay, data.archive(feed).where(lines), folders[feed]) for feed in folders))
     return folders
 
 

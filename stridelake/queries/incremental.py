@@ -1,4 +1,4 @@
-"""The archived feeds replayed fortnight by fortnight, through jobs that handle only what is new."""
+"""The archived feeds replayed on a schedule, through jobs that handle only what is new."""
 
 from __future__ import annotations
 
@@ -8,54 +8,54 @@ from stridelake.feeds import ACCELEROMETER, CUSTOMER, FEEDS
 from stridelake.operators.frames import use_all_cores
 from stridelake.plans import tables
 from stridelake.plans.upserts import LatestCustomers, LatestMotion, upsert_customers, upsert_motion
-from stridelake.queries.deliveries import FORTNIGHTS, deliver, watch_landing
+from stridelake.queries.deliveries import FORTNIGHTLY, Schedule, deliver, lines_per_run, watch_landing
 from stridelake.sources.dataset import Dataset
 from stridelake.storage.lake import Lake
 from stridelake.streaming.incremental import append_trusted_customers, update_trusted_zone
 from stridelake.streaming.refresh import refresh_zones
 
 
-def incremental_customer_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_customer_trusted(spark: SparkSession, data_dir: str, runs: Schedule = FORTNIGHTLY) -> DataFrame:
     """The trusted customers with the ``run_no`` that appended each, every run reading new files only."""
     data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
     streams = watch_landing(lake, [CUSTOMER])
-    for fortnight in FORTNIGHTS:
-        deliver(data, lake, streams, fortnight)
+    for new_lines in lines_per_run(runs):
+        deliver(data, lake, streams, new_lines)
         append_trusted_customers(lake, streams[CUSTOMER]).awaitTermination()
     return lake.read(tables.CUSTOMER_TRUSTED)
 
 
-def incremental_accelerometer_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_accelerometer_trusted(spark: SparkSession, data_dir: str, runs: Schedule = FORTNIGHTLY) -> DataFrame:
     """The trusted readings with their ``run_no``, each judged by the customers known at that run."""
     data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
     streams = watch_landing(lake, [CUSTOMER, ACCELEROMETER])
-    for fortnight in FORTNIGHTS:
-        deliver(data, lake, streams, fortnight)
+    for new_lines in lines_per_run(runs):
+        deliver(data, lake, streams, new_lines)
         update_trusted_zone(lake, streams[CUSTOMER], streams[ACCELEROMETER])
     return lake.read(tables.ACCELEROMETER_TRUSTED)
 
 
-def incremental_lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_lake_refresh(spark: SparkSession, data_dir: str, runs: Schedule = FORTNIGHTLY) -> DataFrame:
     """The paired table kept equal to a full rebuild by appending, with the ``run_no`` that added each row."""
     data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
     streams = watch_landing(lake, FEEDS)
-    for fortnight in FORTNIGHTS:
-        deliver(data, lake, streams, fortnight)
+    for new_lines in lines_per_run(runs):
+        deliver(data, lake, streams, new_lines)
         refresh_zones(lake, streams).awaitTermination()
     return lake.read(tables.MACHINE_LEARNING_CURATED)
 
 
-def customer_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_latest_upsert(spark: SparkSession, data_dir: str, runs: Schedule = FORTNIGHTLY) -> DataFrame:
     """One current record per customer, merged run by run from late and repeated versions."""
     archive, lake = Dataset(spark, data_dir).archive(CUSTOMER), Lake.fresh(spark)
-    for run_no, fortnight in enumerate(FORTNIGHTS, 1):
-        upsert_customers(lake, run_no, archive.where(fortnight))
+    for run_no, new_lines in enumerate(lines_per_run(runs), 1):
+        upsert_customers(lake, archive.where(new_lines), run_no)
     return lake.read(LatestCustomers.table)
 
 
-def accelerometer_resend_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def accelerometer_resend_merge(spark: SparkSession, data_dir: str, runs: Schedule = FORTNIGHTLY) -> DataFrame:
     """One reading per user and instant, merged run by run from repeated and corrected uploads."""
     archive, lake = Dataset(spark, data_dir).archive(ACCELEROMETER), Lake.fresh(spark)
-    for run_no, fortnight in enumerate(FORTNIGHTS, 1):
-        upsert_motion(lake, run_no, use_all_cores(archive.where(fortnight)))
+    for run_no, new_lines in enumerate(lines_per_run(runs), 1):
+        upsert_motion(lake, use_all_cores(archive.where(new_lines)), run_no)
     return lake.read(LatestMotion.table)

@@ -13,9 +13,9 @@ from stridelake.storage.lake import Lake
 HELD_OUT_FROM = 1_711_324_800_000
 
 
-def distance_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_model(spark: SparkSession, data_dir: str, held_out_from: int = HELD_OUT_FROM) -> DataFrame:
     """The held-out examples with the distance that a model of the phone's motion predicts for them."""
-    return distance.train_and_test(Lake.fresh(spark), _examples(spark, data_dir).stored(), HELD_OUT_FROM)
+    return distance.train_and_test(Lake.fresh(spark), _examples(spark, data_dir).stored(), held_out_from)
 
 
 def distance_model_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,10 +23,10 @@ def distance_model_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lake.fresh(spark).replace(calibration.CALIBRATIONS, calibration.calibrate_users(_examples(spark, data_dir)))
 
 
-def step_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+def step_detector(spark: SparkSession, data_dir: str, held_out_from: int = HELD_OUT_FROM) -> DataFrame:
     """The trusted readings of the held-out week, paired or not, with the probability that each is a step."""
     lake = Lake.fresh(spark)
-    steps.train_and_score(lake, _examples(spark, data_dir).stored(), HELD_OUT_FROM)
+    steps.train_and_score(lake, _examples(spark, data_dir).stored(), held_out_from)
     return lake.read(steps.STEP_SCORES)
 
 

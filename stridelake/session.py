@@ -27,6 +27,9 @@ SETTINGS = {
 
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    # Opening a local file costs little, so even small inputs are split over the cores.
+    "spark.sql.files.openCostInBytes": "1m",
     # Without Hadoop's native library, every checksum file and rename on a local disk forks a process.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",

@@ -50,7 +50,7 @@ class MergedTable(ABC):
         """The array of slices whose rows a change can affect; by default only its own."""
         return F.array(self.slice_of())
 
-    def merge(self, run_no: int, changes: DataFrame) -> None:
+    def merge(self, changes: DataFrame, run_no: int) -> None:
         """Merge the changes of a run, unless that run has been merged before."""
         merges = self._commits.count("*.json")
         live = self._live_after(merges)

@@ -22,7 +22,7 @@ def append_trusted_customers(lake: Lake, customers: DataFrame, every: str | None
     def handle(rows: DataFrame, run_no: int) -> None:
         lake.put_partition(CUSTOMER_TRUSTED, trusted_customers(rows), run_no=run_no)
 
-    return start_runs(lake, "new_customers", customers, handle, every)
+    return start_runs(lake, "new_customers", customers, handle, [CUSTOMER_TRUSTED], every)
 
 
 def append_trusted_motion(lake: Lake, motion: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -34,7 +34,7 @@ def append_trusted_motion(lake: Lake, motion: DataFrame, every: str | None = Non
         known = lake.read(CUSTOMER_TRUSTED).where("run_no > 0")
         lake.put_partition(ACCELEROMETER_TRUSTED, trusted_motion(rows, known), run_no=run_no)
 
-    return start_runs(lake, "new_motion", motion, handle, every)
+    return start_runs(lake, "new_motion", motion, handle, [ACCELEROMETER_TRUSTED], every)
 
 
 def update_trusted_zone(lake: Lake, customers: DataFrame, motion: DataFrame) -> None:

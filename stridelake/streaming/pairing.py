@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stridelake.feeds import ACCELEROMETER, STEP_TRAINER, Feed
 from stridelake.functions.clock import period_of
 from stridelake.operators.joins import repeat_rows
-from stridelake.operators.zones import PAIR_COLUMNS, PAIR_DDL, paired_readings
+from stridelake.operators.zones import PAIR_COLUMNS, PAIR_DDL, join_on_time
 from stridelake.plans.tables import MACHINE_LEARNING_CURATED
 from stridelake.storage.lake import Lake, Table
 from stridelake.streaming.growth import Growth, added_by
@@ -45,5 +45,5 @@ def append_pairs(lake: Lake, run_no: int) -> None:
 
 
 def _weighted_pairs(steps: DataFrame, motion: DataFrame) -> DataFrame:
-    pairs = paired_readings(steps.withColumnRenamed("copies", "step_copies"), motion)
+    pairs = join_on_time(steps.withColumnRenamed("copies", "step_copies"), motion)
     return pairs.select(*PAIR_COLUMNS, (F.col("step_copies") * F.col("copies")).alias("copies"))

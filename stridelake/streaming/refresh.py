@@ -41,7 +41,7 @@ def refresh_zones(lake: Lake, feeds: Mapping[Feed, DataFrame], every: str | None
     for table, feed in _FEED_OF_TABLE.items():
         lake.declare(by_run(table), f"{feed.ddl}, run_no int")
     declare_pairing(lake)
-    return start_runs(lake, "zone_refresh", tagged, partial(_refresh, lake), every)
+    return start_runs(lake, "zone_refresh", tagged, partial(_refresh, lake), tables.ZONE_TABLES, every)
 
 
 def _refresh(lake: Lake, rows: DataFrame, run_no: int) -> None:

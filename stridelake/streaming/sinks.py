@@ -6,7 +6,7 @@ scheduled job does; an interval such as ``"1 minute"`` keeps the stream running.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 
@@ -23,6 +23,13 @@ DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Lies among a table's files, where readers skip it, and names the stream that writes them.
+_CLAIM_RECORD = "_STREAM"
+
+
+class CheckpointConflict(ValueError):
+    """A stream's checkpoint does not describe the table it is to write, so rows would be lost or doubled."""
+
 
 def by_run(table: Table) -> Table:
     """A table laid out for appending, with one partition per ``run_no``."""
@@ -30,14 +37,20 @@ def by_run(table: Table) -> Table:
 
 
 def start_runs(
-    lake: Lake, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None], every: str | None
+    lake: Lake,
+    name: str,
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    outputs: Sequence[Table],
+    every: str | None,
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch of new rows and its run number, counted from 1.
+    """Call ``handle``, which writes ``outputs``, with each batch of new rows and its run number, counted from 1.
 
     The checkpoint records the files of a run before they are handled. After a stop, an unfinished
     run is handled again with the same rows and number, so ``handle`` must write by run number.
     """
-    return _writer(lake, name, stream, every).foreachBatch(lambda rows, batch: handle(rows, batch + 1)).start()
+    writer = _writer(lake, name, stream, outputs, every)
+    return writer.foreachBatch(lambda rows, batch_id: handle(rows, batch_id + 1)).start()
 
 
 def start_appending(lake: Lake, table: Table, stream: DataFrame, every: str | None) -> StreamingQuery:
@@ -46,16 +59,35 @@ def start_appending(lake: Lake, table: Table, stream: DataFrame, every: str | No
     if folder.count("part-*") and not folder.count("_spark_metadata"):
         raise SchemaConflict(f"{table.name} was written by a batch job, whose files the log would hide")
     lake.declare(table, stream.schema)
-    writer = _writer(lake, table.name, stream, every).format(table.format).options(**table.write_options)
+    lake.refresh(table)
+    writer = _writer(lake, table.name, stream, [table], every).format(table.format).options(**table.write_options)
     with _settings(lake.spark, DISK_STATE):
         return writer.start(lake.path(table.folder))
 
 
-def _writer(lake: Lake, name: str, stream: DataFrame, every: str | None) -> DataStreamWriter:
+def _writer(lake: Lake, name: str, stream: DataFrame, outputs: Sequence[Table], every: str | None) -> DataStreamWriter:
+    _claim(lake, name, outputs)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.trigger(**trigger).option("checkpointLocation", lake.path(f"checkpoints/{name}"))
 
 
+def _claim(lake: Lake, name: str, outputs: Sequence[Table]) -> None:
+    """Tie the tables to a stream's checkpoint, or check that they still are."""
+    checkpoints = lake.folder("checkpoints")
+    claims = {table: lake.folder(table.folder).read_record(_CLAIM_RECORD) for table in outputs}
+    for table, claim in claims.items():
+        if claim and claim["stream"] != name:
+            raise CheckpointConflict(f"{table.name} is kept by the stream {claim['stream']}")
+        if claim and not checkpoints.count(name):
+            raise CheckpointConflict(f"the checkpoint that {table.name} was written with is gone")
+        if not claim and checkpoints.count(f"{name}/offsets/*"):
+            raise CheckpointConflict(f"{table.name} was replaced since the stream {name} last wrote it")
+    lake.folder(f"checkpoints/{name}").create()
+    for table in outputs:
+        if not claims[table]:
+            lake.folder(table.folder).add_record(_CLAIM_RECORD, {"stream": name})
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Supply settings that the session leaves unset, for as long as it takes a stream to copy them."""

@@ -72,12 +72,12 @@ def stream_motion_intensity(
             .withColumn("first_slide", F.explode(F.sequence(F.col("slide") - (SLIDES_PER_WINDOW - 1), "slide")))
             .withColumn("window_start", F.try_multiply("first_slide", F.lit(WINDOW_SLIDE_MS)))
         )
-        MotionWindows(lake).merge(run_no, windows.drop("slide", "first_slide"))
+        MotionWindows(lake).merge(windows.drop("slide", "first_slide"), run_no)
 
     measured = motion.where(F.isnotnull("timestamp") & has_finite_axes()).select(
         "user", floor_div("timestamp", WINDOW_SLIDE_MS).alias("slide"), magnitude().alias("magnitude")
     )
-    return start_runs(lake, "motion_windows", measured, handle, every)
+    return start_runs(lake, "motion_windows", measured, handle, [MotionWindows.table], every)
 
 
 class TrainerSessions(MergedTable):
@@ -122,10 +122,10 @@ def stream_sessions(lake: Lake, steps: DataFrame, every: str | None = None) -> S
             F.min(distance).alias("min_distance"),
             F.max(distance).alias("max_distance"),
         )
-        TrainerSessions(lake).merge(run_no, minutes.drop("minute"))
+        TrainerSessions(lake).merge(minutes.drop("minute"), run_no)
 
     placed = steps.dropna(subset=["serialnumber", "sensorreadingtime"])
-    return start_runs(lake, "trainer_sessions", placed, handle, every)
+    return start_runs(lake, "trainer_sessions", placed, handle, [TrainerSessions.table], every)
 
 
 class FeedHealth(MergedTable):
@@ -163,4 +163,4 @@ def stream_health(lake: Lake, lines: Mapping[Feed, DataFrame], every: str | None
         F.date_from_unix_date(day_of(landed_floor).cast("int")).alias("landed_day"),
         *(F.zeroifnull(counted_if[name].cast("bigint")).alias(name) for name in LINE_COUNTS),
     )
-    return start_runs(lake, "feed_health", counts, lambda rows, run_no: FeedHealth(lake).merge(run_no, rows), every)
+    return start_runs(lake, "feed_health", counts, FeedHealth(lake).merge, [FeedHealth.table], every)

@@ -60,7 +60,7 @@ def stream_paired_readings(
         lake.put_partition(TRUSTED_READINGS, rows, run_no=run_no)
         append_pairs(lake, run_no)
 
-    return start_runs(lake, "paired_readings", tag_feeds(admitted), handle, every)
+    return start_runs(lake, "paired_readings", tag_feeds(admitted), handle, [tables.MACHINE_LEARNING_CURATED], every)
 
 
 def stream_distinct_steps(lake: Lake, steps: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -77,7 +77,7 @@ def stream_distinct_steps(lake: Lake, steps: DataFrame, every: str | None = None
             lake.put_partition(STEP_TRAINER_DISTINCT, unseen_rows(rows, seen), run_no=run_no)
 
     dated = with_period(steps.select(STEP_TRAINER.columns), STEP_TRAINER)
-    return start_runs(lake, "distinct_steps", dated, handle, every)
+    return start_runs(lake, "distinct_steps", dated, handle, [STEP_TRAINER_DISTINCT], every)
 
 
 def _first_readings(motion: DataFrame) -> DataFrame:

@@ -112,13 +112,13 @@ def test_partitions_are_not_written_into_a_table_of_another_layout(spark, lake):
 
 
 def test_a_merge_rewrites_only_the_slices_it_reaches_and_is_never_applied_twice(spark, lake):
-    Totals(lake).merge(1, amounts(spark, (1, 5), (11, 5), (21, 5)))
+    Totals(lake).merge(amounts(spark, (1, 5), (11, 5), (21, 5)), run_no=1)
     untouched = {path: time for path, time in data_files(lake, Totals.table).items() if path.parent.name == "slice=2"}
-    Totals(lake).merge(3, amounts(spark, (1, 1), (11, -5)))
-    Totals(lake).merge(2, amounts(spark, (1, 1), (12, 7)))
+    Totals(lake).merge(amounts(spark, (1, 1), (11, -5)), run_no=3)
+    Totals(lake).merge(amounts(spark, (1, 1), (12, 7)), run_no=2)
     settled = data_files(lake, Totals.table)
     later = reopened(lake)
-    Totals(later).merge(3, amounts(spark, (1, 1), (11, -5)))
+    Totals(later).merge(amounts(spark, (1, 1), (11, -5)), run_no=3)
     assert rows_of(later.read(Totals.table)) == rows_of(lake.read(Totals.table)) == [(1, 7), (12, 7), (21, 5)]
     assert untouched and untouched.items() <= settled.items()
     assert data_files(lake, Totals.table) == settled
@@ -128,12 +128,12 @@ def test_a_merge_that_stops_before_its_commit_leaves_the_previous_table(spark, l
     def stop(*_):
         raise KeyboardInterrupt
 
-    Totals(lake).merge(1, amounts(spark, (1, 5)))
+    Totals(lake).merge(amounts(spark, (1, 5)), run_no=1)
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         patched.setattr(Folder, "add_record", stop)
-        Totals(lake).merge(2, amounts(spark, (1, 1), (11, 1)))
+        Totals(lake).merge(amounts(spark, (1, 1), (11, 1)), run_no=2)
     assert rows_of(lake.read(Totals.table)) == [(1, 5)]
-    Totals(lake).merge(2, amounts(spark, (1, 1), (11, 1)))
+    Totals(lake).merge(amounts(spark, (1, 1), (11, 1)), run_no=2)
     assert rows_of(lake.read(Totals.table)) == [(1, 6), (11, 1)]
 
 

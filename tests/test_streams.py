@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import random
+import shutil
 
 import pytest
 
@@ -15,13 +16,25 @@ from stridelake.plans import tables
 from stridelake.queries.definitions import definition
 from stridelake.sources.archive import ARCHIVE_DDL
 from stridelake.sources.folders import stream_feed
-from stridelake.storage.lake import SchemaConflict
+from stridelake.storage.lake import Lake, SchemaConflict
 from stridelake.storage.workspace import materialize
 from stridelake.streaming import summaries, zones
-from stridelake.streaming.incremental import update_trusted_zone
+from stridelake.streaming.incremental import append_trusted_customers, update_trusted_zone
 from stridelake.streaming.refresh import refresh_zones
+from stridelake.streaming.sinks import CheckpointConflict
 from tests.awkward import archived_lines, landing_rows, write_data_folder
-from tests.support import Inbox, assert_same_rows, data_files, duck, forget_last_commit, frame, reopened, rows_of
+from tests.support import (
+    Inbox,
+    assert_same_rows,
+    customer,
+    data_files,
+    duck,
+    forget_last_commit,
+    frame,
+    local_folder,
+    reopened,
+    rows_of,
+)
 
 LANDED = {feed: random.Random(2).sample(rows, len(rows)) for feed, rows in landing_rows(seed=2).items()}
 LINES = {feed: archived_lines(feed, LANDED[feed], seed=2) for feed in (ACCELEROMETER, STEP_TRAINER)}
@@ -70,6 +83,30 @@ def test_a_stream_does_not_take_over_a_table_that_a_batch_job_wrote(spark, lake,
         zones.stream_trusted_motion(lake, inboxes[ACCELEROMETER].stream, trusted)
 
 
+def test_a_session_that_has_read_a_streamed_table_sees_what_later_runs_append(spark, lake, inboxes):
+    inbox, trusted = inboxes[ACCELEROMETER], frame(spark, CUSTOMER, [customer("ann")])
+    for runs in (1, 2):
+        inbox.deliver([("ann", runs, 0.0, 0.0, 1.0)])
+        zones.stream_trusted_motion(lake, inbox.stream, trusted).awaitTermination()
+        assert lake.read(tables.ACCELEROMETER_TRUSTED).count() == runs
+
+
+def test_a_table_is_written_by_one_stream_and_only_with_its_checkpoint(spark, lake, inboxes, tmp_path):
+    def copy_without(folder: str) -> Lake:
+        root = shutil.copytree(local_folder(lake, ""), tmp_path / f"no-{folder}", ignore=shutil.ignore_patterns(folder))
+        return Lake(spark, str(root), f"{lake.database}_no_{folder}")
+
+    customers = inboxes[CUSTOMER]
+    customers.deliver([customer("ann")])
+    append_trusted_customers(lake, customers.stream).awaitTermination()
+    with pytest.raises(CheckpointConflict, match="kept by the stream new_customers"):
+        refresh_zones(lake, {feed: inbox.stream for feed, inbox in inboxes.items()})
+    with pytest.raises(CheckpointConflict, match="is gone"):
+        append_trusted_customers(copy_without("checkpoints"), customers.stream)
+    with pytest.raises(CheckpointConflict, match="was replaced"):
+        append_trusted_customers(copy_without("trusted"), customers.stream)
+
+
 def test_curated_customers(lake, inboxes, expected):
     def start(lake):
         return zones.stream_curated_customers(lake, inboxes[CUSTOMER].stream, inboxes[ACCELEROMETER].stream)

@@ -51,6 +51,14 @@ def test_a_second_run_leaves_the_same_rows_and_publishes_again(lake, landing):
     ]
 
 
+def test_a_column_that_the_feeds_gain_reaches_the_trusted_customers_and_steps_only(lake, landing):
+    run_jobs(lake, landing, "nightly", ZONE_JOBS[:1])
+    run_jobs(lake, {feed: rows.selectExpr("*", "7 AS firmware") for feed, rows in landing.items()}, "nightly")
+    gained = [table.name for table in tables.ZONE_TABLES if "firmware" in lake.read(table).columns]
+    assert (gained, sizes(lake)) == (["customer_trusted", "step_trainer_trusted"], BUILT)
+    assert not any(lake.spark.catalog.isCached(lake.full_name(table)) for table in tables.ZONE_TABLES)
+
+
 def test_a_stopped_run_hides_uncommitted_output_and_is_finished_from_storage_alone(lake, landing, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         stop_before_commit_of(patched, tables.STEP_TRAINER_TRUSTED)
