@@ -18,6 +18,9 @@ CHOICES = {
     "share_friends": "sharewithfriendsasofdate",
 }
 
+# Versions are far sparser than readings, so they are taken in chunks of about three days.
+_VERSION_CHUNK_BITS = 28
+
 VERDICTS = ("undated", "before_record", "with_consent", "without_consent")
 
 
@@ -57,7 +60,7 @@ def consent_periods(customers: DataFrame) -> DataFrame:
     ``valid_to`` is exclusive and null for the current period. Among versions of one date a refusal
     wins, and undated versions are left out.
     """
-    periods = value_runs(_dated_records(customers), "email", "lastupdatedate", "consenting")
+    periods = value_runs(_dated_records(customers), "email", "lastupdatedate", "consenting", bits=_VERSION_CHUNK_BITS)
     return periods.selectExpr("email", "run_start AS valid_from", "next_start AS valid_to", "consenting")
 
 

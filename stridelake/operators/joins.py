@@ -5,8 +5,6 @@ Each gives exactly the rows of the plain join; only the way the work is spread d
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,30 +26,41 @@ _SAMPLED_PER_STRIPE = 16
 _REPEAT_BLOCK = 4096
 
 
-def lookup(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, keys: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join skewed ``rows`` to a far smaller table of ``keys``, which has one or a few rows for each key.
 
-    ``how`` is inner, left, semi or anti. The result has the columns of ``rows`` in their order,
-    then those that ``keys`` adds.
-
-    ``keys`` is broadcast if its size allows. Otherwise it is copied ``SALTS`` times and each key's
-    rows are dealt over the copies. Salting also gives an aggregated ``keys`` an exchange of its
-    own, which lets adaptive execution split the partitions that are still too large as finely as
-    their size demands.
+    ``keys`` is broadcast if its size allows; otherwise the join is a :func:`salted_join`. ``how`` is
+    inner, left, semi or anti. The result has the columns of ``rows`` in their order, then those
+    that ``keys`` adds.
     """
     if fits_broadcast(keys):
-        return _join(rows, F.broadcast(keys), on, how)
-    return _join(rows, keys, on, how, SALTS)
+        return _in_column_order(rows, rows.join(F.broadcast(keys), on, how))
+    return salted_join(rows, keys, on, how)
 
 
-def lookup_large(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_large(rows: DataFrame, keys: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """:func:`lookup` for ``keys`` that are about as many as the ``rows``, and so costly to copy or broadcast."""
     if fits_broadcast(keys, _LARGE_TABLE_EXPANSION):
-        return _join(rows, F.broadcast(keys), on, how)
-    return _join(rows, keys.hint("merge"), on, how, LARGE_TABLE_SALTS)
+        return _in_column_order(rows, rows.join(F.broadcast(keys), on, how))
+    return salted_join(rows, keys.hint("merge"), on, how, LARGE_TABLE_SALTS)
+
+
+def salted_join(
+    rows: DataFrame, keys: DataFrame, on: str | list[str], how: str = "inner", salts: int = SALTS
+) -> DataFrame:
+    """Copy ``keys`` ``salts`` times, and deal each key's ``rows`` over the copies.
+
+    A few salts are enough on any cluster. Salting gives an aggregated ``keys`` an exchange of its
+    own, which lets adaptive execution split the partitions that are still too large as finely as
+    their size demands.
+    """
+    salted = rows.withColumn("_salt", _one_below(F.lit(salts), rows))
+    copied = keys.withColumn("_salt", _each_below(F.lit(salts)))
+    joined = salted.join(copied, [on, "_salt"] if isinstance(on, str) else [*on, "_salt"], how)
+    return _in_column_order(rows, joined.drop("_salt"))
 
 
-def pair_on(left: DataFrame, right: DataFrame, on: Sequence[str], stripe_rows: int = STRIPE_ROWS) -> DataFrame:
+def pair_on(left: DataFrame, right: DataFrame, on: list[str], stripe_rows: int = STRIPE_ROWS) -> DataFrame:
     """Inner join of two large tables in which a key may repeat on both sides.
 
     Adaptive execution judges skew by input bytes and so overlooks a key whose few megabytes
@@ -59,7 +68,6 @@ def pair_on(left: DataFrame, right: DataFrame, on: Sequence[str], stripe_rows: i
     keys. Their rows are cut into stripes on each side, and every combination of a left and a right
     stripe is joined as a tile of its own. All other keys are one tile each.
     """
-    on = list(on)
     left, right = left.dropna(subset=on), right.dropna(subset=on)
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stripes = _stripes_of_busy_keys(left, right, on, stripe_rows, max_stripes=tasks)
@@ -105,15 +113,10 @@ def repeat_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def _join(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], how: str, salts: int = 1) -> DataFrame:
-    on = [on] if isinstance(on, str) else list(on)
-    added = [] if how in ("semi", "anti") else [name for name in keys.columns if name not in on]
-    columns = [*rows.columns, *added]
-    if salts > 1:
-        rows = rows.withColumn("_salt", _one_below(F.lit(salts), rows))
-        keys = keys.withColumn("_salt", _each_below(F.lit(salts)))
-        on.append("_salt")
-    return rows.join(keys, on, how).select(columns)
+def _in_column_order(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """Undo a join's moving of its keys to the front."""
+    own = rows.columns
+    return joined.select(*own, *(name for name in joined.columns if name not in own))
 
 
 def _one_below(count: Column, rows: DataFrame) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.operators import zones
 from stridelake.operators.frames import cached
-from stridelake.operators.joins import unseen_rows
+from stridelake.operators.joins import salted_join, unseen_rows
 from stridelake.plans import tables
 from stridelake.storage.lake import Lake, Table
 from stridelake.streaming.growth import before_run, tag_feeds
@@ -39,8 +39,9 @@ def stream_curated_customers(
     lake: Lake, customers: DataFrame, motion: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append each consenting customer row to ``customer_curated`` once both it and a first reading have come."""
-    curated = zones.trusted_customers(customers).dropDuplicates().join(_first_readings(motion), "email")
-    return start_appending(lake, tables.CUSTOMER_CURATED, curated.select(CUSTOMER.columns), every)
+    trusted = _each_once(zones.trusted_customers(customers).select(CUSTOMER.columns))
+    senders = _each_once(motion.select(motion["user"].alias("email")))
+    return start_appending(lake, tables.CUSTOMER_CURATED, salted_join(trusted, senders, "email"), every)
 
 
 def stream_paired_readings(
@@ -80,16 +81,15 @@ def stream_distinct_steps(lake: Lake, steps: DataFrame, every: str | None = None
     return start_runs(lake, "distinct_steps", dated, handle, [STEP_TRAINER_DISTINCT], every)
 
 
-def _first_readings(motion: DataFrame) -> DataFrame:
-    """A stream with each sender's ``email`` once.
+def _each_once(stream: DataFrame) -> DataFrame:
+    """A stream without repeated rows.
 
-    Deduplicating a stream shuffles all its rows, so each Arrow batch is first cut to its distinct
-    users: a busy user then sends one row per batch to the state store instead of every reading.
+    Deduplicating a stream has no partial aggregation, so each Arrow batch is first cut to its
+    distinct rows: a busy user then sends one row per batch to the state store, not every reading.
     """
 
     def distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([batch["email"].unique()], schema=batch.schema)
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    users = motion.select(motion["user"].alias("email"))
-    return users.mapInArrow(distinct_in_batch, users.schema).dropDuplicates()
+    return stream.mapInArrow(distinct_in_batch, stream.schema).dropDuplicates()
