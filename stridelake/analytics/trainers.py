@@ -1,23 +1,18 @@
-"""What a trainer's own readings tell: steps taken, a frozen sensor, and a clock that is off."""
+"""What a trainer's own readings tell: the steps taken, and a sensor that has frozen."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.clock import chunk_of, chunks_around, day_of
+from stridelake.functions.clock import day_of
 from stridelake.functions.readings import STEP_DISTANCE_MM, has_valid_distance
-from stridelake.operators.frames import union_all
-from stridelake.operators.ownership import CLOCK_ERROR_MS, motion_by_trainer, ownerships
 from stridelake.operators.timeline import value_runs, with_previous
 from stridelake.operators.zones import trusted_customers
 
 STEP_WITHIN_MS = 1000
 STUCK_INSTANTS = 10
 
-# Clocks are compared in cells of about four seconds.
-_CELL_BITS = 12
-
 
 def instants(steps: DataFrame) -> DataFrame:
     """One row per serial and time, with the least distance reported for it; rows with a null are left out."""
@@ -51,50 +46,3 @@ def stuck_runs(steps: DataFrame, min_instants: int = STUCK_INSTANTS) -> DataFram
     """The stretches of at least ``min_instants`` in which a trainer reported one distance, error codes included."""
     runs = value_runs(instants(steps), "serialnumber", "sensorreadingtime", "distancefromobject", min_instants)
     return runs.select("serialnumber", "run_start", "run_end", "distancefromobject", F.col("points").alias("instants"))
-
-
-def clock_offsets(steps: DataFrame, motion: DataFrame, customers: DataFrame, reach: int = CLOCK_ERROR_MS) -> DataFrame:
-    """Per serial, the shift within ``reach`` that makes most of its times meet a time of its owners' phones.
-
-    Ties go to the smaller shift, then to the negative one. Every trainer time votes for its
-    distance to each phone time in reach, and once for a null shift, which counts the serial's times.
-    """
-    phones = motion_by_trainer(motion.select("user", "timestamp"), ownerships(customers), steps, reach)
-    shift, votes = F.col("shift"), F.col("count")
-    real_shift = shift.isNotNull()
-    return (
-        _times_per_cell(steps, phones, reach)
-        .withColumn("phone_times", F.array_append("phone_times", F.lit(None).cast("bigint")))
-        .withColumn("step_time", F.explode("step_times"))
-        .withColumn("phone_time", F.explode("phone_times"))
-        .select("serialnumber", (F.col("step_time") - F.col("phone_time")).cast("int").alias("shift"))
-        .where(~real_shift | (F.abs(shift) <= reach))
-        .groupBy("serialnumber", "shift")
-        .count()
-        .groupBy("serialnumber")
-        .agg(
-            F.max_by(shift, F.when(real_shift, F.struct(votes, -F.abs(shift), -shift))).alias("offset_ms"),
-            F.max(F.when(real_shift, votes)).alias("matches_at_offset"),
-            F.sum(F.when(shift == 0, votes).otherwise(0)).alias("matches_at_zero"),
-            F.sum(F.when(~real_shift, votes)).alias("step_instants"),
-        )
-        .where("offset_ms IS NOT NULL")
-    )
-
-
-def _times_per_cell(steps: DataFrame, phones: DataFrame, reach: int) -> DataFrame:
-    """Per serial and cell of time, its distinct ``step_times`` and the distinct ``phone_times`` in their reach.
-
-    The arrays are bounded by the milliseconds in a cell, however many readings and owners there are.
-    """
-    phone_times = phones.select(
-        "serialnumber", "timestamp", F.explode(chunks_around("timestamp", _CELL_BITS, reach, reach)).alias("cell")
-    )
-    step_times = steps.select(
-        "serialnumber", "sensorreadingtime", chunk_of("sensorreadingtime", _CELL_BITS).alias("cell")
-    )
-    return (
-        union_all([phone_times, step_times.dropna()])
-        .groupBy("cell", "serialnumber")
-        .agg(F.collect_set("sensorreadingtime").alias("step_times"), F.collect_set("timestamp").alias("phone_times"))
-    )

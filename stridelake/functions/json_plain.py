@@ -1,9 +1,9 @@
 """A shortcut for plain JSON lines, which are nearly all that a feed delivers.
 
-A line is plain if it is one object without escapes, arrays or exponents, and its declared keys hold
-values of the right kind. One pattern recognizes such a line and captures those values, which is
-much cheaper than a general parse. Any other line is left to :mod:`stridelake.functions.json_text`,
-so the pattern may turn down sound lines but must never accept a doubtful one.
+A line is plain if it is one object without escapes or arrays, and only undeclared keys hold
+objects, which are flat. One pattern recognizes such a line and captures its declared values, which
+is cheaper than a general parse. Any other line is left to :mod:`stridelake.functions.json_text`,
+so the pattern may turn down sound lines but must never accept a broken one.
 
 The functions take and give SQL text, because the landing views store them in the catalog.
 """
@@ -13,23 +13,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 _STRING = r'"[^"\\\x00-\x1f]*"'
-_NUMBER = r"-?+(?:0|[1-9]\d*)(?:\.\d+)?+"
-_SCALAR = f"{_STRING}|{_NUMBER}|true|false|null"
+_NUMBER = r"-?+(?:0|[1-9]\d*)(?:\.\d+)?+(?:[eE][-+]?\d+)?+"
+_SCALAR = f"{_NUMBER}|{_STRING}|null|true|false"
 _FLAT_OBJECT = rf'\{{ *(?:"\w*" *: *(?:{_SCALAR}) *(?:, *(?=")|(?=\}})))*+\}}'
 
 # What leads up to a key: the opening brace or a comma, and a quote. The usual forms are tried first.
 _BEFORE_KEY = r'(?:,"|^\{"|(?:^\{| *,) *")'
 
 
-def capture(line: str, fields: Sequence[tuple[str, str]]) -> str:
-    """An array of each field's JSON text, empty for an absent key, that ends in a brace only if the line is plain.
+def capture(line: str, columns: Sequence[str]) -> str:
+    """An array of each column's JSON text, empty for an absent key, that ends in a brace only if the line is plain.
 
     A group that matches again keeps its last match, so the last of repeated keys counts.
     """
-    declared = [f'(?i){name}"(?-i) *: *({_STRING if kind == "string" else _NUMBER}|null)' for name, kind in fields]
-    undeclared = rf'(?!(?i:{"|".join(dict(fields))})")\w*" *: *(?:{_SCALAR}|{_FLAT_OBJECT})'
+    declared = [f'(?i){name}"(?-i) *: *({_SCALAR})' for name in columns]
+    undeclared = rf'(?!(?i:{"|".join(columns)})")\w*" *: *(?:{_SCALAR}|{_FLAT_OBJECT})'
     plain = rf"(?=\{{)(?:{_BEFORE_KEY}(?:{'|'.join([*declared, undeclared])}))++ *(\}})[ \r]*\z"
-    groups = "\t".join(f"${number}" for number in range(1, len(fields) + 2))
+    groups = "\t".join(f"${number}" for number in range(1, len(columns) + 2))
     return f"split(regexp_replace({line}, r'^(?:{plain}|(?s:.*))', '{groups}'), '\t')"
 
 

@@ -1,146 +1,125 @@
-"""Sessions in which a user moved unlike they usually do.
+"""Sessions in which a user moved unlike they usually do when stepping.
 
-A session is described by a few traits. A user's norm for a trait is its median over their sessions,
-and the usual departure from the norm is taken from the quartiles, so the odd sessions do not
-spoil the yardstick. Users with few sessions lean on what is usual for everyone.
+A user's norm for a trait is its median over their sessions, and the usual departure from the norm
+is taken from the quartiles, so the odd sessions do not spoil the yardstick. Users with few sessions
+lean on what is usual for everyone. Sessions come from :mod:`stridelake.models.sessions`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.clock import floor_div
-from stridelake.functions.readings import SESSION_GAP_MS, has_finite_axes, has_valid_distance, magnitude
-from stridelake.operators.frames import union_all
-from stridelake.operators.joins import lookup
-from stridelake.operators.ownership import motion_by_trainer, ownerships
-from stridelake.operators.timeline import merge_spans, with_previous
-from stridelake.operators.zones import of_trusted_users, trusted_customers
-from stridelake.storage.lake import Table
+from stridelake.operators.joins import lookup_large
+from stridelake.storage.lake import Lake, Table
 from stridelake.storage.workspace import materialize
 
+MOTION_NORMS = Table("motion_norms", "models/motion_norms", "parquet")
 MOTION_ANOMALIES = Table("motion_anomalies", "accelerometer/anomalies", "parquet")
 
-# Each trait, and the least usual departure that is assumed for it.
-TRAITS = {
-    "mean_magnitude": 0.02,
-    "magnitude_spread": 0.02,
-    "peak_magnitude": 0.05,
-    "frozen_share": 0.05,
-    "trainer_correlation": 0.15,
-}
 
-MIN_INSTANTS = 10
+@dataclass(frozen=True)
+class Trait:
+    """A column of the sessions, the least standard deviation assumed for it, and what a departure suggests.
+
+    A trait that is not ``personal`` is a fault however often a user shows it, and has everyone's norm.
+    """
+
+    name: str
+    least_sigma: float
+    cause: str
+    personal: bool = True
+
+
+# A fault tends to upset several traits, so the first one that departs names the cause.
+TRAITS = (
+    Trait("frozen_share", 0.04, "frozen_phone", personal=False),
+    Trait("peak_magnitude", 0.15, "jolt"),
+    Trait("magnitude_spread", 0.02, "unusual_vigour"),
+    Trait("trainer_correlation", 0.15, "trainer_out_of_step"),
+    Trait("mean_magnitude", 0.04, "biased_phone"),
+)
+
 ANOMALY_SCORE = 5.0
 
-# With fewer sessions than this, an odd one could be its own norm.
-MIN_OWN_SESSIONS = 3
+# Fewer instants say too little about a session, and fewer paired ones about its trainer.
+MIN_INSTANTS = 10
+
+# A phone that swings less than this, and has not frozen, is being held by someone who stands still.
+RESTING_SPREAD_G = 0.08
+RESTING_FROZEN_SHARE = 0.2
+
+# With fewer sessions than this, an odd one would itself be a quartile.
+MIN_OWN_SESSIONS = 5
 
 # What is usual for everyone counts as this many of a user's own sessions.
 PRIOR_SESSIONS = 3
 
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_SPAN_SIGMAS = 1.349
+_QUARTILE_ACCURACY = 1000
 
-# A variance below this is rounding noise on a sensor that stood still.
-_STILL = 1e-9
 
+def learn_and_score(lake: Lake, sessions: DataFrame) -> DataFrame:
+    """Write the users' norms to ``motion_norms`` and the scored sessions to ``motion_anomalies``, and return those."""
+    sessions = materialize(sessions)
+    norms = lake.replace(MOTION_NORMS, learn_norms(sessions))
+    return lake.replace(MOTION_ANOMALIES, score_sessions(sessions, norms))
 
-def session_traits(motion: DataFrame, steps: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per consenting user and session, with its ``instants`` and ``TRAITS``.
 
-    ``frozen_share`` is the share of instants that repeat the one before. ``trainer_correlation``
-    relates the magnitude to the distance that the user's own trainer measured at the same instants;
-    it is null without enough of those, and 0 if either sensor stood still.
-    """
-    sessions = _session_sums(motion, steps, trusted_customers(customers))
-    instants, pairs = F.col("instants"), F.col("pairs")
-    mean, mean_square = F.col("m") / instants, F.col("mm") / instants
-    m, d, mm, dd, md = (F.col(f"paired_{name}") / pairs for name in ("m", "d", "mm", "dd", "md"))
-    m_variance, d_variance = mm - m * m, dd - d * d
-    correlation = F.when(F.least(m_variance, d_variance) > _STILL, (md - m * d) / F.sqrt(m_variance * d_variance))
-    return sessions.select(
-        "user",
-        "session_start",
-        "session_end",
-        "instants",
-        mean.alias("mean_magnitude"),
-        F.sqrt(F.greatest(mean_square - mean * mean, F.lit(0.0))).alias("magnitude_spread"),
-        "peak_magnitude",
-        (F.col("frozen") / instants).alias("frozen_share"),
-        F.when(pairs >= MIN_INSTANTS, correlation.otherwise(0.0)).alias("trainer_correlation"),
-    )
+def learn_norms(sessions: DataFrame) -> DataFrame:
+    """Per user with an active session, ``<trait>_norm`` and ``<trait>_sigma`` for each of the ``TRAITS``."""
+    active = sessions.where(_activity() == "active").select("user", *(_value(each).alias(each.name) for each in TRAITS))
+    names = [trait.name for trait in TRAITS]
+    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY).alias(name) for name in names]
+    of_everyone = active.select(quartiles).first()
+    of_users = active.groupBy("user").agg(*quartiles, *(F.count(name).alias(f"{name}_sessions") for name in names))
+    return of_users.select("user", *(each for trait in TRAITS for each in _blended(trait, of_everyone[trait.name])))
 
 
-def score_sessions(sessions: DataFrame) -> DataFrame:
-    """Add ``anomaly_score``, the ``oddest_trait`` that gives it, and whether the session is ``anomalous``.
+def score_sessions(sessions: DataFrame, norms: DataFrame) -> DataFrame:
+    """Add each session's ``activity``, its ``anomaly_score``, whether it is ``anomalous``, and the ``likely_cause``.
 
-    The score is the largest departure of a trait from the user's norm, in standard deviations.
-    Sessions of fewer than ``MIN_INSTANTS`` say too little: they stay, unscored, and shape no norm.
+    The score is the largest departure of a trait from the user's norm, in standard deviations. A
+    session stays unscored if it is 'short' or 'resting' rather than 'active', or its user has no norms.
     """
-    sessions = materialize(sessions)
-    long_enough = F.col("instants") >= MIN_INSTANTS
-    quartiles = [F.percentile_approx(trait, [0.25, 0.5, 0.75]).alias(f"{trait}_quartiles") for trait in TRAITS]
-    counts = [F.count(trait).alias(f"{trait}_sessions") for trait in TRAITS]
-    of_everyone = sessions.where(long_enough).select(quartiles).first()
-    of_users = sessions.where(long_enough).groupBy("user").agg(*quartiles, *counts)
-
-    departures = [
-        F.struct(_departure(trait, usual or (0.0, 0.0, 0.0)).alias("anomaly_score"), F.lit(trait).alias("oddest_trait"))
-        for trait, usual in zip(TRAITS, of_everyone, strict=True)
-    ]
+    departures = [F.abs(_value(each) - F.col(f"{each.name}_norm")) / F.col(f"{each.name}_sigma") for each in TRAITS]
+    causes = [F.when(F.col("departures")[at] >= ANOMALY_SCORE, trait.cause) for at, trait in enumerate(TRAITS)]
     return (
-        lookup(sessions, of_users, "user", "left")
-        .withColumn("oddest", F.when(long_enough, F.greatest(*departures)))
-        .select(*sessions.columns, "oddest.*")
-        .withColumn("anomalous", (F.col("anomaly_score") >= ANOMALY_SCORE).eqNullSafe(True))
+        lookup_large(sessions.withColumn("activity", _activity()), norms, "user", "left")
+        .withColumn("departures", F.when(F.col("activity") == "active", F.array(departures)))
+        .withColumns({"anomaly_score": F.array_max("departures"), "likely_cause": F.coalesce(*causes)})
+        .withColumn("anomalous", F.isnotnull("likely_cause"))
+        .select(*sessions.columns, "activity", "anomaly_score", "anomalous", "likely_cause")
     )
 
 
-def _session_sums(motion: DataFrame, steps: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Per user and session, sums over its instants of the magnitude m, the trainer's distance d and their products."""
-    readings = of_trusted_users(motion.where(F.isnotnull("timestamp") & has_finite_axes()), trusted)
-    phone = materialize(readings.groupBy("user", "timestamp").agg(F.max(magnitude()).alias("m")))
-    trainer = (
-        steps.where(has_valid_distance())
-        .groupBy(F.col("sensorreadingtime").alias("timestamp"), "serialnumber")
-        .agg(F.min("distancefromobject").cast("double").alias("d"))
-    )
-    paired = motion_by_trainer(phone, ownerships(trusted), steps).join(trainer, ["timestamp", "serialnumber"])
-
-    m, d, one = F.col("m"), F.col("d"), F.lit(1)
-    phone_terms = {"instants": one, "m": m, "mm": m * m, "frozen": m.eqNullSafe(F.col("previous")).cast("int")}
-    products = {"m": m, "d": d, "mm": m * m, "dd": d * d, "md": m * d}
-    paired_terms = {"pairs": one} | {f"paired_{name}": term for name, term in products.items()}
-    minutes = [
-        _sums_per_minute(with_previous(phone, "user", "timestamp", "m", SESSION_GAP_MS), phone_terms),
-        _sums_per_minute(paired, paired_terms),
-    ]
-    totals = [F.sum(name).alias(name) for name in (*phone_terms, *paired_terms)]
-    peak = F.max("peak_magnitude").alias("peak_magnitude")
-    return merge_spans(union_all(minutes), "user", "session_start", "session_end", SESSION_GAP_MS, [*totals, peak])
-
-
-def _sums_per_minute(instants: DataFrame, terms: dict[str, Column]) -> DataFrame:
-    return instants.groupBy("user", floor_div("timestamp", SESSION_GAP_MS).alias("minute")).agg(
-        F.min("timestamp").alias("session_start"),
-        F.max("timestamp").alias("session_end"),
-        F.max("m").alias("peak_magnitude"),
-        *(F.sum(term).alias(name) for name, term in terms.items()),
+def _activity() -> Column:
+    resting = (
+        (F.col("magnitude_spread") < RESTING_SPREAD_G)
+        & (F.col("frozen_share") < RESTING_FROZEN_SHARE)
+        & (F.col("near_instants") == 0)
     )
+    return F.when(F.col("instants") < MIN_INSTANTS, "short").when(resting, "resting").otherwise("active")
+
+
+def _value(trait: Trait) -> Column:
+    value = F.col(trait.name)
+    return F.when(F.col("paired_instants") >= MIN_INSTANTS, value) if trait.name == "trainer_correlation" else value
 
 
-def _departure(trait: str, usual_quartiles: Sequence[float]) -> Column:
-    """How many standard deviations a trait lies from a blend of the user's own norm and everyone's."""
-    low, middle, high = usual_quartiles
-    own, sessions = F.col(f"{trait}_quartiles"), F.col(f"{trait}_sessions")
-    own_weight = F.when(sessions >= MIN_OWN_SESSIONS, sessions / (sessions + PRIOR_SESSIONS))
+def _blended(trait: Trait, usual_quartiles: Sequence[float] | None) -> tuple[Column, Column]:
+    """A user's norm and sigma: their own quartiles, drawn the more towards everyone's the fewer sessions they have."""
+    low, middle, high = usual_quartiles or (0.0, 0.0, 0.0)
+    own, sessions = F.col(trait.name), F.col(f"{trait.name}_sessions")
+    own_weight = F.when((sessions >= MIN_OWN_SESSIONS) & trait.personal, sessions / (sessions + PRIOR_SESSIONS))
 
     def blend(own_value: Column, usual_value: float) -> Column:
         return F.zeroifnull(own_weight * (own_value - usual_value)) + usual_value
 
-    sigma = F.greatest(blend(own[2] - own[0], high - low) / _QUARTILE_SPAN_SIGMAS, F.lit(TRAITS[trait]))
-    return F.abs(F.col(trait) - blend(own[1], middle)) / sigma
+    norm = F.when(F.lit(bool(usual_quartiles)), blend(own[1], middle))
+    sigma = F.greatest(blend(own[2] - own[0], high - low) / _QUARTILE_SPAN_SIGMAS, F.lit(trait.least_sigma))
+    return norm.alias(f"{trait.name}_norm"), sigma.alias(f"{trait.name}_sigma")

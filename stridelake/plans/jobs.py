@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER, Feed
-from stridelake.operators import consent, ownership, zones
+from stridelake.operators import clocks, consent, ownership, zones
 from stridelake.plans import tables
 from stridelake.storage.lake import Lake, Table
 
@@ -100,6 +100,12 @@ COMPANION_JOBS = (
         ownership.pairs_nearest_in_time,
         inputs=(STEP_TRAINER, ACCELEROMETER, CUSTOMER),
     ),
+    ZoneJob(
+        tables.MACHINE_LEARNING_CLOCK_CORRECTED,
+        "machine_learning_clock_corrected_quality_check",
+        clocks.pairs_on_corrected_clocks,
+        inputs=(STEP_TRAINER, ACCELEROMETER, CUSTOMER),
+    ),
 )
 
 JOBS = {job.output: job for job in (*ZONE_JOBS, *COMPANION_JOBS)}

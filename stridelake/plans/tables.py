@@ -22,3 +22,4 @@ ACCELEROMETER_AFTER_CONSENT = Table("accelerometer_after_consent", "acceleromete
 STEP_TRAINER_TRUSTED_ONCE = Table("step_trainer_trusted_once", "step_trainer/trusted_once")
 MACHINE_LEARNING_SAME_OWNER = Table("machine_learning_same_owner", "step_trainer/curated_same_owner")
 MACHINE_LEARNING_NEAREST_TIME = Table("machine_learning_nearest_time", "step_trainer/curated_nearest_time")
+MACHINE_LEARNING_CLOCK_CORRECTED = Table("machine_learning_clock_corrected", "step_trainer/curated_clock_corrected")

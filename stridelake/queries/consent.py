@@ -54,5 +54,10 @@ def machine_learning_nearest_time(spark: SparkSession, data_dir: str) -> DataFra
     return _companion_table(spark, data_dir, tables.MACHINE_LEARNING_NEAREST_TIME)
 
 
+def machine_learning_clock_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A paired table that matches on owner and time after taking out each trainer's estimated clock offset."""
+    return _companion_table(spark, data_dir, tables.MACHINE_LEARNING_CLOCK_CORRECTED)
+
+
 def _companion_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return built_from_tables(Dataset(spark, data_dir), table).read(table)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.models import anomalies, calibration, distance, postures, steps
 from stridelake.models.examples import Examples
+from stridelake.models.sessions import session_traits
 from stridelake.sources.dataset import Dataset
 from stridelake.storage.lake import Lake
 
@@ -39,8 +40,7 @@ def posture_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def motion_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of the consenting users' sessions, scored by how far each departs from its user's usual motion."""
     data = Dataset(spark, data_dir)
-    sessions = anomalies.session_traits(data.motion, data.steps, data.customers)
-    return Lake.fresh(spark).replace(anomalies.MOTION_ANOMALIES, anomalies.score_sessions(sessions))
+    return anomalies.learn_and_score(Lake.fresh(spark), session_traits(data.motion, data.steps, data.customers))
 
 
 def _examples(spark: SparkSession, data_dir: str) -> Examples:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.analytics import audits, devices, estimates, trainers
 from stridelake.functions.readings import AXES
+from stridelake.operators.clocks import clock_offsets
 from stridelake.operators.frames import union_all
 from stridelake.sources.dataset import Dataset
 
@@ -71,7 +72,7 @@ def trainer_stuck_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def trainer_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each trainer's clock is from its owners' phones."""
     data = Dataset(spark, data_dir)
-    return trainers.clock_offsets(data.steps, data.motion, data.customers)
+    return clock_offsets(data.steps, data.motion, data.customers)
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 def _tokens(feed: Feed) -> str:
     """The column ``tokens``: an array with one token per declared column, null unless the line is one object."""
     either = f"IF({json_plain.is_plain('captured')}, captured, {json_text.tokens('json_line', feed.columns)})"
-    tokens = json_text.let("captured", json_plain.capture("json_line", feed.fields), either)
+    tokens = json_text.let("captured", json_plain.capture("json_line", feed.columns), either)
     # Filters cannot be pushed through a generator; below it, each would parse the line again.
     return f"explode(array({tokens})) AS tokens"
 

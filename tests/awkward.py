@@ -101,6 +101,12 @@ def landing_rows(seed: int) -> dict[Feed, list[tuple]]:
     customers += [customer("fleet@x.test", serial) for serial in (*SERIALS, *(f"spare-{n}" for n in range(20)))]
     steps += [(anchor + 70_000 * n, "frozen", 8190 + n // 9) for anchor in ANCHORS for n in range(-12, 12)]
     steps += [((n - 5) << CHUNK_BITS, "asleep", 3) for n in range(10)]
+
+    # Two trainers whose clocks run 130 ms ahead, of which one has too few readings to prove it.
+    for serial, times in (("ahead", range(9000, 12_000, 200)), ("briefly ahead", range(9000, 10_000, 200))):
+        customers.append(customer(f"{serial}@x.test", serial))
+        motion += [(f"{serial}@x.test", at, 0.0, 0.0, at / 10_000) for at in times]
+        steps += [(at + 130, serial, at // 100) for at in times]
     return {CUSTOMER: customers, ACCELEROMETER: motion + motion[:30], STEP_TRAINER: steps + steps[:30]}
 
 

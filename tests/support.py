@@ -67,6 +67,12 @@ def _close(got: object, wanted: object) -> bool:
     return got == wanted
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage gives."""
+    sizes = [size for _, size in rows_of(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    return max(sizes) / sum(sizes)
+
+
 def duck(data_dir: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of a data folder as views."""
     connection = duckdb.connect()

@@ -4,28 +4,39 @@ from __future__ import annotations
 
 import pytest
 
-from stridelake.operators.joins import lookup, pair_on, repeat_rows, unseen_rows
+from stridelake.operators.joins import lookup, lookup_large, pair_on, repeat_rows, salted_join, unseen_rows
 from stridelake.operators.views import run_sql
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, largest_task_share, rows_of
 
 ROWS = [(key, number) for number, key in enumerate(["hot"] * 40 + ["a", "A", "b", "", None])] + [("hot", 0)] * 5
 KEYS = [("hot", 1), ("a", 2), ("a", 3), ("", 4), ("c", 5), (None, 6)]
 
 
-def largest_task_share(rows) -> float:
-    sizes = [size for _, size in rows_of(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
-    return max(sizes) / sum(sizes)
-
-
 def final_plan(rows) -> str:
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("join", [lookup, lookup_large])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_salted_lookup_equals_the_plain_join(shuffling_spark, how):
+def test_a_salted_lookup_equals_the_plain_join(shuffling_spark, join, how):
     rows, keys = frame(shuffling_spark, "key string, n int", ROWS), frame(shuffling_spark, "key string, v int", KEYS)
-    assert_same_rows(lookup(rows, keys, "key", how), rows.join(keys, "key", how))
+    assert_same_rows(join(rows, keys, "key", how), rows.join(keys, "key", how))
+
+
+def test_identical_rows_are_spread_and_a_repeated_task_sends_them_to_the_same_places(shuffling_spark):
+    def joined():
+        copies = shuffling_spark.range(999, numPartitions=32).selectExpr("id div 1000 AS id")
+        return lookup(copies, shuffling_spark.range(1), "id")
+
+    assert largest_task_share(joined()) < 0.6
+    assert_same_rows(*(joined().selectExpr("spark_partition_id()") for _ in range(2)))
+
+
+def test_a_large_table_is_not_broadcast_for_being_just_within_the_threshold(spark):
+    rows, keys = spark.range(10), spark.range(500_000)
+    assert "BroadcastHashJoin" in final_plan(lookup(rows, keys, "id", "left"))
+    assert "Broadcast" not in final_plan(lookup_large(rows, keys, "id", "left"))
 
 
 def test_a_lookup_broadcasts_only_within_the_threshold(spark, shuffling_spark):
@@ -43,7 +54,7 @@ def test_a_lookup_on_an_aggregate_lets_adaptive_execution_split_what_salt_leaves
     rows = session.range(90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
     counts = session.range(200).selectExpr("id div 2 AS key").groupBy("key").count()
     assert "skew=true" not in final_plan(rows.join(counts, "key"))
-    assert "skew=true" in final_plan(lookup(rows, counts, "key", salts=2))
+    assert "skew=true" in final_plan(salted_join(rows, counts, "key", salts=2))
 
 
 def test_tiled_pairs_equal_the_plain_join(shuffling_spark):

@@ -112,7 +112,7 @@ def test_the_keys_and_types_of_randomly_damaged_lines_are_those_a_strict_parser_
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_most_ordinary_lines_take_the_shortcut(spark, test_data, feed):
     lines = Dataset(spark, str(test_data / "sf0.01")).archive(feed)
-    is_plain = json_plain.is_plain(json_plain.capture("json_line", feed.fields))
+    is_plain = json_plain.is_plain(json_plain.capture("json_line", feed.columns))
     assert lines.selectExpr(f"avg(int({is_plain}))").first()[0] > 0.8
 
 
@@ -123,6 +123,12 @@ def test_very_long_lines_and_very_many_keys_are_parsed_whole(spark):
     assert_same_rows(parse_rows(lines, ACCELEROMETER).select("user"), [(each["user"],) for each in sent])
 
 
+def test_a_number_in_a_string_column_is_kept_as_written(spark):
+    phones = ["5550001111", "5550001111.0", "1.50", "1E3"]
+    lines = frame(spark, "json_line string", [(f'{{"phone": {phone}}}',) for phone in phones])
+    assert_same_rows(parse_rows(lines, CUSTOMER).select("phone"), [(phone,) for phone in phones])
+
+
 def test_consent_is_any_integer_under_any_spelling(spark):
     consents = {"absent": "", "null": "null", "zero": "0", "dated": "17", "quoted": '"17"', "true": "true"}
     lines = [

@@ -13,6 +13,7 @@ from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.models import anomalies, calibration, distance, postures, steps
 from stridelake.models.examples import Examples
 from stridelake.models.metrics import MODEL_METRICS
+from stridelake.models.sessions import session_traits
 from stridelake.queries import learning
 from stridelake.queries.definitions import definition
 from tests.awkward import write_awkward_folder, write_data_folder
@@ -183,7 +184,7 @@ def test_k_means_is_near_the_best_of_all_partitions(spark, positions):
     assert assert_is_clustering_of(points, clusters) <= 1.25 * least
 
 
-def test_odd_sessions_are_flagged_by_the_users_own_norm(spark):
+def test_odd_sessions_are_flagged_by_the_users_own_norm(spark, lake):
     motion, trainer, chance = [], [], np.random.default_rng(4)
 
     def session(user, number, vigour, length=40, alter=lambda tick, force: force, trainer_works=True):
@@ -200,21 +201,33 @@ def test_odd_sessions_are_flagged_by_the_users_own_norm(spark):
     session("walker-2", 20, 0.8)
     session("walker-3", 20, 0.2, trainer_works=False)
     session("walker-4", 20, 0.8, length=3)
-    customers = [customer(user, f"trainer of {user}", None if user == "refuser" else 1) for user in users]
-
-    traits = anomalies.session_traits(
+    session("walker-4", 21, 0.0, trainer_works=False)
+    session("walker-4", 22, 0.2, alter=lambda tick, force: force + 0.3)
+    session("newcomer", 0, 0.2, alter=lambda tick, force: 6.0 if tick == 9 else force)
+    session("newcomer", 1, 0.2)
+    session("newcomer", 2, 0.2)
+    consents = {user: None if user == "refuser" else 1 for user in (*users, "newcomer")}
+    customers = [customer(user, f"trainer of {user}", consent) for user, consent in consents.items()]
+
+    traits = session_traits(
         frame(spark, ACCELEROMETER, motion * 2),
         frame(spark, STEP_TRAINER, trainer),
         frame(spark, CUSTOMER, customers * 2),
     )
-    scored = anomalies.score_sessions(traits).toArrow().to_pandas()
-    assert len(scored) == 6 * 12 + 5 and list(scored[scored.anomaly_score.isna()].user) == ["walker-4"]
-    assert sorted(scored[scored.anomalous][["user", "oddest_trait"]].itertuples(index=False)) == [
-        ("walker-0", "peak_magnitude"),
-        ("walker-1", "frozen_share"),
-        ("walker-2", "magnitude_spread"),
-        ("walker-3", "trainer_correlation"),
+    scored = anomalies.learn_and_score(lake, traits)
+    assert scored.count() == 6 * 12 + 10
+    unscored = scored.where("anomaly_score IS NULL").select("user", "activity")
+    assert rows_of(unscored) == [("walker-4", "resting"), ("walker-4", "short")]
+    assert rows_of(scored.where("anomalous").select("user", "likely_cause")) == [
+        ("newcomer", "jolt"),
+        ("walker-0", "jolt"),
+        ("walker-1", "frozen_phone"),
+        ("walker-2", "unusual_vigour"),
+        ("walker-3", "trainer_out_of_step"),
+        ("walker-4", "biased_phone"),
     ]
+    odd = scored.where("anomalous")
+    assert_same_rows(anomalies.score_sessions(odd.select(traits.columns), lake.read(anomalies.MOTION_NORMS)), odd)
 
 
 QUERIES = [

@@ -52,6 +52,7 @@ DEFINED = {
     consent.step_trainer_trusted_once: "step_trainer_trusted_once",
     consent.machine_learning_same_owner: "machine_learning_same_owner",
     consent.machine_learning_nearest_time: "machine_learning_nearest_time",
+    consent.machine_learning_clock_corrected: "machine_learning_clock_corrected",
     reports.zone_reconciliation: "zone_reconciliation",
     reports.join_fanout_audit: "join_fanout_audit",
     reports.time_pairing_audit: "time_pairing_audit",
