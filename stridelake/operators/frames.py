@@ -42,10 +42,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing may be broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame, expansion: int = 1) -> bool:
-    """Whether ``expansion`` times the size of a frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) * expansion <= settings.autoBroadcastJoinThreshold()
+    """Whether ``expansion`` times the size of a frame is within the :func:`broadcast_limit`."""
+    return estimated_bytes(rows) * expansion <= broadcast_limit(rows.sparkSession)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

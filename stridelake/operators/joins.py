@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.operators.frames import fits_broadcast, literal_rows, union_all
+from stridelake.operators.frames import broadcast_limit, fits_broadcast, literal_rows, union_all
 
 # How many ways a key's rows are spread by a lookup, and so how often its table of keys is copied.
 SALTS, LARGE_TABLE_SALTS = 8, 2
@@ -24,6 +24,7 @@ MAX_TILED_KEYS = 10_000
 
 _SAMPLED_PER_STRIPE = 16
 _REPEAT_BLOCK = 4096
+_BITMAP_ROW_BYTES = 24
 
 
 def lookup(rows: DataFrame, keys: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -90,6 +91,27 @@ def pair_on(left: DataFrame, right: DataFrame, on: list[str], stripe_rows: int =
     return tiled(left, "left", "right").join(tiled(right, "right", "left"), on + tile).drop(*tile)
 
 
+def prefilter(rows: DataFrame, key: str, others: DataFrame, other_key: str) -> DataFrame:
+    """Ahead of a shuffle, leave out most of the ``rows`` whose key is not among those of far fewer ``others``.
+
+    No matching row is ever left out, and null counts as a key. The other keys are hashed into a
+    bitmap that is sized to the broadcast limit, so more keys make it less selective but no larger.
+    """
+    words = broadcast_limit(rows.sparkSession) // _BITMAP_ROW_BYTES
+    if words < 1 or fits_broadcast(rows):
+        return rows
+
+    def word(column: str) -> Column:
+        return F.pmod(F.shiftright(F.xxhash64(column), 6), words)
+
+    def bit(column: str) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(column), 64).cast("int"))
+
+    bitmap = others.groupBy(word(other_key).alias("_word")).agg(F.bit_or(bit(other_key)).alias("_bits"))
+    is_set = (word(key) == F.col("_word")) & (bit(key).bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "semi")
+
+
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """The distinct ``rows`` that are not in ``seen``, nulls counting as equal.
 

@@ -1,7 +1,8 @@
 """Joins of tables that only ever grow, computed run by run.
 
 A join grows by exactly the new rows of one side with all of the other, plus the old rows of that
-side with the new ones of the other. Old rows never meet old rows again.
+side with the new ones of the other. Old rows never meet old rows again. They are scanned, but few
+besides those that a new row matches are shuffled.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stridelake.feeds import FEEDS, Feed
 from stridelake.operators.frames import union_all
+from stridelake.operators.joins import prefilter
 
 
 @dataclass(frozen=True)
@@ -43,9 +45,13 @@ def before_run(run_no: int) -> Column:
     return F.col("run_no") < run_no if run_no > 1 else F.lit(False)
 
 
-def added_by(join: Callable[[DataFrame, DataFrame], DataFrame], left: Growth, right: Growth) -> DataFrame:
-    """The rows that the result of an inner join gains as its inputs grow."""
-    return join(left.new, right.whole).union(join(left.old, right.new))
+def added_by(
+    join: Callable[[DataFrame, DataFrame], DataFrame], left: Growth, left_key: str, right: Growth, right_key: str
+) -> DataFrame:
+    """The rows that the result of an inner join on two keys gains as its inputs grow."""
+    old_left = prefilter(left.old, left_key, right.new, right_key)
+    old_right = prefilter(right.old, right_key, left.new, left_key)
+    return join(left.new, old_right.union(right.new)).union(join(old_left, right.new))
 
 
 def tag_feeds(feeds: Mapping[Feed, DataFrame]) -> DataFrame:

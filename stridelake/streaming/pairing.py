@@ -41,7 +41,8 @@ def append_pairs(lake: Lake, run_no: int) -> None:
     nearby = lake.read(TRUSTED_READINGS).where(F.col("period").isin(periods))
     steps = Growth.of_feed(STEP_TRAINER, nearby, run_no, "copies")
     motion = Growth.of_feed(ACCELEROMETER, nearby, run_no, "copies")
-    lake.put_partition(PAIRS, repeat_rows(added_by(_weighted_pairs, steps, motion)), run_no=run_no)
+    pairs = added_by(_weighted_pairs, steps, "sensorreadingtime", motion, "timestamp")
+    lake.put_partition(PAIRS, repeat_rows(pairs), run_no=run_no)
 
 
 def _weighted_pairs(steps: DataFrame, motion: DataFrame) -> DataFrame:

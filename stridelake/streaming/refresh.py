@@ -2,7 +2,7 @@
 
 More input never takes a row out of a zone table, so a run only has to work out what each table
 gains; see :mod:`stridelake.streaming.growth`. Every line is parsed once. Earlier readings are read
-back from Parquet, and leave the scan only if a new customer row or a new partner may concern them.
+back from Parquet: all of them to meet new customer rows, and those of nearby times to be paired.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER, Feed
 from stridelake.operators import zones
-from stridelake.operators.joins import repeat_rows, unseen_rows
+from stridelake.operators.joins import prefilter, repeat_rows, unseen_rows
 from stridelake.plans import tables
 from stridelake.session import side_by_side
 from stridelake.storage.lake import Lake, Table
@@ -58,14 +58,15 @@ def _refresh(lake: Lake, rows: DataFrame, run_no: int) -> None:
     trusted = Growth.of_feed(CUSTOMER, zones.trusted_customers(landed), run_no)
     motion, steps = Growth.of_feed(ACCELEROMETER, landed, run_no), Growth.of_feed(STEP_TRAINER, landed, run_no)
 
-    new_motion = admit(ACCELEROMETER, added_by(zones.weighted_motion, motion, trusted))
+    new_motion = admit(ACCELEROMETER, added_by(zones.weighted_motion, motion, "user", trusted, "email"))
 
     # Whether the customer row or the reading came last, its user is among the readings just added.
-    active = zones.curated_customers(trusted.whole, new_motion)
-    append(tables.CUSTOMER_CURATED, unseen_rows(active, lake.read(tables.CUSTOMER_CURATED).where(before_run(run_no))))
+    active = zones.curated_customers(prefilter(trusted.whole, "email", new_motion, "user"), new_motion)
+    known = prefilter(lake.read(tables.CUSTOMER_CURATED).where(before_run(run_no)), "email", new_motion, "user")
+    append(tables.CUSTOMER_CURATED, unseen_rows(active, known))
     curated = Growth.at(lake.read(tables.CUSTOMER_CURATED), run_no)
 
-    new_steps = admit(STEP_TRAINER, added_by(zones.weighted_steps, steps, curated))
+    new_steps = admit(STEP_TRAINER, added_by(zones.weighted_steps, steps, "serialnumber", curated, "serialnumber"))
 
     side_by_side(
         lake.spark,

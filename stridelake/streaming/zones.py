@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.operators import zones
 from stridelake.operators.frames import cached
-from stridelake.operators.joins import salted_join, unseen_rows
+from stridelake.operators.joins import prefilter, salted_join, unseen_rows
 from stridelake.plans import tables
 from stridelake.storage.lake import Lake, Table
 from stridelake.streaming.growth import before_run, tag_feeds
@@ -74,7 +74,8 @@ def stream_distinct_steps(lake: Lake, steps: DataFrame, every: str | None = None
             return
         with cached(rows):
             [periods] = rows.agg(F.collect_set("period")).first()
-            seen = lake.read(STEP_TRAINER_DISTINCT).where(before_run(run_no) & F.col("period").isin(periods))
+            nearby = lake.read(STEP_TRAINER_DISTINCT).where(before_run(run_no) & F.col("period").isin(periods))
+            seen = prefilter(nearby, "sensorreadingtime", rows, "sensorreadingtime")
             lake.put_partition(STEP_TRAINER_DISTINCT, unseen_rows(rows, seen), run_no=run_no)
 
     dated = with_period(steps.select(STEP_TRAINER.columns), STEP_TRAINER)

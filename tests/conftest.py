@@ -36,6 +36,14 @@ def shuffling_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def cramped_spark(spark: SparkSession) -> SparkSession:
+    """A session that may broadcast, but so little that every table is too large for it."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "240")
+    return session
+
+
 @pytest.fixture
 def lake(spark: SparkSession) -> Lake:
     return Lake.fresh(spark)

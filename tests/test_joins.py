@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stridelake.operators.joins import lookup, lookup_large, pair_on, repeat_rows, salted_join, unseen_rows
+from stridelake.operators.joins import lookup, lookup_large, pair_on, prefilter, repeat_rows, salted_join, unseen_rows
 from stridelake.operators.views import run_sql
 from tests.support import assert_same_rows, frame, largest_task_share, rows_of
 
@@ -75,6 +75,13 @@ def test_the_pairs_of_one_busy_key_are_made_by_many_tasks(shuffling_spark):
     assert largest_task_share(pair_on(left, right, ["key"], stripe_rows=30)) < 0.4
 
 
+def test_a_prefilter_keeps_every_match_and_little_else_however_many_keys_there_are(cramped_spark):
+    rows = cramped_spark.range(20_000).selectExpr("nullif(id, 0) AS key")
+    few = rows_of(prefilter(rows, "key", rows.where("key IS NULL OR key % 1000 = 0").toDF("other"), "other"))
+    assert {(None,), *((key,) for key in range(1000, 20_000, 1000))} <= set(few) and len(few) < 1000
+    assert prefilter(rows, "key", rows, "key").count() == 20_000
+
+
 def test_rows_are_repeated_across_block_boundaries(spark):
     counts = [(count, count) for count in (1, 2, 4096, 4097, 10_000)]
     assert rows_of(repeat_rows(frame(spark, "key bigint, copies bigint", counts)).groupBy("key").count()) == counts

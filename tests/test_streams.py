@@ -57,6 +57,16 @@ def inboxes(spark, tmp_path):
     return {feed: Inbox(spark, tmp_path / feed.name, feed) for feed in FEEDS}
 
 
+@pytest.fixture
+def cramped_lake(cramped_spark):
+    return Lake.fresh(cramped_spark)
+
+
+@pytest.fixture
+def cramped_inboxes(cramped_spark, tmp_path):
+    return {feed: Inbox(cramped_spark, tmp_path / feed.name, feed) for feed in FEEDS}
+
+
 def run_through_stops(lake, stream_name, inboxes, start, rows=LANDED):
     """Run a job after each delivery, losing the commit of its second run, and return the lake as it is last opened."""
     for delivery in range(DELIVERIES):
@@ -126,7 +136,9 @@ def test_paired_readings(spark, lake, inboxes, trusted, expected):
     assert_same_rows(lake.read(tables.MACHINE_LEARNING_CURATED).drop("run_no"), expected("paired_readings"))
 
 
-def test_distinct_steps(lake, inboxes, expected):
+def test_distinct_steps(cramped_lake, cramped_inboxes, expected):
+    lake, inboxes = cramped_lake, cramped_inboxes
+
     def start(lake):
         return zones.stream_distinct_steps(lake, inboxes[STEP_TRAINER].stream)
 
@@ -179,7 +191,10 @@ def test_a_running_stream_shows_late_readings_joining_sessions_of_two_periods(la
         running.stop()
 
 
-def test_refreshed_zones_equal_a_rebuild_after_every_run_without_rewriting_files(lake, inboxes, tmp_path_factory):
+def test_refreshed_zones_equal_a_rebuild_after_every_run_without_rewriting_files(
+    cramped_lake, cramped_inboxes, tmp_path_factory
+):
+    lake, inboxes = cramped_lake, cramped_inboxes
     rebuilt = ["trusted_customers", "trusted_motion", "curated_customers", "trusted_steps", "paired_readings"]
     so_far, committed = {feed: [] for feed in FEEDS}, {}
     # Readings come before their customers, and then customers before their readings.
