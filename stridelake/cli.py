@@ -32,6 +32,16 @@ from stridelake.streaming import summaries, zones
 from stridelake.streaming.incremental import update_trusted_zone
 from stridelake.streaming.refresh import refresh_zones
 
+STREAMED_TABLES = (
+    "accelerometer_trusted",
+    "customer_curated",
+    "machine_learning_curated",
+    "step_trainer_distinct",
+    "motion_windows",
+    "trainer_sessions",
+    "feed_health",
+)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
@@ -121,7 +131,7 @@ def _start_stream(run: Invocation) -> StreamingQuery:
 
     motion = run.stream(ACCELEROMETER)
     if table == "customer_curated":
-        return zones.stream_curated_customers(lake, run.stream(CUSTOMER), motion, every)
+        return zones.stream_curated_customers(lake, run.stream(CUSTOMER), motion, every, run.options.state_partitions)
 
     trusted = materialize(trusted_customers(run.read(CUSTOMER)))
     if table == "accelerometer_trusted":
@@ -132,17 +142,6 @@ def _start_stream(run: Invocation) -> StreamingQuery:
     return zones.stream_paired_readings(lake, run.stream(STEP_TRAINER), motion, trusted, curated, every)
 
 
-STREAMED_TABLES = (
-    "accelerometer_trusted",
-    "customer_curated",
-    "machine_learning_curated",
-    "step_trainer_distinct",
-    "motion_windows",
-    "trainer_sessions",
-    "feed_health",
-)
-
-
 def _load(run: Invocation) -> None:
     """Parse the given feeds into typed tables, and set their bad lines aside."""
     for feed in run.given_feeds() or FEEDS:
@@ -213,7 +212,9 @@ def _parser() -> ArgumentParser:
     command("purge", _purge, lake, feeds)
     command("append", _append, lake, feeds, batches)
     command("refresh", _refresh, lake, feeds, batches, interval)
-    command("stream", _stream, lake, feeds, batches, interval).add_argument("table", choices=STREAMED_TABLES)
+    stream = command("stream", _stream, lake, feeds, batches, interval)
+    stream.add_argument("table", choices=STREAMED_TABLES)
+    stream.add_argument("--state-partitions", type=int, help="for customer_curated; one per core by default")
     command("load", _load, lake, feeds)
     command("sql", _sql, lake, feeds, output).add_argument("text", help="the query")
     train = command("train", _train, lake)

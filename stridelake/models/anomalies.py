@@ -45,7 +45,7 @@ TRAITS = (
 
 ANOMALY_SCORE = 5.0
 
-# Fewer instants say too little about a session, and fewer paired ones about its trainer.
+# Fewer instants say too little about a session.
 MIN_INSTANTS = 10
 
 # A phone that swings less than this, and has not frozen, is being held by someone who stands still.
@@ -72,7 +72,7 @@ def learn_and_score(lake: Lake, sessions: DataFrame) -> DataFrame:
 
 def learn_norms(sessions: DataFrame) -> DataFrame:
     """Per user with an active session, ``<trait>_norm`` and ``<trait>_sigma`` for each of the ``TRAITS``."""
-    active = sessions.where(_activity() == "active").select("user", *(_value(each).alias(each.name) for each in TRAITS))
+    active = sessions.where(_activity() == "active")
     names = [trait.name for trait in TRAITS]
     quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY).alias(name) for name in names]
     of_everyone = active.select(quartiles).first()
@@ -86,7 +86,8 @@ def score_sessions(sessions: DataFrame, norms: DataFrame) -> DataFrame:
     The score is the largest departure of a trait from the user's norm, in standard deviations. A
     session stays unscored if it is 'short' or 'resting' rather than 'active', or its user has no norms.
     """
-    departures = [F.abs(_value(each) - F.col(f"{each.name}_norm")) / F.col(f"{each.name}_sigma") for each in TRAITS]
+    names = [trait.name for trait in TRAITS]
+    departures = [F.abs(F.col(name) - F.col(f"{name}_norm")) / F.col(f"{name}_sigma") for name in names]
     causes = [F.when(F.col("departures")[at] >= ANOMALY_SCORE, trait.cause) for at, trait in enumerate(TRAITS)]
     return (
         lookup_large(sessions.withColumn("activity", _activity()), norms, "user", "left")
@@ -106,11 +107,6 @@ def _activity() -> Column:
     return F.when(F.col("instants") < MIN_INSTANTS, "short").when(resting, "resting").otherwise("active")
 
 
-def _value(trait: Trait) -> Column:
-    value = F.col(trait.name)
-    return F.when(F.col("paired_instants") >= MIN_INSTANTS, value) if trait.name == "trainer_correlation" else value
-
-
 def _blended(trait: Trait, usual_quartiles: Sequence[float] | None) -> tuple[Column, Column]:
     """A user's norm and sigma: their own quartiles, drawn the more towards everyone's the fewer sessions they have."""
     low, middle, high = usual_quartiles or (0.0, 0.0, 0.0)

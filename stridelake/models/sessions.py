@@ -28,6 +28,9 @@ from stridelake.storage.workspace import materialize
 # An equal value after a longer pause than this is chance rather than a frozen sensor.
 FROZEN_WITHIN_MS = 2000
 
+# Fewer instants than this give no trustworthy correlation.
+MIN_PAIRED_INSTANTS = 10
+
 # A variance below this is rounding noise on a sensor that stood still.
 _STILL = 1e-9
 
@@ -37,7 +40,7 @@ def session_traits(motion: DataFrame, steps: DataFrame, customers: DataFrame) ->
 
     ``frozen_share`` is the share of instants that repeat the one before. ``trainer_correlation``
     relates the magnitude to the distance that the user's own trainer measured at the same instants.
-    Those are the ``paired_instants``; without any it is null, and it is 0 if either sensor stood
+    Those are the ``paired_instants``; with too few it is null, and it is 0 if either sensor stood
     still. ``near_instants`` are those of them at which the foot was near enough for a step.
     """
     sums = _session_sums(motion, steps, trusted_customers(customers))
@@ -59,7 +62,7 @@ def session_traits(motion: DataFrame, steps: DataFrame, customers: DataFrame) ->
         F.sqrt(F.greatest(mean_square - mean * mean, F.lit(0.0))).alias("magnitude_spread"),
         "peak_magnitude",
         (F.col("frozen") / instants).alias("frozen_share"),
-        correlation.alias("trainer_correlation"),
+        F.when(pairs >= MIN_PAIRED_INSTANTS, correlation).alias("trainer_correlation"),
     )
 
 

@@ -94,8 +94,9 @@ def pair_on(left: DataFrame, right: DataFrame, on: list[str], stripe_rows: int =
 def prefilter(rows: DataFrame, key: str, others: DataFrame, other_key: str) -> DataFrame:
     """Ahead of a shuffle, leave out most of the ``rows`` whose key is not among those of far fewer ``others``.
 
-    No matching row is ever left out, and null counts as a key. The other keys are hashed into a
-    bitmap that is sized to the broadcast limit, so more keys make it less selective but no larger.
+    The two keys have one type. No matching row is ever left out, and null counts as a key. The other
+    keys are hashed into a bitmap of the broadcast limit's size, so more of them make it less
+    selective but no larger.
     """
     words = broadcast_limit(rows.sparkSession) // _BITMAP_ROW_BYTES
     if words < 1 or fits_broadcast(rows):

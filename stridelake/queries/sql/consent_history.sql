@@ -4,4 +4,5 @@ WITH states AS (
 ), changes AS (
     FROM states QUALIFY consenting IS DISTINCT FROM lag(consenting) OVER (PARTITION BY email ORDER BY valid_from)
 )
-SELECT email, valid_from, lead(valid_from) OVER (PARTITION BY email ORDER BY valid_from) AS valid_to, consenting FROM changes
+SELECT email, valid_from, lead(valid_from) OVER (PARTITION BY email ORDER BY valid_from) AS valid_to, consenting
+FROM changes

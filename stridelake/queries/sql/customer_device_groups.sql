@@ -6,6 +6,7 @@ WITH RECURSIVE links AS (
     UNION
     SELECT reach.email, links.other FROM reach JOIN links ON reach.other = links.email
 )
-SELECT reach.email, min(other) AS group_id, count(DISTINCT other) AS group_emails, count(DISTINCT serialnumber) AS group_serials
+SELECT reach.email, min(other) AS group_id, count(DISTINCT other) AS group_emails,
+       count(DISTINCT serialnumber) AS group_serials
 FROM reach JOIN customer_landing c ON c.email = reach.other
 GROUP BY reach.email

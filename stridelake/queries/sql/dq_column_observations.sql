@@ -2,27 +2,32 @@
 -- uses: paired_readings
 WITH cells AS (
     SELECT 'customer_trusted' AS table_name, * FROM (UNPIVOT (
-        SELECT present, {'text': COLUMNS(t.* EXCLUDE present)::VARCHAR, 'sql_type': typeof(COLUMNS(t.* EXCLUDE present))}
+        SELECT present,
+               {'text': COLUMNS(t.* EXCLUDE present)::VARCHAR, 'sql_type': typeof(COLUMNS(t.* EXCLUDE present))}
         FROM (SELECT 1) LEFT JOIN (SELECT true AS present, * FROM trusted_customers) t ON true
     ) ON COLUMNS(* EXCLUDE present) INTO NAME column_name VALUE cell)
     UNION ALL
     SELECT 'accelerometer_trusted' AS table_name, * FROM (UNPIVOT (
-        SELECT present, {'text': COLUMNS(t.* EXCLUDE present)::VARCHAR, 'sql_type': typeof(COLUMNS(t.* EXCLUDE present))}
+        SELECT present,
+               {'text': COLUMNS(t.* EXCLUDE present)::VARCHAR, 'sql_type': typeof(COLUMNS(t.* EXCLUDE present))}
         FROM (SELECT 1) LEFT JOIN (SELECT true AS present, * FROM trusted_motion) t ON true
     ) ON COLUMNS(* EXCLUDE present) INTO NAME column_name VALUE cell)
     UNION ALL
     SELECT 'customer_curated' AS table_name, * FROM (UNPIVOT (
-        SELECT present, {'text': COLUMNS(t.* EXCLUDE present)::VARCHAR, 'sql_type': typeof(COLUMNS(t.* EXCLUDE present))}
+        SELECT present,
+               {'text': COLUMNS(t.* EXCLUDE present)::VARCHAR, 'sql_type': typeof(COLUMNS(t.* EXCLUDE present))}
         FROM (SELECT 1) LEFT JOIN (SELECT true AS present, * FROM curated_customers) t ON true
     ) ON COLUMNS(* EXCLUDE present) INTO NAME column_name VALUE cell)
     UNION ALL
     SELECT 'step_trainer_trusted' AS table_name, * FROM (UNPIVOT (
-        SELECT present, {'text': COLUMNS(t.* EXCLUDE present)::VARCHAR, 'sql_type': typeof(COLUMNS(t.* EXCLUDE present))}
+        SELECT present,
+               {'text': COLUMNS(t.* EXCLUDE present)::VARCHAR, 'sql_type': typeof(COLUMNS(t.* EXCLUDE present))}
         FROM (SELECT 1) LEFT JOIN (SELECT true AS present, * FROM trusted_steps) t ON true
     ) ON COLUMNS(* EXCLUDE present) INTO NAME column_name VALUE cell)
     UNION ALL
     SELECT 'machine_learning_curated' AS table_name, * FROM (UNPIVOT (
-        SELECT present, {'text': COLUMNS(t.* EXCLUDE present)::VARCHAR, 'sql_type': typeof(COLUMNS(t.* EXCLUDE present))}
+        SELECT present,
+               {'text': COLUMNS(t.* EXCLUDE present)::VARCHAR, 'sql_type': typeof(COLUMNS(t.* EXCLUDE present))}
         FROM (SELECT 1) LEFT JOIN (SELECT true AS present, * FROM paired_readings) t ON true
     ) ON COLUMNS(* EXCLUDE present) INTO NAME column_name VALUE cell)
 ), sized AS (

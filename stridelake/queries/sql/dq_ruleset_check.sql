@@ -14,14 +14,16 @@ WITH judged (rule, table_name, fails) AS (
            "user" IS NOT NULL AND count("timestamp") OVER (PARTITION BY "user", "timestamp") > 1
     FROM accelerometer_landing
     UNION ALL
-    SELECT 'serial_registered', 'step_trainer_landing', NOT EXISTS (FROM customer_landing c WHERE c.serialnumber = s.serialnumber)
+    SELECT 'serial_registered', 'step_trainer_landing',
+           NOT EXISTS (FROM customer_landing c WHERE c.serialnumber = s.serialnumber)
     FROM step_trainer_landing s
     UNION ALL
     SELECT 'step_key_unique', 'step_trainer_landing',
            serialnumber IS NOT NULL AND count(sensorreadingtime) OVER (PARTITION BY serialnumber, sensorreadingtime) > 1
     FROM step_trainer_landing
 ), rules (rule, table_name) AS (
-    VALUES ('email_complete', 'customer_landing'), ('email_unique', 'customer_landing'), ('serial_one_owner', 'customer_landing'),
+    VALUES ('email_complete', 'customer_landing'), ('email_unique', 'customer_landing'),
+           ('serial_one_owner', 'customer_landing'),
            ('user_registered', 'accelerometer_landing'), ('motion_key_unique', 'accelerometer_landing'),
            ('serial_registered', 'step_trainer_landing'), ('step_key_unique', 'step_trainer_landing')
 )

@@ -1,7 +1,8 @@
 -- uses: feed_rows, landing_quarantine
 WITH judged AS (
     SELECT l.feed, is_blank, is_object, reason, epoch_us(l.landed_at) AS landed_us,
-           (CASE WHEN l.feed = 'accelerometer' THEN "timestamp" ELSE sensorreadingtime END)::HUGEINT * 1000 AS reading_us
+           (CASE WHEN l.feed = 'accelerometer' THEN "timestamp" ELSE sensorreadingtime END)::HUGEINT * 1000
+               AS reading_us
     FROM feed_lines l
     LEFT JOIN feed_rows USING (feed, file_path, line_no)
     LEFT JOIN landing_quarantine USING (feed, file_path, line_no)

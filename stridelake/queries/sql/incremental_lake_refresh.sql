@@ -8,7 +8,8 @@ WITH motion AS (
     FROM motion_by_run m JOIN incremental_customer_trusted c ON m."user" = c.email
     GROUP BY ALL
 ), steps AS (
-    SELECT s.* REPLACE (greatest(s.run_no, c.first_run) AS run_no) FROM steps_by_run s JOIN curated c USING (serialnumber)
+    SELECT s.* REPLACE (greatest(s.run_no, c.first_run) AS run_no) FROM steps_by_run s
+    JOIN curated c USING (serialnumber)
 )
 SELECT s.* EXCLUDE (run_no), m."user", m.x, m.y, m.z, greatest(s.run_no, m.run_no) AS run_no
 FROM steps s JOIN motion m ON s.sensorreadingtime = m."timestamp"

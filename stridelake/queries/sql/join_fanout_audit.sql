@@ -5,7 +5,8 @@ FROM (
            (SELECT count(*) FROM trusted_customers WHERE email = m."user") AS customer_rows
     FROM accelerometer_landing m GROUP BY m."user"
     UNION ALL
-    SELECT 'serialnumber', s.serialnumber, count(*), (SELECT count(*) FROM curated_customers c WHERE c.serialnumber = s.serialnumber)
+    SELECT 'serialnumber', s.serialnumber, count(*),
+           (SELECT count(*) FROM curated_customers c WHERE c.serialnumber = s.serialnumber)
     FROM step_trainer_landing s GROUP BY s.serialnumber
 )
 WHERE customer_rows >= 2

@@ -18,6 +18,7 @@ WITH numeric_columns (feed, place, name, sql_type) AS (
       AND CASE sql_type WHEN 'bigint' THEN as_bigint IS NULL WHEN 'int' THEN as_int IS NULL ELSE as_float IS NULL END
     GROUP BY ALL
 )
-SELECT feed, file_path, line_no, CASE WHEN is_object THEN 'misfit' ELSE 'broken' END AS reason, misfit_columns, json_line
+SELECT feed, file_path, line_no, CASE WHEN is_object THEN 'misfit' ELSE 'broken' END AS reason, misfit_columns,
+       json_line
 FROM feed_lines LEFT JOIN misfits USING (feed, file_path, line_no)
 WHERE misfit_columns IS NOT NULL OR NOT (is_object OR is_blank)

@@ -12,7 +12,8 @@ SELECT feed, json_key,
        list_contains(
            CASE feed WHEN 'accelerometer' THEN ['user', 'timestamp', 'x', 'y', 'z']
                      WHEN 'step_trainer' THEN ['sensorreadingtime', 'serialnumber', 'distancefromobject']
-                     ELSE ['customername', 'email', 'phone', 'birthday', 'serialnumber', 'registrationdate', 'lastupdatedate',
+                     ELSE ['customername', 'email', 'phone', 'birthday', 'serialnumber',
+                           'registrationdate', 'lastupdatedate',
                            'sharewithresearchasofdate', 'sharewithpublicasofdate', 'sharewithfriendsasofdate'] END,
            lower(json_key)) AS declared
 FROM (FROM feed_members QUALIFY place = max(place) OVER (PARTITION BY feed, file_path, line_no, json_key))

@@ -1,5 +1,6 @@
 -- uses: trusted_customers
-SELECT sensorreadingtime, serialnumber, distancefromobject, "user", x, y, z, ("timestamp"::HUGEINT - sensorreadingtime)::BIGINT AS gap_ms
+SELECT sensorreadingtime, serialnumber, distancefromobject, "user", x, y, z,
+       ("timestamp"::HUGEINT - sensorreadingtime)::BIGINT AS gap_ms
 FROM (SELECT row_number() OVER () AS id, * FROM step_trainer_landing)
 JOIN (SELECT DISTINCT email AS "user", serialnumber FROM trusted_customers) USING (serialnumber)
 JOIN accelerometer_landing USING ("user")

@@ -6,6 +6,7 @@ WITH likely AS (
     QUALIFY row_number() OVER (PARTITION BY serialnumber ORDER BY shared_instants DESC, likely_user) = 1
 )
 SELECT *,
-       (SELECT count(DISTINCT sensorreadingtime) FROM step_trainer_landing s WHERE s.serialnumber = l.serialnumber) AS serial_instants,
+       (SELECT count(DISTINCT sensorreadingtime) FROM step_trainer_landing s WHERE s.serialnumber = l.serialnumber)
+           AS serial_instants,
        EXISTS (FROM customer_landing c WHERE c.serialnumber = l.serialnumber AND email = likely_user) AS on_record
 FROM likely l

@@ -6,7 +6,8 @@ FROM (
            count(DISTINCT email) FILTER (consents AND sends) AS curated_owners,
            (SELECT count(*) FROM step_trainer_landing s WHERE s.serialnumber = c.serialnumber) AS step_rows
     FROM (
-        SELECT *, sharewithresearchasofdate IS NOT NULL AS consents, email IN (SELECT "user" FROM accelerometer_landing) AS sends
+        SELECT *, sharewithresearchasofdate IS NOT NULL AS consents,
+               email IN (SELECT "user" FROM accelerometer_landing) AS sends
         FROM customer_landing WHERE serialnumber IS NOT NULL
     ) c
     GROUP BY c.serialnumber

@@ -1,10 +1,13 @@
 -- uses: paired_readings
 WITH events (kind, instant, flagged) AS (
-    SELECT 'step', sensorreadingtime, NOT EXISTS (FROM trusted_motion WHERE "timestamp" = sensorreadingtime) FROM trusted_steps
+    SELECT 'step', sensorreadingtime, NOT EXISTS (FROM trusted_motion WHERE "timestamp" = sensorreadingtime)
+    FROM trusted_steps
     UNION ALL
-    SELECT 'motion', "timestamp", NOT EXISTS (FROM trusted_steps WHERE "timestamp" = sensorreadingtime) FROM trusted_motion
+    SELECT 'motion', "timestamp", NOT EXISTS (FROM trusted_steps WHERE "timestamp" = sensorreadingtime)
+    FROM trusted_motion
     UNION ALL
-    SELECT 'pair', sensorreadingtime, NOT EXISTS (FROM trusted_customers c WHERE c.email = p."user" AND c.serialnumber = p.serialnumber)
+    SELECT 'pair', sensorreadingtime,
+           NOT EXISTS (FROM trusted_customers c WHERE c.email = p."user" AND c.serialnumber = p.serialnumber)
     FROM paired_readings p
 )
 SELECT instant // 86400000 - (instant % 86400000 < 0)::INTEGER AS day,

@@ -1,7 +1,9 @@
 WITH step_times AS (
-    SELECT DISTINCT serialnumber, sensorreadingtime::HUGEINT AS step_time FROM step_trainer_landing WHERE sensorreadingtime IS NOT NULL
+    SELECT DISTINCT serialnumber, sensorreadingtime::HUGEINT AS step_time FROM step_trainer_landing
+    WHERE sensorreadingtime IS NOT NULL
 ), phone_times AS (
-    SELECT DISTINCT serialnumber, "timestamp"::HUGEINT AS phone_time FROM accelerometer_landing JOIN customer_landing ON email = "user"
+    SELECT DISTINCT serialnumber, "timestamp"::HUGEINT AS phone_time FROM accelerometer_landing
+    JOIN customer_landing ON email = "user"
 ), votes AS (
     SELECT serialnumber, step_time - phone_time AS shift, count(*) AS matches
     FROM step_times JOIN phone_times USING (serialnumber)

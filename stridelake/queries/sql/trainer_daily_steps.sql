@@ -6,7 +6,8 @@ WITH instants AS (
       AND serialnumber IN (SELECT serialnumber FROM trusted_customers)
     GROUP BY ALL
 ), marked AS (
-    SELECT *, distance < 150 AND lag(distance) OVER w >= 150 AND instant::HUGEINT - lag(instant) OVER w <= 1000 AS is_step
+    SELECT *, distance < 150 AND lag(distance) OVER w >= 150 AND instant::HUGEINT - lag(instant) OVER w <= 1000
+           AS is_step
     FROM instants WINDOW w AS (PARTITION BY serialnumber ORDER BY instant)
 )
 SELECT serialnumber, instant // 86400000 - (instant % 86400000 < 0)::INTEGER AS day,

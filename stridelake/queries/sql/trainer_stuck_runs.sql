@@ -8,5 +8,6 @@ WITH instants AS (
             - row_number() OVER (PARTITION BY serialnumber, distance ORDER BY instant) AS island
     FROM instants
 )
-SELECT serialnumber, min(instant) AS run_start, max(instant) AS run_end, distance AS distancefromobject, count(*) AS instants
+SELECT serialnumber, min(instant) AS run_start, max(instant) AS run_end, distance AS distancefromobject,
+       count(*) AS instants
 FROM islands GROUP BY serialnumber, distance, island HAVING count(*) >= 10

@@ -27,6 +27,7 @@ SETTINGS = {
 
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     # Opening a local file costs little, so even small inputs are split over the cores.
     "spark.sql.files.openCostInBytes": "1m",

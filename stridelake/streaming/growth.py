@@ -10,12 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.feeds import FEEDS, Feed
 from stridelake.operators.frames import union_all
 from stridelake.operators.joins import prefilter
+from stridelake.session import side_by_side
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,7 @@ class Growth:
     @classmethod
     def at(cls, rows: DataFrame, run_no: int) -> Growth:
         """Split a table by its column ``run_no``."""
-        return cls(rows.where(before_run(run_no)).drop("run_no"), rows.where(F.col("run_no") == run_no).drop("run_no"))
+        return cls(rows.where(before_run(run_no)).drop("run_no"), rows.where(f"run_no = {run_no}").drop("run_no"))
 
     @classmethod
     def of_feed(cls, feed: Feed, tagged: DataFrame, run_no: int, *extra: str) -> Growth:
@@ -40,18 +41,24 @@ class Growth:
         return self.old.union(self.new)
 
 
-def before_run(run_no: int) -> Column:
+def before_run(run_no: int) -> str:
     """A filter for the rows of earlier runs. For the first run it is a constant, which spares their joins."""
-    return F.col("run_no") < run_no if run_no > 1 else F.lit(False)
+    return f"run_no < {run_no}" if run_no > 1 else "false"
 
 
 def added_by(
     join: Callable[[DataFrame, DataFrame], DataFrame], left: Growth, left_key: str, right: Growth, right_key: str
 ) -> DataFrame:
     """The rows that the result of an inner join on two keys gains as its inputs grow."""
-    old_left = prefilter(left.old, left_key, right.new, right_key)
-    old_right = prefilter(right.old, right_key, left.new, left_key)
-    return join(left.new, old_right.union(right.new)).union(join(old_left, right.new))
+
+    def of_new_left() -> DataFrame:
+        return join(left.new, prefilter(right.old, right_key, left.new, left_key).union(right.new))
+
+    def of_old_left() -> DataFrame:
+        return join(prefilter(left.old, left_key, right.new, right_key), right.new)
+
+    # Laying out a join can take a pass over its keys.
+    return union_all(side_by_side(left.new.sparkSession, of_new_left, of_old_left))
 
 
 def tag_feeds(feeds: Mapping[Feed, DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ scheduled job does; an interval such as ``"1 minute"`` keeps the stream running.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 
@@ -61,8 +61,28 @@ def start_appending(lake: Lake, table: Table, stream: DataFrame, every: str | No
     lake.declare(table, stream.schema)
     lake.refresh(table)
     writer = _writer(lake, table.name, stream, [table], every).format(table.format).options(**table.write_options)
-    with _settings(lake.spark, DISK_STATE):
-        return writer.start(lake.path(table.folder))
+    return writer.start(lake.path(table.folder))
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """A stream started in this block splits its state into ``partitions``; its checkpoint then fixes that number.
+
+    The state lies in RocksDB unless the session names another store. The session is left as it was.
+    """
+    settings = {key: spark.conf.get(key, value) for key, value in DISK_STATE.items()}
+    settings["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _writer(lake: Lake, name: str, stream: DataFrame, outputs: Sequence[Table], every: str | None) -> DataStreamWriter:
@@ -86,16 +106,3 @@ def _claim(lake: Lake, name: str, outputs: Sequence[Table]) -> None:
     for table in outputs:
         if not claims[table]:
             lake.folder(table.folder).add_record(_CLAIM_RECORD, {"stream": name})
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply settings that the session leaves unset, for as long as it takes a stream to copy them."""
-    supplied = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in supplied:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in supplied:
-            spark.conf.unset(key)

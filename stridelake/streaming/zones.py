@@ -23,7 +23,7 @@ from stridelake.plans import tables
 from stridelake.storage.lake import Lake, Table
 from stridelake.streaming.growth import before_run, tag_feeds
 from stridelake.streaming.pairing import TRUSTED_READINGS, append_pairs, declare_pairing, with_period
-from stridelake.streaming.sinks import start_appending, start_runs
+from stridelake.streaming.sinks import start_appending, start_runs, state_on_disk
 
 STEP_TRAINER_DISTINCT = Table("step_trainer_distinct", "step_trainer/distinct", "parquet", ("run_no", "period"))
 
@@ -36,12 +36,17 @@ def stream_trusted_motion(
 
 
 def stream_curated_customers(
-    lake: Lake, customers: DataFrame, motion: DataFrame, every: str | None = None
+    lake: Lake, customers: DataFrame, motion: DataFrame, every: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
-    """Append each consenting customer row to ``customer_curated`` once both it and a first reading have come."""
+    """Append each consenting customer row to ``customer_curated`` once both it and a first reading have come.
+
+    Every batch commits every state partition, so by default there is just one per core. Give
+    ``state_partitions`` if the cluster will grow after the first start.
+    """
     trusted = _each_once(zones.trusted_customers(customers).select(CUSTOMER.columns))
     senders = _each_once(motion.select(motion["user"].alias("email")))
-    return start_appending(lake, tables.CUSTOMER_CURATED, salted_join(trusted, senders, "email"), every)
+    with state_on_disk(lake.spark, state_partitions or lake.spark.sparkContext.defaultParallelism):
+        return start_appending(lake, tables.CUSTOMER_CURATED, salted_join(trusted, senders, "email"), every)
 
 
 def stream_paired_readings(
@@ -74,7 +79,7 @@ def stream_distinct_steps(lake: Lake, steps: DataFrame, every: str | None = None
             return
         with cached(rows):
             [periods] = rows.agg(F.collect_set("period")).first()
-            nearby = lake.read(STEP_TRAINER_DISTINCT).where(before_run(run_no) & F.col("period").isin(periods))
+            nearby = lake.read(STEP_TRAINER_DISTINCT).where(before_run(run_no)).where(F.col("period").isin(periods))
             seen = prefilter(nearby, "sensorreadingtime", rows, "sensorreadingtime")
             lake.put_partition(STEP_TRAINER_DISTINCT, unseen_rows(rows, seen), run_no=run_no)
 

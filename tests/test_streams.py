@@ -119,10 +119,14 @@ def test_a_table_is_written_by_one_stream_and_only_with_its_checkpoint(spark, la
 
 def test_curated_customers(lake, inboxes, expected):
     def start(lake):
-        return zones.stream_curated_customers(lake, inboxes[CUSTOMER].stream, inboxes[ACCELEROMETER].stream)
+        customers, motion = inboxes[CUSTOMER].stream, inboxes[ACCELEROMETER].stream
+        return zones.stream_curated_customers(lake, customers, motion, state_partitions=3)
 
+    settings = lake.spark.conf.getAll
     lake = run_through_stops(lake, "customer_curated", inboxes, start)
     assert_same_rows(lake.read(tables.CUSTOMER_CURATED), expected("curated_customers"))
+    assert lake.folder("checkpoints/customer_curated/state/0").names("[0-9]*") == ["0", "1", "2"]
+    assert lake.spark.conf.getAll == settings
 
 
 def test_paired_readings(spark, lake, inboxes, trusted, expected):
