@@ -31,10 +31,10 @@ _WITH_SHARED_COPIES = (tables.STEP_TRAINER_TRUSTED, tables.MACHINE_LEARNING_CURA
 
 @dataclass(frozen=True)
 class _Purge:
-    """A purge whose copies are complete: the runs that wrote what it copied, and each table's size and copy."""
+    """A purge whose copies are complete: the writes that it copied, and each table's size and copy."""
 
     run_id: str
-    copied_runs: list[str]
+    copied_writes: list[str]
     rows_before: dict[str, int]
     kept_schemas: dict[str, str]
 
@@ -68,7 +68,8 @@ def _stopped_purge(lake: Lake) -> _Purge | None:
     if begun is None or records.count(f"{run_id}-finished.json"):
         return None
     purge = _Purge(**begun)
-    if {commit.run_id for commit in attach_zones(lake, tables.ZONE_TABLES).values()} - {run_id, *purge.copied_runs}:
+    commits = attach_zones(lake, tables.ZONE_TABLES).values()
+    if any(commit.run_id != run_id and commit.write_id not in purge.copied_writes for commit in commits):
         return None
     log.warning("finishing %s; purge again for customers who have withdrawn since it began", run_id)
     return purge
@@ -90,7 +91,7 @@ def _begin(lake: Lake, customers: DataFrame, run_id: str) -> _Purge | None:
     copying = [partial(lake.stage, _kept(table), rows) for table, rows in kept.items()]
     rows_before, *_ = side_by_side(lake.spark, partial(_stored_rows, lake), *copying)
     schemas = {table.name: rows.schema.toNullable().toDDL() for table, rows in kept.items()}
-    purge = _Purge(run_id, [commit.run_id for commit in commits.values()], rows_before, schemas)
+    purge = _Purge(run_id, [commit.write_id for commit in commits.values()], rows_before, schemas)
     lake.folder("purges").add_record(f"{run_id}-begun.json", asdict(purge))
     return purge
 

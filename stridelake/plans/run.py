@@ -6,7 +6,7 @@ import logging
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from itertools import dropwhile
 from uuid import uuid4
 
@@ -28,12 +28,13 @@ _COMMIT_RECORD = "_COMMIT"
 
 @dataclass(frozen=True)
 class Commit:
-    """Which attempt of which run wrote the files of a table, and what they hold."""
+    """Which attempt of which run wrote the files of a table, and what they hold. ``write_id`` is never reused."""
 
     run_id: str
     attempt: int
     schema: str
     row_count: int
+    write_id: str = field(default_factory=lambda: uuid4().hex)
 
 
 def last_commit(lake: Lake, table: Table) -> Commit | None:

@@ -31,7 +31,7 @@ def stream_customer_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_machine_learning_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paired table, fed from both sensor streams and customer tables made beforehand."""
     data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
-    trusted = trusted_customers(data.customers)
+    trusted = lake.replace(tables.CUSTOMER_TRUSTED, trusted_customers(data.customers))
     curated = lake.replace(tables.CUSTOMER_CURATED, curated_customers(trusted, data.motion))
     steps, motion = data.table_stream(STEP_TRAINER), data.table_stream(ACCELEROMETER)
     zones.stream_paired_readings(lake, steps, motion, trusted, curated).awaitTermination()

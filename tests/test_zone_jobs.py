@@ -123,11 +123,11 @@ def test_purged_tables_equal_a_build_without_the_withdrawn_line_by_line(spark, l
 
 
 def test_a_stopped_purge_does_not_bring_back_what_a_later_build_has_replaced(lake, landing, monkeypatch):
-    run_jobs(lake, {**landing, STEP_TRAINER: landing[STEP_TRAINER].where("false")}, "nightly")
+    run_jobs(lake, {**landing, STEP_TRAINER: landing[STEP_TRAINER].where("false")}, "nightly", run_id="monday")
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         stop_before_commit_of(patched, tables.CUSTOMER_TRUSTED)
         purge_withdrawn(lake, landing[CUSTOMER])
-    run_jobs(lake, landing, "nightly")
+    run_jobs(lake, landing, "nightly", run_id="monday")
     purge_withdrawn(lake, landing[CUSTOMER])
     assert sizes(lake) == PURGED
 
