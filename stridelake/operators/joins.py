@@ -98,19 +98,18 @@ def prefilter(rows: DataFrame, key: str, others: DataFrame, other_key: str) -> D
     keys are hashed into a bitmap of the broadcast limit's size, so more of them make it less
     selective but no larger.
     """
-    words = broadcast_limit(rows.sparkSession) // _BITMAP_ROW_BYTES
-    if words < 1 or fits_broadcast(rows):
-        return rows
+    return _join_bitmap(rows, key, others, other_key, "semi") if _worth_a_bitmap(rows) else rows
 
-    def word(column: str) -> Column:
-        return F.pmod(F.shiftright(F.xxhash64(column), 6), words)
 
-    def bit(column: str) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(column), 64).cast("int"))
+def lookup_sparse(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Left join of wide ``rows`` to ``keys`` that few of them have.
 
-    bitmap = others.groupBy(word(other_key).alias("_word")).agg(F.bit_or(bit(other_key)).alias("_bits"))
-    is_set = (word(key) == F.col("_word")) & (bit(key).bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "semi")
+    Only the rows that pass the :func:`prefilter` are shuffled; a second scan hands on the others.
+    """
+    if not _worth_a_bitmap(rows) or fits_broadcast(keys, _LARGE_TABLE_EXPANSION):
+        return _in_column_order(rows, rows.join(keys, on, "left"))
+    unmatched, candidates = (_join_bitmap(rows, on, keys, on, how) for how in ("anti", "semi"))
+    return union_all([unmatched, candidates.join(keys, on, "left")])
 
 
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
@@ -136,6 +135,24 @@ def repeat_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def _worth_a_bitmap(rows: DataFrame) -> bool:
+    return broadcast_limit(rows.sparkSession) >= _BITMAP_ROW_BYTES and not fits_broadcast(rows)
+
+
+def _join_bitmap(rows: DataFrame, key: str, others: DataFrame, other_key: str, how: str) -> DataFrame:
+    words = broadcast_limit(rows.sparkSession) // _BITMAP_ROW_BYTES
+
+    def word(column: str) -> Column:
+        return F.pmod(F.shiftright(F.xxhash64(column), 6), words)
+
+    def bit(column: str) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(column), 64).cast("int"))
+
+    bitmap = others.groupBy(word(other_key).alias("_word")).agg(F.bit_or(bit(other_key)).alias("_bits"))
+    is_set = (word(key) == F.col("_word")) & (bit(key).bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, how)
+
+
 def _in_column_order(rows: DataFrame, joined: DataFrame) -> DataFrame:
     """Undo a join's moving of its keys to the front."""
     own = rows.columns

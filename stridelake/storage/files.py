@@ -47,12 +47,15 @@ class Folder:
             stream.close()
 
     def add_record(self, name: str, record: dict[str, Any]) -> None:
-        """Write a new record, which appears whole or not at all."""
+        self.add_file(name, json.dumps(record).encode())
+
+    def add_file(self, name: str, content: bytes) -> None:
+        """Write a new file, which appears whole or not at all."""
         path = self._new_path(self._path, name)
         draft = self._new_path(self._path, f".draft-{uuid4().hex}")
         stream = self._files.create(draft)
         try:
-            stream.write(json.dumps(record).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(path) or not self._files.rename(draft, path):
