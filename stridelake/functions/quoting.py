@@ -1,4 +1,7 @@
-"""Quoting for the places that take SQL text only: table definitions and stored views."""
+"""Quoting for table definitions and stored views, and for columns whose names come from the data."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def literal(text: str) -> str:
@@ -9,3 +12,8 @@ def literal(text: str) -> str:
 def identifier(name: str) -> str:
     """Any name as a quoted SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def column(name: str) -> Column:
+    """The column of exactly that name, even if it holds dots or backticks."""
+    return F.col(identifier(name))

@@ -5,9 +5,12 @@ Each gives exactly the rows of the plain join; only the way the work is spread d
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.functions.quoting import column, identifier
 from stridelake.operators.frames import broadcast_limit, fits_broadcast, literal_rows, union_all
 
 # How many ways a key's rows are spread by a lookup, and so how often its table of keys is copied.
@@ -22,7 +25,12 @@ STRIPE_ROWS = 1024
 # The list of busy keys is broadcast. A key beyond it makes less than 1 / MAX_TILED_KEYS of the pairs.
 MAX_TILED_KEYS = 10_000
 
+# A task expands a row into this many copies at most, if any row has more.
+COPIES_PER_TASK = 256
+
 _SAMPLED_PER_STRIPE = 16
+SAMPLE_FRACTION = _SAMPLED_PER_STRIPE / STRIPE_ROWS
+
 _REPEAT_BLOCK = 4096
 _BITMAP_ROW_BYTES = 24
 
@@ -61,30 +69,46 @@ def salted_join(
     return _in_column_order(rows, joined.drop("_salt"))
 
 
-def pair_on(left: DataFrame, right: DataFrame, on: list[str], stripe_rows: int = STRIPE_ROWS) -> DataFrame:
+def pair_on(
+    left: DataFrame,
+    right: DataFrame,
+    on: list[str],
+    stripe_rows: int = STRIPE_ROWS,
+    samples: Sequence[DataFrame] = (),
+) -> DataFrame:
     """Inner join of two large tables in which a key may repeat on both sides.
 
-    Adaptive execution judges skew by input bytes and so overlooks a key whose few megabytes
-    multiply into billions of pairs. A first pass over the key columns therefore looks for busy
-    keys. Their rows are cut into stripes on each side, and every combination of a left and a right
-    stripe is joined as a tile of its own. All other keys are one tile each.
+    Adaptive execution judges by input bytes, and so overlooks keys whose few megabytes multiply into
+    billions of pairs. A sample of both sides therefore estimates the pairs per key. If any key has many,
+    the join keeps all its partitions. The rows of the busiest keys are also cut into stripes on each side,
+    and every combination of a left and a right stripe is joined as a tile of its own.
+
+    ``samples`` may give ``SAMPLE_FRACTION`` of each side, if the caller has a cheaper or better way to them.
     """
     left, right = left.dropna(subset=on), right.dropna(subset=on)
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stripes = _stripes_of_busy_keys(left, right, on, stripe_rows, max_stripes=tasks)
-    if stripes is None:
+    tasks, fraction = _shuffle_partitions(left), min(1.0, _SAMPLED_PER_STRIPE / stripe_rows)
+    samples = samples or [side.sample(fraction, seed) for seed, side in enumerate((left, right))]
+    busiest = _busiest_keys(*samples, on, fraction * stripe_rows, max_stripes=tasks)
+    found = [row.asDict() for row in busiest.take(MAX_TILED_KEYS)]
+    if not found:
         return left.join(right, on)
+    striped = [key for key in found if key["_left_stripes"] * key["_right_stripes"] > 1]
+    # A given number of partitions is not coalesced by bytes.
+    if not striped:
+        return left.repartition(tasks, *on).join(right.repartition(tasks, *on), on)
 
-    tile = ["_left_stripe", "_right_stripe"]
+    stripes = literal_rows(left.sparkSession, striped, busiest.schema.toNullable().toDDL())
+    tile, turn = ["_left_stripe", "_right_stripe"], F.xxhash64(F.monotonically_increasing_id())
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
             rows.join(F.broadcast(stripes), on, "left")
             .fillna(1, ["_left_stripes", "_right_stripes"])
-            .withColumn(f"_{own}_stripe", _one_below(F.col(f"_{own}_stripes"), rows))
+            # Rows are dealt out by place, which spreads identical ones. Sorting makes a retried task deal alike.
+            .sortWithinPartitions(F.when(F.col(f"_{own}_stripes") > 1, F.xxhash64(*rows.columns)))
+            .withColumn(f"_{own}_stripe", F.pmod(turn, F.col(f"_{own}_stripes")).cast("int"))
             .withColumn(f"_{other}_stripe", _each_below(F.col(f"_{other}_stripes")))
             .select(*rows.columns, *tile)
-            # A given number of partitions is not coalesced by bytes, which would merge the tiles again.
             .repartition(tasks, *on, *tile)
         )
 
@@ -95,7 +119,7 @@ def prefilter(rows: DataFrame, key: str, others: DataFrame, other_key: str) -> D
     """Ahead of a shuffle, leave out most of the ``rows`` whose key is not among those of far fewer ``others``.
 
     The two keys have one type. No matching row is ever left out, and null counts as a key. The other
-    keys are hashed into a bitmap of the broadcast limit's size, so more of them make it less
+    keys set three bits each in a bitmap of the broadcast limit's size, so more of them make it less
     selective but no larger.
     """
     return _join_bitmap(rows, key, others, other_key, "semi") if _worth_a_bitmap(rows) else rows
@@ -126,13 +150,33 @@ def repeat_rows(rows: DataFrame) -> DataFrame:
 
     Copies are made in blocks, so a huge count never becomes one huge array.
     """
-    copies, block = F.col("copies"), F.lit(_REPEAT_BLOCK)
-    block_size = F.least(copies - F.col("_made"), block).cast("int")
-    return (
-        rows.withColumn("_made", F.explode(F.sequence(F.lit(0), copies - 1, block)))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), block_size)))
-        .drop("copies", "_made", "_copy")
-    )
+    each_copy = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
+    return split_copies(rows, _REPEAT_BLOCK).withColumn("_copy", each_copy).drop("copies", "_copy")
+
+
+def repeat_evenly(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """:func:`repeat_rows` that first spreads blocks of copies over all tasks if some count is large.
+
+    ``counts`` is a frame that is cheap to read and has every number of ``copies`` that the rows have.
+    """
+    if counts.where(F.col("copies") > COPIES_PER_TASK).isEmpty():
+        return repeat_rows(rows)
+    blocks = _blocks_of_copies(rows, COPIES_PER_TASK)
+    return repeat_rows(blocks.repartition(_shuffle_partitions(rows), *map(column, blocks.columns)).drop("_made"))
+
+
+def split_copies(rows: DataFrame, most: int) -> DataFrame:
+    """Replace each row by rows of at most ``most`` ``copies``."""
+    return _blocks_of_copies(rows, most).drop("_made")
+
+
+def _blocks_of_copies(rows: DataFrame, most: int) -> DataFrame:
+    blocks = rows.withColumn("_made", F.expr(f"explode(sequence(0, copies - 1, {most}))"))
+    return blocks.withColumn("copies", F.expr(f"least(copies - _made, {most})"))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _worth_a_bitmap(rows: DataFrame) -> bool:
@@ -142,53 +186,48 @@ def _worth_a_bitmap(rows: DataFrame) -> bool:
 def _join_bitmap(rows: DataFrame, key: str, others: DataFrame, other_key: str, how: str) -> DataFrame:
     words = broadcast_limit(rows.sparkSession) // _BITMAP_ROW_BYTES
 
-    def word(column: str) -> Column:
-        return F.pmod(F.shiftright(F.xxhash64(column), 6), words)
+    def word(name: str) -> Column:
+        return F.pmod(F.shiftright(F.xxhash64(name), 18), words)
 
-    def bit(column: str) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(column), 64).cast("int"))
+    def bits(name: str) -> Column:
+        hashed = f"xxhash64({identifier(name)})"
+        return F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
 
-    bitmap = others.groupBy(word(other_key).alias("_word")).agg(F.bit_or(bit(other_key)).alias("_bits"))
-    is_set = (word(key) == F.col("_word")) & (bit(key).bitwiseAND(F.col("_bits")) != 0)
+    bitmap = others.groupBy(word(other_key).alias("_word")).agg(F.bit_or(bits(other_key)).alias("_bits"))
+    is_set = (word(key) == F.col("_word")) & (bits(key).bitwiseAND(F.bitwise_not("_bits")) == 0)
     return rows.join(F.broadcast(bitmap), is_set, how)
 
 
 def _in_column_order(rows: DataFrame, joined: DataFrame) -> DataFrame:
     """Undo a join's moving of its keys to the front."""
     own = rows.columns
-    return joined.select(*own, *(name for name in joined.columns if name not in own))
+    return joined.select(*map(column, [*own, *(name for name in joined.columns if name not in own)]))
 
 
 def _one_below(count: Column, rows: DataFrame) -> Column:
-    """A number below ``count`` that spreads even identical rows, and that a retried task gets again."""
-    return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), count).cast("int")
+    """A number below ``count`` that spreads the identical rows of different tasks, and that a retry gets again."""
+    return F.pmod(F.xxhash64(*map(column, rows.columns), F.spark_partition_id()), count).cast("int")
 
 
 def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))
 
 
-def _stripes_of_busy_keys(
-    left: DataFrame, right: DataFrame, on: list[str], stripe_rows: int, max_stripes: int
-) -> DataFrame | None:
-    """Stripe counts for at most ``MAX_TILED_KEYS`` keys, or None if every key fits one tile.
+def _busiest_keys(left: DataFrame, right: DataFrame, on: list[str], per_stripe: float, max_stripes: int) -> DataFrame:
+    """From samples in which a stripe has ``per_stripe`` rows, the keys that multiply and their stripes, busiest first.
 
-    The counts only steer the layout, so estimates from a sample of the keys are enough.
+    The counts only steer the layout, so estimates are enough.
     """
-    fraction = min(1.0, _SAMPLED_PER_STRIPE / stripe_rows)
     sides = union_all([left.select(*on, F.lit(1).alias("_left")), right.select(*on, F.lit(1).alias("_right"))])
-    lefts, rights = (F.count(side) / (fraction * stripe_rows) for side in ("_left", "_right"))
 
     def stripes(side: str) -> Column:
-        return F.least(F.floor(side) + 1, F.lit(max_stripes)).cast("int").alias(f"{side}_stripes")
+        return F.least(F.floor(F.col(side) / per_stripe) + 1, F.lit(max_stripes)).cast("int").alias(f"{side}_stripes")
 
-    busiest = (
-        sides.sample(fraction, seed=0)
+    return (
+        sides.dropna(subset=on)
         .groupBy(on)
-        .agg(lefts.alias("_left"), rights.alias("_right"), ((lefts + 1) * (rights + 1)).alias("_tiles"))
-        .where("_left > 1 OR _right > 1")
-        .orderBy(F.desc("_tiles"))
+        .agg(F.count("_left").alias("_left"), F.count("_right").alias("_right"))
+        .where(f"least(_left, _right) > 2 OR greatest(_left, _right) > {per_stripe}")
+        .orderBy(F.expr("(_left + 1D) * (_right + 1D)").desc())
         .select(*on, stripes("_left"), stripes("_right"))
     )
-    found = [row.asDict() for row in busiest.take(MAX_TILED_KEYS)]
-    return literal_rows(left.sparkSession, found, busiest.schema.toNullable().toDDL()) if found else None

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -57,6 +58,6 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run jobs that do not depend on each other at the same time, in the caller's job group."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

@@ -22,10 +22,27 @@ class Folder:
         """The absolute path with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def create(self) -> None:
-        if not self._files.exists(self._path):
+        if not self.exists():
             self._files.mkdirs(self._path)
 
+    def move_to(self, parent: Folder, name: str) -> None:
+        """Give the folder a new place, at which there must be nothing yet."""
+        parent.create()
+        if parent.has(name) or not self._files.rename(self._path, self._new_path(parent._path, name)):
+            raise OSError(f"could not move {self.qualified()} to {parent.qualified()}/{name}")
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._new_path(self._path, name))
+
+    def data_sizes(self) -> list[int]:
+        """The bytes of each file that Spark wrote here or up to two folders below."""
+        patterns = ("part-*", "[^_.]*/part-*", "[^_.]*/[^_.]*/part-*")
+        return [match.getLen() for pattern in patterns for match in self._matches(pattern)]
+
     def count(self, pattern: str) -> int:
         """The number of files and folders that match."""
         return len(self._matches(pattern))
@@ -63,3 +80,14 @@ class Folder:
 
     def _matches(self, pattern: str) -> Sequence[Any]:
         return self._files.globStatus(self._new_path(self._path, pattern)) or []
+
+
+class ScratchFolder(Folder):
+    """A folder under a name that is new, and so the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        self.suffix = uuid4().hex
+        super().__init__(spark, f"{prefix}-{self.suffix}")
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stridelake.storage.files import ScratchFolder
+
+_made_in_block: ContextVar[list[ScratchFolder]] = ContextVar("made_in_block")
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path of its own below ``spark.checkpoint.dir``.
 
     Where that is unset, a local session uses a temporary folder that goes with the process.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = Path(_local_workspace().name).as_uri()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid4().hex}"
+    return f"{_shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -28,10 +30,39 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts its lineage, and tells later joins its true size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return materialize_result(rows.sparkSession, lambda: rows)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``compute`` returns, and remove the copies that it made on the way."""
+    folder = ScratchFolder(spark, f"{_shared_folder(spark)}/table")
+    _made_in_block.get([]).append(folder)
+    with scratch():
+        rows = compute()
+        rows.write.parquet(folder.qualified())
+    return spark.read.schema(rows.schema).parquet(folder.qualified())
+
+
+@contextmanager
+def scratch() -> Iterator[None]:
+    """At the end of the block, remove the copies that were materialized in it. They may hold personal data."""
+    made: list[ScratchFolder] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if shared:
+        return shared.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return Path(_local_workspace().name).as_uri()
 
 
 @cache
