@@ -7,11 +7,15 @@ from dataclasses import dataclass, replace
 
 @dataclass(frozen=True)
 class Feed:
-    """A feed's name, its columns with their SQL types, and the column that dates a row."""
+    """A feed's name, its columns with their SQL types, and the column that dates a row.
+
+    If it ``may_grow``, its trusted table can take keys that are not declared here.
+    """
 
     name: str
     fields: tuple[tuple[str, str], ...]
     time_column: str
+    may_grow: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -61,6 +65,7 @@ ACCELEROMETER = Feed(
         ("z", "float"),
     ),
     time_column="timestamp",
+    may_grow=False,
 )
 
 STEP_TRAINER = Feed(

@@ -13,8 +13,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 _STRING = r'"[^"\\\x00-\x1f]*"'
-_NUMBER = r"-?+(?:0|[1-9]\d*)(?:\.\d+)?+(?:[eE][-+]?\d+)?+"
-_SCALAR = f"{_NUMBER}|{_STRING}|null|true|false"
+NUMBER = r"-?+(?:0|[1-9]\d*)(?:\.\d+)?+(?:[eE][-+]?\d+)?+"
+_SCALAR = f"{NUMBER}|{_STRING}|null|true|false"
 _FLAT_OBJECT = rf'\{{ *(?:"\w*" *: *(?:{_SCALAR}) *(?:, *(?=")|(?=\}})))*+\}}'
 
 # What leads up to a key: the opening brace or a comma, and a quote. The usual forms are tried first.

@@ -2,8 +2,8 @@
 
 A typed JSON schema matches keys case-sensitively and reads a miss as null, so lines are read as
 ``map<string, string>`` instead, which keeps every key in its order. Such a map would make ``"7"``
-and ``7`` look alike. Every string of the line, keys included, therefore gets a leading space before
-it is parsed: a value that starts with a space was a string, and any other is JSON text.
+and ``7`` look alike, and would round numbers. Before a line is parsed, every string in it, keys
+included, therefore gets a leading space, and every number becomes a string that starts with ``#``.
 
 The functions take and give SQL text, because the landing views store them in the catalog.
 """
@@ -20,6 +20,11 @@ _STRICT = (
 # What follows the opening quote of a JSON string, up to its closing quote or the end of a cut line.
 _STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
 
+# All up to the next number outside a string, and that number unless it stands in the place of a key.
+_UP_TO_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?![ \t\r\n]*+:)'
+)
+
 
 def let(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` standing for ``value``, which is computed only once."""
@@ -34,7 +39,8 @@ def spaced_members(line: str) -> str:
     mark in second place, and no line can imitate its key, which has no space.
     """
     spaced = rf"""regexp_replace({line}, r'"{_STRING_REST}', '" $1')"""
-    parsed = f"""from_json(concat('[', {spaced}, ',{{"end":null}}]'), 'array<map<string, string>>', {_STRICT})"""
+    marked = f"""regexp_replace({spaced}, r'{_UP_TO_NUMBER}', '$1"#$2"')"""
+    parsed = f"""from_json(concat('[', {marked}, ',{{"end":null}}]'), 'array<map<string, string>>', {_STRICT})"""
     return let("parsed", parsed, "IF(size(parsed) = 2 AND map_contains_key(parsed[1], 'end'), parsed[0], NULL)")
 
 
@@ -46,13 +52,20 @@ def tokens(line: str, columns: Sequence[str]) -> str:
     """
     wanted = ", ".join(f"' {column.lower()}'" for column in columns)
     last_match = "try_element_at(filter(members, member -> lower(member.key) = wanted), -1).value"
-    # The parser renders a number beyond the range of a double as a quoted infinity.
-    unspaced = f"""btrim(regexp_replace(found, r'" {_STRING_REST}', '"$1'), '"')"""
-    token = let("found", last_match, f"""IF(startswith(found, ' '), '"' || substring(found, 2) || '"', {unspaced})""")
+    quoted = """concat('"', substring(found, 2), '"')"""
+    token = let("found", last_match, f"IF(startswith(found, ' '), {quoted}, {_unmarked('found')})")
     each_token = f"IF(members IS NULL, NULL, transform(array({wanted}), wanted -> {token}))"
     return let("members", f"map_entries({spaced_members(line)})", each_token)
 
 
+def other_members(line: str, columns: Sequence[str]) -> str:
+    """The members of a line that match no column: the key in lower case, and a string's content or else JSON text."""
+    declared = ", ".join(f"' {column.lower()}'" for column in columns)
+    others = f"filter(map_entries({spaced_members(line)}), member -> lower(member.key) NOT IN ({declared}))"
+    value = f"IF(startswith(member.value, ' '), substring(member.value, 2), {_unmarked('member.value')})"
+    return f"transform({others}, member -> named_struct('key', lower(substring(member.key, 2)), 'value', {value}))"
+
+
 def json_type(spaced_value: str) -> str:
     """The name of the JSON type of a value of :func:`spaced_members`, telling integers from other numbers."""
     return f"""CASE
@@ -61,7 +74,7 @@ def json_type(spaced_value: str) -> str:
         WHEN startswith({spaced_value}, '{{') THEN 'object'
         WHEN startswith({spaced_value}, '[') THEN 'array'
         WHEN {spaced_value} IN ('true', 'false') THEN 'boolean'
-        WHEN {spaced_value} RLIKE '^-?[0-9]+$' THEN 'integer'
+        WHEN {spaced_value} RLIKE '^#-?[0-9]+$' THEN 'integer'
         ELSE 'decimal' END"""
 
 
@@ -77,3 +90,9 @@ def shape_of(line: str) -> str:
         shape = f"""regexp_replace({shape}, r'" *: *{value}(?= *[,}}])', '":{stand_in}')"""
     is_safe = rf"""NOT contains({line}, chr(92)) AND {line} RLIKE r'^(?:[^"]*"(?! *:)[^"]*")*+[^"]*$'"""
     return f"IF({is_safe}, {shape}, {line})"
+
+
+def _unmarked(value: str) -> str:
+    """The JSON text of a value of :func:`spaced_members` that is no string."""
+    nested = rf"""regexp_replace({value}, r'"#([^"]*)"|(") {_STRING_REST}', '$1$2$3')"""
+    return f"IF(startswith({value}, '#'), substring({value}, 2), {nested})"

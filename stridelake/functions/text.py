@@ -16,8 +16,3 @@ def loose_form(text: Column | str) -> Column:
 def folder_of(path: Column | str) -> Column:
     """A path up to its last slash; empty text if it has none."""
     return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
-
-
-def unescape_path(path: Column | str) -> Column:
-    """A path with its percent escapes resolved. Unlike in a web form, a plus sign stays one."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

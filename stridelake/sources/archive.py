@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stridelake.functions.text import folder_of, unescape_path
+from stridelake.functions.text import folder_of
+from stridelake.operators.joins import lookup
 from stridelake.sources.folders import read_lines
 from stridelake.storage.files import Folder
 
@@ -39,13 +40,18 @@ def replay(lines: DataFrame, folder: str) -> None:
 
 def replay_by_folder(lines: DataFrame, root: str) -> list[str]:
     """Deliver archived lines to one landing folder for each folder they came from, and list those."""
-    # The slash keeps an empty folder name from being written as null.
-    origins = lines.select(F.concat(folder_of("file_path"), F.lit("/")).alias("origin"), "json_line")
+    origins = lines.select(_digest(folder_of("file_path")).alias("origin"), "json_line")
     origins.write.mode("append").partitionBy("origin").text(root)
     return [f"{root}/{name}" for name in Folder(lines.sparkSession, root).names("origin=*")]
 
 
-def original_folder(folder_uri: str) -> Column:
-    """The archive's name of a folder that :func:`replay_by_folder` made."""
-    escaped_twice = F.substring_index(folder_uri, "/origin=", -1)
-    return folder_of(unescape_path(unescape_path(escaped_twice)))
+def with_original_folder(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Replace each ``folder`` that :func:`replay_by_folder` made of the lines by the archive's name for it."""
+    names = lines.select(folder_of("file_path").alias("name")).distinct().withColumn("origin", _digest(F.col("name")))
+    named = lookup(rows.withColumn("origin", F.substring_index("folder", "/origin=", -1)), names, "origin")
+    return named.withColumn("folder", F.col("name")).select(rows.columns)
+
+
+def _digest(folder: Column) -> Column:
+    """A name that any file system takes, however long or odd the path is."""
+    return F.sha2(folder, 256)

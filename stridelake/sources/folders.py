@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.feeds import Feed
 from stridelake.operators.frames import union_all
-from stridelake.sources.parsing import parse_rows
+from stridelake.sources.new_keys import keys_as_columns, undeclared_keys
+from stridelake.sources.parsing import parse_rows, parse_with_undeclared
 
 # A carriage return is white space to JSON, so only a line feed ends a line.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -25,9 +26,17 @@ def read_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     )
 
 
-def read_feed(spark: SparkSession, feed: Feed, folders: Sequence[str]) -> DataFrame:
-    """The rows of a feed from a list of folders. Empty folders give the declared columns and no rows."""
-    return parse_rows(read_lines(spark, folders), feed)
+def read_feed(spark: SparkSession, feed: Feed, folders: Sequence[str], new_keys: bool = False) -> DataFrame:
+    """The :func:`feed_rows` of a list of folders. Empty folders give the declared columns and no rows."""
+    return feed_rows(read_lines(spark, folders), feed, new_keys)
+
+
+def feed_rows(lines: DataFrame, feed: Feed, new_keys: bool = False) -> DataFrame:
+    """The rows of a feed. With ``new_keys``, a first pass finds its undeclared keys, which become columns too."""
+    if not (new_keys and feed.may_grow):
+        return parse_rows(lines, feed)
+    rows = parse_with_undeclared(lines, feed)
+    return keys_as_columns(rows, undeclared_keys(rows))
 
 
 def stream_lines(spark: SparkSession, folders: Sequence[str], batch_bytes: int | None = None) -> DataFrame:
@@ -46,6 +55,12 @@ def stream_lines(spark: SparkSession, folders: Sequence[str], batch_bytes: int |
     )
 
 
-def stream_feed(spark: SparkSession, feed: Feed, folders: Sequence[str], batch_bytes: int | None = None) -> DataFrame:
-    """A stream of the rows of a feed. A checkpoint stays tied to its list of folders."""
-    return parse_rows(stream_lines(spark, folders, batch_bytes), feed)
+def stream_feed(
+    spark: SparkSession, feed: Feed, folders: Sequence[str], batch_bytes: int | None = None, new_keys: bool = False
+) -> DataFrame:
+    """A stream of the rows of a feed, with their undeclared members if asked for ``new_keys``.
+
+    A checkpoint stays tied to its list of folders.
+    """
+    parse = parse_with_undeclared if new_keys and feed.may_grow else parse_rows
+    return parse(stream_lines(spark, folders, batch_bytes), feed)

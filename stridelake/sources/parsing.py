@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stridelake.feeds import Feed
 from stridelake.functions import json_plain, json_text
+from stridelake.sources.new_keys import UNDECLARED
 
 BROKEN, MISFIT = "broken", "misfit"
 
@@ -25,6 +26,12 @@ def parse_rows(lines: DataFrame, feed: Feed, *keep: str) -> DataFrame:
     return lines.selectExpr(*keep, _tokens(feed)).where("tokens IS NOT NULL").selectExpr(*_typed_columns(feed), *keep)
 
 
+def parse_with_undeclared(lines: DataFrame, feed: Feed) -> DataFrame:
+    """:func:`parse_rows` with each line's other members; see :mod:`stridelake.sources.new_keys`."""
+    members = F.expr(json_text.other_members("json_line", feed.columns))
+    return parse_rows(lines, feed, "json_line").withColumn(UNDECLARED, members).drop("json_line")
+
+
 def parse_rows_sql(lines_table: str, feed: Feed) -> str:
     """:func:`parse_rows` over a catalog table as SQL text, for use in a stored view."""
     columns = ", ".join(_typed_columns(feed))
@@ -49,6 +56,26 @@ def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def unquote_numbers(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Repair each ``json_line`` in which a numeric column has a string that is exactly one number of its type.
+
+    The number is appended under the column's name, where it overrules the string as the last of repeated keys.
+    """
+
+    def member(at: int, name: str, sql_type: str) -> str:
+        number = rf"""regexp_extract(tokens[{at}], r'^"({json_plain.NUMBER})"\z')"""
+        return f"""IF(try_cast({number} AS {sql_type}) IS NULL, '', ',"{name}":' || {number})"""
+
+    members = ", ".join(member(at, *field) for at, field in enumerate(feed.fields) if field[1] != "string")
+    repaired = r"IF(members = '', json_line, regexp_replace(json_line, r'\}\s*\z', members || '}'))"
+    return (
+        lines.selectExpr("*", _tokens(feed))
+        .withColumn("members", F.expr(f"concat({members})"))
+        .withColumn("json_line", F.expr(repaired))
+        .drop("tokens", "members")
+    )
+
+
 def _tokens(feed: Feed) -> str:
     """The column ``tokens``: an array with one token per declared column, null unless the line is one object."""
     either = f"IF({json_plain.is_plain('captured')}, captured, {json_text.tokens('json_line', feed.columns)})"

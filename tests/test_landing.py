@@ -31,6 +31,22 @@ STEP_LINES = [
 STEP_ROWS = [(1, "a", 10), (2, "b", None)]
 
 
+class Integer(str):
+    """A JSON number as it was written."""
+
+
+class Decimal(str):
+    """The same, with a fraction or an exponent."""
+
+
+def json_text(value: object) -> str:
+    if isinstance(value, list):
+        return f"[{','.join(map(json_text, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json_text(key)}:{json_text(each)}" for key, each in value.items()) + "}"
+    return str(value) if isinstance(value, (Integer, Decimal)) else json.dumps(value, ensure_ascii=False)
+
+
 def members_by_hand(line: str) -> list[tuple] | None:
     """The keys and values of a line that is one object, by Python's own JSON parser."""
 
@@ -43,22 +59,24 @@ def members_by_hand(line: str) -> list[tuple] | None:
 
     objects = []
     try:
-        parsed = json.loads(line, parse_constant=refuse, object_pairs_hook=remember)
+        parsed = json.loads(
+            line, parse_int=Integer, parse_float=Decimal, parse_constant=refuse, object_pairs_hook=remember
+        )
     except ValueError:
         return None
     return objects[-1] if isinstance(parsed, dict) else None
 
 
 def typed_by_hand(value: object, sql_type: str) -> object:
-    if value is None or (sql_type == "string" and isinstance(value, str)):
+    if value is None or (sql_type == "string" and type(value) is str):
         return value
     if sql_type == "string":
-        return json.dumps(value, separators=(",", ":"))
+        return json_text(value)
     if sql_type == "float":
         with np.errstate(over="ignore"):
-            return float(np.float32(value)) if type(value) in (int, float) else None
+            return float(np.float32(value)) if type(value) in (Integer, Decimal) else None
     limit = 2**63 if sql_type == "bigint" else 2**31
-    return value if type(value) is int and -limit <= value < limit else None
+    return int(value) if type(value) is Integer and -limit <= int(value) < limit else None
 
 
 def judged_by_hand(line: str, feed: Feed) -> tuple:
@@ -78,10 +96,12 @@ def damaged_lines() -> list[str]:
     escaped = [
         '{"user":"a\\"b\\\\","timeStamp":17,"x":-0.5,"y":1,"z":2e-3}',
         '{ "Z": 1e999, "app": {"user": [1, "]"]}, "User": " \\u00e9\\n", "user": "é", "x": null }',
+        '{"phone":5550001111.0,"eMail":"\\u007a#1","birthDay":[1.50,-2E+3],"lastUpdateDate":-10}',
     ]
     plain = [
         '{"User":"é, b:","timeStamp":170,"x":-10.5,"y":1,"z":2e-3,"X":null,"app":{"y":7,"os":"a"}}',
         '{"sensorReadingTime": 922337203685477580, "serialNumber": "s", "distanceFromObject": 214748365, "on": true}',
+        '{"phone": 12345678901234567890.50, "customerName": "#7", "shareWithResearchAsOfDate": 10}',
     ]
 
     def damaged(line: str) -> str:
@@ -94,14 +114,14 @@ def damaged_lines() -> list[str]:
     return lines + [damaged(chance.choice(pool)) for pool in (lines, escaped, plain) for _ in range(3000)]
 
 
-@pytest.mark.parametrize("feed", [ACCELEROMETER, STEP_TRAINER], ids=lambda feed: feed.name)
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_randomly_damaged_lines_are_judged_like_a_strict_parser_does(spark, damaged_lines, feed):
     judged = judge_lines(frame(spark, "json_line string", [(line,) for line in damaged_lines]), feed)
     assert_same_rows(judged, [judged_by_hand(line, feed) for line in damaged_lines])
 
 
 def test_the_keys_and_types_of_randomly_damaged_lines_are_those_a_strict_parser_finds(spark, damaged_lines):
-    names = {str: "string", int: "integer", float: "decimal", bool: "boolean", dict: "object", list: "array"}
+    names = {str: "string", Integer: "integer", Decimal: "decimal", bool: "boolean", dict: "object", list: "array"}
     objects = [dict(members_by_hand(line) or []) for line in damaged_lines]
     expected = Counter((key, names.get(type(value), "null")) for members in objects for key, value in members.items())
     lines = frame(spark, "json_line string, landed_at timestamp", [(line, None) for line in damaged_lines])
@@ -123,10 +143,17 @@ def test_very_long_lines_and_very_many_keys_are_parsed_whole(spark):
     assert_same_rows(parse_rows(lines, ACCELEROMETER).select("user"), [(each["user"],) for each in sent])
 
 
-def test_a_number_in_a_string_column_is_kept_as_written(spark):
-    phones = ["5550001111", "5550001111.0", "1.50", "1E3"]
-    lines = frame(spark, "json_line string", [(f'{{"phone": {phone}}}',) for phone in phones])
-    assert_same_rows(parse_rows(lines, CUSTOMER).select("phone"), [(phone,) for phone in phones])
+def test_a_value_is_read_alike_whatever_else_its_line_holds(spark):
+    numbers = ["5550001111", "5550001111.0", "1.50", "1E3", "-0", "1e999", "12345678901234567890.5"]
+    layouts = ['{{"{}":{}}}', '{{"{}":\t{}}}', '{{"a":"\\u005a 1","{}":{}}}', '{{"{}": {} ,"a":[1]}}']
+    lines = [(number, layout.format(key, number)) for number in numbers for layout in layouts for key in ("phone", "x")]
+    lines = frame(spark, "number string, json_line string", lines)
+    phones = parse_rows(lines, CUSTOMER, "number").where("phone IS NOT NULL").select("number", "phone")
+    assert_same_rows(phones, [(number, number) for number in numbers] * len(layouts))
+    axes = parse_rows(lines, ACCELEROMETER, "number").where("x IS NOT NULL").selectExpr("number", "string(x)")
+    assert Counter(Counter(rows_of(axes)).values()) == {len(layouts): len(numbers)}
+    nested = frame(spark, "json_line string", [('{"phone": [1.50, {"#1": "#2 \\"#3\\""}]}',)])
+    assert parse_rows(nested, CUSTOMER).first().phone == '[1.50,{"#1":"#2 \\"#3\\""}]'
 
 
 def test_consent_is_any_integer_under_any_spelling(spark):
