@@ -1,8 +1,9 @@
-"""Sessions in which a user moved unlike they usually do when stepping.
+"""Sessions in which a user moved unlike they usually do when stepping, or in which a sensor failed.
 
-A user's norm for a trait is its median over their sessions, and the usual departure from the norm
-is taken from the quartiles, so the odd sessions do not spoil the yardstick. Users with few sessions
-lean on what is usual for everyone. Sessions come from :mod:`stridelake.models.sessions`.
+A user's norm for a trait is its weighted median over their sessions, and the usual departure from the norm
+is taken from the quartiles, so the odd sessions do not spoil the yardstick. The fewer sessions a user has,
+the more they lean on what is usual for everyone. Every session is scored; one that shows little has to
+depart further for the same score. Sessions come from :mod:`stridelake.models.sessions`.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stridelake.operators.joins import lookup_large
 from stridelake.storage.lake import Lake, Table
-from stridelake.storage.workspace import materialize
+from stridelake.storage.workspace import materialize, scratch
 
 MOTION_NORMS = Table("motion_norms", "models/motion_norms", "parquet")
 MOTION_ANOMALIES = Table("motion_anomalies", "accelerometer/anomalies", "parquet")
@@ -25,97 +26,128 @@ MOTION_ANOMALIES = Table("motion_anomalies", "accelerometer/anomalies", "parquet
 class Trait:
     """A column of the sessions, the least standard deviation assumed for it, and what a departure suggests.
 
-    A trait that is not ``personal`` is a fault however often a user shows it, and has everyone's norm.
+    ``at_rest`` is its value for someone who stands still with sound sensors. Moving less than usual is no
+    anomaly, so all values between that and the norm are normal. A trait without one means something only
+    while the user steps. ``evidence`` names the count of instants behind it. A trait that is not
+    ``personal`` is a fault however often a user shows it, and has everyone's norm.
     """
 
     name: str
     least_sigma: float
     cause: str
+    at_rest: float | None
+    evidence: str = "measured_instants"
     personal: bool = True
 
 
 # A fault tends to upset several traits, so the first one that departs names the cause.
 TRAITS = (
-    Trait("frozen_share", 0.04, "frozen_phone", personal=False),
-    Trait("peak_magnitude", 0.15, "jolt"),
-    Trait("magnitude_spread", 0.02, "unusual_vigour"),
-    Trait("trainer_correlation", 0.15, "trainer_out_of_step"),
-    Trait("mean_magnitude", 0.04, "biased_phone"),
+    Trait("missing_share", 0.05, "missing_axes", 0.0, "instants", personal=False),
+    Trait("frozen_share", 0.04, "frozen_phone", 0.0, personal=False),
+    Trait("trainer_error_share", 0.05, "trainer_errors", 0.0, "trainer_instants", personal=False),
+    Trait("peak_above_mean", 0.15, "jolt", 0.0),
+    Trait("magnitude_spread", 0.02, "unusual_vigour", 0.0),
+    Trait("mean_magnitude", 0.04, "biased_phone", 1.0),
+    Trait("trainer_correlation", 0.15, "trainer_out_of_step", None, "paired_instants"),
 )
 
 ANOMALY_SCORE = 5.0
 
-# Fewer instants say too little about a session.
-MIN_INSTANTS = 10
+# A trait that rests on this many instants is known half as well as from an endless session.
+HALF_EVIDENCE_INSTANTS = 10
 
-# A phone that swings less than this, and has not frozen, is being held by someone who stands still.
-RESTING_SPREAD_G = 0.08
-RESTING_FROZEN_SHARE = 0.2
-
-# With fewer sessions than this, an odd one would itself be a quartile.
-MIN_OWN_SESSIONS = 5
+# A phone that swings this much is surely carried by someone who steps.
+STEPPING_SPREAD_G = 0.12
 
 # What is usual for everyone counts as this many of a user's own sessions.
 PRIOR_SESSIONS = 3
 
+# Each session can vouch for this many standard deviations between a user's norm and everyone's.
+_SIGMAS_PER_SESSION = 3
+
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_SPAN_SIGMAS = 1.349
-_QUARTILE_ACCURACY = 1000
+
+# No trait of a sound sensor is greater. Quartiles are taken of thousandths up to here, which bounds their memory.
+_GREATEST_TRAIT = 16
 
 
 def learn_and_score(lake: Lake, sessions: DataFrame) -> DataFrame:
     """Write the users' norms to ``motion_norms`` and the scored sessions to ``motion_anomalies``, and return those."""
-    sessions = materialize(sessions)
-    norms = lake.replace(MOTION_NORMS, learn_norms(sessions))
-    return lake.replace(MOTION_ANOMALIES, score_sessions(sessions, norms))
+    with scratch():
+        sessions = materialize(sessions)
+        norms = lake.replace(MOTION_NORMS, learn_norms(sessions))
+        return lake.replace(MOTION_ANOMALIES, score_sessions(sessions, norms))
 
 
 def learn_norms(sessions: DataFrame) -> DataFrame:
-    """Per user with an active session, ``<trait>_norm`` and ``<trait>_sigma`` for each of the ``TRAITS``."""
-    active = sessions.where(_activity() == "active")
-    names = [trait.name for trait in TRAITS]
-    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY).alias(name) for name in names]
-    of_everyone = active.select(quartiles).first()
-    of_users = active.groupBy("user").agg(*quartiles, *(F.count(name).alias(f"{name}_sessions") for name in names))
+    """Per user, ``<trait>_norm`` and ``<trait>_sigma`` for each of the ``TRAITS``."""
+    quartiles = [_quartiles(trait).alias(trait.name) for trait in TRAITS]
+    weights = [F.sum(_weight(trait)).alias(f"{trait.name}_sessions") for trait in TRAITS]
+    of_everyone = sessions.select(quartiles).first()
+    of_users = sessions.groupBy("user").agg(*quartiles, *weights)
     return of_users.select("user", *(each for trait in TRAITS for each in _blended(trait, of_everyone[trait.name])))
 
 
 def score_sessions(sessions: DataFrame, norms: DataFrame) -> DataFrame:
-    """Add each session's ``activity``, its ``anomaly_score``, whether it is ``anomalous``, and the ``likely_cause``.
+    """Add each session's ``anomaly_score``, whether it is ``anomalous``, and the ``likely_cause``.
 
-    The score is the largest departure of a trait from the user's norm, in standard deviations. A
-    session stays unscored if it is 'short' or 'resting' rather than 'active', or its user has no norms.
+    The score is the largest departure of a trait from the user's norm, in standard deviations that are
+    widened by the lack of evidence. ``stepping``, from 0 to 1, says how surely the user was stepping.
     """
-    names = [trait.name for trait in TRAITS]
-    departures = [F.abs(F.col(name) - F.col(f"{name}_norm")) / F.col(f"{name}_sigma") for name in names]
     causes = [F.when(F.col("departures")[at] >= ANOMALY_SCORE, trait.cause) for at, trait in enumerate(TRAITS)]
     return (
-        lookup_large(sessions.withColumn("activity", _activity()), norms, "user", "left")
-        .withColumn("departures", F.when(F.col("activity") == "active", F.array(departures)))
+        lookup_large(sessions, norms, "user", "left")
+        .withColumns({"stepping": _stepping(), "departures": F.array(*map(_departure, TRAITS))})
         .withColumns({"anomaly_score": F.array_max("departures"), "likely_cause": F.coalesce(*causes)})
         .withColumn("anomalous", F.isnotnull("likely_cause"))
-        .select(*sessions.columns, "activity", "anomaly_score", "anomalous", "likely_cause")
+        .select(*sessions.columns, "stepping", "anomaly_score", "anomalous", "likely_cause")
     )
 
 
-def _activity() -> Column:
-    resting = (
-        (F.col("magnitude_spread") < RESTING_SPREAD_G)
-        & (F.col("frozen_share") < RESTING_FROZEN_SHARE)
-        & (F.col("near_instants") == 0)
-    )
-    return F.when(F.col("instants") < MIN_INSTANTS, "short").when(resting, "resting").otherwise("active")
+def _stepping() -> Column:
+    """From 0 to 1, by the phone's swing or by how often the trainer saw a foot come near."""
+    swing = F.least(F.zeroifnull("magnitude_spread") / STEPPING_SPREAD_G, F.lit(1.0))
+    return F.greatest(swing * swing, _evidence("near_instants"))
 
 
-def _blended(trait: Trait, usual_quartiles: Sequence[float] | None) -> tuple[Column, Column]:
-    """A user's norm and sigma: their own quartiles, drawn the more towards everyone's the fewer sessions they have."""
-    low, middle, high = usual_quartiles or (0.0, 0.0, 0.0)
-    own, sessions = F.col(trait.name), F.col(f"{trait.name}_sessions")
-    own_weight = F.when((sessions >= MIN_OWN_SESSIONS) & trait.personal, sessions / (sessions + PRIOR_SESSIONS))
+def _evidence(instants: str) -> Column:
+    return F.col(instants) / (F.col(instants) + HALF_EVIDENCE_INSTANTS)
+
 
-    def blend(own_value: Column, usual_value: float) -> Column:
-        return F.zeroifnull(own_weight * (own_value - usual_value)) + usual_value
+def _weight(trait: Trait) -> Column:
+    """How much a session says about its user's norm, from 0 to 1."""
+    return _evidence(trait.evidence) * (_stepping() if trait.personal else 1)
 
-    norm = F.when(F.lit(bool(usual_quartiles)), blend(own[1], middle))
-    sigma = F.greatest(blend(own[2] - own[0], high - low) / _QUARTILE_SPAN_SIGMAS, F.lit(trait.least_sigma))
+
+def _quartiles(trait: Trait) -> Column:
+    value = F.when(F.col(trait.name) > _GREATEST_TRAIT, _GREATEST_TRAIT).otherwise(F.round(trait.name, 3))
+    return F.percentile(value, [0.25, 0.5, 0.75], F.ceil(100 * _weight(trait)))
+
+
+def _blended(trait: Trait, usual_quartiles: Sequence[float] | None) -> tuple[Column, Column]:
+    """A user's norm and sigma: their own, drawn the more towards everyone's the fewer sessions they have."""
+    low, usual_norm, high = usual_quartiles or [trait.at_rest or 0.0] * 3
+    usual_sigma = max((high - low) / _QUARTILE_SPAN_SIGMAS, trait.least_sigma)
+    own, sessions = F.col(trait.name), F.col(f"{trait.name}_sessions") * int(trait.personal)
+
+    def blend(own_value: Column, usual_value: float, furthest: Column) -> Column:
+        # Among few sessions an odd one is itself a quartile, so it may pull only so far.
+        gap = F.greatest(F.least(F.zeroifnull(own_value - usual_value), furthest), -furthest)
+        return usual_value + gap * sessions / (sessions + PRIOR_SESSIONS)
+
+    norm = blend(own[1], usual_norm, _SIGMAS_PER_SESSION * sessions * usual_sigma)
+    # What the blend leaves between the user's median and their norm is doubt about that norm.
+    own_sigma = F.hypot((own[2] - own[0]) / _QUARTILE_SPAN_SIGMAS, own[1] - norm)
+    sigma = F.greatest(blend(own_sigma, usual_sigma, sessions * usual_sigma), F.lit(trait.least_sigma))
     return norm.alias(f"{trait.name}_norm"), sigma.alias(f"{trait.name}_sigma")
+
+
+def _departure(trait: Trait) -> Column:
+    value, norm, certainty = F.col(trait.name), F.col(f"{trait.name}_norm"), _evidence(trait.evidence)
+    if trait.at_rest is None:
+        distance, certainty = F.abs(value - norm), certainty * _stepping()
+    else:
+        rest = F.lit(trait.at_rest)
+        distance = F.greatest(value - F.greatest(norm, rest), F.least(norm, rest) - value, F.lit(0.0))
+    return distance / F.col(f"{trait.name}_sigma") * F.sqrt(certainty)

@@ -19,8 +19,9 @@ from stridelake.functions.readings import (
     has_valid_distance,
     magnitude,
 )
+from stridelake.operators.clocks import on_phone_clocks
 from stridelake.operators.frames import union_all
-from stridelake.operators.ownership import motion_by_trainer, ownerships
+from stridelake.operators.ownership import CLOCK_ERROR_MS, motion_by_trainer, ownerships
 from stridelake.operators.timeline import merge_spans, with_previous
 from stridelake.operators.zones import of_trusted_users, trusted_customers
 from stridelake.storage.workspace import materialize
@@ -28,25 +29,24 @@ from stridelake.storage.workspace import materialize
 # An equal value after a longer pause than this is chance rather than a frozen sensor.
 FROZEN_WITHIN_MS = 2000
 
-# Fewer instants than this give no trustworthy correlation.
-MIN_PAIRED_INSTANTS = 10
-
 # A variance below this is rounding noise on a sensor that stood still.
 _STILL = 1e-9
 
 
 def session_traits(motion: DataFrame, steps: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per consenting user and session, with its ``instants`` and the mean, spread and peak of its magnitude.
+    """One row per consenting user and session of dated readings, whether or not their axes are usable.
+
+    ``missing_share`` of its ``instants`` have no usable reading. The others are the ``measured_instants``,
+    which give the mean, spread and peak of the magnitude and the ``frozen_share`` that repeat the one before.
 
-    ``frozen_share`` is the share of instants that repeat the one before. ``trainer_correlation``
-    relates the magnitude to the distance that the user's own trainer measured at the same instants.
-    Those are the ``paired_instants``; with too few it is null, and it is 0 if either sensor stood
-    still. ``near_instants`` are those of them at which the foot was near enough for a step.
+    At its ``trainer_instants`` a trainer of the user reported too, by that trainer's corrected clock;
+    ``trainer_error_share`` of these reports are no distance. The others are the ``paired_instants``, and
+    ``near_instants`` those at which the foot was near enough for a step. ``trainer_correlation`` relates
+    their magnitude and distance; it is 0 if either sensor stood still. A trait without instants is null.
     """
-    sums = _session_sums(motion, steps, trusted_customers(customers))
-    instants, pairs = F.col("instants"), F.col("pairs")
-    mean, mean_square = F.col("m") / instants, F.col("mm") / instants
-    m, d, mm, dd, md = (F.col(f"paired_{name}") / pairs for name in ("m", "d", "mm", "dd", "md"))
+    sums = _session_sums(motion, steps, trusted_customers(customers)).fillna(0, ["reports", "pairs", "near"])
+    mean, mean_square = (F.try_divide(name, "measured") for name in ("m", "mm"))
+    m, d, mm, dd, md = (F.try_divide(f"paired_{name}", "pairs") for name in ("m", "d", "mm", "dd", "md"))
     m_variance, d_variance = mm - m * m, dd - d * d
     correlation = F.when(F.least(m_variance, d_variance) <= _STILL, 0.0).otherwise(
         (md - m * d) / F.sqrt(m_variance * d_variance)
@@ -56,37 +56,42 @@ def session_traits(motion: DataFrame, steps: DataFrame, customers: DataFrame) ->
         "session_start",
         "session_end",
         "instants",
-        F.zeroifnull(pairs).alias("paired_instants"),
-        F.zeroifnull("near").alias("near_instants"),
+        F.col("measured").alias("measured_instants"),
+        F.col("reports").alias("trainer_instants"),
+        F.col("pairs").alias("paired_instants"),
+        F.col("near").alias("near_instants"),
         mean.alias("mean_magnitude"),
-        F.sqrt(F.greatest(mean_square - mean * mean, F.lit(0.0))).alias("magnitude_spread"),
+        F.sqrt(F.abs(mean_square - mean * mean)).alias("magnitude_spread"),
         "peak_magnitude",
-        (F.col("frozen") / instants).alias("frozen_share"),
-        F.when(pairs >= MIN_PAIRED_INSTANTS, correlation).alias("trainer_correlation"),
+        (F.col("peak_magnitude") - mean).alias("peak_above_mean"),
+        (1 - F.col("measured") / F.col("instants")).alias("missing_share"),
+        F.try_divide("frozen", "measured").alias("frozen_share"),
+        F.try_divide("errors", "reports").alias("trainer_error_share"),
+        correlation.alias("trainer_correlation"),
     )
 
 
 def _session_sums(motion: DataFrame, steps: DataFrame, trusted: DataFrame) -> DataFrame:
     """Per user and session, sums over its instants of the magnitude m, the trainer's distance d and their products."""
-    readings = of_trusted_users(motion.where(F.isnotnull("timestamp") & has_finite_axes()), trusted)
-    phone = materialize(readings.groupBy("user", "timestamp").agg(F.max(magnitude()).alias("m")))
+    readings = of_trusted_users(motion.where("timestamp IS NOT NULL"), trusted).groupBy("user", "timestamp")
+    phone = materialize(readings.agg(F.max(F.when(has_finite_axes(), magnitude())).alias("m")))
     trainer = (
-        steps.where(has_valid_distance())
-        .groupBy(F.col("sensorreadingtime").alias("timestamp"), "serialnumber")
-        .agg(F.min("distancefromobject").cast("double").alias("d"))
+        on_phone_clocks(steps, phone, trusted)
+        .groupBy("timestamp", "serialnumber")
+        .agg(F.min(F.when(has_valid_distance(), F.col("distancefromobject"))).cast("double").alias("d"))
     )
-    paired = motion_by_trainer(phone, ownerships(trusted), steps).join(trainer, ["timestamp", "serialnumber"])
+    by_trainer = motion_by_trainer(phone, ownerships(trusted), steps, CLOCK_ERROR_MS)
+    paired = by_trainer.join(trainer, ["timestamp", "serialnumber"])
 
     m, d, one = F.col("m"), F.col("d"), F.lit(1)
-    phone_terms = {"instants": one, "m": m, "mm": m * m, "frozen": m.eqNullSafe(F.col("previous")).cast("int")}
+    frozen = F.when(m == F.col("previous"), 1).otherwise(0)
+    phone_terms = {"instants": one, "measured": m.isNotNull().cast("int"), "m": m, "mm": m * m, "frozen": frozen}
+    products = {"pairs": one, "paired_m": m, "paired_d": d, "paired_mm": m * m, "paired_dd": d * d, "paired_md": m * d}
     paired_terms = {
-        "pairs": one,
+        "reports": one,
+        "errors": d.isNull().cast("int"),
         "near": (d < STEP_DISTANCE_MM).cast("int"),
-        "paired_m": m,
-        "paired_d": d,
-        "paired_mm": m * m,
-        "paired_dd": d * d,
-        "paired_md": m * d,
+        **{name: F.when(m.isNotNull() & d.isNotNull(), product) for name, product in products.items()},
     }
     minutes = [
         _sums_per_minute(with_previous(phone, "user", "timestamp", "m", FROZEN_WITHIN_MS), phone_terms),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.feeds import STEP_TRAINER
 from stridelake.functions.clock import chunk_of, chunks_around
 from stridelake.operators.frames import union_all
 from stridelake.operators.joins import lookup, pair_on
@@ -12,10 +13,6 @@ from stridelake.operators.ownership import CLOCK_ERROR_MS, motion_by_trainer, ow
 from stridelake.operators.zones import PAIR_COLUMNS, trusted_customers
 from stridelake.storage.workspace import materialize
 
-# An offset is believed if it explains this many of a trainer's times, and this share of them.
-MIN_MATCHES = 10
-MIN_MATCH_SHARE = 0.25
-
 # Clocks are compared in cells of about four seconds.
 _CELL_BITS = 12
 
@@ -29,13 +26,12 @@ def clock_offsets(steps: DataFrame, motion: DataFrame, customers: DataFrame, rea
     phones = motion_by_trainer(motion.select("user", "timestamp"), ownerships(customers), steps, reach)
     shift, votes = F.col("shift"), F.col("count")
     real_shift = shift.isNotNull()
+    in_reach = F.filter("phone_times", lambda time: F.abs(F.col("step_time") - time) <= reach)
     return (
         _times_per_cell(steps, phones, reach)
-        .withColumn("phone_times", F.array_append("phone_times", F.lit(None).cast("bigint")))
         .withColumn("step_time", F.explode("step_times"))
-        .withColumn("phone_time", F.explode("phone_times"))
+        .withColumn("phone_time", F.explode(F.array_append(in_reach, F.lit(None).cast("bigint"))))
         .select("serialnumber", (F.col("step_time") - F.col("phone_time")).cast("int").alias("shift"))
-        .where(~real_shift | (F.abs(shift) <= reach))
         .groupBy("serialnumber", "shift")
         .count()
         .groupBy("serialnumber")
@@ -54,18 +50,22 @@ def pairs_on_corrected_clocks(steps: DataFrame, motion: DataFrame, customers: Da
 
     The reading nearest by a clock that is off shows another moment of the stride, and would teach a
     model the wrong distance. Taking out the trainer's offset first finds the reading of the same
-    moment. Only consenting owners' phones inform an offset, and a doubtful one counts as 0.
+    moment. Every trainer's best offset is applied, and its support comes along; see :func:`on_phone_clocks`.
     """
-    trusted, matches = trusted_customers(customers), F.col("matches_at_offset")
-    believed = (matches >= MIN_MATCHES) & (matches >= F.col("step_instants") * MIN_MATCH_SHARE)
-    offsets = clock_offsets(steps, motion, trusted).where(believed & (F.col("offset_ms") != 0))
-    corrected = (
-        lookup(steps, materialize(offsets.select("serialnumber", "offset_ms")), "serialnumber", "left")
-        .fillna(0, ["offset_ms"])
-        .withColumn("timestamp", F.try_subtract("sensorreadingtime", "offset_ms"))
-    )
+    trusted = trusted_customers(customers)
     own_motion = motion_by_trainer(motion, ownerships(trusted), steps, CLOCK_ERROR_MS)
-    return pair_on(corrected, own_motion, ["timestamp", "serialnumber"]).select(*PAIR_COLUMNS, "offset_ms")
+    pairs = pair_on(on_phone_clocks(steps, motion, trusted), own_motion, ["timestamp", "serialnumber"])
+    return pairs.select(*PAIR_COLUMNS, "offset_ms", "matches_at_offset", "step_instants")
+
+
+def on_phone_clocks(steps: DataFrame, motion: DataFrame, owners: DataFrame) -> DataFrame:
+    """The step readings of trainers that ever meet an owner's phone, with their ``timestamp`` by that phone's clock.
+
+    ``offset_ms`` explains ``matches_at_offset`` of the trainer's ``step_instants``.
+    """
+    offsets = materialize(clock_offsets(steps, motion, owners).drop("matches_at_zero"))
+    shifted = lookup(steps.select(STEP_TRAINER.columns), offsets, "serialnumber")
+    return shifted.withColumn("timestamp", F.try_subtract("sensorreadingtime", "offset_ms"))
 
 
 def _times_per_cell(steps: DataFrame, phones: DataFrame, reach: int) -> DataFrame:

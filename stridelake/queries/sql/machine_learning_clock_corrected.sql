@@ -12,11 +12,9 @@ WITH owners AS (
     WHERE abs(step_time - "timestamp") <= 500
     GROUP BY serialnumber, shift
     QUALIFY row_number() OVER (PARTITION BY serialnumber ORDER BY matches DESC, abs(shift), shift) = 1
-), corrections AS (
-    SELECT serialnumber, shift FROM best_shifts b
-    WHERE matches >= 10 AND matches >= 0.25 * (SELECT count(*) FROM step_times t WHERE t.serialnumber = b.serialnumber)
 )
-SELECT s.*, m."user", x, y, z, coalesce(shift, 0) AS offset_ms
+SELECT s.*, m."user", x, y, z, shift AS offset_ms, matches AS matches_at_offset,
+       (SELECT count(*) FROM step_times t WHERE t.serialnumber = s.serialnumber) AS step_instants
 FROM step_trainer_landing s
-LEFT JOIN corrections c ON c.serialnumber = s.serialnumber
-JOIN own_motion m ON m.serialnumber = s.serialnumber AND m."timestamp" = sensorreadingtime::HUGEINT - coalesce(shift, 0)
+JOIN best_shifts b ON b.serialnumber = s.serialnumber
+JOIN own_motion m ON m.serialnumber = s.serialnumber AND m."timestamp" = sensorreadingtime::HUGEINT - shift
