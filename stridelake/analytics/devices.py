@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.operators.components import connected_components
@@ -15,6 +15,11 @@ from stridelake.storage.workspace import materialize
 # An instant is crowded if more than this many trainers report it.
 CROWD = 32
 
+# So many of a trainer's rarest instants are joined beyond the fewest that would do. Each thins out the candidates.
+_SPARE_INSTANTS = 5
+
+_COHORTS = ["trainer_cohort", "phone_cohort"]
+
 
 def device_groups(customers: DataFrame) -> DataFrame:
     """Each ``email`` with the group that chains of shared or resold trainers link it to.
@@ -51,11 +56,7 @@ def likely_users(steps: DataFrame, motion: DataFrame, customers: DataFrame, crow
         lambda: materialize(trainer_times.dropna().distinct()),
     )
 
-    likely = (
-        _contenders(trainers, phones, crowd)
-        .groupBy("serialnumber")
-        .agg(F.min_by("user", F.struct(-F.col("shared"), "user")).alias("user"), F.max("shared").alias("shared"))
-    )
+    likely = _best(_contenders(trainers, phones, ownerships(customers), crowd), "serialnumber")
     recorded = ownerships(customers).withColumn("recorded", F.lit(True))
     return (
         likely.join(trainers.groupBy("serialnumber").count(), "serialnumber")
@@ -70,51 +71,105 @@ def likely_users(steps: DataFrame, motion: DataFrame, customers: DataFrame, crow
     )
 
 
-def _contenders(trainers: DataFrame, phones: DataFrame, crowd: int) -> DataFrame:
+def _best(pairs: DataFrame, key: str) -> DataFrame:
+    least_of_most = F.min_by("user", F.struct(-F.col("shared"), "user"))
+    return pairs.groupBy(key).agg(least_of_most.alias("user"), F.max("shared").alias("shared"))
+
+
+def _contenders(trainers: DataFrame, phones: DataFrame, owners: DataFrame, crowd: int) -> DataFrame:
     """Pairs of serial and user with at most their number of ``shared`` instants, and exactly that for each winner.
 
-    An instant that is not crowded makes at most ``crowd`` pairs per reading, and is joined as it
-    is. A crowded one, such as the time that all unset clocks start from, would pair everyone with
-    everyone. There, all who attend the same set of crowded instants are one cohort, and cohorts are
-    paired instead. Of the users that a serial meets in crowds only, just the least of a cohort can win.
+    An instant that is not crowded makes at most ``crowd`` pairs per reading, and is joined as it is. A
+    crowded one, such as the time that all unset clocks start from, would pair everyone with everyone. So
+    a few guesses first set a bar for each serial, and only users who could still reach it are counted.
     """
     crowded = materialize(trainers.groupBy("instant").count().where(F.col("count") > crowd).select("instant"))
-    met_apart = (
-        lookup(trainers, crowded, "instant", "anti")
-        .join(phones, "instant")
-        .groupBy("serialnumber", "user")
-        .agg(F.count("*").alias("shared"))
-    )
+    apart = lookup(trainers, crowded, "instant", "anti").join(phones, "instant")
+    met_apart = apart.groupBy("serialnumber", "user").agg(F.count("*").alias("shared"))
     if crowded.isEmpty():
         return met_apart
 
-    trainer_members, trainer_cohorts = _cohorts(trainers, crowded, "serialnumber", "trainer_cohort")
-    phone_members, phone_cohorts = _cohorts(phones, crowded, "user", "phone_cohort")
-    cohorts = ["trainer_cohort", "phone_cohort"]
-    meetings = pair_on(trainer_cohorts, phone_cohorts, ["instant"])
-    overlaps = materialize(meetings.groupBy(cohorts).agg(F.count("*").alias("in_crowds")))
-
-    placed = lookup(lookup(met_apart, trainer_members, "serialnumber", "left"), phone_members, "user", "left")
-    totals = lookup_large(placed, overlaps, cohorts, "left").select(
-        "serialnumber", "user", (F.col("shared") + F.zeroifnull("in_crowds")).alias("shared")
-    )
-    favourites = overlaps.groupBy("trainer_cohort").agg(
-        F.min_by("phone_cohort", F.struct(-F.col("in_crowds"), "phone_cohort")).alias("user"),
-        F.max("in_crowds").alias("shared"),
+    met_apart, crowds = side_by_side(
+        trainers.sparkSession, lambda: materialize(met_apart), lambda: _Crowds(trainers, phones, crowded)
     )
-    return totals.unionByName(lookup(trainer_members, favourites, "trainer_cohort").drop("trainer_cohort"))
+    recorded = owners.groupBy("serialnumber").agg(F.min("user").alias("user"), F.lit(0).alias("shared"))
+    guesses = union_all([_best(met_apart, "serialnumber"), recorded, crowds.guesses()])
+    leaders = materialize(_best(crowds.added_to(guesses), "serialnumber"))
+    bars = leaders.select("serialnumber", F.col("shared").alias("bar")).join(crowds.trainer_members, "serialnumber")
+    hopeful = lookup_large(met_apart, bars, "serialnumber").where("shared + attended >= bar").select(met_apart.columns)
+    others = side_by_side(trainers.sparkSession, lambda: crowds.added_to(hopeful), lambda: crowds.favourites(bars))
+    return union_all([leaders, *others]).where("shared > 0")
+
+
+class _Crowds:
+    """Who attends the crowded instants. All who attend the same ones are one cohort, named after the least of them."""
+
+    def __init__(self, trainers: DataFrame, phones: DataFrame, crowded: DataFrame):
+        self._phone_members, self._phones = _cohorts(phones, crowded, "user", "phone_cohort")
+        audience = self._phones.groupBy("instant").count()
+        self.trainer_members, attended = _cohorts(trainers, audience, "serialnumber", "trainer_cohort")
+
+        # A cohort's instants are ranked from rare to common in a bounded number of levels, so no window sees them all.
+        level = F.floor(4 * F.log2("count")) * 256 + F.pmod(F.xxhash64("instant"), 256)
+        levelled = lookup_large(attended, audience, "instant").select("trainer_cohort", "instant", level.alias("level"))
+        rarer = F.sum("count").over(Window.partitionBy("trainer_cohort").orderBy("level")) - F.col("count")
+        ranks = levelled.groupBy("trainer_cohort", "level").count().withColumn("rarer", rarer).drop("count")
+        self._trainers = materialize(levelled.join(ranks, ["trainer_cohort", "level"]).drop("level"))
+
+    def guesses(self) -> DataFrame:
+        """For each serial, the user who attends most of its few rarest instants."""
+        met = self._meetings(self._trainers.where(F.col("rarer") <= _SPARE_INSTANTS))
+        return self._best_per_serial(met).withColumn("shared", F.lit(0))
+
+    def added_to(self, pairs: DataFrame) -> DataFrame:
+        """Add to each pair's ``shared`` the crowded instants that its serial and user have in common."""
+        placed = lookup_large(pairs, self.trainer_members.drop("attended"), "serialnumber", "left")
+        placed = materialize(lookup_large(placed, self._phone_members.drop("attended"), "user", "left"))
+        common = self._common(placed.select(_COHORTS).dropna().distinct(), self._trainers)
+        totals = lookup_large(placed, common.toDF(*_COHORTS, "in_crowds"), _COHORTS, "left")
+        return totals.select("serialnumber", "user", (F.col("shared") + F.zeroifnull("in_crowds")).alias("shared"))
+
+    def favourites(self, bars: DataFrame) -> DataFrame:
+        """For each serial whose ``bar`` can be reached in crowds alone, the user who shares most of those.
+
+        To reach it, a user can miss only so many of the serial's instants, and no more of its rarest ones.
+        """
+        spare = bars.groupBy("trainer_cohort").agg(F.max(F.col("attended") - F.col("bar")).alias("misses"))
+        ranked = lookup_large(self._trainers, spare.where("misses >= 0"), "trainer_cohort")
+        ranked = materialize(ranked.withColumn("is_rare", F.col("rarer") <= 2 * F.col("misses") + _SPARE_INSTANTS))
+        needs = ranked.groupBy("trainer_cohort").agg((F.count_if("is_rare") - F.max("misses")).alias("needed"))
+        met = lookup_large(self._meetings(ranked.where("is_rare")), needs, "trainer_cohort")
+        survivors = materialize(met.where("shared >= needed").drop("needed"))
+        both = survivors.union(self._common(survivors.select(_COHORTS), ranked.where("NOT is_rare")))
+        return self._best_per_serial(both.groupBy(_COHORTS).agg(F.sum("shared").alias("shared")))
+
+    def _meetings(self, instants: DataFrame) -> DataFrame:
+        """How many of some instants of the trainer cohorts each phone cohort attends."""
+        met = pair_on(instants.select("trainer_cohort", "instant"), self._phones, ["instant"])
+        return met.groupBy(_COHORTS).agg(F.count("*").alias("shared"))
+
+    def _common(self, pairs: DataFrame, instants: DataFrame) -> DataFrame:
+        """:meth:`_meetings` for given pairs of cohorts only."""
+        asked = pair_on(pairs, instants.select("trainer_cohort", "instant"), ["trainer_cohort"])
+        attended = lookup_large(asked, self._phones, ["phone_cohort", "instant"], "semi")
+        return attended.groupBy(_COHORTS).agg(F.count("*").alias("shared"))
+
+    def _best_per_serial(self, met: DataFrame) -> DataFrame:
+        best = _best(met.withColumnRenamed("phone_cohort", "user"), "trainer_cohort")
+        return lookup_large(self.trainer_members, best, "trainer_cohort").select("serialnumber", "user", "shared")
 
 
 def _cohorts(times: DataFrame, crowded: DataFrame, member: str, cohort: str) -> tuple[DataFrame, DataFrame]:
-    """Each member's cohort, named after its least member, and each cohort's crowded instants.
+    """Each member's cohort and number of ``attended`` crowded instants, and each cohort's instants.
 
     A set of instants is recognized by two sums of 60-bit hashes, so that it is never gathered in one place.
     """
     attended = lookup(times, crowded, "instant", "semi")
     digest = F.sha2(F.col("instant").cast("string"), 256)
     high, low = (F.conv(F.substring(digest, start, 15), 16, 10).cast("decimal(20)") for start in (1, 16))
-    signed = attended.groupBy(member).agg(F.sum(high).alias("high"), F.sum(low).alias("low"))
+    sums = F.sum(high).alias("high"), F.sum(low).alias("low")
+    signed = attended.groupBy(member).agg(*sums, F.count("*").alias("attended"))
     leaders = signed.groupBy("high", "low").agg(F.min(member).alias(cohort))
-    members = materialize(lookup_large(signed, leaders, ["high", "low"]).select(member, cohort))
+    members = materialize(lookup_large(signed, leaders, ["high", "low"]).select(member, cohort, "attended"))
     of_leaders = lookup(attended, members.where(F.col(member) == F.col(cohort)), member)
-    return members, of_leaders.select(cohort, "instant")
+    return members, materialize(of_leaders.select(cohort, "instant"))

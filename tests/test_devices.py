@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from itertools import chain
 
 import pytest
 
+from stridelake.analytics import devices
 from stridelake.analytics.devices import likely_users
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.operators.components import connected_components
+from stridelake.operators.joins import pair_on
 from tests.support import assert_same_rows, customer, frame
 
 
@@ -44,3 +48,22 @@ def test_likely_users_do_not_depend_on_which_instants_count_as_crowded(spark, cr
         crowd,
     )
     assert_same_rows(found, expected)
+
+
+def test_in_crowds_with_differing_attendance_only_a_fraction_of_the_meetings_is_joined(spark, monkeypatch):
+    chance, joined = random.Random(9), []
+    attended = {number: chance.sample(range(200), 50) for number in range(240)}
+    everyone_with_everyone = sum(count**2 for count in Counter(chain(*attended.values())).values())
+
+    def counting(*sides):
+        joined.append(pair_on(*sides).count())
+        return pair_on(*sides)
+
+    monkeypatch.setattr(devices, "pair_on", counting)
+    found = likely_users(
+        frame(spark, STEP_TRAINER, [(time, f"s{n}", 1) for n, own in attended.items() for time in own]),
+        frame(spark, ACCELEROMETER, [(f"u{n}", time, 0, 0, 1) for n, own in attended.items() for time in own]),
+        frame(spark, CUSTOMER, [customer(f"u{n}", f"s{n}" if n % 2 else "placeholder") for n in attended]),
+    )
+    assert_same_rows(found, [(f"s{n}", f"u{n}", 50, 50, n % 2 == 1) for n in attended])
+    assert sum(joined) < everyone_with_everyone / 3
