@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.clock import day_of
 from stridelake.functions.readings import STEP_DISTANCE_MM, has_valid_distance
+from stridelake.operators.joins import lookup
 from stridelake.operators.timeline import value_runs, with_previous
 from stridelake.operators.zones import trusted_customers
 
@@ -14,6 +15,11 @@ STEP_WITHIN_MS = 1000
 STUCK_INSTANTS = 10
 
 
+def of_trusted_trainers(steps: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The readings whose serial stands in some trusted customer row, each once."""
+    return lookup(steps, trusted.select("serialnumber").distinct(), "serialnumber", "semi")
+
+
 def instants(steps: DataFrame) -> DataFrame:
     """One row per serial and time, with the least distance reported for it; rows with a null are left out."""
     least_distance = F.min("distancefromobject").alias("distancefromobject")
@@ -31,14 +37,13 @@ def mark_steps(steps: DataFrame) -> DataFrame:
 def daily_steps(steps: DataFrame, customers: DataFrame) -> DataFrame:
     """Instants, steps and mean distance per day for the trainers of consenting customers."""
     return (
-        mark_steps(steps)
+        mark_steps(of_trusted_trainers(steps, trusted_customers(customers)))
         .groupBy("serialnumber", day_of("sensorreadingtime").alias("day"))
         .agg(
             F.count("*").alias("instants"),
             F.count_if("is_step").alias("steps"),
             F.avg("distancefromobject").alias("mean_distance"),
         )
-        .join(trusted_customers(customers).select("serialnumber").distinct(), "serialnumber", "semi")
     )
 
 

@@ -18,19 +18,21 @@ from stridelake.operators.consent import without_withdrawn
 from stridelake.operators.views import run_sql
 from stridelake.operators.zones import curated_customers, trusted_customers
 from stridelake.plans import tables
-from stridelake.plans.ingest import load_feed
+from stridelake.plans.ingest import load_feed, quarantine_lines
 from stridelake.plans.jobs import JOBS, ZONE_JOBS, feeds_of
 from stridelake.plans.purge import purge_withdrawn
-from stridelake.plans.run import attach_zones, run_jobs, zone_report
+from stridelake.plans.repairs import replay_quarantine, with_repairs
+from stridelake.plans.run import attach_tables, run_jobs, zone_report
 from stridelake.queries.registry import named_queries
 from stridelake.session import job_session
+from stridelake.sources.archive import archive_lines
 from stridelake.sources.dataset import Dataset
-from stridelake.sources.folders import read_feed, read_lines, stream_feed, stream_lines
+from stridelake.sources.folders import feed_rows, read_lines, stream_feed, stream_lines
 from stridelake.storage.lake import Lake, Table
-from stridelake.storage.workspace import materialize
+from stridelake.storage.workspace import materialize, scratch
 from stridelake.streaming import summaries, zones
 from stridelake.streaming.incremental import update_trusted_zone
-from stridelake.streaming.refresh import refresh_zones
+from stridelake.streaming.refresh import TARGET_FILE_BYTES, compact_lake, refresh_zones
 
 STREAMED_TABLES = (
     "accelerometer_trusted",
@@ -47,7 +49,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stridelake").setLevel(logging.INFO)
-    options.command(Invocation(job_session(options.job_name), options))
+    with scratch():
+        options.command(Invocation(job_session(options.job_name), options))
 
 
 class Invocation:
@@ -69,14 +72,16 @@ class Invocation:
         return getattr(self.options, feed.name)
 
     def read(self, feed: Feed) -> DataFrame:
-        return read_feed(self.spark, feed, self.folders(feed))
+        lines = with_repairs(self.lake, feed, read_lines(self.spark, self.folders(feed)))
+        rows = feed_rows(lines, feed, self.options.new_keys)
+        return without_withdrawn(rows) if feed == CUSTOMER and self.options.without_withdrawn else rows
 
     def stream(self, feed: Feed) -> DataFrame:
-        return stream_feed(self.spark, feed, self.folders(feed), self.options.batch_bytes)
+        return stream_feed(self.spark, feed, self.folders(feed), self.options.batch_bytes, self.options.new_keys)
 
     def built(self, table: Table) -> DataFrame:
-        if not attach_zones(self.lake, [table]):
-            raise SystemExit(f"{table.name} is missing: run the command build first")
+        if not attach_tables(self.lake, [table]):
+            raise SystemExit(f"{table.name} is missing: run the command refresh or build first")
         return self.lake.read(table)
 
     def deliver(self, result: DataFrame) -> None:
@@ -91,9 +96,7 @@ def _build(run: Invocation) -> None:
     only = run.options.only
     jobs = [job for table, job in JOBS.items() if table.name in only] if only else ZONE_JOBS
     landing = {feed: run.read(feed) for feed in feeds_of(jobs)}
-    if run.options.without_withdrawn and CUSTOMER in landing:
-        landing[CUSTOMER] = without_withdrawn(landing[CUSTOMER])
-    run_jobs(run.lake, landing, run.options.job_name, jobs, run.options.run_id)
+    run_jobs(run.lake, landing, run.options.job_name, jobs, run.options.run_id, observe=run.options.observe)
     if run.options.report:
         zone_report(run.lake, [job.output for job in jobs]).show(truncate=False)
 
@@ -110,7 +113,13 @@ def _append(run: Invocation) -> None:
 
 def _refresh(run: Invocation) -> None:
     """Keep all five zone tables equal to a full build by appending what newly landed files add."""
-    refresh_zones(run.lake, {feed: run.stream(feed) for feed in FEEDS}, run.options.every).awaitTermination()
+    feeds = {feed: run.stream(feed) for feed in FEEDS}
+    refresh_zones(run.lake, feeds, run.options.every, run.options.without_withdrawn).awaitTermination()
+
+
+def _compact(run: Invocation) -> None:
+    """Between incremental runs, merge the small files that they have left."""
+    compact_lake(run.lake, run.options.target_bytes).show(truncate=False)
 
 
 def _stream(run: Invocation) -> None:
@@ -148,15 +157,26 @@ def _load(run: Invocation) -> None:
         load_feed(run.lake, feed, read_lines(run.spark, run.folders(feed)))
 
 
+def _quarantine(run: Invocation) -> None:
+    """Set the broken and misfitting lines of the three feeds aside, with their file and line number."""
+    for feed in FEEDS:
+        quarantine_lines(run.lake, feed, archive_lines(run.spark, run.folders(feed)))
+
+
+def _replay(run: Invocation) -> None:
+    """Repair the quarantined lines whose numbers are merely quoted, and bring the built zone tables up to date."""
+    replay_quarantine(run.lake, run.read, run.options.job_name)
+
+
 def _sql(run: Invocation) -> None:
-    """Run a SQL query over the built tables, and over each given feed as the view <feed>_landing."""
-    views = {table.name: run.lake.read(table) for table in attach_zones(run.lake)}
+    """Run a SQL query over the zone tables, and over each given feed as the view <feed>_landing."""
+    views = {table.name: run.lake.read(table) for table in attach_tables(run.lake)}
     views |= {feed.landing_table: run.read(feed) for feed in run.given_feeds()}
     run.deliver(run_sql(run.spark, run.options.text, views))
 
 
 def _train(run: Invocation) -> None:
-    """Train and save the distance model, the step detector and the per-user calibrations on the built zones."""
+    """Train and save the distance model, the step detector and the per-user calibrations on the zone tables."""
     trusted = run.built(tables.STEP_TRAINER_TRUSTED), run.built(tables.ACCELEROMETER_TRUSTED)
     examples = Examples.from_trusted(*trusted).stored()
     distance.train_and_test(run.lake, examples, run.options.held_out_from)
@@ -165,7 +185,7 @@ def _train(run: Invocation) -> None:
 
 
 def _score(run: Invocation) -> None:
-    """Apply the two saved models to the built trusted accelerometer readings, without training."""
+    """Apply the two saved models to the trusted accelerometer readings, without training."""
     readings = run.built(tables.ACCELEROMETER_TRUSTED).where(has_finite_axes())
     run.deliver(steps.score(steps.load(run.lake), distance.predict(distance.load(run.lake), readings)))
 
@@ -186,11 +206,13 @@ def _option(feed: Feed) -> str:
 
 
 def _parser() -> ArgumentParser:
-    lake, feeds, batches, interval, output = (ArgumentParser(add_help=False) for _ in range(5))
+    lake, feeds, content, batches, interval, output = (ArgumentParser(add_help=False) for _ in range(6))
     lake.add_argument("--root", required=True, help="the folder below which the lake's tables lie")
     lake.add_argument("--database", required=True, help="the catalog database in which they are registered")
     for feed in FEEDS:
         feeds.add_argument(_option(feed), nargs="+", metavar="FOLDER", help="the feed's landing folders")
+    content.add_argument("--without-withdrawn", action="store_true", help="leave out customers who have withdrawn")
+    content.add_argument("--new-keys", action="store_true", help="carry undeclared keys into the trusted zone")
     batches.add_argument("--batch-bytes", type=int, help="commit a backlog in batches of about this size per folder")
     interval.add_argument("--every", metavar="INTERVAL", help="keep running, and look for files at this interval")
     output.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing its top")
@@ -201,21 +223,25 @@ def _parser() -> ArgumentParser:
     def command(name: str, function: Callable[[Invocation], None], *shared: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, parents=shared, help=function.__doc__, description=function.__doc__)
         added.add_argument("--job-name", default="stridelake", help="names the application and its quality results")
-        added.set_defaults(command=function)
+        added.set_defaults(command=function, new_keys=False, without_withdrawn=False)
         return added
 
-    build = command("build", _build, lake, feeds)
+    build = command("build", _build, lake, feeds, content)
     build.add_argument("--only", nargs="+", choices=[table.name for table in JOBS], metavar="TABLE", help="%(choices)s")
-    build.add_argument("--without-withdrawn", action="store_true", help="leave out customers who have since withdrawn")
+    build.add_argument("--observe", action="store_true", help="publish the nulls and range of every column written")
     build.add_argument("--run-id", help="give the id of a stopped run to finish it")
     build.add_argument("--report", action="store_true", help="read the tables back and print their sizes")
     command("purge", _purge, lake, feeds)
     command("append", _append, lake, feeds, batches)
-    command("refresh", _refresh, lake, feeds, batches, interval)
+    command("refresh", _refresh, lake, feeds, content, batches, interval)
+    compact = command("compact", _compact, lake)
+    compact.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the size of file to aim for")
     stream = command("stream", _stream, lake, feeds, batches, interval)
     stream.add_argument("table", choices=STREAMED_TABLES)
     stream.add_argument("--state-partitions", type=int, help="for customer_curated; one per core by default")
     command("load", _load, lake, feeds)
+    command("quarantine", _quarantine, lake, feeds)
+    command("replay", _replay, lake, feeds, content)
     command("sql", _sql, lake, feeds, output).add_argument("text", help="the query")
     train = command("train", _train, lake)
     train.add_argument("--held-out-from", type=int, required=True, metavar="EPOCH_MS", help="test from this time on")

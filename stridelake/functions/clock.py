@@ -12,14 +12,6 @@ from pyspark.sql import functions as F
 DAY_MS = 86_400_000
 EARLIEST_MS, LATEST_MS = -(2**63), 2**63 - 1
 
-# Tables that late readings revise are stored in periods. Sessions arrive up to five days late, so a
-# batch reaches back about a week however finely such a table is cut.
-PERIOD_MS = 7 * DAY_MS
-
-# Period numbers wrap around, so wild clocks cannot create an unbounded number of folders.
-PERIOD_COUNT = 1024
-NO_PERIOD = -1
-
 
 def floor_div(value: Column | str, divisor: int) -> Column:
     """Integer division by a positive number, rounded towards minus infinity."""
@@ -38,11 +30,6 @@ def on_day(time: str, day: int) -> Column:
     return F.col(time).between(max(start, EARLIEST_MS), min(start + DAY_MS - 1, LATEST_MS))
 
 
-def period_of(time: Column | str) -> Column:
-    """The week-long storage period of a time; ``NO_PERIOD`` for a null time."""
-    return F.coalesce(F.pmod(floor_div(time, PERIOD_MS), PERIOD_COUNT), F.lit(NO_PERIOD)).cast("int")
-
-
 def chunk_of(time: Column | str, bits: int) -> Column:
     """The number of the stretch of ``2 ** bits`` milliseconds that holds a time."""
     return F.shiftright(time, bits)

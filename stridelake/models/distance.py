@@ -32,8 +32,11 @@ RIDGE = 0.001
 def train(examples: Examples) -> LinearRegressionModel | None:
     """Fit the curve by least squares; None without examples."""
     pooled = examples.by_magnitude(MAGNITUDE_LIMIT_G)
-    if pooled.isEmpty():
-        return None
+    return None if pooled.isEmpty() else fit(pooled)
+
+
+def fit(pooled: DataFrame) -> LinearRegressionModel:
+    """Fit the curve to examples that are pooled by magnitude."""
     regression = LinearRegression(
         labelCol="mean_distance",
         weightCol="examples",

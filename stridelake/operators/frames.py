@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-# Spark reads about this much of a file in one task before it opens a second.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -25,16 +22,9 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]], ddl:
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
-@contextmanager
-def cached(*frames: DataFrame) -> Iterator[None]:
-    """Keep frames in the executors' memory and disks for the length of a block. Lost parts are recomputed."""
-    for rows in frames:
-        rows.persist()
-    try:
-        yield
-    finally:
-        for rows in frames:
-            rows.unpersist()
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame, known as such to the optimizer."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -50,9 +40,3 @@ def broadcast_limit(spark: SparkSession) -> int:
 def fits_broadcast(rows: DataFrame, expansion: int = 1) -> bool:
     """Whether ``expansion`` times the size of a frame is within the :func:`broadcast_limit`."""
     return estimated_bytes(rows) * expansion <= broadcast_limit(rows.sparkSession)
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Ahead of costly work per row, spread an input that is too small to give half the cores a file split."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES / 2 else rows

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.functions.quoting import column
 from stridelake.operators.joins import lookup, repeat_rows
 
 
@@ -28,22 +29,23 @@ def serials_losing_owners(curated: DataFrame, withdrawn: DataFrame) -> DataFrame
     )
 
 
-def mark_shares(readings: DataFrame, serials: DataFrame) -> DataFrame:
-    """Drop the readings of serials that lose all owners, and add the owner counts to those of the other ``serials``."""
-    return lookup(readings, serials, "serialnumber", "left").where("owners_after IS DISTINCT FROM 0")
+def keep_shares(readings: DataFrame, serials: DataFrame) -> DataFrame:
+    """Reduce the copies of the readings of ``serials``. The others pass without being grouped.
 
-
-def keep_shares(marked: DataFrame) -> DataFrame:
-    """Reduce the copies of the readings that :func:`mark_shares` marked. Unmarked readings pass without a shuffle."""
-    untouched = marked.where("owners_after IS NULL").drop("owners_before", "owners_after")
+    Fails on a reading whose copies do not fit its serial's owners, rather than guess whose they are.
+    """
+    untouched = lookup(readings, serials.select("serialnumber"), "serialnumber", "anti")
+    shared = serials.where("owners_after > 0")
+    if shared.isEmpty():
+        return untouched
     # Grouping by a float would turn -0.0 into 0.0; its text keeps every value as it is.
-    as_text = [F.col(name).cast("string").alias(name) for name in untouched.columns]
-    as_typed = [F.col(name).cast(sql_type) for name, sql_type in untouched.dtypes]
+    as_text = F.array(*(column(name).cast("string") for name in readings.columns)).alias("values")
+    as_typed = [F.col("values")[at].cast(sql_type).alias(name) for at, (name, sql_type) in enumerate(readings.dtypes)]
+    mismatch = "raise_error('the readings of a serial do not fit its curated customers; build the zones again')"
     thinned = (
-        marked.where("owners_after IS NOT NULL")
-        .groupBy(*as_text, "owners_before", "owners_after")
-        .agg(F.expr("count(*) div owners_before * owners_after AS copies"))
-        .where("copies > 0")
-        .select(*as_typed, "copies")
+        lookup(readings.select("serialnumber", as_text), shared, "serialnumber")
+        .groupBy("values", "owners_before", "owners_after")
+        .agg(F.count("*").alias("copies"))
+        .selectExpr("values", f"IF(copies % owners_before = 0, copies div owners_before * owners_after, {mismatch})")
     )
-    return untouched.union(repeat_rows(thinned))
+    return untouched.union(repeat_rows(thinned.toDF("values", "copies")).select(as_typed))

@@ -10,12 +10,23 @@ The trusted customer and step tables keep any column that their feed gains; the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.functions.readings import AXES, consents
-from stridelake.operators.joins import lookup, lookup_large, pair_on, repeat_rows
+from stridelake.operators.joins import (
+    COPIES_PER_TASK,
+    SAMPLE_FRACTION,
+    lookup,
+    lookup_large,
+    pair_on,
+    repeat_evenly,
+    repeat_rows,
+    split_copies,
+)
 
 PAIR_COLUMNS = [*STEP_TRAINER.columns, "user", *AXES]
 PAIR_DDL = f"{STEP_TRAINER.ddl}, user string, x float, y float, z float"
@@ -28,7 +39,8 @@ def trusted_customers(customers: DataFrame) -> DataFrame:
 
 def trusted_motion(motion: DataFrame, trusted: DataFrame) -> DataFrame:
     """Each accelerometer reading once per trusted customer row with its user's address."""
-    return repeat_rows(weighted_motion(motion.select([motion[name] for name in ACCELEROMETER.columns]), trusted))
+    readings = motion.select([motion[name] for name in ACCELEROMETER.columns])
+    return repeat_evenly(weighted_motion(readings, trusted), _accounts(trusted))
 
 
 def curated_customers(trusted: DataFrame, motion: DataFrame) -> DataFrame:
@@ -38,17 +50,29 @@ def curated_customers(trusted: DataFrame, motion: DataFrame) -> DataFrame:
 
 def trusted_steps(steps: DataFrame, curated: DataFrame) -> DataFrame:
     """Each step-trainer reading once per curated customer row with its serial."""
-    return repeat_rows(weighted_steps(steps, curated))
+    # The struct keeps a column that the feed has gained from being taken for ``copies``.
+    readings = steps.select("serialnumber", F.struct("*").alias("reading"))
+    return repeat_evenly(weighted_steps(readings, curated), _devices(curated)).select("reading.*")
 
 
-def paired_readings(steps: DataFrame, motion: DataFrame) -> DataFrame:
+def paired_readings(steps: DataFrame, motion: DataFrame, samples: Sequence[DataFrame] = ()) -> DataFrame:
     """Step and accelerometer readings taken at the same instant, whoever they belong to."""
-    return join_on_time(steps, motion).select(PAIR_COLUMNS)
+    return join_on_time(steps.select(STEP_TRAINER.columns), motion, samples).select(PAIR_COLUMNS)
+
 
+def paired_copies(steps: DataFrame, motion: DataFrame) -> DataFrame:
+    """:func:`paired_readings` of weighted readings. The join is laid out by their ``copies``, not by their rows."""
+    samples = [repeat_rows(side).sample(SAMPLE_FRACTION, seed) for seed, side in enumerate((steps, motion))]
+    steps, motion = split_copies(steps, COPIES_PER_TASK), split_copies(motion, COPIES_PER_TASK)
+    pairs = join_on_time(steps.withColumnRenamed("copies", "step_copies"), motion, samples)
+    return repeat_rows(pairs.select(*PAIR_COLUMNS, (F.col("step_copies") * F.col("copies")).alias("copies")))
 
-def join_on_time(steps: DataFrame, motion: DataFrame) -> DataFrame:
+
+def join_on_time(steps: DataFrame, motion: DataFrame, samples: Sequence[DataFrame] = ()) -> DataFrame:
     """:func:`paired_readings` with all columns of both sides, the time only once."""
-    return pair_on(steps, motion.withColumnRenamed("timestamp", "sensorreadingtime"), ["sensorreadingtime"])
+    time = STEP_TRAINER.time_column
+    times = [sample.select(F.col(own).alias(time)) for sample, own in zip(samples, (time, "timestamp"))]
+    return pair_on(steps, motion.withColumnRenamed("timestamp", time), [time], samples=times)
 
 
 def senders(motion: DataFrame) -> DataFrame:
@@ -63,14 +87,12 @@ def of_trusted_users(rows: DataFrame, trusted: DataFrame) -> DataFrame:
 
 def weighted_motion(motion: DataFrame, trusted: DataFrame) -> DataFrame:
     """:func:`trusted_motion` with a column ``copies`` in place of the copies."""
-    accounts = trusted.groupBy(F.col("email").alias("user")).agg(F.count("*").alias("copies"))
-    return lookup(motion, accounts, "user")
+    return lookup(motion, _accounts(trusted), "user")
 
 
 def weighted_steps(steps: DataFrame, curated: DataFrame) -> DataFrame:
     """:func:`trusted_steps` with a column ``copies`` in place of the copies."""
-    devices = curated.groupBy("serialnumber").agg(F.count("*").alias("copies"))
-    return lookup(steps, devices, "serialnumber")
+    return lookup(steps, _devices(curated), "serialnumber")
 
 
 def weighted_times(customers: DataFrame, motion: DataFrame, steps: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -92,3 +114,11 @@ def copies_per_instant(steps: DataFrame, motion: DataFrame, *by: str) -> DataFra
         .groupBy(*by, "instant")
         .agg(F.sum("step_rows").alias("step_rows"), F.sum("motion_rows").alias("motion_rows"))
     )
+
+
+def _accounts(trusted: DataFrame) -> DataFrame:
+    return trusted.groupBy(F.col("email").alias("user")).agg(F.count("*").alias("copies"))
+
+
+def _devices(curated: DataFrame) -> DataFrame:
+    return curated.groupBy("serialnumber").agg(F.count("*").alias("copies"))

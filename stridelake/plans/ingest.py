@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from stridelake.feeds import Feed
 from stridelake.operators.frames import literal_rows
 from stridelake.quality.results import LOAD_RESULTS, publish
+from stridelake.sources.archive import ARCHIVE_DDL
 from stridelake.sources.folders import TEXT_OPTIONS
 from stridelake.sources.parsing import BROKEN, MISFIT, judge_lines, parse_rows_sql
 from stridelake.storage.lake import Lake, Table
 
 log = logging.getLogger(__name__)
 
+QUARANTINE_DDL = f"feed string, {ARCHIVE_DDL}, reason string, misfit_columns string"
+
 _COUNTS_DDL = "feed string, row_count bigint, broken_lines bigint, misfit_lines bigint"
 
 
@@ -71,9 +74,12 @@ def quarantine_lines(lake: Lake, feed: Feed, archive: DataFrame) -> Table:
     It keeps the archive's columns, so repaired lines can be replayed or loaded like any others.
     """
     rejected = judge_lines(archive, feed).where("reason IS NOT NULL").withColumn("feed", F.lit(feed.name))
-    table = Table(f"{feed.name}_quarantine", f"{feed.name}/quarantine", "parquet")
-    lake.replace(table, rejected.select("feed", *archive.columns, "reason", "misfit_columns"))
-    return table
+    lake.replace(quarantine_of(feed), rejected.select("feed", *archive.columns, "reason", "misfit_columns"))
+    return quarantine_of(feed)
+
+
+def quarantine_of(feed: Feed) -> Table:
+    return Table(f"{feed.name}_quarantine", f"{feed.name}/quarantine", "parquet")
 
 
 def declare_landing(lake: Lake, feed: Feed) -> Table:

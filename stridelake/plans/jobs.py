@@ -7,8 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from stridelake.analytics.strides import stride_features
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER, Feed
 from stridelake.operators import clocks, consent, ownership, zones
+from stridelake.operators.joins import SAMPLE_FRACTION
 from stridelake.plans import tables
 from stridelake.storage.lake import Lake, Table
 
@@ -19,18 +21,21 @@ Landing = Mapping[Feed, DataFrame]
 class ZoneJob:
     """A job applies ``transform`` to landing feeds and catalog tables, and writes ``output``.
 
-    Its quality results are published under ``quality_context``. A job that passes over JSON tables
-    twice sets ``caches_inputs``, so that a run which includes it parses them only once.
+    Its quality results are published under ``quality_context``. With ``samples_inputs``, the transform
+    also gets a sample of each table, by which it lays out its join without parsing the tables twice.
     """
 
     output: Table
     quality_context: str
     transform: Callable[..., DataFrame]
     inputs: tuple[Feed | Table, ...]
-    caches_inputs: bool = False
+    samples_inputs: bool = False
 
     def rows(self, lake: Lake, landing: Landing) -> DataFrame:
-        return self.transform(*(landing[each] if isinstance(each, Feed) else lake.read(each) for each in self.inputs))
+        inputs = [landing[each] if isinstance(each, Feed) else lake.read(each) for each in self.inputs]
+        if self.samples_inputs:
+            return self.transform(*inputs, samples=[lake.sample(table, SAMPLE_FRACTION) for table in self.inputs])
+        return self.transform(*inputs)
 
 
 # In the order in which they depend on each other.
@@ -64,7 +69,7 @@ ZONE_JOBS = (
         "ml_dataset_quality_validation",
         zones.paired_readings,
         inputs=(tables.STEP_TRAINER_TRUSTED, tables.ACCELEROMETER_TRUSTED),
-        caches_inputs=True,
+        samples_inputs=True,
     ),
 )
 
@@ -106,6 +111,12 @@ COMPANION_JOBS = (
         clocks.pairs_on_corrected_clocks,
         inputs=(STEP_TRAINER, ACCELEROMETER, CUSTOMER),
     ),
+    ZoneJob(
+        tables.STRIDE_FEATURES,
+        "stride_motion_features_quality_check",
+        stride_features,
+        inputs=(STEP_TRAINER, ACCELEROMETER, CUSTOMER),
+    ),
 )
 
 JOBS = {job.output: job for job in (*ZONE_JOBS, *COMPANION_JOBS)}

@@ -1,123 +1,146 @@
-"""Removing from the zones what is there only because of customers who have withdrawn consent.
+"""Removing from built zones what is there only because of customers who have withdrawn consent.
 
-A purge works on the stored tables and needs no sensor feed. It first copies the rows that stay to
-``purges/kept``, changing nothing, and records that it has. It then replaces each zone table by its
-copy, as a run that can be resumed like any other. A table's old files go as its new ones are written.
+A purge works on the stored tables and needs no sensor feed. It records whom it removes and which writes it
+starts from. It then reads and writes each table once; a table keeps its old files until the new ones are
+complete. Zones that are kept by incremental runs are purged by those runs instead.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.operators.consent import withdrawn_emails
-from stridelake.operators.frames import literal_rows, union_all
-from stridelake.operators.withdrawal import keep_shares, mark_shares, serials_losing_owners, without_emails
+from stridelake.operators.frames import literal_rows
+from stridelake.operators.withdrawal import keep_shares, serials_losing_owners, without_emails
 from stridelake.plans import tables
-from stridelake.plans.jobs import JOBS, ZoneJob
-from stridelake.plans.run import attach_zones, run_jobs
+from stridelake.plans.jobs import JOBS
+from stridelake.plans.run import Commit, attach_zones, last_commit, record_commit
+from stridelake.quality.written import Inspection, publish_inspections
 from stridelake.session import side_by_side
 from stridelake.storage.lake import Lake, Table
-from stridelake.storage.workspace import materialize
+from stridelake.storage.workspace import materialize, scratch
 
 log = logging.getLogger(__name__)
 
+# The addresses that the latest purge removed.
+PURGED_CUSTOMERS = Table("purged_customers", "purges/customers", "parquet")
+
 _WITH_SHARED_COPIES = (tables.STEP_TRAINER_TRUSTED, tables.MACHINE_LEARNING_CURATED)
+_EMAIL_COLUMNS = {
+    tables.CUSTOMER_TRUSTED: "email",
+    tables.ACCELEROMETER_TRUSTED: "user",
+    tables.CUSTOMER_CURATED: "email",
+    tables.MACHINE_LEARNING_CURATED: "user",
+}
 
 
 @dataclass(frozen=True)
 class _Purge:
-    """A purge whose copies are complete: the writes that it copied, and each table's size and copy."""
+    """A purge that has begun, and the commit of each table before it."""
 
     run_id: str
-    copied_writes: list[str]
-    rows_before: dict[str, int]
-    kept_schemas: dict[str, str]
+    before: dict[Table, Commit]
+
+    def after(self, table: Table, row_count: int) -> Commit:
+        """The purged tables stem from one another, just as the built ones did."""
+        old = self.before[table]
+        write_id, *inputs = (f"{each.partition('+')[0]}+{self.run_id}" for each in (old.write_id, *old.inputs))
+        return replace(old, run_id=self.run_id, row_count=row_count, write_id=write_id, inputs=inputs)
 
 
 def purge_withdrawn(lake: Lake, customers: DataFrame) -> DataFrame:
     """Make the five zone tables equal a build without the withdrawn customers, and report the rows each lost.
 
-    ``customers`` holds all versions of the customer records. The tables must stem from one build.
-    If an earlier purge was stopped, this call finishes and reports that one instead.
+    ``customers`` holds all versions of the customer records. Tables that were not built from one another
+    are refused. If an earlier purge was stopped, this call finishes and reports that one instead.
     """
-    records = lake.folder("purges")
-    purge = _stopped_purge(lake) or _begin(lake, customers, f"purge-{records.count('*-begun.json') + 1}")
-    if purge:
-        for table in tables.ZONE_TABLES:
-            lake.register(_kept(table), purge.kept_schemas[table.name])
-        run_jobs(lake, {}, "consent_purge", map(_replacement, tables.ZONE_TABLES), purge.run_id)
-        records.add_record(f"{purge.run_id}-finished.json", {})
-
-    after = _stored_rows(lake)
-    before = purge.rows_before if purge else after
-    counts = [{"table_name": name, "rows_before": before[name], "rows_after": after[name]} for name in after]
+    with scratch():
+        purge = _stopped_purge(lake) or _begin(lake, customers)
+        if purge:
+            _remove_rows(lake, purge)
+            lake.folder("purges").add_record(f"{purge.run_id}-finished.json", {})
+
+    after = attach_zones(lake, tables.ZONE_TABLES)
+    before = purge.before if purge else after
+    counts = [
+        {"table_name": table.name, "rows_before": before[table].row_count, "rows_after": after[table].row_count}
+        for table in after
+    ]
     report = literal_rows(lake.spark, counts, "table_name string, rows_before bigint, rows_after bigint")
     return report.withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
 
 
 def _stopped_purge(lake: Lake) -> _Purge | None:
-    """The last purge, if it is unfinished and no build has since made its copies out of date."""
+    """The last purge, if it is unfinished and no build has written a table since."""
     records = lake.folder("purges")
     run_id = f"purge-{records.count('*-begun.json')}"
     begun = records.read_record(f"{run_id}-begun.json")
-    if begun is None or records.count(f"{run_id}-finished.json"):
+    if begun is None or records.has(f"{run_id}-finished.json"):
         return None
-    purge = _Purge(**begun)
-    commits = attach_zones(lake, tables.ZONE_TABLES).values()
-    if any(commit.run_id != run_id and commit.write_id not in purge.copied_writes for commit in commits):
+    before = {table: Commit(**begun[table.name]) for table in tables.ZONE_TABLES}
+    commits = attach_zones(lake, tables.ZONE_TABLES)
+    if any(commit.run_id != run_id and commit != before[table] for table, commit in commits.items()):
         return None
     log.warning("finishing %s; purge again for customers who have withdrawn since it began", run_id)
-    return purge
+    return _Purge(run_id, before)
 
 
-def _begin(lake: Lake, customers: DataFrame, run_id: str) -> _Purge | None:
-    """Copy the rows that stay and record the purge; None if the zones hold no withdrawn customer."""
+def _begin(lake: Lake, customers: DataFrame) -> _Purge | None:
+    """Record a new purge; None if the zones hold no withdrawn customer."""
     commits = attach_zones(lake, tables.ZONE_TABLES)
-    missing = [table.name for table in tables.ZONE_TABLES if table not in commits]
-    if missing:
+    if missing := [table.name for table in tables.ZONE_TABLES if table not in commits]:
         raise ValueError(f"a purge needs a finished build, but these tables have no commit: {', '.join(missing)}")
+    writes = {commit.write_id for commit in commits.values()}
+    if stale := [table.name for table, commit in commits.items() if not writes.issuperset(commit.inputs)]:
+        raise ValueError(f"these tables are older than their inputs; build them before a purge: {', '.join(stale)}")
 
     in_zones = lake.read(tables.CUSTOMER_TRUSTED).select("email").distinct()
     withdrawn = materialize(withdrawn_emails(customers).join(in_zones, "email", "semi"))
     if withdrawn.isEmpty():
         return None
-
-    kept = _rows_to_keep(lake, withdrawn)
-    copying = [partial(lake.stage, _kept(table), rows) for table, rows in kept.items()]
-    rows_before, *_ = side_by_side(lake.spark, partial(_stored_rows, lake), *copying)
-    schemas = {table.name: rows.schema.toNullable().toDDL() for table, rows in kept.items()}
-    purge = _Purge(run_id, [commit.write_id for commit in commits.values()], rows_before, schemas)
-    lake.folder("purges").add_record(f"{run_id}-begun.json", asdict(purge))
-    return purge
-
-
-def _rows_to_keep(lake: Lake, withdrawn: DataFrame) -> dict[Table, DataFrame]:
-    trusted, motion, curated, steps, pairs = map(lake.read, tables.ZONE_TABLES)
-    serials = materialize(serials_losing_owners(curated, withdrawn))
-    return {
-        tables.CUSTOMER_TRUSTED: without_emails(trusted, withdrawn, "email"),
-        tables.ACCELEROMETER_TRUSTED: without_emails(motion, withdrawn, "user"),
-        tables.CUSTOMER_CURATED: without_emails(curated, withdrawn, "email"),
-        tables.STEP_TRAINER_TRUSTED: mark_shares(steps, serials),
-        tables.MACHINE_LEARNING_CURATED: mark_shares(without_emails(pairs, withdrawn, "user"), serials),
-    }
-
-
-def _kept(table: Table) -> Table:
-    return Table(f"{table.name}_kept", f"purges/kept/{table.name}", "parquet")
-
-
-def _replacement(table: Table) -> ZoneJob:
-    transform = keep_shares if table in _WITH_SHARED_COPIES else lambda kept: kept
-    return ZoneJob(table, JOBS[table].quality_context, transform, inputs=(_kept(table),))
-
-
-def _stored_rows(lake: Lake) -> dict[str, int]:
-    names = union_all(lake.read(table).select(F.lit(table.name).alias("name")) for table in tables.ZONE_TABLES)
-    counts = [F.count_if(F.col("name") == table.name).alias(table.name) for table in tables.ZONE_TABLES]
-    return names.select(counts).first().asDict()
+    records = lake.folder("purges")
+    run_id = f"purge-{records.count('*-begun.json') + 1}"
+    lake.stage(PURGED_CUSTOMERS, withdrawn)
+    records.add_record(f"{run_id}-begun.json", {table.name: asdict(commit) for table, commit in commits.items()})
+    return _Purge(run_id, commits)
+
+
+def _remove_rows(lake: Lake, purge: _Purge) -> None:
+    lake.register(PURGED_CUSTOMERS, "email string")
+    withdrawn = lake.read(PURGED_CUSTOMERS)
+    for table in tables.ZONE_TABLES:
+        if last_commit(lake, table) is None:
+            _commit_replaced(lake, purge, table)
+    pending = {table: lake.read(table) for table, commit in purge.before.items() if last_commit(lake, table) == commit}
+    for table, rows in pending.items():
+        if column := _EMAIL_COLUMNS.get(table):
+            pending[table] = without_emails(rows, withdrawn, column)
+
+    # The shares of the step readings follow from the curated customers, who are therefore purged after them.
+    if with_shares := [table for table in _WITH_SHARED_COPIES if table in pending]:
+        serials = materialize(serials_losing_owners(lake.read(tables.CUSTOMER_CURATED), withdrawn))
+        pending |= {table: keep_shares(pending[table], serials) for table in with_shares}
+    rewrites = {table: partial(_rewrite, lake, purge, table, rows) for table, rows in pending.items()}
+    last = rewrites.pop(tables.CUSTOMER_CURATED, lambda: None)
+    side_by_side(lake.spark, *rewrites.values())
+    last()
+
+
+def _rewrite(lake: Lake, purge: _Purge, table: Table, rows: DataFrame) -> None:
+    inspection = Inspection(table, JOBS[table].quality_context, rows)
+    lake.stage(table, inspection.rows)
+    record_commit(lake, table, purge.after(table, inspection.results()[0]["row_count"]))
+    publish_inspections(lake, [inspection], f"{purge.run_id}/{table.name}")
+
+
+def _commit_replaced(lake: Lake, purge: _Purge, table: Table) -> None:
+    """Commit a table whose files were replaced just before the purge was stopped."""
+    if lake.may_be_torn(table):
+        raise ValueError(f"{table.name} was lost while its files were switched; build again without the withdrawn")
+    row_count = lake.spark.read.text(lake.path(table.folder)).count()
+    record_commit(lake, table, purge.after(table, row_count))

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
 from itertools import dropwhile
 from uuid import uuid4
@@ -14,11 +13,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stridelake.operators.frames import cached, union_all
+from stridelake.functions.quoting import column
+from stridelake.operators.frames import union_all
 from stridelake.plans.jobs import JOBS, ZONE_JOBS, Landing, ZoneJob
 from stridelake.plans.tables import ZONE_TABLES
 from stridelake.quality.checks import DEFAULT_CHECKS, Check, publish_outcomes
+from stridelake.quality.written import Inspection, publish_inspections
+from stridelake.storage.kept import KeptTable
 from stridelake.storage.lake import Lake, Table
+from stridelake.storage.workspace import scratch
 
 log = logging.getLogger(__name__)
 
@@ -28,12 +31,16 @@ _COMMIT_RECORD = "_COMMIT"
 
 @dataclass(frozen=True)
 class Commit:
-    """Which attempt of which run wrote the files of a table, and what they hold. ``write_id`` is never reused."""
+    """Which attempt of which run wrote the files of a table, and what they hold.
+
+    ``write_id`` is never reused, and ``inputs`` has that of each table from which the rows were made.
+    """
 
     run_id: str
     attempt: int
     schema: str
     row_count: int
+    inputs: list[str | None] = field(default_factory=list)
     write_id: str = field(default_factory=lambda: uuid4().hex)
 
 
@@ -43,6 +50,13 @@ def last_commit(lake: Lake, table: Table) -> Commit | None:
     return Commit(**record) if record else None
 
 
+def record_commit(lake: Lake, table: Table, commit: Commit) -> None:
+    """Record a staged table durably, then show it in the catalog."""
+    lake.folder(table.folder).add_record(_COMMIT_RECORD, asdict(commit))
+    lake.register(table, commit.schema)
+    log.info("%s: committed %d rows", table.name, commit.row_count)
+
+
 def attach_zones(lake: Lake, tables: Iterable[Table] = tuple(JOBS)) -> dict[Table, Commit]:
     """Enter every committed table into a catalog that lacks it, and return the commits."""
     commits = {table: commit for table in tables if (commit := last_commit(lake, table))}
@@ -51,12 +65,18 @@ def attach_zones(lake: Lake, tables: Iterable[Table] = tuple(JOBS)) -> dict[Tabl
     return commits
 
 
+def attach_tables(lake: Lake, tables: Iterable[Table] = tuple(JOBS)) -> list[Table]:
+    """Enter into the catalog, and return, the tables that were either built or are kept by incremental runs."""
+    return [table for table in tables if attach_zones(lake, [table]) or KeptTable(lake, table).attach()]
+
+
 class Attempt:
     """One attempt at a run, to be used as a context manager.
 
-    A job first stages its table, which is off the catalog meanwhile, and then commits it. An attempt
-    with the ``run_id`` of an earlier one skips the jobs that this committed. It learns of them from
-    storage alone, so it can run in another session. Without a ``run_id`` a new run begins.
+    A job first stages its table and then commits it. The old rows stay readable while the new ones are
+    written. An attempt with the ``run_id`` of an earlier one skips the jobs that this committed. It learns
+    of them from storage alone, so it can run in another session. Without a ``run_id`` a new run begins.
+    With ``observe``, each job also publishes observations on every column that it writes.
     """
 
     def __init__(
@@ -66,8 +86,10 @@ class Attempt:
         job_name: str,
         run_id: str | None = None,
         checks: Sequence[Check] = DEFAULT_CHECKS,
+        observe: bool = False,
     ):
-        self._lake, self._landing, self._job_name, self._checks = lake, landing, job_name, checks
+        self._lake, self._landing, self._job_name = lake, landing, job_name
+        self._checks, self._observe = checks, observe
         self.run_id = run_id or uuid4().hex
         self._done = {table: commit for table, commit in attach_zones(lake).items() if commit.run_id == self.run_id}
         self.number = 1 + max((commit.attempt for commit in self._done.values()), default=0)
@@ -83,38 +105,40 @@ class Attempt:
     def run(self, jobs: Iterable[ZoneJob] = ZONE_JOBS) -> None:
         """Run the jobs from the first one on that this run has not committed."""
         log.info("%s: attempt %d of run %s", self._job_name, self.number, self.run_id)
-        pending = list(dropwhile(lambda job: job.output in self._done, jobs))
-        to_cache = {table for job in pending if job.caches_inputs for table in job.inputs}
-        with ExitStack() as caches:
-            for job in pending:
-                caches.enter_context(cached(*map(self._lake.read, to_cache.intersection(job.inputs))))
-                to_cache.difference_update(job.inputs)
-                self.commit(job, self.stage(job))
+        for job in list(dropwhile(lambda job: job.output in self._done, jobs)):
+            self.commit(job, self.stage(job))
 
     def stage(self, job: ZoneJob) -> Commit:
         """Write a job's rows without showing them, and return what :meth:`commit` is to record."""
-        rows = job.rows(self._lake, self._landing)
-        return Commit(self.run_id, self.number, rows.schema.toNullable().toDDL(), self._check_and_write(job, rows))
+        read = [last_commit(self._lake, each) for each in job.inputs if isinstance(each, Table)]
+        inputs = [commit and commit.write_id for commit in read]
+        with scratch():
+            rows = job.rows(self._lake, self._landing)
+            row_count = self._check_and_write(job, rows)
+        return Commit(self.run_id, self.number, rows.schema.toNullable().toDDL(), row_count, inputs)
 
     def commit(self, job: ZoneJob, staged: Commit) -> None:
-        """Record a staged table durably, then show it in the catalog."""
-        self._lake.folder(job.output.folder).add_record(_COMMIT_RECORD, asdict(staged))
-        self._lake.register(job.output, staged.schema)
+        record_commit(self._lake, job.output, staged)
         self._done[job.output] = staged
-        log.info("%s: committed %d rows", job.output.name, staged.row_count)
 
     def _check_and_write(self, job: ZoneJob, rows: DataFrame) -> int:
         """Write the rows whatever the checks say, count them on the way out, and publish the outcomes."""
         outcomes = [check.evaluate(rows) for check in self._checks]
         written, row_count = Observation(), None
+        rows = rows.observe(written, F.count("*").alias("row_count"))
+        inspection = Inspection(job.output, job.quality_context, rows, outcomes) if self._observe else None
         try:
-            self._lake.stage(job.output, rows.observe(written, F.count("*").alias("row_count")))
+            self._lake.stage(job.output, inspection.rows if inspection else rows)
             row_count = written.get["row_count"]
         finally:
-            publish = inheritable_thread_target(self._lake.spark)(publish_outcomes)
-            self._publisher.submit(publish, self._lake, outcomes, job.quality_context, self._job_name, row_count)
+            self._publish(publish_outcomes, outcomes, job.quality_context, self._job_name, row_count)
+        if inspection:
+            self._publish(publish_inspections, [inspection], f"{self.run_id}/{job.output.name}")
         return row_count
 
+    def _publish(self, publish: Callable[..., None], *results: object) -> None:
+        self._publisher.submit(inheritable_thread_target(self._lake.spark)(publish), self._lake, *results)
+
 
 def run_jobs(
     lake: Lake,
@@ -123,9 +147,10 @@ def run_jobs(
     jobs: Iterable[ZoneJob] = ZONE_JOBS,
     run_id: str | None = None,
     checks: Sequence[Check] = DEFAULT_CHECKS,
+    observe: bool = False,
 ) -> None:
     """Replace the tables of the given jobs. Repeat a stopped call with its ``run_id`` to finish it."""
-    with Attempt(lake, landing, job_name, run_id, checks) as attempt:
+    with Attempt(lake, landing, job_name, run_id, checks, observe) as attempt:
         attempt.run(jobs)
 
 
@@ -134,14 +159,24 @@ def zone_report(lake: Lake, tables: Iterable[Table] = ZONE_TABLES) -> DataFrame:
 
     def measured(table: Table) -> DataFrame:
         rows = lake.read(table)
-        copies = rows.groupBy(rows.columns).count()
-        return copies.select(
-            F.lit(table.name).alias("table_name"),
+        return table_sizes({table.name: rows}).select(
+            "table_name",
             F.lit(list(JOBS).index(table) + 1).alias("job_no"),
             F.lit(last_commit(lake, table).attempt).alias("committed_by"),
-            F.zeroifnull(F.sum("count")).alias("row_count"),
-            F.count("*").alias("distinct_rows"),
+            "row_count",
+            "distinct_rows",
             F.lit(len(rows.columns)).alias("column_count"),
         )
 
     return union_all(map(measured, tables))
+
+
+def table_sizes(named: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ``table_name``, its ``row_count`` and its ``distinct_rows``, nulls counting as equal."""
+
+    def measured(name: str, rows: DataFrame) -> DataFrame:
+        copies = rows.groupBy(*(column(each).alias(f"_{at}") for at, each in enumerate(rows.columns))).count()
+        row_count = F.zeroifnull(F.sum("count")).alias("row_count")
+        return copies.select(F.lit(name).alias("table_name"), row_count, F.count("*").alias("distinct_rows"))
+
+    return union_all(measured(name, rows) for name, rows in named.items())

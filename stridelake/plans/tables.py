@@ -23,3 +23,5 @@ STEP_TRAINER_TRUSTED_ONCE = Table("step_trainer_trusted_once", "step_trainer/tru
 MACHINE_LEARNING_SAME_OWNER = Table("machine_learning_same_owner", "step_trainer/curated_same_owner")
 MACHINE_LEARNING_NEAREST_TIME = Table("machine_learning_nearest_time", "step_trainer/curated_nearest_time")
 MACHINE_LEARNING_CLOCK_CORRECTED = Table("machine_learning_clock_corrected", "step_trainer/curated_clock_corrected")
+
+STRIDE_FEATURES = Table("stride_motion_features", "step_trainer/curated_strides")

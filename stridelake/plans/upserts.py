@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.feeds import ACCELEROMETER, CUSTOMER
-from stridelake.functions.clock import period_of
 from stridelake.functions.readings import AXES
 from stridelake.sources.parsing import parse_rows
 from stridelake.storage.lake import Lake, Table
@@ -15,20 +14,19 @@ from stridelake.storage.merged import MergedTable
 # Stored with each row, so that the order of the runs never decides between two lines.
 DELIVERY_ORDER = ("landed_at", "file_path", "line_no")
 
+_DETAILS = [name for name in CUSTOMER.columns if name not in ("email", "lastupdatedate")]
 
-class LatestCustomers(MergedTable):
-    """Per ``email`` the version with the greatest date, and of those the last delivered.
 
-    The table is not sliced: it is small next to the readings, and a run's customers lie all over it.
-    """
+class LatestCustomers(MergedTable):
+    """Per ``email`` the version with the greatest date, and of those the last delivered."""
 
     table = Table("customer_latest", "customer/latest")
     shown = CUSTOMER.columns
-
-    def combine(self, rows: DataFrame) -> DataFrame:
-        rank = ("lastupdatedate", *DELIVERY_ORDER)
-        others = [name for name in rows.columns if name not in ("email", *rank)]
-        return rows.groupBy("email").agg(F.max(F.struct(*rank, *others)).alias("newest")).select("email", "newest.*")
+    combined = f"""
+        SELECT email, newest.* FROM (
+            SELECT email, max(struct(lastupdatedate, {", ".join([*DELIVERY_ORDER, *_DETAILS])})) AS newest
+            FROM {{rows}} GROUP BY email
+        )"""
 
 
 class LatestMotion(MergedTable):
@@ -36,16 +34,12 @@ class LatestMotion(MergedTable):
 
     table = Table("accelerometer_latest", "accelerometer/latest")
     shown = (*ACCELEROMETER.columns, "landed_at", "deliveries")
-
-    def combine(self, rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("timestamp", "user")
-            .agg(F.max(F.struct(*DELIVERY_ORDER, *AXES)).alias("last"), F.sum("deliveries").alias("deliveries"))
-            .select("user", "timestamp", "last.*", "deliveries")
-        )
-
-    def slice_of(self) -> Column:
-        return period_of("timestamp")
+    combined = f"""
+        SELECT `user`, `timestamp`, newest.*, deliveries FROM (
+            SELECT `user`, `timestamp`, sum(deliveries) AS deliveries,
+                   max(struct({", ".join([*DELIVERY_ORDER, *AXES])})) AS newest
+            FROM {{rows}} GROUP BY `timestamp`, `user`
+        )"""
 
 
 def upsert_customers(lake: Lake, lines: DataFrame, run_no: int) -> None:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.feeds import STEP_TRAINER
-from stridelake.operators.frames import use_all_cores
 from stridelake.operators.zones import trusted_customers
 from stridelake.plans import daily
 from stridelake.sources.dataset import Dataset
@@ -31,7 +30,7 @@ def catalog_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_evolution(spark: SparkSession, data_dir: str, since: datetime = BATTERY_LEVEL_SINCE) -> DataFrame:
     """A step-trainer table that gains the column ``batterylevel`` when trainers begin to send it."""
-    lines, lake = use_all_cores(Dataset(spark, data_dir).archive(STEP_TRAINER)), Lake.fresh(spark)
+    lines, lake = Dataset(spark, data_dir).archive(STEP_TRAINER), Lake.fresh(spark)
     earlier, with_battery = F.col("landed_at") < since, STEP_TRAINER.with_field("batterylevel", "int")
     lake.append(STEP_TRAINER_READINGS, parse_rows(lines.where(earlier), STEP_TRAINER))
     lake.append(STEP_TRAINER_READINGS, parse_rows(lines.where(~earlier), with_battery))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime, timezone
 from functools import partial
 from itertools import pairwise
@@ -10,12 +10,13 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.feeds import Feed
+from stridelake.feeds import FEEDS, Feed
 from stridelake.session import side_by_side
 from stridelake.sources.archive import replay
 from stridelake.sources.dataset import Dataset
 from stridelake.sources.folders import stream_feed
 from stridelake.storage.lake import Lake
+from stridelake.streaming.refresh import refresh_zones
 
 # The times at which scheduled runs start, in ascending order. One more run takes all that lands later.
 Schedule = Sequence[datetime]
@@ -36,10 +37,21 @@ def deliver(data: Dataset, lake: Lake, feeds: Iterable[Feed], lines: Column | st
     return folders
 
 
-def watch_landing(lake: Lake, feeds: Iterable[Feed]) -> dict[Feed, DataFrame]:
+def watch_landing(lake: Lake, feeds: Iterable[Feed], new_keys: bool = False) -> dict[Feed, DataFrame]:
     """Streams of whatever will be delivered to the lake's landing folders."""
     streams = {}
     for feed in feeds:
         lake.folder(feed.landing_folder).create()
-        streams[feed] = stream_feed(lake.spark, feed, [lake.path(feed.landing_folder)])
+        streams[feed] = stream_feed(lake.spark, feed, [lake.path(feed.landing_folder)], new_keys=new_keys)
     return streams
+
+
+def refreshed_runs(
+    data: Dataset, lake: Lake, schedule: Schedule, new_keys: bool = False, without_withdrawn: bool = False
+) -> Iterator[int]:
+    """Deliver each run's lines and refresh the zones, yielding the run's number once it is committed."""
+    streams = watch_landing(lake, FEEDS, new_keys)
+    for run_no, new_lines in enumerate(lines_per_run(schedule), 1):
+        deliver(data, lake, streams, new_lines)
+        refresh_zones(lake, streams, without_withdrawn=without_withdrawn).awaitTermination()
+        yield run_no

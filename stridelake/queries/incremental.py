@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.feeds import ACCELEROMETER, CUSTOMER, FEEDS
-from stridelake.operators.frames import use_all_cores
+from stridelake.feeds import ACCELEROMETER, CUSTOMER
 from stridelake.plans import tables
 from stridelake.plans.upserts import LatestCustomers, LatestMotion, upsert_customers, upsert_motion
-from stridelake.queries.deliveries import FORTNIGHTLY, Schedule, deliver, lines_per_run, watch_landing
+from stridelake.queries.deliveries import FORTNIGHTLY, Schedule, deliver, lines_per_run, refreshed_runs, watch_landing
 from stridelake.sources.dataset import Dataset
 from stridelake.storage.lake import Lake
 from stridelake.streaming.incremental import append_trusted_customers, update_trusted_zone
-from stridelake.streaming.refresh import refresh_zones
 
 
 def incremental_customer_trusted(spark: SparkSession, data_dir: str, runs: Schedule = FORTNIGHTLY) -> DataFrame:
@@ -37,11 +35,8 @@ def incremental_accelerometer_trusted(spark: SparkSession, data_dir: str, runs:
 
 def incremental_lake_refresh(spark: SparkSession, data_dir: str, runs: Schedule = FORTNIGHTLY) -> DataFrame:
     """The paired table kept equal to a full rebuild by appending, with the ``run_no`` that added each row."""
-    data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
-    streams = watch_landing(lake, FEEDS)
-    for new_lines in lines_per_run(runs):
-        deliver(data, lake, streams, new_lines)
-        refresh_zones(lake, streams).awaitTermination()
+    lake = Lake.fresh(spark)
+    list(refreshed_runs(Dataset(spark, data_dir), lake, runs))
     return lake.read(tables.MACHINE_LEARNING_CURATED)
 
 
@@ -57,5 +52,5 @@ def accelerometer_resend_merge(spark: SparkSession, data_dir: str, runs: Schedul
     """One reading per user and instant, merged run by run from repeated and corrected uploads."""
     archive, lake = Dataset(spark, data_dir).archive(ACCELEROMETER), Lake.fresh(spark)
     for run_no, new_lines in enumerate(lines_per_run(runs), 1):
-        upsert_motion(lake, use_all_cores(archive.where(new_lines)), run_no)
+        upsert_motion(lake, archive.where(new_lines), run_no)
     return lake.read(LatestMotion.table)

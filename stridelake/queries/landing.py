@@ -5,17 +5,24 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stridelake.analytics.deliveries import discover_keys, rows_per_folder
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, FEEDS, STEP_TRAINER, Feed
-from stridelake.operators.frames import union_all, use_all_cores
+from stridelake.operators.frames import union_all
+from stridelake.operators.zones import PAIR_COLUMNS
 from stridelake.plans.ingest import declare_landing, load_feed, quarantine_lines
+from stridelake.plans.repairs import replay_quarantine, with_repairs
+from stridelake.plans.tables import MACHINE_LEARNING_CURATED
 from stridelake.queries.deliveries import deliver
+from stridelake.queries.lakes import built_from_files
 from stridelake.session import side_by_side
-from stridelake.sources.archive import original_folder, replay_by_folder
+from stridelake.sources.archive import replay_by_folder, with_original_folder
 from stridelake.sources.dataset import Dataset
 from stridelake.sources.folders import read_lines
+from stridelake.sources.parsing import parse_rows
 from stridelake.storage.lake import Lake
+from stridelake.storage.workspace import materialize
 
 
 def load_customer_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,15 +58,30 @@ def step_trainer_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broken or misfitting line of the three feeds with its origin and reason, for repair and replay."""
     data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
-    sweeps = [partial(quarantine_lines, lake, feed, use_all_cores(data.archive(feed))) for feed in FEEDS]
+    sweeps = [partial(quarantine_lines, lake, feed, data.archive(feed)) for feed in FEEDS]
     quarantined = union_all(map(lake.read, side_by_side(spark, *sweeps)))
     return quarantined.select("feed", "file_path", "line_no", "reason", "misfit_columns", "json_line")
 
 
+def landing_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copies of each paired row before and after quarantined lines with quoted numbers are replayed."""
+    data = Dataset(spark, data_dir)
+    lake = built_from_files(data)
+    sweeps = [partial(quarantine_lines, lake, feed, data.archive(feed)) for feed in FEEDS]
+    counting = partial(materialize, lake.read(MACHINE_LEARNING_CURATED).groupBy(PAIR_COLUMNS).count())
+    before, *_ = side_by_side(spark, counting, *sweeps)
+    landed = {feed: read_lines(spark, [lake.path(feed.landing_folder)]) for feed in FEEDS}
+    replay_quarantine(lake, lambda feed: parse_rows(with_repairs(lake, feed, landed[feed]), feed))
+    both = union_all([before, lake.read(MACHINE_LEARNING_CURATED)]).groupBy(PAIR_COLUMNS)
+    return both.agg(
+        F.zeroifnull(F.sum("count")).alias("copies_before"), F.count_if(F.isnull("count")).alias("copies_after")
+    )
+
+
 def landing_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key spelling and value type in the three feeds, and when each first appeared."""
     data = Dataset(spark, data_dir)
-    return union_all(discover_keys(use_all_cores(data.archive(feed)), feed) for feed in FEEDS)
+    return union_all(discover_keys(data.archive(feed), feed) for feed in FEEDS)
 
 
 def landing_multi_folder_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +90,7 @@ def landing_multi_folder_read(spark: SparkSession, data_dir: str) -> DataFrame:
     root = Lake.fresh(spark).path(ACCELEROMETER.landing_folder)
     folders = replay_by_folder(archive, root) or [root]
     delivered = rows_per_folder(read_lines(spark, folders), ACCELEROMETER, "user")
-    return delivered.withColumn("folder", original_folder("folder"))
+    return with_original_folder(delivered, archive)
 
 
 def _loaded(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -1,12 +1,15 @@
-"""Models trained on the landing tables."""
+"""Models trained on the landing tables, and features for further ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stridelake.analytics.cadence import cadences
 from stridelake.models import anomalies, calibration, distance, postures, steps
 from stridelake.models.examples import Examples
 from stridelake.models.sessions import session_traits
+from stridelake.plans.tables import STRIDE_FEATURES
+from stridelake.queries.lakes import built_from_tables
 from stridelake.sources.dataset import Dataset
 from stridelake.storage.lake import Lake
 
@@ -43,6 +46,17 @@ def motion_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.learn_and_score(Lake.fresh(spark), session_traits(data.motion, data.steps, data.customers))
 
 
+def stride_motion_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A curated table of the trainers' strides, with the pace, impact and sway of each by its owner's phone."""
+    return built_from_tables(Dataset(spark, data_dir), STRIDE_FEATURES).read(STRIDE_FEATURES)
+
+
+def phone_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each consenting user's stepping rhythm per half minute, from the phone alone and so also without a trainer."""
+    data = Dataset(spark, data_dir)
+    return cadences(data.motion, data.customers)
+
+
 def _examples(spark: SparkSession, data_dir: str) -> Examples:
     data = Dataset(spark, data_dir)
     return Examples.from_landing(data.customers, data.motion, data.steps)

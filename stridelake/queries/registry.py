@@ -7,14 +7,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.queries import catalog, consent, incremental, landing, learning, quality, reports, streams, zones
+from stridelake.queries import (
+    catalog,
+    consent,
+    incremental,
+    landing,
+    learning,
+    quality,
+    reports,
+    streams,
+    upkeep,
+    zones,
+)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the query modules."""
     return {
         name: function
-        for module in (landing, zones, quality, catalog, incremental, consent, reports, streams, learning)
+        for module in (landing, zones, quality, catalog, incremental, upkeep, consent, reports, streams, learning)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -1,15 +1,3 @@
--- A row is added by the run that brings the last of the lines it depends on.
--- uses: motion_by_run, steps_by_run, incremental_customer_trusted
-WITH motion AS (
-    SELECT m.* REPLACE (greatest(m.run_no, c.run_no) AS run_no)
-    FROM motion_by_run m JOIN incremental_customer_trusted c ON m."user" = c.email
-), curated AS (
-    SELECT c.* EXCLUDE (run_no), min(greatest(m.run_no, c.run_no)) AS first_run
-    FROM motion_by_run m JOIN incremental_customer_trusted c ON m."user" = c.email
-    GROUP BY ALL
-), steps AS (
-    SELECT s.* REPLACE (greatest(s.run_no, c.first_run) AS run_no) FROM steps_by_run s
-    JOIN curated c USING (serialnumber)
-)
+-- uses: added_motion, added_steps
 SELECT s.* EXCLUDE (run_no), m."user", m.x, m.y, m.z, greatest(s.run_no, m.run_no) AS run_no
-FROM steps s JOIN motion m ON s.sensorreadingtime = m."timestamp"
+FROM added_steps s JOIN added_motion m ON s.sensorreadingtime = m."timestamp"

@@ -1,15 +1,4 @@
--- uses: trusted_customers
-WITH instants AS (
-    SELECT serialnumber, sensorreadingtime AS instant, min(distancefromobject) AS distance
-    FROM step_trainer_landing
-    WHERE sensorreadingtime IS NOT NULL AND distancefromobject BETWEEN 0 AND 8189
-      AND serialnumber IN (SELECT serialnumber FROM trusted_customers)
-    GROUP BY ALL
-), marked AS (
-    SELECT *, distance < 150 AND lag(distance) OVER w >= 150 AND instant::HUGEINT - lag(instant) OVER w <= 1000
-           AS is_step
-    FROM instants WINDOW w AS (PARTITION BY serialnumber ORDER BY instant)
-)
+-- uses: marked_instants
 SELECT serialnumber, instant // 86400000 - (instant % 86400000 < 0)::INTEGER AS day,
        count(*) AS instants, count(*) FILTER (is_step) AS steps, avg(distance) AS mean_distance
-FROM marked GROUP BY ALL
+FROM marked_instants GROUP BY ALL

@@ -7,15 +7,22 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stridelake.functions.quoting import identifier, literal
-from stridelake.storage.files import Folder
+from stridelake.operators.frames import no_rows
+from stridelake.storage.files import Folder, ScratchFolder
 from stridelake.storage.workspace import new_folder
 
+ALL_SUBFOLDERS = {"recursiveFileLookup": "true"}
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A filter on the order of a sorted table skips pages of this many rows.
+_SORTED_PAGE_ROWS = 2048
+
 # The value of each partition key as its folder name gives it; None stands for null.
 Partition = dict[str, str | None]
 
@@ -28,9 +35,12 @@ class Table:
     folder: str
     format: str = "json"
     partition_keys: tuple[str, ...] = ()
+    sorted_by: str | None = None
 
     @property
     def write_options(self) -> dict[str, str]:
+        if self.sorted_by:
+            return {"parquet.page.row.count.limit": str(_SORTED_PAGE_ROWS)}
         # Nulls are written out, so that a column without values still shows to readers without the catalog.
         return {"ignoreNullFields": "false"} if self.format == "json" else {}
 
@@ -70,6 +80,11 @@ class Lake:
     def read(self, table: Table) -> DataFrame:
         return self.spark.table(self.full_name(table))
 
+    def sample(self, table: Table, fraction: float) -> DataFrame:
+        """A sample of an unpartitioned JSON table. Only the sampled lines are parsed."""
+        lines = self.spark.read.text(self.path(table.folder), **ALL_SUBFOLDERS).sample(fraction, seed=0)
+        return lines.select(F.from_json("value", self.read(table).schema).alias("row")).select("row.*")
+
     def refresh(self, table: Table) -> None:
         """Make this session notice files that were added behind its back."""
         self.spark.catalog.refreshTable(self.full_name(table))
@@ -106,6 +121,12 @@ class Lake:
         if dict(self.read(table).dtypes) != {field.name: field.dataType.simpleString() for field in wanted}:
             raise SchemaConflict(f"{table.name} exists with other columns than {wanted.simpleString()}")
 
+    def add_columns(self, table: Table, schema: StructType) -> None:
+        """Enter the columns that the table lacks. They read as null in the files that do not have them."""
+        stored = {name.lower() for name in self.read(table).columns}
+        if added := StructType([field for field in schema if field.name.lower() not in stored]):
+            self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD COLUMNS ({added.toNullable().toDDL()})")
+
     def unregister(self, table: Table) -> None:
         """Take the table off the catalog. Its files stay."""
         if self.has(table):
@@ -115,13 +136,47 @@ class Lake:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Create the table, or replace its rows and schema, and read it back."""
-        _writer(table, rows, "overwrite").saveAsTable(self.full_name(table), path=self.path(table.folder))
+        self.stage(table, rows)
+        self.register(table, rows.schema)
         return self.read(table)
 
     def stage(self, table: Table, rows: DataFrame) -> None:
-        """Take the table off the catalog and replace its files; :meth:`register` shows them."""
-        self.unregister(table)
-        _writer(table, rows, "overwrite").save(self.path(table.folder))
+        """Replace the table's files and take it off the catalog; :meth:`register` shows them.
+
+        An unpartitioned table stays readable until its new files are complete, and as it was if the write fails.
+        So its new rows may be read from the old ones.
+        """
+        if not table.partition_keys and self.folder(table.folder).count("[^_.]*"):
+            self._overwrite_at_commit(table, rows)
+            self.unregister(table)
+        else:
+            self.unregister(table)
+            _writer(table, rows, "overwrite").save(self.path(table.folder))
+
+    def may_be_torn(self, table: Table) -> bool:
+        """Whether some :meth:`stage` ended without either finishing or leaving the old files in place."""
+        return self.folder("staging").count(f"{table.name}-*") > 0
+
+    def _overwrite_at_commit(self, table: Table, rows: DataFrame) -> None:
+        """Spark puts off an overwrite until the job commits only for partitions, so the folder is lent as one."""
+        folder, staging = self.folder(table.folder), ScratchFolder(self.spark, self.path(f"staging/{table.name}"))
+        outer = Table(f"staging_{staging.suffix}", f"staging/{table.name}-{staging.suffix}", table.format, ("_whole",))
+        written, old_names = Observation(), folder.names("[^_.]*")
+        placed = rows.observe(written, F.count("*").alias("rows")).withColumn("_whole", F.lit(0))
+        try:
+            self.register(outer, placed.schema, {"partitionOverwriteMode": "dynamic", **table.write_options})
+            location = literal(self.path(table.folder))
+            self.spark.sql(f"ALTER TABLE {self.full_name(outer)} ADD PARTITION (_whole = 0) LOCATION {location}")
+            placed.write.insertInto(self.full_name(outer), overwrite=True)
+            if not written.get["rows"]:
+                _writer(table, no_rows(self.spark, rows.schema), "overwrite").save(self.path(table.folder))
+        except BaseException:
+            if folder.names("[^_.]*") == old_names:
+                staging.remove()
+            raise
+        finally:
+            self.unregister(outer)
+        staging.remove()
 
     def replace_parts(
         self, folder: str, rows: DataFrame, parts: Mapping[str, tuple[str, StructType | str]]
@@ -154,9 +209,7 @@ class Lake:
         changed = [name.lower() for name, sql_type in rows.dtypes if stored.get(name.lower(), sql_type) != sql_type]
         if changed:
             raise SchemaConflict(f"{table.name} holds other types in {', '.join(changed)}")
-        added = StructType([field for field in rows.schema if field.name.lower() not in stored])
-        if added:
-            self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD COLUMNS ({added.toNullable().toDDL()})")
+        self.add_columns(table, rows.schema)
         rows.to(self.read(table).schema).write.insertInto(self.full_name(table))
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:

@@ -1,102 +1,93 @@
-"""Tables whose rows are revised in place: upserts, and running summaries of a stream.
+"""Tables whose rows are revised: upserts, and running summaries of a stream.
 
-Spark's file tables have no ``MERGE``, and a partition cannot be overwritten safely from itself. So
-the rows are stored in slices, and each slice has two partitions, its slots. A merge reads the live
-slots that its changes reach, writes their idle twins, and then records which slots are live; the
-catalog shows the table as a view of those. A merge that stops halfway thus leaves the previous
-table readable, and storage never grows beyond twice the table.
+Spark's file tables have no ``MERGE``. Each run's changes are therefore reduced and stored as a part of
+their own, and the catalog shows a view that combines the parts. A merge costs what its changes cost.
+
+To keep the parts few, they are counted like the digits of a number: once a level is full, the next merge
+combines it into one part of the level above. A row is thus rewritten once per level, and the number of
+merges alone says which parts are live. A part goes live only when its merge is recorded.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
+from bisect import bisect_left
 from collections.abc import Sequence
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from stridelake.operators.frames import cached
 from stridelake.storage.lake import Lake, Table
 
-# The slot, 0 or 1, of each slice.
-Slots = dict[int, int]
+PARTS_PER_LEVEL = 16
 
 
-class MergedTable(ABC):
+class MergedTable:
     """A table into which numbered runs of changes are merged, each exactly once.
 
-    A subclass names the ``table``, lists the SQL expressions ``shown`` by its view, and says how
-    rows are combined and sliced.
+    A subclass names the ``table`` and the SQL expressions ``shown`` by its view. Its query ``combined``
+    reduces ``{rows}``, changes and results of its own alike, to fewer rows of the same columns.
     """
 
     table: ClassVar[Table]
     shown: ClassVar[Sequence[str]]
+    combined: ClassVar[str]
 
     def __init__(self, lake: Lake):
         self._lake = lake
-        self._slots = Table(f"{self.table.name}_slots", f"{self.table.folder}/slots", "parquet", ("slot", "slice"))
-        self._commits = lake.folder(f"{self.table.folder}/commits")
-
-    @abstractmethod
-    def combine(self, rows: DataFrame) -> DataFrame:
-        """Reduce stored rows and changes, which have the same columns, to the rows to store."""
-
-    def slice_of(self) -> Column | None:
-        """A row's slice, an integer with a bounded number of values; None if every merge rewrites the whole table."""
-        return None
-
-    def slices_reached(self) -> Column:
-        """The array of slices whose rows a change can affect; by default only its own."""
-        return F.array(self.slice_of())
+        self._parts = Table(f"{self.table.name}_parts", f"{self.table.folder}/parts", "parquet", ("level", "part"))
+        self._records = lake.folder(f"{self.table.folder}/merges")
 
     def merge(self, changes: DataFrame, run_no: int) -> None:
         """Merge the changes of a run, unless that run has been merged before."""
-        merges = self._commits.count("*.json")
-        live = self._live_after(merges)
+        merges = self._merges_so_far()
         if not self._lake.has(self.table):
-            self._lake.register(self._slots, self._placed(changes, live).schema)
-            self._show(live, "CREATE")
-        if not self._commits.count(f"*-run-{run_no}.json"):
-            live = self._rewrite(changes, live)
-            self._commits.add_record(f"{merges + 1:010}-run-{run_no}.json", {"live_slots": sorted(live.items())})
-        self._show(live, "ALTER")
-
-    def _live_after(self, merges: int) -> Slots:
-        if not merges:
-            return {}
-        [name] = self._commits.names(f"{merges:010}-*.json")
-        return dict(self._commits.read_record(name)["live_slots"])
-
-    def _rewrite(self, changes: DataFrame, live: Slots) -> Slots:
-        """Write the slices that the changes reach, and return the slots that are to be live."""
-        if not live or self.slice_of() is None:
-            return self._rewrite_slices(changes, live, reached=live)
-        with cached(changes):
-            [slices] = changes.select(F.explode(self.slices_reached())).agg(F.collect_set("col")).first()
-            return self._rewrite_slices(changes, live, reached={key: live[key] for key in slices if key in live})
-
-    def _rewrite_slices(self, changes: DataFrame, live: Slots, reached: Slots) -> Slots:
-        stored = self._lake.read(self._slots).where(_in_slots(reached)).drop("slot", "slice")
-        written = Observation()
-        placed = self._placed(self.combine(stored.unionByName(changes)), live)
-        self._lake.replace_partitions(self._slots, placed.observe(written, F.collect_set("slice").alias("slices")))
-        untouched = {key: slot for key, slot in live.items() if key not in reached}
-        return untouched | {key: 1 if live.get(key) == 0 else 0 for key in written.get["slices"]}
-
-    def _placed(self, rows: DataFrame, live: Slots) -> DataFrame:
-        """The rows with their ``slice`` and its idle ``slot``."""
-        slice_of = self.slice_of()
-        first_slot_taken = F.col("slice").isin([key for key, slot in live.items() if slot == 0])
-        sliced = rows.withColumn("slice", F.lit(0) if slice_of is None else slice_of.cast("int"))
-        return sliced.withColumn("slot", first_slot_taken.cast("int"))
-
-    def _show(self, live: Slots, verb: str) -> None:
-        query = f"SELECT {', '.join(self.shown)} FROM {self._lake.full_name(self._slots)} WHERE {_in_slots(live)}"
-        self._lake.spark.sql(f"{verb} VIEW {self._lake.full_name(self.table)} AS {query}")
-
-
-def _in_slots(slots: Slots) -> str:
-    """A SQL filter on the partition columns that picks the given slot of each slice."""
-    slices = {slot: ", ".join(str(key) for key in slots if slots[key] == slot) for slot in set(slots.values())}
-    return " OR ".join(f"slot = {slot} AND slice IN ({keys})" for slot, keys in slices.items()) or "false"
+            columns = self._combine(changes).schema.toNullable().toDDL()
+            self._lake.register(self._parts, f"{columns}, level int, part int")
+            self._show(merges, "CREATE")
+        if merges:
+            self._remember(self._records.read_record(f"merge-{merges}.json")["run_no"])
+        if not self._records.has(f"run-{run_no}.json"):
+            merges += 1
+            self._write_part(changes, merges)
+            self._records.add_record(f"merge-{merges}.json", {"run_no": run_no})
+        self._show(merges, "ALTER")
+
+    def _merges_so_far(self) -> int:
+        """Found by bisection, so that the growing folder of records is never listed."""
+
+        def is_missing(merge: int) -> bool:
+            return not self._records.has(f"merge-{merge}.json")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
+    def _remember(self, run_no: int) -> None:
+        if not self._records.has(f"run-{run_no}.json"):
+            self._records.add_record(f"run-{run_no}.json", {})
+
+    def _write_part(self, changes: DataFrame, merge: int) -> None:
+        level, parts = min(_live_parts(merge).items())
+        if level:
+            changes = changes.unionByName(self._lake.read(self._parts).where(f"level < {level}").drop("level", "part"))
+        self._lake.put_partition(self._parts, self._combine(changes), level=level, part=parts - 1)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows.sparkSession.sql(self.combined, rows=rows)
+
+    def _show(self, merges: int, verb: str) -> None:
+        live = _live_parts(merges)
+        is_live = " OR ".join(f"level = {level} AND part < {parts}" for level, parts in live.items()) or "false"
+        rows = f"(SELECT * FROM {self._lake.full_name(self._parts)} WHERE {is_live})"
+        if sum(live.values()) > 1:
+            rows = f"({self.combined.format(rows=rows)})"
+        self._lake.spark.sql(
+            f"{verb} VIEW {self._lake.full_name(self.table)} AS SELECT {', '.join(self.shown)} FROM {rows}"
+        )
+
+
+def _live_parts(merges: int) -> dict[int, int]:
+    """The number of parts on each level that has any."""
+    digits = {level: merges // PARTS_PER_LEVEL**level % PARTS_PER_LEVEL for level in range(merges.bit_length())}
+    return {level: parts for level, parts in digits.items() if parts}

@@ -1,8 +1,9 @@
-"""Joins of tables that only ever grow, computed run by run.
+"""Joins of tables that grow, computed run by run.
 
 A join grows by exactly the new rows of one side with all of the other, plus the old rows of that
-side with the new ones of the other. Old rows never meet old rows again. They are scanned, but few
-besides those that a new row matches are shuffled.
+side with the new ones of the other. Old rows never meet old rows again. Readings are stored in the
+order of what they are joined on, so only the ranges that new rows reach are read, and of those few
+besides the matching ones are shuffled.
 """
 
 from __future__ import annotations
@@ -10,57 +11,61 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.feeds import FEEDS, Feed
 from stridelake.operators.frames import union_all
 from stridelake.operators.joins import prefilter
+from stridelake.operators.ranges import Reach
+from stridelake.operators.timeline import SHORT_CHUNK_BITS
 from stridelake.session import side_by_side
 
+SENDER_SLOT = "sender_slot"
+
 
 @dataclass(frozen=True)
 class Growth:
-    """The rows that a table had before a run, and those that the run adds."""
+    """The rows that a table had before a run, those that the run adds, and the column they are joined on.
+
+    ``sorted_by`` is that column if it is a time, ``SENDER_SLOT`` if it is a sender, or None for unsorted rows.
+    """
 
     old: DataFrame
     new: DataFrame
+    key: str
+    sorted_by: str | None = None
 
-    @classmethod
-    def at(cls, rows: DataFrame, run_no: int) -> Growth:
-        """Split a table by its column ``run_no``."""
-        return cls(rows.where(before_run(run_no)).drop("run_no"), rows.where(f"run_no = {run_no}").drop("run_no"))
-
-    @classmethod
-    def of_feed(cls, feed: Feed, tagged: DataFrame, run_no: int, *extra: str) -> Growth:
-        """One feed's rows, and ``extra`` columns, in a table of :func:`tag_feeds`."""
-        return cls.at(tagged.where(F.col("feed") == feed.name).select(*feed.columns, *extra, "run_no"), run_no)
-
-    @property
-    def whole(self) -> DataFrame:
-        return self.old.union(self.new)
+    def old_matching(self, others: Growth) -> DataFrame:
+        """The old rows whose key is among the new rows of ``others``, and a few more."""
+        old = self.old
+        if self.sorted_by == SENDER_SLOT:
+            old = old.where(Reach.of(others.new, sender_slot(others.key)).holds(SENDER_SLOT))
+        elif self.sorted_by:
+            old = old.where(Reach.of(others.new, others.key, SHORT_CHUNK_BITS).holds(self.key) | F.isnull(self.key))
+        return prefilter(old, self.key, others.new, others.key)
 
 
-def before_run(run_no: int) -> str:
-    """A filter for the rows of earlier runs. For the first run it is a constant, which spares their joins."""
-    return f"run_no < {run_no}" if run_no > 1 else "false"
-
-
-def added_by(
-    join: Callable[[DataFrame, DataFrame], DataFrame], left: Growth, left_key: str, right: Growth, right_key: str
-) -> DataFrame:
-    """The rows that the result of an inner join on two keys gains as its inputs grow."""
+def added_by(join: Callable[[DataFrame, DataFrame], DataFrame], left: Growth, right: Growth, run_no: int) -> DataFrame:
+    """The rows that the result of an inner join on the two keys gains in a run."""
+    if run_no == 1:
+        return join(left.new, right.new)
 
     def of_new_left() -> DataFrame:
-        return join(left.new, prefilter(right.old, right_key, left.new, left_key).union(right.new))
+        return join(left.new, union_all([right.old_matching(left), right.new]))
 
     def of_old_left() -> DataFrame:
-        return join(prefilter(left.old, left_key, right.new, right_key), right.new)
+        return join(left.old_matching(right), right.new)
 
-    # Laying out a join can take a pass over its keys.
+    # Laying out a join takes a pass over its keys.
     return union_all(side_by_side(left.new.sparkSession, of_new_left, of_old_left))
 
 
+def sender_slot(sender: str) -> Column:
+    """One of 16,384 numbers for a user or serial."""
+    return F.shiftright(F.xxhash64(sender), 50)
+
+
 def tag_feeds(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """Several feeds as one frame with a column ``feed``, so that one checkpoint covers them all."""
     return union_all(feeds[feed].withColumn("feed", F.lit(feed.name)) for feed in FEEDS if feed in feeds)

@@ -7,34 +7,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.feeds import ACCELEROMETER, CUSTOMER
 from stridelake.operators.zones import trusted_customers, trusted_motion
-from stridelake.plans import tables
+from stridelake.plans.tables import ACCELEROMETER_TRUSTED, CUSTOMER_TRUSTED
+from stridelake.sources.new_keys import keys_as_columns, undeclared_keys
 from stridelake.storage.lake import Lake
-from stridelake.streaming.sinks import by_run, start_runs
-
-CUSTOMER_TRUSTED = by_run(tables.CUSTOMER_TRUSTED)
-ACCELEROMETER_TRUSTED = by_run(tables.ACCELEROMETER_TRUSTED)
+from stridelake.streaming.runs import Run, keep_tables
 
 
 def append_trusted_customers(lake: Lake, customers: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append the consenting rows of a customer stream to ``customer_trusted``."""
-    lake.declare(CUSTOMER_TRUSTED, f"{CUSTOMER.ddl}, run_no int")
+    """Append the consenting rows of a customer stream to ``customer_trusted``, with their ``run_no``."""
 
-    def handle(rows: DataFrame, run_no: int) -> None:
-        lake.put_partition(CUSTOMER_TRUSTED, trusted_customers(rows), run_no=run_no)
+    def stage(run: Run, rows: DataFrame) -> None:
+        run.add(CUSTOMER_TRUSTED, keys_as_columns(trusted_customers(rows), undeclared_keys(rows)), numbered=True)
 
-    return start_runs(lake, "new_customers", customers, handle, [CUSTOMER_TRUSTED], every)
+    declared = {CUSTOMER_TRUSTED: f"{CUSTOMER.ddl}, run_no int"}
+    return keep_tables(lake, "new_customers", customers, declared, stage, every)
 
 
 def append_trusted_motion(lake: Lake, motion: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append a stream of readings to ``accelerometer_trusted``, judged by ``customer_trusted`` as it is at each run."""
-    lake.declare(ACCELEROMETER_TRUSTED, f"{ACCELEROMETER.ddl}, run_no int")
 
-    def handle(rows: DataFrame, run_no: int) -> None:
-        # Filtering on the partition key makes Spark measure the files, so a small table is broadcast.
-        known = lake.read(CUSTOMER_TRUSTED).where("run_no > 0")
-        lake.put_partition(ACCELEROMETER_TRUSTED, trusted_motion(rows, known), run_no=run_no)
+    def stage(run: Run, rows: DataFrame) -> None:
+        run.add(ACCELEROMETER_TRUSTED, trusted_motion(rows, lake.read(CUSTOMER_TRUSTED)), numbered=True)
 
-    return start_runs(lake, "new_motion", motion, handle, [ACCELEROMETER_TRUSTED], every)
+    declared = {ACCELEROMETER_TRUSTED: f"{ACCELEROMETER.ddl}, run_no int"}
+    return keep_tables(lake, "new_motion", motion, declared, stage, every)
 
 
 def update_trusted_zone(lake: Lake, customers: DataFrame, motion: DataFrame) -> None:

@@ -1,50 +1,37 @@
 """Pairing readings whose partners may arrive any number of runs later.
 
-No reading can ever be forgotten, so they wait in a table rather than in a state store. It is
-partitioned by the period of the reading time, and a run reads only the periods it adds readings to.
+No reading can ever be forgotten, so they wait in tables rather than in a state store. These are sorted by
+time, and a run reads only the minutes that it adds readings to.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stridelake.feeds import ACCELEROMETER, STEP_TRAINER, Feed
-from stridelake.functions.clock import period_of
-from stridelake.operators.joins import repeat_rows
-from stridelake.operators.zones import PAIR_COLUMNS, PAIR_DDL, join_on_time
+from stridelake.operators.zones import PAIR_DDL, paired_copies
 from stridelake.plans.tables import MACHINE_LEARNING_CURATED
-from stridelake.storage.lake import Lake, Table
+from stridelake.storage.lake import Table
 from stridelake.streaming.growth import Growth, added_by
-from stridelake.streaming.sinks import by_run
+from stridelake.streaming.runs import Run
 
-# The trusted readings of both feeds, each with the number of ``copies`` that its run added.
-TRUSTED_READINGS = Table("trusted_readings", "state/trusted_readings", "parquet", ("run_no", "feed", "period"))
-PAIRS = by_run(MACHINE_LEARNING_CURATED)
+# The trusted readings, each with the number of ``copies`` that its run added.
+WAITING_STEPS = Table("waiting_steps", "state/waiting_steps", "parquet", sorted_by=STEP_TRAINER.time_column)
+WAITING_MOTION = Table("waiting_motion", "state/waiting_motion", "parquet", sorted_by=ACCELEROMETER.time_column)
 
+PAIRING_TABLES = {
+    WAITING_STEPS: f"{STEP_TRAINER.ddl}, copies bigint",
+    WAITING_MOTION: f"{ACCELEROMETER.ddl}, copies bigint",
+    MACHINE_LEARNING_CURATED: f"{PAIR_DDL}, run_no int",
+}
 
-def declare_pairing(lake: Lake) -> None:
-    """Make sure that the table of waiting readings and the paired table exist."""
-    readings = f"{ACCELEROMETER.ddl}, {STEP_TRAINER.ddl}, copies bigint"
-    lake.declare(TRUSTED_READINGS, f"{readings}, run_no int, feed string, period int")
-    lake.declare(PAIRS, f"{PAIR_DDL}, run_no int")
 
+def add_pairs(run: Run, old_steps: DataFrame, old_motion: DataFrame) -> None:
+    """Add to ``machine_learning_curated`` the pairs that the run's waiting readings complete."""
 
-def with_period(readings: DataFrame, feed: Feed) -> DataFrame:
-    """Add the ``period`` under which a reading of the feed is stored."""
-    return readings.withColumn("period", period_of(feed.time_column))
+    def growth(feed: Feed, table: Table, old: DataFrame) -> Growth:
+        columns = [*feed.columns, "copies"]
+        return Growth(old.select(columns), run.added(table).select(columns), feed.time_column, table.sorted_by)
 
-
-def append_pairs(lake: Lake, run_no: int) -> None:
-    """Append to ``machine_learning_curated`` the pairs that a run's ``TRUSTED_READINGS`` complete."""
-    periods = {int(partition["period"]) for partition in lake.partitions(TRUSTED_READINGS, run_no=run_no)}
-    nearby = lake.read(TRUSTED_READINGS).where(F.col("period").isin(periods))
-    steps = Growth.of_feed(STEP_TRAINER, nearby, run_no, "copies")
-    motion = Growth.of_feed(ACCELEROMETER, nearby, run_no, "copies")
-    pairs = added_by(_weighted_pairs, steps, "sensorreadingtime", motion, "timestamp")
-    lake.put_partition(PAIRS, repeat_rows(pairs), run_no=run_no)
-
-
-def _weighted_pairs(steps: DataFrame, motion: DataFrame) -> DataFrame:
-    pairs = join_on_time(steps.withColumnRenamed("copies", "step_copies"), motion)
-    return pairs.select(*PAIR_COLUMNS, (F.col("step_copies") * F.col("copies")).alias("copies"))
+    steps, motion = growth(STEP_TRAINER, WAITING_STEPS, old_steps), growth(ACCELEROMETER, WAITING_MOTION, old_motion)
+    run.add(MACHINE_LEARNING_CURATED, added_by(paired_copies, steps, motion, run.number), numbered=True)

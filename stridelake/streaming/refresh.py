@@ -2,76 +2,117 @@
 
 More input never takes a row out of a zone table, so a run only has to work out what each table
 gains; see :mod:`stridelake.streaming.growth`. Every line is parsed once. Earlier readings are read
-back from Parquet: all of them to meet new customer rows, and those of nearby times to be paired.
+back from Parquet: by sender to meet new customer rows, and by time to be paired.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER, Feed
+from stridelake.feeds import ACCELEROMETER, CUSTOMER, FEEDS, STEP_TRAINER, Feed
 from stridelake.operators import zones
-from stridelake.operators.joins import prefilter, repeat_rows, unseen_rows
+from stridelake.operators.frames import literal_rows, union_all
+from stridelake.operators.joins import prefilter, repeat_evenly, unseen_rows
 from stridelake.plans import tables
 from stridelake.session import side_by_side
+from stridelake.sources.new_keys import keys_as_columns, undeclared_keys
+from stridelake.storage.kept import KeptTable
 from stridelake.storage.lake import Lake, Table
-from stridelake.streaming.growth import Growth, added_by, before_run, tag_feeds
-from stridelake.streaming.pairing import TRUSTED_READINGS, append_pairs, declare_pairing, with_period
-from stridelake.streaming.sinks import by_run, start_runs
+from stridelake.streaming import withdrawals
+from stridelake.streaming.growth import SENDER_SLOT, Growth, added_by, sender_slot
+from stridelake.streaming.pairing import PAIRING_TABLES, WAITING_MOTION, WAITING_STEPS, add_pairs
+from stridelake.streaming.runs import Bundle, Run, keep_tables
+from stridelake.streaming.zones import STEP_TRAINER_DISTINCT
 
-# Every parsed row, matched or not: a later customer row may unlock or multiply any earlier reading.
-LANDED_ROWS = Table("landed_rows", "state/landed_rows", "parquet", ("run_no", "feed"))
+TARGET_FILE_BYTES = 128 * 2**20
 
-_FEED_OF_TABLE = {
-    tables.CUSTOMER_TRUSTED: CUSTOMER,
-    tables.ACCELEROMETER_TRUSTED: ACCELEROMETER,
-    tables.CUSTOMER_CURATED: CUSTOMER,
-    tables.STEP_TRAINER_TRUSTED: STEP_TRAINER,
+# Every parsed row, matched or not: a later customer row may unlock or multiply any earlier reading.
+LANDED = {
+    feed: Table(f"landed_{feed.name}", f"state/landed_{feed.name}", "parquet", sorted_by=SENDER_SLOT) for feed in FEEDS
 }
 
+_SENDERS = {CUSTOMER: "email", ACCELEROMETER: "user", STEP_TRAINER: "serialnumber"}
+
+_TABLES = {
+    tables.CUSTOMER_TRUSTED: CUSTOMER.ddl,
+    tables.ACCELEROMETER_TRUSTED: ACCELEROMETER.ddl,
+    tables.CUSTOMER_CURATED: CUSTOMER.ddl,
+    tables.STEP_TRAINER_TRUSTED: STEP_TRAINER.ddl,
+    **PAIRING_TABLES,
+    **{table: f"{feed.ddl}, {SENDER_SLOT} bigint" for feed, table in LANDED.items()},
+    withdrawals.WITHDRAWALS: withdrawals.WITHDRAWALS_DDL,
+}
 
-def refresh_zones(lake: Lake, feeds: Mapping[Feed, DataFrame], every: str | None = None) -> StreamingQuery:
-    """Append to the five zone tables what new rows of the three feed streams add to them."""
-    tagged = tag_feeds(feeds)
-    lake.declare(LANDED_ROWS, f"{tagged.schema.toNullable().toDDL()}, run_no int")
-    for table, feed in _FEED_OF_TABLE.items():
-        lake.declare(by_run(table), f"{feed.ddl}, run_no int")
-    declare_pairing(lake)
-    return start_runs(lake, "zone_refresh", tagged, partial(_refresh, lake), tables.ZONE_TABLES, every)
+_COMPACTION_DDL = "table_name string, files_before bigint, files_after bigint, bytes_after bigint"
 
 
-def _refresh(lake: Lake, rows: DataFrame, run_no: int) -> None:
-    def append(table: Table, added: DataFrame) -> None:
-        lake.put_partition(by_run(table), added, run_no=run_no)
+def refresh_zones(
+    lake: Lake, feeds: Mapping[Feed, DataFrame], every: str | None = None, without_withdrawn: bool = False
+) -> StreamingQuery:
+    """Append to the five zone tables what new rows of the three feed streams add to them.
 
-    def admit(feed: Feed, weighted: DataFrame) -> DataFrame:
-        """Store the trusted readings that this run adds, and read them back."""
-        lake.put_partition(TRUSTED_READINGS, with_period(weighted, feed), run_no=run_no, feed=feed.name)
-        return Growth.of_feed(feed, lake.read(TRUSTED_READINGS), run_no, "copies").new
+    Undeclared keys that the customer and step streams carry become columns of their trusted tables.
+    ``without_withdrawn`` removes customers as they withdraw, and restores those who consent again. A
+    lake that has recorded a withdrawal goes on doing so.
+    """
+    landing = Bundle({LANDED[feed]: feeds[feed].withColumn(SENDER_SLOT, sender_slot(_SENDERS[feed])) for feed in FEEDS})
+    purges = without_withdrawn or bool(lake.folder(withdrawals.WITHDRAWALS.folder).data_sizes())
+    stage = partial(_refresh, landing, purges)
+    return keep_tables(lake, "zone_refresh", landing.stream(), _TABLES, stage, every, after_commit=withdrawals.purge)
 
-    lake.put_partition(LANDED_ROWS, rows, run_no=run_no)
-    landed = lake.read(LANDED_ROWS)
-    trusted = Growth.of_feed(CUSTOMER, zones.trusted_customers(landed), run_no)
-    motion, steps = Growth.of_feed(ACCELEROMETER, landed, run_no), Growth.of_feed(STEP_TRAINER, landed, run_no)
 
-    new_motion = admit(ACCELEROMETER, added_by(zones.weighted_motion, motion, "user", trusted, "email"))
+def compact_lake(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Between runs, merge the small files of all incrementally kept tables, and report on each ``table_name``."""
+    if target_bytes < 1:
+        raise ValueError("target_bytes must be positive")
+    kept = [table for table in (*_TABLES, STEP_TRAINER_DISTINCT) if KeptTable(lake, table).attach()]
+    done = side_by_side(lake.spark, *(partial(KeptTable(lake, table).compact, target_bytes) for table in kept))
+    report = [{"table_name": table.name, **asdict(compaction)} for table, compaction in zip(kept, done)]
+    return literal_rows(lake.spark, report, _COMPACTION_DDL)
 
-    # Whether the customer row or the reading came last, its user is among the readings just added.
-    active = zones.curated_customers(prefilter(trusted.whole, "email", new_motion, "user"), new_motion)
-    known = prefilter(lake.read(tables.CUSTOMER_CURATED).where(before_run(run_no)), "email", new_motion, "user")
-    append(tables.CUSTOMER_CURATED, unseen_rows(active, known))
-    curated = Growth.at(lake.read(tables.CUSTOMER_CURATED), run_no)
 
-    new_steps = admit(STEP_TRAINER, added_by(zones.weighted_steps, steps, "serialnumber", curated, "serialnumber"))
+def _refresh(landing: Bundle, purges: bool, run: Run, rows: DataFrame) -> None:
+    run.add_bundle(landing, rows)
+    customers, motion, steps = (
+        Growth(run.earlier(table), run.added(table), _SENDERS[feed], SENDER_SLOT) for feed, table in LANDED.items()
+    )
+    if purges:
+        withdrawals.record_changes(run, union_all([customers.old, customers.new]))
 
+    trusted = _add_trusted(run, customers)
+    new_motion = run.add(WAITING_MOTION, added_by(zones.weighted_motion, motion, trusted, run.number).drop(SENDER_SLOT))
+    owners = _add_curated(run, trusted.old.union(trusted.new), new_motion)
+    new_steps = run.add(WAITING_STEPS, added_by(zones.weighted_steps, steps, owners, run.number).drop(SENDER_SLOT))
     side_by_side(
-        lake.spark,
-        partial(append_pairs, lake, run_no),
-        partial(append, tables.CUSTOMER_TRUSTED, trusted.new),
-        partial(append, tables.ACCELEROMETER_TRUSTED, repeat_rows(new_motion)),
-        partial(append, tables.STEP_TRAINER_TRUSTED, repeat_rows(new_steps)),
+        run.lake.spark,
+        lambda: add_pairs(run, withdrawals.remaining(run, WAITING_STEPS), withdrawals.remaining(run, WAITING_MOTION)),
+        lambda: run.add(tables.ACCELEROMETER_TRUSTED, repeat_evenly(new_motion, new_motion)),
+        lambda: _add_with_keys(run, tables.STEP_TRAINER_TRUSTED, repeat_evenly(new_steps, new_steps), steps.new),
     )
+
+
+def _add_trusted(run: Run, customers: Growth) -> Growth:
+    consenting = zones.trusted_customers(withdrawals.admitted(run, customers.old, customers.new)).drop(SENDER_SLOT)
+    new = _add_with_keys(run, tables.CUSTOMER_TRUSTED, consenting, customers.new)
+    old = withdrawals.remaining(run, tables.CUSTOMER_TRUSTED)
+    return Growth(old.select(CUSTOMER.columns), new.select(CUSTOMER.columns), "email")
+
+
+def _add_curated(run: Run, trusted: DataFrame, new_motion: DataFrame) -> Growth:
+    """Whether a customer row or its first reading came last, its user is among the readings just added."""
+    old = withdrawals.remaining(run, tables.CUSTOMER_CURATED)
+    active = zones.curated_customers(prefilter(trusted, "email", new_motion, "user"), new_motion)
+    new = run.add(tables.CUSTOMER_CURATED, unseen_rows(active, prefilter(old, "email", new_motion, "user")))
+    settled, unsettled = withdrawals.split_owners(run, old)
+    return Growth(settled, new.union(unsettled), "serialnumber")
+
+
+def _add_with_keys(run: Run, table: Table, rows: DataFrame, landed: DataFrame) -> DataFrame:
+    """Add rows with a column for every undeclared key that the table has, or that any newly ``landed`` row brings."""
+    known = set(run.earlier(table).columns) - set(rows.columns)
+    return run.add(table, keys_as_columns(rows, sorted({*known, *undeclared_keys(landed)})))

@@ -6,14 +6,13 @@ scheduled job does; an interval such as ``"1 minute"`` keeps the stream running.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import replace
+from collections.abc import Callable, Sequence
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from stridelake.storage.lake import Lake, SchemaConflict, Table
+from stridelake.storage.lake import Lake, Table
 
 # State that no watermark may expire has to live on disk rather than on the executors' heaps.
 DISK_STATE = {
@@ -31,11 +30,6 @@ class CheckpointConflict(ValueError):
     """A stream's checkpoint does not describe the table it is to write, so rows would be lost or doubled."""
 
 
-def by_run(table: Table) -> Table:
-    """A table laid out for appending, with one partition per ``run_no``."""
-    return replace(table, partition_keys=("run_no",))
-
-
 def start_runs(
     lake: Lake,
     name: str,
@@ -49,46 +43,27 @@ def start_runs(
     The checkpoint records the files of a run before they are handled. After a stop, an unfinished
     run is handled again with the same rows and number, so ``handle`` must write by run number.
     """
-    writer = _writer(lake, name, stream, outputs, every)
+    _claim(lake, name, outputs)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.trigger(**trigger).option("checkpointLocation", lake.path(f"checkpoints/{name}"))
     return writer.foreachBatch(lambda rows, batch_id: handle(rows, batch_id + 1)).start()
 
 
-def start_appending(lake: Lake, table: Table, stream: DataFrame, every: str | None) -> StreamingQuery:
-    """Append a stream to a table through Spark's file sink, whose log shows each row exactly once."""
-    folder = lake.folder(table.folder)
-    if folder.count("part-*") and not folder.count("_spark_metadata"):
-        raise SchemaConflict(f"{table.name} was written by a batch job, whose files the log would hide")
-    lake.declare(table, stream.schema)
-    lake.refresh(table)
-    writer = _writer(lake, table.name, stream, [table], every).format(table.format).options(**table.write_options)
-    return writer.start(lake.path(table.folder))
-
+def with_state_on_disk(stream: DataFrame, partitions: int) -> DataFrame:
+    """The stream in a session of its own that splits its state into ``partitions``, which its checkpoint then fixes.
 
-@contextmanager
-def state_on_disk(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """A stream started in this block splits its state into ``partitions``; its checkpoint then fixes that number.
-
-    The state lies in RocksDB unless the session names another store. The session is left as it was.
+    The state lies in RocksDB unless the caller's session names another store. That session is not changed.
     """
-    settings = {key: spark.conf.get(key, value) for key, value in DISK_STATE.items()}
-    settings["spark.sql.shuffle.partitions"] = str(partitions)
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    spark, name = stream.sparkSession, f"stream_{uuid4().hex}"
+    own = spark.newSession()
+    for key, value in {**DISK_STATE, **spark.conf.getAll, "spark.sql.shuffle.partitions": str(partitions)}.items():
+        if key in DISK_STATE or own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    stream.createGlobalTempView(name)
     try:
-        yield
+        return own.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-def _writer(lake: Lake, name: str, stream: DataFrame, outputs: Sequence[Table], every: str | None) -> DataStreamWriter:
-    _claim(lake, name, outputs)
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.trigger(**trigger).option("checkpointLocation", lake.path(f"checkpoints/{name}"))
+        spark.catalog.dropGlobalTempView(name)
 
 
 def _claim(lake: Lake, name: str, outputs: Sequence[Table]) -> None:

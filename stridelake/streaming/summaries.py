@@ -2,21 +2,20 @@
 
 Spark's windowed and session aggregates either drop what a watermark has passed or rewrite their
 whole result with every batch. Here each batch is summarized on its own, and the summary is merged
-into the stored rows of the periods it reaches.
+into a table; see :mod:`stridelake.storage.merged`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.feeds import Feed
-from stridelake.functions.clock import DAY_MS, NO_PERIOD, PERIOD_MS, day_of, floor_div, period_of
+from stridelake.functions.clock import DAY_MS, day_of, floor_div
 from stridelake.functions.readings import SESSION_GAP_MS, has_finite_axes, has_valid_distance, magnitude
-from stridelake.operators.timeline import merge_spans
 from stridelake.operators.zones import of_trusted_users
 from stridelake.sources.parsing import BROKEN, MISFIT, judge_lines
 from stridelake.storage.lake import Lake, Table
@@ -29,6 +28,8 @@ SLIDES_PER_WINDOW = 2
 
 LINE_COUNTS = ("total_lines", "blank_lines", "broken_lines", "parsed_rows", "misfit_rows", "late_rows", "future_rows")
 
+_IN_ORDER = "PARTITION BY serialnumber ORDER BY session_start, session_end"
+
 
 class MotionWindows(MergedTable):
     """The strength of each trusted user's motion over sliding ten-second windows."""
@@ -42,17 +43,10 @@ class MotionWindows(MergedTable):
         "min_magnitude",
         "max_magnitude",
     )
-
-    def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("user", "window_start").agg(
-            F.sum("readings").alias("readings"),
-            F.sum("total_magnitude").alias("total_magnitude"),
-            F.min("min_magnitude").alias("min_magnitude"),
-            F.max("max_magnitude").alias("max_magnitude"),
-        )
-
-    def slice_of(self) -> Column:
-        return period_of("window_start")
+    combined = """
+        SELECT `user`, window_start, sum(readings) AS readings, sum(total_magnitude) AS total_magnitude,
+               min(min_magnitude) AS min_magnitude, max(max_magnitude) AS max_magnitude
+        FROM {rows} GROUP BY `user`, window_start"""
 
 
 def stream_motion_intensity(
@@ -83,31 +77,24 @@ def stream_motion_intensity(
 class TrainerSessions(MergedTable):
     """Each trainer's readings, split at silences of more than a minute.
 
-    A session that readings of another period could extend is stored in a slice apart, which takes
-    part in every merge.
+    Its windows hold a row per minute of a trainer at most, however many readings there are.
     """
 
     table = Table("trainer_sessions", "step_trainer/sessions")
     shown = ("serialnumber", "session_start", "session_end", "readings", "min_distance", "max_distance")
-
-    def combine(self, rows: DataFrame) -> DataFrame:
-        measures = [
-            F.sum("readings").alias("readings"),
-            F.min("min_distance").alias("min_distance"),
-            F.max("max_distance").alias("max_distance"),
-        ]
-        return merge_spans(rows, "serialnumber", "session_start", "session_end", SESSION_GAP_MS, measures)
-
-    def slice_of(self) -> Column:
-        well_within_period = (
-            (floor_div("session_start", PERIOD_MS) == floor_div("session_end", PERIOD_MS))
-            & (F.pmod("session_start", PERIOD_MS) >= SESSION_GAP_MS)
-            & (F.pmod("session_end", PERIOD_MS) < PERIOD_MS - SESSION_GAP_MS)
+    combined = f"""
+        SELECT serialnumber, min(session_start) AS session_start, max(session_end) AS session_end,
+               sum(readings) AS readings, min(min_distance) AS min_distance, max(max_distance) AS max_distance
+        FROM (
+            SELECT *, count_if(CAST(session_start AS decimal(20)) - reached > {SESSION_GAP_MS})
+                      OVER ({_IN_ORDER}) AS session_no
+            FROM (
+                SELECT *, max(session_end)
+                          OVER ({_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
+                FROM {{rows}}
+            )
         )
-        return F.when(well_within_period, period_of("session_start")).otherwise(NO_PERIOD)
-
-    def slices_reached(self) -> Column:
-        return F.array(period_of("session_start"), F.lit(NO_PERIOD))
+        GROUP BY serialnumber, session_no"""
 
 
 def stream_sessions(lake: Lake, steps: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -133,9 +120,9 @@ class FeedHealth(MergedTable):
 
     table = Table("feed_health", "quality/feed_health")
     shown = ("feed", "landed_day", *LINE_COUNTS)
-
-    def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("feed", "landed_day").agg(*(F.sum(name).alias(name) for name in LINE_COUNTS))
+    combined = f"""
+        SELECT feed, landed_day, {", ".join(f"sum({name}) AS {name}" for name in LINE_COUNTS)}
+        FROM {{rows}} GROUP BY feed, landed_day"""
 
 
 def stream_health(lake: Lake, lines: Mapping[Feed, DataFrame], every: str | None = None) -> StreamingQuery:

@@ -2,8 +2,8 @@
 
 Sessions arrive days late and none may be dropped, so there are no watermarks. State that grows
 with the number of customers is left to Spark's state store. State that grows with the readings is
-kept in tables instead, partitioned by the period of the reading time: a batch reads only the
-periods it has readings in, and its joins and aggregates cope with hot keys as those of any batch do.
+kept in tables instead, sorted by the reading time: a batch reads only the minutes it has readings
+in, and its joins and aggregates cope with hot keys as those of any batch do.
 """
 
 from __future__ import annotations
@@ -12,27 +12,28 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.operators import zones
-from stridelake.operators.frames import cached
-from stridelake.operators.joins import prefilter, salted_join, unseen_rows
+from stridelake.operators.joins import salted_join, unseen_rows
 from stridelake.plans import tables
 from stridelake.storage.lake import Lake, Table
-from stridelake.streaming.growth import before_run, tag_feeds
-from stridelake.streaming.pairing import TRUSTED_READINGS, append_pairs, declare_pairing, with_period
-from stridelake.streaming.sinks import start_appending, start_runs, state_on_disk
+from stridelake.streaming.growth import Growth
+from stridelake.streaming.pairing import PAIRING_TABLES, WAITING_MOTION, WAITING_STEPS, add_pairs
+from stridelake.streaming.runs import Bundle, Run, keep_tables
+from stridelake.streaming.sinks import with_state_on_disk
 
-STEP_TRAINER_DISTINCT = Table("step_trainer_distinct", "step_trainer/distinct", "parquet", ("run_no", "period"))
+STEP_TRAINER_DISTINCT = Table(
+    "step_trainer_distinct", "step_trainer/distinct", "parquet", sorted_by=STEP_TRAINER.time_column
+)
 
 
 def stream_trusted_motion(
     lake: Lake, motion: DataFrame, trusted: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append a stream of readings to ``accelerometer_trusted``, given the stored trusted customers."""
-    return start_appending(lake, tables.ACCELEROMETER_TRUSTED, zones.trusted_motion(motion, trusted), every)
+    return _append(lake, tables.ACCELEROMETER_TRUSTED, zones.trusted_motion(motion, trusted), every)
 
 
 def stream_curated_customers(
@@ -45,8 +46,9 @@ def stream_curated_customers(
     """
     trusted = _each_once(zones.trusted_customers(customers).select(CUSTOMER.columns))
     senders = _each_once(motion.select(motion["user"].alias("email")))
-    with state_on_disk(lake.spark, state_partitions or lake.spark.sparkContext.defaultParallelism):
-        return start_appending(lake, tables.CUSTOMER_CURATED, salted_join(trusted, senders, "email"), every)
+    partitions = state_partitions or lake.spark.sparkContext.defaultParallelism
+    curated = with_state_on_disk(salted_join(trusted, senders, "email"), partitions)
+    return _append(lake, tables.CUSTOMER_CURATED, curated, every)
 
 
 def stream_paired_readings(
@@ -56,35 +58,34 @@ def stream_paired_readings(
 
     A pair is appended by the run that brings the later of its two readings.
     """
-    declare_pairing(lake)
-    admitted = {
-        ACCELEROMETER: with_period(zones.weighted_motion(motion, trusted), ACCELEROMETER),
-        STEP_TRAINER: with_period(zones.weighted_steps(steps, curated), STEP_TRAINER),
-    }
+    admitted = Bundle(
+        {
+            WAITING_MOTION: zones.weighted_motion(motion.select(ACCELEROMETER.columns), trusted),
+            WAITING_STEPS: zones.weighted_steps(steps.select(STEP_TRAINER.columns), curated),
+        }
+    )
 
-    def handle(rows: DataFrame, run_no: int) -> None:
-        lake.put_partition(TRUSTED_READINGS, rows, run_no=run_no)
-        append_pairs(lake, run_no)
+    def stage(run: Run, rows: DataFrame) -> None:
+        run.add_bundle(admitted, rows)
+        add_pairs(run, run.earlier(WAITING_STEPS), run.earlier(WAITING_MOTION))
 
-    return start_runs(lake, "paired_readings", tag_feeds(admitted), handle, [tables.MACHINE_LEARNING_CURATED], every)
+    return keep_tables(lake, "paired_readings", admitted.stream(), PAIRING_TABLES, stage, every)
 
 
 def stream_distinct_steps(lake: Lake, steps: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each step reading to ``step_trainer_distinct`` once, however much later it is delivered again."""
-    lake.declare(STEP_TRAINER_DISTINCT, f"{STEP_TRAINER.ddl}, run_no int, period int")
-
-    def handle(rows: DataFrame, run_no: int) -> None:
-        if run_no == 1:
-            lake.put_partition(STEP_TRAINER_DISTINCT, rows.distinct(), run_no=run_no)
-            return
-        with cached(rows):
-            [periods] = rows.agg(F.collect_set("period")).first()
-            nearby = lake.read(STEP_TRAINER_DISTINCT).where(before_run(run_no)).where(F.col("period").isin(periods))
-            seen = prefilter(nearby, "sensorreadingtime", rows, "sensorreadingtime")
-            lake.put_partition(STEP_TRAINER_DISTINCT, unseen_rows(rows, seen), run_no=run_no)
-
-    dated = with_period(steps.select(STEP_TRAINER.columns), STEP_TRAINER)
-    return start_runs(lake, "distinct_steps", dated, handle, [STEP_TRAINER_DISTINCT], every)
+    table = STEP_TRAINER_DISTINCT
+
+    def stage(run: Run, rows: DataFrame) -> None:
+        readings = Growth(run.earlier(table), rows, table.sorted_by, table.sorted_by)
+        run.add(table, unseen_rows(rows, readings.old_matching(readings)) if run.number > 1 else rows.distinct())
+
+    declared = steps.select(STEP_TRAINER.columns)
+    return keep_tables(lake, "distinct_steps", declared, {table: STEP_TRAINER.ddl}, stage, every)
+
+
+def _append(lake: Lake, table: Table, stream: DataFrame, every: str | None) -> StreamingQuery:
+    return keep_tables(lake, table.name, stream, {table: stream.schema}, lambda run, rows: run.add(table, rows), every)
 
 
 def _each_once(stream: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, FEEDS, STEP_TRAINER, Feed
-from stridelake.functions.clock import DAY_MS, PERIOD_MS
+from stridelake.functions.clock import DAY_MS
 from stridelake.operators.timeline import CHUNK_BITS
 from stridelake.sources.archive import ARCHIVE_DDL
 from tests.support import arrow_table, customer
@@ -24,8 +24,8 @@ NAMES = ["Ann", "", None, ' "q" \\ \t\n\r  ', "名", "n" * 5000]
 AXIS_VALUES = [0.0, -0.0, 0.1, -0.25, 1.0, 7.999, 8.0, -8.0, 1e30, NAN, INF, -INF, None]
 DISTANCES = [None, -1, 0, 100, 149, 150, 275, 275, 8189, 8190, 2**31 - 1]
 
-# Times gather where days, periods and chunks meet, and at both ends of the range.
-ANCHORS = [0, -DAY_MS, 2830 * PERIOD_MS, 407_000 << CHUNK_BITS, 1_711_324_800_000]
+# Times gather where days and chunks meet, and at both ends of the range.
+ANCHORS = [0, -DAY_MS, 19_810 * DAY_MS, 407_000 << CHUNK_BITS, 1_711_324_800_000]
 SHIFTS = [-60_001, -60_000, -1001, -1000, -501, -500, -250, -1, 0]
 SHIFTS += [0, 1, 250, 499, 500, 1000, 4999, 5000, 60_000, 120_001]
 EXTREMES = [None, LONGEST, LONGEST - 300, -LONGEST - 1, -LONGEST + 200]
@@ -64,7 +64,7 @@ ODD_LINES = [
     '}\t"a@x.test"\t1\t2\t3\t4',
 ]
 
-FOLDERS = ["", "east/", "west/deep/", "a b+c%20=é*/", "/"]
+FOLDERS = ["", "east/", "west/deep/", "a b+c%20=é*/", "/", "long/" * 60]
 ARRIVALS = [
     datetime(2024, 3, day, tzinfo=timezone.utc) + timedelta(microseconds=shift)
     for day in (4, 18, 26)
@@ -102,7 +102,7 @@ def landing_rows(seed: int) -> dict[Feed, list[tuple]]:
     steps += [(anchor + 70_000 * n, "frozen", 8190 + n // 9) for anchor in ANCHORS for n in range(-12, 12)]
     steps += [((n - 5) << CHUNK_BITS, "asleep", 3) for n in range(10)]
 
-    # Two trainers whose clocks run 130 ms ahead, of which one has too few readings to prove it.
+    # Two trainers whose clocks run 130 ms ahead, of which one has only a few readings to show it.
     for serial, times in (("ahead", range(9000, 12_000, 200)), ("briefly ahead", range(9000, 10_000, 200))):
         customers.append(customer(f"{serial}@x.test", serial))
         motion += [(f"{serial}@x.test", at, 0.0, 0.0, at / 10_000) for at in times]

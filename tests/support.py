@@ -73,6 +73,21 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def rows_put_out(rows: DataFrame, node_name: str) -> int:
+    """Compute a frame, and count the rows that the nodes of that name in its plan have put out."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if node_name in node.nodeName() else 0
+        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def duck(data_dir: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of a data folder as views."""
     connection = duckdb.connect()

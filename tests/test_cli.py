@@ -69,8 +69,17 @@ def test_loading_takes_only_the_feeds_that_are_given(spark, on_lake, feeds):
     assert loaded == {"step_trainer_loaded", "step_trainer_rejected", "dq_load_results"}
 
 
-def test_a_refresh_gives_what_a_build_gives(on_lake, feeds):
-    assert sizes(on_lake("refresh", *feeds)) == BUILT
+def test_a_refresh_gives_what_a_build_gives_and_later_commands_find_its_tables(spark, on_lake, feeds, tmp_path):
+    assert sizes(on_lake("refresh", *feeds, "--new-keys")) == sizes(on_lake("compact")) == BUILT
+    on_lake("sql", "SELECT count(*) AS pairs FROM machine_learning_curated", "--output", str(tmp_path / "result"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(BUILT[-1],)]
+
+
+def test_a_replayed_repair_outlasts_the_next_build(on_lake, feeds, tmp_path):
+    land(tmp_path, STEP_TRAINER, [("2", "shared", 100)])
+    assert sizes(on_lake("build", *feeds))[-1] == BUILT[-1]
+    on_lake("quarantine", *feeds)
+    assert sizes(on_lake("replay", *feeds))[-1] == sizes(on_lake("build", *feeds))[-1] == BUILT[-1] + 2
 
 
 def test_a_backlog_is_appended_in_batches(on_lake, feeds, tmp_path):
@@ -85,12 +94,13 @@ def test_every_streamed_table_can_be_fed(spark, on_lake, feeds, table, rows):
     assert spark.table(f"{lake.database}.{table}").count() == rows
 
 
-def test_saved_models_score_the_trusted_readings(spark, on_lake, feeds, tmp_path):
+@pytest.mark.parametrize("kept_by", ["build", "refresh"])
+def test_saved_models_score_the_trusted_readings(spark, on_lake, feeds, tmp_path, kept_by):
     land(tmp_path, ACCELEROMETER, [("cem", time, 0.0, 0.0, 1.0 + time % 2) for time in range(10, 30)])
     land(tmp_path, STEP_TRAINER, [(time, "idle", 275 - 200 * (time % 2)) for time in range(10, 30)])
     with pytest.raises(SystemExit, match="build first"):
         on_lake("train", "--held-out-from", "20")
-    on_lake("build", *feeds)
+    on_lake(kept_by, *feeds)
     on_lake("train", "--held-out-from", "20")
     on_lake("score", "--output", str(tmp_path / "scores"))
     scores = spark.read.parquet(str(tmp_path / "scores")).where("user = 'cem'")

@@ -4,8 +4,19 @@ from __future__ import annotations
 
 import pytest
 
-from stridelake.operators.joins import lookup, lookup_large, pair_on, prefilter, repeat_rows, salted_join, unseen_rows
+from stridelake.feeds import ACCELEROMETER, STEP_TRAINER
+from stridelake.operators.joins import (
+    lookup,
+    lookup_large,
+    lookup_sparse,
+    pair_on,
+    prefilter,
+    repeat_rows,
+    salted_join,
+    unseen_rows,
+)
 from stridelake.operators.views import run_sql
+from stridelake.operators.zones import paired_copies, trusted_steps
 from tests.support import assert_same_rows, frame, largest_task_share, rows_of
 
 ROWS = [(key, number) for number, key in enumerate(["hot"] * 40 + ["a", "A", "b", "", None])] + [("hot", 0)] * 5
@@ -75,6 +86,26 @@ def test_the_pairs_of_one_busy_key_are_made_by_many_tasks(shuffling_spark):
     assert largest_task_share(pair_on(left, right, ["key"], stripe_rows=30)) < 0.4
 
 
+@pytest.mark.parametrize(("rows", "keys"), [(3000, 1), (100_000, 200)], ids=["identical rows", "many fairly busy keys"])
+def test_no_task_makes_half_of_the_pairs_of_rows_that_come_in_one_partition(spark, rows, keys):
+    left, right = (spark.range(rows, numPartitions=1).selectExpr(f"id % {keys} AS key", f"0 AS {n}") for n in "ab")
+    assert largest_task_share(pair_on(left, right, ["key"])) <= 0.5
+
+
+def test_no_task_makes_half_of_the_copies_of_a_trainer_with_many_owners(spark):
+    steps = frame(spark, STEP_TRAINER, [(1, "club", 100)] * 1000).coalesce(1)
+    owners = spark.range(5000).selectExpr("'club' AS serialnumber")
+    assert largest_task_share(trusted_steps(steps, owners)) < 0.5
+    step = steps.limit(1).selectExpr("*", "3000L AS copies")
+    reading = frame(spark, ACCELEROMETER, [("ann", 1, 0.0, 0.0, 1.0)]).selectExpr("*", "3000L AS copies")
+    assert largest_task_share(paired_copies(step, reading)) <= 0.5 and paired_copies(step, reading).count() == 9_000_000
+
+
+def test_a_sparse_lookup_equals_the_plain_left_join(cramped_spark):
+    rows, keys = frame(cramped_spark, "key string, n int", ROWS), frame(cramped_spark, "key string, v int", KEYS)
+    assert_same_rows(lookup_sparse(rows, keys, "key"), rows.join(keys, "key", "left"))
+
+
 def test_a_prefilter_keeps_every_match_and_little_else_however_many_keys_there_are(cramped_spark):
     rows = cramped_spark.range(20_000).selectExpr("nullif(id, 0) AS key")
     few = rows_of(prefilter(rows, "key", rows.where("key IS NULL OR key % 1000 = 0").toDF("other"), "other"))

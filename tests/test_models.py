@@ -14,7 +14,7 @@ from stridelake.models import anomalies, calibration, distance, postures, steps
 from stridelake.models.examples import Examples
 from stridelake.models.metrics import MODEL_METRICS
 from stridelake.models.sessions import session_traits
-from stridelake.queries import learning
+from stridelake.queries import learning, upkeep
 from stridelake.queries.definitions import definition
 from tests.awkward import write_awkward_folder, write_data_folder
 from tests.support import assert_same_rows, customer, duck, frame, reopened, rows_of
@@ -68,6 +68,21 @@ def test_the_distance_model_beats_a_straight_line_on_the_held_out_week(spark, fo
     assert rmse(predicted.predicted_distance - predicted.distancefromobject) < baseline
 
 
+def test_each_runs_new_examples_are_predicted_by_a_model_of_the_runs_before(spark, folder):
+    pairs = duck(folder).sql(definition("incremental_lake_refresh"))
+    usable = pairs.filter("isfinite(x) AND isfinite(y) AND isfinite(z) AND distancefromobject BETWEEN 0 AND 8189")
+    examples = usable.query("usable", "SELECT * EXCLUDE (run_no), min(run_no) AS run_no FROM usable GROUP BY ALL").df()
+    predicted = upkeep.incremental_model_backtest(spark, str(folder)).toArrow().to_pandas()
+    later = examples[examples.run_no > 1]
+    assert_same_rows(predicted.iloc[:, :-2].itertuples(index=False), later.itertuples(index=False))
+    for run_no, tested in predicted.groupby("run_no"):
+        earlier = examples[examples.run_no < run_no]
+        line = np.polyfit(np.minimum(magnitude(earlier), 2), earlier.distancefromobject, 1)
+        baseline = rmse(np.polyval(line, np.minimum(magnitude(tested), 2)) - tested.distancefromobject)
+        assert set(tested.trained_on) == {len(earlier)}
+        assert rmse(tested.predicted_distance - tested.distancefromobject) <= 1.05 * baseline
+
+
 def test_the_saved_distance_model_ignores_held_out_distances_and_its_error_is_reported(spark, lake):
     examples = walk(spark, lambda time, force: round(400 - 200 * force) + (1000 if time >= 100 else 0))
     predicted = distance.train_and_test(lake, examples, held_out_from=100)
@@ -187,11 +202,12 @@ def test_k_means_is_near_the_best_of_all_partitions(spark, positions):
 def test_odd_sessions_are_flagged_by_the_users_own_norm(spark, lake):
     motion, trainer, chance = [], [], np.random.default_rng(4)
 
-    def session(user, number, vigour, length=40, alter=lambda tick, force: force, trainer_works=True):
+    def session(user, number, vigour, length=40, alter=lambda tick, force: force, trainer_works=True, stuck_at=275):
         for tick in range(length):
             time, swing = number * 3_600_000 + tick * 200, math.sin(tick)
             motion.append((user, time, 0.0, 0.0, alter(tick, 1 + vigour * swing + chance.normal(0, 0.01))))
-            trainer.append((time, f"trainer of {user}", round(200 - 90 * swing) if trainer_works else 275))
+            distance = round(200 - 90 * swing) if trainer_works else stuck_at
+            trainer.append((time + 70 * (user == "walker-3"), f"trainer of {user}", distance))
 
     users = {"athlete": 0.8, "refuser": 0.2, **{f"walker-{number}": 0.2 for number in range(5)}}
     for (user, vigour), number in product(users.items(), range(12)):
@@ -200,13 +216,18 @@ def test_odd_sessions_are_flagged_by_the_users_own_norm(spark, lake):
     session("walker-1", 20, 0.2, alter=lambda tick, force: 1.0)
     session("walker-2", 20, 0.8)
     session("walker-3", 20, 0.2, trainer_works=False)
-    session("walker-4", 20, 0.8, length=3)
+    session("walker-0", 21, 0.2, length=9, alter=lambda tick, force: 7.9 if tick == 4 else force)
+    session("walker-1", 21, 0.0, alter=lambda tick, force: force + 6.5, trainer_works=False)
+    session("walker-2", 21, 0.2, alter=lambda tick, force: None)
+    session("walker-3", 21, 0.2, trainer_works=False, stuck_at=8190)
+    session("walker-4", 20, 0.2, length=3)
     session("walker-4", 21, 0.0, trainer_works=False)
     session("walker-4", 22, 0.2, alter=lambda tick, force: force + 0.3)
     session("newcomer", 0, 0.2, alter=lambda tick, force: 6.0 if tick == 9 else force)
     session("newcomer", 1, 0.2)
     session("newcomer", 2, 0.2)
-    consents = {user: None if user == "refuser" else 1 for user in (*users, "newcomer")}
+    session("once", 0, 0.27)
+    consents = {user: None if user == "refuser" else 1 for user in (*users, "newcomer", "once")}
     customers = [customer(user, f"trainer of {user}", consent) for user, consent in consents.items()]
 
     traits = session_traits(
@@ -215,14 +236,18 @@ def test_odd_sessions_are_flagged_by_the_users_own_norm(spark, lake):
         frame(spark, CUSTOMER, customers * 2),
     )
     scored = anomalies.learn_and_score(lake, traits)
-    assert scored.count() == 6 * 12 + 10
-    unscored = scored.where("anomaly_score IS NULL").select("user", "activity")
-    assert rows_of(unscored) == [("walker-4", "resting"), ("walker-4", "short")]
+    assert scored.count() == scored.where("anomaly_score >= 0").count() == 6 * 12 + 15
+    norms = dict(rows_of(lake.read(anomalies.MOTION_NORMS).select("user", "magnitude_spread_norm")))
+    assert norms["walker-4"] + 0.005 < norms["once"] < norms["athlete"]
     assert rows_of(scored.where("anomalous").select("user", "likely_cause")) == [
         ("newcomer", "jolt"),
         ("walker-0", "jolt"),
+        ("walker-0", "jolt"),
+        ("walker-1", "biased_phone"),
         ("walker-1", "frozen_phone"),
+        ("walker-2", "missing_axes"),
         ("walker-2", "unusual_vigour"),
+        ("walker-3", "trainer_errors"),
         ("walker-3", "trainer_out_of_step"),
         ("walker-4", "biased_phone"),
     ]
@@ -236,6 +261,7 @@ QUERIES = [
     learning.step_detector,
     learning.posture_clusters,
     learning.motion_anomaly_scores,
+    learning.phone_cadence,
 ]
 
 

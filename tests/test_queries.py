@@ -8,7 +8,18 @@ import pyarrow as pa
 import pytest
 
 from stridelake.feeds import ACCELEROMETER, CUSTOMER
-from stridelake.queries import catalog, consent, incremental, landing, quality, reports, streams, zones
+from stridelake.queries import (
+    catalog,
+    consent,
+    incremental,
+    landing,
+    learning,
+    quality,
+    reports,
+    streams,
+    upkeep,
+    zones,
+)
 from stridelake.queries.definitions import definition
 from tests.awkward import ARRIVALS, archived_lines, landing_rows, write_awkward_folder, write_data_folder
 from tests.support import assert_same_rows, duck
@@ -72,6 +83,11 @@ DEFINED = {
     streams.stream_motion_windows: "motion_windows",
     streams.stream_trainer_sessions: "trainer_sessions",
     streams.stream_feed_health: "feed_health",
+    landing.landing_quarantine_replay: "landing_quarantine_replay",
+    upkeep.incremental_consent_purge: "incremental_consent_purge",
+    upkeep.lake_new_keys: "lake_new_keys",
+    upkeep.incremental_quality_log: "incremental_quality_log",
+    learning.stride_motion_features: "stride_motion_features",
 }
 
 
@@ -113,3 +129,12 @@ def test_a_fortnight_in_which_a_feed_delivers_nothing_still_counts_as_a_run(spar
     actual = query(spark, str(folder)).toArrow()
     assert set(actual["run_no"].to_pylist()) == {3}
     assert_same_rows(actual, duck(folder).sql(definition(DEFINED[query])).to_arrow_table())
+
+
+def test_compacted_zones_hold_the_rows_of_a_rebuild_in_one_file_each(spark, test_data):
+    folder = test_data / "sf0.001"
+    report = upkeep.zone_compaction(spark, str(folder))
+    rebuilt = duck(folder).sql(definition("lake_full_run")).select("table_name, row_count, distinct_rows")
+    assert_same_rows(report.where("run_no = 3").select(rebuilt.columns), rebuilt.to_arrow_table())
+    assert report.where("files_after <= least(files_before, 1)").count() == 10
+    assert report.where("files_before > 1").count() > 5

@@ -7,16 +7,16 @@ from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from stridelake.feeds import ACCELEROMETER, CUSTOMER
 from stridelake.functions.clock import DAY_MS, LATEST_MS
 from stridelake.plans import daily
+from stridelake.session import side_by_side
+from stridelake.storage import merged
 from stridelake.storage.files import Folder
 from stridelake.storage.lake import Lake, SchemaConflict, Table
 from stridelake.storage.merged import MergedTable
-from stridelake.storage.workspace import materialize, new_folder
+from stridelake.storage.workspace import materialize, materialize_result, new_folder, scratch
 from tests.support import customer, data_files, frame, reopened, rows_of
 
 NOTES = Table("notes", "some/notes")
@@ -26,12 +26,7 @@ DAILY = replace(NOTES, partition_keys=("day",))
 class Totals(MergedTable):
     table = Table("totals", "totals")
     shown = ("key", "total")
-
-    def combine(self, rows):
-        return rows.groupBy("key").agg(F.sum("total").alias("total")).where("total != 0")
-
-    def slice_of(self):
-        return F.expr("key div 10")
+    combined = "SELECT key, sum(total) AS total FROM {rows} GROUP BY key HAVING sum(total) != 0"
 
 
 def amounts(spark, *rows):
@@ -47,11 +42,15 @@ def test_replacing_a_table_updates_its_rows_and_schema_and_writes_nulls_out(spar
     assert [json.loads(line) for line in lines] == [{"b": "", "c": None}]
 
 
-def test_a_table_is_not_replaced_by_rows_read_from_it(spark, lake):
-    lake.replace(NOTES, spark.range(2))
-    with pytest.raises(AnalysisException):
-        lake.replace(NOTES, lake.read(NOTES).where("id > 0"))
-    assert rows_of(lake.read(NOTES)) == [(0,), (1,)]
+def test_a_table_keeps_its_rows_until_the_new_ones_are_complete(spark, lake):
+    lake.replace(NOTES, spark.range(3))
+    files = data_files(lake, NOTES)
+    with pytest.raises(Exception, match="stopped"):
+        lake.replace(NOTES, spark.range(9).selectExpr("IF(id < 8, id, raise_error('stopped')) AS other"))
+    assert rows_of(lake.read(NOTES)) == [(0,), (1,), (2,)] and data_files(lake, NOTES) == files
+    assert rows_of(lake.replace(NOTES, lake.read(NOTES).where("id > 0"))) == [(1,), (2,)]
+    assert rows_of(lake.replace(NOTES, lake.read(NOTES).where("id > 9"))) == []
+    assert not lake.may_be_torn(NOTES) and lake.spark.sql(f"SHOW TABLES IN {lake.database} LIKE 'staging*'").isEmpty()
 
 
 def test_appending_adds_columns_fills_missing_ones_and_keeps_old_files(spark, lake):
@@ -111,22 +110,36 @@ def test_partitions_are_not_written_into_a_table_of_another_layout(spark, lake):
     assert rows_of(lake.read(NOTES)) == [("a", 1)]
 
 
-def test_a_merge_rewrites_only_the_slices_it_reaches_and_is_never_applied_twice(spark, lake):
-    Totals(lake).merge(amounts(spark, (1, 5), (11, 5), (21, 5)), run_no=1)
-    untouched = {path: time for path, time in data_files(lake, Totals.table).items() if path.parent.name == "slice=2"}
-    Totals(lake).merge(amounts(spark, (1, 1), (11, -5)), run_no=3)
-    Totals(lake).merge(amounts(spark, (1, 1), (12, 7)), run_no=2)
+def test_a_merge_writes_only_its_own_rows_and_is_never_applied_twice(spark, lake):
+    Totals(lake).merge(amounts(spark, *((key, 5) for key in range(1000))), run_no=1)
+    untouched = data_files(lake, Totals.table)
+    Totals(lake).merge(amounts(spark, (0, 1), (1, -5)), run_no=3)
+    Totals(lake).merge(amounts(spark, (0, 1)), run_no=2)
     settled = data_files(lake, Totals.table)
     later = reopened(lake)
-    Totals(later).merge(amounts(spark, (1, 1), (11, -5)), run_no=3)
-    assert rows_of(later.read(Totals.table)) == rows_of(lake.read(Totals.table)) == [(1, 7), (12, 7), (21, 5)]
-    assert untouched and untouched.items() <= settled.items()
-    assert data_files(lake, Totals.table) == settled
+    for run_no in (2, 3):
+        Totals(later).merge(amounts(spark, (0, 1), (1, -5)), run_no)
+    for same_files in (lake, later):
+        assert rows_of(same_files.read(Totals.table).where("key < 3")) == [(0, 7), (2, 5)]
+    assert untouched.items() <= settled.items() and data_files(lake, Totals.table) == settled
+    assert spark.read.parquet(*map(str, settled.keys() - untouched.keys())).count() == 3
+
+
+def test_combining_full_levels_changes_no_result_and_bounds_the_parts(spark, lake, monkeypatch):
+    monkeypatch.setattr(merged, "PARTS_PER_LEVEL", 3)
+    for run_no in range(1, 12):
+        Totals(lake).merge(amounts(spark, (0, 1), (run_no, 2)), run_no)
+        assert rows_of(lake.read(Totals.table)) == [(0, run_no), *((key, 2) for key in range(1, run_no + 1))]
+    assert len({path.parent for path in data_files(lake, Totals.table)}) == 5
 
 
 def test_a_merge_that_stops_before_its_commit_leaves_the_previous_table(spark, lake, monkeypatch):
-    def stop(*_):
-        raise KeyboardInterrupt
+    add_record = Folder.add_record
+
+    def stop(folder, name, record):
+        if name.startswith("merge"):
+            raise KeyboardInterrupt
+        add_record(folder, name, record)
 
     Totals(lake).merge(amounts(spark, (1, 5)), run_no=1)
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
@@ -151,6 +164,21 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_intermediate_tables_go_with_the_block_that_made_them(spark):
+    def is_stored(rows) -> bool:
+        return Folder(spark, rows.inputFiles()[0]).exists()
+
+    def doubled():
+        on_the_way.extend(side_by_side(spark, lambda: materialize(outside)))
+        return on_the_way[0].selectExpr("2 * id AS id")
+
+    outside, on_the_way = materialize(spark.range(2)), []
+    with scratch():
+        result = materialize_result(spark, doubled)
+        assert rows_of(result) == [(0,), (2,)] and not is_stored(on_the_way[0])
+    assert is_stored(outside) and not is_stored(result)
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

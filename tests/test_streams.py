@@ -10,9 +10,10 @@ import shutil
 import pytest
 
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, FEEDS, STEP_TRAINER
-from stridelake.functions.clock import PERIOD_MS
+from stridelake.functions.clock import DAY_MS
 from stridelake.operators.zones import curated_customers, trusted_customers
 from stridelake.plans import tables
+from stridelake.quality.written import QUALITY_LOG
 from stridelake.queries.definitions import definition
 from stridelake.sources.archive import ARCHIVE_DDL
 from stridelake.sources.folders import stream_feed
@@ -85,6 +86,8 @@ def test_trusted_motion(lake, inboxes, trusted, expected):
 
     lake = run_through_stops(lake, "accelerometer_trusted", inboxes, start)
     assert_same_rows(lake.read(tables.ACCELEROMETER_TRUSTED), expected("trusted_motion"))
+    observed = lake.read(QUALITY_LOG).where("column_name = 'x'").selectExpr("count(*)", "sum(row_count)")
+    assert rows_of(observed) == [(DELIVERIES, len(expected("trusted_motion")))]
 
 
 def test_a_stream_does_not_take_over_a_table_that_a_batch_job_wrote(spark, lake, inboxes, trusted):
@@ -176,15 +179,15 @@ def test_feed_health(spark, lake, tmp_path, expected):
     assert_same_rows(lake.read(summaries.FeedHealth.table), expected("feed_health"))
 
 
-def test_a_running_stream_shows_late_readings_joining_sessions_of_two_periods(lake, inboxes):
+def test_a_running_stream_shows_late_readings_joining_stored_sessions(lake, inboxes):
     inbox = inboxes[STEP_TRAINER]
     running = summaries.stream_sessions(lake, inbox.stream, every="100 milliseconds")
 
     def sessions_after(*seconds):
-        inbox.deliver([(PERIOD_MS + 1000 * second, "s", 100) for second in seconds])
+        inbox.deliver([(DAY_MS + 1000 * second, "s", 100) for second in seconds])
         running.processAllAvailable()
         stored = rows_of(lake.read(summaries.TrainerSessions.table).select("session_start", "session_end", "readings"))
-        return [((start - PERIOD_MS) // 1000, (end - PERIOD_MS) // 1000, readings) for start, end, readings in stored]
+        return [((start - DAY_MS) // 1000, (end - DAY_MS) // 1000, readings) for start, end, readings in stored]
 
     try:
         assert sessions_after(-130, -70, 70) == [(-130, -70, 2), (70, 70, 1)]

@@ -5,18 +5,23 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import AnalysisException
 
-from stridelake.feeds import CUSTOMER, STEP_TRAINER
+from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.operators.consent import without_withdrawn
-from stridelake.plans import tables
+from stridelake.operators.withdrawal import keep_shares
+from stridelake.plans import purge, tables
+from stridelake.plans.ingest import quarantine_lines, quarantine_of
 from stridelake.plans.jobs import ZONE_JOBS
 from stridelake.plans.purge import purge_withdrawn
+from stridelake.plans.repairs import replay_quarantine, with_repairs
 from stridelake.plans.run import Attempt, last_commit, run_jobs
 from stridelake.quality.checks import Check, column_count_above
 from stridelake.quality.results import CHECK_RESULTS
+from stridelake.sources.archive import ARCHIVE_DDL
+from stridelake.sources.parsing import parse_rows
 from stridelake.storage.lake import Lake
 from tests.awkward import landing_rows
 from tests.household import BUILT, LANDED, PURGED, sizes
-from tests.support import data_files, frame, reopened, rows_of
+from tests.support import customer, data_files, frame, local_folder, reopened, rows_of
 
 
 @pytest.fixture
@@ -39,6 +44,17 @@ def stop_before_commit_of(monkeypatch, table) -> None:
     monkeypatch.setattr(Attempt, "commit", commit_or_stop)
 
 
+def stop_purge_at(monkeypatch, target, table) -> None:
+    original = getattr(*target)
+
+    def call_or_stop(lake, reached, *rest):
+        if reached == table:
+            raise KeyboardInterrupt
+        original(lake, reached, *rest)
+
+    monkeypatch.setattr(*target, call_or_stop)
+
+
 def test_a_second_run_leaves_the_same_rows_and_publishes_again(lake, landing):
     for job_name in ("first", "second"):
         run_jobs(lake, landing, job_name)
@@ -98,18 +114,29 @@ def test_a_failed_publish_is_logged_and_does_not_fail_the_job(spark, lake, landi
     assert "could not publish to dq_results" in caplog.text
 
 
-def test_a_stopped_purge_is_finished_by_the_next_and_a_further_one_removes_nothing(lake, landing, monkeypatch):
+@pytest.mark.parametrize(
+    ("target", "stopped_table"),
+    [((purge, "record_commit"), tables.CUSTOMER_CURATED), ((Lake, "stage"), tables.STEP_TRAINER_TRUSTED)],
+    ids=["before a commit", "before a write"],
+)
+def test_a_stopped_purge_is_finished_by_the_next_and_a_further_one_removes_nothing(
+    lake, landing, monkeypatch, target, stopped_table
+):
     def report(before, after):
         return rows_of((table.name, old, new, old - new) for table, old, new in zip(tables.ZONE_TABLES, before, after))
 
     run_jobs(lake, landing, "nightly")
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        stop_before_commit_of(patched, tables.CUSTOMER_CURATED)
+        stop_purge_at(patched, target, stopped_table)
         purge_withdrawn(lake, landing[CUSTOMER])
     lake = reopened(lake)
     assert rows_of(purge_withdrawn(lake, landing[CUSTOMER])) == report(BUILT, PURGED)
     assert not any("bob" in path.read_text() for table in tables.ZONE_TABLES for path in data_files(lake, table))
     assert rows_of(purge_withdrawn(lake, landing[CUSTOMER])) == report(PURGED, PURGED)
+    root = local_folder(lake, "")
+    filled = {str(path.parent.relative_to(root)) for path in root.rglob("part-*")}
+    elsewhere = filled - {table.folder for table in tables.ZONE_TABLES}
+    assert {folder for folder in elsewhere if not folder.startswith("quality/")} == {purge.PURGED_CUSTOMERS.folder}
 
 
 def test_purged_tables_equal_a_build_without_the_withdrawn_line_by_line(spark, lake):
@@ -125,7 +152,7 @@ def test_purged_tables_equal_a_build_without_the_withdrawn_line_by_line(spark, l
 def test_a_stopped_purge_does_not_bring_back_what_a_later_build_has_replaced(lake, landing, monkeypatch):
     run_jobs(lake, {**landing, STEP_TRAINER: landing[STEP_TRAINER].where("false")}, "nightly", run_id="monday")
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        stop_before_commit_of(patched, tables.CUSTOMER_TRUSTED)
+        stop_purge_at(patched, (purge, "record_commit"), tables.CUSTOMER_TRUSTED)
         purge_withdrawn(lake, landing[CUSTOMER])
     run_jobs(lake, landing, "nightly", run_id="monday")
     purge_withdrawn(lake, landing[CUSTOMER])
@@ -136,3 +163,51 @@ def test_a_purge_refuses_an_unfinished_build(lake, landing):
     run_jobs(lake, landing, "nightly", ZONE_JOBS[:1])
     with pytest.raises(ValueError, match="no commit: accelerometer_trusted"):
         purge_withdrawn(lake, landing[CUSTOMER])
+
+
+def test_a_purge_refuses_tables_that_a_partial_rebuild_has_left_behind(spark, lake, landing):
+    run_jobs(lake, landing, "nightly")
+    customers = landing[CUSTOMER].union(frame(spark, CUSTOMER, [customer("ann", "shared", updated=7)]))
+    run_jobs(lake, {**landing, CUSTOMER: customers}, "nightly", ZONE_JOBS[:3])
+    with pytest.raises(ValueError, match="older than their inputs.*step_trainer_trusted, machine_learning_curated"):
+        purge_withdrawn(lake, customers)
+    assert sizes(lake)[3:] == BUILT[3:]
+    serials = frame(spark, "serialnumber string, owners_before bigint, owners_after bigint", [("shared", 3, 2)])
+    with pytest.raises(Exception, match="do not fit"):
+        keep_shares(lake.read(tables.STEP_TRAINER_TRUSTED), serials).collect()
+
+
+def test_a_replay_repairs_quoted_numbers_once_even_if_it_is_stopped(spark, lake, monkeypatch):
+    # The lines are made up for the test, with deliberate faults.
+    sent = {
+        CUSTOMER: ['{"email": "ann", "serialNumber": "s", "shareWithResearchAsOfDate": "\\u0031"} '],
+        ACCELEROMETER: ['{"user": "ann", "timestamp": 5, "x": "1e0", "y": " 1", "z": "01"}', '{"user": "cut'],
+        STEP_TRAINER: [
+            '{"serialNumber": "s", "sensorReadingTime": "5", "distanceFromObject": 9}',
+            '{"serialNumber": "s", "sensorReadingTime": 5, "distanceFromObject": 9}',
+            '{"serialNumber": "s", "sensorReadingTime": "5.0", "distanceFromObject": "3000000000"}',
+        ],
+    }
+    archived = {feed: [("f", at, None, line) for at, line in enumerate(sent[feed])] for feed in sent}
+    lines = {feed: frame(spark, ARCHIVE_DDL, archived[feed]) for feed in sent}
+
+    def read(feed):
+        return parse_rows(with_repairs(lake, feed, lines[feed]), feed)
+
+    run_jobs(lake, {feed: read(feed) for feed in sent}, "nightly")
+    for feed in sent:
+        quarantine_lines(lake, feed, lines[feed])
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        stop_before_commit_of(patched, tables.ACCELEROMETER_TRUSTED)
+        replay_quarantine(lake, read)
+    lake = reopened(lake)
+    replay_quarantine(lake, read)
+    files = [data_files(lake, table) for table in tables.ZONE_TABLES]
+    replay_quarantine(lake, read)
+    assert [data_files(lake, table) for table in tables.ZONE_TABLES] == files
+    assert rows_of(lake.read(tables.MACHINE_LEARNING_CURATED)) == [(5, "s", 9, "ann", 1.0, None, None)] * 2
+    assert [rows_of(lake.read(quarantine_of(feed)).select("json_line", "misfit_columns")) for feed in sent] == [
+        [],
+        [(sent[ACCELEROMETER][0], "y,z"), (sent[ACCELEROMETER][1], None)],
+        [(sent[STEP_TRAINER][2], "sensorreadingtime,distancefromobject")],
+    ]
