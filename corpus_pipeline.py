@@ -6,16 +6,18 @@ but the last return the columns they were given, extra ones included; an empty t
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.llm.byte_bpe import ByteBpe, decode_ids, encode_texts
+from stridelake.llm.byte_bpe import ByteBpe, encode_and_decode
 from stridelake.llm.mixing import cycled_weights, document_sizes, plan_mix
 from stridelake.llm.near_duplicates import drop_near_duplicates
 from stridelake.llm.queries import RANK_FILE, SOURCE_WEIGHTS, read_table, vocabulary_path
 from stridelake.llm.substrings import remove_repeats
 from stridelake.llm.toxicity import drop_toxic, fit_toxicity
-from stridelake.storage.workspace import materialize
+from stridelake.storage.workspace import materialize_result
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +66,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     vocabulary = ByteBpe(vocabulary_path(RANK_FILE))
     named = ["doc_id", "lang", "source"]
     digest = F.xxhash64(F.coalesce("text", F.lit("")).cast("binary")).alias("digest")
-    encoded = encode_texts(docs.select(*named, "text", digest), vocabulary, [*named, "digest"])
-    return decode_ids(encoded, vocabulary, encoded.columns).select(
+    return encode_and_decode(docs.select(*named, "text", digest), vocabulary, [*named, "digest"]).select(
         *named,
         F.size("ids").cast("bigint").alias("n_tokens"),
         "ids",
@@ -86,5 +87,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs

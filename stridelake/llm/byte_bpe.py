@@ -38,8 +38,21 @@ class ByteBpe:
     def encode(self, text: str) -> np.ndarray:
         return np.concatenate([self._encode_chunk(chunk) for chunk in self._chunks(text)])
 
-    def decode(self, ids: list[int]) -> bytes:
-        return self._encoding.decode_bytes(ids)
+    def decode(self, ids: list[int]) -> bytes | None:
+        """The raw bytes; None if an id is not in the vocabulary."""
+        try:
+            return self._encoding.decode_bytes(ids)
+        except (KeyError, OverflowError):
+            return None
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        ids = [self.encode(text) for text in texts.to_pylist()]
+        return list_array(np.concatenate(ids).view(np.int32), bounds_of([len(each) for each in ids]))
+
+    def decode_all(self, lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+        return pa.array([self.decode(ids[first:end].tolist()) for first, end in pairwise(bounds)], pa.binary())
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
@@ -92,12 +105,7 @@ def encode_texts(docs: DataFrame, vocabulary: ByteBpe, keep: Iterable[str] = ("d
     There is one row for each row of ``docs``, repeats and null ids included. A null or empty text has no ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode(texts: pa.Array) -> Columns:
-        ids = [shared.value.encode(text) for text in texts.to_pylist()]
-        return [list_array(np.concatenate(ids).view(np.int32), bounds_of([len(each) for each in ids]))]
-
-    return map_values(docs, text_of(), encode, "ids array<int>", keep)
+    return map_values(docs, text_of(), lambda texts: [shared.value.encode_all(texts)], "ids array<int>", keep)
 
 
 def decode_ids(rows: DataFrame, vocabulary: ByteBpe, keep: Iterable[str] = ("doc_id",)) -> DataFrame:
@@ -106,16 +114,15 @@ def decode_ids(rows: DataFrame, vocabulary: ByteBpe, keep: Iterable[str] = ("doc
     Null and empty lists give no bytes. A list that holds a null or an id outside the vocabulary gives null.
     """
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    return map_values(rows, F.col("ids"), lambda ids: [shared.value.decode_all(ids)], "decoded binary", keep)
 
-    def decode_one(ids: np.ndarray) -> bytes | None:
-        try:
-            return shared.value.decode(ids.tolist())
-        except (KeyError, OverflowError):
-            return None
 
-    def decode(lists: pa.ListArray) -> Columns:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-        return [pa.array([decode_one(ids[first:end]) for first, end in pairwise(bounds)], pa.binary())]
+def encode_and_decode(docs: DataFrame, vocabulary: ByteBpe, keep: Iterable[str] = ("doc_id",)) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_ids` in one pass, to verify ids as they are made."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> Columns:
+        ids = shared.value.encode_all(texts)
+        return ids, shared.value.decode_all(ids)
 
-    return map_values(rows, F.col("ids"), decode, "decoded binary", keep)
+    return map_values(docs, text_of(), there_and_back, "ids array<int>, decoded binary", keep)

@@ -167,7 +167,8 @@ def _close_pairs(quantizer: Quantizer, cosine: float, tile: pa.RecordBatch) -> I
     for start in range(0, len(all_queries), _QUERIES_PER_STEP):
         queries = all_queries[start : start + _QUERIES_PER_STEP]
         asked, probes = vectors[queries], tile["probes"].take(queries)
-        tables, prober, probed = quantizer.tables(asked), probes.value_parent_indices().to_numpy(), probes.flatten().to_numpy()
+        tables = quantizer.tables(asked)
+        prober, probed = probes.value_parent_indices().to_numpy(), probes.flatten().to_numpy()
         for home, stored in lists.items():
             asking = prober[probed == home]
             shortlist = quantizer.scores(asked, tables, asking, home, codes[stored]) >= least_scores[stored]

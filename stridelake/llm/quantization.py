@@ -67,7 +67,9 @@ class Quantizer:
         """The inner products of unquantized queries with all codewords: by subspace, query and codeword."""
         return _by_subspace(queries.astype(np.float32), len(self.codebooks)) @ self.codebooks.transpose(0, 2, 1)
 
-    def scores(self, queries: np.ndarray, tables: np.ndarray, asking: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
+    def scores(
+        self, queries: np.ndarray, tables: np.ndarray, asking: np.ndarray, home: int, codes: np.ndarray
+    ) -> np.ndarray:
         """The inner products of the queries ``asking`` with the stored vectors of one list, by table lookup."""
         scores = np.repeat((queries[asking] @ self.centroids[home]).astype(np.float32)[:, None], len(codes), axis=1)
         rows = asking[:, None] * tables.shape[2]

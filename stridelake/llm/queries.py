@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.llm.byte_bpe import ByteBpe, decode_ids, encode_texts
+from stridelake.llm.byte_bpe import ByteBpe, encode_and_decode
 from stridelake.llm.embedding_duplicates import embedding_duplicate_groups
 from stridelake.llm.language import fit_languages, identify_languages
 from stridelake.llm.mixing import cycled_weights, document_sizes, plan_mix
@@ -45,8 +45,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every text, and report digests of the ids and of the bytes that came back."""
     vocabulary = ByteBpe(vocabulary_path(RANK_FILE, tokenizer_dir))
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
-    return decode_ids(encoded, vocabulary, keep=["doc_id", "ids"]).select(
+    return encode_and_decode(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -92,7 +91,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every run of 35 words that occurs twice, and report a digest of the words that stay."""
     cut = remove_repeats(read_table(spark, data_dir, "documents"), window=35)
     single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce(single_spaced, F.lit("")), 256).alias("kept_sha256"))
+    digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -11,9 +11,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.batches import column, not_replaced, text_of
+from stridelake.functions.quoting import column
+from stridelake.llm.batches import not_replaced, text_of
 from stridelake.llm.words import WORD_PATTERN
-from stridelake.operators.joins import lookup_large, prefilter, repeat_rows
+from stridelake.operators.joins import prefilter, repeat_rows
 from stridelake.storage.workspace import materialize
 
 BITS = 64
@@ -87,7 +88,8 @@ def close_fingerprints(prints: DataFrame, radius: int = 3, page_size: int = PAGE
 def _weighted_terms(rows: DataFrame) -> DataFrame:
     """Replace the sorted ``words`` by one row for each run of equal ones, and by one row of nulls if there is none."""
     words, bounds, run = F.col("words"), F.col("bounds"), F.col("run")
-    changes = F.filter(F.sequence(F.lit(0), F.size(words)), lambda at: ~F.get(words, at).eqNullSafe(F.get(words, at - 1)))
+    places = F.sequence(F.lit(0), F.size(words))
+    changes = F.filter(places, lambda at: ~F.get(words, at).eqNullSafe(F.get(words, at - 1)))
     runs = F.transform(
         F.slice(bounds, 2, F.size(bounds)),
         lambda end, number: F.struct(words[end - 1].alias("word"), (end - bounds[number]).alias("count")),

@@ -6,7 +6,7 @@ noisy-or of its sentences' scores. Only documents are labelled; which sentences
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm.arrays import bounds_of, flat_bytes, hash_spans, list_array, mix, row_sums
-from stridelake.llm.batches import Columns, map_values, text_of
+from stridelake.llm.batches import Columns, map_values, slices, text_of
 from stridelake.llm.sampling import Examples, sample_examples
 from stridelake.llm.words import letter_words
 
@@ -43,7 +43,8 @@ class ToxicityModel:
         hazards = np.logaddexp(0, self.bias + row_sums(word_scores[sentences.codes], sentences.word_bounds, np.float64))
         scores = -np.expm1(-hazards)
         offending = np.flatnonzero(scores >= threshold)
-        spans = pa.StructArray.from_arrays([*sentences.spans(offending), scores[offending]], ["start", "length", "score"])
+        fields = [*sentences.spans(offending), scores[offending]]
+        spans = pa.StructArray.from_arrays(fields, ["start", "length", "score"])
         noisy_or = -np.expm1(-row_sums(hazards, sentences.bounds))
         return noisy_or, list_array(spans, np.searchsorted(offending, sentences.bounds))
 
@@ -54,7 +55,9 @@ class ToxicityModel:
         return table
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_bytes: int = 24 * 2**20) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_bytes: int = 24 * 2**20
+) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1), on at most ``max_rows`` texts of ``max_bytes`` in all.
 
     Null labels are ignored. Without toxic examples, the model finds nothing toxic.
@@ -80,24 +83,24 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
-def train(examples: Examples, penalty: float = 0.2, steps: int = 200) -> ToxicityModel:
+def train(examples: Examples, penalty: float = 0.2, least_surprise: float = 4, steps: int = 200) -> ToxicityModel:
     """Maximize the likelihood of the labels under the noisy-or, less ``penalty`` times the sum of the weights."""
-    sentences = _Sentences(examples.texts)
     toxic = examples.labels.astype(bool)
-    if not np.diff(sentences.bounds)[toxic].any():
+    if not toxic.any():
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
     weights = examples.weights / examples.weights[toxic].mean()
-    features = _suspect_features(sentences, toxic, weights)
-    sentence, feature = sentences.occurrences(features)
-    doc = sentences.documents()
+    features = _suspect_features(examples, least_surprise)
+    sentence, feature, lengths = _occurrences(examples, features)
+    bounds = bounds_of(lengths)
 
+    # Adam, on the weights followed by the bias.
     values = np.append(np.ones(len(features)), -8.0)
     momentum, scale = np.zeros_like(values), np.zeros_like(values)
     for step in range(steps):
-        logits = values[-1] + np.bincount(sentence, values[feature], len(doc))
+        logits = values[-1] + np.bincount(sentence, values[feature], bounds[-1])
         hazards = np.logaddexp(0, logits)
-        totals = row_sums(hazards, sentences.bounds).clip(1e-12, 50)
-        blame = (weights * np.where(toxic, -1 / np.expm1(totals), 1))[doc] * np.exp(logits - hazards)
+        totals = row_sums(hazards, bounds).clip(1e-12, 50)
+        blame = np.repeat(weights * np.where(toxic, -1 / np.expm1(totals), 1), lengths) * np.exp(logits - hazards)
         gradient = np.append(np.bincount(feature, blame[sentence], len(features)) + penalty, blame.sum())
         momentum += 0.1 * (gradient - momentum)
         scale += 0.05 * (gradient**2 - scale)
@@ -107,24 +110,39 @@ def train(examples: Examples, penalty: float = 0.2, steps: int = 200) -> Toxicit
     return ToxicityModel(features[used], values[:-1][used], values[-1])
 
 
-def _suspect_features(sentences: _Sentences, toxic: np.ndarray, weights: np.ndarray, least: float = 6) -> np.ndarray:
+def _in_slices(examples: Examples) -> Iterator[tuple[_Sentences, np.ndarray]]:
+    for batch in slices([pa.record_batch({"text": examples.texts, "toxic": examples.labels.astype(int)})], "text"):
+        yield _Sentences(batch["text"]), batch["toxic"].to_numpy()
+
+
+def _suspect_features(examples: Examples, least_surprise: float) -> np.ndarray:
     """The features that toxic texts use far more often than their share of all words explains.
 
     Left to choose among all, the model would explain each toxic text by some rare word of its own.
     """
-    lengths = np.diff(sentences.words.bounds)
-    toxic_share = lengths[toxic].sum() / lengths.sum()
-    doc = np.repeat(np.arange(len(toxic)), lengths)
-    uses = np.zeros((2, _FEATURES), np.int32)
-    for of_words in sentences.features:
-        once_each = np.sort(of_words[sentences.codes] * np.int64(len(toxic)) + doc)
-        feature, user = np.divmod(once_each[np.diff(once_each, prepend=-1) > 0], len(toxic))
-        np.add.at(uses.ravel(), toxic[user] * _FEATURES + feature, np.int32(1))
-    features = np.flatnonzero(uses[1] > 1)
-    clean, bad = uses[:, features]
-    rate = bad / (bad + clean)
-    surprise = bad * np.log(rate / toxic_share) + clean * np.log(np.maximum(1 - rate, 1e-12) / max(1 - toxic_share, 1e-12))
-    return features[(rate > toxic_share) & (surprise >= least)]
+    users, words = np.zeros((2, _FEATURES), np.int32), np.ones(2)
+    for sentences, toxic in _in_slices(examples):
+        doc = np.repeat(np.arange(len(toxic)), sentences.words.counts)
+        words += np.bincount(toxic[doc], minlength=2)
+        for of_words in sentences.features:
+            uses = np.sort(of_words[sentences.codes] * np.int64(len(toxic)) + doc)
+            feature, user = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(toxic))
+            np.add.at(users.ravel(), toxic[user] * _FEATURES + feature, np.int32(1))
+    features = np.flatnonzero(users[1] > 1)
+    observed = users[:, features]
+    expected = np.outer(words / words.sum(), observed.sum(axis=0))
+    surprise = (observed * np.log(observed.clip(1) / expected)).sum(axis=0)
+    return features[(observed[1] > expected[1]) & (surprise >= least_surprise)]
+
+
+def _occurrences(examples: Examples, features: np.ndarray) -> tuple[np.ndarray, ...]:
+    """:meth:`_Sentences.occurrences` over all examples, and each example's number of sentences."""
+    found, earlier = [], 0
+    for sentences, _ in _in_slices(examples):
+        sentence, feature = sentences.occurrences(features)
+        found.append((earlier + sentence, feature, np.diff(sentences.bounds)))
+        earlier += sentences.bounds[-1]
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 class _Sentences:
@@ -139,9 +157,6 @@ class _Sentences:
         different, self.codes = self.words.distinct()
         self.features = _word_features(different)
 
-    def documents(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
-
     def occurrences(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each use of one of ``features``, the sentence and the feature's place in that list."""
         places = np.full(_FEATURES, -1, np.int32)

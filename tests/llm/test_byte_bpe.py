@@ -8,7 +8,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stridelake.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_ids, encode_texts
+from stridelake.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_ids, encode_and_decode, encode_texts
 from stridelake.llm.queries import RANK_FILE, vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -46,9 +46,11 @@ def test_huge_runs_without_a_boundary_are_encoded(plain):
 def test_every_row_is_encoded_whole_and_decodes_to_its_bytes(spark, plain):
     vocabulary = ByteBpe(vocabulary_path(RANK_FILE))
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (20, "twice"), (20, "twice"), (21, prose(1, 200_000, "de"))]
-    found = decode_ids(encode_texts(documents(spark, rows), vocabulary, ["doc_id", "ids", "a.b"]), vocabulary, ["doc_id", "a.b", "ids"])
+    docs, keep = documents(spark, rows), ["doc_id", "a.b", "ids"]
+    in_two_steps = decode_ids(encode_texts(docs, vocabulary, keep), vocabulary, keep)
     expected = [(i, "extra", plain.encode_ordinary(text or ""), (text or "").encode()) for i, text in rows]
-    assert list(map(tuple, found.collect())) == expected
+    for found in (in_two_steps, encode_and_decode(docs, vocabulary, keep)):
+        assert list(map(tuple, found.collect())) == expected
     assert decode_ids(encode_texts(documents(spark, []), vocabulary), vocabulary).collect() == []
 
 

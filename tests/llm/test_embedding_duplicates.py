@@ -49,7 +49,8 @@ def test_with_all_needed_probes_the_result_is_that_of_comparing_all_pairs(crampe
     rows.append(rows[7])
     first = rows[0][1]
     unusable = [None, [], [0.0] * 10, *([odd, *first[1:]] for odd in (None, math.nan, math.inf)), first[:9]] * 2
-    odd_rows = [*((1000 + i, each, 0) for i, each in enumerate(unusable)), (2000, first, None), (2001, first, None), (None, first, 0)]
+    odd_rows = [(1000 + i, each, 0) for i, each in enumerate(unusable)]
+    odd_rows += [(2000, first, None), (2001, first, None), (None, first, 0)]
     given = cramped_spark.createDataFrame(rows + odd_rows, EMBEDDINGS)
     given = given.withColumns({name: F.lit("extra") for name in ("digest", "node", "copies", "kept")})
     found = embedding_duplicate_groups(given, recall=1, tile_vectors=16).collect()

@@ -43,8 +43,10 @@ def test_the_excess_of_clamped_sources_is_reshared_until_none_is_above(mix, size
 
 def test_rows_are_repeated_unchanged_and_another_layout_gives_the_same_mix(mix, docs, sizes):
     again = document_sizes(docs.repartition(5))
-    copies = {row.doc_id: row.copies for row in plan_mix(again, cycled_weights(again, (5, 2, 1))).allot(again).collect()}
-    assert Counter(mix.apply(docs).collect()) == Counter(row for row in docs.collect() for _ in range(copies[row.doc_id]))
+    allotted = plan_mix(again, cycled_weights(again, (5, 2, 1))).allot(again)
+    copies = {row.doc_id: row.copies for row in allotted.collect()}
+    expected = Counter(row for row in docs.collect() for _ in range(copies[row.doc_id]))
+    assert Counter(mix.apply(docs).collect()) == expected
 
 
 def test_an_unreachable_budget_stops_at_the_caps_and_unweighted_sources_get_nothing(shuffling_spark, sizes):

@@ -51,7 +51,8 @@ def test_groups_are_those_of_comparing_all_pairs(request, session, size, block_l
     texts += [" ".join(exactly), " ".join(exactly[:-2]), " ".join(exactly[3:]), *[prose("copied", 30)] * 30]
     texts += [edited(base, i, (4 + i % 22) // size) for i in range(120)] + [prose(i, 40) for i in range(30)]
     rows = [*enumerate(texts), (3, "one")]
-    found = near_duplicate_groups(documents(request.getfixturevalue(session), [*rows, (None, base)]), size, 0.8, block_load)
+    docs = documents(request.getfixturevalue(session), [*rows, (None, base)])
+    found = near_duplicate_groups(docs, size, 0.8, block_load)
     expected = brute_force(rows, size) + Counter([(None, len(shingles_of(base, size)), None, True)])
     assert Counter(map(tuple, found.collect())) == expected
 

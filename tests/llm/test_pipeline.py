@@ -30,7 +30,8 @@ def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     rows = [(i, text_for(i), "en", f"source{i % 3}") for i in range(300)]
     documents(spark, rows + PLANTED).write.parquet(str(folder / "documents.parquet"))
-    spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(300)], LABELS).write.parquet(str(folder / "labels.parquet"))
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(300)], LABELS)
+    labels.write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 
 

@@ -28,7 +28,8 @@ def distance(one, other):
 
 
 def test_fingerprints_are_the_weighted_votes_and_need_no_python(spark):
-    rows = [*enumerate(ODD_TEXTS), (None, "tied vote"), (20, "a a a b"), (20, "a a a b"), (20, "c"), (21, prose(1, 100_000))]
+    rows = [*enumerate(ODD_TEXTS), (None, "tied vote"), (20, "a a a b"), (20, "a a a b"), (20, "c")]
+    rows.append((21, prose(1, 100_000)))
     found = fingerprints(documents(spark, rows))
     assert Counter(map(tuple, found.collect())) == Counter((doc_id, voted(text)) for doc_id, text in rows)
     plan = found._jdf.queryExecution().executedPlan().toString()

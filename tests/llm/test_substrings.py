@@ -42,22 +42,26 @@ def test_factors_are_greedy_and_a_repeat_across_their_boundary_is_found():
     assert list(zip(offset[passage == 0], length[passage == 0])) == [(0, 5), (3, 3)]
 
 
-@pytest.mark.parametrize(("session", "window", "block"), [("shuffling_spark", 35, 4096), ("cramped_spark", 35, 3), ("spark", 2, 5)])
+@pytest.mark.parametrize(
+    ("session", "window", "block"), [("shuffling_spark", 35, 4096), ("cramped_spark", 35, 3), ("spark", 2, 5)]
+)
 def test_removal_equals_counting_all_windows(request, session, window, block):
     passage, line, long = prose("passage", 60), prose("line", 20), prose("long", 40_000, "de")
     just, short = prose("just", 35), prose("short", 34)
     texts = [*ODD_TEXTS, just, f"a\n{just}", f"b {short} c", f"d {short} e", just.upper(), "la " * 35, "lo " * 36]
     texts += [long, edited(long[-9000:], 0, 30), f"{prose(0, 50)} between {prose(0, 50)}", *[prose("copy", 80)] * 9]
     texts += [f"{prose(i, i)} {passage}\t{prose(-i, 30)} {line} {prose(i + 0.5, 25)}" for i in range(1, 30)]
-    rows = [*enumerate(texts), (None, f"{passage} no id"), (90, prose(90, 40)), (90, prose(90, 40)), (90, prose(91, 50))]
+    rows = [*enumerate(texts), (None, f"{passage} no id"), *((90, prose(seed, 40)) for seed in (90, 90, 91))]
     found = remove_repeats(documents(request.getfixturevalue(session), rows), window, block_passages=block).collect()
-    assert Counter((r.doc_id, r.n_words, r.n_removed, " ".join(words_of(r.text))) for r in found) == brute_force(rows, window)
+    results = Counter((row.doc_id, row.n_words, row.n_removed, " ".join(words_of(row.text))) for row in found)
+    assert results == brute_force(rows, window)
     assert all(sum(span.length for span in row.spans) == row.n_removed for row in found)
 
 
 def test_white_space_outside_the_spans_is_untouched(spark):
     rows = [(1, " é\n\nx y z  b\tx y z"), (2, " left\talone \n"), (3, None)]
-    assert list(map(tuple, remove_repeats(documents(spark, rows), 3, ["doc_id", "doc"]).orderBy("doc_id").collect())) == [
+    found = remove_repeats(documents(spark, rows), 3, ["doc_id", "doc"])
+    assert sorted(map(tuple, found.collect())) == [
         (1, "extra", " é\n\nb\t", 8, 6, [(1, 3), (5, 3)]),
         (2, "extra", " left\talone \n", 2, 0, []),
         (3, "extra", None, 0, 0, []),

@@ -66,7 +66,8 @@ def test_files_hold_all_rows_in_order_and_stray_files_do_not_count(shuffling_spa
     tokenizer = Tokenizer.from_file(vocabulary_path("word_bpe_49k.json"))
     ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for _, text in rows]
     expected = zip((row[0] for row in rows), accumulate(map(len, ids), initial=0), map(len, ids), ids)
-    assert sorted(map(tuple, read_token_files(shuffling_spark, folder).collect()), key=lambda row: row[1]) == [*expected]
+    found = read_token_files(shuffling_spark, folder).collect()
+    assert sorted(map(tuple, found), key=lambda row: row[1]) == list(expected)
     assert manifest.count() > 8
     with pytest.raises(FileExistsError):
         write_token_files(documents(shuffling_spark, rows), folder, encoder, end_id=2)
