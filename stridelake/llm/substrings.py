@@ -8,8 +8,9 @@ are therefore formed by content, so that a passage has just one block in which i
 2. Passages whose anchor occurs once can match nothing. The others go to the block of their anchor.
 3. Each block is indexed, and its passages are factored against it by their words themselves.
 
-Where an anchor is too frequent for one block, equal passages are first reduced to one, and the rest
-are cut finer and dealt out by ever longer anchors, up to the whole window.
+Where an anchor is frequent, equal passages are reduced to one before any words are moved; against its
+equal, a passage is a single factor. Where it is too frequent for one block, the rest are cut finer and
+dealt out by ever longer anchors, up to the whole window.
 """
 
 from __future__ import annotations
@@ -26,17 +27,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stridelake.functions.quoting import column
 from stridelake.llm.arrays import bounds_of, hash_sequences, list_array, row_sums, run_bounds, spread
-from stridelake.llm.batches import Columns, column, map_groups, map_slices, not_replaced, text_of
+from stridelake.llm.batches import Columns, map_groups, map_slices, not_replaced, text_of
 from stridelake.llm.rlz import ReferenceBlock
 from stridelake.llm.words import Words, split_words
 from stridelake.operators.frames import union_all
 from stridelake.operators.joins import lookup_sparse, prefilter
-from stridelake.storage.workspace import materialize
+from stridelake.storage.workspace import materialize, materialize_result
 
 # The most passages that one anchor may bring to a block.
 BLOCK_PASSAGES = 4096
 
+_FREQUENT_ANCHOR = 64
+
 _DOC = "doc struct<id: bigint, checksum: int>"
 _PASSAGE = f"{_DOC}, start int, length int, lead int, anchor bigint"
 _CUT = "text string, n_words bigint, n_removed bigint, spans array<struct<start: int, length: int>>"
@@ -55,8 +59,7 @@ def remove_repeats(
     """
     added = StructType.fromDDL(_CUT)
     kept = not_replaced(keep, added.names)
-    factors = repeated_factors(docs, window, block_passages)
-    found = materialize(factors.groupBy("doc").agg(F.collect_list(F.struct("start", "length")).alias("factors")))
+    found = materialize_result(docs.sparkSession, lambda: repeated_factors(docs, window, block_passages))
     carried = [column(name).alias(f"_{place}") for place, name in enumerate(kept)]
     text = F.when(F.col("text").isNotNull(), text_of()).alias("text")
     rows = lookup_sparse(docs.select(*carried, text, _document().alias("doc")), found, "doc").drop("doc")
@@ -69,14 +72,17 @@ def remove_repeats(
 
 
 def repeated_factors(docs: DataFrame, window: int = 35, block_passages: int = BLOCK_PASSAGES) -> DataFrame:
-    """Factors of ``window`` words or more that occur elsewhere: ``doc``, ``start`` and ``length``. They overlap."""
+    """Per ``doc`` that has any, its overlapping ``factors`` of ``window`` words or more that occur elsewhere."""
     if window < 1:
         raise ValueError("window must be positive")
-    windows = _Windows(window)
+    windows, factor = _Windows(window), F.struct("start", "length")
     texts = docs.select(_document().alias("doc"), "text")
-    placed = materialize(map_slices(texts.withColumn("text", text_of()), "text", windows.passages, _PASSAGE))
-    listed = F.collect_list(F.struct("start", "length", "lead", "anchor", "crowded")).alias("passages")
-    wanted = materialize(_with_repeated_anchor(placed, block_passages).groupBy("doc").agg(listed))
+    placed = map_slices(texts.withColumn("text", text_of()), "text", windows.passages, f"{_PASSAGE}, digest bigint")
+    to_parse = F.when(F.col("to_parse"), F.struct("start", "length", "lead", "anchor", "crowded"))
+    settled = F.when(F.col("has_equal"), factor)
+    lists = F.collect_list(to_parse).alias("passages"), F.collect_list(settled).alias("factors")
+    listed = materialize(_with_repeated_anchor(materialize(placed), block_passages).groupBy("doc").agg(*lists))
+    wanted = listed.select("doc", "passages").where("size(passages) > 0")
     sources = prefilter(texts, "doc", wanted, "doc").withColumn("text", text_of()).join(wanted, "doc")
     passages = materialize(map_slices(sources, "text", _with_words, f"{_PASSAGE}, crowded boolean, words string"))
 
@@ -84,16 +90,15 @@ def repeated_factors(docs: DataFrame, window: int = 35, block_passages: int = BL
     for width in (math.isqrt(windows.anchor_places), 1, None):
         blocks.append(passages.where("NOT crowded").select("anchor", "doc", "start", "words"))
         crowded = passages.where("crowded")
-        if crowded.isEmpty():
+        if width is None or crowded.isEmpty():
             break
-        first = F.min(F.struct("doc", "start", "length", "lead", "anchor")).alias("first")
-        different = materialize(crowded.groupBy("words").agg(first, F.count("*").alias("copies")))
-        # Against an equal passage, a passage is a single factor.
-        whole.append(crowded.join(different.where("copies > 1"), "words", "semi").select("doc", "start", "length"))
-        if width:
-            finer = _cut_finer(different.select("first.*", "words"), window, width)
-            passages = materialize(_with_repeated_anchor(finer, block_passages))
-    return union_all([map_groups(union_all(blocks), "anchor", windows.parse, f"{_DOC}, start int, length int"), *whole])
+        finer = materialize(_with_repeated_anchor(materialize(_cut_finer(crowded, window, width)), block_passages))
+        whole.append(finer.where("has_equal"))
+        passages = finer.where("to_parse")
+    parsed = map_groups(union_all(blocks), "anchor", windows.parse, f"{_DOC}, start int, length int")
+    singles = (each.select("doc", F.array(factor).alias("factors")) for each in (parsed, *whole))
+    found = union_all([listed.select("doc", "factors").where("size(factors) > 0"), *singles])
+    return found.groupBy("doc").agg(F.flatten(F.collect_list("factors")).alias("factors"))
 
 
 def _document() -> Column:
@@ -102,10 +107,20 @@ def _document() -> Column:
 
 
 def _with_repeated_anchor(passages: DataFrame, block_passages: int) -> DataFrame:
-    counts = passages.groupBy("anchor").count().where("count > 1")
+    """The passages that share their anchor. Of those known to have an equal, only one is ``to_parse``."""
     # Once stored, the counts get an exchange of their own, so that adaptive execution can split a hot anchor.
-    repeated = materialize(counts.select("anchor", (F.col("count") > block_passages).alias("crowded")))
-    return prefilter(passages, "anchor", repeated, "anchor").join(repeated, "anchor")
+    repeated = materialize(passages.groupBy("anchor").count().where("count > 1"))
+    frequent = repeated.where(F.col("count") > min(_FREQUENT_ANCHOR, block_passages))
+    at_frequent = prefilter(passages, "anchor", frequent, "anchor").join(frequent, "anchor", "semi")
+    lot = F.xxhash64("doc", "start")
+    equals = at_frequent.groupBy("anchor", "digest").agg(F.min(lot).alias("first"), F.count("*").alias("copies"))
+    return (
+        passages.join(repeated, "anchor")
+        .join(materialize(equals.where("copies > 1").drop("copies")), ["anchor", "digest"], "left")
+        .withColumns({"crowded": F.col("count") > block_passages, "has_equal": F.isnotnull("first")})
+        .withColumn("to_parse", F.coalesce("first", lot) == lot)
+        .drop("count", "first")
+    )
 
 
 def _cut_finer(passages: DataFrame, window: int, width: int) -> DataFrame:
@@ -129,6 +144,7 @@ def _cut_finer(passages: DataFrame, window: int, width: int) -> DataFrame:
             F.xxhash64("cut", F.slice("words", lead - nearest + 1, window - width + 1)).alias("anchor"),
             F.array_join(F.slice("words", lead - new_lead + 1, length), " ").alias("words"),
         )
+        .withColumn("digest", F.xxhash64("words"))
     )
 
 
@@ -150,7 +166,8 @@ class _Windows:
         """The runs of windows with one anchor. ``lead`` is the number of words before that anchor."""
         words = split_words(docs["text"])
         places = np.arange(max(len(words.starts) - self.anchor_words + 1, 0))
-        hashes = hash_sequences(words.hashes(), places, places + self.anchor_words)
+        word_hashes = words.hashes()
+        hashes = hash_sequences(word_hashes, places, places + self.anchor_words)
         # The low half holds the place, so the minimum tells where it is and the leftmost of equals wins.
         least = (hashes.view(np.int64) & -(1 << 32)) | places
         covered = 1
@@ -163,7 +180,9 @@ class _Windows:
         anchors = least[windows] & 0xFFFFFFFF
         runs = run_bounds(anchors)
         first, lengths = runs[:-1], np.diff(runs) + self.size - 1
-        return docs["doc"].take(doc[first]), start[first], lengths, (anchors - windows)[first], hashes[anchors[first]].view(np.int64)
+        anchors, windows = anchors[first], windows[first]
+        keys = np.stack([hashes[anchors], hash_sequences(word_hashes, windows, windows + lengths)]).view(np.int64)
+        return docs["doc"].take(doc[first]), start[first], lengths, anchors - windows, *keys
 
     def parse(self, passages: pa.RecordBatch, _: np.ndarray) -> Columns:
         words = split_words(passages["words"])
