@@ -2,8 +2,8 @@
 
 Passes of large-star and small-star (Kiveris et al., "Connected Components in MapReduce and
 Beyond", 2014) shorten chains geometrically and never gather a component in one place. Between
-passes each task also contracts the links it happens to hold, which saves most of the late passes,
-when little of the graph is left. Every pass is written to shared storage.
+passes each task also contracts the links it happens to hold, in blocks of bounded size. That saves
+most of the late passes, and ends the work once one block is left. Every pass is written to shared storage.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.operators.joins import lookup_large
-from stridelake.storage.workspace import materialize
+from stridelake.storage.workspace import materialize, materialize_result
 
 LINKS_PER_BLOCK = 500_000
 
@@ -29,10 +29,17 @@ def connected_components(edges: DataFrame, links_per_block: int = LINKS_PER_BLOC
     """
     one, other = map(F.col, edges.columns)
     links = edges.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
-    links = materialize(_contract_within_tasks(links, links_per_block))
-    while not _only_stars(links):
-        links = materialize(_contract_within_tasks(_small_star(materialize(_large_star(links))), links_per_block))
-    return links.withColumnRenamed("parent", "least")
+    stars = materialize_result(edges.sparkSession, lambda: _stars(materialize(links), links_per_block))
+    return stars.withColumnRenamed("parent", "least")
+
+
+def _stars(links: DataFrame, links_per_block: int) -> DataFrame:
+    while links.count() > links_per_block:
+        links = materialize(_contract_within_tasks(links, links_per_block))
+        if _only_stars(links):
+            return links
+        links = materialize(_small_star(materialize(_large_star(links))))
+    return _contract_within_tasks(links.coalesce(1), links_per_block)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
