@@ -30,13 +30,15 @@ from stridelake.llm.batches import Columns, map_groups, map_values, text_of
 from stridelake.llm.words import split_words
 from stridelake.operators.components import connected_components
 from stridelake.operators.joins import lookup_large, lookup_sparse, prefilter
-from stridelake.storage.workspace import materialize
+from stridelake.storage.workspace import materialize, materialize_result
 
 # A tile has two blocks. A document's load is its shingles plus a fixed part, which bounds their number too.
 BLOCK_LOAD, _DOCUMENT_LOAD = 2**19, 2**10
 
 _PAIRS_PER_STEP = 2**11
 
+_PLACED = "tile bigint, band int, doc_id bigint, part bigint, side int"
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_load: int = BLOCK_LOAD
@@ -52,40 +54,8 @@ def near_duplicate_groups(
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
-    similarity = _Similarity(shingle_words, threshold)
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    described = "n_shingles bigint, digest binary, registers binary"
-    sketches = materialize(map_values(texts, text_of(), similarity.describe, described, ["doc_id"]))
-    linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    sets = materialize(
-        linkable.groupBy("digest", "n_shingles").agg(
-            F.min("doc_id").alias("doc_id"), F.first("registers").alias("registers"), F.count("*").alias("copies")
-        )
-    )
-    originals = sets.where("copies > 1").select("digest", F.col("doc_id").alias("least"))
-    copies = lookup_large(linkable.select("doc_id", "digest"), originals, "digest").select("doc_id", "least")
-
-    members = materialize(_shared_buckets(sets, setsketch.band_width(threshold)))
-    candidates = materialize(members.select("doc_id").distinct())
-    their_texts, their_sketches = (
-        materialize(prefilter(rows, "doc_id", candidates, "doc_id").join(candidates, "doc_id", "semi"))
-        for rows in (texts, sets.select("doc_id", "n_shingles", "registers"))
-    )
-
-    def links_between_parts(groups: DataFrame) -> DataFrame:
-        tiles = _tiles(materialize(groups), block_load)
-        likely = materialize(map_groups(tiles.join(their_sketches, "doc_id"), "tile", similarity.shortlist, _PLACED))
-        wanted = prefilter(their_texts, "doc_id", likely, "doc_id").withColumn("text", text_of())
-        return map_groups(likely.join(wanted, "doc_id"), "tile", similarity.confirm, "node bigint, least bigint")
-
-    settled = connected_components(links_between_parts(_stars(members)))
-    placed = members.join(settled.toDF("doc_id", "least"), "doc_id", "left")
-    buckets = placed.select(F.col("bucket").alias("group"), "doc_id", F.coalesce("least", "doc_id").alias("part"), "load")
-    components = connected_components(settled.union(links_between_parts(buckets)).union(copies))
-
-    rows = sketches.select("doc_id", "n_shingles").join(components.toDF("doc_id", "least"), "doc_id", "left")
-    component = F.coalesce("least", "doc_id").alias("component_id")
-    return rows.select("doc_id", "n_shingles", component, F.col("least").isNull().alias("kept"))
+    texts, similarity = docs.select(F.col("doc_id").cast("bigint"), "text"), _Similarity(shingle_words, threshold)
+    return materialize_result(docs.sparkSession, lambda: _groups(texts, similarity, block_load))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -118,26 +88,54 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return hashes[fresh], bounds_of(row_sums(fresh, bounds, np.int64))
 
 
+def _groups(texts: DataFrame, similarity: _Similarity, block_load: int) -> DataFrame:
+    described = "n_shingles bigint, digest binary, registers binary"
+    sketches = materialize(map_values(texts, text_of(), similarity.describe, described, ["doc_id"]))
+    linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
+    sets = materialize(
+        linkable.groupBy("digest", "n_shingles").agg(
+            F.min("doc_id").alias("doc_id"), F.first("registers").alias("registers"), F.count("*").alias("copies")
+        )
+    )
+    originals = sets.where("copies > 1").select("digest", F.col("doc_id").alias("least"))
+    copies = lookup_large(linkable.select("doc_id", "digest"), originals, "digest").select("doc_id", "least")
+
+    members = materialize(_shared_buckets(sets, setsketch.band_width(similarity.threshold)))
+    sketched = sets.drop("digest", "copies").join(members.select("doc_id").distinct(), "doc_id", "semi")
+    their_texts = prefilter(texts, "doc_id", members, "doc_id").withColumn("text", text_of())
+    candidates = materialize(their_texts.join(sketched, "doc_id").distinct())
+
+    def links_between_parts(groups: DataFrame) -> DataFrame:
+        tiles = _tiles(groups, block_load).join(candidates.drop("text"), "doc_id")
+        likely = materialize(map_groups(tiles, "tile", similarity.shortlist, _PLACED))
+        likely = likely.join(candidates.select("doc_id", "text"), "doc_id")
+        return map_groups(likely, "tile", similarity.confirm, "node bigint, least bigint")
+
+    settled = connected_components(links_between_parts(_stars(members)))
+    placed = members.join(settled.toDF("doc_id", "least"), "doc_id", "left")
+    buckets = placed.selectExpr("bucket AS `group`", "band", "doc_id", "coalesce(least, doc_id) AS part", "load")
+    components = connected_components(settled.union(links_between_parts(buckets)).union(copies))
+
+    rows = sketches.select("doc_id", "n_shingles").join(components.toDF("doc_id", "least"), "doc_id", "left")
+    component = F.coalesce("least", "doc_id").alias("component_id")
+    return rows.select("doc_id", "n_shingles", component, F.col("least").isNull().alias("kept"))
+
+
 def _shared_buckets(sets: DataFrame, width: int) -> DataFrame:
     """The members of every ``bucket`` that has several, with its least member as ``leader``."""
     size = width * setsketch.REGISTER_TYPE.itemsize
     bands = range(setsketch.REGISTERS // width)
     keys = F.array(*(F.xxhash64(F.lit(band), F.substring("registers", band * size + 1, size)) for band in bands))
     load = (F.col("n_shingles") + _DOCUMENT_LOAD).alias("load")
-    banded = sets.select("doc_id", load, F.explode(keys).alias("bucket"))
-    shared = materialize(banded.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = materialize(prefilter(banded, "bucket", shared, "bucket").join(shared, "bucket", "semi"))
-    leaders = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"))
-    return lookup_large(members, leaders, "bucket")
+    banded = sets.select("doc_id", load, F.posexplode(keys).alias("band", "bucket"))
+    extremes = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
+    return lookup_large(banded, extremes.where("leader < last").drop("last"), "bucket")
 
 
 def _stars(members: DataFrame) -> DataFrame:
     """One group per leader, in which the leader is one part and those who share a bucket with it the other."""
-    is_leader = (F.col("doc_id") == F.col("leader")).cast("bigint")
-    return members.select(F.col("leader").alias("group"), "doc_id", is_leader.alias("part"), "load").distinct()
-
-
-_PLACED = "tile bigint, doc_id bigint, part bigint, side int"
+    stars = members.selectExpr("leader AS `group`", "0 AS band", "doc_id", "bigint(doc_id = leader) AS part", "load")
+    return stars.distinct()
 
 
 def _tiles(groups: DataFrame, block_load: int) -> DataFrame:
@@ -160,6 +158,7 @@ def _tiles(groups: DataFrame, block_load: int) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(in_largest, mixed).otherwise(mixed + own) - 1)))
         .select(
             F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
+            "band",
             "doc_id",
             "part",
             F.signum(F.col("block") - F.col("other")).cast("int").alias("side"),
@@ -186,7 +185,7 @@ class _Similarity:
         wanted = np.zeros(len(rows), bool)
         for pairs in self._likely_pairs(rows, tiles, registers.reshape(len(rows), -1), rows["n_shingles"].to_numpy()):
             wanted[pairs] = True
-        return rows.select(["tile", "doc_id", "part", "side"]).filter(wanted).columns
+        return rows.select(["tile", "band", "doc_id", "part", "side"]).filter(wanted).columns
 
     def confirm(self, rows: pa.RecordBatch, tiles: np.ndarray) -> Columns:
         """A spanning forest of the likely pairs whose full sets reach the threshold."""
@@ -214,15 +213,19 @@ class _Similarity:
     def _likely_pairs(
         self, rows: pa.RecordBatch, tiles: np.ndarray, registers: np.ndarray, sizes: np.ndarray
     ) -> Iterator[np.ndarray]:
-        """In bounded steps, the pairs of rows that meet in a tile and whose sketches may reach the threshold."""
-        parts, sides = rows["part"].to_numpy(), rows["side"].to_numpy()
+        """In bounded steps, the pairs of rows that meet in a tile and whose sketches may reach the threshold.
+
+        A pair that agrees on an earlier band than the tile's is left to the tile of that band.
+        """
+        parts, sides, bands = (rows[name].to_numpy() for name in ("part", "side", "band"))
+        width = setsketch.band_width(self.threshold)
         for first, end in pairwise(tiles):
             part, side, size = parts[first:end], sides[first:end], sizes[first:end]
-            comparable = size[:, None] / size >= self.threshold
+            comparable = size[:, None] / size.clip(1) >= self.threshold
             meet = (part[:, None] != part) & (side[:, None] == -side) & comparable & comparable.T
-            pairs = np.array(np.nonzero(np.triu(meet))) + first
+            pairs, earlier = np.array(np.nonzero(np.triu(meet))) + first, registers[:, : bands[first] * width]
             for start in range(0, pairs.shape[1], _PAIRS_PER_STEP):
-                one, other = step = pairs[:, start : start + _PAIRS_PER_STEP]
-                yield step[
-                    :, setsketch.may_reach(registers[one], registers[other], sizes[one], sizes[other], self.threshold)
-                ]
+                step = pairs[:, start : start + _PAIRS_PER_STEP]
+                step = step[:, ~setsketch.share_a_band(*earlier[step], width)]
+                if step.size:
+                    yield step[:, setsketch.may_reach(*registers[step], *sizes[step], self.threshold)]

@@ -49,6 +49,12 @@ def band_width(threshold: float) -> int:
     return max(safe, default=1)
 
 
+def share_a_band(one: np.ndarray, other: np.ndarray, width: int) -> np.ndarray:
+    """For pairs of rows of whole bands, whether they agree on all registers of some band."""
+    agree = one == other
+    return np.logical_and.reduce([agree[:, register::width] for register in range(width)]).any(axis=1)
+
+
 def log_likelihoods(above: np.ndarray, below: np.ndarray, share: np.ndarray, similarity: np.ndarray) -> np.ndarray:
     """How well a similarity explains that the first set's register is so often above and below the second's.
 
