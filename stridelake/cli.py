@@ -206,13 +206,13 @@ def _option(feed: Feed) -> str:
 
 
 def _parser() -> ArgumentParser:
-    lake, feeds, content, batches, interval, output = (ArgumentParser(add_help=False) for _ in range(6))
+    lake, feeds, consent, keys, batches, interval, output = (ArgumentParser(add_help=False) for _ in range(7))
     lake.add_argument("--root", required=True, help="the folder below which the lake's tables lie")
     lake.add_argument("--database", required=True, help="the catalog database in which they are registered")
     for feed in FEEDS:
         feeds.add_argument(_option(feed), nargs="+", metavar="FOLDER", help="the feed's landing folders")
-    content.add_argument("--without-withdrawn", action="store_true", help="leave out customers who have withdrawn")
-    content.add_argument("--new-keys", action="store_true", help="carry undeclared keys into the trusted zone")
+    consent.add_argument("--without-withdrawn", action="store_true", help="leave out customers who have withdrawn")
+    keys.add_argument("--new-keys", action="store_true", help="carry undeclared keys into the trusted zone")
     batches.add_argument("--batch-bytes", type=int, help="commit a backlog in batches of about this size per folder")
     interval.add_argument("--every", metavar="INTERVAL", help="keep running, and look for files at this interval")
     output.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing its top")
@@ -226,14 +226,14 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=function, new_keys=False, without_withdrawn=False)
         return added
 
-    build = command("build", _build, lake, feeds, content)
+    build = command("build", _build, lake, feeds, consent, keys)
     build.add_argument("--only", nargs="+", choices=[table.name for table in JOBS], metavar="TABLE", help="%(choices)s")
     build.add_argument("--observe", action="store_true", help="publish the nulls and range of every column written")
     build.add_argument("--run-id", help="give the id of a stopped run to finish it")
     build.add_argument("--report", action="store_true", help="read the tables back and print their sizes")
     command("purge", _purge, lake, feeds)
-    command("append", _append, lake, feeds, batches)
-    command("refresh", _refresh, lake, feeds, content, batches, interval)
+    command("append", _append, lake, feeds, keys, batches)
+    command("refresh", _refresh, lake, feeds, consent, keys, batches, interval)
     compact = command("compact", _compact, lake)
     compact.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the size of file to aim for")
     stream = command("stream", _stream, lake, feeds, batches, interval)
@@ -241,7 +241,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--state-partitions", type=int, help="for customer_curated; one per core by default")
     command("load", _load, lake, feeds)
     command("quarantine", _quarantine, lake, feeds)
-    command("replay", _replay, lake, feeds, content)
+    command("replay", _replay, lake, feeds, consent, keys)
     command("sql", _sql, lake, feeds, output).add_argument("text", help="the query")
     train = command("train", _train, lake)
     train.add_argument("--held-out-from", type=int, required=True, metavar="EPOCH_MS", help="test from this time on")

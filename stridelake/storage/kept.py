@@ -44,6 +44,7 @@ class KeptTable:
             if self._folder.count("[^_.]*"):
                 raise SchemaConflict(f"the folder of {self._table.name} holds a table that a batch job wrote")
             self._folder.add_record(f"{_COLUMNS}{0:010}", schema.toNullable().jsonValue())
+        self._finish_switch()
         stored = self.schema()
         if not _columns_of(schema) <= _columns_of(stored):
             raise SchemaConflict(f"{self._table.name} exists with other columns than {schema.simpleString()}")
@@ -100,6 +101,7 @@ class KeptTable:
 
         A segment that has reached half that size is closed, and never compacted again.
         """
+        self._finish_switch()
         before, number = len(self._folder.data_sizes()), self._open_segment()
         segment, order = self._segment(number), self._table.sorted_by
         sizes = segment.data_sizes()
@@ -133,6 +135,13 @@ class KeptTable:
         writer = rows.write.options(partitionOverwriteMode="dynamic", **self._table.write_options)
         writer.save(self._folder.qualified(), kind, "overwrite", _SEGMENT)
 
+    def _finish_switch(self) -> None:
+        """If an overwrite was killed between dropping a segment and moving its complete successor in, move that in."""
+        for staged in self._folder.names(f".spark-staging-*/{_SEGMENT}=*"):
+            segment = staged.partition("/")[2]
+            if not self._folder.has(segment):
+                self._lake.folder(f"{self._table.folder}/{staged}").move_to(self._folder, segment)
+
     def _show(self, schema: StructType) -> None:
         if self._lake.has(self._table):
             self._lake.add_columns(self._table, schema)

@@ -19,6 +19,7 @@ from stridelake.operators import zones
 from stridelake.operators.joins import salted_join, unseen_rows
 from stridelake.plans import tables
 from stridelake.storage.lake import Lake, Table
+from stridelake.storage.workspace import materialize, scratch
 from stridelake.streaming.growth import Growth
 from stridelake.streaming.pairing import PAIRING_TABLES, WAITING_MOTION, WAITING_STEPS, add_pairs
 from stridelake.streaming.runs import Bundle, Run, keep_tables
@@ -77,8 +78,12 @@ def stream_distinct_steps(lake: Lake, steps: DataFrame, every: str | None = None
     table = STEP_TRAINER_DISTINCT
 
     def stage(run: Run, rows: DataFrame) -> None:
-        readings = Growth(run.earlier(table), rows, table.sorted_by, table.sorted_by)
-        run.add(table, unseen_rows(rows, readings.old_matching(readings)) if run.number > 1 else rows.distinct())
+        with scratch():
+            new = rows.distinct()
+            if run.number > 1:
+                readings = Growth(run.earlier(table), materialize(new), table.sorted_by, table.sorted_by)
+                new = unseen_rows(readings.new, readings.old_matching(readings))
+            run.add(table, new)
 
     declared = steps.select(STEP_TRAINER.columns)
     return keep_tables(lake, "distinct_steps", declared, {table: STEP_TRAINER.ddl}, stage, every)

@@ -132,6 +132,14 @@ def test_compaction_keeps_every_line_meets_its_target_and_leaves_full_segments_a
     assert rows_of(lake.read(NOTES)) == before and full.items() <= data_files(lake, NOTES).items()
 
 
+def test_a_compaction_that_was_killed_while_switching_files_loses_nothing(spark, lake):
+    commit_run(lake, 1, NOTES, spark.range(10))
+    staging = lake.folder(f"{NOTES.folder}/.spark-staging-1")
+    lake.folder(f"{NOTES.folder}/file_segment=0").move_to(staging, "file_segment=0")
+    KeptTable(lake, NOTES).compact(1000)
+    assert_same_rows(lake.read(NOTES), spark.range(10))
+
+
 def test_a_small_late_run_reads_a_small_share_of_the_stored_readings(spark, lake):
     readings = spark.range(300_000, numPartitions=2).selectExpr(
         "'user' || id % 1000 AS user", "pmod(xxhash64(id), 3600000000) AS timestamp"
