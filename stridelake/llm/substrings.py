@@ -80,7 +80,8 @@ def repeated_factors(docs: DataFrame, window: int = 35, block_passages: int = BL
     placed = map_slices(texts.withColumn("text", text_of()), "text", windows.passages, f"{_PASSAGE}, digest bigint")
     to_parse = F.when(F.col("to_parse"), F.struct("start", "length", "lead", "anchor", "crowded"))
     settled = F.when(F.col("has_equal"), factor)
-    lists = F.collect_list(to_parse).alias("passages"), F.collect_list(settled).alias("factors")
+    # Sets stay as small as one text allows, however often its row is repeated.
+    lists = F.collect_set(to_parse).alias("passages"), F.collect_set(settled).alias("factors")
     listed = materialize(_with_repeated_anchor(materialize(placed), block_passages).groupBy("doc").agg(*lists))
     wanted = listed.select("doc", "passages").where("size(passages) > 0")
     sources = prefilter(texts, "doc", wanted, "doc").withColumn("text", text_of()).join(wanted, "doc")
@@ -98,7 +99,7 @@ def repeated_factors(docs: DataFrame, window: int = 35, block_passages: int = BL
     parsed = map_groups(union_all(blocks), "anchor", windows.parse, f"{_DOC}, start int, length int")
     singles = (each.select("doc", F.array(factor).alias("factors")) for each in (parsed, *whole))
     found = union_all([listed.select("doc", "factors").where("size(factors) > 0"), *singles])
-    return found.groupBy("doc").agg(F.flatten(F.collect_list("factors")).alias("factors"))
+    return found.groupBy("doc").agg(F.flatten(F.collect_set("factors")).alias("factors"))
 
 
 def _document() -> Column:
