@@ -28,7 +28,7 @@ from stridelake.storage.workspace import materialize
 MANIFEST_DDL = "file string, start bigint, n_tokens bigint, n_documents bigint, n_bytes bigint"
 
 _REMEMBERED_BYTES = 48 * 2**20
-_TEXTS_PER_CALL = 4096
+_WORDS_PER_CALL = 4096
 _SLICE_BYTES = 6 * 2**20
 
 
@@ -48,7 +48,8 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts as a ragged array."""
         if not self._by_word:
-            ids = self._encode_each(texts)
+            encoded = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+            ids = pa.array([each.ids for each in encoded], self._ids.type)
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         words = split_words(texts)
         different, codes = words.distinct()
@@ -62,12 +63,13 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
         parts = [self._ids[:0]]
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[first : first + _TEXTS_PER_CALL].cast(pa.large_string()).to_numpy(zero_copy_only=False)
-            encoded = self._tokenizer.encode_batch_fast(some.tolist(), add_special_tokens=False)
-            parts.append(pa.array([each.ids for each in encoded], self._ids.type))
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL].cast(pa.large_string()).to_numpy(zero_copy_only=False)
+            encoded = self._tokenizer.encode(some.tolist(), is_pretokenized=True, add_special_tokens=False)
+            bounds = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
+            parts.append(list_array(np.array(encoded.ids, np.uint32), bounds))
         return pa.concat_arrays(parts)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
@@ -75,7 +77,7 @@ class TextEncoder:
         recalled = np.flatnonzero(asked_at >= 0)
         unknown = np.delete(np.arange(len(words)), asked_at[recalled])
         new_words = words.take(unknown)
-        new_ids = self._encode_each(new_words)
+        new_ids = self._encode_new(new_words)
         answers = pa.concat_arrays([self._ids.take(recalled), new_ids])
         if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
             self._words = pa.concat_arrays([self._words, new_words])
