@@ -24,10 +24,14 @@ from stridelake.operators.components import connected_components
 from stridelake.operators.joins import lookup, lookup_large
 from stridelake.storage.workspace import materialize
 
-# A tile holds about this many indexed vectors, and four times as many queries.
-TILE_VECTORS = 1024
+# A tile holds indexed vectors with about this many numbers, and four times as many queries. Larger tiles
+# need more memory, and fewer copies of each vector.
+TILE_VALUES = 2**19
 
-_QUERIES_PER_STEP = 512
+# What a row of a tile holds besides its vector counts as this many numbers.
+_ROW_VALUES = 64
+
+_QUERIES_PER_STEP = 256
 _SAMPLED_PER_LIST = 8
 _DIGEST = ["digest", "second_digest"]
 
@@ -37,7 +41,7 @@ def embedding_duplicate_groups(
     cosine: float = 0.93,
     recall: float = 0.999,
     sample_values: int = 2**22,
-    tile_vectors: int = TILE_VECTORS,
+    tile_values: int = TILE_VALUES,
 ) -> DataFrame:
     """Link rows (``vec_id``, ``label``, ``embedding``) of equal label whose cosine is at least ``cosine``.
 
@@ -72,7 +76,7 @@ def embedding_duplicate_groups(
         ["node", "digest", "copies", "label", "embedding"],
     )
     found = map_groups(
-        _tiles(materialize(indexed), tile_vectors),
+        _tiles(materialize(indexed), math.ceil(tile_values / (usual["dimensions"] + _ROW_VALUES))),
         "tile",
         lambda batch, tiles: _search(shared.value, cosine, batch, tiles),
         "node bigint, digest bigint, links bigint, partner bigint",

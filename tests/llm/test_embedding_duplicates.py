@@ -53,7 +53,7 @@ def test_with_all_needed_probes_the_result_is_that_of_comparing_all_pairs(crampe
     odd_rows += [(2000, first, None), (2001, first, None), (None, first, 0)]
     given = cramped_spark.createDataFrame(rows + odd_rows, EMBEDDINGS)
     given = given.withColumns({name: F.lit("extra") for name in ("digest", "node", "copies", "kept")})
-    found = embedding_duplicate_groups(given, recall=1, tile_vectors=16).collect()
+    found = embedding_duplicate_groups(given, recall=1, tile_values=1184).collect()
     assert Counter(map(tuple, found)) == brute_force(rows) + Counter((row[0], 0, row[0], True) for row in odd_rows)
 
 
