@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from stridelake.operators.frames import no_rows, union_all
 from stridelake.plans.jobs import JOBS
 from stridelake.quality.written import Inspection, publish_inspections
+from stridelake.session import side_by_side
 from stridelake.storage.kept import KeptTable
 from stridelake.storage.lake import Lake, Table
 from stridelake.streaming.sinks import start_runs
@@ -108,7 +110,8 @@ def keep_tables(
 
     ``after_commit`` acts before the staged rows are moved in, and again if the run is resumed.
     """
-    for table, schema in tables.items():
+
+    def declare(table: Table, schema: StructType | str) -> None:
         KeptTable(lake, table).declare(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def handle(rows: DataFrame, run_no: int) -> None:
@@ -121,7 +124,7 @@ def keep_tables(
             run.commit()
         if after_commit:
             after_commit(run)
-        for table in tables:
-            run.deliver(table)
+        side_by_side(lake.spark, *(partial(run.deliver, table) for table in tables))
 
+    side_by_side(lake.spark, *(partial(declare, table, schema) for table, schema in tables.items()))
     return start_runs(lake, name, stream, handle, list(tables), every)
