@@ -1,9 +1,12 @@
 """Groups of near-duplicate embeddings, found with a product-quantization index.
 
-Equal vectors are reduced to one. The inverted lists of each label are packed into shards, and every
-vector goes as a query to the shards whose lists it probes. Overfull shards are cut into tiles. A tile
-shortlists by table lookup, reranks by exact cosine, and returns link counts and a spanning forest
-instead of pairs.
+1. Equal vectors are reduced to one, and every vector is indexed.
+2. The inverted lists of each label are packed into shards. These hold codes only, so they are few, and
+   every vector goes as a query to those whose lists it probes.
+3. Table lookups tell in which lists a query has a likely partner, and which codes are such partners.
+4. Only those vectors are brought together for their exact cosines.
+
+Overfull shards are cut into tiles. A tile returns link counts and a spanning forest, never its pairs.
 """
 
 from __future__ import annotations
@@ -14,26 +17,32 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.arrays import binary_array, bounds_of, flat_bytes, least_connected, list_array
+from stridelake.llm.arrays import binary_array, bounds_of, flat_bytes, least_connected, list_array, run_bounds
 from stridelake.llm.batches import Columns, map_groups, map_values
 from stridelake.llm.quantization import Quantizer, unit_vectors
 from stridelake.operators.components import connected_components
-from stridelake.operators.joins import lookup, lookup_large
-from stridelake.storage.workspace import materialize
+from stridelake.operators.frames import union_all
+from stridelake.operators.joins import lookup, lookup_large, prefilter
+from stridelake.storage.workspace import materialize, materialize_result
 
-# A tile holds indexed vectors with about this many numbers, and four times as many queries. Larger tiles
-# need more memory, and fewer copies of each vector.
+# A tile holds indexed vectors with about this many numbers. Larger tiles need more memory, and fewer copies
+# of each vector.
 TILE_VALUES = 2**19
 
+# For each of those vectors a tile has this many queries, and room for this many codes in its place.
+_QUERIES_PER_VECTOR, _CODES_PER_VECTOR = 4, 32
+
 # What a row of a tile holds besides its vector counts as this many numbers.
 _ROW_VALUES = 64
 
-_QUERIES_PER_STEP = 256
+_QUERIES_PER_STEP, _STORED_PER_STEP = 512, 2048
 _SAMPLED_PER_LIST = 8
 _DIGEST = ["digest", "second_digest"]
+_VECTOR = ["node", "digest"]
 
 
 def embedding_duplicate_groups(
@@ -75,18 +84,20 @@ def embedding_duplicate_groups(
         "home int, probes array<int>, code binary, least_score float",
         ["node", "digest", "copies", "label", "embedding"],
     )
+    tile_vectors = math.ceil(tile_values / (usual["dimensions"] + _ROW_VALUES))
+    likely = materialize_result(vectors.sparkSession, lambda: _shortlisted(materialize(indexed), shared, tile_vectors))
     found = map_groups(
-        _tiles(materialize(indexed), math.ceil(tile_values / (usual["dimensions"] + _ROW_VALUES))),
+        _tiles(likely.where("is_partner"), likely.where("size(probes) > 0"), tile_vectors, tile_vectors),
         "tile",
-        lambda batch, tiles: _search(shared.value, cosine, batch, tiles),
+        lambda batch, tiles: _rerank(cosine, batch, tiles),
         "node bigint, digest bigint, links bigint, partner bigint",
     )
     found = materialize(found)
 
-    links = found.groupBy("node", "digest").agg(F.sum("links").alias("links"))
+    links = found.groupBy(_VECTOR).agg(F.sum("links").alias("links"))
     components = connected_components(found.select("node", "partner"))
     summary = (
-        different.join(links, ["node", "digest"], "left")
+        different.join(links, _VECTOR, "left")
         .join(components, "node", "left")
         .selectExpr(*_DIGEST, "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(least, node) AS least")
     )
@@ -125,64 +136,124 @@ def _index(quantizer: Quantizer, embeddings: pa.ListArray) -> Columns:
     return home, probes, binary_array(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1]), least_score
 
 
-def _tiles(indexed: DataFrame, tile_vectors: int) -> DataFrame:
-    """Copies of the vectors, as ``stored`` or as queries, so that each query meets each vector of its lists once."""
-    shards = indexed.groupBy("label").agg(F.ceil(F.count("*") / tile_vectors).alias("shards"))
-    probed = F.array_distinct(F.transform("probes", lambda probe: probe % F.col("shards")))
-    visits = F.posexplode(F.array_prepend(probed, F.col("home") % F.col("shards"))).alias("visit", "shard")
-    placed = lookup(indexed, shards, "label").select("*", visits).withColumn("stored", F.col("visit") == 0)
+def _shortlisted(indexed: DataFrame, quantizer: Broadcast[Quantizer], tile_vectors: int) -> DataFrame:
+    """The vectors in likely pairs, with the ``probes`` that find a partner and whether each ``is_partner`` itself."""
+    codes = indexed.select(*_VECTOR, "label", "home", "code", "least_score")
+    queries = indexed.select(*_VECTOR, "label", "home", "probes", "embedding")
+    hits = map_groups(
+        _tiles(codes, queries, _CODES_PER_VECTOR * tile_vectors, tile_vectors),
+        "tile",
+        lambda batch, tiles: _look_up(quantizer.value, batch, tiles),
+        "node bigint, digest bigint, probe int",
+    )
+    roles = F.collect_set("probe").alias("probes"), F.bool_or(F.isnull("probe")).alias("is_partner")
+    wanted = materialize(hits.groupBy(_VECTOR).agg(*roles))
+    whole = indexed.select(*_VECTOR, "label", "home", "copies", "embedding")
+    return prefilter(whole, "digest", wanted, "digest").join(wanted, _VECTOR)
+
+
+def _tiles(stored: DataFrame, queries: DataFrame, shard_rows: int, tile_vectors: int) -> DataFrame:
+    """Copies of the rows of both sides, so that each query meets each stored row of the lists it probes once."""
+    shards = stored.groupBy("label").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
+    at_home = stored.withColumns({"stored": F.lit(True), "probes": F.array("home")})
+    visited = F.explode(F.array_distinct(F.transform("probes", lambda probe: probe % F.col("shards"))))
+    both = union_all([at_home, queries.withColumn("stored", F.lit(False))])
+    placed = lookup(both, materialize(shards), "label").withColumn("shard", visited)
     blocks = placed.groupBy("label", "shard").agg(
-        F.ceil(F.count_if("stored") / (1.5 * tile_vectors)).alias("stored_blocks"),
-        F.ceil(F.count_if(~F.col("stored")) / (4 * tile_vectors)).alias("query_blocks"),
+        F.ceil(F.count_if("stored") / (1.5 * shard_rows)).alias("stored_blocks"),
+        F.ceil(F.count_if(~F.col("stored")) / (_QUERIES_PER_VECTOR * tile_vectors)).alias("query_blocks"),
     )
 
-    def by_role(stored: str, query: str) -> Column:
-        return F.when(F.col("stored"), F.col(stored)).otherwise(F.col(query))
+    def by_role(of_stored: str, of_query: str) -> Column:
+        return F.when(F.col("stored"), F.col(of_stored)).otherwise(F.col(of_query))
 
     return (
-        lookup(placed, materialize(blocks.where("stored_blocks > 0")), ["label", "shard"])
+        lookup(placed, materialize(blocks.where("stored_blocks > 0 AND query_blocks > 0")), ["label", "shard"])
+        .withColumn("probes", F.filter("probes", lambda probe: probe % F.col("shards") == F.col("shard")))
         .withColumn("own", F.pmod("digest", by_role("stored_blocks", "query_blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), by_role("query_blocks", "stored_blocks") - 1)))
         .withColumn("tile", F.xxhash64("label", "shard", by_role("own", "other"), by_role("other", "own")))
-        .select("tile", "stored", *indexed.drop("label").columns)
+        .select("tile", *both.drop("label").columns)
     )
 
 
-def _search(quantizer: Quantizer, cosine: float, rows: pa.RecordBatch, tiles: np.ndarray) -> Columns:
+def _look_up(quantizer: Quantizer, rows: pa.RecordBatch, tiles: np.ndarray) -> Columns:
+    """Each likely partner among the codes of some tiles, and each query with every ``probe`` that finds one."""
+    is_partner, hits = np.zeros(len(rows), bool), [np.zeros((2, 0), np.int64)]
+    for tile in _stocked_tiles(rows, tiles):
+        codes = flat_bytes(rows["code"].take(tile.stored))[0].reshape(len(tile.stored), -1)
+        least_scores = rows["least_score"].take(tile.stored).to_numpy()
+        for queries, asked in tile.query_steps():
+            tables = quantizer.tables(asked)
+            for home, asking, part in tile.probed_lists(queries):
+                likely = quantizer.scores(asked, tables, asking, home, codes[part]) >= least_scores[part]
+                if likely.any():
+                    likely &= tile.counted(queries[asking], home, part)
+                    is_partner[tile.stored[part]] |= likely.any(axis=0)
+                    finders = queries[asking[likely.any(axis=1)]]
+                    hits.append(np.stack([finders, np.full(len(finders), home)]))
+    partners, (finders, probes) = np.flatnonzero(is_partner), np.unique(np.concatenate(hits, axis=1), axis=1)
+    named = rows.select(_VECTOR).take(np.concatenate([partners, finders]))
+    return *named.columns, pa.concat_arrays([pa.nulls(len(partners), pa.int64()), pa.array(probes)])
+
+
+def _rerank(cosine: float, rows: pa.RecordBatch, tiles: np.ndarray) -> Columns:
     """For each row of some tiles that has partners there: how many, copies included, and one of its component."""
     copies = rows["copies"].to_numpy()
     links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    for first, end in pairwise(tiles):
-        for pairs in _close_pairs(quantizer, cosine, rows.slice(first, end - first)):
-            pairs += first
-            np.add.at(links, pairs.ravel(), copies[pairs[::-1]].ravel())
-            root = least_connected(len(rows), *root[pairs])[root]
+    for tile in _stocked_tiles(rows, tiles):
+        vectors = _matrix(rows["embedding"].take(tile.stored))
+        for queries, asked in tile.query_steps():
+            for home, asking, part in tile.probed_lists(queries):
+                ones, others = queries[asking], tile.stored[part]
+                close = (asked[asking] @ vectors[part].T >= cosine) & tile.counted(ones, home, part)
+                links[ones] += close @ copies[others]
+                links[others] += copies[ones] @ close
+                # In a large group of near copies, nearly all pairs are connected already.
+                one, other = np.nonzero(close & (root[ones][:, None] != root[others]))
+                if len(one):
+                    root = least_connected(len(rows), root[ones[one]], root[others[other]])[root]
     linked = np.flatnonzero(links)
-    return rows["node"].take(linked), rows["digest"].take(linked), links[linked], rows["node"].take(root[linked])
-
-
-def _close_pairs(quantizer: Quantizer, cosine: float, tile: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """In bounded steps, the queries of a tile above the stored vectors that they link with."""
-    vectors, codes = _matrix(tile["embedding"]), flat_bytes(tile["code"])[0].reshape(len(tile), -1)
-    homes, digests, least_scores = (tile[name].to_numpy() for name in ("home", "digest", "least_score"))
-    is_stored = tile["stored"].to_numpy(zero_copy_only=False)
-    lists = {home: np.flatnonzero(is_stored & (homes == home)) for home in np.unique(homes[is_stored])}
-    all_queries = np.flatnonzero(~is_stored)
-    for start in range(0, len(all_queries), _QUERIES_PER_STEP):
-        queries = all_queries[start : start + _QUERIES_PER_STEP]
-        asked, probes = vectors[queries], tile["probes"].take(queries)
-        tables = quantizer.tables(asked)
-        prober, probed = probes.value_parent_indices().to_numpy(), probes.flatten().to_numpy()
-        for home, stored in lists.items():
-            asking = prober[probed == home]
-            shortlist = quantizer.scores(asked, tables, asking, home, codes[stored]) >= least_scores[stored]
-            asking = queries[asking]
-            shortlist &= (homes[asking] != home)[:, None] | (digests[asking][:, None] < digests[stored])
-            if shortlist.any():
-                ones, others = shortlist.any(axis=1), shortlist.any(axis=0)
-                exact = vectors[asking[ones]] @ vectors[stored[others]].T
-                one, other = np.nonzero(shortlist[ones][:, others] & (exact >= cosine))
-                yield np.stack([asking[ones][one], stored[others][other]])
+    return *rows.select(_VECTOR).take(linked).columns, links[linked], rows["node"].take(root[linked])
+
+
+def _stocked_tiles(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[_Tile]:
+    """The tiles that have stored rows. Blocks are dealt by hash, so a small one may stay empty."""
+    tiles = (_Tile(rows, first, end) for first, end in pairwise(bounds))
+    return (tile for tile in tiles if len(tile.stored))
+
+
+class _Tile:
+    """The rows of a batch from ``first`` until ``end``. ``stored`` has the places of the stored ones, list by list."""
+
+    def __init__(self, rows: pa.RecordBatch, first: int, end: int):
+        self._rows, self._homes, self._digests = rows, rows["home"].to_numpy(), rows["digest"].to_numpy()
+        is_stored = rows["stored"][first:end].to_numpy(zero_copy_only=False)
+        stored, self._queries = first + np.flatnonzero(is_stored), first + np.flatnonzero(~is_stored)
+        self.stored = stored[np.argsort(self._homes[stored])]
+        self._cuts = np.union1d(run_bounds(self._homes[self.stored]), np.arange(0, len(stored), _STORED_PER_STEP))
+
+    def query_steps(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places and unit vectors of the queries, a bounded number at a time."""
+        for start in range(0, len(self._queries), _QUERIES_PER_STEP):
+            queries = self._queries[start : start + _QUERIES_PER_STEP]
+            yield queries, _matrix(self._rows["embedding"].take(queries))
+
+    def probed_lists(self, queries: np.ndarray) -> Iterator[tuple[int, np.ndarray, slice]]:
+        """Each list that some of the queries probe, which of them do, and a bounded part of it in ``stored``."""
+        probes = self._rows["probes"].take(queries)
+        probed = probes.flatten().to_numpy()
+        order = np.argsort(probed, kind="stable")
+        probers, homes = probes.value_parent_indices().to_numpy()[order], self._homes[self.stored[self._cuts[:-1]]]
+        spans = np.searchsorted(probed[order], [homes, homes + 1])
+        for home, first, end, part in zip(homes, *spans, pairwise(self._cuts)):
+            if first < end:
+                yield home, probers[first:end], slice(*part)
+
+    def counted(self, queries: np.ndarray, home: int, part: slice) -> np.ndarray:
+        """Which pairs count. Two vectors of one list meet in both roles, and count in just one."""
+        in_order = self._digests[queries][:, None] < self._digests[self.stored[part]]
+        return (self._homes[queries] != home)[:, None] | in_order
 
 
 def _matrix(embeddings: pa.ListArray) -> np.ndarray:

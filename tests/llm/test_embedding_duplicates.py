@@ -57,6 +57,17 @@ def test_with_all_needed_probes_the_result_is_that_of_comparing_all_pairs(crampe
     assert Counter(map(tuple, found)) == brute_force(rows) + Counter((row[0], 0, row[0], True) for row in odd_rows)
 
 
+def test_lists_that_span_several_shards_and_tiles_lose_no_link(spark):
+    random = np.random.default_rng(3)
+    apart = unit_vectors(random.normal(size=(400, 16)))
+    crowd = apart[0] + random.normal(0, 0.003, (600, 16))
+    vectors = np.concatenate([apart, crowd, partners_at(apart[:100], 0.95, random)])
+    rows = [(i, vector.tolist(), 0) for i, vector in enumerate(vectors)]
+    given = spark.createDataFrame(rows, EMBEDDINGS)
+    found = embedding_duplicate_groups(given, recall=1, sample_values=16 * 24, tile_values=320).collect()
+    assert Counter(map(tuple, found)) == brute_force(rows)
+
+
 def test_the_default_probes_find_nearly_all_pairs_at_the_threshold(spark):
     random = np.random.default_rng(2)
     vectors = unit_vectors(random.normal(size=(2000, 64)))
