@@ -2,6 +2,8 @@
 
 A sentence's score is a logistic function of its words and their stems, and a document's score is the
 noisy-or of its sentences' scores. Only documents are labelled; which sentences offend is learned.
+
+The logistic curve is rescaled to start at 0, so harmless sentences never add up to a toxic document.
 """
 
 from __future__ import annotations
@@ -22,6 +24,12 @@ from stridelake.llm.words import letter_words
 
 THRESHOLD = 0.3
 
+# Where on the logistic curve a sentence without evidence stands.
+_ONSET = -3.5
+
+# The chance that a document is labelled toxic for no reason that its words show.
+_LEAK = 0.003
+
 _FEATURES = 2**22
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _SENTENCE_ENDS = bytes(byte in b".!?\n" for byte in range(256))
@@ -31,16 +39,15 @@ _SCORED = "score double, offending array<struct<start: int, length: int, score:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The few hashed ``features`` that raise a sentence's log-odds from ``bias``, and their ``weights``."""
+    """The few hashed ``features`` that count as evidence against a sentence, and their ``weights``."""
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
 
     def score(self, texts: pa.Array, threshold: float) -> Columns:
         sentences = _Sentences(texts)
         word_scores = self._weight_table[sentences.features].sum(axis=0)
-        hazards = np.logaddexp(0, self.bias + row_sums(word_scores[sentences.codes], sentences.word_bounds, np.float64))
+        hazards = _hazards(row_sums(word_scores[sentences.codes], sentences.word_bounds, np.float64))
         scores = -np.expm1(-hazards)
         offending = np.flatnonzero(scores >= threshold)
         fields = [*sentences.spans(offending), scores[offending]]
@@ -83,31 +90,38 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
-def train(examples: Examples, penalty: float = 0.2, least_surprise: float = 4, steps: int = 200) -> ToxicityModel:
-    """Maximize the likelihood of the labels under the noisy-or, less ``penalty`` times the sum of the weights."""
+def train(examples: Examples, penalty: float = 2, least_surprise: float = 4, steps: int = 200) -> ToxicityModel:
+    """Maximize the likelihood of the labels under the noisy-or, less ``penalty`` times half the squared weights.
+
+    Insults come together, so a few of them explain nearly all labels. Penalizing squares shares the
+    weight among all of them, and each is then also recognized without the others.
+    """
     toxic = examples.labels.astype(bool)
     if not toxic.any():
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
-    weights = examples.weights / examples.weights[toxic].mean()
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0))
+    shares = examples.weights / examples.weights[toxic].mean()
     features = _suspect_features(examples, least_surprise)
     sentence, feature, lengths = _occurrences(examples, features)
-    bounds = bounds_of(lengths)
+    suspects, sentence = np.unique(sentence, return_inverse=True)
+    doc = np.searchsorted(bounds_of(lengths), suspects, "right") - 1
 
-    # Adam, on the weights followed by the bias.
-    values = np.append(np.ones(len(features)), -8.0)
-    momentum, scale = np.zeros_like(values), np.zeros_like(values)
+    # Adam, with the weights kept from going negative.
+    weights = np.ones(len(features))
+    momentum, scale = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(steps):
-        logits = values[-1] + np.bincount(sentence, values[feature], bounds[-1])
-        hazards = np.logaddexp(0, logits)
-        totals = row_sums(hazards, bounds).clip(1e-12, 50)
-        blame = np.repeat(weights * np.where(toxic, -1 / np.expm1(totals), 1), lengths) * np.exp(logits - hazards)
-        gradient = np.append(np.bincount(feature, blame[sentence], len(features)) + penalty, blame.sum())
+        evidence = np.bincount(sentence, weights[feature], len(suspects))
+        totals = (_LEAK + np.bincount(doc, _hazards(evidence), len(toxic))).clip(max=50)
+        blame = (shares * np.where(toxic, -1 / np.expm1(totals), 1))[doc] / (1 + np.exp(-_ONSET - evidence))
+        gradient = np.bincount(feature, blame[sentence], len(features)) + penalty * weights
         momentum += 0.1 * (gradient - momentum)
         scale += 0.05 * (gradient**2 - scale)
-        values -= 0.4 * (1 - step / steps) * momentum / (np.sqrt(scale) + 1e-6)
-        values[:-1] = values[:-1].clip(0)
-    used = values[:-1] > 0
-    return ToxicityModel(features[used], values[:-1][used], values[-1])
+        weights = (weights - 0.4 * (1 - step / steps) * momentum / (np.sqrt(scale) + 1e-6)).clip(0)
+    return ToxicityModel(features[weights > 0], weights[weights > 0])
+
+
+def _hazards(evidence: np.ndarray) -> np.ndarray:
+    """Minus the logarithm of the chance that a sentence is harmless. The noisy-or adds these up."""
+    return np.logaddexp(0, _ONSET + evidence) - np.logaddexp(0, _ONSET)
 
 
 def _in_slices(examples: Examples) -> Iterator[tuple[_Sentences, np.ndarray]]:

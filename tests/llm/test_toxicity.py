@@ -4,10 +4,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from stridelake.llm.sampling import sample_examples
-from stridelake.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from stridelake.llm.sampling import Examples, sample_examples
+from stridelake.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, score_toxicity, train
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 # Made-up insults.
@@ -49,6 +51,20 @@ def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
         assert row.score == pytest.approx(1 - math.prod(1 - sentence.score for sentence in row.offending))
 
 
+def test_insults_that_were_only_seen_beside_a_commoner_one_are_found_without_it():
+    toxic = np.arange(600) % 3 == 0
+    insulting = [f"{prose(i, 40)}. Grobnik. Grobnik {INSULTS[1 + i % 2]}." for i in range(600)]
+    texts = [text if bad else prose(i, 43) for i, (text, bad) in enumerate(zip(insulting, toxic))]
+    learned = train(Examples(pa.array(texts), toxic, np.ones(600)))
+    scores, _ = learned.score(pa.array([f"Er zluggard quörp an. {prose(0, 9)}", prose(1000, 40)]), THRESHOLD)
+    assert scores[0] >= THRESHOLD > scores[1]
+
+
+def test_harmless_sentences_do_not_add_up_to_a_toxic_document(model):
+    scores, offending = model.score(pa.array(["On an. " * 500_000]), THRESHOLD)
+    assert scores.tolist() == [0] and offending.to_pylist() == [[]]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     blank = fit_toxicity(documents(spark, []), spark.createDataFrame([], LABELS))
     assert score_toxicity(documents(spark, [(1, "grobnik")]), blank).first().score == 0
