@@ -143,12 +143,15 @@ class Lake:
     def stage(self, table: Table, rows: DataFrame) -> None:
         """Replace the table's files and take it off the catalog; :meth:`register` shows them.
 
-        An unpartitioned table stays readable until its new files are complete, and as it was if the write fails.
-        So its new rows may be read from the old ones.
+        The table stays readable until its new files are complete, and as it was if the write fails. So its new
+        rows may be read from the old ones. Only a folder that gets partitions and holds anything else is cleared first.
         """
         if not table.partition_keys and self.folder(table.folder).count("[^_.]*"):
             self._overwrite_at_commit(table, rows)
             self.unregister(table)
+        elif self._holds_only_partitions(table):
+            self._overwrite_partitions(table, rows)
+            self.unregister(table)
         else:
             self.unregister(table)
             _writer(table, rows, "overwrite").save(self.path(table.folder))
@@ -178,18 +181,39 @@ class Lake:
             self.unregister(outer)
         staging.remove()
 
+    def _holds_only_partitions(self, table: Table) -> bool:
+        """Whether the table's folder has partitions by its keys, and nothing besides."""
+        folder, levels = self.folder(table.folder), [f"{key}=*" for key in table.partition_keys]
+        if not levels or not folder.count(_file_pattern(table)):
+            return False
+        return folder.count("[^.]*") == folder.count(levels[0]) + folder.has("_SUCCESS")
+
+    def _overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Replace the partitions that get rows when the job commits, and then empty the others."""
+        folder = self.folder(table.folder)
+        old_files = set(folder.names(_file_pattern(table)))
+        _writer(table, rows, "overwrite").save(self.path(table.folder), partitionOverwriteMode="dynamic")
+        left_over = old_files.intersection(folder.names(_file_pattern(table)))
+        nothing = no_rows(self.spark, rows.drop(*table.partition_keys).schema)
+        for partition in {name.rpartition("/")[0] for name in left_over}:
+            nothing.write.save(self.path(f"{table.folder}/{partition}"), table.format, "overwrite")
+
     def replace_parts(
         self, folder: str, rows: DataFrame, parts: Mapping[str, tuple[str, StructType | str]]
     ) -> list[Table]:
         """Write several Parquet tables in one pass over ``rows``, and return them.
 
         The column ``part`` says where a row goes; ``parts`` gives each part's table name and columns.
+        If the write fails, the tables stay as they were.
         """
         tables = [Table(name, f"{folder}/part={part}", "parquet") for part, (name, _) in parts.items()]
-        for table in tables:
-            self.unregister(table)
-        _writer(Table(folder, folder, "parquet", ("part",)), rows, "overwrite").save(self.path(folder))
+        whole = Table(folder, folder, "parquet", ("part",))
+        if self._holds_only_partitions(whole):
+            self._overwrite_partitions(whole, rows)
+        else:
+            _writer(whole, rows, "overwrite").save(self.path(folder))
         for table, (_, schema) in zip(tables, parts.values(), strict=True):
+            self.unregister(table)
             self.register(table, schema)
         return tables
 
@@ -242,6 +266,10 @@ def _writer(table: Table, rows: DataFrame, mode: str) -> DataFrameWriter:
     return writer.partitionBy(*table.partition_keys) if table.partition_keys else writer
 
 
+def _file_pattern(table: Table) -> str:
+    return "/".join([*(f"{key}=*" for key in table.partition_keys), "part-*"])
+
+
 def _partition_at(path: str) -> Partition:
     pairs = (name.split("=", 1) for name in path.split("/"))
     return {key: None if value == _NULL_PARTITION else unquote(value) for key, value in pairs}

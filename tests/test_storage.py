@@ -53,6 +53,29 @@ def test_a_table_keeps_its_rows_until_the_new_ones_are_complete(spark, lake):
     assert not lake.may_be_torn(NOTES) and lake.spark.sql(f"SHOW TABLES IN {lake.database} LIKE 'staging*'").isEmpty()
 
 
+def test_a_partitioned_table_keeps_its_rows_until_the_new_ones_are_complete(spark, lake):
+    table, old = replace(NOTES, partition_keys=("topic",)), [(1, "kept"), (2, "a/b = 100%"), (3, None)]
+    lake.replace(table, frame(spark, "id bigint, topic string", old))
+    with pytest.raises(Exception, match="stopped"):
+        lake.replace(table, spark.range(9).selectExpr("id", "IF(id < 8, 'kept', raise_error('stopped')) AS topic"))
+    assert rows_of(lake.read(table)) == old
+    assert rows_of(lake.replace(table, lake.read(table).where("id = 1"))) == [(1, "kept")]
+    assert rows_of(lake.replace(table, lake.read(table).where("id > 9"))) == []
+    assert rows_of(lake.replace(DAILY, frame(spark, "note string, day bigint", [("a", 1)]))) == [("a", 1)]
+
+
+def test_tables_written_in_one_pass_outlive_a_failed_write_and_are_emptied_if_they_get_no_rows(spark, lake):
+    def write(part):
+        rows = spark.range(3).selectExpr("id", f"{part} AS part")
+        return lake.replace_parts("sorted", rows, {name: (name, "id bigint") for name in ("good", "bad")})
+
+    tables = write("IF(id > 0, 'good', 'bad')")
+    with pytest.raises(Exception, match="stopped"):
+        write("IF(id < 2, 'bad', raise_error('stopped'))")
+    assert [rows_of(lake.read(table)) for table in tables] == [[(1,), (2,)], [(0,)]]
+    assert [rows_of(lake.read(table)) for table in write("'good'")] == [[(0,), (1,), (2,)], []]
+
+
 def test_appending_adds_columns_fills_missing_ones_and_keeps_old_files(spark, lake):
     lake.append(NOTES, frame(spark, "a int, b string", [(1, "x")]))
     first_files = data_files(lake, NOTES)
