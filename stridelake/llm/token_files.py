@@ -11,7 +11,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +22,23 @@ from stridelake.llm.arrays import binary_array, bounds_of, list_array
 from stridelake.llm.batches import Columns, map_partitions, slices, text_of
 from stridelake.llm.ordering import with_sum_before
 from stridelake.llm.words import split_words
+from stridelake.operators.joins import lookup
 from stridelake.storage.files import Folder
 from stridelake.storage.workspace import materialize
 
 MANIFEST_DDL = "file string, start bigint, n_tokens bigint, n_documents bigint, n_bytes bigint"
 
+_WRITTEN = "file string, n_tokens bigint, n_documents bigint, n_bytes bigint, content binary"
+
+# A row of a bundle is megabytes of packed bits, so the size of a row group is checked after every row.
+_BUNDLE_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(16 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
+
 _REMEMBERED_BYTES = 48 * 2**20
 _WORDS_PER_CALL = 4096
 _SLICE_BYTES = 6 * 2**20
@@ -90,10 +102,11 @@ def write_token_files(
 ) -> DataFrame:
     """Write the ids of all texts, each followed by ``end_id``, in ascending ``doc_id`` order. Returns the manifest.
 
-    ``folder`` must be new, on a store that both Spark and ``pyarrow.fs`` reach. It gets files in the
-    format of :mod:`~stridelake.llm.pfor`, each closed once it has ``file_ids`` ids, and last a
-    manifest that gives each file's ``start`` in the whole sequence. Every attempt of a task writes
-    files of its own and only the manifest says which count, so a lost executor doubles nothing.
+    ``folder`` must be new. It gets files in the format of :mod:`~stridelake.llm.pfor`, each closed once it
+    has ``file_ids`` ids, and last a manifest that gives each file's ``start`` in the whole sequence. Every
+    attempt of a task writes files of its own and only the manifest says which count, so a lost executor
+    doubles nothing. On a store that ``pyarrow.fs`` cannot open, Spark writes the same files as the rows of
+    a Parquet table in ``folder/bundles``.
 
     A null or empty text is just its end id. Null ids come first. Rows that share an id are all
     written, ordered by text.
@@ -106,22 +119,31 @@ def write_token_files(
         raise FileExistsError(f"{folder} holds token files already")
     target.create()
     address = target.qualified()
+    bundled = not _opens_without_spark(address)
     shared = spark.sparkContext.broadcast(encoder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        store, path = _store_of(address)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         part, attempt = TaskContext.get().partitionId(), uuid4().hex[:12]
         for number, (documents, ids) in enumerate(_file_contents(batches, shared.value, end_id, file_ids)):
             name = f"ids-{part:07d}-{number:06d}-{attempt}.pfor"
             content = pfor.pack(documents, ids, percentile)
+            yield [name], [len(ids)], [len(documents)], [len(content)], [content]
+
+    def pack_and_write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        store, path = _store_of(address)
+        for [name], *sizes, [content] in pack(batches):
             with store.open_output_stream(f"{path}/{name}") as stream:
                 stream.write(content)
-            yield [name], [len(ids)], [len(documents)], [len(content)]
+            yield [name], *sizes, [None]
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    written = map_partitions(ordered, write, "file string, n_tokens bigint, n_documents bigint, n_bytes bigint")
-    manifest = with_sum_before(materialize(written), "start", F.col("n_tokens"), F.col("file"))
+    if bundled:
+        map_partitions(ordered, pack, _WRITTEN).write.options(**_BUNDLE_OPTIONS).parquet(f"{folder}/bundles")
+        written = _read_bundles(spark, folder)
+    else:
+        written = materialize(map_partitions(ordered, pack_and_write, _WRITTEN))
+    manifest = with_sum_before(written.drop("content"), "start", F.col("n_tokens"), F.col("file"))
     manifest.write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
@@ -135,22 +157,39 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
 
     With ``as_bytes`` the ids are little-endian unsigned 32-bit integers in one binary value.
     """
-    address = Folder(spark, folder).qualified()
+    source = Folder(spark, folder)
+    address, bundled = source.qualified(), source.has("bundles")
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+        entries = chain.from_iterable(zip(*batch.columns) for batch in batches)
+        if bundled:
+            yield from ((start.as_py(), content.as_py()) for start, content in entries)
+            return
+        store, path = _store_of(address)
+        for start, name in entries:
+            with store.open_input_stream(f"{path}/{name.as_py()}") as stream:
+                yield start.as_py(), stream.read()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        store, path = _store_of(address)
-        for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with store.open_input_stream(f"{path}/{entry['file']}") as stream:
-                file = pfor.TokenFile(stream.read())
+        for start, content in contents(batches):
+            file = pfor.TokenFile(content)
             bounds = bounds_of(file.documents["n_tokens"])
             doc_ids = pa.array(file.documents["doc_id"].copy(), mask=~file.documents["has_id"])
             ids = (binary_array if as_bytes else list_array)(file.ids().astype("<u4", copy=False), bounds)
-            yield doc_ids, entry["start"] + bounds[:-1], np.diff(bounds), ids
-
-    # A given number of partitions is not coalesced by the few bytes of the manifest.
-    entries = read_manifest(spark, folder).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file")
+            yield doc_ids, start + bounds[:-1], np.diff(bounds), ids
+
+    listed = read_manifest(spark, folder).select("start", "file")
+    if bundled:
+        files = lookup(_read_bundles(spark, folder), listed, "file").select("start", "content")
+    else:
+        # A given number of partitions is not coalesced by the few bytes of the manifest.
+        files = listed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file")
     kind = "binary" if as_bytes else "array<bigint>"
-    return map_partitions(entries, read, f"doc_id bigint, start bigint, n_tokens bigint, ids {kind}")
+    return map_partitions(files, read, f"doc_id bigint, start bigint, n_tokens bigint, ids {kind}")
+
+
+def _read_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_WRITTEN).parquet(f"{folder}/bundles")
 
 
 def _file_contents(
@@ -172,6 +211,15 @@ def _file_contents(
         yield np.concatenate(documents), np.concatenate(ids)
 
 
+def _opens_without_spark(address: str) -> bool:
+    """Whether ``pyarrow.fs`` sees a folder. It may lack the scheme, a native library or Hadoop's credentials."""
+    try:
+        store, path = _store_of(address)
+        return store.get_file_info(path).type == FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def _store_of(address: str) -> tuple[FileSystem, str]:
     """The file system and path for a folder as Hadoop names it."""
     scheme, _, rest = address.partition(":")

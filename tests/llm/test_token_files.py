@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from itertools import accumulate
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,15 @@ def encoder():
     return TextEncoder(vocabulary_path("word_bpe_49k.json"), by_word=True)
 
 
+@pytest.fixture(params=["local disk", "store that only Spark opens"])
+def store(request, spark, tmp_path):
+    if request.param == "local disk":
+        return str(tmp_path)
+    mounts = f"mounts{uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mounts}.link./data", tmp_path.as_uri())
+    return f"viewfs://{mounts}/data"
+
+
 @given(st.lists(st.integers(0, 40) | st.integers(0, 2**32 - 1)), st.integers(1, 60), st.integers(1, 100), st.data())
 def test_any_range_of_any_ids_comes_back(values, repeats, percentile, data):
     ids = values * repeats
@@ -56,10 +66,10 @@ def test_ids_are_those_of_the_tokenizer_also_for_remembered_words(name, by_word)
         assert [each.tolist() for each in np.split(ids, bounds[1:-1])] == expected
 
 
-def test_files_hold_all_rows_in_order_and_stray_files_do_not_count(shuffling_spark, encoder, tmp_path):
+def test_files_hold_all_rows_in_order_and_stray_files_do_not_count(shuffling_spark, encoder, store):
     rows = [(None, "no id"), *enumerate(ODD_TEXTS, -3), (40, "twice"), (40, "twice"), (40, "zebra")]
     rows += [(50 + i, prose(i, 200, "de")) for i in range(40)] + [(2**62, prose("long", 60_000))]
-    folder = str(tmp_path / "token files")
+    folder = f"{store}/token files"
     manifest = write_token_files(documents(shuffling_spark, rows[::-1]), folder, encoder, end_id=2, file_ids=1000)
     Folder(shuffling_spark, folder).add_file("ids-0000000-000000-lost.pfor", b"left by a lost attempt")
 
@@ -73,6 +83,6 @@ def test_files_hold_all_rows_in_order_and_stray_files_do_not_count(shuffling_spa
         write_token_files(documents(shuffling_spark, rows), folder, encoder, end_id=2)
 
 
-def test_an_empty_table_gives_no_files(spark, encoder, tmp_path):
-    assert write_token_files(documents(spark, []), str(tmp_path), encoder, end_id=2).isEmpty()
-    assert read_token_files(spark, str(tmp_path)).isEmpty()
+def test_an_empty_table_gives_no_files(spark, encoder, store):
+    assert write_token_files(documents(spark, []), store, encoder, end_id=2).isEmpty()
+    assert read_token_files(spark, store).isEmpty()
