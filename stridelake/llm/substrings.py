@@ -41,7 +41,7 @@ BLOCK_PASSAGES = 4096
 
 _FREQUENT_ANCHOR = 64
 
-_DOC = "doc struct<id: bigint, checksum: int>"
+_DOC = "doc struct<id: bigint, checksum: bigint>"
 _PASSAGE = f"{_DOC}, start int, length int, lead int, anchor bigint"
 _CUT = "text string, n_words bigint, n_removed bigint, spans array<struct<start: int, length: int>>"
 
@@ -104,7 +104,7 @@ def repeated_factors(docs: DataFrame, window: int = 35, block_passages: int = BL
 
 def _document() -> Column:
     """Tells rows apart even if their ids are null or shared."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("id"), F.hash("text").alias("checksum"))
+    return F.struct(F.col("doc_id").cast("bigint").alias("id"), F.xxhash64("text").alias("checksum"))
 
 
 def _with_repeated_anchor(passages: DataFrame, block_passages: int) -> DataFrame:

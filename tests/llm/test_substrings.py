@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stridelake.llm.arrays import bounds_of
 from stridelake.llm.rlz import ReferenceBlock
@@ -58,6 +59,15 @@ def test_removal_equals_counting_all_windows(request, session, window, block):
     assert all(sum(span.length for span in row.spans) == row.n_removed for row in found)
 
 
+def test_texts_with_one_id_and_one_short_hash_do_not_get_each_others_spans(spark):
+    texts = spark.range(400_000).select(F.concat_ws(" ", F.hex(F.xxhash64("id")), "id").alias("text"))
+    alike = texts.groupBy(F.hash("text")).agg(F.min("text").alias("one"), F.max("text").alias("other"))
+    _, one, other = alike.where("one != other").first()
+    rows = [(None, one), (None, other), (1, one)]
+    found = remove_repeats(documents(spark, rows), 2).collect()
+    assert Counter((row.doc_id, row.n_words, row.n_removed, row.text) for row in found) == brute_force(rows, 2)
+
+
 def test_white_space_outside_the_spans_is_untouched(spark):
     rows = [(1, " é\n\nx y z  b\tx y z"), (2, " left\talone \n"), (3, None)]
     found = remove_repeats(documents(spark, rows), 3, ["doc_id", "doc"])
