@@ -59,49 +59,68 @@ def embedding_duplicate_groups(
     :meth:`Quantizer.fit`. The index is fitted on vectors with ``sample_values`` numbers in all, and holds
     every vector.
 
-    A row links with nothing if its id, label or vector is null, if the vector is zero or has a null or
-    non-finite component, or if its length is not the most common one. Repeated rows link with each other.
+    A row links with nothing if its id, label or vector is null, or if the vector is zero or has a null or
+    non-finite component. Only vectors of one length link. Repeated rows link with each other.
     """
     if not 0 < cosine <= 1 or not 0 < recall <= 1:
         raise ValueError("cosine and recall must be above 0 and at most 1")
     rows = vectors.select(F.col("vec_id").cast("bigint"), "label", "embedding")
-    lengths = rows.where(_is_usable()).groupBy(F.size("embedding").alias("dimensions")).count()
-    usual = lengths.orderBy(F.desc("count"), "dimensions").first()
-    if usual is None:
-        return _report(rows.select("vec_id", F.lit(None).alias("n_links"), F.lit(None).alias("least")))
-
-    usable = _is_usable() & (F.size("embedding") == usual["dimensions"])
-    rows = rows.withColumns({name: F.when(usable, F.xxhash64(F.lit(name), "label", "embedding")) for name in _DIGEST})
+    digests = {name: F.when(_is_usable(), F.xxhash64(F.lit(name), "label", "embedding")) for name in _DIGEST}
+    rows = rows.withColumns(digests)
     equals = rows.where("digest IS NOT NULL").groupBy(*_DIGEST, "label")
     one_each = F.first("embedding").alias("embedding"), F.min("vec_id").alias("node"), F.count("*").alias("copies")
     different = materialize(equals.agg(*one_each))
-    quantizer = _fit(different, max(1, sample_values // usual["dimensions"]), cosine, recall)
+    searches = [
+        _search(lot, _fit(lot, count, max(1, sample_values // length), cosine, recall), cosine, tile_values)
+        for lot, count, length in _lots_of_one_length(different)
+    ]
+    if not searches:
+        return _report(rows.select("vec_id", F.lit(None).alias("n_links"), F.lit(None).alias("least")))
+
+    found = materialize(union_all(searches))
+    links = found.groupBy(_VECTOR).agg(F.sum("links").alias("links"))
+    components = connected_components(found.select("node", "partner"))
+    summary = (
+        different.join(links, _VECTOR, "left")
+        .join(components, "node", "left")
+        .selectExpr(*_DIGEST, "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(least, node) AS least")
+    )
+    return _report(lookup_large(rows.select("vec_id", *_DIGEST), summary, _DIGEST, "left"))
+
+
+def _lots_of_one_length(different: DataFrame) -> Iterator[tuple[DataFrame, int, int]]:
+    """The vectors that share an index, with their number and length.
+
+    Lengths up to the same power of two are padded with zeros to the greatest of them, which changes no cosine
+    and leaves at most 32 lots. The original length becomes part of the label.
+    """
+    size = F.size("embedding")
+    power = F.ceil(F.log2(size))
+    zero = F.lit(0).cast(different.schema["embedding"].dataType.elementType)
+    for lot, count, length in different.groupBy(power).agg(F.count("*"), F.max(size)).collect():
+        padded = F.concat("embedding", F.array_repeat(zero, length - size))
+        changes = {"label": F.xxhash64("label", size), "embedding": padded}
+        yield different.where(power == lot).withColumns(changes), count, length
+
+
+def _search(vectors: DataFrame, quantizer: Quantizer, cosine: float, tile_values: int) -> DataFrame:
+    """Index the vectors and query with each. Gives a vector's ``links`` in each tile, and a ``partner`` there."""
     shared = vectors.sparkSession.sparkContext.broadcast(quantizer)
     indexed = map_values(
-        different,
+        vectors,
         F.col("embedding"),
         lambda embeddings: _index(shared.value, embeddings),
         "home int, probes array<int>, code binary, least_score float",
         ["node", "digest", "copies", "label", "embedding"],
     )
-    tile_vectors = math.ceil(tile_values / (usual["dimensions"] + _ROW_VALUES))
+    tile_vectors = math.ceil(tile_values / (quantizer.centroids.shape[1] + _ROW_VALUES))
     likely = materialize_result(vectors.sparkSession, lambda: _shortlisted(materialize(indexed), shared, tile_vectors))
-    found = map_groups(
+    return map_groups(
         _tiles(likely.where("is_partner"), likely.where("size(probes) > 0"), tile_vectors, tile_vectors),
         "tile",
         lambda batch, tiles: _rerank(cosine, batch, tiles),
         "node bigint, digest bigint, links bigint, partner bigint",
     )
-    found = materialize(found)
-
-    links = found.groupBy(_VECTOR).agg(F.sum("links").alias("links"))
-    components = connected_components(found.select("node", "partner"))
-    summary = (
-        different.join(links, _VECTOR, "left")
-        .join(components, "node", "left")
-        .selectExpr(*_DIGEST, "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(least, node) AS least")
-    )
-    return _report(lookup_large(rows.select("vec_id", *_DIGEST), summary, _DIGEST, "left"))
 
 
 def _is_usable() -> Column:
@@ -119,8 +138,7 @@ def _report(rows: DataFrame) -> DataFrame:
     )
 
 
-def _fit(different: DataFrame, sample_rows: int, cosine: float, recall: float) -> Quantizer:
-    count = different.count()
+def _fit(different: DataFrame, count: int, sample_rows: int, cosine: float, recall: float) -> Quantizer:
     early = different.where(F.shiftrightunsigned("digest", 1) / 2.0**63 * count < 2 * sample_rows + 64)
     sample = early.orderBy("second_digest").limit(sample_rows).select("embedding").toArrow()["embedding"]
     lists = max(1, min(math.isqrt(count), len(sample) // _SAMPLED_PER_LIST))

@@ -48,9 +48,9 @@ def test_with_all_needed_probes_the_result_is_that_of_comparing_all_pairs(crampe
     rows = [(i, vector.tolist(), i % 2) for i, vector in enumerate(vectors)]
     rows.append(rows[7])
     first = rows[0][1]
-    unusable = [None, [], [0.0] * 10, *([odd, *first[1:]] for odd in (None, math.nan, math.inf)), first[:9]] * 2
+    unusable = [None, [], [0.0] * 10, *([odd, *first[1:]] for odd in (None, math.nan, math.inf))] * 2
     odd_rows = [(1000 + i, each, 0) for i, each in enumerate(unusable)]
-    odd_rows += [(2000, first, None), (2001, first, None), (None, first, 0)]
+    odd_rows += [(2000, first, None), (2001, first, None), (None, first, 0), (2002, first[:9], 0)]
     given = cramped_spark.createDataFrame(rows + odd_rows, EMBEDDINGS)
     given = given.withColumns({name: F.lit("extra") for name in ("digest", "node", "copies", "kept")})
     found = embedding_duplicate_groups(given, recall=1, tile_values=1184).collect()
@@ -68,6 +68,16 @@ def test_lists_that_span_several_shards_and_tiles_lose_no_link(spark):
     assert Counter(map(tuple, found)) == brute_force(rows)
 
 
+def test_vectors_of_every_length_link_with_those_of_the_same_length_only(spark):
+    random = np.random.default_rng(4)
+    apart = [unit_vectors(random.normal(size=(count, length))) for count, length in ((40, 8), (6, 7), (5, 40))]
+    lots = [np.concatenate([each, each[:1], partners_at(each, 0.95, random)]) for each in apart]
+    lots[0] = np.concatenate([lots[0], np.pad(lots[1], ((0, 0), (0, 1)))])
+    rows = [[(1000 * lot.shape[1] + i, vector.tolist(), 0) for i, vector in enumerate(lot)] for lot in lots]
+    found = embedding_duplicate_groups(spark.createDataFrame(sum(rows, []), EMBEDDINGS), recall=1).collect()
+    assert Counter(map(tuple, found)) == sum(map(brute_force, rows), Counter())
+
+
 def test_the_default_probes_find_nearly_all_pairs_at_the_threshold(spark):
     random = np.random.default_rng(2)
     vectors = unit_vectors(random.normal(size=(2000, 64)))
