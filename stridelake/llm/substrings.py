@@ -82,7 +82,7 @@ def repeated_factors(docs: DataFrame, window: int = 35, block_passages: int = BL
     settled = F.when(F.col("has_equal"), factor)
     # Sets stay as small as one text allows, however often its row is repeated.
     lists = F.collect_set(to_parse).alias("passages"), F.collect_set(settled).alias("factors")
-    listed = materialize(_with_repeated_anchor(materialize(placed), block_passages).groupBy("doc").agg(*lists))
+    listed = materialize(_per_document(_with_repeated_anchor(materialize(placed), block_passages), *lists))
     wanted = listed.select("doc", "passages").where("size(passages) > 0")
     sources = prefilter(texts, "doc", wanted, "doc").withColumn("text", text_of()).join(wanted, "doc")
     passages = materialize(map_slices(sources, "text", _with_words, f"{_PASSAGE}, crowded boolean, words string"))
@@ -99,7 +99,7 @@ def repeated_factors(docs: DataFrame, window: int = 35, block_passages: int = BL
     parsed = map_groups(union_all(blocks), "anchor", windows.parse, f"{_DOC}, start int, length int")
     singles = (each.select("doc", F.array(factor).alias("factors")) for each in (parsed, *whole))
     found = union_all([listed.select("doc", "factors").where("size(factors) > 0"), *singles])
-    return found.groupBy("doc").agg(F.flatten(F.collect_set("factors")).alias("factors"))
+    return _per_document(found, F.flatten(F.collect_set("factors")).alias("factors"))
 
 
 def _document() -> Column:
@@ -107,6 +107,12 @@ def _document() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("id"), F.xxhash64("text").alias("checksum"))
 
 
+def _per_document(rows: DataFrame, *lists: Column) -> DataFrame:
+    """Collecting lists sorts the rows, and plain numbers sort faster than the struct that holds them."""
+    listed = rows.groupBy("doc.id", "doc.checksum").agg(*lists)
+    return listed.select(F.struct("id", "checksum").alias("doc"), *listed.columns[2:])
+
+
 def _with_repeated_anchor(passages: DataFrame, block_passages: int) -> DataFrame:
     """The passages that share their anchor. Of those known to have an equal, only one is ``to_parse``."""
     # Once stored, the counts get an exchange of their own, so that adaptive execution can split a hot anchor.
