@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stridelake.operators.components import connected_components
 from stridelake.operators.frames import union_all
 from stridelake.operators.joins import lookup, lookup_large, pair_on
+from stridelake.operators.lanes import distinct_readings, sum_per_time
 from stridelake.operators.ownership import ownerships
 from stridelake.session import side_by_side
 from stridelake.storage.workspace import materialize
@@ -52,8 +53,8 @@ def likely_users(steps: DataFrame, motion: DataFrame, customers: DataFrame, crow
     trainer_times = steps.select("serialnumber", F.col("sensorreadingtime").alias("instant"))
     phones, trainers = side_by_side(
         steps.sparkSession,
-        lambda: materialize(phone_times.dropna().distinct()),
-        lambda: materialize(trainer_times.dropna().distinct()),
+        lambda: materialize(distinct_readings(phone_times.dropna(), "instant")),
+        lambda: materialize(distinct_readings(trainer_times.dropna(), "instant")),
     )
 
     likely = _best(_contenders(trainers, phones, ownerships(customers), crowd), "serialnumber")
@@ -83,8 +84,9 @@ def _contenders(trainers: DataFrame, phones: DataFrame, owners: DataFrame, crowd
     crowded one, such as the time that all unset clocks start from, would pair everyone with everyone. So
     a few guesses first set a bar for each serial, and only users who could still reach it are counted.
     """
-    crowded = materialize(trainers.groupBy("instant").count().where(F.col("count") > crowd).select("instant"))
-    apart = lookup(trainers, crowded, "instant", "anti").join(phones, "instant")
+    reports = sum_per_time(trainers.withColumn("count", F.lit(1)), "instant", "count")
+    crowded = materialize(reports.where(F.col("count") > crowd).select("instant"))
+    apart = pair_on(lookup(trainers, crowded, "instant", "anti"), phones, ["instant"], time="instant")
     met_apart = apart.groupBy("serialnumber", "user").agg(F.count("*").alias("shared"))
     if crowded.isEmpty():
         return met_apart

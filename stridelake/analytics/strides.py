@@ -9,7 +9,7 @@ from stridelake.analytics.trainers import mark_steps, of_trusted_trainers
 from stridelake.feeds import ACCELEROMETER
 from stridelake.functions.clock import chunk_of, chunks_around
 from stridelake.functions.readings import AXES, has_finite_axes, magnitude
-from stridelake.operators.joins import lookup_large
+from stridelake.operators.lanes import spread, tasks_for
 from stridelake.operators.ownership import motion_by_trainer, ownerships
 from stridelake.operators.timeline import SHORT_CHUNK_BITS
 from stridelake.operators.zones import trusted_customers
@@ -32,8 +32,7 @@ def strides(steps: DataFrame) -> DataFrame:
     step_time = F.when(F.col("is_step"), F.col("sensorreadingtime"))
     chunks = chunks_around("sensorreadingtime", SHORT_CHUNK_BITS, before=LONGEST_STRIDE_MS, after=0)
     return (
-        mark_steps(steps)
-        .withColumn("chunk", F.explode(chunks))
+        spread(mark_steps(steps).withColumn("chunk", F.explode(chunks)), "chunk", "serialnumber")
         .withColumns({"stride_start": F.max(step_time).over(in_order), "ends_at": F.lead(step_time).over(in_order)})
         .where(F.col("chunk") == chunk_of("stride_start", SHORT_CHUNK_BITS))
         .groupBy("chunk", "serialnumber", "stride_start")
@@ -55,10 +54,13 @@ def stride_features(steps: DataFrame, motion: DataFrame, customers: DataFrame) -
     cells = F.sequence(chunk_of(start, _CELL_BITS), chunk_of(start + (duration - 1), _CELL_BITS))
     placed = strides(of_trusted_trainers(steps, trusted)).withColumn("cell", F.explode(cells))
     usable = motion.select(ACCELEROMETER.columns).where(has_finite_axes())
-    readings = motion_by_trainer(usable, ownerships(trusted), steps, LONGEST_STRIDE_MS).distinct()
+    readings = motion_by_trainer(usable, ownerships(trusted), steps, LONGEST_STRIDE_MS)
+    # One shuffle of the readings serves both to drop their repeats and to meet the strides.
+    place, tasks = ["cell", "serialnumber"], tasks_for(readings, placed)
+    readings = readings.withColumn("cell", chunk_of("timestamp", _CELL_BITS)).repartition(tasks, *place).distinct()
     sway = F.sqrt(sum(F.var_pop(axis) for axis in AXES))
     return (
-        lookup_large(readings.withColumn("cell", chunk_of("timestamp", _CELL_BITS)), placed, ["cell", "serialnumber"])
+        readings.join(placed.repartition(tasks, *place).hint("merge"), place)
         .where((F.col("timestamp") >= start) & (F.col("timestamp") < start + duration))
         .groupBy("serialnumber", "user", "stride_start", "duration_ms", "min_distance")
         .agg(

@@ -61,7 +61,7 @@ class Invocation:
 
     @cached_property
     def lake(self) -> Lake:
-        return Lake(self.spark, self.options.root, self.options.database)
+        return Lake(self.spark, self.options.root, self.options.database, self.options.compress)
 
     def given_feeds(self) -> list[Feed]:
         return [feed for feed in FEEDS if getattr(self.options, feed.name)]
@@ -209,6 +209,7 @@ def _parser() -> ArgumentParser:
     lake, feeds, consent, keys, batches, interval, output = (ArgumentParser(add_help=False) for _ in range(7))
     lake.add_argument("--root", required=True, help="the folder below which the lake's tables lie")
     lake.add_argument("--database", required=True, help="the catalog database in which they are registered")
+    lake.add_argument("--compress", action="store_true", help="write JSON tables with gzip")
     for feed in FEEDS:
         feeds.add_argument(_option(feed), nargs="+", metavar="FOLDER", help="the feed's landing folders")
     consent.add_argument("--without-withdrawn", action="store_true", help="leave out customers who have withdrawn")

@@ -12,7 +12,8 @@ from stridelake.functions.readings import has_finite_axes, has_valid_distance
 from stridelake.models import distance
 from stridelake.models.examples import Examples
 from stridelake.models.metrics import report, root_mean_squared_error
-from stridelake.operators.joins import prefilter, unseen_rows
+from stridelake.operators.joins import prefilter
+from stridelake.operators.lanes import aggregate_readings
 from stridelake.operators.zones import PAIR_COLUMNS, PAIR_DDL
 from stridelake.plans import tables
 from stridelake.plans.run import attach_tables
@@ -47,9 +48,12 @@ def score_run(lake: Lake, run_no: int) -> None:
     examples = lake.read(tables.MACHINE_LEARNING_CURATED).where(has_finite_axes() & has_valid_distance())
     model = LinearRegressionModel.load(lake.path(f"{_MODELS}/{run_no - 1}"))
     with scratch():
-        added = materialize(examples.where(F.col("run_no") == run_no).select(PAIR_COLUMNS).distinct())
+        added = materialize(examples.where(F.col("run_no") == run_no).select(*PAIR_COLUMNS, "run_no"))
         known = prefilter(examples.where(F.col("run_no") < run_no), "sensorreadingtime", added, "sensorreadingtime")
-        unseen = unseen_rows(added, known).withColumn("trained_on", F.lit(saved["trained_on"]).cast("bigint"))
+        both = added.union(known.select(added.columns))
+        first = aggregate_readings(both, PAIR_COLUMNS, "sensorreadingtime", F.min("run_no").alias("run_no"))
+        unseen = first.where(F.col("run_no") == run_no).drop("run_no")
+        unseen = unseen.withColumn("trained_on", F.lit(saved["trained_on"]).cast("bigint"))
         lake.put_partition(PREDICTIONS, distance.predict(model, unseen), run_no=run_no)
 
     labelled = lake.read(PREDICTIONS).where(F.col("run_no") == run_no).selectExpr(

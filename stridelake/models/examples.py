@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stridelake.feeds import ACCELEROMETER, STEP_TRAINER
 from stridelake.functions.readings import STEP_DISTANCE_MM, has_finite_axes, has_valid_distance, magnitude
 from stridelake.operators.joins import lookup_large
+from stridelake.operators.lanes import distinct_readings
 from stridelake.operators.ownership import steps_of_curated_serials
 from stridelake.operators.zones import join_on_time, of_trusted_users, trusted_customers
 from stridelake.session import side_by_side
@@ -34,7 +35,10 @@ class Examples:
         """From the two sensor tables of the trusted zone."""
         steps = steps.where(F.isnotnull("sensorreadingtime") & has_valid_distance())
         motion = motion.where(F.isnotnull("timestamp") & has_finite_axes())
-        return cls(steps.select(STEP_TRAINER.columns).distinct(), motion.select(ACCELEROMETER.columns).distinct())
+        return cls(
+            distinct_readings(steps.select(STEP_TRAINER.columns), STEP_TRAINER.time_column),
+            distinct_readings(motion.select(ACCELEROMETER.columns), ACCELEROMETER.time_column),
+        )
 
     @classmethod
     def from_landing(cls, customers: DataFrame, motion: DataFrame, steps: DataFrame) -> Examples:

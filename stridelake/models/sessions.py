@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.clock import floor_div
+from stridelake.functions.clock import chunk_of, floor_div
 from stridelake.functions.readings import (
     SESSION_GAP_MS,
     STEP_DISTANCE_MM,
@@ -21,6 +21,7 @@ from stridelake.functions.readings import (
 )
 from stridelake.operators.clocks import on_phone_clocks
 from stridelake.operators.frames import union_all
+from stridelake.operators.lanes import STRETCH_BITS, aggregate_readings, join_in_lanes, tasks_for
 from stridelake.operators.ownership import CLOCK_ERROR_MS, motion_by_trainer, ownerships
 from stridelake.operators.timeline import merge_spans, with_previous
 from stridelake.operators.zones import of_trusted_users, trusted_customers
@@ -73,15 +74,15 @@ def session_traits(motion: DataFrame, steps: DataFrame, customers: DataFrame) ->
 
 def _session_sums(motion: DataFrame, steps: DataFrame, trusted: DataFrame) -> DataFrame:
     """Per user and session, sums over its instants of the magnitude m, the trainer's distance d and their products."""
-    readings = of_trusted_users(motion.where("timestamp IS NOT NULL"), trusted).groupBy("user", "timestamp")
-    phone = materialize(readings.agg(F.max(F.when(has_finite_axes(), magnitude())).alias("m")))
-    trainer = (
-        on_phone_clocks(steps, phone, trusted)
-        .groupBy("timestamp", "serialnumber")
-        .agg(F.min(F.when(has_valid_distance(), F.col("distancefromobject"))).cast("double").alias("d"))
-    )
+    lengths = motion.select("user", "timestamp", F.when(has_finite_axes(), magnitude()).alias("m"))
+    readings = of_trusted_users(lengths.where("timestamp IS NOT NULL"), trusted)
+    phone = materialize(aggregate_readings(readings, ["user", "timestamp"], "timestamp", F.max("m").alias("m")))
+    moment = ["timestamp", "serialnumber"]
+    nearest = F.min(F.when(has_valid_distance(), F.col("distancefromobject"))).cast("double").alias("d")
+    trainer = aggregate_readings(on_phone_clocks(steps, phone, trusted), moment, "timestamp", nearest)
     by_trainer = motion_by_trainer(phone, ownerships(trusted), steps, CLOCK_ERROR_MS)
-    paired = by_trainer.join(trainer, ["timestamp", "serialnumber"])
+    together = [chunk_of("timestamp", STRETCH_BITS), "serialnumber"]
+    paired = join_in_lanes(by_trainer, trainer, moment, together, tasks_for(by_trainer, trainer))
 
     m, d, one = F.col("m"), F.col("d"), F.lit(1)
     frozen = F.when(m == F.col("previous"), 1).otherwise(0)

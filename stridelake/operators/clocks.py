@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from stridelake.feeds import STEP_TRAINER
 from stridelake.functions.clock import chunk_of, chunks_around
 from stridelake.operators.frames import union_all
-from stridelake.operators.joins import lookup, pair_on
-from stridelake.operators.ownership import CLOCK_ERROR_MS, motion_by_trainer, ownerships
+from stridelake.operators.joins import lookup
+from stridelake.operators.lanes import spread
+from stridelake.operators.ownership import CLOCK_ERROR_MS, motion_by_trainer, ownerships, pair_stored
 from stridelake.operators.zones import PAIR_COLUMNS, trusted_customers
 from stridelake.storage.workspace import materialize
 
 # Clocks are compared in cells of about four seconds.
 _CELL_BITS = 12
 
+# Votes are counted in chunks of 1,024 cells, and the counts are then added up in bands of 128 shifts.
+_CELLS_PER_CHUNK_BITS, _BAND_BITS = 10, 7
+
 
 def clock_offsets(steps: DataFrame, motion: DataFrame, customers: DataFrame, reach: int = CLOCK_ERROR_MS) -> DataFrame:
     """Per serial, the shift within ``reach`` that makes most of its times meet a time of its owners' phones.
@@ -27,13 +31,19 @@ def clock_offsets(steps: DataFrame, motion: DataFrame, customers: DataFrame, rea
     shift, votes = F.col("shift"), F.col("count")
     real_shift = shift.isNotNull()
     in_reach = F.filter("phone_times", lambda time: F.abs(F.col("step_time") - time) <= reach)
-    return (
+    per_chunk = (
         _times_per_cell(steps, phones, reach)
         .withColumn("step_time", F.explode("step_times"))
         .withColumn("phone_time", F.explode(F.array_append(in_reach, F.lit(None).cast("bigint"))))
-        .select("serialnumber", (F.col("step_time") - F.col("phone_time")).cast("int").alias("shift"))
-        .groupBy("serialnumber", "shift")
+        .select("chunk", "serialnumber", (F.col("step_time") - F.col("phone_time")).cast("int").alias("shift"))
+        .groupBy("chunk", "serialnumber", "shift")
         .count()
+    )
+    banded = per_chunk.drop("chunk").withColumn("band", F.shiftright(shift, _BAND_BITS))
+    return (
+        spread(banded, "serialnumber", "band")
+        .groupBy("serialnumber", "band", "shift")
+        .agg(F.sum(votes).alias("count"))
         .groupBy("serialnumber")
         .agg(
             F.max_by(shift, F.when(real_shift, F.struct(votes, -F.abs(shift), -shift))).alias("offset_ms"),
@@ -54,7 +64,7 @@ def pairs_on_corrected_clocks(steps: DataFrame, motion: DataFrame, customers: Da
     """
     trusted = trusted_customers(customers)
     own_motion = motion_by_trainer(motion, ownerships(trusted), steps, CLOCK_ERROR_MS)
-    pairs = pair_on(on_phone_clocks(steps, motion, trusted), own_motion, ["timestamp", "serialnumber"])
+    pairs = pair_stored(on_phone_clocks(steps, motion, trusted), own_motion, ["timestamp", "serialnumber"], "timestamp")
     return pairs.select(*PAIR_COLUMNS, "offset_ms", "matches_at_offset", "step_instants")
 
 
@@ -79,8 +89,9 @@ def _times_per_cell(steps: DataFrame, phones: DataFrame, reach: int) -> DataFram
     step_times = steps.select(
         "serialnumber", "sensorreadingtime", chunk_of("sensorreadingtime", _CELL_BITS).alias("cell")
     )
+    times = union_all([phone_times, step_times.dropna()]).withColumn("chunk", chunk_of("cell", _CELLS_PER_CHUNK_BITS))
     return (
-        union_all([phone_times, step_times.dropna()])
-        .groupBy("cell", "serialnumber")
+        spread(times, "chunk", "serialnumber")
+        .groupBy("chunk", "serialnumber", "cell")
         .agg(F.collect_set("sensorreadingtime").alias("step_times"), F.collect_set("timestamp").alias("phone_times"))
     )

@@ -32,6 +32,24 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all that a frame reads, as far as it is known. Unlike an estimate, joins do not multiply it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sizes = (int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
+    return sum(size for size in sizes if size != unknown)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def advised_partition_bytes(spark: SparkSession) -> int:
+    """``spark.sql.adaptive.advisoryPartitionSizeInBytes`` in bytes."""
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) or "64m"
+    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(advised)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing may be broadcast."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

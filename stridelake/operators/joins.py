@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.functions.clock import chunk_of
 from stridelake.functions.quoting import column, identifier
-from stridelake.operators.frames import broadcast_limit, fits_broadcast, literal_rows, union_all
+from stridelake.operators.frames import broadcast_limit, fits_broadcast, literal_rows, shuffle_partitions, union_all
+from stridelake.operators.lanes import STRETCH_BITS, join_in_lanes, tasks_for
 
 # How many ways a key's rows are spread by a lookup, and so how often its table of keys is copied.
 SALTS, LARGE_TABLE_SALTS = 8, 2
@@ -44,7 +46,8 @@ def lookup(rows: DataFrame, keys: DataFrame, on: str | list[str], how: str = "in
     """
     if fits_broadcast(keys):
         return _in_column_order(rows, rows.join(F.broadcast(keys), on, how))
-    return salted_join(rows, keys, on, how)
+    # A hash join spares the rows a sort, which would spill them and tear their sessions apart.
+    return salted_join(rows, keys.hint("shuffle_hash"), on, how)
 
 
 def lookup_large(rows: DataFrame, keys: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -61,9 +64,9 @@ def salted_join(
 
     A few salts are enough on any cluster. Salting gives an aggregated ``keys`` an exchange of its
     own, which lets adaptive execution split the partitions that are still too large as finely as
-    their size demands.
+    their size demands. All rows of a task get one salt, so neighbours stay together and compress well.
     """
-    salted = rows.withColumn("_salt", _one_below(F.lit(salts), rows))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = keys.withColumn("_salt", _each_below(F.lit(salts)))
     joined = salted.join(copied, [on, "_salt"] if isinstance(on, str) else [*on, "_salt"], how)
     return _in_column_order(rows, joined.drop("_salt"))
@@ -75,6 +78,7 @@ def pair_on(
     on: list[str],
     stripe_rows: int = STRIPE_ROWS,
     samples: Sequence[DataFrame] = (),
+    time: str | None = None,
 ) -> DataFrame:
     """Inner join of two large tables in which a key may repeat on both sides.
 
@@ -84,18 +88,27 @@ def pair_on(
     and every combination of a left and a right stripe is joined as a tile of its own.
 
     ``samples`` may give ``SAMPLE_FRACTION`` of each side, if the caller has a cheaper or better way to them.
+    If ``time`` names one of the keys, rows are shuffled by stretches of it; see :mod:`stridelake.operators.lanes`.
     """
     left, right = left.dropna(subset=on), right.dropna(subset=on)
-    tasks, fraction = _shuffle_partitions(left), min(1.0, _SAMPLED_PER_STRIPE / stripe_rows)
+    tasks, fraction = shuffle_partitions(left.sparkSession), min(1.0, _SAMPLED_PER_STRIPE / stripe_rows)
     samples = samples or [side.sample(fraction, seed) for seed, side in enumerate((left, right))]
     busiest = _busiest_keys(*samples, on, fraction * stripe_rows, max_stripes=tasks)
     found = [row.asDict() for row in busiest.take(MAX_TILED_KEYS)]
+    together, by_size = _neighbourhood(on, time, found), tasks_for(left, right)
     if not found:
-        return left.join(right, on)
+        return join_in_lanes(left, right, on, together, by_size) if time else left.join(right, on)
+    tasks = max(tasks, by_size)
+
+    def joined(left: DataFrame, right: DataFrame, *tile: str) -> DataFrame:
+        if time:
+            return join_in_lanes(left, right, [*on, *tile], [*together, *tile], tasks)
+        # A given number of partitions is not coalesced by bytes.
+        return left.repartition(tasks, *on, *tile).join(right.repartition(tasks, *on, *tile), [*on, *tile])
+
     striped = [key for key in found if key["_left_stripes"] * key["_right_stripes"] > 1]
-    # A given number of partitions is not coalesced by bytes.
     if not striped:
-        return left.repartition(tasks, *on).join(right.repartition(tasks, *on), on)
+        return joined(left, right)
 
     stripes = literal_rows(left.sparkSession, striped, busiest.schema.toNullable().toDDL())
     tile, turn = ["_left_stripe", "_right_stripe"], F.xxhash64(F.monotonically_increasing_id())
@@ -109,10 +122,9 @@ def pair_on(
             .withColumn(f"_{own}_stripe", F.pmod(turn, F.col(f"_{own}_stripes")).cast("int"))
             .withColumn(f"_{other}_stripe", _each_below(F.col(f"_{other}_stripes")))
             .select(*rows.columns, *tile)
-            .repartition(tasks, *on, *tile)
         )
 
-    return tiled(left, "left", "right").join(tiled(right, "right", "left"), on + tile).drop(*tile)
+    return joined(tiled(left, "left", "right"), tiled(right, "right", "left"), *tile).drop(*tile)
 
 
 def prefilter(rows: DataFrame, key: str, others: DataFrame, other_key: str) -> DataFrame:
@@ -161,8 +173,8 @@ def repeat_evenly(rows: DataFrame, counts: DataFrame) -> DataFrame:
     """
     if counts.where(F.col("copies") > COPIES_PER_TASK).isEmpty():
         return repeat_rows(rows)
-    blocks = _blocks_of_copies(rows, COPIES_PER_TASK)
-    return repeat_rows(blocks.repartition(_shuffle_partitions(rows), *map(column, blocks.columns)).drop("_made"))
+    blocks, tasks = _blocks_of_copies(rows, COPIES_PER_TASK), shuffle_partitions(rows.sparkSession)
+    return repeat_rows(blocks.repartition(tasks, *map(column, blocks.columns)).drop("_made"))
 
 
 def split_copies(rows: DataFrame, most: int) -> DataFrame:
@@ -175,10 +187,6 @@ def _blocks_of_copies(rows: DataFrame, most: int) -> DataFrame:
     return blocks.withColumn("copies", F.expr(f"least(copies - _made, {most})"))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _worth_a_bitmap(rows: DataFrame) -> bool:
     return broadcast_limit(rows.sparkSession) >= _BITMAP_ROW_BYTES and not fits_broadcast(rows)
 
@@ -204,9 +212,15 @@ def _in_column_order(rows: DataFrame, joined: DataFrame) -> DataFrame:
     return joined.select(*map(column, [*own, *(name for name in joined.columns if name not in own)]))
 
 
-def _one_below(count: Column, rows: DataFrame) -> Column:
-    """A number below ``count`` that spreads the identical rows of different tasks, and that a retry gets again."""
-    return F.pmod(F.xxhash64(*map(column, rows.columns), F.spark_partition_id()), count).cast("int")
+def _neighbourhood(on: list[str], time: str | None, busy: list[dict[str, int]]) -> list[Column | str]:
+    """The keys, with the ``time`` coarsened to its stretch wherever that holds none of the ``busy`` keys."""
+    if time is None:
+        return [*on]
+    stretch = chunk_of(time, STRETCH_BITS)
+    if crowded := ", ".join(f"{each}L" for each in {key[time] >> STRETCH_BITS for key in busy}):
+        is_crowded = F.expr(f"shiftright({identifier(time)}, {STRETCH_BITS}) IN ({crowded})")
+        stretch = F.when(is_crowded, F.col(time)).otherwise(stretch)
+    return [stretch if key == time else key for key in on]
 
 
 def _each_below(count: Column) -> Column:

@@ -9,8 +9,11 @@ from stridelake.feeds import STEP_TRAINER
 from stridelake.functions.clock import chunk_of, chunks_around
 from stridelake.functions.readings import AXES
 from stridelake.operators.joins import lookup, lookup_large, pair_on, repeat_rows
+from stridelake.operators.lanes import aggregate_readings
 from stridelake.operators.timeline import with_nearest
 from stridelake.operators.zones import PAIR_COLUMNS, senders, trusted_customers
+from stridelake.session import side_by_side
+from stridelake.storage.workspace import materialize
 
 CLOCK_ERROR_MS = 500
 
@@ -44,6 +47,12 @@ def motion_by_trainer(motion: DataFrame, owners: DataFrame, steps: DataFrame, re
     return lookup(dated, lookup(owners, fleets, "user", "anti"), "user").unionByName(of_fleets)
 
 
+def pair_stored(steps: DataFrame, motion: DataFrame, on: list[str], time: str) -> DataFrame:
+    """:func:`pair_on` for sides that come out of lookups. They are stored, or sampling would shuffle them again."""
+    stored = side_by_side(steps.sparkSession, lambda: materialize(steps), lambda: materialize(motion))
+    return pair_on(*stored, on, time=time)
+
+
 def steps_of_curated_serials(steps: DataFrame, motion: DataFrame, customers: DataFrame) -> DataFrame:
     """The step readings of the trusted zone, each as often as it landed however many customers share its serial."""
     owned = trusted_customers(customers).select("email", "serialnumber")
@@ -54,8 +63,8 @@ def steps_of_curated_serials(steps: DataFrame, motion: DataFrame, customers: Dat
 def pairs_of_one_owner(steps: DataFrame, motion: DataFrame, customers: DataFrame) -> DataFrame:
     """Step and accelerometer readings of one instant whose user is a consenting owner of the trainer."""
     own_motion = motion_by_trainer(motion, ownerships(trusted_customers(customers)), steps)
-    timed = own_motion.withColumnRenamed("timestamp", "sensorreadingtime")
-    return pair_on(steps, timed, ["sensorreadingtime", "serialnumber"]).select(PAIR_COLUMNS)
+    timed = materialize(own_motion.withColumnRenamed("timestamp", "sensorreadingtime"))
+    return pair_on(steps, timed, ["sensorreadingtime", "serialnumber"], time="sensorreadingtime").select(PAIR_COLUMNS)
 
 
 def pairs_nearest_in_time(
@@ -66,12 +75,11 @@ def pairs_nearest_in_time(
     Ties go to the earlier reading, then to the least user, then to the least axes with nulls last.
     """
     axes_nulls_last = [part for axis in AXES for part in (F.isnull(axis), F.col(axis))]
-    candidates = (
-        motion_by_trainer(motion, ownerships(trusted_customers(customers)), steps, reach)
-        .groupBy(F.col("timestamp").alias("sensorreadingtime"), "serialnumber")
-        .agg(F.min(F.struct("user", *axes_nulls_last)).alias("reading"))
-    )
-    probes = steps.groupBy(STEP_TRAINER.columns).agg(F.count("*").alias("copies"))
-    nearest = with_nearest(probes, candidates, "serialnumber", "sensorreadingtime", "reading", reach)
+    time, least = STEP_TRAINER.time_column, F.min(F.struct("user", *axes_nulls_last)).alias("reading")
+    own_motion = motion_by_trainer(motion, ownerships(trusted_customers(customers)), steps, reach)
+    timed = own_motion.withColumnRenamed("timestamp", time)
+    candidates = aggregate_readings(timed, [time, "serialnumber"], time, least)
+    probes = aggregate_readings(steps, STEP_TRAINER.columns, time, F.count("*").alias("copies"))
+    nearest = with_nearest(probes, candidates, "serialnumber", time, "reading", reach)
     chosen = [f"reading.{name}" for name in ("user", *AXES)]
     return repeat_rows(nearest.select(*STEP_TRAINER.columns, *chosen, F.col("gap").alias("gap_ms"), "copies"))

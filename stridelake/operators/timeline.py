@@ -8,30 +8,40 @@ The chunk comes first in each window, because Spark sorts fastest by a leading n
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.functions.clock import chunk_of, chunks_around
 from stridelake.operators.frames import union_all
+from stridelake.operators.lanes import spread
 
 # Chunks of about 70 minutes, and of about 4 minutes where only near neighbours matter.
 CHUNK_BITS, SHORT_CHUNK_BITS = 22, 18
 
 
 def with_previous(
-    points: DataFrame, key: str, time: str, value: str, reach: int, bits: int = SHORT_CHUNK_BITS
+    points: DataFrame,
+    key: str,
+    time: str,
+    value: str,
+    reach: int,
+    bits: int = SHORT_CHUNK_BITS,
+    merge: Callable[[str], Column] | None = None,
 ) -> DataFrame:
     """Add ``previous``: the value of the key's preceding point if it is at most ``reach`` earlier.
 
-    A point near the end of its chunk is lent to the next one.
+    A point near the end of its chunk is lent to the next one. With ``merge``, a key may have several rows at
+    one time; that aggregate of their values makes one point of them, without a shuffle of its own.
     """
     in_order = Window.partitionBy("chunk", key).orderBy(time)
     within_reach = F.try_subtract(time, F.lag(time).over(in_order)) <= reach
+    lent = spread(points.withColumn("chunk", F.explode(chunks_around(time, bits, before=0, after=reach))), "chunk", key)
+    if merge:
+        lent = lent.groupBy("chunk", key, time).agg(merge(value).alias(value))
     return (
-        points.withColumn("chunk", F.explode(chunks_around(time, bits, before=0, after=reach)))
-        .withColumn("previous", F.when(within_reach, F.lag(value).over(in_order)))
+        lent.withColumn("previous", F.when(within_reach, F.lag(value).over(in_order)))
         .where(F.col("chunk") == chunk_of(time, bits))
         .drop("chunk")
     )
@@ -61,7 +71,8 @@ def with_nearest(
     now, earlier, later = F.col(time), F.col("earlier"), F.col("later")
     nearest = F.when(earlier.isNull() | (later[time] - now < now - earlier[time]), later).otherwise(earlier)
     return (
-        together.withColumns(neighbours)
+        spread(together, "chunk", key)
+        .withColumns(neighbours)
         .where("point IS NULL")
         .select(*probes.columns, nearest[value].alias(value), (nearest[time] - now).alias("gap"))
         .where(F.abs("gap") <= reach)

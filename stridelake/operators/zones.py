@@ -27,6 +27,7 @@ from stridelake.operators.joins import (
     repeat_rows,
     split_copies,
 )
+from stridelake.operators.lanes import aggregate_readings, sum_per_time
 
 PAIR_COLUMNS = [*STEP_TRAINER.columns, "user", *AXES]
 PAIR_DDL = f"{STEP_TRAINER.ddl}, user string, x float, y float, z float"
@@ -72,7 +73,7 @@ def join_on_time(steps: DataFrame, motion: DataFrame, samples: Sequence[DataFram
     """:func:`paired_readings` with all columns of both sides, the time only once."""
     time = STEP_TRAINER.time_column
     times = [sample.select(F.col(own).alias(time)) for sample, own in zip(samples, (time, "timestamp"))]
-    return pair_on(steps, motion.withColumnRenamed("timestamp", time), [time], samples=times)
+    return pair_on(steps, motion.withColumnRenamed("timestamp", time), [time], samples=times, time=time)
 
 
 def senders(motion: DataFrame) -> DataFrame:
@@ -108,12 +109,10 @@ def copies_per_instant(steps: DataFrame, motion: DataFrame, *by: str) -> DataFra
     """``step_rows`` and ``motion_rows`` of two weighted tables per non-null ``instant`` and columns ``by``."""
     step_side = steps.selectExpr(*by, "sensorreadingtime AS instant", "copies AS step_rows", "0L AS motion_rows")
     motion_side = motion.selectExpr(*by, "timestamp AS instant", "0L AS step_rows", "copies AS motion_rows")
-    return (
-        step_side.union(motion_side)
-        .where("instant IS NOT NULL")
-        .groupBy(*by, "instant")
-        .agg(F.sum("step_rows").alias("step_rows"), F.sum("motion_rows").alias("motion_rows"))
-    )
+    both, counts = step_side.union(motion_side).where("instant IS NOT NULL"), ("step_rows", "motion_rows")
+    if not by:
+        return sum_per_time(both, "instant", *counts)
+    return aggregate_readings(both, [*by, "instant"], "instant", *(F.sum(name).alias(name) for name in counts))
 
 
 def _accounts(trusted: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stridelake.functions.quoting import column
+from stridelake.feeds import ACCELEROMETER, STEP_TRAINER
 from stridelake.operators.frames import union_all
+from stridelake.operators.lanes import aggregate_readings
 from stridelake.plans.jobs import JOBS, ZONE_JOBS, Landing, ZoneJob
 from stridelake.plans.tables import ZONE_TABLES
 from stridelake.quality.checks import DEFAULT_CHECKS, Check, publish_outcomes
@@ -28,6 +29,8 @@ log = logging.getLogger(__name__)
 # Lies among a table's files, where readers skip it, and so is replaced along with what it describes.
 _COMMIT_RECORD = "_COMMIT"
 
+_READING_TIMES = {(feed.time_column, "bigint") for feed in (ACCELEROMETER, STEP_TRAINER)}
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -175,7 +178,11 @@ def table_sizes(named: Mapping[str, DataFrame]) -> DataFrame:
     """Per ``table_name``, its ``row_count`` and its ``distinct_rows``, nulls counting as equal."""
 
     def measured(name: str, rows: DataFrame) -> DataFrame:
-        copies = rows.groupBy(*(column(each).alias(f"_{at}") for at, each in enumerate(rows.columns))).count()
+        placed = rows.toDF(*(f"_{at}" for at in range(len(rows.columns))))
+        if times := [place for place, field in zip(placed.columns, rows.dtypes) if field in _READING_TIMES]:
+            copies = aggregate_readings(placed, placed.columns, times[0], F.count("*").alias("count"))
+        else:
+            copies = placed.groupBy(placed.columns).count()
         row_count = F.zeroifnull(F.sum("count")).alias("row_count")
         return copies.select(F.lit(name).alias("table_name"), row_count, F.count("*").alias("distinct_rows"))
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import NumericType, StructField
 from stridelake.functions.readings import is_finite
 from stridelake.operators import zones
 from stridelake.operators.frames import literal_rows, union_all
-from stridelake.operators.joins import lookup_large
+from stridelake.operators.joins import pair_on
 from stridelake.plans import tables
 from stridelake.storage.workspace import materialize
 
@@ -36,22 +36,24 @@ def observe_zones(customers: DataFrame, motion: DataFrame, steps: DataFrame) ->
     once per row of the other feed at its instant, so it is counted for both tables at once.
     """
     trusted = zones.trusted_customers(customers)
-    curated = zones.curated_customers(trusted, motion)
-    per_instant = zones.copies_per_instant(*zones.weighted_times(customers, motion, steps))
-    shared_instants = materialize(per_instant.where("step_rows > 0 AND motion_rows > 0"))
+    curated = materialize(zones.curated_customers(trusted, motion))
+    trusted_motion = materialize(zones.weighted_motion(motion, trusted))
+    trusted_steps = materialize(zones.weighted_steps(steps, curated))
+    per_instant = materialize(zones.copies_per_instant(trusted_steps, trusted_motion))
     paired = tables.MACHINE_LEARNING_CURATED.name
 
-    def sensor_values(table_name: str, readings: DataFrame, time: str, partners: str) -> DataFrame:
-        met = lookup_large(readings, shared_instants.select(F.col("instant").alias(time), partners), time, "left")
+    def sensor_values(table_name: str, readings: DataFrame, time: str, own: str, partners: str) -> DataFrame:
+        instants = per_instant.where(F.col(own) > 0).withColumnRenamed("instant", time)
+        dated = pair_on(readings, instants.select(time, F.nullifzero(partners).alias(partners)), [time], time=time)
+        met = union_all([dated, readings.where(F.isnull(time))])
         weights = {table_name: F.col("copies"), paired: F.col("copies") * F.col(partners)}
         return _values(met, readings.drop("copies").columns, weights)
 
-    trusted_motion, trusted_steps = zones.weighted_motion(motion, trusted), zones.weighted_steps(steps, curated)
     values = [
         _values(trusted, trusted.columns, {tables.CUSTOMER_TRUSTED.name: F.lit(1)}),
         _values(curated, curated.columns, {tables.CUSTOMER_CURATED.name: F.lit(1)}),
-        sensor_values(tables.ACCELEROMETER_TRUSTED.name, trusted_motion, "timestamp", "step_rows"),
-        sensor_values(tables.STEP_TRAINER_TRUSTED.name, trusted_steps, "sensorreadingtime", "motion_rows"),
+        sensor_values(tables.ACCELEROMETER_TRUSTED.name, trusted_motion, "timestamp", "motion_rows", "step_rows"),
+        sensor_values(tables.STEP_TRAINER_TRUSTED.name, trusted_steps, "sensorreadingtime", "step_rows", "motion_rows"),
     ]
     # A pair has one time column, the step reading's.
     return _summarize(union_all(values)).where((F.col("table_name") != paired) | (F.col("column_name") != "timestamp"))

@@ -33,7 +33,8 @@ def lines_per_run(schedule: Schedule) -> list[Column]:
 def deliver(data: Dataset, lake: Lake, feeds: Iterable[Feed], lines: Column | str = "true") -> dict[Feed, str]:
     """Land the archived lines that pass a filter as JSON files, and return each feed's folder."""
     folders = {feed: lake.path(feed.landing_folder) for feed in feeds}
-    side_by_side(lake.spark, *(partial(replay, data.archive(feed).where(lines), folders[feed]) for feed in folders))
+    land = partial(replay, compressed=lake.compressed)
+    side_by_side(lake.spark, *(partial(land, data.archive(feed).where(lines), folders[feed]) for feed in folders))
     return folders
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stridelake.analytics.deliveries import discover_keys, rows_per_folder
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, FEEDS, STEP_TRAINER, Feed
 from stridelake.operators.frames import union_all
+from stridelake.operators.lanes import aggregate_readings
 from stridelake.operators.zones import PAIR_COLUMNS
 from stridelake.plans.ingest import declare_landing, load_feed, quarantine_lines
 from stridelake.plans.repairs import replay_quarantine, with_repairs
@@ -68,14 +69,14 @@ def landing_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lake = built_from_files(data)
     sweeps = [partial(quarantine_lines, lake, feed, data.archive(feed)) for feed in FEEDS]
-    counting = partial(materialize, lake.read(MACHINE_LEARNING_CURATED).groupBy(PAIR_COLUMNS).count())
-    before, *_ = side_by_side(spark, counting, *sweeps)
+    time = STEP_TRAINER.time_column
+    counted = aggregate_readings(lake.read(MACHINE_LEARNING_CURATED), PAIR_COLUMNS, time, F.count("*").alias("count"))
+    before, *_ = side_by_side(spark, partial(materialize, counted), *sweeps)
     landed = {feed: read_lines(spark, [lake.path(feed.landing_folder)]) for feed in FEEDS}
     replay_quarantine(lake, lambda feed: parse_rows(with_repairs(lake, feed, landed[feed]), feed))
-    both = union_all([before, lake.read(MACHINE_LEARNING_CURATED)]).groupBy(PAIR_COLUMNS)
-    return both.agg(
-        F.zeroifnull(F.sum("count")).alias("copies_before"), F.count_if(F.isnull("count")).alias("copies_after")
-    )
+    both = union_all([before, lake.read(MACHINE_LEARNING_CURATED)])
+    copies = F.zeroifnull(F.sum("count")).alias("copies_before"), F.count_if(F.isnull("count")).alias("copies_after")
+    return aggregate_readings(both, PAIR_COLUMNS, time, *copies)
 
 
 def landing_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

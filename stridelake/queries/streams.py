@@ -14,7 +14,7 @@ from stridelake.streaming import summaries, zones
 
 def stream_accelerometer_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trusted accelerometer zone, fed from a stream of readings and the stored customers."""
-    data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
+    data, lake = Dataset(spark, data_dir), Lake.fresh(spark, compressed=True)
     trusted = trusted_customers(data.customers)
     zones.stream_trusted_motion(lake, data.table_stream(ACCELEROMETER), trusted).awaitTermination()
     return lake.read(tables.ACCELEROMETER_TRUSTED)
@@ -30,7 +30,7 @@ def stream_customer_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_machine_learning_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paired table, fed from both sensor streams and customer tables made beforehand."""
-    data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
+    data, lake = Dataset(spark, data_dir), Lake.fresh(spark, compressed=True)
     trusted = lake.replace(tables.CUSTOMER_TRUSTED, trusted_customers(data.customers))
     curated = lake.replace(tables.CUSTOMER_CURATED, curated_customers(trusted, data.motion))
     steps, motion = data.table_stream(STEP_TRAINER), data.table_stream(ACCELEROMETER)

@@ -25,7 +25,7 @@ _SUBJECTS = dict(zip(tables.ZONE_TABLES, ("email", "user", "email", "serialnumbe
 
 def incremental_consent_purge(spark: SparkSession, data_dir: str, runs: Schedule = FORTNIGHTLY) -> DataFrame:
     """The rows per table and subject after each run of a refresh that removes customers as they withdraw."""
-    lake, counts = Lake.fresh(spark), []
+    lake, counts = Lake.fresh(spark, compressed=True), []
     for run_no in refreshed_runs(Dataset(spark, data_dir), lake, runs, without_withdrawn=True):
         subjects = union_all(
             lake.read(table).select(F.lit(table.name).alias("table_name"), F.col(subject).alias("subject"))
@@ -54,7 +54,7 @@ def zone_compaction(
     spark: SparkSession, data_dir: str, runs: Schedule = FORTNIGHTLY, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
     """Merge the zones' small files after every run but the first, and report each table's rows and files."""
-    lake, reports = Lake.fresh(spark), []
+    lake, reports = Lake.fresh(spark, compressed=True), []
     for run_no in refreshed_runs(Dataset(spark, data_dir), lake, runs):
         if run_no > 1:
             files = compact_lake(lake, target_bytes)

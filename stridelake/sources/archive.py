@@ -18,6 +18,9 @@ from stridelake.storage.files import Folder
 
 ARCHIVE_DDL = "file_path string, line_no bigint, landed_at timestamp, json_line string"
 
+# A gzip file is parsed by one task, so it is kept short.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "50000"}
+
 
 def archive_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """Landing files in the archive's form. Lines are numbered split by split, however large a file is."""
@@ -33,9 +36,9 @@ def archive_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     )
 
 
-def replay(lines: DataFrame, folder: str) -> None:
+def replay(lines: DataFrame, folder: str, compressed: bool = False) -> None:
     """Deliver archived lines to a landing folder as new files."""
-    lines.select("json_line").write.mode("append").text(folder)
+    lines.select("json_line").write.mode("append").options(**(_GZIP if compressed else {})).text(folder)
 
 
 def replay_by_folder(lines: DataFrame, root: str) -> list[str]:

@@ -24,6 +24,9 @@ _SEGMENT = "file_segment"
 # These records lie among the files, where readers skip them. There is one for each run that added columns.
 _COLUMNS = "_COLUMNS-"
 
+# Compaction moves neighbouring rows in blocks: one row for so many bytes of a target file, up to a limit.
+_TARGET_BYTES_PER_BLOCK_ROW, _MAX_BLOCK_ROWS = 1024, 1024
+
 
 @dataclass(frozen=True)
 class Compaction:
@@ -90,7 +93,7 @@ class KeptTable:
         loses_all = {fate[_SEGMENT]: fate["all"] for fate in fates.where("some").collect()}
         if not all(loses_all.values()):
             staying = rows.where(F.col(_SEGMENT).isin(*loses_all) & ~F.col("goes"))
-            self._replace_segments(staying.select("row.*", _SEGMENT), self._table.format)
+            self._replace_segments(staying.select("row.*", _SEGMENT), self._table.format, self._lake.compressed)
         for segment in filter(loses_all.get, loses_all):
             emptied = no_rows(self._lake.spark, self.schema()).write.format(self._table.format)
             emptied.save(self._segment(segment).qualified(), mode="overwrite")
@@ -110,8 +113,10 @@ class KeptTable:
             # JSON lines are copied as they are, without being parsed.
             kind, schema = ("text", "value string") if self._table.format == "json" else ("parquet", self.schema())
             rows = self._lake.spark.read.load(segment.qualified(), kind, schema, **ALL_SUBFOLDERS)
-            rows = rows.repartitionByRange(files, order) if order else rows.repartition(files)
-            self._replace_segments(rows.withColumn(_SEGMENT, F.lit(number)), kind)
+            rows = rows.repartitionByRange(files, order) if order else _deal_blocks(rows, files, target_bytes)
+            # The number of files follows from their present size, which holds only if they keep their compression.
+            compressed = any(segment.count(pattern) for pattern in ("part-*.gz", "[^_.]*/part-*.gz"))
+            self._replace_segments(rows.withColumn(_SEGMENT, F.lit(number)), kind, compressed, maxRecordsPerFile="0")
             self._lake.refresh(self._table)
         if 2 * sum(segment.data_sizes()) >= target_bytes:
             self._segment(number + 1).create()
@@ -129,11 +134,11 @@ class KeptTable:
         rows = self._lake.spark.read.load(self._folder.qualified(), self._table.format, schema)
         return rows.select(_SEGMENT, F.struct("*").dropFields(_SEGMENT).alias("row"))
 
-    def _replace_segments(self, rows: DataFrame, kind: str) -> None:
+    def _replace_segments(self, rows: DataFrame, kind: str, compressed: bool, **options: str) -> None:
         if self._table.sorted_by:
             rows = rows.sortWithinPartitions(_SEGMENT, self._table.sorted_by)
-        writer = rows.write.options(partitionOverwriteMode="dynamic", **self._table.write_options)
-        writer.save(self._folder.qualified(), kind, "overwrite", _SEGMENT)
+        writer = rows.write.options(partitionOverwriteMode="dynamic", **self._table.write_options(compressed))
+        writer.save(self._folder.qualified(), kind, "overwrite", _SEGMENT, **options)
 
     def _finish_switch(self) -> None:
         """If an overwrite was killed between dropping a segment and moving its complete successor in, move that in."""
@@ -150,5 +155,16 @@ class KeptTable:
             self._lake.register(self._table, schema, ALL_SUBFOLDERS)
 
 
+def _deal_blocks(rows: DataFrame, files: int, target_bytes: int) -> DataFrame:
+    """Deal the rows of a file scan out evenly. Neighbours stay together, and so compress as well as they did.
+
+    A retried scan gives its rows in the same order, so they need no sort to be dealt alike.
+    """
+    block_rows = min(max(target_bytes // _TARGET_BYTES_PER_BLOCK_ROW, 1), _MAX_BLOCK_ROWS)
+    place = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
+    turn = F.expr(f"int((({place}) div {block_rows} + spark_partition_id()) % {files})")
+    return rows.withColumn("_file", turn).repartitionById(files, "_file").drop("_file")
+
+
 def _columns_of(schema: StructType) -> set[tuple[str, str]]:
     return {(field.name, field.dataType.simpleString()) for field in schema}

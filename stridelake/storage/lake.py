@@ -23,6 +23,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A filter on the order of a sorted table skips pages of this many rows.
 _SORTED_PAGE_ROWS = 2048
 
+# A gzip file cannot be split, so its lines are bounded instead.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR", "maxRecordsPerFile": "200000"}
+
 # The value of each partition key as its folder name gives it; None stands for null.
 Partition = dict[str, str | None]
 
@@ -37,12 +40,11 @@ class Table:
     partition_keys: tuple[str, ...] = ()
     sorted_by: str | None = None
 
-    @property
-    def write_options(self) -> dict[str, str]:
+    def write_options(self, compressed: bool) -> dict[str, str]:
         if self.sorted_by:
             return {"parquet.page.row.count.limit": str(_SORTED_PAGE_ROWS)}
         # Nulls are written out, so that a column without values still shows to readers without the catalog.
-        return {"ignoreNullFields": "false"} if self.format == "json" else {}
+        return {"ignoreNullFields": "false", **(_GZIP if compressed else {})} if self.format == "json" else {}
 
 
 class SchemaConflict(ValueError):
@@ -50,18 +52,22 @@ class SchemaConflict(ValueError):
 
 
 class Lake:
-    """Reads and writes the tables of one lake. A table takes one writer at a time."""
+    """Reads and writes the tables of one lake. A table takes one writer at a time.
+
+    A ``compressed`` lake writes its JSON files with gzip. Any lake reads both kinds, also mixed in one table.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, database: str):
+    def __init__(self, spark: SparkSession, root: str, database: str, compressed: bool = False):
         self.spark = spark
+        self.compressed = compressed
         self.root = Folder(spark, root).qualified().rstrip("/")
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {literal(self.path('catalog'))}")
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> Lake:
+    def fresh(cls, spark: SparkSession, compressed: bool = False) -> Lake:
         """An empty lake in the session's working space."""
-        return cls(spark, new_folder(spark, "lake"), f"lake_{uuid4().hex}")
+        return cls(spark, new_folder(spark, "lake"), f"lake_{uuid4().hex}", compressed)
 
     def path(self, folder: str) -> str:
         return f"{self.root}/{folder}"
@@ -154,7 +160,7 @@ class Lake:
             self.unregister(table)
         else:
             self.unregister(table)
-            _writer(table, rows, "overwrite").save(self.path(table.folder))
+            self._writer(table, rows, "overwrite").save(self.path(table.folder))
 
     def may_be_torn(self, table: Table) -> bool:
         """Whether some :meth:`stage` ended without either finishing or leaving the old files in place."""
@@ -167,12 +173,13 @@ class Lake:
         written, old_names = Observation(), folder.names("[^_.]*")
         placed = rows.observe(written, F.count("*").alias("rows")).withColumn("_whole", F.lit(0))
         try:
-            self.register(outer, placed.schema, {"partitionOverwriteMode": "dynamic", **table.write_options})
+            options = {"partitionOverwriteMode": "dynamic", **table.write_options(self.compressed)}
+            self.register(outer, placed.schema, options)
             location = literal(self.path(table.folder))
             self.spark.sql(f"ALTER TABLE {self.full_name(outer)} ADD PARTITION (_whole = 0) LOCATION {location}")
             placed.write.insertInto(self.full_name(outer), overwrite=True)
             if not written.get["rows"]:
-                _writer(table, no_rows(self.spark, rows.schema), "overwrite").save(self.path(table.folder))
+                self._writer(table, no_rows(self.spark, rows.schema), "overwrite").save(self.path(table.folder))
         except BaseException:
             if folder.names("[^_.]*") == old_names:
                 staging.remove()
@@ -192,7 +199,7 @@ class Lake:
         """Replace the partitions that get rows when the job commits, and then empty the others."""
         folder = self.folder(table.folder)
         old_files = set(folder.names(_file_pattern(table)))
-        _writer(table, rows, "overwrite").save(self.path(table.folder), partitionOverwriteMode="dynamic")
+        self._writer(table, rows, "overwrite").save(self.path(table.folder), partitionOverwriteMode="dynamic")
         left_over = old_files.intersection(folder.names(_file_pattern(table)))
         nothing = no_rows(self.spark, rows.drop(*table.partition_keys).schema)
         for partition in {name.rpartition("/")[0] for name in left_over}:
@@ -211,7 +218,7 @@ class Lake:
         if self._holds_only_partitions(whole):
             self._overwrite_partitions(whole, rows)
         else:
-            _writer(whole, rows, "overwrite").save(self.path(folder))
+            self._writer(whole, rows, "overwrite").save(self.path(folder))
         for table, (_, schema) in zip(tables, parts.values(), strict=True):
             self.unregister(table)
             self.register(table, schema)
@@ -226,7 +233,7 @@ class Lake:
         missing ones are written as null, and a change of type raises :class:`SchemaConflict`.
         """
         if not self.has(table):
-            _writer(table, rows, "append").save(self.path(table.folder))
+            self._writer(table, rows, "append").save(self.path(table.folder))
             self.register(table, rows.schema)
             return
         stored = {name.lower(): sql_type for name, sql_type in self.read(table).dtypes}
@@ -241,7 +248,7 @@ class Lake:
         if not table.partition_keys:
             raise ValueError(f"{table.name} has no partition keys")
         self.declare(table, rows.schema)
-        _writer(table, rows, "overwrite").save(self.path(table.folder), partitionOverwriteMode="dynamic")
+        self._writer(table, rows, "overwrite").save(self.path(table.folder), partitionOverwriteMode="dynamic")
         self.spark.catalog.recoverPartitions(self.full_name(table))
 
     def put_partition(self, table: Table, rows: DataFrame, **fixed: object) -> None:
@@ -254,16 +261,16 @@ class Lake:
         if not fixed or set(outer) != set(fixed):
             raise ValueError(f"give values for the leading partition keys of {table.name}")
         folder = "/".join([table.folder, *(f"{key}={fixed[key]}" for key in outer)])
-        _writer(Table(table.name, folder, table.format, inner), rows, "overwrite").save(self.path(folder))
+        self._writer(Table(table.name, folder, table.format, inner), rows, "overwrite").save(self.path(folder))
         clauses = " ".join(map(_partition_clause, self.partitions(table, **fixed)))
         if clauses:
             self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD IF NOT EXISTS {clauses}")
         self.refresh(table)
 
-
-def _writer(table: Table, rows: DataFrame, mode: str) -> DataFrameWriter:
-    writer = rows.write.format(table.format).mode(mode).options(partitionOverwriteMode="static", **table.write_options)
-    return writer.partitionBy(*table.partition_keys) if table.partition_keys else writer
+    def _writer(self, table: Table, rows: DataFrame, mode: str) -> DataFrameWriter:
+        options = {"partitionOverwriteMode": "static", **table.write_options(self.compressed)}
+        writer = rows.write.format(table.format).mode(mode).options(**options)
+        return writer.partitionBy(*table.partition_keys) if table.partition_keys else writer
 
 
 def _file_pattern(table: Table) -> str:

@@ -62,14 +62,15 @@ class Run:
         if numbered:
             rows = rows.withColumn("run_no", F.lit(self.number))
         self._schemas[table.name] = rows.schema
-        rows.write.save(self.lake.path(self._staging(table)), table.format, "overwrite", **table.write_options)
+        options = table.write_options(self.lake.compressed)
+        rows.write.save(self.lake.path(self._staging(table)), table.format, "overwrite", **options)
         return self.added(table)
 
     def add_bundle(self, bundle: Bundle, rows: DataFrame) -> None:
         """As the run's first write, stage a batch of a bundle for all its tables in one pass."""
         self._schemas |= {table.name: stream.schema for table, stream in bundle.streams.items()}
         order = F.coalesce(*dict.fromkeys(table.sorted_by for table in bundle.streams))
-        options = {"partitionOverwriteMode": "static", **next(iter(bundle.streams)).write_options}
+        options = {"partitionOverwriteMode": "static", **next(iter(bundle.streams)).write_options(self.lake.compressed)}
         writer = rows.sortWithinPartitions("table", order).write.options(**options)
         writer.parquet(self.lake.path(f"staging/{self._stream_name}"), "overwrite", "table")
 
