@@ -167,14 +167,17 @@ def repeat_rows(rows: DataFrame) -> DataFrame:
 
 
 def repeat_evenly(rows: DataFrame, counts: DataFrame) -> DataFrame:
-    """:func:`repeat_rows` that first spreads blocks of copies over all tasks if some count is large.
+    """:func:`repeat_rows` that first spreads the rows with a large count over all tasks, in blocks of copies.
 
+    The other rows stay beside their neighbours, with whom they compress well in every later file and shuffle.
     ``counts`` is a frame that is cheap to read and has every number of ``copies`` that the rows have.
     """
-    if counts.where(F.col("copies") > COPIES_PER_TASK).isEmpty():
+    is_large = F.col("copies") > COPIES_PER_TASK
+    if counts.where(is_large).isEmpty():
         return repeat_rows(rows)
-    blocks, tasks = _blocks_of_copies(rows, COPIES_PER_TASK), shuffle_partitions(rows.sparkSession)
-    return repeat_rows(blocks.repartition(tasks, *map(column, blocks.columns)).drop("_made"))
+    blocks, tasks = _blocks_of_copies(rows.where(is_large), COPIES_PER_TASK), shuffle_partitions(rows.sparkSession)
+    dealt = blocks.repartition(tasks, *map(column, blocks.columns)).drop("_made")
+    return repeat_rows(rows.where(~is_large).union(dealt))
 
 
 def split_copies(rows: DataFrame, most: int) -> DataFrame:

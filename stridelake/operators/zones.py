@@ -51,9 +51,9 @@ def curated_customers(trusted: DataFrame, motion: DataFrame) -> DataFrame:
 
 def trusted_steps(steps: DataFrame, curated: DataFrame) -> DataFrame:
     """Each step-trainer reading once per curated customer row with its serial."""
-    # The struct keeps a column that the feed has gained from being taken for ``copies``.
-    readings = steps.select("serialnumber", F.struct("*").alias("reading"))
-    return repeat_evenly(weighted_steps(readings, curated), _devices(curated)).select("reading.*")
+    # Numbering keeps a column that the feed has gained from being taken for ``copies``.
+    numbered = (name if name.lower() == "serialnumber" else f"_{at}" for at, name in enumerate(steps.columns))
+    return repeat_evenly(weighted_steps(steps.toDF(*numbered), curated), _devices(curated)).toDF(*steps.columns)
 
 
 def paired_readings(steps: DataFrame, motion: DataFrame, samples: Sequence[DataFrame] = ()) -> DataFrame:
