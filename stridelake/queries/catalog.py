@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from stridelake.feeds import STEP_TRAINER
 from stridelake.operators.zones import trusted_customers
 from stridelake.plans import daily
+from stridelake.queries.lakes import empty_lake
 from stridelake.sources.dataset import Dataset
 from stridelake.sources.parsing import parse_rows
-from stridelake.storage.lake import Lake, Table
+from stridelake.storage.lake import Table
 
 CUSTOMER_SNAPSHOT = Table("customer_snapshot", "customer/snapshot")
 STEP_TRAINER_READINGS = Table("step_trainer_readings", "step_trainer/readings")
@@ -22,7 +23,7 @@ BATTERY_LEVEL_SINCE = datetime(2024, 3, 18, tzinfo=timezone.utc)
 
 def catalog_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers written to a JSON table, written over it again, and read back by name with no value changed."""
-    customers, lake = Dataset(spark, data_dir).customers, Lake.fresh(spark)
+    customers, lake = Dataset(spark, data_dir).customers, empty_lake(spark)
     lake.replace(CUSTOMER_SNAPSHOT, customers)
     lake.replace(CUSTOMER_SNAPSHOT, customers)
     return lake.read(CUSTOMER_SNAPSHOT)
@@ -30,7 +31,7 @@ def catalog_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_evolution(spark: SparkSession, data_dir: str, since: datetime = BATTERY_LEVEL_SINCE) -> DataFrame:
     """A step-trainer table that gains the column ``batterylevel`` when trainers begin to send it."""
-    lines, lake = Dataset(spark, data_dir).archive(STEP_TRAINER), Lake.fresh(spark)
+    lines, lake = Dataset(spark, data_dir).archive(STEP_TRAINER), empty_lake(spark)
     earlier, with_battery = F.col("landed_at") < since, STEP_TRAINER.with_field("batterylevel", "int")
     lake.append(STEP_TRAINER_READINGS, parse_rows(lines.where(earlier), STEP_TRAINER))
     lake.append(STEP_TRAINER_READINGS, parse_rows(lines.where(~earlier), with_battery))
@@ -39,7 +40,7 @@ def catalog_evolution(spark: SparkSession, data_dir: str, since: datetime = BATT
 
 def zone_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trusted accelerometer zone with one folder per day, after its latest day was rewritten alone."""
-    data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
+    data, lake = Dataset(spark, data_dir), empty_lake(spark)
     motion, trusted = data.motion, trusted_customers(data.customers)
     daily.write_days(lake, motion, trusted)
     days = daily.stored_days(lake)

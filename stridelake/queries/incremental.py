@@ -8,14 +8,14 @@ from stridelake.feeds import ACCELEROMETER, CUSTOMER
 from stridelake.plans import tables
 from stridelake.plans.upserts import LatestCustomers, LatestMotion, upsert_customers, upsert_motion
 from stridelake.queries.deliveries import FORTNIGHTLY, Schedule, deliver, lines_per_run, refreshed_runs, watch_landing
+from stridelake.queries.lakes import empty_lake
 from stridelake.sources.dataset import Dataset
-from stridelake.storage.lake import Lake
 from stridelake.streaming.incremental import append_trusted_customers, update_trusted_zone
 
 
 def incremental_customer_trusted(spark: SparkSession, data_dir: str, runs: Schedule = FORTNIGHTLY) -> DataFrame:
     """The trusted customers with the ``run_no`` that appended each, every run reading new files only."""
-    data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
+    data, lake = Dataset(spark, data_dir), empty_lake(spark)
     streams = watch_landing(lake, [CUSTOMER])
     for new_lines in lines_per_run(runs):
         deliver(data, lake, streams, new_lines)
@@ -25,7 +25,7 @@ def incremental_customer_trusted(spark: SparkSession, data_dir: str, runs: Sched
 
 def incremental_accelerometer_trusted(spark: SparkSession, data_dir: str, runs: Schedule = FORTNIGHTLY) -> DataFrame:
     """The trusted readings with their ``run_no``, each judged by the customers known at that run."""
-    data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
+    data, lake = Dataset(spark, data_dir), empty_lake(spark)
     streams = watch_landing(lake, [CUSTOMER, ACCELEROMETER])
     for new_lines in lines_per_run(runs):
         deliver(data, lake, streams, new_lines)
@@ -35,14 +35,14 @@ def incremental_accelerometer_trusted(spark: SparkSession, data_dir: str, runs:
 
 def incremental_lake_refresh(spark: SparkSession, data_dir: str, runs: Schedule = FORTNIGHTLY) -> DataFrame:
     """The paired table kept equal to a full rebuild by appending, with the ``run_no`` that added each row."""
-    lake = Lake.fresh(spark)
+    lake = empty_lake(spark)
     list(refreshed_runs(Dataset(spark, data_dir), lake, runs))
     return lake.read(tables.MACHINE_LEARNING_CURATED)
 
 
 def customer_latest_upsert(spark: SparkSession, data_dir: str, runs: Schedule = FORTNIGHTLY) -> DataFrame:
     """One current record per customer, merged run by run from late and repeated versions."""
-    archive, lake = Dataset(spark, data_dir).archive(CUSTOMER), Lake.fresh(spark)
+    archive, lake = Dataset(spark, data_dir).archive(CUSTOMER), empty_lake(spark)
     for run_no, new_lines in enumerate(lines_per_run(runs), 1):
         upsert_customers(lake, archive.where(new_lines), run_no)
     return lake.read(LatestCustomers.table)
@@ -50,7 +50,7 @@ def customer_latest_upsert(spark: SparkSession, data_dir: str, runs: Schedule =
 
 def accelerometer_resend_merge(spark: SparkSession, data_dir: str, runs: Schedule = FORTNIGHTLY) -> DataFrame:
     """One reading per user and instant, merged run by run from repeated and corrected uploads."""
-    archive, lake = Dataset(spark, data_dir).archive(ACCELEROMETER), Lake.fresh(spark)
+    archive, lake = Dataset(spark, data_dir).archive(ACCELEROMETER), empty_lake(spark)
     for run_no, new_lines in enumerate(lines_per_run(runs), 1):
         upsert_motion(lake, archive.where(new_lines), run_no)
     return lake.read(LatestMotion.table)

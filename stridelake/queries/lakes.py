@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
+
 from stridelake.plans.jobs import feeds_of, jobs_up_to
 from stridelake.plans.run import run_jobs
 from stridelake.plans.tables import MACHINE_LEARNING_CURATED
@@ -11,16 +13,21 @@ from stridelake.sources.folders import read_feed
 from stridelake.storage.lake import Lake, Table
 
 
+def empty_lake(spark: SparkSession) -> Lake:
+    """A lake in the working space. It is compressed, since readings take ten times the room as plain JSON."""
+    return Lake.fresh(spark, compressed=True)
+
+
 def built_from_tables(data: Dataset, up_to: Table = MACHINE_LEARNING_CURATED) -> Lake:
     """A lake with a table and all that it depends on, built from the landing tables."""
-    lake, jobs = Lake.fresh(data.spark, compressed=True), jobs_up_to(up_to)
+    lake, jobs = empty_lake(data.spark), jobs_up_to(up_to)
     run_jobs(lake, {feed: data.table(feed) for feed in feeds_of(jobs)}, up_to.name, jobs)
     return lake
 
 
 def built_from_files(data: Dataset, up_to: Table = MACHINE_LEARNING_CURATED) -> Lake:
     """A lake with a table and all that it depends on, built from the archives replayed as JSON landing files."""
-    lake, jobs = Lake.fresh(data.spark, compressed=True), jobs_up_to(up_to)
+    lake, jobs = empty_lake(data.spark), jobs_up_to(up_to)
     folders = deliver(data, lake, feeds_of(jobs))
     run_jobs(lake, {feed: read_feed(data.spark, feed, [folders[feed]]) for feed in folders}, up_to.name, jobs)
     return lake

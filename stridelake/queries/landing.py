@@ -16,13 +16,12 @@ from stridelake.plans.ingest import declare_landing, load_feed, quarantine_lines
 from stridelake.plans.repairs import replay_quarantine, with_repairs
 from stridelake.plans.tables import MACHINE_LEARNING_CURATED
 from stridelake.queries.deliveries import deliver
-from stridelake.queries.lakes import built_from_files
+from stridelake.queries.lakes import built_from_files, empty_lake
 from stridelake.session import side_by_side
 from stridelake.sources.archive import replay_by_folder, with_original_folder
 from stridelake.sources.dataset import Dataset
 from stridelake.sources.folders import read_lines
 from stridelake.sources.parsing import parse_rows
-from stridelake.storage.lake import Lake
 from stridelake.storage.workspace import materialize
 
 
@@ -58,7 +57,7 @@ def step_trainer_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broken or misfitting line of the three feeds with its origin and reason, for repair and replay."""
-    data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
+    data, lake = Dataset(spark, data_dir), empty_lake(spark)
     sweeps = [partial(quarantine_lines, lake, feed, data.archive(feed)) for feed in FEEDS]
     quarantined = union_all(map(lake.read, side_by_side(spark, *sweeps)))
     return quarantined.select("feed", "file_path", "line_no", "reason", "misfit_columns", "json_line")
@@ -88,19 +87,19 @@ def landing_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_multi_folder_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each accelerometer landing folder delivered for each user, all folders being read as one input."""
     archive = Dataset(spark, data_dir).archive(ACCELEROMETER)
-    root = Lake.fresh(spark).path(ACCELEROMETER.landing_folder)
+    root = empty_lake(spark).path(ACCELEROMETER.landing_folder)
     folders = replay_by_folder(archive, root) or [root]
     delivered = rows_per_folder(read_lines(spark, folders), ACCELEROMETER, "user")
     return with_original_folder(delivered, archive)
 
 
 def _loaded(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    lake = Lake.fresh(spark)
+    lake = empty_lake(spark)
     folders = deliver(Dataset(spark, data_dir), lake, [feed])
     return lake.read(load_feed(lake, feed, read_lines(spark, [folders[feed]])).rows)
 
 
 def _declared(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    lake = Lake.fresh(spark)
+    lake = empty_lake(spark)
     deliver(Dataset(spark, data_dir), lake, [feed])
     return lake.read(declare_landing(lake, feed))

@@ -9,9 +9,8 @@ from stridelake.models import anomalies, calibration, distance, postures, steps
 from stridelake.models.examples import Examples
 from stridelake.models.sessions import session_traits
 from stridelake.plans.tables import STRIDE_FEATURES
-from stridelake.queries.lakes import built_from_tables
+from stridelake.queries.lakes import built_from_tables, empty_lake
 from stridelake.sources.dataset import Dataset
-from stridelake.storage.lake import Lake
 
 # 2024-03-25 00:00 UTC: the last week is held out from training.
 HELD_OUT_FROM = 1_711_324_800_000
@@ -19,17 +18,17 @@ HELD_OUT_FROM = 1_711_324_800_000
 
 def distance_model(spark: SparkSession, data_dir: str, held_out_from: int = HELD_OUT_FROM) -> DataFrame:
     """The held-out examples with the distance that a model of the phone's motion predicts for them."""
-    return distance.train_and_test(Lake.fresh(spark), _examples(spark, data_dir).stored(), held_out_from)
+    return distance.train_and_test(empty_lake(spark), _examples(spark, data_dir).stored(), held_out_from)
 
 
 def distance_model_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of each user's linear calibration from phone motion to trainer distance."""
-    return Lake.fresh(spark).replace(calibration.CALIBRATIONS, calibration.calibrate_users(_examples(spark, data_dir)))
+    return empty_lake(spark).replace(calibration.CALIBRATIONS, calibration.calibrate_users(_examples(spark, data_dir)))
 
 
 def step_detector(spark: SparkSession, data_dir: str, held_out_from: int = HELD_OUT_FROM) -> DataFrame:
     """The trusted readings of the held-out week, paired or not, with the probability that each is a step."""
-    lake = Lake.fresh(spark)
+    lake = empty_lake(spark)
     steps.train_and_score(lake, _examples(spark, data_dir).stored(), held_out_from)
     return lake.read(steps.STEP_SCORES)
 
@@ -43,7 +42,7 @@ def posture_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def motion_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of the consenting users' sessions, scored by how far each departs from its user's usual motion."""
     data = Dataset(spark, data_dir)
-    return anomalies.learn_and_score(Lake.fresh(spark), session_traits(data.motion, data.steps, data.customers))
+    return anomalies.learn_and_score(empty_lake(spark), session_traits(data.motion, data.steps, data.customers))
 
 
 def stride_motion_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,8 @@ from stridelake.quality.profile import observe_zones
 from stridelake.quality.results import CHECK_RESULTS, COLUMN_OBSERVATIONS, RULE_RESULTS, publish
 from stridelake.quality.row_rules import MOTION_RULES, separate_rows
 from stridelake.quality.rules import LANDING_RULES, evaluate_rules
-from stridelake.queries.lakes import built_from_tables
+from stridelake.queries.lakes import built_from_tables, empty_lake
 from stridelake.sources.dataset import Dataset
-from stridelake.storage.lake import Lake
 from stridelake.storage.workspace import materialize
 
 
@@ -25,7 +24,7 @@ def dq_column_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the nulls, distinct values and range of every column of the five zone tables."""
     data = Dataset(spark, data_dir)
     observations = materialize(observe_zones(data.customers, data.motion, data.steps))
-    publish(Lake.fresh(spark), COLUMN_OBSERVATIONS, observations)
+    publish(empty_lake(spark), COLUMN_OBSERVATIONS, observations)
     return observations
 
 
@@ -33,12 +32,12 @@ def dq_ruleset_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return how far the landing tables keep the rules that the zone joins take for granted."""
     landing = {feed.landing_table: rows for feed, rows in Dataset(spark, data_dir).tables().items()}
     outcomes = materialize(evaluate_rules(spark, landing, LANDING_RULES))
-    publish(Lake.fresh(spark), RULE_RESULTS, outcomes)
+    publish(empty_lake(spark), RULE_RESULTS, outcomes)
     return outcomes
 
 
 def dq_row_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accelerometer reading with the rules it fails, from the tables of passed and of failed rows."""
-    lake = Lake.fresh(spark)
+    lake = empty_lake(spark)
     passed, failed = separate_rows(lake, ACCELEROMETER.name, Dataset(spark, data_dir).motion, MOTION_RULES)
     return lake.read(passed).union(lake.read(failed))

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.operators.zones import curated_customers, trusted_customers
 from stridelake.plans import tables
+from stridelake.queries.lakes import empty_lake
 from stridelake.sources.dataset import Dataset
-from stridelake.storage.lake import Lake
 from stridelake.streaming import summaries, zones
 
 
 def stream_accelerometer_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trusted accelerometer zone, fed from a stream of readings and the stored customers."""
-    data, lake = Dataset(spark, data_dir), Lake.fresh(spark, compressed=True)
+    data, lake = Dataset(spark, data_dir), empty_lake(spark)
     trusted = trusted_customers(data.customers)
     zones.stream_trusted_motion(lake, data.table_stream(ACCELEROMETER), trusted).awaitTermination()
     return lake.read(tables.ACCELEROMETER_TRUSTED)
@@ -22,7 +22,7 @@ def stream_accelerometer_trusted(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_customer_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated customers, each row promoted as soon as both it and a first reading have arrived."""
-    data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
+    data, lake = Dataset(spark, data_dir), empty_lake(spark)
     customers, motion = data.table_stream(CUSTOMER), data.table_stream(ACCELEROMETER)
     zones.stream_curated_customers(lake, customers, motion).awaitTermination()
     return lake.read(tables.CUSTOMER_CURATED)
@@ -30,7 +30,7 @@ def stream_customer_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_machine_learning_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paired table, fed from both sensor streams and customer tables made beforehand."""
-    data, lake = Dataset(spark, data_dir), Lake.fresh(spark, compressed=True)
+    data, lake = Dataset(spark, data_dir), empty_lake(spark)
     trusted = lake.replace(tables.CUSTOMER_TRUSTED, trusted_customers(data.customers))
     curated = lake.replace(tables.CUSTOMER_CURATED, curated_customers(trusted, data.motion))
     steps, motion = data.table_stream(STEP_TRAINER), data.table_stream(ACCELEROMETER)
@@ -40,14 +40,14 @@ def stream_machine_learning_curated(spark: SparkSession, data_dir: str) -> DataF
 
 def stream_step_trainer_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of step readings without redeliveries."""
-    lake = Lake.fresh(spark)
+    lake = empty_lake(spark)
     zones.stream_distinct_steps(lake, Dataset(spark, data_dir).table_stream(STEP_TRAINER)).awaitTermination()
     return lake.read(zones.STEP_TRAINER_DISTINCT).select(STEP_TRAINER.columns)
 
 
 def stream_motion_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each consenting user's strength of motion over sliding ten-second windows."""
-    data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
+    data, lake = Dataset(spark, data_dir), empty_lake(spark)
     trusted = trusted_customers(data.customers)
     summaries.stream_motion_intensity(lake, data.table_stream(ACCELEROMETER), trusted).awaitTermination()
     return lake.read(summaries.MotionWindows.table)
@@ -55,14 +55,14 @@ def stream_motion_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trainer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trainer's exercise sessions, separated by a minute of silence."""
-    lake = Lake.fresh(spark)
+    lake = empty_lake(spark)
     summaries.stream_sessions(lake, Dataset(spark, data_dir).table_stream(STEP_TRAINER)).awaitTermination()
     return lake.read(summaries.TrainerSessions.table)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume, broken lines, misfits, late readings and clocks running ahead in the two raw sensor feeds."""
-    data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
+    data, lake = Dataset(spark, data_dir), empty_lake(spark)
     lines = {feed: data.archive_stream(feed) for feed in (ACCELEROMETER, STEP_TRAINER)}
     summaries.stream_health(lake, lines).awaitTermination()
     return lake.read(summaries.FeedHealth.table)

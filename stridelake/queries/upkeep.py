@@ -13,6 +13,7 @@ from stridelake.plans import tables
 from stridelake.plans.run import table_sizes
 from stridelake.quality.written import QUALITY_LOG
 from stridelake.queries.deliveries import FORTNIGHTLY, Schedule, refreshed_runs
+from stridelake.queries.lakes import empty_lake
 from stridelake.sources.dataset import Dataset
 from stridelake.storage.kept import KeptTable
 from stridelake.storage.lake import Lake, Table
@@ -25,7 +26,7 @@ _SUBJECTS = dict(zip(tables.ZONE_TABLES, ("email", "user", "email", "serialnumbe
 
 def incremental_consent_purge(spark: SparkSession, data_dir: str, runs: Schedule = FORTNIGHTLY) -> DataFrame:
     """The rows per table and subject after each run of a refresh that removes customers as they withdraw."""
-    lake, counts = Lake.fresh(spark, compressed=True), []
+    lake, counts = empty_lake(spark), []
     for run_no in refreshed_runs(Dataset(spark, data_dir), lake, runs, without_withdrawn=True):
         subjects = union_all(
             lake.read(table).select(F.lit(table.name).alias("table_name"), F.col(subject).alias("subject"))
@@ -38,14 +39,14 @@ def incremental_consent_purge(spark: SparkSession, data_dir: str, runs: Schedule
 
 def lake_new_keys(spark: SparkSession, data_dir: str, runs: Schedule = FORTNIGHTLY) -> DataFrame:
     """The columns that undeclared JSON keys add to the trusted customers and steps, and their values per trainer."""
-    lake = Lake.fresh(spark)
+    lake = empty_lake(spark)
     list(refreshed_runs(Dataset(spark, data_dir), lake, runs, new_keys=True))
     return union_all(_new_values(lake, table) for table in (tables.CUSTOMER_TRUSTED, tables.STEP_TRAINER_TRUSTED))
 
 
 def incremental_quality_log(spark: SparkSession, data_dir: str, runs: Schedule = FORTNIGHTLY) -> DataFrame:
     """The check outcome, nulls and range that each zone job published for the rows it appended in each run."""
-    lake = Lake.fresh(spark)
+    lake = empty_lake(spark)
     list(refreshed_runs(Dataset(spark, data_dir), lake, runs))
     return lake.read(QUALITY_LOG).drop("writer", "published_at")
 
@@ -54,7 +55,7 @@ def zone_compaction(
     spark: SparkSession, data_dir: str, runs: Schedule = FORTNIGHTLY, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
     """Merge the zones' small files after every run but the first, and report each table's rows and files."""
-    lake, reports = Lake.fresh(spark, compressed=True), []
+    lake, reports = empty_lake(spark), []
     for run_no in refreshed_runs(Dataset(spark, data_dir), lake, runs):
         if run_no > 1:
             files = compact_lake(lake, target_bytes)
@@ -65,7 +66,7 @@ def zone_compaction(
 
 def incremental_model_backtest(spark: SparkSession, data_dir: str, runs: Schedule = FORTNIGHTLY) -> DataFrame:
     """The examples that each run adds, with the distance that a model trained after the run before predicts."""
-    lake = Lake.fresh(spark)
+    lake = empty_lake(spark)
     for run_no in refreshed_runs(Dataset(spark, data_dir), lake, runs):
         backtest.score_run(lake, run_no)
         if run_no <= len(runs):

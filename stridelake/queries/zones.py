@@ -11,9 +11,9 @@ from stridelake.operators.zones import trusted_customers
 from stridelake.plans import tables
 from stridelake.plans.jobs import jobs_up_to
 from stridelake.plans.run import Attempt, run_jobs, zone_report
-from stridelake.queries.lakes import built_from_files, built_from_tables
+from stridelake.queries.lakes import built_from_files, built_from_tables, empty_lake
 from stridelake.sources.dataset import Dataset
-from stridelake.storage.lake import Lake, Table
+from stridelake.storage.lake import Table
 
 # Each side is counted first, so a serial with many rows on both sides still joins as one pair of rows.
 PAIRS_PER_SERIAL = """
@@ -63,7 +63,7 @@ def lake_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Reports which attempt committed each table, and what the table holds.
     """
-    landing, lake = Dataset(spark, data_dir).tables(), Lake.fresh(spark)
+    landing, lake = Dataset(spark, data_dir).tables(), empty_lake(spark)
     *finished, stopped = jobs_up_to(tables.STEP_TRAINER_TRUSTED)
     with Attempt(lake, landing, "recovery_drill") as first:
         first.run(finished)

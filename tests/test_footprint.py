@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.operators import zones
-from tests.support import assert_same_rows, customer, frame
+from stridelake.plans import tables
+from stridelake.queries import zones as zone_queries
+from tests.support import assert_same_rows, customer, data_files, frame
 
 READINGS = 2000
 TIMES = range(1000, 1000 + 100 * READINGS, 100)
@@ -51,3 +53,14 @@ def test_a_serial_with_many_owners_does_not_scatter_the_other_trainers_readings(
     trusted = zones.trusted_steps(frame(spark, STEP_TRAINER, STEPS + of_club), frame(spark, CUSTOMER, owners))
     assert rows_shuffled(trusted) < READINGS / 10
     assert_same_rows(trusted, STEPS + of_club * 300)
+
+
+def test_a_resumed_run_stores_readings_in_a_fraction_of_their_plain_size(spark, tmp_path, monkeypatch):
+    for feed, rows in zip((STEP_TRAINER, ACCELEROMETER, CUSTOMER), workout(spark)):
+        rows.distinct().write.parquet(str(tmp_path / f"{feed.landing_table}.parquet"))
+    report = Mock(wraps=zone_queries.zone_report)
+    monkeypatch.setattr(zone_queries, "zone_report", report)
+    zone_queries.lake_resume_after_stop(spark, str(tmp_path))
+    (lake,), table = report.call_args.args, tables.MACHINE_LEARNING_CURATED
+    assert_same_rows(lake.read(table), [(*step, "ann", 0.0, 0.5, 1.0) for step in STEPS])
+    assert sum(path.stat().st_size for path in data_files(lake, table)) < 20 * READINGS
