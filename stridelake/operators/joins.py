@@ -40,12 +40,14 @@ _BITMAP_ROW_BYTES = 24
 def lookup(rows: DataFrame, keys: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join skewed ``rows`` to a far smaller table of ``keys``, which has one or a few rows for each key.
 
-    ``keys`` is broadcast if its size allows; otherwise the join is a :func:`salted_join`. ``how`` is
-    inner, left, semi or anti. The result has the columns of ``rows`` in their order, then those
-    that ``keys`` adds.
+    ``keys`` is broadcast if its size allows; otherwise the join is a :func:`salted_join`, and most rows of
+    senders that it would drop are left out ahead of its shuffle, as by :func:`prefilter`. ``how`` is inner, left,
+    semi or anti. The result has the columns of ``rows`` in their order, then those that ``keys`` adds.
     """
     if fits_broadcast(keys):
         return _in_column_order(rows, rows.join(F.broadcast(keys), on, how))
+    if how in ("inner", "semi") and _has_room_for_bitmap(rows) and _is_one_text_key(on, rows, keys):
+        rows = _join_bitmap(rows, on, keys, on, "semi")
     # A hash join spares the rows a sort, which would spill them and tear their sessions apart.
     return salted_join(rows, keys.hint("shuffle_hash"), on, how)
 
@@ -191,7 +193,16 @@ def _blocks_of_copies(rows: DataFrame, most: int) -> DataFrame:
 
 
 def _worth_a_bitmap(rows: DataFrame) -> bool:
-    return broadcast_limit(rows.sparkSession) >= _BITMAP_ROW_BYTES and not fits_broadcast(rows)
+    return _has_room_for_bitmap(rows) and not fits_broadcast(rows)
+
+
+def _has_room_for_bitmap(rows: DataFrame) -> bool:
+    return broadcast_limit(rows.sparkSession) >= _BITMAP_ROW_BYTES
+
+
+def _is_one_text_key(on: str | list[str], *sides: DataFrame) -> bool:
+    """Keys of different types can be equal without hashing alike."""
+    return isinstance(on, str) and all((on, "string") in side.dtypes for side in sides)
 
 
 def _join_bitmap(rows: DataFrame, key: str, others: DataFrame, other_key: str, how: str) -> DataFrame:

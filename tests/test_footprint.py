@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.operators import zones
+from stridelake.operators.joins import lookup
 from stridelake.plans import tables
 from stridelake.queries import zones as zone_queries
 from tests.support import assert_same_rows, customer, data_files, frame
@@ -64,3 +65,26 @@ def test_a_resumed_run_stores_readings_in_a_fraction_of_their_plain_size(spark,
     (lake,), table = report.call_args.args, tables.MACHINE_LEARNING_CURATED
     assert_same_rows(lake.read(table), [(*step, "ann", 0.0, 0.5, 1.0) for step in STEPS])
     assert sum(path.stat().st_size for path in data_files(lake, table)) < 20 * READINGS
+
+
+@pytest.fixture(scope="module")
+def sifting_spark(spark: SparkSession) -> SparkSession:
+    """A session that may broadcast one word of a bitmap, and no table."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "24")
+    return session
+
+
+def test_readings_without_consent_are_left_out_ahead_of_the_shuffle(sifting_spark):
+    _, motion, customers = workout(sifting_spark, strangers=5)
+    weighted = zones.weighted_motion(motion, customers)
+    assert rows_shuffled(weighted) < 2 * READINGS
+    assert_same_rows(weighted, [(*reading, 20) for reading in MOTION])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+@pytest.mark.parametrize("types", [("string", "string"), ("int", "bigint")])
+def test_a_sifted_lookup_equals_the_plain_join(sifting_spark, types, how):
+    rows = sifting_spark.range(400).selectExpr(f"{types[0]}(nullif(id % 200, 7)) AS key", "id")
+    keys = sifting_spark.range(0, 300, 7).selectExpr(f"{types[1]}(nullif(id, 14)) AS key", "-id AS value")
+    assert_same_rows(lookup(rows, keys, "key", how), rows.join(keys, "key", how))
