@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.clock import chunk_of, floor_div
+from stridelake.functions.clock import floor_div
 from stridelake.functions.readings import (
     SESSION_GAP_MS,
     STEP_DISTANCE_MM,
@@ -21,7 +21,7 @@ from stridelake.functions.readings import (
 )
 from stridelake.operators.clocks import on_phone_clocks
 from stridelake.operators.frames import union_all
-from stridelake.operators.lanes import STRETCH_BITS, aggregate_readings, join_in_lanes, tasks_for
+from stridelake.operators.lanes import aggregate_readings, join_in_lanes, tasks_for
 from stridelake.operators.ownership import CLOCK_ERROR_MS, motion_by_trainer, ownerships
 from stridelake.operators.timeline import merge_spans, with_previous
 from stridelake.operators.zones import of_trusted_users, trusted_customers
@@ -76,16 +76,19 @@ def _session_sums(motion: DataFrame, steps: DataFrame, trusted: DataFrame) -> Da
     """Per user and session, sums over its instants of the magnitude m, the trainer's distance d and their products."""
     lengths = motion.select("user", "timestamp", F.when(has_finite_axes(), magnitude()).alias("m"))
     readings = of_trusted_users(lengths.where("timestamp IS NOT NULL"), trusted)
-    phone = materialize(aggregate_readings(readings, ["user", "timestamp"], "timestamp", F.max("m").alias("m")))
+    in_order = with_previous(readings, "user", "timestamp", "m", FROZEN_WITHIN_MS, merge=F.max)
+    repeats = F.when(F.col("m") == F.col("previous"), 1).otherwise(0)
+    instants = materialize(in_order.select(*readings.columns, repeats.alias("frozen")))
+    phone = instants.drop("frozen")
     moment = ["timestamp", "serialnumber"]
     nearest = F.min(F.when(has_valid_distance(), F.col("distancefromobject"))).cast("double").alias("d")
     trainer = aggregate_readings(on_phone_clocks(steps, phone, trusted), moment, "timestamp", nearest)
     by_trainer = motion_by_trainer(phone, ownerships(trusted), steps, CLOCK_ERROR_MS)
-    together = [chunk_of("timestamp", STRETCH_BITS), "serialnumber"]
+    # A trainer's whole minute is joined in one task, so that its sums leave that task as one row.
+    together = [floor_div("timestamp", SESSION_GAP_MS), "serialnumber"]
     paired = join_in_lanes(by_trainer, trainer, moment, together, tasks_for(by_trainer, trainer))
 
-    m, d, one = F.col("m"), F.col("d"), F.lit(1)
-    frozen = F.when(m == F.col("previous"), 1).otherwise(0)
+    m, d, frozen, one = F.col("m"), F.col("d"), F.col("frozen"), F.lit(1)
     phone_terms = {"instants": one, "measured": m.isNotNull().cast("int"), "m": m, "mm": m * m, "frozen": frozen}
     products = {"pairs": one, "paired_m": m, "paired_d": d, "paired_mm": m * m, "paired_dd": d * d, "paired_md": m * d}
     paired_terms = {
@@ -94,10 +97,7 @@ def _session_sums(motion: DataFrame, steps: DataFrame, trusted: DataFrame) -> Da
         "near": (d < STEP_DISTANCE_MM).cast("int"),
         **{name: F.when(m.isNotNull() & d.isNotNull(), product) for name, product in products.items()},
     }
-    minutes = [
-        _sums_per_minute(with_previous(phone, "user", "timestamp", "m", FROZEN_WITHIN_MS), phone_terms),
-        _sums_per_minute(paired, paired_terms),
-    ]
+    minutes = [_sums_per_minute(instants, phone_terms), _sums_per_minute(paired, paired_terms)]
     totals = [F.sum(name).alias(name) for name in (*phone_terms, *paired_terms)]
     peak = F.max("peak_magnitude").alias("peak_magnitude")
     return merge_spans(union_all(minutes), "user", "session_start", "session_end", SESSION_GAP_MS, [*totals, peak])

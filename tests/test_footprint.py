@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
+from stridelake.models.sessions import session_traits
 from stridelake.operators import zones
 from stridelake.operators.joins import lookup
 from stridelake.plans import tables
@@ -88,3 +89,10 @@ def test_a_sifted_lookup_equals_the_plain_join(sifting_spark, types, how):
     rows = sifting_spark.range(400).selectExpr(f"{types[0]}(nullif(id % 200, 7)) AS key", "id")
     keys = sifting_spark.range(0, 300, 7).selectExpr(f"{types[1]}(nullif(id, 14)) AS key", "-id AS value")
     assert_same_rows(lookup(rows, keys, "key", how), rows.join(keys, "key", how))
+
+
+def test_frozen_values_are_found_without_a_further_shuffle_of_the_readings(spark):
+    steps, motion, customers = workout(spark)
+    traits = session_traits(motion, steps, customers)
+    assert rows_shuffled(traits) < 3.5 * READINGS
+    assert_same_rows(traits.select("paired_instants", "frozen_share"), [(READINGS, 1 - 1 / READINGS)])
