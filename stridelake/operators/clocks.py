@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from stridelake.feeds import STEP_TRAINER
 from stridelake.functions.clock import chunk_of, chunks_around
 from stridelake.operators.frames import union_all
-from stridelake.operators.joins import lookup
+from stridelake.operators.joins import lookup, pair_on
 from stridelake.operators.lanes import spread
-from stridelake.operators.ownership import CLOCK_ERROR_MS, motion_by_trainer, ownerships, pair_stored
+from stridelake.operators.ownership import CLOCK_ERROR_MS, motion_by_trainer, ownerships
 from stridelake.operators.zones import PAIR_COLUMNS, trusted_customers
 from stridelake.storage.workspace import materialize
 
@@ -28,6 +28,11 @@ def clock_offsets(steps: DataFrame, motion: DataFrame, customers: DataFrame, rea
     distance to each phone time in reach, and once for a null shift, which counts the serial's times.
     """
     phones = motion_by_trainer(motion.select("user", "timestamp"), ownerships(customers), steps, reach)
+    return _best_shifts(steps, phones, reach)
+
+
+def _best_shifts(steps: DataFrame, phones: DataFrame, reach: int) -> DataFrame:
+    """:func:`clock_offsets` from phone readings that already have their trainer's ``serialnumber``."""
     shift, votes = F.col("shift"), F.col("count")
     real_shift = shift.isNotNull()
     in_reach = F.filter("phone_times", lambda time: F.abs(F.col("step_time") - time) <= reach)
@@ -62,9 +67,10 @@ def pairs_on_corrected_clocks(steps: DataFrame, motion: DataFrame, customers: Da
     model the wrong distance. Taking out the trainer's offset first finds the reading of the same
     moment. Every trainer's best offset is applied, and its support comes along; see :func:`on_phone_clocks`.
     """
-    trusted = trusted_customers(customers)
-    own_motion = motion_by_trainer(motion, ownerships(trusted), steps, CLOCK_ERROR_MS)
-    pairs = pair_stored(on_phone_clocks(steps, motion, trusted), own_motion, ["timestamp", "serialnumber"], "timestamp")
+    # Both sides come out of lookups. They are stored, or every further pass would shuffle them again.
+    own_motion = materialize(motion_by_trainer(motion, ownerships(trusted_customers(customers)), steps, CLOCK_ERROR_MS))
+    corrected = materialize(_shifted(steps, _best_shifts(steps, own_motion, CLOCK_ERROR_MS)))
+    pairs = pair_on(corrected, own_motion, ["timestamp", "serialnumber"], time="timestamp")
     return pairs.select(*PAIR_COLUMNS, "offset_ms", "matches_at_offset", "step_instants")
 
 
@@ -73,8 +79,11 @@ def on_phone_clocks(steps: DataFrame, motion: DataFrame, owners: DataFrame) -> D
 
     ``offset_ms`` explains ``matches_at_offset`` of the trainer's ``step_instants``.
     """
-    offsets = materialize(clock_offsets(steps, motion, owners).drop("matches_at_zero"))
-    shifted = lookup(steps.select(STEP_TRAINER.columns), offsets, "serialnumber")
+    return _shifted(steps, clock_offsets(steps, motion, owners))
+
+
+def _shifted(steps: DataFrame, offsets: DataFrame) -> DataFrame:
+    shifted = lookup(steps.select(STEP_TRAINER.columns), materialize(offsets.drop("matches_at_zero")), "serialnumber")
     return shifted.withColumn("timestamp", F.try_subtract("sensorreadingtime", "offset_ms"))
 
 

@@ -12,7 +12,6 @@ from stridelake.operators.joins import lookup, lookup_large, pair_on, repeat_row
 from stridelake.operators.lanes import aggregate_readings
 from stridelake.operators.timeline import with_nearest
 from stridelake.operators.zones import PAIR_COLUMNS, senders, trusted_customers
-from stridelake.session import side_by_side
 from stridelake.storage.workspace import materialize
 
 CLOCK_ERROR_MS = 500
@@ -47,12 +46,6 @@ def motion_by_trainer(motion: DataFrame, owners: DataFrame, steps: DataFrame, re
     return lookup(dated, lookup(owners, fleets, "user", "anti"), "user").unionByName(of_fleets)
 
 
-def pair_stored(steps: DataFrame, motion: DataFrame, on: list[str], time: str) -> DataFrame:
-    """:func:`pair_on` for sides that come out of lookups. They are stored, or sampling would shuffle them again."""
-    stored = side_by_side(steps.sparkSession, lambda: materialize(steps), lambda: materialize(motion))
-    return pair_on(*stored, on, time=time)
-
-
 def steps_of_curated_serials(steps: DataFrame, motion: DataFrame, customers: DataFrame) -> DataFrame:
     """The step readings of the trusted zone, each as often as it landed however many customers share its serial."""
     owned = trusted_customers(customers).select("email", "serialnumber")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.models.sessions import session_traits
-from stridelake.operators import zones
+from stridelake.operators import clocks, ownership, zones
 from stridelake.operators.joins import lookup
 from stridelake.plans import tables
 from stridelake.queries import zones as zone_queries
@@ -96,3 +97,13 @@ def test_frozen_values_are_found_without_a_further_shuffle_of_the_readings(spark
     traits = session_traits(motion, steps, customers)
     assert rows_shuffled(traits) < 3.5 * READINGS
     assert_same_rows(traits.select("paired_instants", "frozen_share"), [(READINGS, 1 - 1 / READINGS)])
+
+
+def test_correcting_clocks_looks_up_the_trainers_of_a_phone_reading_once(spark, monkeypatch):
+    by_trainer = Mock(wraps=ownership.motion_by_trainer)
+    monkeypatch.setattr(clocks, "motion_by_trainer", by_trainer)
+    steps, motion, customers = workout(spark)
+    late = steps.withColumn("sensorreadingtime", steps.sensorreadingtime + 30)
+    pairs = clocks.pairs_on_corrected_clocks(late, motion, customers)
+    assert_same_rows(pairs.select("sensorreadingtime", "offset_ms"), [(time + 30, 30) for time in TIMES])
+    assert by_trainer.call_count == 1
