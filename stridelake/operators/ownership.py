@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.feeds import STEP_TRAINER
+from stridelake.feeds import ACCELEROMETER, STEP_TRAINER
 from stridelake.functions.clock import chunk_of, chunks_around
 from stridelake.functions.readings import AXES
-from stridelake.operators.joins import lookup, lookup_large, pair_on, repeat_rows
-from stridelake.operators.lanes import aggregate_readings
+from stridelake.operators.joins import lookup, lookup_large, pair_on
 from stridelake.operators.timeline import with_nearest
 from stridelake.operators.zones import PAIR_COLUMNS, senders, trusted_customers
 from stridelake.storage.workspace import materialize
@@ -68,11 +67,10 @@ def pairs_nearest_in_time(
     Ties go to the earlier reading, then to the least user, then to the least axes with nulls last.
     """
     axes_nulls_last = [part for axis in AXES for part in (F.isnull(axis), F.col(axis))]
-    time, least = STEP_TRAINER.time_column, F.min(F.struct("user", *axes_nulls_last)).alias("reading")
-    own_motion = motion_by_trainer(motion, ownerships(trusted_customers(customers)), steps, reach)
-    timed = own_motion.withColumnRenamed("timestamp", time)
-    candidates = aggregate_readings(timed, [time, "serialnumber"], time, least)
-    probes = aggregate_readings(steps, STEP_TRAINER.columns, time, F.count("*").alias("copies"))
-    nearest = with_nearest(probes, candidates, "serialnumber", time, "reading", reach)
+    time, least = STEP_TRAINER.time_column, F.min(F.struct("user", *axes_nulls_last))
+    owners = ownerships(trusted_customers(customers))
+    own_motion = motion_by_trainer(motion.select(ACCELEROMETER.columns), owners, steps, reach)
+    probes, candidates = steps.select(STEP_TRAINER.columns), own_motion.withColumnRenamed("timestamp", time)
+    nearest = with_nearest(probes, candidates, "serialnumber", time, "reading", reach, merge=least)
     chosen = [f"reading.{name}" for name in ("user", *AXES)]
-    return repeat_rows(nearest.select(*STEP_TRAINER.columns, *chosen, F.col("gap").alias("gap_ms"), "copies"))
+    return nearest.select(*STEP_TRAINER.columns, *chosen, F.col("gap").alias("gap_ms"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.clock import chunk_of, chunks_around
 from stridelake.operators.frames import union_all
+from stridelake.operators.joins import repeat_rows
 from stridelake.operators.lanes import spread
 
 # Chunks of about 70 minutes, and of about 4 minutes where only near neighbours matter.
@@ -48,20 +49,31 @@ def with_previous(
 
 
 def with_nearest(
-    probes: DataFrame, points: DataFrame, key: str, time: str, value: str, reach: int, bits: int = SHORT_CHUNK_BITS
+    probes: DataFrame,
+    points: DataFrame,
+    key: str,
+    time: str,
+    value: str,
+    reach: int,
+    bits: int = SHORT_CHUNK_BITS,
+    merge: Column | None = None,
 ) -> DataFrame:
     """The probes that have a point of their key within ``reach``, with the nearest one's ``value``.
 
     Of two equally near points the earlier wins. ``gap`` is the point's time minus the probe's.
     Probes and points are sorted together, so no probe is compared with more than two points.
+    With ``merge``, a key may have several points at one time; that aggregate of their columns is the ``value``.
     """
-    offered = points.select(
-        key,
-        time,
-        F.struct(time, value).alias("point"),
-        F.explode(chunks_around(time, bits, before=reach, after=reach)).alias("chunk"),
-    )
+    asked = [name for name in probes.columns if name not in (key, time)]
+    offered = (points.select(key, time, value) if merge is None else points).withColumn("is_point", F.lit(True))
+    offered = offered.withColumn("chunk", F.explode(chunks_around(time, bits, before=reach, after=reach)))
     together = union_all([probes.withColumn("chunk", chunk_of(time, bits)), offered]).dropna(subset=[key, time])
+    together = spread(together, "chunk", key)
+    if merge is None:
+        together = together.withColumn("copies", F.lit(1))
+    else:
+        alike = together.groupBy("chunk", key, time, "is_point", *asked)
+        together = alike.agg(merge.alias(value), F.count("*").alias("copies"))
 
     in_order = Window.partitionBy("chunk", key).orderBy(time, F.isnull("point"))
     neighbours = {
@@ -70,11 +82,11 @@ def with_nearest(
     }
     now, earlier, later = F.col(time), F.col("earlier"), F.col("later")
     nearest = F.when(earlier.isNull() | (later[time] - now < now - earlier[time]), later).otherwise(earlier)
-    return (
-        spread(together, "chunk", key)
+    return repeat_rows(
+        together.withColumn("point", F.when(F.col("is_point"), F.struct(time, value)))
         .withColumns(neighbours)
         .where("point IS NULL")
-        .select(*probes.columns, nearest[value].alias(value), (nearest[time] - now).alias("gap"))
+        .select(*probes.columns, nearest[value].alias(value), (nearest[time] - now).alias("gap"), "copies")
         .where(F.abs("gap") <= reach)
     )
 

@@ -107,3 +107,9 @@ def test_correcting_clocks_looks_up_the_trainers_of_a_phone_reading_once(spark,
     pairs = clocks.pairs_on_corrected_clocks(late, motion, customers)
     assert_same_rows(pairs.select("sensorreadingtime", "offset_ms"), [(time + 30, 30) for time in TIMES])
     assert by_trainer.call_count == 1
+
+
+def test_pairing_by_nearest_time_shuffles_each_reading_once(spark):
+    nearest = ownership.pairs_nearest_in_time(*workout(spark))
+    assert rows_shuffled(nearest) < 2.1 * READINGS
+    assert_same_rows(nearest, [(*step, "ann", 0.0, 0.5, 1.0, 0) for step in STEPS])
