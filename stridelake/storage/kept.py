@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stridelake.operators.frames import no_rows
+from stridelake.operators.frames import advised_partition_bytes, no_rows
 from stridelake.storage.files import Folder
 from stridelake.storage.lake import ALL_SUBFOLDERS, Lake, SchemaConflict, Table
 
@@ -27,6 +27,9 @@ _COLUMNS = "_COLUMNS-"
 # Compaction moves neighbouring rows in blocks: one row for so many bytes of a target file, up to a limit.
 _TARGET_BYTES_PER_BLOCK_ROW, _MAX_BLOCK_ROWS = 1024, 1024
 
+# Rows that are being sorted take about sixteen times the room that they have in a Parquet file.
+_SORTED_FILES_PER_PARTITION = 4
+
 
 @dataclass(frozen=True)
 class Compaction:
@@ -102,9 +105,13 @@ class KeptTable:
     def compact(self, target_bytes: int) -> Compaction:
         """Merge the files of the latest runs into ones of about ``target_bytes``. No row changes.
 
-        A segment that has reached half that size is closed, and never compacted again.
+        A segment that has reached half that size is closed, and never compacted again. One task sorts each file
+        of a sorted table, so those files also stay within a share of the session's advised partition size.
         """
         self._finish_switch()
+        if self._table.sorted_by:
+            sortable_bytes = math.ceil(advised_partition_bytes(self._lake.spark) / _SORTED_FILES_PER_PARTITION)
+            target_bytes = min(target_bytes, sortable_bytes)
         before, number = len(self._folder.data_sizes()), self._open_segment()
         segment, order = self._segment(number), self._table.sorted_by
         sizes = segment.data_sizes()

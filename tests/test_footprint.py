@@ -14,6 +14,10 @@ from stridelake.operators import clocks, ownership, zones
 from stridelake.operators.joins import lookup
 from stridelake.plans import tables
 from stridelake.queries import zones as zone_queries
+from stridelake.storage.kept import KeptTable
+from stridelake.storage.lake import Lake
+from stridelake.streaming.pairing import WAITING_MOTION
+from stridelake.streaming.runs import Run
 from tests.support import assert_same_rows, customer, data_files, frame
 
 READINGS = 2000
@@ -113,3 +117,23 @@ def test_pairing_by_nearest_time_shuffles_each_reading_once(spark):
     nearest = ownership.pairs_nearest_in_time(*workout(spark))
     assert rows_shuffled(nearest) < 2.1 * READINGS
     assert_same_rows(nearest, [(*step, "ann", 0.0, 0.5, 1.0, 0) for step in STEPS])
+
+
+@pytest.fixture(scope="module")
+def small_task_spark(spark: SparkSession) -> SparkSession:
+    """A session for whose tasks a few thousand readings are many."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128k")
+    return session
+
+
+def test_compaction_does_not_sort_a_whole_table_in_one_task(small_task_spark):
+    lake = Lake.fresh(small_task_spark)
+    readings = small_task_spark.range(20_000, numPartitions=16).selectExpr("xxhash64(id) AS timestamp")
+    kept, run = KeptTable(lake, WAITING_MOTION), Run(lake, "readings", 1)
+    kept.declare(readings.schema)
+    run.add(WAITING_MOTION, readings)
+    run.deliver(WAITING_MOTION)
+    report = kept.compact(128 * 2**20)
+    assert 4 <= report.files_after < report.files_before
+    assert_same_rows(lake.read(WAITING_MOTION), readings)
