@@ -8,6 +8,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from stridelake.analytics import devices
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.models.sessions import session_traits
 from stridelake.operators import clocks, ownership, zones
@@ -16,6 +17,7 @@ from stridelake.plans import tables
 from stridelake.queries import zones as zone_queries
 from stridelake.storage.kept import KeptTable
 from stridelake.storage.lake import Lake
+from stridelake.storage.workspace import materialize
 from stridelake.streaming.pairing import WAITING_MOTION
 from stridelake.streaming.runs import Run
 from tests.support import assert_same_rows, customer, data_files, frame
@@ -53,6 +55,10 @@ def rows_shuffled(rows: DataFrame) -> int:
     return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges)
 
 
+def most_tasks(rows: DataFrame) -> int:
+    return max(node.numPartitions() for node in plan_nodes(rows) if node.nodeName() == "Exchange")
+
+
 @pytest.mark.parametrize("crowded_readings", [0, 2])
 def test_a_serial_with_many_owners_does_not_scatter_the_other_trainers_readings(spark, crowded_readings):
     owners = [customer("ann", "trainer"), *(customer(f"member {number}", "club") for number in range(300))]
@@ -137,3 +143,19 @@ def test_compaction_does_not_sort_a_whole_table_in_one_task(small_task_spark):
     report = kept.compact(128 * 2**20)
     assert 4 <= report.files_after < report.files_before
     assert_same_rows(lake.read(WAITING_MOTION), readings)
+
+
+@pytest.fixture(scope="module")
+def long_workout(small_task_spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Like :func:`workout`, in files with more readings than the session's four shuffle partitions should take."""
+    times = small_task_spark.range(40_000).selectExpr("id * 900 + pmod(xxhash64(id), 100) AS time")
+    steps = times.selectExpr("time AS sensorreadingtime", "'trainer' AS serialnumber", "200 AS distancefromobject")
+    motion = times.selectExpr("'ann' AS user", "time AS timestamp", "0F AS x", "0F AS y", "1F AS z")
+    return materialize(steps), materialize(motion), frame(small_task_spark, CUSTOMER, [customer("ann", "trainer")])
+
+
+def test_finding_likely_users_takes_more_tasks_for_more_readings(long_workout, monkeypatch):
+    store = Mock(wraps=materialize)
+    monkeypatch.setattr(devices, "materialize", store)
+    assert_same_rows(devices.likely_users(*long_workout), [("trainer", "ann", 40_000, 40_000, True)])
+    assert all(most_tasks(call.args[0]) > 8 for call in store.call_args_list)
