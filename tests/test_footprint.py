@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.analytics import devices
+from stridelake.analytics import devices, estimates
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.models.sessions import session_traits
 from stridelake.operators import clocks, ownership, zones
@@ -159,3 +159,9 @@ def test_finding_likely_users_takes_more_tasks_for_more_readings(long_workout, m
     monkeypatch.setattr(devices, "materialize", store)
     assert_same_rows(devices.likely_users(*long_workout), [("trainer", "ann", 40_000, 40_000, True)])
     assert all(most_tasks(call.args[0]) > 8 for call in store.call_args_list)
+
+
+def test_sizing_the_paired_table_takes_more_tasks_for_more_readings(long_workout):
+    size = estimates.pairing_size(*reversed(long_workout))
+    assert most_tasks(size) > 8
+    assert_same_rows(size, [(40_000, 40_000, 40_000)])
