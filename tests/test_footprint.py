@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.analytics import devices, estimates
+from stridelake.analytics import devices, estimates, trainers
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.models.sessions import session_traits
 from stridelake.operators import clocks, ownership, zones
@@ -165,3 +165,10 @@ def test_sizing_the_paired_table_takes_more_tasks_for_more_readings(long_workout
     size = estimates.pairing_size(*reversed(long_workout))
     assert most_tasks(size) > 8
     assert_same_rows(size, [(40_000, 40_000, 40_000)])
+
+
+def test_counting_steps_takes_more_tasks_for_more_readings(long_workout):
+    steps, _, customers = long_workout
+    days = trainers.daily_steps(steps, customers)
+    assert most_tasks(days) > 8
+    assert_same_rows(days, [("trainer", 0, 40_000, 0, 200.0)])
