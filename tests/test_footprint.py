@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.analytics import devices, estimates, trainers
+from stridelake.analytics import audits, devices, estimates, trainers
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.models.sessions import session_traits
 from stridelake.operators import clocks, ownership, zones
@@ -172,3 +172,9 @@ def test_counting_steps_takes_more_tasks_for_more_readings(long_workout):
     days = trainers.daily_steps(steps, customers)
     assert most_tasks(days) > 8
     assert_same_rows(days, [("trainer", 0, 40_000, 0, 200.0)])
+
+
+def test_auditing_pairs_takes_more_tasks_for_more_readings(long_workout):
+    days = audits.pairing_per_day(*reversed(long_workout))
+    assert most_tasks(days) > 8
+    assert_same_rows(days, [(0, 40_000, 40_000, 0, 0, 40_000, 0)])
