@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stridelake.operators.components import connected_components
 from stridelake.operators.frames import union_all
-from stridelake.operators.joins import lookup, lookup_large, pair_on
+from stridelake.operators.joins import STRIPE_ROWS, lookup, lookup_large, pair_on
 from stridelake.operators.lanes import distinct_readings, sum_per_time
 from stridelake.operators.ownership import ownerships
 from stridelake.session import side_by_side
@@ -86,7 +86,7 @@ def _contenders(trainers: DataFrame, phones: DataFrame, owners: DataFrame, crowd
     """
     reports = sum_per_time(trainers.withColumn("count", F.lit(1)), "instant", "count")
     crowded = materialize(reports.where(F.col("count") > crowd).select("instant"))
-    apart = pair_on(lookup(trainers, crowded, "instant", "anti"), phones, ["instant"], time="instant")
+    apart = pair_on(lookup(trainers, crowded, "instant", "anti"), phones, ["instant"], STRIPE_ROWS, (), "instant")
     met_apart = apart.groupBy("serialnumber", "user").agg(F.count("*").alias("shared"))
     if crowded.isEmpty():
         return met_apart
