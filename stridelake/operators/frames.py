@@ -40,6 +40,16 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size != unknown)
 
 
+def scans_parquet(rows: DataFrame) -> bool:
+    """Whether a frame only picks rows and columns from Parquet files, so that one column is cheap to read again."""
+    if rows.isStreaming:
+        return False
+    node = rows._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() in ("Project", "Filter", "Sample"):
+        node = node.child()
+    return node.nodeName() == "LogicalRelation" and node.relation().toString() == "parquet"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.clock import chunk_of
 from stridelake.functions.quoting import column, identifier
-from stridelake.operators.frames import broadcast_limit, fits_broadcast, literal_rows, shuffle_partitions, union_all
+from stridelake.operators.frames import (
+    broadcast_limit,
+    fits_broadcast,
+    literal_rows,
+    scans_parquet,
+    shuffle_partitions,
+    union_all,
+)
 from stridelake.operators.lanes import STRETCH_BITS, join_in_lanes, tasks_for
 
 # How many ways a key's rows are spread by a lookup, and so how often its table of keys is copied.
@@ -42,14 +49,17 @@ def lookup(rows: DataFrame, keys: DataFrame, on: str | list[str], how: str = "in
 
     ``keys`` is broadcast if its size allows; otherwise the join is a :func:`salted_join`, and most rows of
     senders that it would drop are left out ahead of its shuffle, as by :func:`prefilter`. ``how`` is inner, left,
-    semi or anti. The result has the columns of ``rows`` in their order, then those that ``keys`` adds.
+    semi or anti; all but the last salt only the busiest senders if the rows come straight from Parquet. The result
+    has the columns of ``rows`` in their order, then those that ``keys`` adds.
     """
     if fits_broadcast(keys):
         return _in_column_order(rows, rows.join(F.broadcast(keys), on, how))
-    if how in ("inner", "semi") and _has_room_for_bitmap(rows) and _is_one_text_key(on, rows, keys):
+    by_sender = _is_one_text_key(on, rows, keys)
+    join = _join_salting_busiest if by_sender and how != "anti" and scans_parquet(rows) else salted_join
+    if by_sender and how in ("inner", "semi") and _has_room_for_bitmap(rows):
         rows = _join_bitmap(rows, on, keys, on, "semi")
     # A hash join spares the rows a sort, which would spill them and tear their sessions apart.
-    return salted_join(rows, keys.hint("shuffle_hash"), on, how)
+    return join(rows, keys.hint("shuffle_hash"), on, how)
 
 
 def lookup_large(rows: DataFrame, keys: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -192,6 +202,27 @@ def _blocks_of_copies(rows: DataFrame, most: int) -> DataFrame:
     return blocks.withColumn("copies", F.expr(f"least(copies - _made, {most})"))
 
 
+def _join_salting_busiest(rows: DataFrame, keys: DataFrame, on: str, how: str) -> DataFrame:
+    """Join in as many tasks as the files ask for. As many of the busiest keys go to every task, the others to one.
+
+    So no key that goes to one task has more than about a task's share of the rows. Adaptive execution would
+    instead merge partitions by their compressed size, and fill a task with millions of narrow rows.
+    """
+    tasks, hashed = tasks_for(rows, keys), f"xxhash64({identifier(on)})"
+    counted = rows.sample(SAMPLE_FRACTION, 0).groupBy(F.expr(hashed)).count()
+    busiest = ", ".join(f"{key}L" for key, _ in counted.orderBy(F.desc("count")).take(tasks))
+    is_busy = F.expr(f"{hashed} IN ({busiest})" if busiest else "false")
+    home = F.pmod(F.expr(hashed), F.lit(tasks)).cast("int")
+    dealt = rows.withColumn("_lane", F.when(is_busy, (home + F.spark_partition_id()) % tasks).otherwise(home))
+    lanes = F.when(is_busy, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(home))
+    copied = keys.withColumn("_lane", F.explode(lanes))
+    left, right = (side.repartitionById(tasks, "_lane") for side in (dealt, copied))
+    if how == "semi":
+        # The optimizer would move a semi join below the lanes, and so shuffle the rows twice.
+        right, how = right.select(on, "_lane").distinct(), "inner"
+    return _in_column_order(rows, left.join(right, [on, "_lane"], how).drop("_lane"))
+
+
 def _worth_a_bitmap(rows: DataFrame) -> bool:
     return _has_room_for_bitmap(rows) and not fits_broadcast(rows)
 

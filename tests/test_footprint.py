@@ -20,7 +20,7 @@ from stridelake.storage.lake import Lake
 from stridelake.storage.workspace import materialize
 from stridelake.streaming.pairing import WAITING_MOTION
 from stridelake.streaming.runs import Run
-from tests.support import assert_same_rows, customer, data_files, frame
+from tests.support import assert_same_rows, customer, data_files, frame, largest_task_share
 
 READINGS = 2000
 TIMES = range(1000, 1000 + 100 * READINGS, 100)
@@ -178,3 +178,23 @@ def test_auditing_pairs_takes_more_tasks_for_more_readings(long_workout):
     days = audits.pairing_per_day(*reversed(long_workout))
     assert most_tasks(days) > 8
     assert_same_rows(days, [(0, 40_000, 40_000, 0, 0, 40_000, 0)])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+def test_a_lookup_of_stored_readings_copies_only_the_busiest_senders(shuffling_spark, how):
+    numbers = shuffling_spark.range(4000, numPartitions=4)
+    rows = materialize(numbers.selectExpr("IF(id % 4 = 0, string(id), '0') AS key", "id"))
+    joined = lookup(rows, numbers.selectExpr("string(id) AS key"), "key", how)
+    assert rows_shuffled(joined) < 2.1 * 4000
+    assert largest_task_share(joined) < 0.6
+    assert_same_rows(joined, rows)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_lookup_of_stored_readings_equals_the_plain_join(sifting_spark, how):
+    key = "CASE id % 3 WHEN 0 THEN '0' WHEN 1 THEN string(id % 200) END AS key"
+    rows = materialize(sifting_spark.range(3000).selectExpr(key, "id % 500 AS number"))
+    keys = sifting_spark.range(0, 600, 7).selectExpr("string(nullif(id % 301, 14)) AS key", "-id AS value")
+    joined = lookup(rows, keys, "key", how)
+    assert "ShuffledHashJoin" in {node.nodeName() for node in plan_nodes(joined)}
+    assert_same_rows(joined, rows.join(keys, "key", how))
