@@ -23,6 +23,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A filter on the order of a sorted table skips pages of this many rows.
 _SORTED_PAGE_ROWS = 2048
 
+# Version 2 pages store ascending times as their differences.
+_DENSE_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.writer.version": "v2"}
+
 # A gzip file cannot be split, so its lines are bounded instead.
 _GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR", "maxRecordsPerFile": "200000"}
 
@@ -42,7 +45,7 @@ class Table:
 
     def write_options(self, compressed: bool) -> dict[str, str]:
         if self.sorted_by:
-            return {"parquet.page.row.count.limit": str(_SORTED_PAGE_ROWS)}
+            return {"parquet.page.row.count.limit": str(_SORTED_PAGE_ROWS), **_DENSE_PARQUET}
         # Nulls are written out, so that a column without values still shows to readers without the catalog.
         return {"ignoreNullFields": "false", **(_GZIP if compressed else {})} if self.format == "json" else {}
 

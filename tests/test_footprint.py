@@ -198,3 +198,13 @@ def test_a_lookup_of_stored_readings_equals_the_plain_join(sifting_spark, how):
     joined = lookup(rows, keys, "key", how)
     assert "ShuffledHashJoin" in {node.nodeName() for node in plan_nodes(joined)}
     assert_same_rows(joined, rows.join(keys, "key", how))
+
+
+def test_waiting_readings_store_a_time_in_under_two_bytes(spark, lake):
+    readings = spark.range(50_000, numPartitions=1).selectExpr("id * 200 + pmod(xxhash64(id), 8) AS timestamp")
+    run = Run(lake, "readings", 1)
+    KeptTable(lake, WAITING_MOTION).declare(readings.schema)
+    run.add(WAITING_MOTION, readings)
+    run.deliver(WAITING_MOTION)
+    assert sum(path.stat().st_size for path in data_files(lake, WAITING_MOTION)) < 2 * 50_000
+    assert_same_rows(lake.read(WAITING_MOTION), readings)
