@@ -57,7 +57,7 @@ def sum_per_time(rows: DataFrame, time: str, *counts: str) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in counts]
     placed = rows.select(time, *counts, F.xxhash64(chunk_of(time, STRETCH_BITS), F.spark_partition_id()).alias("_lot"))
     partial = spread(placed, "_lot").groupBy("_lot", time).agg(*sums).drop("_lot")
-    return spread(partial, time).groupBy(time).agg(*sums)
+    return aggregate_readings(partial, [time], time, *sums)
 
 
 def join_in_lanes(

@@ -13,6 +13,7 @@ from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.models.sessions import session_traits
 from stridelake.operators import clocks, ownership, zones
 from stridelake.operators.joins import lookup
+from stridelake.operators.lanes import sum_per_time
 from stridelake.plans import tables
 from stridelake.queries import zones as zone_queries
 from stridelake.storage.kept import KeptTable
@@ -208,3 +209,20 @@ def test_waiting_readings_store_a_time_in_under_two_bytes(spark, lake):
     run.deliver(WAITING_MOTION)
     assert sum(path.stat().st_size for path in data_files(lake, WAITING_MOTION)) < 2 * 50_000
     assert_same_rows(lake.read(WAITING_MOTION), readings)
+
+
+def test_weighted_times_come_in_more_tasks_for_more_readings(long_workout, tmp_path):
+    session = long_workout[0].sparkSession.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128k")
+    paths = [str(tmp_path / name) for name in ("steps", "motion", "customers")]
+    for rows, path in zip(long_workout, paths):
+        rows.write.parquet(path)
+    for times in zones.weighted_times(*(session.read.parquet(path) for path in reversed(paths))):
+        assert times.rdd.getNumPartitions() > 8 and times.count() == 40_000
+
+
+def test_the_sums_of_neighbouring_times_stay_together(spark):
+    sums = sum_per_time(spark.range(3000).selectExpr("id % 1000 AS time", "1L AS count"), "time", "count")
+    assert largest_task_share(sums) == 1
+    assert_same_rows(sums, [(time, 3) for time in range(1000)])
