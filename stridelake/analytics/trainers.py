@@ -30,7 +30,7 @@ def mark_steps(steps: DataFrame) -> DataFrame:
     """The valid instants with ``is_step``: the foot is near, and was far at most a second before."""
     valid = steps.where(has_valid_distance()).dropna()
     points = valid.select("serialnumber", "sensorreadingtime", "distancefromobject")
-    with_before = with_previous(points, *points.columns, STEP_WITHIN_MS, merge=F.min)
+    with_before = with_previous(points, *points.columns, STEP_WITHIN_MS, prefer=F.asc_nulls_last)
     dips = (F.col("distancefromobject") < STEP_DISTANCE_MM) & (F.col("previous") >= STEP_DISTANCE_MM)
     return with_before.select(*points.columns, dips.eqNullSafe(True).alias("is_step"))
 

@@ -76,7 +76,7 @@ def _session_sums(motion: DataFrame, steps: DataFrame, trusted: DataFrame) -> Da
     """Per user and session, sums over its instants of the magnitude m, the trainer's distance d and their products."""
     lengths = motion.select("user", "timestamp", F.when(has_finite_axes(), magnitude()).alias("m"))
     readings = of_trusted_users(lengths.where("timestamp IS NOT NULL"), trusted)
-    in_order = with_previous(readings, "user", "timestamp", "m", FROZEN_WITHIN_MS, merge=F.max)
+    in_order = with_previous(readings, "user", "timestamp", "m", FROZEN_WITHIN_MS, prefer=F.desc_nulls_last)
     repeats = F.when(F.col("m") == F.col("previous"), 1).otherwise(0)
     instants = materialize(in_order.select(*readings.columns, repeats.alias("frozen")))
     phone = instants.drop("frozen")

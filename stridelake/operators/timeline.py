@@ -29,18 +29,20 @@ def with_previous(
     value: str,
     reach: int,
     bits: int = SHORT_CHUNK_BITS,
-    merge: Callable[[str], Column] | None = None,
+    prefer: Callable[[str], Column] | None = None,
 ) -> DataFrame:
     """Add ``previous``: the value of the key's preceding point if it is at most ``reach`` earlier.
 
-    A point near the end of its chunk is lent to the next one. With ``merge``, a key may have several rows at
-    one time; that aggregate of their values makes one point of them, without a shuffle of its own.
+    A point near the end of its chunk is lent to the next one. With ``prefer``, a key may have several rows at
+    one time; the first in that order of their values is the point. The window's own sort finds it, whereas an
+    aggregate would hold all of a task's rows in hash tables as well.
     """
-    in_order = Window.partitionBy("chunk", key).orderBy(time)
-    within_reach = F.try_subtract(time, F.lag(time).over(in_order)) <= reach
+    in_order = Window.partitionBy("chunk", key).orderBy(time, *([prefer(value)] if prefer else []))
+    time_before = F.lag(time).over(in_order)
+    within_reach = F.try_subtract(time, time_before) <= reach
     lent = spread(points.withColumn("chunk", F.explode(chunks_around(time, bits, before=0, after=reach))), "chunk", key)
-    if merge:
-        lent = lent.groupBy("chunk", key, time).agg(merge(value).alias(value))
+    if prefer:
+        lent = lent.withColumn("_repeats", time_before.eqNullSafe(F.col(time))).where("NOT _repeats").drop("_repeats")
     return (
         lent.withColumn("previous", F.when(within_reach, F.lag(value).over(in_order)))
         .where(F.col("chunk") == chunk_of(time, bits))

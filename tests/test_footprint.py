@@ -226,3 +226,13 @@ def test_the_sums_of_neighbouring_times_stay_together(spark):
     sums = sum_per_time(spark.range(3000).selectExpr("id % 1000 AS time", "1L AS count"), "time", "count")
     assert largest_task_share(sums) == 1
     assert_same_rows(sums, [(time, 3) for time in range(1000)])
+
+
+def test_marking_steps_holds_the_readings_in_one_sort_and_no_hash_table(spark):
+    edge = 2**18
+    reported = [(edge - 100, 300), (edge - 100, 200), (edge, 400), (edge, 100), (edge, 100), (edge + 100, 90)]
+    marked = trainers.mark_steps(frame(spark, STEP_TRAINER, [(time, "trainer", mm) for time, mm in reported]))
+    names = [node.nodeName() for node in plan_nodes(marked)]
+    assert names.count("Sort") == 1 and "HashAggregate" not in names
+    instants = [(edge - 100, 200, False), (edge, 100, True), (edge + 100, 90, False)]
+    assert_same_rows(marked.drop("serialnumber"), instants)
