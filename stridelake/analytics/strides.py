@@ -9,7 +9,7 @@ from stridelake.analytics.trainers import mark_steps, of_trusted_trainers
 from stridelake.feeds import ACCELEROMETER
 from stridelake.functions.clock import chunk_of, chunks_around
 from stridelake.functions.readings import AXES, has_finite_axes, magnitude
-from stridelake.operators.lanes import spread, tasks_for
+from stridelake.operators.lanes import in_lanes, spread, tasks_for
 from stridelake.operators.ownership import motion_by_trainer, ownerships
 from stridelake.operators.timeline import SHORT_CHUNK_BITS
 from stridelake.operators.zones import trusted_customers
@@ -52,20 +52,25 @@ def stride_features(steps: DataFrame, motion: DataFrame, customers: DataFrame) -
     """
     trusted, start, duration = trusted_customers(customers), F.col("stride_start"), F.col("duration_ms")
     cells = F.sequence(chunk_of(start, _CELL_BITS), chunk_of(start + (duration - 1), _CELL_BITS))
-    placed = strides(of_trusted_trainers(steps, trusted)).withColumn("cell", F.explode(cells))
+    placed = strides(of_trusted_trainers(steps, trusted)).withColumn("chunk", chunk_of(start, SHORT_CHUNK_BITS))
     usable = motion.select(ACCELEROMETER.columns).where(has_finite_axes())
     readings = motion_by_trainer(usable, ownerships(trusted), steps, LONGEST_STRIDE_MS)
-    # One shuffle of the readings serves both to drop their repeats and to meet the strides.
-    place, tasks = ["cell", "serialnumber"], tasks_for(readings, placed)
-    readings = readings.withColumn("cell", chunk_of("timestamp", _CELL_BITS)).repartition(tasks, *place).distinct()
+    # A reading goes to each chunk in which its stride may have started. One shuffle then serves to drop
+    # the repeats, to meet the strides and to sum them up.
+    chunks = chunks_around("timestamp", SHORT_CHUNK_BITS, before=LONGEST_STRIDE_MS, after=0)
+    place, tasks = ["chunk", "serialnumber"], tasks_for(readings, placed)
+    readings = in_lanes(readings.withColumn("chunk", F.explode(chunks)), place, tasks).distinct()
+    placed = in_lanes(placed, place, tasks).withColumn("cell", F.explode(cells))
     sway = F.sqrt(sum(F.var_pop(axis) for axis in AXES))
     return (
-        readings.join(placed.repartition(tasks, *place).hint("merge"), place)
+        readings.withColumn("cell", chunk_of("timestamp", _CELL_BITS))
+        .join(placed.hint("merge"), ["cell", *place, "_lane"])
         .where((F.col("timestamp") >= start) & (F.col("timestamp") < start + duration))
-        .groupBy("serialnumber", "user", "stride_start", "duration_ms", "min_distance")
+        .groupBy("serialnumber", "user", "stride_start", "duration_ms", "min_distance", "_lane")
         .agg(
             F.count("*").alias("readings"),
             F.max(magnitude()).alias("peak_magnitude"),
             F.when(sway >= LEAST_SWAY_G, sway).otherwise(0.0).alias("sway"),
         )
+        .drop("_lane")
     )

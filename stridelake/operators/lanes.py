@@ -60,12 +60,17 @@ def sum_per_time(rows: DataFrame, time: str, *counts: str) -> DataFrame:
     return aggregate_readings(partial, [time], time, *sums)
 
 
+def in_lanes(rows: DataFrame, together: Sequence[Column | str], tasks: int) -> DataFrame:
+    """Give rows that agree in ``together`` one task and ``_lane``. Joins and groups that include it need no shuffle."""
+    lane = F.pmod(F.xxhash64(*together), F.lit(tasks)).cast("int")
+    return rows.withColumn("_lane", lane).repartitionById(tasks, "_lane")
+
+
 def join_in_lanes(
     left: DataFrame, right: DataFrame, on: Sequence[str], together: Sequence[Column | str], tasks: int
 ) -> DataFrame:
     """Inner join in which rows that agree in ``together`` share a task. Those values must follow from the keys."""
-    lane = F.pmod(F.xxhash64(*together), F.lit(tasks)).cast("int")
-    left, right = (side.withColumn("_lane", lane).repartitionById(tasks, "_lane") for side in (left, right))
+    left, right = (in_lanes(side, together, tasks) for side in (left, right))
     return left.join(right.hint("merge"), [*on, "_lane"]).drop("_lane")
 
 

@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.analytics import audits, devices, estimates, trainers
+from stridelake.analytics import audits, devices, estimates, strides, trainers
 from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.models.sessions import session_traits
 from stridelake.operators import clocks, ownership, zones
@@ -236,3 +236,14 @@ def test_marking_steps_holds_the_readings_in_one_sort_and_no_hash_table(spark):
     assert names.count("Sort") == 1 and "HashAggregate" not in names
     instants = [(edge - 100, 200, False), (edge, 100, True), (edge + 100, 90, False)]
     assert_same_rows(marked.drop("serialnumber"), instants)
+
+
+def test_a_stride_across_two_chunks_of_time_is_described_after_one_shuffle_of_the_readings(spark):
+    start = 2**18 - 1500
+    steps = [(start + ms, "trainer", mm) for ms, mm in ((-100, 275), (0, 100), (2900, 275), (3000, 120))]
+    motion = [("ann", start + ms, 0.0, 0.0, z) for ms, z in ((-1, 9.0), (0, 1.0), (2999, 3.0), (3000, 9.0))] * 2
+    landed = {STEP_TRAINER: steps, ACCELEROMETER: motion, CUSTOMER: [customer("ann", "trainer")]}
+    features = strides.stride_features(*(frame(spark, feed, rows) for feed, rows in landed.items()))
+    shuffled = [set(node.schema().fieldNames()) for node in plan_nodes(features) if node.nodeName() == "Exchange"]
+    assert sum("user" in columns and len(columns) > 2 for columns in shuffled) == 1
+    assert_same_rows(features, [("trainer", "ann", start, 3000, 100, 2, 3.0, 1.0)])
