@@ -16,7 +16,15 @@ from stridelake.functions.text import loose_form
 from stridelake.operators.frames import union_all
 from stridelake.operators.joins import lookup_large
 from stridelake.operators.ownership import motion_by_trainer, ownerships
-from stridelake.operators.zones import copies_per_instant, curated_customers, senders, trusted_customers, weighted_times
+from stridelake.operators.zones import (
+    copies_per_instant,
+    curated_customers,
+    senders,
+    trusted_customers,
+    weighted_motion,
+    weighted_times,
+)
+from stridelake.storage.workspace import materialize
 
 
 def reconcile_zones(customers: DataFrame, motion: DataFrame, steps: DataFrame) -> DataFrame:
@@ -161,7 +169,10 @@ def pairing_per_day(customers: DataFrame, motion: DataFrame, steps: DataFrame) -
     Pairs are counted as products of rows per instant; none is built.
     """
     step_times, motion_times = weighted_times(customers, motion, steps)
-    own_motion = motion_by_trainer(motion_times, ownerships(trusted_customers(customers)), steps)
+    trusted = trusted_customers(customers)
+    # The owners bring their copies along, so that a reading finds both in one lookup.
+    owners = weighted_motion(ownerships(trusted), trusted)
+    own_motion = motion_by_trainer(motion.select("user", "timestamp"), materialize(owners), steps)
 
     day, step_rows, motion_rows = day_of("instant").alias("day"), F.col("step_rows"), F.col("motion_rows")
     pairs = F.sum(step_rows * motion_rows)

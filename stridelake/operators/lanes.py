@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from stridelake.functions.clock import chunk_of
 from stridelake.operators.frames import advised_partition_bytes, shuffle_partitions, source_bytes
 
-# Stretches of about four seconds.
-STRETCH_BITS = 12
+# Stretches of about four seconds, and of about a minute where a sender narrows them further.
+STRETCH_BITS, SENDER_STRETCH_BITS = 12, 16
 
 # How much larger than their compressed files readings are taken to be.
 _EXPANSION = 8
@@ -80,5 +80,5 @@ def _by_stretch(rows: DataFrame, keys: Sequence[str], time: str) -> GroupedData:
     others = [key for key in keys if key not in senders]
     # A busy sender's undated readings are spread by their values. Adding zero makes -0.0 hash as the 0.0 it equals.
     values = [F.col(key) + 0.0 if types[key] in ("float", "double") else key for key in others]
-    stretch = F.coalesce(chunk_of(time, STRETCH_BITS), F.xxhash64(*values))
+    stretch = F.coalesce(chunk_of(time, SENDER_STRETCH_BITS if senders else STRETCH_BITS), F.xxhash64(*values))
     return spread(rows.withColumn("_stretch", stretch), "_stretch", *senders).groupBy("_stretch", *senders, *others)

@@ -13,7 +13,7 @@ from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
 from stridelake.models.sessions import session_traits
 from stridelake.operators import clocks, ownership, zones
 from stridelake.operators.joins import lookup
-from stridelake.operators.lanes import sum_per_time
+from stridelake.operators.lanes import distinct_readings, sum_per_time
 from stridelake.plans import tables
 from stridelake.queries import zones as zone_queries
 from stridelake.storage.kept import KeptTable
@@ -247,3 +247,17 @@ def test_a_stride_across_two_chunks_of_time_is_described_after_one_shuffle_of_th
     shuffled = [set(node.schema().fieldNames()) for node in plan_nodes(features) if node.nodeName() == "Exchange"]
     assert sum("user" in columns and len(columns) > 2 for columns in shuffled) == 1
     assert_same_rows(features, [("trainer", "ann", start, 3000, 100, 2, 3.0, 1.0)])
+
+
+def test_counting_copies_keeps_a_short_session_in_one_piece(spark):
+    session = MOTION[:600]
+    distinct = distinct_readings(frame(spark, ACCELEROMETER, session * 2), "timestamp")
+    assert largest_task_share(distinct) == 1
+    assert_same_rows(distinct, session)
+
+
+def test_auditing_pairs_does_not_shuffle_weighted_readings_by_user_again(shuffling_spark):
+    days = audits.pairing_per_day(*reversed(workout(shuffling_spark)))
+    shuffled = [set(node.schema().fieldNames()) for node in plan_nodes(days) if node.nodeName() == "Exchange"]
+    assert not any({"user", "timestamp", "copies"} <= columns for columns in shuffled)
+    assert_same_rows(days, [(0, READINGS, 20 * READINGS, 0, 0, 20 * READINGS, 0)])
