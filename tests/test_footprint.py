@@ -14,6 +14,7 @@ from stridelake.models.sessions import session_traits
 from stridelake.operators import clocks, ownership, zones
 from stridelake.operators.joins import lookup
 from stridelake.operators.lanes import distinct_readings, sum_per_time
+from stridelake.operators.ranges import Reach
 from stridelake.plans import tables
 from stridelake.queries import zones as zone_queries
 from stridelake.storage.kept import KeptTable
@@ -261,3 +262,12 @@ def test_auditing_pairs_does_not_shuffle_weighted_readings_by_user_again(shuffli
     shuffled = [set(node.schema().fieldNames()) for node in plan_nodes(days) if node.nodeName() == "Exchange"]
     assert not any({"user", "timestamp", "copies"} <= columns for columns in shuffled)
     assert_same_rows(days, [(0, READINGS, 20 * READINGS, 0, 0, 20 * READINGS, 0)])
+
+
+def test_a_filter_by_many_ranges_reaches_the_scan_but_stays_out_of_its_generated_code(spark, capsys):
+    times = materialize(spark.range(6400).toDF("time"))
+    reached = times.where(Reach.of(times.where("time % 100 = 0"), "time").holds("time"))
+    reached.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(time,6300)" in plan and "* Filter" not in plan
+    assert_same_rows(reached, [(time,) for time in range(0, 6400, 100)])
