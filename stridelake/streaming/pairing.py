@@ -34,4 +34,6 @@ def add_pairs(run: Run, old_steps: DataFrame, old_motion: DataFrame) -> None:
         return Growth(old.select(columns), run.added(table).select(columns), feed.time_column, table.sorted_by)
 
     steps, motion = growth(STEP_TRAINER, WAITING_STEPS, old_steps), growth(ACCELEROMETER, WAITING_MOTION, old_motion)
-    run.add(MACHINE_LEARNING_CURATED, added_by(paired_copies, steps, motion, run.number), numbered=True)
+    # The new rows of the right side are shuffled twice, and step readings are the narrower ones.
+    pairs = added_by(lambda motion, steps: paired_copies(steps, motion), motion, steps, run.number)
+    run.add(MACHINE_LEARNING_CURATED, pairs, numbered=True)

@@ -20,7 +20,8 @@ from stridelake.queries import zones as zone_queries
 from stridelake.storage.kept import KeptTable
 from stridelake.storage.lake import Lake
 from stridelake.storage.workspace import materialize
-from stridelake.streaming.pairing import WAITING_MOTION
+from stridelake.streaming import pairing
+from stridelake.streaming.pairing import WAITING_MOTION, WAITING_STEPS
 from stridelake.streaming.runs import Run
 from tests.support import assert_same_rows, customer, data_files, frame, largest_task_share
 
@@ -271,3 +272,15 @@ def test_a_filter_by_many_ranges_reaches_the_scan_but_stays_out_of_its_generated
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(time,6300)" in plan and "* Filter" not in plan
     assert_same_rows(reached, [(time,) for time in range(0, 6400, 100)])
+
+
+def test_a_later_run_joins_each_new_phone_reading_once(spark, lake, monkeypatch):
+    join = Mock(wraps=zones.paired_copies)
+    monkeypatch.setattr(pairing, "paired_copies", join)
+    steps, motion = (rows.selectExpr("*", "1L AS copies") for rows in workout(spark)[:2])
+    run = Run(lake, "readings", 2)
+    run.add(WAITING_STEPS, steps.where("sensorreadingtime > 5000"))
+    run.add(WAITING_MOTION, motion)
+    pairing.add_pairs(run, steps.where("sensorreadingtime <= 5000"), motion.limit(0))
+    assert sum(call.args[1].count() for call in join.call_args_list) == READINGS
+    assert_same_rows(run.added(tables.MACHINE_LEARNING_CURATED), [(*step, "ann", 0.0, 0.5, 1.0, 2) for step in STEPS])
