@@ -20,7 +20,7 @@ from stridelake.operators.frames import (
     shuffle_partitions,
     union_all,
 )
-from stridelake.operators.lanes import STRETCH_BITS, join_in_lanes, tasks_for
+from stridelake.operators.lanes import SENDER_STRETCH_BITS, STRETCH_BITS, join_in_lanes, tasks_for
 
 # How many ways a key's rows are spread by a lookup, and so how often its table of keys is copied.
 SALTS, LARGE_TABLE_SALTS = 8, 2
@@ -261,9 +261,10 @@ def _neighbourhood(on: list[str], time: str | None, busy: list[dict[str, int]])
     """The keys, with the ``time`` coarsened to its stretch wherever that holds none of the ``busy`` keys."""
     if time is None:
         return [*on]
-    stretch = chunk_of(time, STRETCH_BITS)
-    if crowded := ", ".join(f"{each}L" for each in {key[time] >> STRETCH_BITS for key in busy}):
-        is_crowded = F.expr(f"shiftright({identifier(time)}, {STRETCH_BITS}) IN ({crowded})")
+    bits = SENDER_STRETCH_BITS if len(on) > 1 else STRETCH_BITS
+    stretch = chunk_of(time, bits)
+    if crowded := ", ".join(f"{each}L" for each in {key[time] >> bits for key in busy}):
+        is_crowded = F.expr(f"shiftright({identifier(time)}, {bits}) IN ({crowded})")
         stretch = F.when(is_crowded, F.col(time)).otherwise(stretch)
     return [stretch if key == time else key for key in on]
 

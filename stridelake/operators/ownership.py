@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from stridelake.feeds import ACCELEROMETER, STEP_TRAINER
 from stridelake.functions.clock import chunk_of, chunks_around
 from stridelake.functions.readings import AXES
-from stridelake.operators.joins import lookup, lookup_large, pair_on
+from stridelake.operators.joins import SAMPLE_FRACTION, lookup, lookup_large, pair_on
 from stridelake.operators.timeline import with_nearest
 from stridelake.operators.zones import PAIR_COLUMNS, senders, trusted_customers
-from stridelake.storage.workspace import materialize
 
 CLOCK_ERROR_MS = 500
 
@@ -54,9 +53,14 @@ def steps_of_curated_serials(steps: DataFrame, motion: DataFrame, customers: Dat
 
 def pairs_of_one_owner(steps: DataFrame, motion: DataFrame, customers: DataFrame) -> DataFrame:
     """Step and accelerometer readings of one instant whose user is a consenting owner of the trainer."""
-    own_motion = motion_by_trainer(motion, ownerships(trusted_customers(customers)), steps)
-    timed = materialize(own_motion.withColumnRenamed("timestamp", "sensorreadingtime"))
-    return pair_on(steps, timed, ["sensorreadingtime", "serialnumber"], time="sensorreadingtime").select(PAIR_COLUMNS)
+    owners, time = ownerships(trusted_customers(customers)), STEP_TRAINER.time_column
+
+    def by_trainer(readings: DataFrame) -> DataFrame:
+        return motion_by_trainer(readings, owners, steps).withColumnRenamed("timestamp", time)
+
+    # The sample is drawn ahead of the lookup, whose full result is then needed only once and need not be stored.
+    samples = [steps.sample(SAMPLE_FRACTION, 0), by_trainer(motion.sample(SAMPLE_FRACTION, 1))]
+    return pair_on(steps, by_trainer(motion), [time, "serialnumber"], samples=samples, time=time).select(PAIR_COLUMNS)
 
 
 def pairs_nearest_in_time(

@@ -284,3 +284,9 @@ def test_a_later_run_joins_each_new_phone_reading_once(spark, lake, monkeypatch)
     pairing.add_pairs(run, steps.where("sensorreadingtime <= 5000"), motion.limit(0))
     assert sum(call.args[1].count() for call in join.call_args_list) == READINGS
     assert_same_rows(run.added(tables.MACHINE_LEARNING_CURATED), [(*step, "ann", 0.0, 0.5, 1.0, 2) for step in STEPS])
+
+
+def test_pairing_by_owner_stores_no_copy_of_the_readings(shuffling_spark):
+    pairs = ownership.pairs_of_one_owner(*workout(shuffling_spark, strangers=1))
+    assert not pairs.inputFiles()
+    assert_same_rows(pairs, [(*step, "ann", 0.0, 0.5, 1.0) for step in STEPS])
