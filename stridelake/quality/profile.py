@@ -43,11 +43,17 @@ def observe_zones(customers: DataFrame, motion: DataFrame, steps: DataFrame) ->
     paired = tables.MACHINE_LEARNING_CURATED.name
 
     def sensor_values(table_name: str, readings: DataFrame, time: str, own: str, partners: str) -> DataFrame:
-        instants = per_instant.where(F.col(own) > 0).withColumnRenamed("instant", time)
-        dated = pair_on(readings, instants.select(time, F.nullifzero(partners).alias(partners)), [time], time=time)
-        met = union_all([dated, readings.where(F.isnull(time))])
+        counts = F.col(own).alias("copies"), F.nullifzero(partners).alias(partners)
+        instants = per_instant.where(F.col(own) > 0).select(F.col("instant").alias(time), *counts)
+        undated = readings.where(F.isnull(time))
+        met = union_all([pair_on(readings, instants.drop("copies"), [time], time=time), undated])
         weights = {table_name: F.col("copies"), paired: F.col("copies") * F.col(partners)}
-        return _values(met, readings.drop("copies").columns, weights)
+        # The times, which are most of the distinct values, have been counted already.
+        times = union_all([instants, undated.select(time, "copies")]).select(
+            F.lit(time).alias("_name"), time, F.array(*weights.values()).alias("_copies")
+        )
+        others = _values(met, readings.drop(time, "copies").columns, weights)
+        return union_all([_per_table(times, [time], list(weights)), others])
 
     values = [
         _values(trusted, trusted.columns, {tables.CUSTOMER_TRUSTED.name: F.lit(1)}),
@@ -62,23 +68,27 @@ def observe_zones(customers: DataFrame, motion: DataFrame, steps: DataFrame) ->
 def _values(rows: DataFrame, columns: list[str], weights: Mapping[str, Column]) -> DataFrame:
     """Each distinct value of each column as its ``size``, with its number of ``copies`` in each table.
 
-    ``weights`` says for each table name how often a row occurs there, null for never. Every column
-    also gets a row without copies, which keeps it in the report when its table is empty.
+    ``weights`` says for each table name how often a row occurs there, null for never.
     """
     column_name = F.coalesce(*(F.when(F.grouping(column) == 0, column) for column in columns))
-    size = F.coalesce(*(_size(rows.schema[column]) for column in columns))
-    counted = (
-        rows.groupingSets([[column] for column in columns], *columns)
-        .agg(column_name.alias("_name"), F.array(*map(F.sum, weights.values())).alias("_copies"))
-        .select(
-            F.col("_name").alias("column_name"),
-            size.alias("size"),
-            F.explode(F.map_from_arrays(F.lit(list(weights)), "_copies")).alias("table_name", "copies"),
-        )
+    by_value = rows.groupingSets([[column] for column in columns], *columns)
+    counted = by_value.agg(column_name.alias("_name"), F.array(*map(F.sum, weights.values())).alias("_copies"))
+    return _per_table(counted, columns, list(weights))
+
+
+def _per_table(counted: DataFrame, columns: list[str], names: list[str]) -> DataFrame:
+    """:func:`_values` from rows that hold a value of the column ``_name``, and its ``_copies`` in each named table.
+
+    Every column also gets a row without copies, which keeps it in the report when its table is empty.
+    """
+    sizes = counted.select(
+        F.col("_name").alias("column_name"),
+        F.coalesce(*(_size(counted.schema[column]) for column in columns)).alias("size"),
+        F.explode(F.map_from_arrays(F.lit(names), "_copies")).alias("table_name", "copies"),
     )
-    listed = ({"table_name": name, "column_name": column, "copies": 0} for name in weights for column in columns)
-    every_column = literal_rows(rows.sparkSession, listed, "table_name string, column_name string, copies bigint")
-    return union_all([counted.where("copies IS NOT NULL"), every_column])
+    listed = ({"table_name": name, "column_name": column, "copies": 0} for name in names for column in columns)
+    every_column = literal_rows(counted.sparkSession, listed, "table_name string, column_name string, copies bigint")
+    return union_all([sizes.where("copies IS NOT NULL"), every_column])
 
 
 def _size(field: StructField) -> Column:

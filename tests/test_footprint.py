@@ -16,6 +16,7 @@ from stridelake.operators.joins import lookup
 from stridelake.operators.lanes import distinct_readings, sum_per_time
 from stridelake.operators.ranges import Reach
 from stridelake.plans import tables
+from stridelake.quality.profile import observe_zones
 from stridelake.queries import zones as zone_queries
 from stridelake.storage.kept import KeptTable
 from stridelake.storage.lake import Lake
@@ -290,3 +291,12 @@ def test_pairing_by_owner_stores_no_copy_of_the_readings(shuffling_spark):
     pairs = ownership.pairs_of_one_owner(*workout(shuffling_spark, strangers=1))
     assert not pairs.inputFiles()
     assert_same_rows(pairs, [(*step, "ann", 0.0, 0.5, 1.0) for step in STEPS])
+
+
+def test_observing_the_zones_does_not_shuffle_the_times_again_to_count_them(shuffling_spark):
+    observed = observe_zones(*reversed(workout(shuffling_spark)))
+    assert rows_shuffled(observed) < 4.5 * READINGS
+    times = observed.where("column_name IN ('timestamp', 'sensorreadingtime')").drop("column_name")
+    copies = {"accelerometer_trusted": 20, "step_trainer_trusted": 1, "machine_learning_curated": 20}
+    expected = [(name, each * READINGS, 0, READINGS, TIMES[0], TIMES[-1]) for name, each in copies.items()]
+    assert_same_rows(times, expected)
