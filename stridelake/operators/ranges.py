@@ -31,9 +31,11 @@ class Reach:
         spans = zip([0, *cuts], [*cuts, len(chunks)]) if chunks else []
         return cls([(chunks[first] << chunk_bits, (chunks[end - 1] + 1 << chunk_bits) - 1) for first, end in spans])
 
-    def holds(self, column: str) -> Column:
+    def holds(self, column: str, or_null: bool = False) -> Column:
         """A filter by which a Parquet scan skips the files and pages outside the ranges."""
         tests = [f"`{column}` >= {low}L AND `{column}` <= {high}L" for low, high in self.ranges]
+        if or_null:
+            tests.append(f"`{column}` IS NULL")
         # Whole-stage code generation would put all tests into one method, too long for the JVM to compile.
         # A lambda keeps the filter out of that, and the scan still gets the ranges.
-        return F.expr(" OR ".join(tests) or "false") & F.expr(f"exists(array(`{column}`), each -> each IS NOT NULL)")
+        return F.expr(" OR ".join(tests) or "false") & F.expr(f"exists(array(`{column}`), each -> true)")

@@ -42,7 +42,7 @@ class Growth:
         if self.sorted_by == SENDER_SLOT:
             old = old.where(Reach.of(others.new, sender_slot(others.key)).holds(SENDER_SLOT))
         elif self.sorted_by:
-            old = old.where(Reach.of(others.new, others.key, SHORT_CHUNK_BITS).holds(self.key) | F.isnull(self.key))
+            old = old.where(Reach.of(others.new, others.key, SHORT_CHUNK_BITS).holds(self.key, or_null=True))
         return prefilter(old, self.key, others.new, others.key)
 
 
