@@ -187,9 +187,20 @@ def repeat_evenly(rows: DataFrame, counts: DataFrame) -> DataFrame:
     is_large = F.col("copies") > COPIES_PER_TASK
     if counts.where(is_large).isEmpty():
         return repeat_rows(rows)
-    blocks, tasks = _blocks_of_copies(rows.where(is_large), COPIES_PER_TASK), shuffle_partitions(rows.sparkSession)
-    dealt = blocks.repartition(tasks, *map(column, blocks.columns)).drop("_made")
-    return repeat_rows(rows.where(~is_large).union(dealt))
+    return repeat_rows(rows.where(~is_large).union(_dealt_in_blocks(rows.where(is_large))))
+
+
+def repeat_matches(rows: DataFrame, counts: DataFrame, on: str) -> DataFrame:
+    """:func:`repeat_evenly` for rows that have yet to :func:`lookup` their ``copies`` in ``counts``.
+
+    Large and small counts are looked up apart, so each lookup shuffles only its own rows. Parting the
+    rows after one lookup would run the whole of it twice. A null key matches nothing, whatever its count.
+    """
+    counts, is_large = counts.dropna(subset=on), F.col("copies") > COPIES_PER_TASK
+    if counts.where(is_large).isEmpty():
+        return repeat_rows(lookup(rows, counts, on))
+    small, large = (lookup(rows, counts.where(part), on) for part in (~is_large, is_large))
+    return repeat_rows(small.union(_dealt_in_blocks(large)))
 
 
 def split_copies(rows: DataFrame, most: int) -> DataFrame:
@@ -202,6 +213,11 @@ def _blocks_of_copies(rows: DataFrame, most: int) -> DataFrame:
     return blocks.withColumn("copies", F.expr(f"least(copies - _made, {most})"))
 
 
+def _dealt_in_blocks(rows: DataFrame) -> DataFrame:
+    blocks = _blocks_of_copies(rows, COPIES_PER_TASK)
+    return blocks.repartition(shuffle_partitions(rows.sparkSession), *map(column, blocks.columns)).drop("_made")
+
+
 def _join_salting_busiest(rows: DataFrame, keys: DataFrame, on: str, how: str) -> DataFrame:
     """Join in as many tasks as the files ask for. As many of the busiest keys go to every task, the others to one.
 

@@ -23,7 +23,7 @@ from stridelake.operators.joins import (
     lookup,
     lookup_large,
     pair_on,
-    repeat_evenly,
+    repeat_matches,
     repeat_rows,
     split_copies,
 )
@@ -41,7 +41,7 @@ def trusted_customers(customers: DataFrame) -> DataFrame:
 def trusted_motion(motion: DataFrame, trusted: DataFrame) -> DataFrame:
     """Each accelerometer reading once per trusted customer row with its user's address."""
     readings = motion.select([motion[name] for name in ACCELEROMETER.columns])
-    return repeat_evenly(weighted_motion(readings, trusted), _accounts(trusted))
+    return repeat_matches(readings, _accounts(trusted), "user")
 
 
 def curated_customers(trusted: DataFrame, motion: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def trusted_steps(steps: DataFrame, curated: DataFrame) -> DataFrame:
     """Each step-trainer reading once per curated customer row with its serial."""
     # Numbering keeps a column that the feed has gained from being taken for ``copies``.
     numbered = (name if name.lower() == "serialnumber" else f"_{at}" for at, name in enumerate(steps.columns))
-    return repeat_evenly(weighted_steps(steps.toDF(*numbered), curated), _devices(curated)).toDF(*steps.columns)
+    return repeat_matches(steps.toDF(*numbered), _devices(curated), "serialnumber").toDF(*steps.columns)
 
 
 def paired_readings(steps: DataFrame, motion: DataFrame, samples: Sequence[DataFrame] = ()) -> DataFrame:

@@ -68,14 +68,12 @@ def landing_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lake = built_from_files(data)
     sweeps = [partial(quarantine_lines, lake, feed, data.archive(feed)) for feed in FEEDS]
-    time = STEP_TRAINER.time_column
-    counted = aggregate_readings(lake.read(MACHINE_LEARNING_CURATED), PAIR_COLUMNS, time, F.count("*").alias("count"))
-    before, *_ = side_by_side(spark, partial(materialize, counted), *sweeps)
+    before, *_ = side_by_side(spark, partial(materialize, lake.read(MACHINE_LEARNING_CURATED)), *sweeps)
     landed = {feed: read_lines(spark, [lake.path(feed.landing_folder)]) for feed in FEEDS}
     replay_quarantine(lake, lambda feed: parse_rows(with_repairs(lake, feed, landed[feed]), feed))
-    both = union_all([before, lake.read(MACHINE_LEARNING_CURATED)])
-    copies = F.zeroifnull(F.sum("count")).alias("copies_before"), F.count_if(F.isnull("count")).alias("copies_after")
-    return aggregate_readings(both, PAIR_COLUMNS, time, *copies)
+    both = union_all([before.withColumn("earlier", F.lit(True)), lake.read(MACHINE_LEARNING_CURATED)])
+    copies = F.count("earlier").alias("copies_before"), F.count_if(F.isnull("earlier")).alias("copies_after")
+    return aggregate_readings(both, PAIR_COLUMNS, STEP_TRAINER.time_column, *copies)
 
 
 def landing_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from unittest.mock import Mock
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.analytics import audits, devices, estimates, strides, trainers
-from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER
+from stridelake.feeds import ACCELEROMETER, CUSTOMER, STEP_TRAINER, Feed
 from stridelake.models.sessions import session_traits
 from stridelake.operators import clocks, ownership, zones
 from stridelake.operators.joins import lookup
@@ -17,7 +18,10 @@ from stridelake.operators.lanes import distinct_readings, sum_per_time
 from stridelake.operators.ranges import Reach
 from stridelake.plans import tables
 from stridelake.quality.profile import observe_zones
+from stridelake.queries import landing
 from stridelake.queries import zones as zone_queries
+from stridelake.sources.archive import ARCHIVE_DDL
+from stridelake.sources.parsing import parse_rows
 from stridelake.storage.kept import KeptTable
 from stridelake.storage.lake import Lake
 from stridelake.storage.workspace import materialize
@@ -39,6 +43,11 @@ def workout(spark: SparkSession, strangers: int = 0) -> tuple[DataFrame, DataFra
     return tuple(frame(spark, feed, rows) for feed, rows in landed.items())
 
 
+def archived(spark: SparkSession, feed: Feed, rows: list[tuple]) -> DataFrame:
+    lines = [("file", at, None, json.dumps(dict(zip(feed.columns, row)))) for at, row in enumerate(rows, 1)]
+    return frame(spark, ARCHIVE_DDL, lines)
+
+
 def plan_nodes(rows: DataFrame) -> Iterator:
     """Compute a frame, and walk through the plan that did it."""
     rows.collect()
@@ -300,3 +309,37 @@ def test_observing_the_zones_does_not_shuffle_the_times_again_to_count_them(shuf
     copies = {"accelerometer_trusted": 20, "step_trainer_trusted": 1, "machine_learning_curated": 20}
     expected = [(name, each * READINGS, 0, READINGS, TIMES[0], TIMES[-1]) for name, each in copies.items()]
     assert_same_rows(times, expected)
+
+
+def test_a_serial_with_many_owners_does_not_make_the_other_readings_be_shuffled_twice(sifting_spark):
+    owners = [customer("ann", "trainer"), *(customer(f"member {number}", "club") for number in range(300))]
+    of_club = [(time, "club", 100) for time in range(2)]
+    steps = parse_rows(materialize(archived(sifting_spark, STEP_TRAINER, STEPS + of_club)), STEP_TRAINER)
+    trusted = zones.trusted_steps(steps, materialize(frame(sifting_spark, CUSTOMER, owners)))
+    assert rows_shuffled(trusted) < 1.5 * READINGS
+    assert_same_rows(trusted, STEPS + of_club * 300)
+
+
+def test_many_customers_without_an_address_do_not_make_the_readings_be_read_twice(sifting_spark):
+    _, motion, _ = workout(sifting_spark)
+    customers = frame(sifting_spark, CUSTOMER, [customer("ann"), *[customer(None)] * 300])
+    trusted = zones.trusted_motion(motion, customers)
+    assert "Union" not in trusted._jdf.queryExecution().optimizedPlan().toString()
+    assert_same_rows(trusted, MOTION)
+
+
+def test_comparing_the_pairs_around_a_replay_shuffles_each_of_them_once(spark, tmp_path, monkeypatch):
+    quoted = (str(TIMES[0]), *STEPS[0][1:])
+    landed = {STEP_TRAINER: [*STEPS, quoted], ACCELEROMETER: MOTION, CUSTOMER: [customer("ann", "trainer")]}
+    for feed, rows in landed.items():
+        archived(spark, feed, rows).write.parquet(str(tmp_path / f"{feed.name}_json.parquet"))
+    shuffled = []
+
+    def counted(rows: DataFrame) -> DataFrame:
+        shuffled.append(rows_shuffled(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(landing, "materialize", counted)
+    compared = landing.landing_quarantine_replay(spark, str(tmp_path))
+    assert sum(shuffled) + rows_shuffled(compared) == 2 * READINGS + 1
+    assert_same_rows(compared, [(*step, "ann", 0.0, 0.5, 1.0, 1, 2 if step == STEPS[0] else 1) for step in STEPS])
