@@ -46,7 +46,7 @@ def trusted_motion(motion: DataFrame, trusted: DataFrame) -> DataFrame:
 
 def curated_customers(trusted: DataFrame, motion: DataFrame) -> DataFrame:
     """The distinct trusted rows of customers who have sent an accelerometer reading."""
-    return lookup_large(trusted.select(CUSTOMER.columns), senders(motion), "email", "semi").distinct()
+    return sending_customers(trusted.select(CUSTOMER.columns), motion).distinct()
 
 
 def trusted_steps(steps: DataFrame, curated: DataFrame) -> DataFrame:
@@ -81,6 +81,11 @@ def senders(motion: DataFrame) -> DataFrame:
     return motion.select(motion["user"].alias("email")).distinct()
 
 
+def sending_customers(customers: DataFrame, motion: DataFrame) -> DataFrame:
+    """The customer rows, repeats included, whose ``email`` has an accelerometer reading."""
+    return lookup_large(customers, senders(motion), "email", "semi")
+
+
 def of_trusted_users(rows: DataFrame, trusted: DataFrame) -> DataFrame:
     """The rows whose ``user`` has a trusted customer row, each once."""
     return lookup(rows, trusted.select(F.col("email").alias("user")).distinct(), "user", "semi")

@@ -33,8 +33,20 @@ STEP_TRAINER_DISTINCT = Table(
 def stream_trusted_motion(
     lake: Lake, motion: DataFrame, trusted: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Append a stream of readings to ``accelerometer_trusted``, given the stored trusted customers."""
-    return _append(lake, tables.ACCELEROMETER_TRUSTED, zones.trusted_motion(motion, trusted), every)
+    """Append a stream of readings to ``accelerometer_trusted``, given the stored trusted customers.
+
+    A batch meets only the customers who sent in it. Its readings are shuffled only if even those are too
+    many to broadcast.
+    """
+    table = tables.ACCELEROMETER_TRUSTED
+
+    def stage(run: Run, rows: DataFrame) -> None:
+        with scratch():
+            sending = materialize(zones.sending_customers(trusted.select("email"), rows))
+            run.add(table, zones.trusted_motion(rows, sending))
+
+    declared = motion.select([motion[name] for name in ACCELEROMETER.columns])
+    return keep_tables(lake, table.name, declared, {table: declared.schema}, stage, every)
 
 
 def stream_curated_customers(

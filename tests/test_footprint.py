@@ -23,12 +23,13 @@ from stridelake.queries import zones as zone_queries
 from stridelake.sources.archive import ARCHIVE_DDL
 from stridelake.sources.parsing import parse_rows
 from stridelake.storage.kept import KeptTable
-from stridelake.storage.lake import Lake
+from stridelake.storage.lake import Lake, Table
 from stridelake.storage.workspace import materialize
 from stridelake.streaming import pairing
 from stridelake.streaming.pairing import WAITING_MOTION, WAITING_STEPS
 from stridelake.streaming.runs import Run
-from tests.support import assert_same_rows, customer, data_files, frame, largest_task_share
+from stridelake.streaming.zones import stream_trusted_motion
+from tests.support import Inbox, assert_same_rows, customer, data_files, frame, largest_task_share
 
 READINGS = 2000
 TIMES = range(1000, 1000 + 100 * READINGS, 100)
@@ -343,3 +344,25 @@ def test_comparing_the_pairs_around_a_replay_shuffles_each_of_them_once(spark, t
     compared = landing.landing_quarantine_replay(spark, str(tmp_path))
     assert sum(shuffled) + rows_shuffled(compared) == 2 * READINGS + 1
     assert_same_rows(compared, [(*step, "ann", 0.0, 0.5, 1.0, 1, 2 if step == STEPS[0] else 1) for step in STEPS])
+
+
+def test_customers_who_sent_nothing_do_not_make_a_stream_shuffle_its_readings(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    silent = [*(customer(f"member {number}") for number in range(20_000)), *[customer(None)] * 300]
+    trusted = materialize(frame(session, CUSTOMER, [customer("ann"), customer("ann"), *silent]).select("email"))
+    lake, inbox = Lake.fresh(session), Inbox(session, tmp_path / "inbox", ACCELEROMETER)
+    inbox.deliver([*MOTION, ("stranger", *MOTION[0][1:]), (None, *MOTION[0][1:])])
+    shuffled, add = set(), Run.add
+
+    def watched(run: Run, table: Table, rows: DataFrame) -> DataFrame:
+        exchanges = (node for node in plan_nodes(rows) if node.nodeName() == "Exchange")
+        shuffled.update(name for node in exchanges for name in node.schema().fieldNames())
+        return add(run, table, rows)
+
+    monkeypatch.setattr(Run, "add", watched)
+    stream = stream_trusted_motion(lake, inbox.stream, trusted)
+    stream.awaitTermination()
+    assert "Exchange" not in stream._jsq.explainInternal(False)
+    assert shuffled and "timestamp" not in shuffled
+    assert_same_rows(lake.read(tables.ACCELEROMETER_TRUSTED), MOTION * 2)
